@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from sitemerge.plans.entity_merge import EntityMerge
 from sitemerge.plans.nested import OrderMerge, UserMerge
 from sitemerge.plans.people import AddressMerge, PatientMerge, PersonMerge, UuidReplacingMerge
 from sitemerge.plans.rules import MAPPED_ENTITIES
-from sitemerge.runtime.threads import together
+from sitemerge.runtime.threads import for_each, together
 from sitemerge.schema import ENTITIES
 from sitemerge.sources.database import Database
 from sitemerge.sources.store import Dataset, Staging
@@ -71,6 +71,10 @@ class Merge:
     def read(self, dataset: Dataset) -> DataFrame:
         return self.staging.store.read(dataset)
 
+    def merged(self, columns: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
+        """Some columns of several merged entities, without writing their tables."""
+        return dict(zip(columns, for_each(self.spark, lambda entity: self[entity].merged(*columns[entity]), columns)))
+
     def stage(self, entity: str) -> list[Dataset]:
         """Write everything that is kept of an entity: its table, its id map and, for users, their grants."""
         steps = [self[entity].saved_table]

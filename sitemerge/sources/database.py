@@ -35,6 +35,11 @@ class Database(ABC):
         chosen = stored.where(where) if where else stored
         return self.without_repeats(chosen.selectExpr("site", f"{stored.columns[0]} AS id", *columns))
 
+    def table(self, entity: str) -> DataFrame:
+        """Each row once, in the layout of its table."""
+        stored = self.stored(entity)
+        return self.without_repeats(stored.withColumnRenamed(stored.columns[0], "id")).toDF(*stored.columns)
+
     def delivered_together(self, entities: Iterable[str], *columns: str) -> DataFrame:
         """The delivered rows of several entities in one frame, with an ``entity`` column."""
         return union_all(self.delivered(entity, f"'{entity}' AS entity", *columns) for entity in entities)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,15 @@ class PublishedCentral(Database):
         """Published tables were checked for unique ids, so they need no shuffle."""
         return self._given.without_repeats(rows) if self._given else rows
 
+    def merged(self, columns: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
+        """Some columns of several entities, with the site row that the latest merge added a row from."""
+        return {
+            entity: self.version.read(table_name(entity)).selectExpr(
+                f"{TABLE_OF[entity].id_column} AS id", *names, "source_site", "source_id"
+            )
+            for entity, names in columns.items()
+        }
+
     def id_map(self, entity: str) -> DataFrame:
         """The map saved by the latest run that merged the entity. Older versions keep older maps."""
         return self.version.read(id_map_name(entity))

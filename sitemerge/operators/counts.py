@@ -1,4 +1,4 @@
-"""Several counts over different tables, side by side in one row per site."""
+"""Counting rows that may have been sent more than once."""
 
 from __future__ import annotations
 
@@ -11,18 +11,43 @@ from sitemerge.operators.frames import union_all
 from sitemerge.operators.lookup import lookup
 
 
+def tally(rows: DataFrame) -> DataFrame:
+    """Exact partial counts of distinct ``id`` values, by all other columns. Sum them to get totals.
+
+    Each run of 64 ids becomes one row with its ``distinct_rows``, ``all_rows`` and ``largest_id``.
+    Ids are set as bits of a word before the shuffle, which thus carries one row per run and not one
+    per id, as dropping the repeats would. Rows without an id count as distinct.
+    """
+    groups = [column for column in rows.columns if column != "id"]
+    ids_set = "bit_count(bit_or(shiftleft(1L, int(id & 63))))"
+    return rows.groupBy(F.expr("shiftright(id, 6) AS id_run"), *groups).agg(
+        F.expr(f"coalesce({ids_set}, 0) + count_if(id IS NULL) AS distinct_rows"),
+        F.expr("count(*) AS all_rows"),
+        F.expr("max(id) AS largest_id"),
+    )
+
+
 def count_by_site(counted: Mapping[str, DataFrame]) -> DataFrame:
     """One row per site and one column per named frame, which counts that frame's rows (0 if none).
 
-    A frame with a ``weight`` column is summed by it. The frames are appended and aggregated once;
-    nothing is joined on the site, which may hold any share of the rows.
+    In a frame with an ``id`` column repeats count once, and in one with a ``weight`` a row counts
+    that much. The frames are appended and aggregated; nothing is joined on the site, which may hold
+    any share of the rows.
     """
     tagged = union_all(
-        rows.selectExpr("site", f"{position} AS measure", "weight" if "weight" in rows.columns else "1L AS weight")
+        rows.selectExpr(
+            "site",
+            f"{position} AS measure",
+            "id" if "id" in rows.columns else "bigint(NULL) AS id",
+            "weight" if "weight" in rows.columns else "1L AS weight",
+        )
         for position, rows in enumerate(counted.values())
     )
-    totals = [F.expr(f"sum(if(measure = {position}, weight, 0)) AS {name}") for position, name in enumerate(counted)]
-    return tagged.groupBy("site").agg(*totals)
+    totals = (
+        F.expr(f"sum(if(measure = {position}, distinct_rows * weight, 0)) AS {name}")
+        for position, name in enumerate(counted)
+    )
+    return tally(tagged).groupBy("site").agg(*totals)
 
 
 def children_of_targets(id_map: DataFrame, children: DataFrame, link: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from sitemerge.operators.counts import tally
 from sitemerge.operators.frames import union_all
 
 KEYS_IN_MESSAGE = 10
@@ -17,13 +17,22 @@ class DuplicateKeyError(ValueError):
 
 
 def require_unique_keys(keys: Mapping[str, DataFrame]) -> None:
-    """Fail if any of the named frames of key columns has a row twice. One Spark query checks all."""
+    """Fail if any of the named frames of key columns has a row twice. One Spark query checks all.
+
+    The last column of each key must be an integer id.
+    """
     if not keys:
         return
     tagged = union_all(
-        frame.select(F.lit(name).alias("name"), F.expr("string(struct(*)) AS key")) for name, frame in keys.items()
+        frame.selectExpr(
+            f"{position} AS frame",
+            f"CAST(array({', '.join(frame.columns[:-1])}) AS array<string>) AS scope",
+            f"{frame.columns[-1]} AS id",
+        )
+        for position, frame in enumerate(keys.values())
     )
-    repeated = tagged.groupBy("key", "name").count().where("count > 1")
-    examples = repeated.orderBy("name", "key").take(KEYS_IN_MESSAGE)
-    if examples:
-        raise DuplicateKeyError("; ".join(f"{name} has {key} {count} times" for key, name, count in examples))
+    failed = tally(tagged).where("all_rows > distinct_rows").select("frame").orderBy("frame").first()
+    if failed:
+        name, frame = list(keys.items())[failed.frame]
+        examples = frame.groupBy(*frame.columns).count().where("count > 1").orderBy(*frame.columns).take(KEYS_IN_MESSAGE)
+        raise DuplicateKeyError(f"{name} repeats its key: " + "; ".join(str(row.asDict()) for row in examples))

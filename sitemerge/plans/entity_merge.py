@@ -9,7 +9,7 @@ their free text and payloads, are shuffled a single time, when the decisions are
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from typing import TYPE_CHECKING
+from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sitemerge.operators.conflicts import SOURCE_KEY, first_claims, uuid_holders
 from sitemerge.operators.frames import union_all
 from sitemerge.operators.id_maps import map_by_uuid, translate
-from sitemerge.operators.lookup import absent_from, flag_found, found_in
+from sitemerge.operators.lookup import absent_from, flag_found
 from sitemerge.operators.numbering import allocate_ids
 from sitemerge.operators.self_links import apply_links, decide_links
 from sitemerge.plans.rules import DEFAULT_USER_ID, RULES, Link, Need
@@ -31,6 +31,13 @@ if TYPE_CHECKING:
     from sitemerge.plans.merge import Merge
 
 
+class Screening(NamedTuple):
+    """Site rows and the checks on them, in order: the reason for failing one, and the column that says a row passes."""
+
+    rows: DataFrame
+    checks: Sequence[tuple[str, str]]
+
+
 class EntityMerge:
     """Merges an entity by its rule. Steps run when first asked for, and at most once."""
 
@@ -42,27 +49,34 @@ class EntityMerge:
 
     # Which site rows are added, and under which ids
 
-    def site_keys(self) -> DataFrame:
-        """The key columns of the delivered site rows, and the ``reason`` if one fails a demand."""
+    @once
+    def screened(self) -> Screening:
+        """The key columns of the delivered site rows, with the links that they need translated."""
+        self._prepare(*(self._map_for(link) for link in self.rule.links if link.need is Need.MAPPED))
         columns = dict.fromkeys([*self._key_columns(), *(link.column for link in self.rule.links)])
-        failed = [f"if({condition}, NULL, '{reason}')" for reason, condition in self.rule.demands]
-        reason = f"coalesce({', '.join([*failed, 'string(NULL)'])}) AS reason"
-        return self.merge.sites.delivered(self.entity, *columns, reason).withColumnRenamed("id", "source_id")
+        demands = [f"{condition} AS not_{reason}" for reason, condition in self.rule.demands]
+        rows = self.merge.sites.delivered(self.entity, *columns, *demands).withColumnRenamed("id", "source_id")
+        checks = [(reason, f"not_{reason}") for reason, _ in self.rule.demands]
+        for link in self.rule.links:
+            flag = f"has_{link.column}"
+            if link.need is Need.MAPPED:
+                rows = translate(rows, link.column, self._map_for(link)())
+                rows = rows.selectExpr("*", f"{link.column} IS NOT NULL AS {flag}")
+            elif link.need is Need.IN_SITE:
+                rows = flag_found(rows, self.merge.sites.delivered(link.parent), {link.column: "id", "site": "site"}, flag)
+            else:
+                continue
+            checks.append(("parent_missing", flag))
+        return Screening(rows, checks)
 
     def _key_columns(self) -> Sequence[str]:
         return self.rule.known_by
 
-    @once
     def candidates(self) -> DataFrame:
-        """The site keys that meet all demands and needs, with the links they need translated."""
-        self._prepare(*(self._map_for(link) for link in self.rule.links if link.need is Need.MAPPED))
-        rows = self.site_keys().where("reason IS NULL").drop("reason")
-        for link in self.rule.links:
-            if link.need is Need.MAPPED:
-                rows = translate(rows, link.column, self._map_for(link)(), how="inner")
-            elif link.need is Need.IN_SITE:
-                rows = found_in(rows, self.merge.sites.delivered(link.parent), {link.column: "id", "site": "site"})
-        return rows
+        """The screened rows that pass every check."""
+        rows, checks = self.screened()
+        flags = [flag for _, flag in checks]
+        return rows.where(" AND ".join(flags)).drop(*flags) if flags else rows
 
     def newcomers(self) -> DataFrame:
         """The candidates that are not skipped as already known, each once."""

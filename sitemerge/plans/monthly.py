@@ -68,6 +68,14 @@ class MergeOutcome:
     before: Database
     after: PublishedCentral
 
+    def after_each_section(self) -> dict[str, PublishedCentral]:
+        """Central as each section left it, in order."""
+        final, states = self.after.version, {}
+        for number in range(self.record.base_version + 1, final.number + 1):
+            version = final.store.version(number)
+            states.setdefault(list(RunRecord.of(version).sections)[-1], PublishedCentral(version, given=self.before))
+        return states
+
 
 def run_merge(
     spark: SparkSession,

@@ -13,13 +13,11 @@ from sitemerge.operators.id_maps import map_by_uuid, translate
 from sitemerge.operators.lookup import lookup
 from sitemerge.plans.entity_merge import EntityMerge
 from sitemerge.runtime.threads import once
+from sitemerge.schema import GRANTED_ROLES
 from sitemerge.sources.store import Dataset
 
 CARRIED_GRANTS = "tracking/user_role"
 
-# A grant is a user and a distinct non-null role; a null list has none.
-GRANTED_ROLES = "array_distinct(array_compact(coalesce(roles, array())))"
-
 
 class UserMerge(EntityMerge):
     """Only accounts that qualify for the merge are mapped, and their roles follow them."""
@@ -43,7 +41,7 @@ class UserMerge(EntityMerge):
         grants = lookup(accounts, heirs, ["system_id", "site"]).selectExpr(
             "site", "id AS source_id", "coalesce(own_id, heir_id) AS target_id", f"explode({GRANTED_ROLES}) AS role"
         )
-        return self.merge.staging.write(CARRIED_GRANTS, grants.where("target_id IS NOT NULL"), [*SOURCE_KEY, "role"])
+        return self.merge.staging.write(CARRIED_GRANTS, grants.where("target_id IS NOT NULL"), ["role", *SOURCE_KEY])
 
     @once
     def carried_grants(self) -> DataFrame:

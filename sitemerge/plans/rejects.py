@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sitemerge.operators.conflicts import SOURCE_KEY
-from sitemerge.operators.frames import union_all
-from sitemerge.operators.lookup import flag_found
+from sitemerge.operators.frames import drop_repeats, union_all
+from sitemerge.operators.lookup import lookup
 from sitemerge.plans.entity_merge import EntityMerge
 from sitemerge.plans.merge import Merge
 from sitemerge.runtime.threads import for_each, together
@@ -21,27 +20,35 @@ LOST_PROVIDERS = report_name("links_without_provider")
 PROVIDER_LINKS = ("appointment_provider", "encounter_provider")
 
 
-def rejected_rows(part: EntityMerge) -> DataFrame:
-    """The site rows of one entity that are not added, each with the first reason that applies.
+def rejected_rows(merge: Merge) -> DataFrame:
+    """The site rows of all entities that are not added, each with the first reason that applies.
 
-    Each stage of the merge contributes the rows that reached it, and the furthest stage tells a
-    row's fate. The log is thus read off the merge itself and cannot disagree with it.
+    A row that passes the screening competes for a place in central. If a newcomer took that place,
+    the row was added or lost to an earlier one; if none did, central already had the row. The log
+    is thus read off the merge's own steps and cannot disagree with it.
     """
-    known = part.merge.central.delivered(part.entity, *part.rule.known_by)
-    stages = [
-        part.site_keys().select(*SOURCE_KEY, "reason"),
-        flag_found(part.candidates(), known, part.rule.known_by, "known").select(*SOURCE_KEY, "known"),
-        part.newcomers().select(*SOURCE_KEY, F.lit(True).alias("added")),
-    ]
-    fates = union_all(stages).groupBy("source_id", "site")
-    fates = fates.agg(*(F.max(column).alias(column) for column in ("reason", "known", "added")))
-    later_reason = (
-        F.when(F.col("known").isNull(), "parent_missing")
-        .when(F.col("known"), "already_central")
-        .otherwise("duplicate_uuid")
+    entrants, winners = zip(*for_each(merge.spark, lambda entity: _contest(merge[entity]), ENTITIES))
+    judged = lookup(union_all(entrants), union_all(winners), ["place", "entity"]).selectExpr(
+        "entity",
+        *SOURCE_KEY,
+        """CASE WHEN failed IS NOT NULL THEN failed
+                WHEN winner IS NULL THEN 'already_central'
+                WHEN winner != struct(site, source_id) THEN 'duplicate_uuid' END AS reason""",
     )
-    return fates.where("added IS NULL").select(
-        F.lit(part.entity).alias("entity"), *SOURCE_KEY, F.coalesce("reason", later_reason).alias("reason")
+    return drop_repeats(judged.where("reason IS NOT NULL"), ["source_id", "site", "entity"])
+
+
+def _contest(part: EntityMerge) -> tuple[DataFrame, DataFrame]:
+    """All site rows of an entity and its newcomers, each with the place it competes for."""
+    place = "concat('row ', string(source_id), ' ', site)"
+    if part.rule.known_by == ("uuid",):
+        place = f"coalesce('uuid ' || uuid, {place})"
+    tags = (f"'{part.entity}' AS entity", f"{place} AS place")
+    rows, checks = part.screened()
+    failed = ", ".join([*(f"if({passes}, NULL, '{reason}')" for reason, passes in checks), "string(NULL)"])
+    return (
+        rows.selectExpr(*tags, *SOURCE_KEY, f"coalesce({failed}) AS failed"),
+        part.newcomers().selectExpr(*tags, "struct(site, source_id) AS winner"),
     )
 
 
@@ -57,9 +64,8 @@ def links_without_provider(merge: Merge) -> DataFrame:
 
 def stage_reject_log(merge: Merge) -> list[Dataset]:
     """Write the log, partitioned by entity and reason, and the list of links that lost their provider."""
-
-    def write_log() -> Dataset:
-        log = union_all(for_each(merge.spark, lambda entity: rejected_rows(merge[entity]), ENTITIES))
-        return merge.staging.write(REJECT_LOG, log, partition_by=["entity", "reason"])
-
-    return together(merge.spark, write_log, lambda: merge.staging.write(LOST_PROVIDERS, links_without_provider(merge)))
+    return together(
+        merge.spark,
+        lambda: merge.staging.write(REJECT_LOG, rejected_rows(merge), partition_by=["entity", "reason"]),
+        lambda: merge.staging.write(LOST_PROVIDERS, links_without_provider(merge)),
+    )

@@ -89,12 +89,7 @@ _PERSON_DETAIL = Rule(
 )
 
 RULES: Mapping[str, Rule] = {
-    "person": Rule(
-        demands=(_NOT_VOIDED,),
-        known_by=("person_id2", "origin_site"),
-        first_wins=False,
-        default_creator=False,
-    ),
+    "person": Rule(demands=(_NOT_VOIDED,), known_by=("person_id2", "origin_site"), default_creator=False),
     "person_name": _PERSON_DETAIL,
     "person_address": _PERSON_DETAIL,
     "users": Rule(

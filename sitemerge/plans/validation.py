@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitemerge.functions.grading import grade, percent_text
+from sitemerge.operators.counts import tally
 from sitemerge.operators.frames import union_all
 from sitemerge.operators.id_maps import last_copy_map
 from sitemerge.operators.lookup import found_in
@@ -69,17 +70,17 @@ def chart_counts(sites: Database, central: Database, person_map: DataFrame, enti
     """
     entities = list(entities)
 
-    def counts(side: str) -> list:
-        return [F.expr(f"count_if(entity = '{entity}' AND counted) AS {side}_{entity}") for entity in entities]
+    def counts(side: str) -> list[Column]:
+        return [F.expr(f"sum(if(entity = '{name}' AND counted, distinct_rows, 0)) AS {side}_{name}") for name in entities]
 
-    source = _owned_rows(sites, entities, totals_count="voided = 0").groupBy("owner", "site")
+    source = _tally_by_owner(sites, entities, totals_count="voided = 0").groupBy("owner", "site")
     source = source.agg(*counts("source"), F.bool_or(F.col("entity") == "person").alias("is_person"))
-    dest = _owned_rows(central, entities, totals_count="true").groupBy(F.col("owner").alias("target_id"))
+    dest = _tally_by_owner(central, entities, totals_count="true").groupBy(F.col("owner").alias("target_id"))
     mapped = person_map.selectExpr("source_id AS owner", "site", "target_id").join(dest.agg(*counts("dest")), "target_id")
     return source.join(mapped, ["owner", "site"], "left").fillna({f"dest_{entity}": 0 for entity in entities})
 
 
-def _owned_rows(database: Database, entities: Iterable[str], totals_count: str) -> DataFrame:
+def _tally_by_owner(database: Database, entities: Iterable[str], totals_count: str) -> DataFrame:
     parts = [
         database.delivered(
             entity,
@@ -89,7 +90,7 @@ def _owned_rows(database: Database, entities: Iterable[str], totals_count: str)
         )
         for entity in entities
     ]
-    return database.without_repeats(union_all(parts))
+    return tally(union_all(parts))
 
 
 def compare(counts: DataFrame) -> DataFrame:
@@ -140,21 +141,18 @@ def migration_rates(sites: Database, central: Database) -> DataFrame:
     """How much of each site's charts central holds: by counts over all patients, and row by row by uuid."""
     counts = chart_counts(sites, central, person_map_from_origins(sites, central), OWNER_OF)
     charts = _one_row_per_table(counts, OWNER_OF).where("source_count > 0")
-    found = [
-        found_in(sites.rows(entity, "uuid"), central.delivered(entity, "uuid"), ["uuid"]).selectExpr(
-            "site", f"'{table_name}' AS table_name", "uuid AS found"
-        )
-        for entity, table_name in TABLE_NAMES.items()
-    ]
+    site_uuids, central_uuids = (database.delivered_together(OWNER_OF, "uuid") for database in (sites, central))
+    found = tally(found_in(site_uuids, central_uuids, ["uuid", "entity"]).drop("uuid"))
+    found = found.withColumnRenamed("entity", "table_name").replace(TABLE_NAMES, subset="table_name")
     sums = (
-        union_all([charts, *found])
+        union_all([charts, found])
         .groupBy("site", "table_name")
         .agg(
             F.count("source_count").alias("patients"),
             F.count_if(F.col("source_count") == F.col("dest_count")).alias("matching_patients"),
             F.sum("source_count").alias("total_source"),
             F.sum("dest_count").alias("total_dest"),
-            F.count("found").alias("found_by_uuid"),
+            F.zeroifnull(F.sum("distinct_rows")).alias("found_by_uuid"),
         )
     )
     return sums.withColumn("migration_rate", 100.0 * F.col("total_dest") / F.col("total_source"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sitemerge.operators.conflicts import KEPT
 from sitemerge.operators.counts import children_of_targets, count_by_site
 from sitemerge.plans.merge import Merge
-from sitemerge.plans.nested import GRANTED_ROLES
+from sitemerge.schema import GRANTED_ROLES
 
 
 def _children(merge: Merge, parent: str, child: str, link: str) -> DataFrame:
@@ -27,7 +27,7 @@ def person_counts(merge: Merge) -> DataFrame:
     counts = count_by_site(
         {
             "persons": merge.sites.delivered("person"),
-            "addresses_attempted": merge.sites.rows("person_address", where="voided = 0"),
+            "addresses_attempted": merge.sites.delivered("person_address", where="voided = 0"),
             "conflicts_resolved": replaced.selectExpr("source_site AS site"),
             "merged_addresses": addressed,
             "persons_with_addresses": addressed.drop("weight"),
@@ -48,7 +48,7 @@ def address_conflicts(merge: Merge) -> DataFrame:
 
 
 def user_counts(merge: Merge) -> DataFrame:
-    accounts = merge.sites.rows("users", f"size({GRANTED_ROLES}) AS weight")
+    accounts = merge.sites.delivered("users", f"size({GRANTED_ROLES}) AS weight")
     grants = merge.users.table().selectExpr("row_id", f"explode({GRANTED_ROLES})")
     targets = merge.users.id_map().select("site", "target_id").distinct()
     return count_by_site(
@@ -65,9 +65,9 @@ def user_counts(merge: Merge) -> DataFrame:
 def provider_counts(merge: Merge) -> DataFrame:
     counts = count_by_site(
         {
-            "source_providers": merge.sites.rows("provider"),
+            "source_providers": merge.sites.delivered("provider"),
             "merged_providers": merge["provider"].id_map(),
-            "source_attributes": merge.sites.rows("provider_attribute"),
+            "source_attributes": merge.sites.delivered("provider_attribute"),
             "merged_attributes": _children(merge, "provider", "provider_attribute", "provider_id"),
         }
     )
@@ -75,16 +75,16 @@ def provider_counts(merge: Merge) -> DataFrame:
 
 
 def patient_counts(merge: Merge) -> DataFrame:
-    counted = {"source_patients": merge.sites.rows("patient"), "merged_patients": merge["patient"].id_map()}
+    counted = {"source_patients": merge.sites.delivered("patient"), "merged_patients": merge["patient"].id_map()}
     return _with_remainder(count_by_site(counted), "merged_patients")
 
 
 def program_counts(merge: Merge) -> DataFrame:
     return count_by_site(
         {
-            "source_programs": merge.sites.rows("patient_program"),
+            "source_programs": merge.sites.delivered("patient_program"),
             "merged_programs": merge["patient_program"].id_map(),
-            "source_identifiers": merge.sites.rows("patient_identifier"),
+            "source_identifiers": merge.sites.delivered("patient_identifier"),
             "merged_identifiers": merge["patient_identifier"].id_map(),
         }
     )
@@ -93,11 +93,11 @@ def program_counts(merge: Merge) -> DataFrame:
 def appointment_counts(merge: Merge) -> DataFrame:
     counts = count_by_site(
         {
-            "source_appointments": merge.sites.rows("patient_appointment"),
+            "source_appointments": merge.sites.delivered("patient_appointment"),
             "migrated_appointments": merge["patient_appointment"].id_map(),
-            "source_providers": merge.sites.rows("appointment_provider"),
+            "source_providers": merge.sites.delivered("appointment_provider"),
             "migrated_providers": _children(merge, "patient_appointment", "appointment_provider", "appointment_id"),
-            "source_audits": merge.sites.rows("appointment_audit"),
+            "source_audits": merge.sites.delivered("appointment_audit"),
             "migrated_audits": _children(merge, "patient_appointment", "appointment_audit", "appointment_id"),
         }
     )
@@ -107,9 +107,9 @@ def appointment_counts(merge: Merge) -> DataFrame:
 def visit_counts(merge: Merge) -> DataFrame:
     counts = count_by_site(
         {
-            "source_visits": merge.sites.rows("visit"),
+            "source_visits": merge.sites.delivered("visit"),
             "migrated_visits": merge["visit"].id_map(),
-            "source_attributes": merge.sites.rows("visit_attribute"),
+            "source_attributes": merge.sites.delivered("visit_attribute"),
             "migrated_attributes": _children(merge, "visit", "visit_attribute", "visit_id"),
         }
     )
@@ -119,9 +119,9 @@ def visit_counts(merge: Merge) -> DataFrame:
 def encounter_counts(merge: Merge) -> DataFrame:
     counts = count_by_site(
         {
-            "source_encounters": merge.sites.rows("encounter"),
+            "source_encounters": merge.sites.delivered("encounter"),
             "migrated_encounters": merge["encounter"].id_map(),
-            "source_providers": merge.sites.rows("encounter_provider"),
+            "source_providers": merge.sites.delivered("encounter_provider"),
             "migrated_providers": _children(merge, "encounter", "encounter_provider", "encounter_id"),
         }
     )
@@ -131,9 +131,9 @@ def encounter_counts(merge: Merge) -> DataFrame:
 def order_and_obs_counts(merge: Merge) -> DataFrame:
     counts = count_by_site(
         {
-            "source_orders": merge.sites.rows("clinical_order"),
+            "source_orders": merge.sites.delivered("clinical_order"),
             "migrated_orders": merge.orders.id_map(),
-            "source_obs": merge.sites.rows("obs"),
+            "source_obs": merge.sites.delivered("obs"),
             "migrated_obs": merge["obs"].id_map(),
         }
     )
@@ -152,7 +152,7 @@ def linked_record_counts(merge: Merge) -> DataFrame:
     }
     counts = count_by_site(
         {
-            **{f"source_{name}": merge.sites.rows(entity) for name, entity in sources.items()},
+            **{f"source_{name}": merge.sites.delivered(entity) for name, entity in sources.items()},
             "migrated_relationships": merge["relationship"].id_map(),
             "migrated_contacts": merge["patient_contact"].id_map(),
             "migrated_traces": _children(merge, "patient_contact", "client_trace", "client_id"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitemerge.audits import estimates, histories, origins, orphans, uuids
 from sitemerge.plans.strict import strict_violations
-from sitemerge.queries.workspace import new_store
+from sitemerge.queries.workspace import output_store
 from sitemerge.sources.extracts import Extract
 
 
@@ -91,6 +91,6 @@ def approx_heavy_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_uuid_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a digest of central's observation uuids and tell from it which site rows are surely new."""
-    extract, store = Extract(spark, data_dir), new_store(spark, "uuid-digest")
+    extract, store = Extract(spark, data_dir), output_store(spark, "uuid-digest")
     estimates.publish_uuid_digest(extract.central(), "obs", store)
     return estimates.screen_by_digest(extract.sites(), "obs", store).withColumnRenamed("id", "obs_id")

@@ -16,10 +16,10 @@ from sitemerge.operators.lookup import lookup
 from sitemerge.operators.self_links import link_changes
 from sitemerge.plans.entity_merge import EntityMerge
 from sitemerge.plans.merge import Merge
-from sitemerge.plans.nested import GRANTED_ROLES
 from sitemerge.plans.rules import MAPPED_ENTITIES, RULES
 from sitemerge.queries.workspace import new_merge
 from sitemerge.runtime.threads import for_each
+from sitemerge.schema import GRANTED_ROLES
 from sitemerge.sources.published import PublishedCentral
 
 _UUID_REPLACED = f"coalesce(uuid_action != '{KEPT}', false) AS uuid_replaced"

@@ -11,7 +11,7 @@ from sitemerge.learning.person_matching import learn_matches
 from sitemerge.runtime.scratch import new_output_folder
 from sitemerge.sources.extracts import Extract
 
-DEFAULT_CUTOFF = date(2024, 7, 1)
+DEFAULT_CUTOFF = "2024-07-01"
 
 
 def learn_person_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +21,8 @@ def learn_person_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return learned.scored
 
 
-def learn_missed_appointment_risk(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def learn_missed_appointment_risk(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Give each appointment from ``cutoff`` on its risk of being missed, learned from the earlier ones."""
-    learned = learn_missed_appointments(Extract(spark, data_dir).sites(), cutoff)
+    learned = learn_missed_appointments(Extract(spark, data_dir).sites(), date.fromisoformat(cutoff))
     learned.save(new_output_folder(spark, "appointment-risk"))
     return learned.scored

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitemerge.plans import repairs
 from sitemerge.plans.locations import BACKFILLED_ENTITIES, DEFAULT_FALLBACK_NAME, find_location, location_or, stage_backfill
-from sitemerge.queries.workspace import new_merge, new_store, trial_merge
+from sitemerge.queries.workspace import new_merge, output_store, trial_merge
 from sitemerge.sources.extracts import Extract
 from sitemerge.sources.published import stage_table
 
@@ -17,7 +17,7 @@ EDITABLE_VISIT_COLUMNS = ("visit_type_id", "date_started", "date_stopped", "void
 def backfill_locations(spark: SparkSession, data_dir: str, fallback_name: str = DEFAULT_FALLBACK_NAME) -> DataFrame:
     """Publish central with the fallback on every row that lacks a location. One row per row that changes."""
     extract = Extract(spark, data_dir)
-    central, staging = extract.central(), new_store(spark, "backfill").staging()
+    central, staging = extract.central(), output_store(spark, "backfill").staging()
     fallback = find_location(extract.facilities(), fallback_name)
     staging.publish(stage_backfill(staging, central.table, fallback).values())
     lacking = central.delivered_together(BACKFILLED_ENTITIES, "location_id").where("location_id IS NULL")

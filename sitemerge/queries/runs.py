@@ -7,30 +7,24 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitemerge.plans.census import NESTED, census
+from sitemerge.plans.census import NESTED, census, growth
 from sitemerge.plans.monthly import MergeStopped, run_merge
 from sitemerge.plans.sections import SECTIONS
 from sitemerge.plans.validation import Validation, migration_rates, run_validation
-from sitemerge.queries.workspace import new_store
+from sitemerge.queries.workspace import output_store
 from sitemerge.schema import ENTITIES
 from sitemerge.sources.extracts import Extract
 
 
 def monthly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every site into central and publish it. One row per entity, with its counts before and after."""
-    outcome = run_merge(spark, data_dir, new_store(spark, "monthly").root)
-    return census({"source": outcome.sites, "before": outcome.before, "after": outcome.after}).selectExpr(
-        "entity",
-        "source_rows",
-        "before_rows AS central_before",
-        "after_rows - before_rows AS added",
-        "after_rows AS central_after",
-    )
+    outcome = run_merge(spark, data_dir, output_store(spark, "monthly").root)
+    return growth(outcome.sites, outcome.before, outcome.after)
 
 
 def merge_sites_in_turn(spark: SparkSession, data_dir: str, first_site: str = "site_01") -> DataFrame:
     """Merge one site, then the others on top of what that published. One row per run and entity."""
-    output = new_store(spark, "in-turn").root
+    output = output_store(spark, "in-turn").root
     first = run_merge(spark, data_dir, output, sites=[first_site])
     second = run_merge(spark, data_dir, output, skip_sites=[first_site])
     counts = census({"given": first.before, "first": first.after, "second": second.after}, ENTITIES)
@@ -44,7 +38,7 @@ def merge_sites_in_turn(spark: SparkSession, data_dir: str, first_site: str = "s
 
 def merge_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the same sites twice. What the second run adds is what a merge cannot recognise."""
-    output = new_store(spark, "rerun").root
+    output = output_store(spark, "rerun").root
     first = run_merge(spark, data_dir, output)
     second = run_merge(spark, data_dir, output)
     return census({"given": first.before, "first": first.after, "second": second.after}).selectExpr(
@@ -60,7 +54,7 @@ def merge_resume_after_stop(spark: SparkSession, data_dir: str, stop_after: str
 
     One row per section, with the attempt that published it and the rows it added.
     """
-    output = new_store(spark, "restart").root
+    output = output_store(spark, "restart").root
     with suppress(MergeStopped):
         run_merge(spark, data_dir, output, stop_after=stop_after)
     outcome = run_merge(spark, data_dir, output)
@@ -87,7 +81,7 @@ def merge_resume_after_stop(spark: SparkSession, data_dir: str, stop_after: str
 
 def _validate(spark: SparkSession, data_dir: str) -> Validation:
     extract = Extract(spark, data_dir)
-    return run_validation(extract.sites(), extract.central(), new_store(spark, "validation"))
+    return run_validation(extract.sites(), extract.central(), output_store(spark, "validation"))
 
 
 def validate_central(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +96,7 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_then_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full monthly routine: merge, then validate the published tables through the saved person map."""
-    store = new_store(spark, "monthly")
+    store = output_store(spark, "monthly")
     outcome = run_merge(spark, data_dir, store.root)
     return run_validation(outcome.sites, outcome.after, store, outcome.after.id_map("person")).listing
 

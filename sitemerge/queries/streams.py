@@ -1,39 +1,42 @@
-"""The streaming jobs, run over all files that an extract folder holds now."""
+"""The streaming jobs, run over all files that an extract folder holds now.
+
+Given the same ``state_dir`` again, a job takes up only the files that have arrived since.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitemerge.queries.workspace import new_store, trial_merge
+from sitemerge.queries.workspace import output_store, trial_merge
 from sitemerge.sources.extracts import Extract
 from sitemerge.streaming import counts, observations, orders
 from sitemerge.streaming.feed import Feed
 
 
-def stream_merge_obs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_merge_obs(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merge observations as they arrive. One row per uuid that central lacked."""
     merge = trial_merge(spark, data_dir)
-    store = new_store(spark, "obs-stream")
+    store = output_store(spark, "obs-stream", state_dir)
     added = observations.merge_arrivals(Feed(spark, data_dir), merge.central, merge["patient"].id_map(), store)
     return added.select("uuid", "target_id", "site", "source_id", "person_id", "concept_id", "obs_datetime")
 
 
-def stream_validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_validation_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Keep each patient's encounter count graded against central while site encounters arrive."""
-    extract, store = Extract(spark, data_dir), new_store(spark, "validation-stream")
+    extract, store = Extract(spark, data_dir), output_store(spark, "validation-stream", state_dir)
     return counts.update_encounter_counts(Feed(spark, data_dir), extract.sites(), extract.central(), store)
 
 
-def stream_person_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_person_map(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Keep the old-to-new person map current from a feed of central persons; the newest copy wins."""
-    return counts.update_person_map(Feed(spark, data_dir), new_store(spark, "person-stream"))
+    return counts.update_person_map(Feed(spark, data_dir), output_store(spark, "person-stream", state_dir))
 
 
-def stream_orders_await_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_orders_await_encounters(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Release an order for merging only once its encounter has arrived. One row per order, with its state."""
-    return orders.release_orders(Feed(spark, data_dir), new_store(spark, "order-stream"))
+    return orders.release_orders(Feed(spark, data_dir), output_store(spark, "order-stream", state_dir))
 
 
-def stream_monthly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_intake(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Count arriving observations per site and merge cycle, and those entered too late for their own cycle."""
-    return counts.update_intake(Feed(spark, data_dir), new_store(spark, "intake-stream"))
+    return counts.update_intake(Feed(spark, data_dir), output_store(spark, "intake-stream", state_dir))

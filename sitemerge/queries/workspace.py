@@ -14,8 +14,9 @@ from sitemerge.sources.store import Store
 log = logging.getLogger(__name__)
 
 
-def new_store(spark: SparkSession, label: str) -> Store:
-    store = Store(spark, new_output_folder(spark, label))
+def output_store(spark: SparkSession, label: str, folder: str | None = None) -> Store:
+    """The store in ``folder`` or, without one, in a new folder."""
+    store = Store(spark, folder or new_output_folder(spark, label))
     log.info("output goes to %s", store.root)
     return store
 
@@ -23,7 +24,7 @@ def new_store(spark: SparkSession, label: str) -> Store:
 def new_merge(spark: SparkSession, data_dir: str, label: str, reimport_persons: bool = False) -> Merge:
     """A merge of all sites of the extract into its central, with an output folder of its own."""
     extract = Extract(spark, data_dir)
-    staging = new_store(spark, label).staging()
+    staging = output_store(spark, label).staging()
     return Merge(extract.sites(), extract.central(), staging, reimport_persons=reimport_persons)
 
 

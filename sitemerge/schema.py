@@ -324,3 +324,6 @@ OWNER_OF: Mapping[str, str] = {
     "obs": "person_id",
     "patient_program": "patient_id",
 }
+
+# The roles that a users row grants, as SQL: each non-null one once, and none for a null list.
+GRANTED_ROLES = "array_distinct(array_compact(coalesce(roles, array())))"

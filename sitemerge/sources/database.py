@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from sitemerge.operators.frames import union_all
+from sitemerge.schema import TABLE_OF
 
 
 class Database(ABC):
@@ -24,16 +25,18 @@ class Database(ABC):
     def without_repeats(self, rows: DataFrame) -> DataFrame:
         """Keep one of each set of rows of this database that were sent more than once."""
 
-    def delivered(self, entity: str, *columns: str) -> DataFrame:
-        """Rows as they were sent. Saves a shuffle wherever a repeat cannot change the result."""
-        stored = self.stored(entity)
-        return stored.selectExpr("site", f"{stored.columns[0]} AS id", *columns)
+    def delivered(self, entity: str, *columns: str, where: str | None = None) -> DataFrame:
+        """Rows as they were sent. Saves a shuffle wherever a repeat cannot change the result.
 
-    def rows(self, entity: str, *columns: str, where: str | None = None) -> DataFrame:
-        """Each row once. ``where`` may name any stored column and is applied at the scan."""
+        ``where`` may name any stored column and is applied at the scan.
+        """
         stored = self.stored(entity)
         chosen = stored.where(where) if where else stored
-        return self.without_repeats(chosen.selectExpr("site", f"{stored.columns[0]} AS id", *columns))
+        return chosen.selectExpr("site", f"{TABLE_OF[entity].id_column} AS id", *columns)
+
+    def rows(self, entity: str, *columns: str, where: str | None = None) -> DataFrame:
+        """Like ``delivered``, but each row once."""
+        return self.without_repeats(self.delivered(entity, *columns, where=where))
 
     def table(self, entity: str) -> DataFrame:
         """Each row once, in the layout of its table."""

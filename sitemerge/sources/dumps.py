@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitemerge.functions.encoding import as_text, from_text
-from sitemerge.operators.frames import union_all
+from sitemerge.operators.frames import drop_repeats, union_all
 from sitemerge.runtime.scratch import materialize
 from sitemerge.runtime.threads import together
 from sitemerge.schema import TEXT, Table
@@ -79,7 +79,7 @@ def load_dumps(folder: str, table: Table, store: Store) -> Load:
     """
     parsed = materialize(_parse(store, folder, table), "dumps")
     row_key = [table.id_column, "site", *(["entity"] if table.is_shared else [])]
-    good = parsed.where("reason IS NULL").select(*table.columns).dropDuplicates(row_key)
+    good = drop_repeats(parsed.where("reason IS NULL").select(*table.columns), row_key)
     bad = parsed.where("reason IS NOT NULL").select("site", "reason", "record")
     staging = store.staging()
     rows, quarantine = together(

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitemerge.operators.frames import union_all
+from sitemerge.operators.frames import drop_repeats, union_all
 from sitemerge.schema import CENTRAL, FACILITY, TABLE_OF, TABLES, Table
 from sitemerge.sources.database import Database
 
@@ -63,7 +63,7 @@ class _Selection(Database):
         return self._scan(TABLE_OF[entity], [entity])
 
     def without_repeats(self, rows: DataFrame) -> DataFrame:
-        return rows.dropDuplicates([column for column in self._row_key if column in rows.columns])
+        return drop_repeats(rows, [column for column in self._row_key if column in rows.columns])
 
     def delivered_together(self, entities: Iterable[str], *columns: str) -> DataFrame:
         """Scans a shared table once, however many of its entities are asked for."""

@@ -44,11 +44,14 @@ class PublishedCentral(Database):
         self.version = version
         complete = all(table_name(entity) in version.datasets for entity in TABLE_OF)
         self._given = None if complete else given
+        self._tables: dict[str, DataFrame] = {}
 
     def stored(self, entity: str) -> DataFrame:
         if self._given and table_name(entity) not in self.version.datasets:
             return self._given.stored(entity)
-        return align(self.version.read(table_name(entity)), TABLE_OF[entity])
+        if entity not in self._tables:
+            self._tables[entity] = align(self.version.read(table_name(entity)), TABLE_OF[entity])
+        return self._tables[entity]
 
     def without_repeats(self, rows: DataFrame) -> DataFrame:
         """Published tables were checked for unique ids, so they need no shuffle."""

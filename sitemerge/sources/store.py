@@ -27,6 +27,10 @@ from sitemerge.runtime import files
 _VERSION_FILE = re.compile(r"(\d+)\.json")
 
 
+class NotPublished(LookupError):
+    """A version does not have the dataset that was asked for."""
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Written rows: their folders within the store, their schema and the columns that identify a row."""
@@ -62,7 +66,7 @@ class Version:
 
     def read(self, name: str) -> DataFrame:
         if name not in self.datasets:
-            raise LookupError(f"version {self.number} of {self.store.root} has no {name}")
+            raise NotPublished(f"version {self.number} of {self.store.root} has no {name}")
         return self.store.read(self.datasets[name])
 
 

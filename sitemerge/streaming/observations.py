@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitemerge.operators.conflicts import SOURCE_KEY, first_claims
+from sitemerge.operators.frames import drop_repeats
 from sitemerge.operators.id_maps import translate
 from sitemerge.operators.numbering import allocate_ids
 from sitemerge.runtime.scratch import materialize
@@ -48,7 +49,7 @@ class _BatchMerge:
 
         def in_full(decided: DataFrame) -> DataFrame:
             others = rows.drop(*(column for column in decided.columns if column not in SOURCE_KEY))
-            return others.dropDuplicates(["source_id", "site"]).join(decided, ["source_id", "site"])
+            return drop_repeats(others, ["source_id", "site"]).join(decided, ["source_id", "site"])
 
         reason = F.when(F.col("uuid").isNull(), "null_uuid").when(F.col("person_id").isNull(), "unmapped_person")
         unfit = keys.select(*SOURCE_KEY, reason.alias("reason")).dropna().distinct()

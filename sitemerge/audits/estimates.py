@@ -72,6 +72,8 @@ def heavy_charts(sites: Database) -> DataFrame:
         charts.select(F.concat_ws(" ", "person_id", "site").alias("chart"), _sketch_group())
         .groupBy("sketch_group")
         .agg(F.expr(f"approx_top_k_accumulate(chart, {CHARTS_TRACKED}) AS sketch"), F.count("*").alias("total"))
+        # Spark cannot combine zero sketches, as an aggregate without a group would ask of an empty task.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {CHARTS_TRACKED}) AS sketch"), F.sum("total").alias("total"))
     )
     return (

@@ -15,6 +15,10 @@ _FOLDER = files(__package__) / "sql"
 _MERGE_BY_UUID = re.compile(r"\{merge_by_uuid (\w+) into (\w+)\}")
 
 
+def jobs_with_sql() -> list[str]:
+    return sorted(file.name.removesuffix(".sql") for file in _FOLDER.iterdir() if file.is_file())
+
+
 def expected_sql(job: str) -> str:
     """The statement for the job of that name."""
     statement = (_FOLDER / f"{job}.sql").read_text()

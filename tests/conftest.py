@@ -4,17 +4,32 @@ from pathlib import Path
 import pytest
 
 from sitemerge.runtime.session import build_session
+from sitemerge.sources.store import Store
 from tests.tangled import write_tangled_extract
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.driver.memory": "6g",
+    # Thousands of tiny jobs end before the optimizing compiler would pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.ui.showConsoleProgress": "false",
+    # No result may depend on the session's zone, so the tests use one with summer time.
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "store"))
+
+
 @pytest.fixture(scope="session")
 def sample_extract() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

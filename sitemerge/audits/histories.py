@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitemerge.operators.graphs import follow_links, label_components
-from sitemerge.operators.lookup import flag_found, found_in
+from sitemerge.operators.id_sets import flag_existing, with_parent
+from sitemerge.operators.lookup import flag_found
 from sitemerge.sources.database import Database
 
 
@@ -17,7 +18,7 @@ def trace_to_roots(databases: Database, entity: str, link: str) -> DataFrame:
     link, 'broken' if its link names no row, and 'loop', without root or depth, if the way never ends.
     """
     links = databases.rows(entity, f"{link} AS parent", where=f"{link} IS NOT NULL").withColumnRenamed("id", "node")
-    ways = flag_found(follow_links(links, ["site"]), databases.delivered(entity), {"top": "id", "site": "site"}, "whole")
+    ways = flag_existing(follow_links(links, ["site"]), "top", databases.delivered(entity), "whole")
     return ways.selectExpr(
         "site",
         "node AS id",
@@ -43,7 +44,7 @@ def group_completeness(sites: Database, central: Database) -> DataFrame:
 def revision_histories(sites: Database, central: Database) -> DataFrame:
     """One row per set of two or more orders that revise each other, with what central holds of it."""
     delivered = sites.delivered("clinical_order", "previous_order_id")
-    revisions = found_in(delivered, delivered, {"previous_order_id": "id", "site": "site"})
+    revisions = with_parent(delivered, "previous_order_id", delivered)
     orders = sites.rows("clinical_order", "uuid", "date_activated", "order_action").withColumnRenamed("id", "node")
     orders = label_components(orders, revisions.selectExpr("site", "id AS a", "previous_order_id AS b"), ["site"])
     return (

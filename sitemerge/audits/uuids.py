@@ -76,7 +76,7 @@ def rows_gone_from_home(sites: Database, central: Database) -> DataFrame:
         central.delivered(entity, f"'{entity}' AS entity", f"{owner} AS person_id", "uuid")
         for entity, owner in OWNER_OF.items()
     )
-    homes = central.rows("person", "origin_site", where="origin_site IS NOT NULL").select("id", "origin_site")
+    homes = central.rows("person", "origin_site", where=f"origin_site != '{CENTRAL}'").select("id", "origin_site")
     owned = lookup(owned.where("uuid IS NOT NULL").drop("site"), homes, {"person_id": "id"}, "inner")
     site_uuids = sites.delivered_together(OWNER_OF, "uuid")
     gone = absent_from(owned, site_uuids, {"uuid": "uuid", "entity": "entity", "origin_site": "site"}).distinct()

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from sitemerge.functions.dates import seconds_between
 from sitemerge.learning.classifier import Learned, fit_classifier, with_probability
 from sitemerge.operators.as_of import totals_before
-from sitemerge.operators.frames import union_all
 from sitemerge.runtime.scratch import materialize
 from sitemerge.sources.database import Database
 
@@ -65,10 +64,8 @@ def learn_missed_appointments(sites: Database, cutoff: date) -> Learned:
     appointments = materialize(appointment_features(sites), "appointment-features")
     is_past = F.to_date("start") < F.lit(cutoff)
     examples = appointments.where(is_past & F.col("missed").isNotNull()).withColumn("label", F.col("missed"))
-    # One featureless example of each outcome keeps the fit defined when the past has only one, or none.
-    neutral = appointments.sparkSession.range(2, numPartitions=1).selectExpr("int(id) AS label")
     encoder = FeatureHasher(inputCols=[*CATEGORIES, *MEASURES], outputCol="features", numFeatures=FEATURE_SLOTS)
-    model = fit_classifier(union_all([examples, neutral]), encoder, PENALTY)
+    model = fit_classifier(examples, [{"label": 0}, {"label": 1}], encoder, PENALTY)
 
     scored = with_probability(appointments.where(~is_past), model, "risk")
     scored = scored.selectExpr("site", "id AS patient_appointment_id", "missed", "risk")

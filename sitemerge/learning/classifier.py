@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from sitemerge.operators.frames import union_all
 from sitemerge.runtime import files
 
 log = logging.getLogger(__name__)
@@ -32,10 +34,17 @@ class Learned:
         log.info("saved the model in %s; held out: %s", folder, self.metrics)
 
 
-def fit_classifier(examples: DataFrame, encoder: Transformer, penalty: float) -> PipelineModel:
-    """Fit the 0/1 ``label`` of ``examples`` on the ``features`` that ``encoder`` makes, with an L2 penalty."""
+def fit_classifier(
+    examples: DataFrame, assumed: Sequence[Mapping[str, float]], encoder: Transformer, penalty: float
+) -> PipelineModel:
+    """Fit the 0/1 ``label`` of ``examples`` on the ``features`` that ``encoder`` makes, with an L2 penalty.
+
+    ``assumed`` are a few more examples, of both labels. They keep the fit defined on any data.
+    """
+    one_row = examples.sparkSession.range(1, numPartitions=1)
+    extra = (one_row.select(*(F.lit(value).alias(name) for name, value in example.items())) for example in assumed)
     regression = LogisticRegression(family="binomial", regParam=penalty, maxIter=50, tol=1e-4)
-    return PipelineModel([encoder, regression.fit(encoder.transform(examples))])
+    return PipelineModel([encoder, regression.fit(encoder.transform(union_all([examples, *extra])))])
 
 
 def with_probability(rows: DataFrame, model: PipelineModel, column: str) -> DataFrame:

@@ -6,6 +6,8 @@ held out: no pair with one of them is learned from, and the model is measured on
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +25,17 @@ HELD_OUT = "right(number, 1) IN ('0', '1', '2')"
 MATCH_SCORE = 0.5
 PENALTY = 0.003
 
-# Two examples that are beyond doubt, so that a model exists even where the labels are all alike or
-# there are none: records that agree in everything, and strangers who share one name. Unlisted is 0.
-_CERTAIN_MATCH = {"label": 1, "closer_name_part": 1, "further_name_part": 1, "same_birthdate": 1, "same_street": 1}
-_CERTAIN_STRANGERS = {"label": 0, "closer_name_part": 1, "other_gender": 1, "years_apart": 3}
+# Examples that are beyond doubt, so that a sound model exists even where labels are few or all
+# alike: records that agree in everything, strangers who share one name, and a placeholder profile
+# that fifty persons of either site have. What is not listed is 0.
+_AGREEMENT = dict.fromkeys(
+    ("closer_name_part", "further_name_part", "same_name_but_for_slips", "same_birthdate", "same_street"), 1
+)
+CERTAIN_EXAMPLES = (
+    {"label": 1, **_AGREEMENT},
+    {"label": 0, "closer_name_part": 1, "other_gender": 1, "years_apart": 3},
+    {"label": 0, **_AGREEMENT, "lookalikes": 2 * math.log(50)},
+)
 
 
 def learn_matches(sites: Database) -> Learned:
@@ -46,10 +55,9 @@ def learn_matches(sites: Database) -> Learned:
     pairs = candidate_pairs(records.select("site", "id", "persons", "number", "profile.*"))
     pairs = materialize(compare_pairs(pairs, *identities, "double(a.number = b.number) AS label"), "pairs")
     examples = pairs.where("label IS NOT NULL").select("label", *COMPARISONS)
-    for example in (_CERTAIN_MATCH, _CERTAIN_STRANGERS):
-        values = (f"{example.get(column, 0)}D" for column in examples.columns)
-        examples = examples.union(pairs.sparkSession.range(1, numPartitions=1).selectExpr(*values))
-    model = fit_classifier(examples, VectorAssembler(inputCols=list(COMPARISONS), outputCol="features"), PENALTY)
+    certain = [{column: float(example.get(column, 0)) for column in examples.columns} for example in CERTAIN_EXAMPLES]
+    encoder = VectorAssembler(inputCols=list(COMPARISONS), outputCol="features")
+    model = fit_classifier(examples, certain, encoder, PENALTY)
 
     matches = with_probability(pairs, model, "score").where(F.col("score") >= MATCH_SCORE)
     matches = materialize(_as_persons(matches, persons, records), "matches")

@@ -6,6 +6,8 @@ so any number of placeholder registrations is compared only once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,15 @@ BLOCKING_KEYS = (
     ("name, birthdate, street", (*_FULL_NAME, "birthdate", "address.street")),
 )
 
+# What strangers happen to share. One pair per value shows the model what such a near miss looks like.
+COINCIDENCES = (
+    ("given name", ("name.given",)),
+    ("family name", ("name.family",)),
+    ("birthdate", ("birthdate",)),
+    ("street", ("address.street",)),
+    ("village", ("address.village",)),
+)
+
 
 def _likeness(left: str, right: str) -> str:
     return f"coalesce(1 - levenshtein({left}, {right}) / greatest(length({left}), length({right})), 0.5)"
@@ -58,6 +69,7 @@ _DAY_FOR_MONTH = "date_format(a.birthdate, 'yyyyMMdd') = date_format(b.birthdate
 COMPARISONS = {
     "closer_name_part": _both_names("greatest"),
     "further_name_part": _both_names("least"),
+    "same_name_but_for_slips": _both_names("least") + " >= 0.7",
     "same_middle_name": _best("names", "x.middle = y.middle"),
     "other_middle_name": "NOT " + _best("names", "levenshtein(x.middle, y.middle) <= 2"),
     "other_gender": "a.gender != b.gender",
@@ -78,30 +90,26 @@ COMPARISONS = {
 
 
 def candidate_pairs(records: DataFrame) -> DataFrame:
-    """The pairs of records of different sites that agree on something distinctive, or on everything.
+    """The pairs of records of different sites that are worth comparing.
 
-    Gives ``a`` and ``b``, the two records as structs with the lower site first, and the size of
-    the ``smallest_block`` they share. Blocks are counted before any is paired, and a record is in
-    a fixed number of them, so the pairs grow in proportion to the records.
+    These agree on something distinctive or on everything, or are an example of a coincidence. Gives
+    ``a`` and ``b``, the two records as structs with the lower site first, and the size of the
+    ``smallest_block`` they share. Blocks are counted before any is paired, and a record is in a
+    fixed number of them, so the pairs grow in proportion to the records.
     """
-    keys = [
-        f"if({' OR '.join(f'{part} IS NULL' for part in parts)}, NULL, xxhash64('{kind}', {', '.join(parts)}))"
-        for kind, parts in BLOCKING_KEYS
-    ]
-    partial = (
-        records.selectExpr("site", "id", "birthdate", "explode_outer(names) AS name", "explode_outer(addresses) AS address")
-        .selectExpr("site", "id", f"explode(array_compact(array({', '.join(keys)}))) AS block", "false AS complete")
-        .distinct()
-    )
     # A block of equal profiles has at most one record per site, and is paired whatever its size.
-    complete = records.where("names IS NOT NULL").select("site", "id", F.xxhash64(*PROFILE), F.lit(True))
-    memberships = materialize(partial.union(complete), "blocks")
-    sizes = memberships.groupBy("block", "complete").count().where(f"count > 1 AND (complete OR count <= {DISTINCTIVE})")
-    members = lookup(memberships, sizes, ["block", "complete"], "inner")
-    pairs = (
-        members.groupBy("block", "count")
-        .agg(F.collect_list(F.struct("site", "id")).alias("members"))
+    complete = records.where("names IS NOT NULL").select(F.struct("site", "id"), F.xxhash64(*PROFILE), F.lit(True))
+    blocks = materialize(_blocks(records, BLOCKING_KEYS).withColumn("complete", F.lit(False)).union(complete), "blocks")
+    sizes = blocks.groupBy("block", "complete").count().where(f"count > 1 AND (complete OR count <= {DISTINCTIVE})")
+    likely = (
+        lookup(blocks, sizes, ["block", "complete"], "inner")
+        .groupBy("block", "count")
+        .agg(F.collect_list("record").alias("members"))
         .selectExpr("count", "explode(members) AS one", "explode(members) AS other")
+    )
+    coincidental = _blocks(records, COINCIDENCES).groupBy("block").agg(F.count("*"), F.min("record"), F.max("record"))
+    pairs = (
+        likely.union(coincidental.drop("block"))
         .where("one.site < other.site")
         .groupBy("one", "other")
         .agg(F.min("count").alias("smallest_block"))
@@ -112,6 +120,17 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "smallest_block")
 
 
+def _blocks(records: DataFrame, keys: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
+    """Each ``record`` once for every ``block``: a key that it has all the parts of."""
+    hashes = ", ".join(
+        f"if({' OR '.join(f'{part} IS NULL' for part in parts)}, NULL, xxhash64('{kind}', {', '.join(parts)}))"
+        for kind, parts in keys
+    )
+    variants = records.selectExpr("*", "explode_outer(names) AS name", "explode_outer(addresses) AS address")
+    blocks = variants.selectExpr("struct(site, id) AS record", f"explode(array({hashes})) AS block")
+    return blocks.where("block IS NOT NULL").distinct()
+
+
 def compare_pairs(pairs: DataFrame, *kept: str) -> DataFrame:
     """The ``kept`` expressions and one numeric column for each of the ``COMPARISONS``."""
     return pairs.selectExpr(*kept, *(f"coalesce(double({value}), 0D) AS {name}" for name, value in COMPARISONS.items()))

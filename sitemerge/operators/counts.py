@@ -1,4 +1,4 @@
-"""Counting rows that may have been sent more than once."""
+"""Counts over several tables, side by side in one row per site."""
 
 from __future__ import annotations
 
@@ -8,25 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitemerge.operators.frames import union_all
+from sitemerge.operators.id_sets import tally
 from sitemerge.operators.lookup import lookup
 
 
-def tally(rows: DataFrame) -> DataFrame:
-    """Exact partial counts of distinct ``id`` values, by all other columns. Sum them to get totals.
-
-    Each run of 64 ids becomes one row with its ``distinct_rows``, ``all_rows`` and ``largest_id``.
-    Ids are set as bits of a word before the shuffle, which thus carries one row per run and not one
-    per id, as dropping the repeats would. Rows without an id count as distinct.
-    """
-    groups = [column for column in rows.columns if column != "id"]
-    ids_set = "bit_count(bit_or(shiftleft(1L, int(id & 63))))"
-    return rows.groupBy(F.expr("shiftright(id, 6) AS id_run"), *groups).agg(
-        F.expr(f"coalesce({ids_set}, 0) + count_if(id IS NULL) AS distinct_rows"),
-        F.expr("count(*) AS all_rows"),
-        F.expr("max(id) AS largest_id"),
-    )
-
-
 def count_by_site(counted: Mapping[str, DataFrame]) -> DataFrame:
     """One row per site and one column per named frame, which counts that frame's rows (0 if none).
 

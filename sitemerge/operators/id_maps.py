@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitemerge.operators.lookup import flag_found, lookup
+from sitemerge.operators.id_sets import flag_existing
+from sitemerge.operators.lookup import lookup
 
 # The status of a map entry, by whether its target exists.
 MERGED = "merged"
@@ -62,4 +63,5 @@ def last_copy_map(site_persons: DataFrame, persons: DataFrame) -> DataFrame:
 def mark_status(id_map: DataFrame, targets: DataFrame) -> DataFrame:
     """Set ``merge_status`` by whether an entry's target is the ``id`` of a row in ``targets``."""
     status = F.when(F.col("_exists"), MERGED).when(F.col("target_id").isNotNull(), PENDING).otherwise(UNMAPPED)
-    return flag_found(id_map, targets, {"target_id": "id"}, "_exists").withColumn("merge_status", status).drop("_exists")
+    checked = flag_existing(id_map, "target_id", targets, "_exists", within=())
+    return checked.withColumn("merge_status", status).drop("_exists")

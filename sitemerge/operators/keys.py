@@ -6,8 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from sitemerge.operators.counts import tally
 from sitemerge.operators.frames import union_all
+from sitemerge.operators.id_sets import tally
 
 KEYS_IN_MESSAGE = 10
 

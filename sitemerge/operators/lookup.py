@@ -25,17 +25,18 @@ from pyspark.sql import functions as F
 Keys = Sequence[str] | Mapping[str, str]
 
 
-def _pairs(on: Keys) -> dict[str, str]:
+def key_pairs(on: Keys) -> dict[str, str]:
     return dict(on) if isinstance(on, Mapping) else {column: column for column in on}
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key, adding its other columns.
 
-    ``on`` lists the key columns, or maps those of ``rows`` to those of ``table``. Null keys match
-    nothing. ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
+    ``on`` lists the key columns, or maps columns or SQL expressions of ``rows`` to columns of
+    ``table`` of the same type. Null keys match nothing. ``how`` is 'left', 'inner', 'left_semi' or
+    'left_anti'.
     """
-    pairs = _pairs(on)
+    pairs = key_pairs(on)
     renamed = {theirs: f"_key{position}" for position, theirs in enumerate(pairs.values())}
     equal = [f"{ours} = {renamed[theirs]}" for ours, theirs in pairs.items()]
     lane = f"hash({', '.join(pairs)})"
@@ -47,7 +48,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
 
 
 def _keys_of(table: DataFrame, on: Keys) -> DataFrame:
-    return table.select(*_pairs(on).values()).distinct()
+    return table.select(*key_pairs(on).values()).distinct()
 
 
 def flag_found(rows: DataFrame, table: DataFrame, on: Keys, flag: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from sitemerge.operators.conflicts import SOURCE_KEY, first_claims, uuid_holders
 from sitemerge.operators.frames import union_all
 from sitemerge.operators.id_maps import map_by_uuid, translate
-from sitemerge.operators.lookup import absent_from, flag_found
+from sitemerge.operators.id_sets import flag_existing
+from sitemerge.operators.lookup import absent_from
 from sitemerge.operators.numbering import allocate_ids
 from sitemerge.operators.self_links import apply_links, decide_links
 from sitemerge.plans.rules import DEFAULT_USER_ID, RULES, Link, Need
@@ -63,7 +64,7 @@ class EntityMerge:
                 rows = translate(rows, link.column, self._map_for(link)())
                 rows = rows.selectExpr("*", f"{link.column} IS NOT NULL AS {flag}")
             elif link.need is Need.IN_SITE:
-                rows = flag_found(rows, self.merge.sites.delivered(link.parent), {link.column: "id", "site": "site"}, flag)
+                rows = flag_existing(rows, link.column, self.merge.sites.delivered(link.parent), flag)
             else:
                 continue
             checks.append(("parent_missing", flag))
@@ -128,7 +129,7 @@ class EntityMerge:
         ``source_site`` and ``source_id`` name the site row that an added row came from; they are
         null on the rows central already had. Only the maps that the columns need are built.
         """
-        columns = columns or tuple(list(self.layout.columns)[3 if self.layout.is_shared else 2 :])
+        columns = columns or self.layout.content
         self._prepare(self.admitted, *self._inputs_for(columns))
         kept = self.revise(self.merge.central.rows(self.entity, *columns).drop("site"), columns)
         return union_all([kept, self._added(columns)])

@@ -9,8 +9,10 @@ from contextlib import closing
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sitemerge.operators.frames import union_all
 from sitemerge.plans.locations import DEFAULT_FALLBACK_NAME, find_location
 from sitemerge.plans.merge import Merge
 from sitemerge.plans.sections import LOCATIONS, SECTIONS, Section, prepare_locations, prepare_section
@@ -154,6 +156,20 @@ def run_merge(
     return MergeOutcome(record, site_rows, central, PublishedCentral(version))
 
 
+def id_maps_of_all_runs(version: Version) -> DataFrame:
+    """The id maps of every merge up to a version, with ``run_id`` and ``entity`` columns.
+
+    Each merge starts its maps empty and maps only its own sites, so after merges of different sites
+    this is where all of them are found together.
+    """
+    maps = []
+    while record := RunRecord.of(version):
+        own = replace(version, datasets=_published_so_far(version, record))
+        maps.append(PublishedCentral(own).id_maps().select(F.lit(record.run_id).alias("run_id"), "*"))
+        version = version.store.version(record.base_version)
+    return union_all(maps)
+
+
 def _begin_or_resume(latest: Version, request: Mapping[str, object], run_id: str | None) -> RunRecord:
     last = RunRecord.of(latest)
     if last and (last.pending or last.run_id == run_id):

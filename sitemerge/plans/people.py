@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sitemerge.operators.conflicts import flag_same_content, replace_clashing_uuids
 from sitemerge.operators.id_maps import first_copy_map, last_copy_map, mark_status
+from sitemerge.operators.id_sets import flag_existing
 from sitemerge.operators.lookup import flag_found
 from sitemerge.plans.entity_merge import EntityMerge
 from sitemerge.runtime.scratch import materialize
@@ -47,7 +48,8 @@ class PersonMerge(UuidReplacingMerge):
     """Central persons record their origin: the site they came from and their id there.
 
     The origin is how a later merge recognises them. It includes the site because the same id
-    means a different person in every database.
+    means a different person in every database. A central that lacks the two origin columns gets
+    them: they are read as null and written with the rest.
     """
 
     def _key_columns(self) -> Sequence[str]:
@@ -87,8 +89,8 @@ class PatientMerge(EntityMerge):
         return materialize(self.candidates().withColumnRenamed("patient_id", "target_id").distinct(), "patient-map")
 
     def admitted(self) -> DataFrame:
-        central = self.merge.central.rows(self.entity).selectExpr("id AS target_id")
-        return self.id_map().join(central, "target_id", "left_anti")
+        checked = flag_existing(self.id_map(), "target_id", self.merge.central.delivered(self.entity), "known", within=())
+        return checked.where("NOT known")
 
     def _with_status(self) -> DataFrame:
         entries = self.id_map().selectExpr("site", "source_id", "target_id", "string(NULL) AS source_uuid")

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitemerge.functions.grading import grade, percent_text
-from sitemerge.operators.counts import tally
 from sitemerge.operators.frames import union_all
 from sitemerge.operators.id_maps import last_copy_map
+from sitemerge.operators.id_sets import tally
 from sitemerge.operators.lookup import found_in
 from sitemerge.runtime.scratch import materialize
 from sitemerge.runtime.threads import together

@@ -22,9 +22,14 @@ def monthly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth(outcome.sites, outcome.before, outcome.after)
 
 
-def merge_sites_in_turn(spark: SparkSession, data_dir: str, first_site: str = "site_01") -> DataFrame:
-    """Merge one site, then the others on top of what that published. One row per run and entity."""
-    output = output_store(spark, "in-turn").root
+def merge_sites_in_turn(
+    spark: SparkSession, data_dir: str, first_site: str = "site_01", output_dir: str | None = None
+) -> DataFrame:
+    """Merge one site, then the others on top of what that published. One row per run and entity.
+
+    Both runs' id maps stay in the output; ``id_maps_of_all_runs`` reads them.
+    """
+    output = output_store(spark, "in-turn", output_dir).root
     first = run_merge(spark, data_dir, output, sites=[first_site])
     second = run_merge(spark, data_dir, output, skip_sites=[first_site])
     counts = census({"given": first.before, "first": first.after, "second": second.after}, ENTITIES)

@@ -35,6 +35,11 @@ class Table:
         """Whether the table holds several entities."""
         return "entity" in self.columns
 
+    @property
+    def content(self) -> tuple[str, ...]:
+        """All columns but those that identify the row."""
+        return tuple(column for column in self.columns if column not in (self.id_column, "site", "entity"))
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.columns.items())

@@ -58,9 +58,12 @@ class _Selection(Database):
         self._extract = extract
         self._chosen = chosen
         self._row_key = row_key
+        self._scans: dict[str, DataFrame] = {}
 
     def stored(self, entity: str) -> DataFrame:
-        return self._scan(TABLE_OF[entity], [entity])
+        if entity not in self._scans:
+            self._scans[entity] = self._scan(TABLE_OF[entity], [entity])
+        return self._scans[entity]
 
     def without_repeats(self, rows: DataFrame) -> DataFrame:
         return drop_repeats(rows, [column for column in self._row_key if column in rows.columns])

@@ -63,7 +63,8 @@ def catch_up(stream: DataFrame, store: Store, handle: BatchHandler) -> Version:
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(availableNow=True)
     with _defaults(store.spark, STATE_SETTINGS):
-        writer.option("checkpointLocation", f"{store.root}/checkpoint").start().awaitTermination()
+        query = writer.option("checkpointLocation", f"{store.root}/checkpoint").start()
+    query.awaitTermination()
     return store.latest()
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,38 +31,31 @@ def merge_arrivals(feed: Feed, central: Database, patient_map: DataFrame, store:
     is the merged patient; the other links are still those of the site. Rows without a uuid or
     without a merged patient are quarantined.
     """
-    arrivals = feed.site_rows(OBS).withColumnRenamed(OBS.id_column, "source_id")
-    return ADDED.read(catch_up(arrivals, store, _BatchMerge(central, patient_map)))
-
-
-@dataclass(frozen=True)
-class _BatchMerge:
-    central: Database
-    patient_map: DataFrame
 
-    def __call__(self, batch: DataFrame, version: Version, staging: Staging) -> list[Dataset]:
-        # Unlike the micro-batch itself, a written copy can be read column by column.
-        rows = materialize(batch, "arrivals")
-        keys = translate(rows.select(*SOURCE_KEY, "uuid", "person_id"), "person_id", self.patient_map)
-
-        def in_full(decided: DataFrame) -> DataFrame:
-            others = rows.drop(*(column for column in decided.columns if column not in SOURCE_KEY))
-            return drop_repeats(others, ["source_id", "site"]).join(decided, ["source_id", "site"])
-
-        reason = F.when(F.col("uuid").isNull(), "null_uuid").when(F.col("person_id").isNull(), "unmapped_person")
-        unfit = keys.select(*SOURCE_KEY, reason.alias("reason")).dropna().distinct()
+    def merge_batch(batch: DataFrame, version: Version, staging: Staging) -> list[Dataset]:
+        reason = F.when(F.col("uuid").isNull(), "null_uuid").when(F.col("patient").isNull(), "unmapped_person")
+        screened = translate(batch, "person_id", patient_map, into="patient").withColumn("reason", reason)
+        screened = materialize(screened, "arrivals")
+        unfit = drop_repeats(screened.where("reason IS NOT NULL"), QUARANTINED.key)
+        candidates = screened.where("reason IS NULL").withColumn("person_id", F.col("patient"))
         return together(
-            staging.store.spark,
-            lambda: ADDED.add(in_full(self._changes(keys.dropna(), ADDED.read(version))), version, staging),
-            lambda: QUARANTINED.add(in_full(unfit), version, staging),
+            store.spark,
+            lambda: ADDED.add(_changes(candidates, central, ADDED.read(version)), version, staging),
+            lambda: QUARANTINED.add(unfit, version, staging),
         )
 
-    def _changes(self, candidates: DataFrame, added: DataFrame) -> DataFrame:
-        """The candidates that bring a new uuid or precede the stored row of theirs, with their ``target_id``."""
-        central = self.central.delivered("obs", "uuid")
-        stored = added.selectExpr("uuid", "target_id", "struct(site, source_id) AS stored_row")
-        claims = first_claims(candidates, central, ["uuid"]).join(stored, "uuid", "left")
-        changes = materialize(claims.where("stored_row IS NULL OR struct(site, source_id) < stored_row"), "claims")
-        taken = central.select("id").union(added.select("target_id"))
-        new = allocate_ids(changes.where("target_id IS NULL").drop("target_id"), SOURCE_KEY, taken)
-        return new.unionByName(changes.where("target_id IS NOT NULL")).drop("stored_row")
+    arrivals = feed.site_rows(OBS).withColumnRenamed(OBS.id_column, "source_id")
+    return ADDED.read(catch_up(arrivals, store, merge_batch))
+
+
+def _changes(candidates: DataFrame, central: Database, added: DataFrame) -> DataFrame:
+    """The candidates that bring a new uuid or precede the stored row of theirs, with their ``target_id``."""
+    known = central.delivered("obs", "uuid")
+    stored = added.selectExpr("uuid", "target_id", "struct(site, source_id) AS stored_row")
+    claims = first_claims(candidates.select(*SOURCE_KEY, "uuid"), known, ["uuid"]).join(stored, "uuid", "left")
+    winners = claims.where("stored_row IS NULL OR struct(site, source_id) < stored_row")
+    winners = materialize(winners.select(*SOURCE_KEY, "target_id"), "claims")
+    taken = known.select("id").union(added.select("target_id"))
+    new = allocate_ids(winners.where("target_id IS NULL").drop("target_id"), SOURCE_KEY, taken)
+    ids = new.union(winners.where("target_id IS NOT NULL"))
+    return drop_repeats(candidates, ["source_id", "site"]).join(ids, ["source_id", "site"])

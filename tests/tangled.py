@@ -29,7 +29,7 @@ TIMES = (
 POOLS = {
     "uuid": [*(f"u{number}" for number in range(70)), "U1", " u2", "u3 ", ""],
     "source_system_uuid": ["run1", "run2"],
-    "origin_site": [*SITES, "closed_site"],
+    "origin_site": [*SITES, *SITES, "closed_site", CENTRAL],
     "person_id2": IDS,
     "creator": [*IDS, *range(2**40 + 1, 2**40 + 9)],
     "changed_by": IDS,
@@ -70,16 +70,17 @@ def write_tangled_extract(folder: Path, seed: int) -> str:
 
     entities = {}
     for entity, table in TABLE_OF.items():
-        free = {name: kind for name, kind in table.columns.items() if name not in (table.id_column, "site", "entity")}
         # One site has records but sent no persons.
         sites = (CENTRAL, *SITES) if entity == "person" else (CENTRAL, *SITES, "closed_site")
         rows = [
-            {"site": site, "id": row_id, **{name: value(name, kind) for name, kind in free.items()}}
+            {"site": site, "id": row_id, **{name: value(name, table.columns[name]) for name in table.content}}
             for site in sites
             for row_id in IDS
             if chance.random() < 0.9
         ]
         rows += chance.choices(rows, k=len(rows) // 4)
+        if table.is_shared:
+            rows += [{**other, "entity": f"unknown kind of {entity}"} for other in chance.sample(rows, 3)]
         chance.shuffle(rows)
         entities[entity] = rows
     facilities = [(1, DEFAULT_FALLBACK_NAME.lower()), (9, DEFAULT_FALLBACK_NAME), (7, DEFAULT_FALLBACK_NAME), (2, "Other")]

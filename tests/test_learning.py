@@ -62,6 +62,19 @@ def test_persons_are_matched_within_a_crowd_of_namesakes(spark, tmp_path):
     assert_rows(models.learn_person_matches(spark, folder).drop("score"), [("a", n, "b", n) for n in range(300)])
 
 
+def test_placeholder_registrations_are_not_all_matched_with_each_other(spark, tmp_path):
+    people = [(site, number) for site in "ab" for number in range(500)]
+    folder = write_extract(
+        tmp_path,
+        person=[row(site, n, voided=0, birthdate=date(1980, 2, 3)) for site, n in people],
+        person_name=[
+            row(site, n, person_id=n, given_name="Unknown" if n else "Amara", family_name="Unknown" if n else "Okoth")
+            for site, n in people
+        ],
+    )
+    assert_rows(models.learn_person_matches(spark, folder).drop("score"), [("a", 0, "b", 0)])
+
+
 def test_later_appointments_are_ranked_well_and_the_saved_model_scores_alike(spark, large_extract, tmp_path):
     sites = Extract(spark, large_extract).sites()
     learned = learn_missed_appointments(sites, CUTOFF)

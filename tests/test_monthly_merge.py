@@ -9,7 +9,7 @@ import pytest
 from sitemerge.analytics.consolidated import patient_summaries
 from sitemerge.operators.keys import DuplicateKeyError
 from sitemerge.plans.locations import BACKFILLED_ENTITIES, DEFAULT_FALLBACK_NAME
-from sitemerge.plans.monthly import MergeStopped, UnfinishedMerge, run_merge
+from sitemerge.plans.monthly import MergeStopped, UnfinishedMerge, id_maps_of_all_runs, run_merge
 from sitemerge.plans.sections import SECTIONS
 from sitemerge.queries import runs
 from sitemerge.queries.expected import expected_sql, over_merged_database
@@ -147,12 +147,15 @@ def test_a_rerun_adds_only_what_cannot_be_recognised(spark, tangled_extract, tmp
     assert_rows(runs.merge_rerun(spark, tangled_extract), expected)
 
 
-def test_sites_merged_in_turn_build_on_each_other(spark, tangled_extract, tmp_path):
+def test_sites_merged_in_turn_build_on_each_other(spark, tangled_extract, tmp_path, store):
     first = derive_extract(tmp_path / "first", tangled_extract, "site = 'site_01'")
     second = derive_extract(tmp_path / "second", tangled_extract, "site <> 'site_01'", merged_from=first)
     counts = over_merged_database("SELECT entity, count(source_id), count(*), max(id) FROM merged_rows GROUP BY entity")
     expected = [(run, *row) for run, folder in enumerate((first, second), 1) for row in duckdb_over(folder).execute(counts).fetchall()]
-    assert_rows(runs.merge_sites_in_turn(spark, tangled_extract), expected)
+    assert_rows(runs.merge_sites_in_turn(spark, tangled_extract, output_dir=store.root), expected)
+
+    maps = [duckdb_over(folder).execute(expected_sql("save_id_maps")).fetchall() for folder in (first, second)]
+    assert_rows(id_maps_of_all_runs(store.latest()).drop("run_id", "merged_at"), maps[0] + maps[1])
 
 
 def test_strict_mode_names_the_keys_and_writes_nothing(spark, tangled_extract, store):

@@ -43,7 +43,7 @@ def patient_summaries(central: Consolidated) -> DataFrame:
             "obs": ["voided", "person_id", "obs_datetime", "concept_id", "value_numeric"],
         }
     )
-    measurement = "if(obs_datetime IS NULL OR value_numeric IS NULL, NULL, struct(obs_datetime, id, concept_id, value_numeric))"
+    measured = "obs_datetime IS NOT NULL AND value_numeric IS NOT NULL"
     figures = {
         "visit": ["count(*) AS visits"],
         "encounter": [
@@ -52,7 +52,10 @@ def patient_summaries(central: Consolidated) -> DataFrame:
             "max(encounter_datetime) AS last_encounter",
         ],
         "clinical_order": ["count(*) AS clinical_orders"],
-        "obs": ["count(*) AS observations", f"max({measurement}) AS latest"],
+        "obs": [
+            "count(*) AS observations",
+            f"max(if({measured}, struct(obs_datetime, id, concept_id, value_numeric), NULL)) AS latest",
+        ],
     }
     summary = tables["patient"].where("voided = 0").selectExpr("id AS patient")
     summary = summary.join(tables["person"].selectExpr("id AS patient", "origin_site"), "patient", "left")
@@ -72,7 +75,8 @@ def patient_summaries(central: Consolidated) -> DataFrame:
 
 def facility_activity(central: Consolidated, facilities: DataFrame, fallback_name: str) -> DataFrame:
     """Live encounters and their patients per facility and month, and how many of them the merge added."""
-    encounters = central.merged({"encounter": ["voided", "patient_id", "location_id", "encounter_datetime"]})["encounter"]
+    columns = ["voided", "patient_id", "location_id", "encounter_datetime"]
+    encounters = central.merged({"encounter": columns})["encounter"]
     months = (
         encounters.where("voided = 0 AND encounter_datetime IS NOT NULL")
         .groupBy(

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitemerge.functions.dates import seconds_between
 from sitemerge.operators.digest import Digest
+from sitemerge.operators.frames import stack
 from sitemerge.schema import CENTRAL, ENTITIES_WITH_UUID
 from sitemerge.sources.database import Database
 from sitemerge.sources.store import Store
@@ -19,19 +20,20 @@ DISTINCT_SKETCH_BITS = 15
 # Percentiles are off by at most one part in this many, in rank.
 PERCENTILE_ACCURACY = 2000
 
-# The frequent-items sketch then overcounts by at most 0.2% of all rows.
+# The frequent-items sketch then errs by at most 0.2% of all rows.
 CHARTS_TRACKED = 1500
+HEAVY_SHARE = 0.0075
 
 # Sketches are combined in this many groups first, so that no task has to merge those of all tasks.
 SKETCH_GROUPS = 256
 
 
-def _sketch_group():
+def _sketch_group() -> Column:
     return (F.spark_partition_id() % SKETCH_GROUPS).alias("sketch_group")
 
 
 def distinct_uuids(databases: Database) -> DataFrame:
-    """About how many distinct uuids each entity has in the sites, in central and in both. Only sketches are shuffled."""
+    """About how many distinct uuids each entity has in the sites, in central and in both."""
     rows = databases.delivered_together(ENTITIES_WITH_UUID, "uuid")
     sketches = (
         rows.select("entity", (F.col("site") == CENTRAL).alias("is_central"), _sketch_group(), "uuid")
@@ -39,9 +41,8 @@ def distinct_uuids(databases: Database) -> DataFrame:
         .agg(F.hll_sketch_agg("uuid", DISTINCT_SKETCH_BITS).alias("sketch"))
     )
     sides = {"site_uuids": "NOT is_central", "central_uuids": "is_central", "combined_uuids": "true"}
-    return sketches.groupBy("entity").agg(
-        *(F.expr(f"hll_sketch_estimate(hll_union_agg(if({side}, sketch, NULL))) AS {name}") for name, side in sides.items())
-    )
+    estimate = "hll_sketch_estimate(hll_union_agg(if({}, sketch, NULL)))"
+    return sketches.groupBy("entity").agg(*(F.expr(estimate.format(side)).alias(name) for name, side in sides.items()))
 
 
 def entry_lags(sites: Database, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -56,8 +57,8 @@ def entry_lags(sites: Database, percents: Sequence[int] = (50, 90, 99)) -> DataF
             F.percentile_approx("lag", [percent / 100 for percent in percents], PERCENTILE_ACCURACY).alias("lags"),
         )
     )
-    cells = ", ".join(f"{percent}, observations, lags[{position}]" for position, percent in enumerate(percents))
-    return per_site.selectExpr("site", f"stack({len(percents)}, {cells}) AS (percent, observations, lag_seconds)")
+    cells = [(percent, "observations", f"lags[{position}]") for position, percent in enumerate(percents)]
+    return per_site.selectExpr("site", stack(("percent", "observations", "lag_seconds"), cells))
 
 
 def heavy_charts(sites: Database) -> DataFrame:
@@ -66,7 +67,6 @@ def heavy_charts(sites: Database) -> DataFrame:
     One pass with a frequent-items sketch. The cut lies between the two shares, further from either
     than the sketch can err.
     """
-    cut = 0.0075
     charts = sites.delivered("obs", "person_id").where("person_id IS NOT NULL")
     sketches = (
         charts.select(F.concat_ws(" ", "person_id", "site").alias("chart"), _sketch_group())
@@ -78,8 +78,9 @@ def heavy_charts(sites: Database) -> DataFrame:
     )
     return (
         sketches.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {CHARTS_TRACKED}))")
-        .where(F.col("count") >= cut * F.col("total"))
-        .selectExpr("split(item, ' ', 2)[1] AS site", "bigint(split(item, ' ', 2)[0]) AS person_id", "count AS estimated_rows")
+        .where(F.col("count") >= HEAVY_SHARE * F.col("total"))
+        .withColumn("chart", F.split("item", " ", 2))
+        .selectExpr("chart[1] AS site", "bigint(chart[0]) AS person_id", "count AS estimated_rows")
     )
 
 

@@ -38,7 +38,8 @@ def group_completeness(sites: Database, central: Database) -> DataFrame:
         .groupBy("site", F.col("root_id").alias("obs_id"))
         .agg(F.count("*").alias("tree_rows"), F.max("depth").alias("depth"), F.count_if("held").alias("in_central"))
     )
-    return trees.selectExpr("*", "CASE in_central WHEN tree_rows THEN 'whole' WHEN 0 THEN 'absent' ELSE 'partial' END AS state")
+    state = "CASE in_central WHEN tree_rows THEN 'whole' WHEN 0 THEN 'absent' ELSE 'partial' END"
+    return trees.withColumn("state", F.expr(state))
 
 
 def revision_histories(sites: Database, central: Database) -> DataFrame:

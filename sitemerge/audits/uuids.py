@@ -32,8 +32,9 @@ def uuid_conflicts(databases: Database) -> DataFrame:
     """
     rows = databases.without_repeats(databases.delivered_together(ENTITIES_WITH_UUID, "uuid"))
     holdings = rows.groupBy("uuid", "entity", "site").agg(F.count("*").alias("holders"))
-    any_spelling = Window.partitionBy("tidy", "entity")
-    this_spelling = Window.partitionBy("tidy", "entity", "uuid")
+    spellings = Window.partitionBy("tidy", "entity").orderBy("uuid")
+    any_spelling = spellings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    this_spelling = spellings.rangeBetween(Window.currentRow, Window.currentRow)
     is_central = F.col("site") == CENTRAL
     compared = holdings.withColumn("tidy", tidy_identifier("uuid")).withColumns(
         {
@@ -63,7 +64,11 @@ def drifted_rows(sites: Database, central: Database, content: Mapping[str, Seque
         changed = ", ".join(f"if({column} <=> copy.{column}, NULL, '{column}')" for column in sorted(columns))
         pairs = lookup(sites.delivered(entity, "uuid", *columns), copies, ["uuid"], "inner")
         return pairs.selectExpr(
-            f"'{entity}' AS entity", "site", "id AS source_id", "central_id", f"concat_ws(',', {changed}) AS changed_columns"
+            f"'{entity}' AS entity",
+            "site",
+            "id AS source_id",
+            "central_id",
+            f"concat_ws(',', {changed}) AS changed_columns",
         )
 
     # Repeats are dropped last, when only the few differing rows are left to shuffle.

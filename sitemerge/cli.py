@@ -20,7 +20,7 @@ from sitemerge.plans.monthly import UnfinishedMerge, run_merge
 from sitemerge.plans.validation import run_validation
 from sitemerge.queries import audits, entities, models, repairs, reports, runs, sections, streams
 from sitemerge.runtime.session import build_session
-from sitemerge.schema import TABLES
+from sitemerge.schema import FACILITY, TABLES
 from sitemerge.sources.dumps import load_dumps
 from sitemerge.sources.extracts import Extract
 from sitemerge.sources.jdbc import JdbcDatabase
@@ -29,6 +29,8 @@ from sitemerge.sources.store import NotPublished, Store
 
 ROWS_SHOWN = 100
 
+DUMPED_TABLES = {**TABLES, FACILITY.name: FACILITY}
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in (runs, sections, entities, repairs, reports, audits, streams, models)
@@ -77,7 +79,8 @@ def _merge_live(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
     connections = json.loads(Path(options.connections).read_text())
     sites = {name: connect(**connection) for name, connection in connections["sites"].items()}
-    outcome = run_live_merge(sites, connect(**connections["central"]), options.work, options.run_id, options.fallback_location)
+    central = connect(**connections["central"])
+    outcome = run_live_merge(sites, central, options.work, options.run_id, options.fallback_location)
     return growth(outcome.sites, outcome.before, outcome.after).orderBy("entity")
 
 
@@ -91,7 +94,9 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the text dumps of one table, setting bad records aside."""
-    return load_dumps(options.dumps, TABLES[options.table], Store(spark, options.output)).counts().orderBy("site")
+    return load_dumps(
+        options.dumps, DUMPED_TABLES[options.table], Store(spark, options.output)
+    ).counts().orderBy("site")
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -139,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
         choosing.add_argument("--sites", nargs="+", help="by default all sites")
 
     load = command("load", _load, dumps="the folder with one site=<name> folder per site", output=output)
-    load.add_argument("--table", required=True, choices=TABLES)
+    load.add_argument("--table", required=True, choices=DUMPED_TABLES)
 
     show = command("show", _show, output=output, dataset="such as tables/visit or reports/visits")
     show.add_argument("--version", type=int, help="by default the newest")

@@ -75,4 +75,5 @@ def learn_missed_appointments(sites: Database, cutoff: date) -> Learned:
 def _evaluate(labelled: DataFrame) -> dict[str, float | None]:
     counts = dict(labelled.groupBy("missed").count().collect())
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="missed")
-    return {"labelled": sum(counts.values()), "area_under_roc": evaluator.evaluate(labelled) if len(counts) == 2 else None}
+    area = evaluator.evaluate(labelled) if len(counts) == 2 else None
+    return {"labelled": sum(counts.values()), "area_under_roc": area}

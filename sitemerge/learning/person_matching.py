@@ -43,7 +43,7 @@ def learn_matches(sites: Database) -> Learned:
     numbers = national_numbers(sites).groupBy(F.col("patient_id").alias("person"), "site")
     numbers = numbers.agg(F.min_by("number", "id").alias("number")).withColumnRenamed("person", "id")
     persons = person_profiles(sites).join(numbers, ["id", "site"], "left")
-    persons = materialize(persons.selectExpr("site", "id", "number", f"struct({', '.join(PROFILE)}) AS profile"), "profiles")
+    persons = materialize(persons.select("site", "id", "number", F.struct(*PROFILE).alias("profile")), "profiles")
     records = persons.groupBy("site", "profile").agg(
         F.min("id").alias("id"),
         F.count("*").alias("persons"),
@@ -61,7 +61,8 @@ def learn_matches(sites: Database) -> Learned:
 
     matches = with_probability(pairs, model, "score").where(F.col("score") >= MATCH_SCORE)
     matches = materialize(_as_persons(matches, persons, records), "matches")
-    return Learned(model, matches.select("site_a", "person_a", "site_b", "person_b", "score"), _evaluate(matches, persons))
+    scored = matches.select("site_a", "person_a", "site_b", "person_b", "score")
+    return Learned(model, scored, _evaluate(matches, persons))
 
 
 def _as_persons(matches: DataFrame, persons: DataFrame, records: DataFrame) -> DataFrame:

@@ -18,8 +18,6 @@ from sitemerge.operators.lookup import lookup
 VALUES_PER_WORD = 4
 BITS_PER_VALUE = 6
 
-_BITS_PER_POSITION = 6
-
 
 @dataclass(frozen=True)
 class Digest:
@@ -44,6 +42,6 @@ class Digest:
 
 def _placement(column: str, size: int) -> tuple[str, str]:
     word = f"if({column} IS NULL, NULL, pmod(xxhash64({column}), {size}L)) AS word"
-    # A shift uses only the lowest six bits of its distance, so one hash gives all the positions.
-    positions = (f"int(shiftright(xxhash64('bits', {column}), {_BITS_PER_POSITION * n}) & 63)" for n in range(BITS_PER_VALUE))
+    # A second hash supplies the positions within the word, six bits for each.
+    positions = (f"int(shiftright(xxhash64('bits', {column}), {6 * number}) & 63)" for number in range(BITS_PER_VALUE))
     return word, " | ".join(f"shiftleft(1L, {position})" for position in positions) + " AS mask"

@@ -20,6 +20,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]), allowMissingColumns=True)
 
 
+def stack(names: Sequence[str], rows: Iterable[Sequence[object]]) -> str:
+    """SQL for ``selectExpr`` that turns one row into several: ``rows`` lists the SQL expressions of each."""
+    cells = [", ".join(map(str, row)) for row in rows]
+    return f"stack({len(cells)}, {', '.join(cells)}) AS ({', '.join(names)})"
+
+
 def any_null(columns: Iterable[str]) -> Column:
     return F.expr(" OR ".join(f"{column} IS NULL" for column in columns))
 

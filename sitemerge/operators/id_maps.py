@@ -29,9 +29,13 @@ def translate(rows: DataFrame, column: str, id_map: DataFrame, into: str | None
 
 
 def map_by_uuid(site_rows: DataFrame, holders: DataFrame) -> DataFrame:
-    """Map each site row to the holder of its uuid, whichever row brought that uuid to central."""
+    """Map each site row to the holder of its uuid, whichever row brought that uuid to central.
+
+    Any columns of ``site_rows`` besides ``site``, ``source_id`` and ``uuid`` are kept.
+    """
     held = lookup(site_rows, holders, ["uuid"], "inner")
-    return held.selectExpr("site", "source_id", "holder_id AS target_id", "uuid AS source_uuid")
+    others = [column for column in site_rows.columns if column not in ("site", "source_id", "uuid")]
+    return held.selectExpr("site", "source_id", "holder_id AS target_id", "uuid AS source_uuid", *others)
 
 
 def copies_by_origin(persons: DataFrame) -> DataFrame:

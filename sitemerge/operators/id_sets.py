@@ -35,12 +35,21 @@ def tally(rows: DataFrame) -> DataFrame:
     )
 
 
+def id_set(rows: DataFrame) -> DataFrame:
+    """The set of ``id`` values, one for each combination of the other columns."""
+    groups = [column for column in rows.columns if column != "id"]
+    return rows.groupBy(F.expr(f"{_run('id')} AS id_run"), *groups).agg(F.expr(f"bit_or({_bit('id')}) AS id_bits"))
+
+
+def flag_in_set(rows: DataFrame, link: str, ids: DataFrame, flag: str, within: Keys) -> DataFrame:
+    """Add a flag that says whether ``link`` is in that ``id_set`` which agrees with the row in ``within``."""
+    found = lookup(rows, ids, {_run(link): "id_run", **key_pairs(within)})
+    return found.selectExpr(*rows.columns, f"id_bits IS NOT NULL AND (id_bits & {_bit(link)}) != 0 AS {flag}")
+
+
 def flag_existing(rows: DataFrame, link: str, parents: DataFrame, flag: str, within: Keys = ("site",)) -> DataFrame:
     """Add a flag that says whether ``link`` is the ``id`` of a parent that agrees with the row in ``within``."""
-    scope = key_pairs(within)
-    runs = parents.groupBy(F.expr(f"{_run('id')} AS id_run"), *scope.values())
-    found = lookup(rows, runs.agg(F.expr(f"bit_or({_bit('id')}) AS _ids")), {_run(link): "id_run", **scope})
-    return found.selectExpr(*rows.columns, f"_ids IS NOT NULL AND (_ids & {_bit(link)}) != 0 AS {flag}")
+    return flag_in_set(rows, link, id_set(parents.select("id", *key_pairs(within).values())), flag, within)
 
 
 def with_parent(rows: DataFrame, link: str, parents: DataFrame, within: Keys = ("site",)) -> DataFrame:

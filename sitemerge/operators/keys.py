@@ -34,5 +34,6 @@ def require_unique_keys(keys: Mapping[str, DataFrame]) -> None:
     failed = tally(tagged).where("all_rows > distinct_rows").select("frame").orderBy("frame").first()
     if failed:
         name, frame = list(keys.items())[failed.frame]
-        examples = frame.groupBy(*frame.columns).count().where("count > 1").orderBy(*frame.columns).take(KEYS_IN_MESSAGE)
+        repeated = frame.groupBy(*frame.columns).count().where("count > 1")
+        examples = repeated.orderBy(*frame.columns).take(KEYS_IN_MESSAGE)
         raise DuplicateKeyError(f"{name} repeats its key: " + "; ".join(str(row.asDict()) for row in examples))

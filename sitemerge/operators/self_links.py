@@ -12,48 +12,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitemerge.operators.frames import stack
 from sitemerge.operators.id_maps import translate
-from sitemerge.operators.lookup import lookup
 
 
-def decide_links(site_rows: DataFrame, id_map: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
-    """One row per merged ``id`` that some site row decides a link of.
+def decide_links(id_map: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
+    """One row per decided link: the merged ``id``, the ``column_name`` and its ``new_value``.
 
-    For each link there are two columns: ``<link>_decided``, and ``<link>_new``, the deciding
-    row's value through its own site's map, which is null if that value is null or unmapped.
+    The map's entries must carry the links of their site rows. The new value is the deciding row's,
+    through its own site's map; it is null if that value is null or unmapped.
     """
     has_link = [" OR ".join(f"{link} IS NOT NULL" for link in group) for group in groups]
-    deciders = [
-        F.expr(f"min(if({present}, struct(site, id, {', '.join(group)}), NULL)) AS _decider{number}")
-        for number, (group, present) in enumerate(zip(groups, has_link))
-    ]
-    linking = translate(site_rows.where(" OR ".join(has_link)), "id", id_map, into="target_id", how="inner")
-    decided = linking.groupBy("target_id").agg(*deciders)
-    outputs = ["target_id AS id"]
+    deciders, cells = [], []
     for number, group in enumerate(groups):
-        decider = f"_decider{number}"
-        for link in group:
-            targets = id_map.selectExpr("source_id", "site", f"target_id AS {link}_new")
-            decided = lookup(decided, targets, {f"{decider}.{link}": "source_id", f"{decider}.site": "site"})
-            outputs += [f"{decider} IS NOT NULL AS {link}_decided", f"{link}_new"]
-    return decided.selectExpr(*outputs)
+        decider = f"decider{number}"
+        deciders.append(f"min(if({has_link[number]}, struct(site, source_id, {', '.join(group)}), NULL)) AS {decider}")
+        cells += [(f"'{link}'", f"{decider}.site", f"{decider}.{link}") for link in group]
+    decided = (
+        id_map.where(" OR ".join(has_link))
+        .groupBy(F.col("target_id").alias("id"))
+        .agg(*map(F.expr, deciders))
+        .selectExpr("id", stack(("column_name", "site", "new_value"), cells))
+        .where("site IS NOT NULL")
+    )
+    return translate(decided, "new_value", id_map).drop("site")
 
 
 def apply_links(rows: DataFrame, decisions: DataFrame, links: Sequence[str]) -> DataFrame:
     """Overwrite the decided ``links`` of merged rows; all other values stay."""
+    decided = (F.expr(f"bool_or(column_name = '{link}') AS {link}_decided") for link in links)
+    new = (F.expr(f"max(if(column_name = '{link}', new_value, NULL)) AS {link}_new") for link in links)
     values = [
         f"if({column}_decided, {column}_new, {column}) AS {column}" if column in links else column
         for column in rows.columns
     ]
-    return rows.join(decisions, "id", "left").selectExpr(*values)
+    return rows.join(decisions.groupBy("id").agg(*decided, *new), "id", "left").selectExpr(*values)
 
 
 def link_changes(central: DataFrame, decisions: DataFrame, links: Sequence[str]) -> DataFrame:
-    """One row per decided link with its value before (null for an added row) and after."""
-    cells = ", ".join(f"'{link}', {link}_decided, {link}, {link}_new" for link in links)
-    return (
-        decisions.join(central, "id", "left")
-        .selectExpr("id AS target_id", f"stack({len(links)}, {cells}) AS (column_name, decided, old_value, new_value)")
-        .where("decided")
-        .drop("decided")
-    )
+    """The decisions with the ``old_value`` of each link, which is null for an added row."""
+    old_value = " ".join(["CASE column_name", *(f"WHEN '{link}' THEN {link}" for link in links), "END AS old_value"])
+    return decisions.join(central, "id", "left").selectExpr("id AS target_id", "column_name", old_value, "new_value")

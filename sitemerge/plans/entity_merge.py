@@ -94,8 +94,8 @@ class EntityMerge:
     # The id map
 
     def map_entries(self) -> DataFrame:
-        """Every site row, added or not, whose uuid central holds after the merge."""
-        site_rows = self.merge.sites.rows(self.entity, "uuid", where="uuid IS NOT NULL")
+        """Every site row, added or not, whose uuid central holds after the merge, with its self links."""
+        site_rows = self.merge.sites.rows(self.entity, "uuid", *self.rule.self_link_columns, where="uuid IS NOT NULL")
         return map_by_uuid(site_rows.withColumnRenamed("id", "source_id"), self._uuid_holders())
 
     def _uuid_holders(self) -> DataFrame:
@@ -120,8 +120,7 @@ class EntityMerge:
 
     @once
     def link_decisions(self) -> DataFrame:
-        site_rows = self.merge.sites.delivered(self.entity, *self.rule.self_link_columns)
-        return materialize(decide_links(site_rows, self.id_map(), self.rule.self_links), f"{self.entity}-links")
+        return materialize(decide_links(self.id_map(), self.rule.self_links), f"{self.entity}-links")
 
     def merged(self, *columns: str) -> DataFrame:
         """Central after the merge: ``id`` and the named columns, or all of them if none is named.

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from contextlib import closing
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 
@@ -17,7 +16,7 @@ from sitemerge.plans.locations import DEFAULT_FALLBACK_NAME, find_location
 from sitemerge.plans.merge import Merge
 from sitemerge.plans.sections import LOCATIONS, SECTIONS, Section, prepare_locations, prepare_section
 from sitemerge.plans.strict import require_no_violations
-from sitemerge.runtime.threads import as_ready
+from sitemerge.runtime.threads import working_ahead
 from sitemerge.sources.database import Database
 from sitemerge.sources.extracts import Extract
 from sitemerge.sources.published import PublishedCentral, id_map_name, table_name
@@ -148,7 +147,7 @@ def run_merge(
 
     attempt = max(record.sections.values(), default=0) + 1
     pending = _up_to(record.pending, stop_after)
-    with closing(as_ready(spark, prepare, pending, width=len(SECTIONS))) as releases:
+    with working_ahead(spark, prepare, pending) as releases:
         for section, release in zip(pending, releases):
             record = replace(record, sections={**record.sections, section.name: attempt})
             version = store.publish(release, version, {"merge": asdict(record)})

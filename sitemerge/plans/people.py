@@ -89,8 +89,8 @@ class PatientMerge(EntityMerge):
         return materialize(self.candidates().withColumnRenamed("patient_id", "target_id").distinct(), "patient-map")
 
     def admitted(self) -> DataFrame:
-        checked = flag_existing(self.id_map(), "target_id", self.merge.central.delivered(self.entity), "known", within=())
-        return checked.where("NOT known")
+        central = self.merge.central.delivered(self.entity)
+        return flag_existing(self.id_map(), "target_id", central, "known", within=()).where("NOT known")
 
     def _with_status(self) -> DataFrame:
         entries = self.id_map().selectExpr("site", "source_id", "target_id", "string(NULL) AS source_uuid")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitemerge.operators.frames import union_all
+from sitemerge.operators.frames import stack, union_all
 from sitemerge.operators.keys import KEYS_IN_MESSAGE, DuplicateKeyError
 from sitemerge.plans.rules import IS_PERSONAL_ACCOUNT
 from sitemerge.sources.database import Database
@@ -21,10 +21,10 @@ def strict_violations(sites: Database, central: Database) -> DataFrame:
     has, since those rows are all skipped. An account's uuid also may not be in central.
     """
     accounts = sites.rows("users", *_ACCOUNT_CHECKS.values(), where=f"retired = 0 AND {IS_PERSONAL_ACCOUNT}")
-    cells = ", ".join(f"'{check}', string({column})" for check, column in _ACCOUNT_CHECKS.items())
+    cells = [(f"'{check}'", f"string({column})") for check, column in _ACCOUNT_CHECKS.items()]
     group_uuid = ("'order_group_uuid' AS check_name", "uuid AS key_value")
     site_keys = [
-        accounts.selectExpr("site", f"stack({len(_ACCOUNT_CHECKS)}, {cells}) AS (check_name, key_value)"),
+        accounts.selectExpr("site", stack(("check_name", "key_value"), cells)),
         sites.rows("order_group", "uuid").selectExpr("site", *group_uuid),
     ]
     central_keys = [

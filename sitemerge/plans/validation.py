@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitemerge.functions.grading import grade, percent_text
-from sitemerge.operators.frames import union_all
+from sitemerge.operators.frames import stack, union_all
 from sitemerge.operators.id_maps import last_copy_map
 from sitemerge.operators.id_sets import tally
 from sitemerge.operators.lookup import found_in
@@ -71,12 +71,14 @@ def chart_counts(sites: Database, central: Database, person_map: DataFrame, enti
     entities = list(entities)
 
     def counts(side: str) -> list[Column]:
-        return [F.expr(f"sum(if(entity = '{name}' AND counted, distinct_rows, 0)) AS {side}_{name}") for name in entities]
+        total = "sum(if(entity = '{}' AND counted, distinct_rows, 0))"
+        return [F.expr(total.format(entity)).alias(f"{side}_{entity}") for entity in entities]
 
     source = _tally_by_owner(sites, entities, totals_count="voided = 0").groupBy("owner", "site")
     source = source.agg(*counts("source"), F.bool_or(F.col("entity") == "person").alias("is_person"))
     dest = _tally_by_owner(central, entities, totals_count="true").groupBy(F.col("owner").alias("target_id"))
-    mapped = person_map.selectExpr("source_id AS owner", "site", "target_id").join(dest.agg(*counts("dest")), "target_id")
+    dest = dest.agg(*counts("dest"))
+    mapped = person_map.selectExpr("source_id AS owner", "site", "target_id").join(dest, "target_id")
     return source.join(mapped, ["owner", "site"], "left").fillna({f"dest_{entity}": 0 for entity in entities})
 
 
@@ -117,9 +119,9 @@ def _one_row_per_table(counts: DataFrame, entities: Iterable[str], *kept: str) -
     cells = []
     for entity in entities:
         grouping = f"'{OWNER_OF[entity]}'" if entity in OWNER_OF else "string(NULL)"
-        cells.append(f"'{TABLE_NAMES.get(entity, entity)}', {grouping}, source_{entity}, dest_{entity}")
-    names = "table_name, grouping_column, source_count, dest_count"
-    return counts.selectExpr("site", *kept, f"stack({len(cells)}, {', '.join(cells)}) AS ({names})")
+        cells.append((f"'{TABLE_NAMES.get(entity, entity)}'", grouping, f"source_{entity}", f"dest_{entity}"))
+    names = ("table_name", "grouping_column", "source_count", "dest_count")
+    return counts.selectExpr("site", *kept, stack(names, cells))
 
 
 def summarize(findings: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from sitemerge.sources.extracts import Extract
 def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per database, table and link, the values that name no row."""
     extract = Extract(spark, data_dir)
-    return orphans.orphan_counts(extract.table, extract.facilities())
+    return orphans.orphan_counts(extract.everything(), extract.facilities())
 
 
 def strict_insert_violations(spark: SparkSession, data_dir: str) -> DataFrame:

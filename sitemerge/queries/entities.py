@@ -49,7 +49,8 @@ def _mapped(part: EntityMerge, *columns: str) -> DataFrame:
 
 def merge_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the live site persons that central has no copy of. One row per entry of the person map."""
-    return _mapped(_publish(spark, data_dir, "person").persons, _UUID_REPLACED, "uuid", "gender", "birthdate", "creator")
+    persons = _publish(spark, data_dir, "person").persons
+    return _mapped(persons, _UUID_REPLACED, "uuid", "gender", "birthdate", "creator")
 
 
 def reimport_persons(spark: SparkSession, data_dir: str) -> DataFrame:

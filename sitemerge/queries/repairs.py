@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sitemerge.plans import repairs
-from sitemerge.plans.locations import BACKFILLED_ENTITIES, DEFAULT_FALLBACK_NAME, find_location, location_or, stage_backfill
+from sitemerge.plans.locations import (
+    BACKFILLED_ENTITIES,
+    DEFAULT_FALLBACK_NAME,
+    find_location,
+    location_or,
+    stage_backfill,
+)
 from sitemerge.queries.workspace import new_merge, output_store, trial_merge
 from sitemerge.sources.extracts import Extract
 from sitemerge.sources.published import stage_table
@@ -19,7 +25,7 @@ def backfill_locations(spark: SparkSession, data_dir: str, fallback_name: str =
     extract = Extract(spark, data_dir)
     central, staging = extract.central(), output_store(spark, "backfill").staging()
     fallback = find_location(extract.facilities(), fallback_name)
-    staging.publish(stage_backfill(staging, central.table, fallback).values())
+    staging.publish(stage_backfill(staging, central.full_rows, fallback).values())
     lacking = central.delivered_together(BACKFILLED_ENTITIES, "location_id").where("location_id IS NULL")
     changed = central.without_repeats(lacking).withColumn("location_id", location_or(fallback))
     return changed.where("location_id IS NOT NULL").selectExpr("entity", "id AS row_id", "location_id")
@@ -40,6 +46,7 @@ def restore_order_group_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_site_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge visits as an upsert, carrying later edits and voids over. One row per visit in central afterwards."""
     merge = new_merge(spark, data_dir, "visit-upsert")
-    visits = merge["visit"]
-    table = stage_table(merge.staging, "visit", visits.as_table(repairs.with_site_edits(visits, EDITABLE_VISIT_COLUMNS)))
-    return merge.staging.publish([table]).read(table.name).select("visit_id", "action", "patient_id", *EDITABLE_VISIT_COLUMNS)
+    upserted = repairs.with_site_edits(merge["visit"], EDITABLE_VISIT_COLUMNS)
+    table = stage_table(merge.staging, "visit", merge["visit"].as_table(upserted))
+    visits = merge.staging.publish([table]).read(table.name)
+    return visits.select("visit_id", "action", "patient_id", *EDITABLE_VISIT_COLUMNS)

@@ -45,7 +45,9 @@ def unified_patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidated.patient_summaries(trial_merge(spark, data_dir))
 
 
-def monthly_facility_activity(spark: SparkSession, data_dir: str, fallback_name: str = DEFAULT_FALLBACK_NAME) -> DataFrame:
+def monthly_facility_activity(
+    spark: SparkSession, data_dir: str, fallback_name: str = DEFAULT_FALLBACK_NAME
+) -> DataFrame:
     """Encounters and patients per facility and month, showing how far this merge revises past months."""
     facilities = Extract(spark, data_dir).facilities()
     return consolidated.facility_activity(trial_merge(spark, data_dir), facilities, fallback_name)

@@ -7,6 +7,8 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitemerge.audits.orphans import orphan_counts
+from sitemerge.operators.frames import stack
 from sitemerge.plans.census import NESTED, census, growth
 from sitemerge.plans.monthly import MergeStopped, run_merge
 from sitemerge.plans.sections import SECTIONS
@@ -33,12 +35,11 @@ def merge_sites_in_turn(
     first = run_merge(spark, data_dir, output, sites=[first_site])
     second = run_merge(spark, data_dir, output, skip_sites=[first_site])
     counts = census({"given": first.before, "first": first.after, "second": second.after}, ENTITIES)
-    return counts.selectExpr(
-        """stack(2,
-            1, entity, first_rows - given_rows, first_rows, first_largest_id,
-            2, entity, second_rows - first_rows, second_rows, second_largest_id
-        ) AS (run, entity, added, central_rows, largest_id)"""
-    )
+    cells = [
+        (1, "entity", "first_rows - given_rows", "first_rows", "first_largest_id"),
+        (2, "entity", "second_rows - first_rows", "second_rows", "second_largest_id"),
+    ]
+    return counts.selectExpr(stack(("run", "entity", "added", "central_rows", "largest_id"), cells))
 
 
 def merge_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +107,15 @@ def merge_then_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_validation(outcome.sites, outcome.after, store, outcome.after.id_map("person")).listing
 
 
+def merge_then_check_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge, then count per table and link the values in the published database that name no row.
+
+    A merge writes without foreign key checks; this is what they would have found.
+    """
+    central = run_merge(spark, data_dir, output_store(spark, "monthly").root).after
+    return orphan_counts(central, Extract(spark, data_dir).facilities()).drop("site")
+
+
 def true_migration_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each site central holds, over all patients and not only those that differ."""
     extract = Extract(spark, data_dir)

@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2,000 partitions Spark reports average block sizes, which would hide a hot partition.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Where every partition of an id map proves this small, join by hashing it instead of sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The 25 entities share plan shapes, so compiled stages are worth keeping.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column doubles the time spent building plans.

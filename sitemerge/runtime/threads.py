@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import functools
+import uuid
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,29 +15,42 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-DEFAULT_WIDTH = 8
+MAX_AT_ONCE = 12
 
 
-def as_ready(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], width: int = DEFAULT_WIDTH
-) -> Iterator[Result]:
-    """Run ``action`` on up to ``width`` items at a time and yield the results in the items' order.
-
-    The first failure is raised in its turn and cancels the items that have not started. Actions
-    inherit the caller's job group and tags.
-    """
-    with ThreadPoolExecutor(width) as pool:
+def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """The results of ``action`` for all items, computed side by side under the caller's job group and tags."""
+    with ThreadPoolExecutor(MAX_AT_ONCE) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         try:
-            futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-            for future in futures:
-                yield future.result()
+            return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
 
 
-def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """The results of ``action`` for all items, computed side by side."""
-    return list(as_ready(spark, action, items))
+@contextmanager
+def working_ahead(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> Iterator[Iterator[Result]]:
+    """Start ``action`` on all items, and give their results one by one in the items' order.
+
+    A failure is raised in its turn. Leaving the block early cancels the Spark jobs that still run.
+    """
+    context, tag = spark.sparkContext, f"sitemerge-{uuid.uuid4().hex}"
+
+    def tagged(item: Item) -> Result:
+        context.addJobTag(tag)
+        return action(item)
+
+    with ThreadPoolExecutor(MAX_AT_ONCE) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), item) for item in items]
+        try:
+            yield (future.result() for future in futures)
+        finally:
+            # An action that is between two jobs starts another, so one cancellation may not do.
+            while running := [future for future in futures if not future.cancel() and not future.done()]:
+                context.cancelJobsWithTag(tag)
+                wait(running, timeout=1)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -40,6 +40,11 @@ class Table:
         """All columns but those that identify the row."""
         return tuple(column for column in self.columns if column not in (self.id_column, "site", "entity"))
 
+    @property
+    def file_name(self) -> str:
+        """The name of the table's file or folder within an extract."""
+        return f"{self.name}.parquet"
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.columns.items())

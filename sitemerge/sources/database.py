@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from sitemerge.operators.frames import union_all
-from sitemerge.schema import TABLE_OF
+from sitemerge.schema import TABLE_OF, Table
 
 
 class Database(ABC):
@@ -38,11 +38,15 @@ class Database(ABC):
         """Like ``delivered``, but each row once."""
         return self.without_repeats(self.delivered(entity, *columns, where=where))
 
-    def table(self, entity: str) -> DataFrame:
-        """Each row once, in the layout of its table."""
+    def full_rows(self, entity: str) -> DataFrame:
+        """Each row once, with all columns, in the layout of its table."""
         stored = self.stored(entity)
         return self.without_repeats(stored.withColumnRenamed(stored.columns[0], "id")).toDF(*stored.columns)
 
+    def whole_table(self, table: Table) -> DataFrame:
+        """The stored rows of a table, of whatever entity."""
+        return union_all(self.stored(entity) for entity in TABLE_OF if TABLE_OF[entity] is table)
+
     def delivered_together(self, entities: Iterable[str], *columns: str) -> DataFrame:
         """The delivered rows of several entities in one frame, with an ``entity`` column."""
         return union_all(self.delivered(entity, f"'{entity}' AS entity", *columns) for entity in entities)

@@ -76,8 +76,9 @@ def load_dumps(folder: str, table: Table, store: Store) -> Load:
 
     A record is quarantined, with its site, its text and the reason, if it has the wrong number of
     fields, lacks its id, or has a value that does not fit the declared type. A file whose header
-    is not the declared one fails the load.
+    is not the declared one fails the load. Once it has all tables, the store serves as an extract.
     """
+    table = Table(table.name, {**table.columns, "site": TEXT})
     parsed = materialize(_parse(store, folder, table), "dumps")
     row_key = [table.id_column, "site", *(["entity"] if table.is_shared else [])]
     good = drop_repeats(parsed.where("reason IS NULL").select(*table.columns), row_key)
@@ -85,7 +86,7 @@ def load_dumps(folder: str, table: Table, store: Store) -> Load:
     staging = store.staging()
     rows, quarantine = together(
         store.spark,
-        lambda: staging.write(f"{table.name}.parquet", good, partition_by=["site"]),
+        lambda: staging.write(table.file_name, good, partition_by=["site"]),
         lambda: staging.write(f"quarantine/{table.name}", bad),
     )
     staging.publish([rows, quarantine])

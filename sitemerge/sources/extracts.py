@@ -10,27 +10,31 @@ from pyspark.sql import functions as F
 from sitemerge.operators.frames import drop_repeats, union_all
 from sitemerge.schema import CENTRAL, FACILITY, TABLE_OF, TABLES, Table
 from sitemerge.sources.database import Database
+from sitemerge.sources.store import Store
 
 
 class Extract:
     """An extract folder, read with the declared schemas.
 
-    A declared column that the files lack, such as the origin columns of a central database that
-    was never merged into, is read as null.
+    It may also be a store in which the tables were published, as loaded dumps are. A declared column
+    that the files lack, such as the origin columns of a central database that was never merged
+    into, is read as null.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._published = Store(spark, self.folder).latest()
         self._tables: dict[str, DataFrame] = {}
 
-    def path(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}.parquet"
-
     def table(self, table: Table) -> DataFrame:
         """All rows of a table. Its files are listed once, so every step sees the same ones."""
         if table.name not in self._tables:
-            self._tables.setdefault(table.name, self.spark.read.schema(table.ddl).parquet(self.path(table)))
+            if table.file_name in self._published.datasets:
+                rows = self._published.read(table.file_name)
+            else:
+                rows = self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.file_name}")
+            self._tables.setdefault(table.name, rows.selectExpr(*table.columns))
         return self._tables[table.name]
 
     def facilities(self) -> DataFrame:
@@ -68,6 +72,9 @@ class _Selection(Database):
     def without_repeats(self, rows: DataFrame) -> DataFrame:
         return drop_repeats(rows, [column for column in self._row_key if column in rows.columns])
 
+    def whole_table(self, table: Table) -> DataFrame:
+        return self._extract.table(table).where(self._chosen)
+
     def delivered_together(self, entities: Iterable[str], *columns: str) -> DataFrame:
         """Scans a shared table once, however many of its entities are asked for."""
         by_table: dict[str, list[str]] = {}

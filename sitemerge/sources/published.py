@@ -13,6 +13,8 @@ from sitemerge.schema import TABLE_OF
 from sitemerge.sources.database import Database
 from sitemerge.sources.store import Dataset, Staging, Version
 
+ID_MAP_COLUMNS = ("site", "source_id", "target_id", "source_uuid", "merge_status", "merged_at")
+
 _ID_MAPS = "id_maps/entity="
 
 
@@ -68,7 +70,7 @@ class PublishedCentral(Database):
 
     def id_map(self, entity: str) -> DataFrame:
         """The map saved by the latest run that merged the entity. Older versions keep older maps."""
-        return self.version.read(id_map_name(entity))
+        return self.version.read(id_map_name(entity)).select(*ID_MAP_COLUMNS)
 
     def id_maps(self) -> DataFrame:
         """All saved maps in one frame, with an ``entity`` column."""

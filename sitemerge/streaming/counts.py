@@ -50,7 +50,7 @@ def update_encounter_counts(feed: Feed, sites: Database, central: Database, stor
     def central_counts() -> DataFrame:
         counts = central.rows("encounter", "patient_id AS target_id").groupBy("target_id").count()
         mapped = person_map_from_origins(sites, central).join(counts, "target_id")
-        return materialize(mapped.selectExpr("site", "source_id AS patient_id", "count AS dest_count"), "central-counts")
+        return materialize(mapped.selectExpr("site", "source_id AS patient_id", "count AS dest_count"), "dest-counts")
 
     def store_counts(changed: DataFrame, version: Version, staging: Staging) -> list[Dataset]:
         compared = changed.join(central_counts(), ["patient_id", "site"], "left").fillna({"dest_count": 0})
@@ -66,7 +66,8 @@ def update_encounter_counts(feed: Feed, sites: Database, central: Database, stor
 
 def update_person_map(feed: Feed, store: Store) -> DataFrame:
     """Keep, per origin, the newest and the oldest of the central persons that have arrived."""
-    persons = feed.rows(PERSON).where(F.col("site") == CENTRAL).selectExpr("person_id AS id", "origin_site", "person_id2")
+    persons = feed.rows(PERSON).where(F.col("site") == CENTRAL)
+    persons = persons.selectExpr("person_id AS id", "origin_site", "person_id2")
     copies = copies_by_origin(persons.dropna().dropDuplicates(["id"])).selectExpr(
         "site", "source_id AS old_person_id", "last_id AS new_person_id", "first_id AS first_person_id", "copies"
     )

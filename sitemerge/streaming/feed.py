@@ -15,7 +15,9 @@ from sitemerge.sources.store import Dataset, Staging, Store, Version
 
 # The keys of all rows seen are state, which outgrows the heap. These apply unless the session sets them.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -38,7 +40,7 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A stream's path must be a folder or a pattern; the pattern lets a table be a single file too.
         literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self.folder))
-        return reader.parquet(f"{literal_folder}/{{{table.name}.parquet}}")
+        return reader.parquet(f"{literal_folder}/{{{table.file_name}}}")
 
     def site_rows(self, table: Table) -> DataFrame:
         return self.rows(table).where(F.col("site") != CENTRAL)

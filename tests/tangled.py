@@ -28,6 +28,9 @@ TIMES = (
 )
 POOLS = {
     "uuid": [*(f"u{number}" for number in range(70)), "U1", " u2", "u3 ", ""],
+    "address1": ["here"],
+    "city_village": ["here"],
+    "postal_code": ["here"],
     "source_system_uuid": ["run1", "run2"],
     "origin_site": [*SITES, *SITES, "closed_site", CENTRAL],
     "person_id2": IDS,
@@ -39,7 +42,9 @@ POOLS = {
     "preferred": [1, 1, 0, 2],
     "location_id": [1, 2, 7, 99],
     "identifier_type": [1, 1, 1, 2],
-    "identifier": ["NR0000000013", " nr0000000013", "NR0000000020", "NR0000000045", "NR0000000045\n", "NR1", " ", "ß", "ss"],
+    "identifier": [
+        "NR0000000013", " nr0000000013", "NR0000000020", "NR0000000045", "NR0000000045\n", "NR1", " ", "ß", "ss"
+    ],
     "system_id": ["admin", "daemon", "Admin", *"abcdef"],
     "roles": [[], [None], ["Clerk"], ["clerk", "Nurse"], ["Nurse", "Nurse", None], ["Doctor", "Clerk"]],
 }
@@ -53,19 +58,19 @@ POOLS_BY_TYPE = {
     "array<double>": [[], [0.5, None, -1.0]],
 }
 NULL_SHARE = 0.1
+HIGH_NULL_SHARE = 0.25
+OFTEN_NULL = ("uuid", "drug_order", "address1", "city_village", "postal_code")
 
 
 def write_tangled_extract(folder: Path, seed: int) -> str:
     chance = random.Random(seed)
 
     def value(column: str, kind: str):
-        if chance.random() < (0.4 if column in ("drug_order", "address1", "city_village", "postal_code") else NULL_SHARE):
+        if chance.random() < (HIGH_NULL_SHARE if column in OFTEN_NULL else NULL_SHARE):
             return None
         if column == "drug_order":
             filled = chance.random() < 0.8
             return {name: value(name, part) if filled else None for name, part in DRUG_ORDER_FIELDS.items()}
-        if column in ("address1", "city_village", "postal_code"):
-            return "here"
         return chance.choice(POOLS.get(column) or (IDS if column in PARENT_OF else POOLS_BY_TYPE[kind]))
 
     entities = {}
@@ -83,5 +88,7 @@ def write_tangled_extract(folder: Path, seed: int) -> str:
             rows += [{**other, "entity": f"unknown kind of {entity}"} for other in chance.sample(rows, 3)]
         chance.shuffle(rows)
         entities[entity] = rows
-    facilities = [(1, DEFAULT_FALLBACK_NAME.lower()), (9, DEFAULT_FALLBACK_NAME), (7, DEFAULT_FALLBACK_NAME), (2, "Other")]
+    facilities = [
+        (1, DEFAULT_FALLBACK_NAME.lower()), (9, DEFAULT_FALLBACK_NAME), (7, DEFAULT_FALLBACK_NAME), (2, "Other")
+    ]
     return write_extract(folder, facilities, **entities)

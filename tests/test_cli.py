@@ -22,7 +22,9 @@ def test_merge_then_validate_then_show(spark, extract, tmp_path, capsys):
 
     main(["validate", extract, checked, "--central", merged])
     listing = Store(spark, checked).latest().read("reports/validation_listing")
-    assert_rows(listing.select("site", "status").distinct(), [("north", "✓ Match"), ("south", "✗ Missing in destination")])
+    assert_rows(
+        listing.select("site", "status").distinct(), [("north", "✓ Match"), ("south", "✗ Missing in destination")]
+    )
 
     capsys.readouterr()
     main(["show", merged, "reports/visits"])

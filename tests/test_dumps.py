@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from sitemerge.schema import OBS, TABLES, Table
+from sitemerge.schema import FACILITY, OBS, TABLES, Table
 from sitemerge.sources.dumps import load_dumps, write_dumps
 from sitemerge.sources.extracts import Extract
 from tests.support import assert_rows, bag, row, write_extract
@@ -26,12 +26,23 @@ def test_tables_of_every_type_come_back_equal(spark, tangled_extract, tmp_path,
     write_dumps(rows, str(tmp_path / "dumps"))
     load = load_dumps(str(tmp_path / "dumps"), TABLES[name], store)
     assert_rows(load.quarantine, [])
-    assert_rows(load.rows, set(bag(rows)))
+    assert_rows(Extract(spark, store.root).table(TABLES[name]), set(bag(rows)))
+
+
+def test_the_facilities_are_loaded_from_the_dump_of_one_database(spark, tmp_path, store):
+    load_dumps(dump_folder(tmp_path, "location_id,name\n4,Main clinic \n"), FACILITY, store)
+    assert_rows(Extract(spark, store.root).facilities(), [(4, "Main clinic ")])
 
 
 def test_any_text_comes_back_equal(spark, tmp_path, store):
-    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "\0", "﻿", "#", "x", "😀"]
-    texts = [None, "NULL", "\\N", "long " * 20_000, *sorted({"".join(parts) for parts in itertools.product(pieces, repeat=3)})]
+    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "\0", "\ufeff", "#", "x", "😀"]
+    texts = [
+        None,
+        "NULL",
+        "\\N",
+        "long " * 20_000,
+        *sorted({"".join(parts) for parts in itertools.product(pieces, repeat=3)}),
+    ]
     observations = [row("a", number, value_text=text, uuid=text) for number, text in enumerate(texts)]
     rows = Extract(spark, write_extract(tmp_path / "extract", obs=observations)).table(OBS)
     write_dumps(rows, str(tmp_path / "dumps"))

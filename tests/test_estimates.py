@@ -25,8 +25,8 @@ def exact(folder: str, statement: str) -> list[tuple]:
 def test_distinct_uuids_are_within_five_percent(spark, folder):
     truth = exact(
         folder,
-        """SELECT entity, count(DISTINCT uuid) FILTER (site <> 'central'), count(DISTINCT uuid) FILTER (site = 'central'),
-                  count(DISTINCT uuid)
+        """SELECT entity, count(DISTINCT uuid) FILTER (site <> 'central'),
+                  count(DISTINCT uuid) FILTER (site = 'central'), count(DISTINCT uuid)
            FROM given_rows WHERE entity NOT IN ('patient', 'risk_score') GROUP BY entity""",
     )
     estimates = {entity: counts for entity, *counts in audits.approx_merge_sizing(spark, folder).collect()}
@@ -45,7 +45,10 @@ def test_lag_percentiles_are_within_half_a_point_of_rank(spark, folder):
                    WHERE lag IS NOT NULL GROUP BY site"""
     lags = dict(exact(folder, statement))
     estimates = audits.approx_entry_lag(spark, folder).collect()
-    assert_rows([line[:3] for line in estimates], [(site, percent, len(lags[site])) for site in lags for percent in (50, 90, 99)])
+    assert_rows(
+        [line[:3] for line in estimates],
+        [(site, percent, len(lags[site])) for site in lags for percent in (50, 90, 99)],
+    )
     for site, percent, count, lag in estimates:
         assert lag in lags[site]
         assert 100 * bisect_left(lags[site], lag) / count <= percent + 0.5
@@ -53,7 +56,8 @@ def test_lag_percentiles_are_within_half_a_point_of_rank(spark, folder):
 
 
 def assert_heavy_charts(spark, folder):
-    statement = "SELECT (site, person_id), count(*) FROM obs WHERE site <> 'central' AND person_id IS NOT NULL GROUP BY ALL"
+    statement = """SELECT (site, person_id), count(*) FROM obs
+                   WHERE site <> 'central' AND person_id IS NOT NULL GROUP BY ALL"""
     truth = dict(exact(folder, statement))
     total = sum(truth.values())
     reported = {(site, person): rows for site, person, rows in audits.approx_heavy_patients(spark, folder).collect()}
@@ -69,11 +73,15 @@ def test_heavy_charts_are_all_found_and_light_ones_never(spark, folder):
 def test_heavy_charts_stand_out_among_more_charts_than_the_sketch_holds(spark, tmp_path):
     owners = [*range(1000, 21_000), *([-1, 2, 3] * 300), *(list(range(10, 71)) * 149)]
     random.Random(3).shuffle(owners)
-    assert_heavy_charts(spark, write_extract(tmp_path, obs=[row("a b", n, person_id=owner) for n, owner in enumerate(owners)]))
+    assert_heavy_charts(
+        spark, write_extract(tmp_path, obs=[row("a b", n, person_id=owner) for n, owner in enumerate(owners)])
+    )
 
 
 def test_the_uuid_screen_never_passes_a_known_uuid(spark, folder):
-    truth = exact(folder, "SELECT site, id, uuid, EXISTS (SELECT 1 FROM central_obs c WHERE c.uuid = s.uuid) FROM site_obs s")
+    truth = exact(
+        folder, "SELECT site, id, uuid, EXISTS (SELECT 1 FROM central_obs c WHERE c.uuid = s.uuid) FROM site_obs s"
+    )
     screened = audits.approx_uuid_screen(spark, folder).collect()
     assert_rows([line[:2] for line in screened], [line[:2] for line in truth])
     surely_new = {(site, obs_id): answer for site, obs_id, answer in screened}
@@ -90,5 +98,7 @@ def test_the_stored_digest_is_small_and_all_that_screening_needs(spark, large_ex
     publish_uuid_digest(central, "obs", store)
     ((characters, known),) = exact(large_extract, "SELECT sum(length(uuid)), min(uuid) FROM central_obs")
     assert sum(file.stat().st_size for file in Path(store.root).rglob("*.parquet")) < characters / 10
-    elsewhere = Extract(spark, write_extract(tmp_path / "site", obs=[row("a", 1, uuid=known), row("a", 2, uuid="unseen")]))
+    elsewhere = Extract(
+        spark, write_extract(tmp_path / "site", obs=[row("a", 1, uuid=known), row("a", 2, uuid="unseen")])
+    )
     assert_rows(screen_by_digest(elsewhere.sites(), "obs", store), [("a", 1, False), ("a", 2, True)])

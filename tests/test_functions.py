@@ -51,6 +51,8 @@ def test_a_cycle_begins_at_two_on_the_first(spark):
 
 def test_time_differences_ignore_summer_time(spark):
     early, late = datetime(2024, 3, 10, 1), datetime(2024, 3, 10, 4, 0, 0, 500_000)
-    spans = spark.createDataFrame([(early, late), (None, late), (late, early)], "start timestamp_ntz, end timestamp_ntz")
+    spans = spark.createDataFrame(
+        [(early, late), (None, late), (late, early)], "start timestamp_ntz, end timestamp_ntz"
+    )
     ordered = spans.orderBy(latest_first(F.col("start"))).select(seconds_between(F.col("start"), F.col("end")))
     assert [seconds for (seconds,) in ordered.collect()] == [-10800.5, 10800.5, None]

@@ -20,14 +20,16 @@ CUTOFF = date(2024, 7, 1)
 HELD_OUT_PERSONS = over_merged_database("""
     SELECT p.site, p.id, arg_min(upper(trim(identifier)), i.id) AS number
     FROM site_person p JOIN site_patient_identifier i ON i.site = p.site AND i.patient_id = p.id
-    WHERE p.voided = 0 AND i.voided = 0 AND identifier_type = 1 AND regexp_full_match(upper(trim(identifier)), 'NR[0-9]{10}')
+    WHERE p.voided = 0 AND i.voided = 0 AND identifier_type = 1
+      AND regexp_full_match(upper(trim(identifier)), 'NR[0-9]{10}')
     GROUP BY p.site, p.id
     HAVING number[-1] IN ('0', '1', '2')""")
 
 LATER_APPOINTMENTS = over_merged_database(f"""
     SELECT site, patient_appointment_id, CASE status WHEN 'Missed' THEN 1 WHEN 'Completed' THEN 0 END AS missed
     FROM site_patient_appointment
-    WHERE voided = 0 AND patient_id IS NOT NULL AND date_appointment_scheduled IS NOT NULL AND start_date_time >= '{CUTOFF}'""")
+    WHERE voided = 0 AND patient_id IS NOT NULL AND date_appointment_scheduled IS NOT NULL
+      AND start_date_time >= '{CUTOFF}'""")
 
 
 def test_held_out_persons_are_matched_with_high_precision_and_recall(spark, large_extract, tmp_path):
@@ -36,7 +38,10 @@ def test_held_out_persons_are_matched_with_high_precision_and_recall(spark, larg
     assert all(match.site_a < match.site_b and 0 <= match.score <= 1 for match in matches)
     assert len({match[:4] for match in matches}) == len(matches)
 
-    numbers = {(site, person): number for site, person, number in duckdb_over(large_extract).execute(HELD_OUT_PERSONS).fetchall()}
+    numbers = {
+        (site, person): number
+        for site, person, number in duckdb_over(large_extract).execute(HELD_OUT_PERSONS).fetchall()
+    }
     true = {(a, b) for a, b in itertools.combinations(sorted(numbers), 2) if a[0] != b[0] and numbers[a] == numbers[b]}
     found = {(match[:2], match[2:4]) for match in matches if match[:2] in numbers and match[2:4] in numbers}
     precision, recall = len(found & true) / len(found), len(found & true) / len(true)
@@ -54,10 +59,20 @@ def test_persons_are_matched_within_a_crowd_of_namesakes(spark, tmp_path):
         tmp_path,
         person=[row(site, n, voided=0, birthdate=date(1950, 3, 4) + timedelta(days=67 * n)) for site, n in people],
         person_name=[
-            row(site, n, person_id=n, voided=0, given_name="Amara", family_name="Okoth", middle_name="Zuri" if site == "a" else None)
+            row(
+                site,
+                n,
+                person_id=n,
+                voided=0,
+                given_name="Amara",
+                family_name="Okoth",
+                middle_name="Zuri" if site == "a" else None,
+            )
             for site, n in people
         ],
-        patient_identifier=[row(site, n, patient_id=n, voided=0, identifier_type=1, identifier=f"NR{n:010d}") for site, n in people],
+        patient_identifier=[
+            row(site, n, patient_id=n, voided=0, identifier_type=1, identifier=f"NR{n:010d}") for site, n in people
+        ],
     )
     assert_rows(models.learn_person_matches(spark, folder).drop("score"), [("a", n, "b", n) for n in range(300)])
 
@@ -93,13 +108,19 @@ def test_later_appointments_are_ranked_well_and_the_saved_model_scores_alike(spa
 
 def test_an_appointments_own_outcome_never_affects_its_risk(spark, tmp_path):
     def appointment(number, start, booked, status):
-        return row("a", number, patient_id=1, voided=0, start_date_time=start, date_appointment_scheduled=booked, status=status)
+        return row(
+            "a", number, patient_id=1, voided=0, start_date_time=start, date_appointment_scheduled=booked, status=status
+        )
 
     def risk(status):
         typed_in_late = datetime(2024, 12, 1)
-        rows = [appointment(n, datetime(2024, n, 5), typed_in_late, ["Missed", "Completed"][n % 2]) for n in range(1, 7)]
+        rows = [
+            appointment(n, datetime(2024, n, 5), typed_in_late, ["Missed", "Completed"][n % 2]) for n in range(1, 7)
+        ]
         rows.append(appointment(9, datetime(2024, 8, 1), typed_in_late, status))
-        (scored,) = models.learn_missed_appointment_risk(spark, write_extract(tmp_path / status, patient_appointment=rows)).collect()
+        (scored,) = models.learn_missed_appointment_risk(
+            spark, write_extract(tmp_path / status, patient_appointment=rows)
+        ).collect()
         return scored.risk
 
     assert risk("Missed") == pytest.approx(risk("Completed"), abs=1e-9)

@@ -32,7 +32,9 @@ def test_the_person_map_takes_the_newest_copy_and_the_patient_map_the_oldest(mer
 
 
 def test_a_central_without_origin_columns_gets_them(spark, tmp_path):
-    older = Table("person", {name: kind for name, kind in PERSON.columns.items() if name not in ("origin_site", "person_id2")})
+    older = Table(
+        "person", {name: kind for name, kind in PERSON.columns.items() if name not in ("origin_site", "person_id2")}
+    )
     persons = [{"site": "central", "person_id": 4}, {"site": "a", "person_id": 9, "voided": 0}]
     write_file(tmp_path / "person.parquet", older, persons)
     merged = trial_merge(spark, str(tmp_path)).persons.table()
@@ -91,7 +93,9 @@ def test_a_row_that_is_not_added_is_still_mapped_by_its_uuid(merge_of):
             row("b", 3, patient_id=1, uuid="OLD"),
         ],
     )
-    assert_rows(merge["visit"].admitted().select("site", "source_id", "target_id"), [("a", 2, 10), ("b", 1, 11), ("b", 3, 12)])
+    assert_rows(
+        merge["visit"].admitted().select("site", "source_id", "target_id"), [("a", 2, 10), ("b", 1, 11), ("b", 3, 12)]
+    )
     assert_rows(entries(merge["visit"]), [("a", 1, 11), ("a", 3, 5), ("b", 1, 11), ("b", 2, 11), ("b", 3, 12)])
     assert_rows(
         rejected_rows(merge).drop("entity"),
@@ -111,7 +115,9 @@ def test_a_site_row_overwrites_the_links_of_an_old_row(spark, tmp_path):
             ]
         }
 
-    rows = linked("obs", "obs_group_id", "previous_version") | linked("order_group", "parent_order_group", "previous_order_group")
+    rows = linked("obs", "obs_group_id", "previous_version") | linked(
+        "order_group", "parent_order_group", "previous_order_group"
+    )
     assert_rows(
         entities.relink_self_references(spark, write_extract(tmp_path, **rows)),
         [
@@ -127,7 +133,9 @@ def test_without_the_fallback_facility_no_location_changes(spark, tmp_path):
     folder = write_extract(tmp_path, [(1, "clinic"), (2, "Clinic ")], visit=[row("central", 1)])
     assert_rows(repairs.backfill_locations(spark, folder, "Clinic"), [])
     assert_rows(repairs.backfill_locations(spark, folder, "clinic"), [("visit", 1, 1)])
-    assert_rows(sections.location_section(spark, folder, "Clinic"), [(name, None, 0) for name in ("encounter", "visit", "obs")])
+    assert_rows(
+        sections.location_section(spark, folder, "Clinic"), [(name, None, 0) for name in ("encounter", "visit", "obs")]
+    )
 
 
 def test_the_summary_rate_covers_only_the_patients_that_differ(spark, tmp_path):

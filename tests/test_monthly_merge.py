@@ -50,7 +50,9 @@ def assert_is_merge_of(central: PublishedCentral, folder: str) -> None:
     for entity in ENTITIES:
         table = central.stored(entity)
         if entity == "users":
-            table = table.selectExpr(*(f"array_sort({GRANTED_ROLES}) AS roles" if name == "roles" else name for name in table.columns))
+            table = table.selectExpr(
+                *(f"array_sort({GRANTED_ROLES}) AS roles" if name == "roles" else name for name in table.columns)
+            )
         assert_matches_sql(table, final_table_sql(entity), folder)
     assert_matches_sql(central.id_maps().drop("merged_at"), expected_sql("save_id_maps"), folder)
 
@@ -121,7 +123,7 @@ def test_a_stopped_merge_is_invisible_and_resumes_to_the_same_result(spark, tang
     assert not list(Path(store.root).glob("data/*/tables/encounter_provider"))
     with pytest.raises(NotPublished):
         stopped.read("tables/encounter")
-    assert_rows(PublishedCentral(stopped, given).table("encounter"), given.table("encounter"))
+    assert_rows(PublishedCentral(stopped, given).full_rows("encounter"), given.full_rows("encounter"))
 
     with pytest.raises(UnfinishedMerge):
         run_merge(spark, tangled_extract, store.root, sites=["site_01"])
@@ -151,13 +153,23 @@ def test_sites_merged_in_turn_build_on_each_other(spark, tangled_extract, tmp_pa
     first = derive_extract(tmp_path / "first", tangled_extract, "site = 'site_01'")
     second = derive_extract(tmp_path / "second", tangled_extract, "site <> 'site_01'", merged_from=first)
     counts = over_merged_database("SELECT entity, count(source_id), count(*), max(id) FROM merged_rows GROUP BY entity")
-    expected = [(run, *row) for run, folder in enumerate((first, second), 1) for row in duckdb_over(folder).execute(counts).fetchall()]
+    expected = [
+        (run, *row)
+        for run, folder in enumerate((first, second), 1)
+        for row in duckdb_over(folder).execute(counts).fetchall()
+    ]
     assert_rows(runs.merge_sites_in_turn(spark, tangled_extract, output_dir=store.root), expected)
 
     maps = [duckdb_over(folder).execute(expected_sql("save_id_maps")).fetchall() for folder in (first, second)]
     assert_rows(id_maps_of_all_runs(store.latest()).drop("run_id", "merged_at"), maps[0] + maps[1])
 
 
+def test_the_links_of_the_published_database_are_checked(spark, tangled_extract, tmp_path):
+    only_central = derive_extract(tmp_path / "central", tangled_extract, "false", merged_from=tangled_extract)
+    statement = f"SELECT * EXCLUDE (site) FROM ({expected_sql('orphan_check')})"
+    assert_matches_sql(runs.merge_then_check_links(spark, tangled_extract), statement, only_central)
+
+
 def test_strict_mode_names_the_keys_and_writes_nothing(spark, tangled_extract, store):
     with pytest.raises(DuplicateKeyError, match="site_02 user_"):
         run_merge(spark, tangled_extract, store.root, sites=["site_02"], strict=True)

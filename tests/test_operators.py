@@ -25,7 +25,9 @@ SEPARATE_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 @pytest.mark.parametrize(("partitions", "taken", "first"), [(1, [], 1), (7, [3, 2**40], 2**40 + 1), (64, [-9], -8)])
 def test_ids_are_consecutive_however_the_rows_are_partitioned(spark, partitions, taken, first):
     chance = random.Random(partitions)
-    keys = list({(chance.choice("aaaabÜ"), chance.randrange(-(2**62), 2**62) >> chance.choice([0, 55])) for _ in range(500)})
+    keys = list(
+        {(chance.choice("aaaabÜ"), chance.randrange(-(2**62), 2**62) >> chance.choice([0, 55])) for _ in range(500)}
+    )
     with settings(spark, {**SEPARATE_PARTITIONS, "spark.sql.shuffle.partitions": partitions}):
         rows = spark.createDataFrame(keys, "site string, source_id bigint")
         numbered = allocate_ids(rows, rows.columns, spark.createDataFrame([(value,) for value in taken], "id bigint"))
@@ -38,12 +40,16 @@ def test_no_rows_get_no_ids(spark):
 
 def test_null_keys_match_nothing(spark):
     rows = spark.createDataFrame([("a", 1), ("a", None), (None, 1), ("b", 1), ("a", 1)], "site string, link bigint")
-    table = spark.createDataFrame([("a", 1, "hit"), ("a", None, "no"), (None, 1, "no")], "site string, id bigint, value string")
+    table = spark.createDataFrame(
+        [("a", 1, "hit"), ("a", None, "no"), (None, 1, "no")], "site string, id bigint, value string"
+    )
     on = {"link": "id", "site": "site"}
     assert Counter(row.value for row in lookup(rows, table, on).collect()) == {"hit": 2, None: 3}
     assert_rows(found_in(rows, table.union(table), on), [("a", 1), ("a", 1)])
     assert_rows(absent_from(rows, table, on), [("a", None), (None, 1), ("b", 1)])
-    assert Counter(row.there for row in flag_found(rows, table.union(table), on, "there").collect()) == {True: 2, False: 3}
+    assert Counter(
+        row.there for row in flag_found(rows, table.union(table), on, "there").collect()
+    ) == {True: 2, False: 3}
 
 
 def test_the_first_claim_on_a_composite_key_wins(spark):
@@ -57,7 +63,9 @@ def test_the_first_claim_on_a_composite_key_wins(spark):
 
 def test_a_tally_counts_each_id_once(spark):
     ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**32, 2**63 - 1]
-    rows = spark.createDataFrame([("a", value) for value in ids * 3] + [("b", 1), ("b", None), ("b", None)], "site string, id bigint")
+    rows = spark.createDataFrame(
+        [("a", value) for value in ids * 3] + [("b", 1), ("b", None), ("b", None)], "site string, id bigint"
+    )
     totals = tally(rows).groupBy("site").agg(F.sum("distinct_rows"), F.sum("all_rows"), F.max("largest_id"))
     assert_rows(totals, [("a", 10, 30, 2**63 - 1), ("b", 3, 3, 1)])
 
@@ -92,7 +100,9 @@ def test_links_are_followed_to_any_depth_and_loops_are_found(spark):
             way.append(parents[site, way[-1]])
         return None, None, None
 
-    links = spark.createDataFrame([(*key, parent) for key, parent in parents.items()], "site string, node bigint, parent bigint")
+    links = spark.createDataFrame(
+        [(*key, parent) for key, parent in parents.items()], "site string, node bigint, parent bigint"
+    )
     assert_rows(follow_links(links, ["site"]), [(*key, *walk(*key)) for key in parents])
 
 
@@ -122,7 +132,9 @@ def test_totals_count_only_what_lies_strictly_before(spark):
         ["who"],
         "at",
     )
-    assert_rows(totals, [(who, at, sum(amount for by, on, amount in events if by == who and on < at)) for who, at in rows])
+    assert_rows(
+        totals, [(who, at, sum(amount for by, on, amount in events if by == who and on < at)) for who, at in rows]
+    )
 
 
 @pytest.mark.parametrize("size", [0, 3, 20_000])

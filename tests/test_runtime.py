@@ -5,7 +5,7 @@ import time
 import pytest
 
 from sitemerge.runtime.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
-from sitemerge.runtime.threads import as_ready, for_each, once
+from sitemerge.runtime.threads import for_each, once, working_ahead
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -47,11 +47,14 @@ def test_a_failed_step_is_not_run_again():
     assert step.calls == 1
 
 
-def test_results_before_a_failure_are_delivered_in_order(spark):
-    results = as_ready(spark, lambda divisor: 6 // divisor, [1, 2, 0, 3])
-    assert [next(results), next(results)] == [6, 3]
-    with pytest.raises(ZeroDivisionError):
-        next(results)
+def test_a_failure_comes_in_its_turn_and_cancels_the_work_ahead(spark):
+    def action(rows: int) -> int:
+        return 6 // spark.range(rows, numPartitions=1).count()
+
+    delivered = []
+    with pytest.raises(ZeroDivisionError), working_ahead(spark, action, [1, 2, 0, 10**15]) as results:
+        delivered.extend(results)
+    assert delivered == [6, 3]
 
 
 def test_threads_inherit_the_job_properties(spark):

@@ -55,5 +55,7 @@ def test_older_layouts_are_appended_by_column_name(spark, store, tmp_path):
     paths = {"old": str(tmp_path / "old"), "shuffled": str(tmp_path / "shuffled")}
     spark.sql("SELECT 1 AS person_id, 'F' AS gender").write.parquet(paths["old"])
     spark.sql("SELECT 8L AS person_id2, 'M' AS gender, 2L AS person_id").write.parquet(paths["shuffled"])
-    aligned = publish_aligned(paths, "person", store).select("layout", "columns_added", "person_id", "gender", "person_id2")
+    aligned = publish_aligned(paths, "person", store).select(
+        "layout", "columns_added", "person_id", "gender", "person_id2"
+    )
     assert_rows(aligned, [("old", 17, 1, "F", None), ("shuffled", 16, 2, "M", 8)])

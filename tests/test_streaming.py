@@ -46,7 +46,7 @@ def run_with_stops(spark, tangled_extract, tmp_path, monkeypatch):
                 folder.mkdir(parents=True, exist_ok=True)
                 pq.write_table(table.take(order[delivery::DELIVERIES]), folder / f"{delivery}.parquet")
             if stop:
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="for the test"):
                     patch.setattr(Store, "publish", stop)
                     job(feed)
             results.append(job(feed))
@@ -70,22 +70,32 @@ def test_late_rows_revise_the_intake_of_their_cycle(run_with_stops, store, tangl
 
 def test_the_encounter_counts(spark, run_with_stops, store, tangled_extract):
     extract = Extract(spark, tangled_extract)
-    results = run_with_stops(lambda feed: counts.update_encounter_counts(feed, extract.sites(), extract.central(), store), "encounter")
+    results = run_with_stops(
+        lambda feed: counts.update_encounter_counts(feed, extract.sites(), extract.central(), store), "encounter"
+    )
     assert_matches_sql(results[-1], expected_sql("stream_validation_counts"), tangled_extract)
 
 
 def test_held_orders_are_released_when_their_encounter_comes(run_with_stops, store, tangled_extract):
     results = run_with_stops(lambda feed: orders.release_orders(feed, store), "clinical_order", "encounter")
-    first, last = ({(line.site, line.order_id): line.state for line in result.collect()} for result in (results[0], results[-1]))
-    assert {(state, last[order]) for order, state in first.items()} == {("held", "held"), ("held", "released"), ("released",) * 2}
+    first, last = (
+        {(line.site, line.order_id): line.state for line in result.collect()} for result in (results[0], results[-1])
+    )
+    assert {(state, last[order]) for order, state in first.items()} == {
+        ("held", "held"), ("held", "released"), ("released",) * 2
+    }
     assert_matches_sql(results[-1], expected_sql("stream_orders_await_encounters"), tangled_extract)
 
 
 def test_each_observation_is_added_once_and_keeps_its_id(spark, run_with_stops, store, tangled_extract):
     merge = trial_merge(spark, tangled_extract)
-    results = run_with_stops(lambda feed: observations.merge_arrivals(feed, merge.central, merge["patient"].id_map(), store), "obs")
+    results = run_with_stops(
+        lambda feed: observations.merge_arrivals(feed, merge.central, merge["patient"].id_map(), store), "obs"
+    )
     content = results[-1].select("uuid", "site", "source_id", "person_id", "concept_id", "obs_datetime")
-    assert_matches_sql(content, f"SELECT * EXCLUDE (target_id) FROM ({expected_sql('stream_merge_obs')})", tangled_extract)
+    assert_matches_sql(
+        content, f"SELECT * EXCLUDE (target_id) FROM ({expected_sql('stream_merge_obs')})", tangled_extract
+    )
 
     *earlier, last = ({line.uuid: line for line in result.collect()} for result in results)
     assert all(last[uuid].target_id == line.target_id for added in earlier for uuid, line in added.items())
@@ -93,14 +103,17 @@ def test_each_observation_is_added_once_and_keeps_its_id(spark, run_with_stops,
     assert sorted(line.target_id for line in last.values()) == list(range(largest + 1, largest + 1 + len(last)))
 
     unfit = """SELECT site, id AS source_id, if(uuid IS NULL, 'null_uuid', 'unmapped_person') AS reason FROM site_obs s
-               WHERE uuid IS NULL OR NOT EXISTS (SELECT 1 FROM patient_map m WHERE m.site = s.site AND m.source_id = s.person_id)"""
+               WHERE uuid IS NULL
+                  OR NOT EXISTS (SELECT 1 FROM patient_map m WHERE m.site = s.site AND m.source_id = s.person_id)"""
     quarantined = observations.QUARANTINED.read(store.latest()).select("site", "source_id", "reason")
     assert_matches_sql(quarantined, over_merged_database(unfit), tangled_extract)
 
 
 def test_an_earlier_row_that_arrives_late_takes_over_its_uuid_but_not_a_new_id(spark, store, tmp_path):
     people = [row(site, 1, voided=0) for site in "abc"]
-    merge = trial_merge(spark, write_extract(tmp_path / "fixed", person=people, patient=people, obs=[row("central", 40)]))
+    merge = trial_merge(
+        spark, write_extract(tmp_path / "fixed", person=people, patient=people, obs=[row("central", 40)])
+    )
     feed, seen = Feed(spark, str(tmp_path / "feed")), []
     for site, concept in (("b", 2), ("c", 3), ("a", 1)):
         arrival = {"site": site, "obs_id": 9, "person_id": 1, "uuid": "shared", "concept_id": concept}

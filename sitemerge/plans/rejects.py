@@ -20,36 +20,24 @@ LOST_PROVIDERS = report_name("links_without_provider")
 PROVIDER_LINKS = ("appointment_provider", "encounter_provider")
 
 
-def rejected_rows(merge: Merge) -> DataFrame:
-    """The site rows of all entities that are not added, each with the first reason that applies.
+def rejected_rows(part: EntityMerge) -> DataFrame:
+    """The site rows of an entity that are not added, each with the first reason that applies.
 
     A row that passes the screening competes for a place in central. If a newcomer took that place,
     the row was added or lost to an earlier one; if none did, central already had the row. The log
     is thus read off the merge's own steps and cannot disagree with it.
     """
-    entrants, winners = zip(*for_each(merge.spark, lambda entity: _contest(merge[entity]), ENTITIES))
-    judged = lookup(union_all(entrants), union_all(winners), ["place", "entity"]).selectExpr(
-        "entity",
-        *SOURCE_KEY,
-        """CASE WHEN failed IS NOT NULL THEN failed
-                WHEN winner IS NULL THEN 'already_central'
-                WHEN winner != struct(site, source_id) THEN 'duplicate_uuid' END AS reason""",
-    )
-    return drop_repeats(judged.where("reason IS NOT NULL"), ["source_id", "site", "entity"])
-
-
-def _contest(part: EntityMerge) -> tuple[DataFrame, DataFrame]:
-    """All site rows of an entity and its newcomers, each with the place it competes for."""
     place = "concat('row ', string(source_id), ' ', site)"
     if part.rule.known_by == ("uuid",):
         place = f"coalesce('uuid ' || uuid, {place})"
-    tags = (f"'{part.entity}' AS entity", f"{place} AS place")
+    winners = part.newcomers().selectExpr(f"{place} AS place", "struct(site, source_id) AS winner")
     rows, checks = part.screened()
-    failed = ", ".join([*(f"if({passes}, NULL, '{reason}')" for reason, passes in checks), "string(NULL)"])
-    return (
-        rows.selectExpr(*tags, *SOURCE_KEY, f"coalesce({failed}) AS failed"),
-        part.newcomers().selectExpr(*tags, "struct(site, source_id) AS winner"),
-    )
+    checks = [
+        *checks, ("already_central", "winner IS NOT NULL"), ("duplicate_uuid", "winner = struct(site, source_id)")
+    ]
+    first_failed = ", ".join(f"if({passes}, NULL, '{reason}')" for reason, passes in checks)
+    judged = lookup(rows, winners, {place: "place"}).selectExpr(*SOURCE_KEY, f"coalesce({first_failed}) AS reason")
+    return drop_repeats(judged.where("reason IS NOT NULL"), ["source_id", "site"])
 
 
 def links_without_provider(merge: Merge) -> DataFrame:
@@ -64,8 +52,10 @@ def links_without_provider(merge: Merge) -> DataFrame:
 
 def stage_reject_log(merge: Merge) -> list[Dataset]:
     """Write the log, partitioned by entity and reason, and the list of links that lost their provider."""
-    return together(
-        merge.spark,
-        lambda: merge.staging.write(REJECT_LOG, rejected_rows(merge), partition_by=["entity", "reason"]),
-        lambda: merge.staging.write(LOST_PROVIDERS, links_without_provider(merge)),
-    )
+
+    def write_log() -> Dataset:
+        return merge.staging.write_each(
+            REJECT_LOG, "entity", ENTITIES, lambda entity: rejected_rows(merge[entity]), partition_by=["reason"]
+        )
+
+    return together(merge.spark, write_log, lambda: merge.staging.write(LOST_PROVIDERS, links_without_provider(merge)))

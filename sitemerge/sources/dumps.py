@@ -103,14 +103,19 @@ def _parse(store: Store, folder: str, table: Table) -> DataFrame:
         .option("nullValue", uuid.uuid4().hex)
         .csv(folder)
     )
-    typed = {column: from_text(F.col(column), kind) for column, kind in fields.items() if kind != TEXT}
+    typed = {column: f"{column}_typed" for column, kind in fields.items() if kind != TEXT}
     reason = F.coalesce(
         F.when(F.col("unparsed").isNotNull(), "wrong number of fields"),
         F.when(F.col(table.id_column).isNull(), f"{table.id_column} is missing"),
         *(
-            F.when(F.col(column).isNotNull() & value.isNull(), f"{column} is not a valid {fields[column]}")
+            F.when(F.col(column).isNotNull() & F.col(value).isNull(), f"{column} is not a valid {fields[column]}")
             for column, value in typed.items()
         ),
     )
     record = F.when(F.col("reason").isNotNull(), F.coalesce("unparsed", F.to_json(F.struct(*fields))))
-    return texts.withColumn("reason", reason).withColumns({**typed, "record": record}).drop("unparsed")
+    return (
+        texts.withColumns({value: from_text(F.col(column), fields[column]) for column, value in typed.items()})
+        .withColumn("reason", reason)
+        .withColumn("record", record)
+        .selectExpr(*(f"{typed.get(column, column)} AS {column}" for column in table.columns), "reason", "record")
+    )

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitemerge.operators.keys import require_unique_keys
 from sitemerge.runtime import files
+from sitemerge.runtime.threads import for_each
 
 _VERSION_FILE = re.compile(r"(\d+)\.json")
 
@@ -133,6 +134,22 @@ class Staging:
         schema = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
         return Dataset(name, [folder], schema, list(key))
 
+    def write_each(
+        self,
+        name: str,
+        column: str,
+        values: Sequence[str],
+        rows_of: Callable[[str], DataFrame],
+        partition_by: Sequence[str] = (),
+    ) -> Dataset:
+        """Write a dataset that is partitioned by a text ``column``, each value's rows by a query of their own."""
+
+        def write_one(value: str) -> Dataset:
+            return self.write(f"{name}/{column}={value}", rows_of(value), partition_by=partition_by)
+
+        schema = for_each(self.store.spark, write_one, values)[0].schema
+        return Dataset(name, [f"{self.folder}/{name}"], f"{schema}, `{column}` string")
+
     def publish(self, datasets: Iterable[Dataset]) -> Version:
         """Check staged datasets and publish them on top of the newest version, whose notes stay."""
         latest = self.store.latest()

@@ -98,7 +98,7 @@ def test_a_row_that_is_not_added_is_still_mapped_by_its_uuid(merge_of):
     )
     assert_rows(entries(merge["visit"]), [("a", 1, 11), ("a", 3, 5), ("b", 1, 11), ("b", 2, 11), ("b", 3, 12)])
     assert_rows(
-        rejected_rows(merge).drop("entity"),
+        rejected_rows(merge["visit"]),
         [("a", 1, "parent_missing"), ("a", 3, "already_central"), ("b", 2, "duplicate_uuid")],
     )
 

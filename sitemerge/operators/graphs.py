@@ -58,9 +58,9 @@ def _jump(rows: DataFrame, progress: DataFrame, scope: Sequence[str]) -> DataFra
 def label_components(nodes: DataFrame, edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add to ``nodes`` their ``component``: the lowest node that edges (``a``, ``b``) connect each with.
 
-    Every node hooks on to its lowest neighbour, the resulting trees are contracted to their tops,
+    Every node hooks on to its lowest neighbour, the resulting trees are collapsed into their tops,
     and that repeats on the edges that remain. The nodes that still have edges at least halve in
-    every two contractions, and no step gathers a node's neighbours in one place.
+    every two such steps, and no step gathers a node's neighbours in one place.
     """
     labelled = nodes.withColumn("component", F.col("node"))
     while True:
@@ -70,10 +70,10 @@ def label_components(nodes: DataFrame, edges: DataFrame, scope: Sequence[str] =
             return labelled
         hooks = edges.groupBy(F.col("a").alias("node"), *scope).agg(F.min("b").alias("parent"))
         tops = follow_links(hooks, scope).select(*scope, "node", "top")
-        labelled = _contract(labelled, "component", tops, scope)
-        edges = _contract(_contract(edges, "a", tops, scope), "b", tops, scope)
+        labelled = _collapse(labelled, "component", tops, scope)
+        edges = _collapse(_collapse(edges, "a", tops, scope), "b", tops, scope)
 
 
-def _contract(rows: DataFrame, column: str, tops: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _collapse(rows: DataFrame, column: str, tops: DataFrame, scope: Sequence[str]) -> DataFrame:
     found = lookup(rows, tops, {column: "node", **{name: name for name in scope}})
     return found.withColumn(column, F.coalesce("top", column)).drop("top")

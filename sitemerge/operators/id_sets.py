@@ -24,13 +24,14 @@ def _bit(column: str) -> str:
 def tally(rows: DataFrame) -> DataFrame:
     """Partial counts of distinct ``id`` values, by all other columns. Sum them to get totals.
 
-    Gives one row per run, with its ``distinct_rows``, ``all_rows`` and ``largest_id``. Rows without
-    an id count as distinct.
+    Gives one row per run, with its ``distinct_rows``, ``all_rows``, ``smallest_id`` and
+    ``largest_id``. Rows without an id count as distinct.
     """
     groups = [column for column in rows.columns if column != "id"]
     return rows.groupBy(F.expr(f"{_run('id')} AS id_run"), *groups).agg(
         F.expr(f"coalesce(bit_count(bit_or({_bit('id')})), 0) + count_if(id IS NULL) AS distinct_rows"),
         F.expr("count(*) AS all_rows"),
+        F.expr("min(id) AS smallest_id"),
         F.expr("max(id) AS largest_id"),
     )
 

@@ -1,11 +1,13 @@
-"""Running aggregates over arriving rows.
+"""Running counts of arriving rows, in which a row counts once however often it comes.
 
-Repeats are dropped by the row's own id, which spreads evenly; the counts are then aggregated within
-each task before they are shuffled, so a busy site or chart is no hot spot.
+The state is not every id seen but bitmaps of them, up to 64 times fewer keys. Setting a bit again
+changes nothing, and each task sets its bits before the shuffle, so neither a busy chart nor a row
+that is sent over and over is a hot spot.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 
 from sitemerge.functions.dates import cycle_start
 from sitemerge.functions.grading import grade
-from sitemerge.operators.id_maps import copies_by_origin
+from sitemerge.operators.id_sets import tally
+from sitemerge.operators.lookup import found_in
 from sitemerge.plans.validation import person_map_from_origins
 from sitemerge.runtime.scratch import materialize
 from sitemerge.schema import CENTRAL, ENCOUNTER, OBS, PERSON
@@ -39,60 +42,79 @@ INTAKE = StreamTable(
 )
 
 
-def _keep_current(groups: DataFrame, table: StreamTable, store: Store) -> DataFrame:
-    return table.read(catch_up(groups, store, lambda changed, version, staging: [table.add(changed, version, staging)]))
-
-
 def update_encounter_counts(feed: Feed, sites: Database, central: Database, store: Store) -> DataFrame:
     """Keep each site patient's count of arrived encounters, graded against central's count."""
 
     @cache
     def central_counts() -> DataFrame:
-        counts = central.rows("encounter", "patient_id AS target_id").groupBy("target_id").count()
+        counts = tally(central.delivered("encounter", "patient_id AS target_id"))
+        counts = counts.groupBy("target_id").agg(F.sum("distinct_rows").alias("dest_count"))
         mapped = person_map_from_origins(sites, central).join(counts, "target_id")
-        return materialize(mapped.selectExpr("site", "source_id AS patient_id", "count AS dest_count"), "dest-counts")
+        return materialize(mapped.selectExpr("site", "source_id AS patient_id", "dest_count"), "dest-counts")
 
-    def store_counts(changed: DataFrame, version: Version, staging: Staging) -> list[Dataset]:
-        compared = changed.join(central_counts(), ["patient_id", "site"], "left").fillna({"dest_count": 0})
+    def roll_up(tallies: DataFrame) -> DataFrame:
         discrepancy = F.col("dest_count") - F.col("source_count")
-        graded = compared.withColumns({"discrepancy": discrepancy, "status": grade(discrepancy)})
-        return [ENCOUNTER_COUNTS.add(graded, version, staging)]
+        return (
+            tallies.groupBy("patient_id", "site")
+            .agg(F.sum("distinct_rows").alias("source_count"))
+            .join(central_counts(), ["patient_id", "site"], "left")
+            .fillna({"dest_count": 0})
+            .withColumns({"discrepancy": discrepancy, "status": grade(discrepancy)})
+        )
 
-    encounters = feed.site_rows(ENCOUNTER).select("encounter_id", "site", "patient_id")
-    encounters = encounters.dropDuplicates(["encounter_id", "site"])
-    counts = encounters.groupBy("patient_id", "site").agg(F.count("*").alias("source_count"))
-    return ENCOUNTER_COUNTS.read(catch_up(counts, store, store_counts))
+    encounters = feed.site_rows(ENCOUNTER).selectExpr("encounter_id AS id", "site", "patient_id")
+    return _keep_counting(encounters, roll_up, ENCOUNTER_COUNTS, store)
 
 
 def update_person_map(feed: Feed, store: Store) -> DataFrame:
     """Keep, per origin, the newest and the oldest of the central persons that have arrived."""
+
+    def roll_up(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy("old_person_id", "site").agg(
+            F.max("largest_id").alias("new_person_id"),
+            F.min("smallest_id").alias("first_person_id"),
+            F.sum("distinct_rows").alias("copies"),
+        )
+
     persons = feed.rows(PERSON).where(F.col("site") == CENTRAL)
-    persons = persons.selectExpr("person_id AS id", "origin_site", "person_id2")
-    copies = copies_by_origin(persons.dropna().dropDuplicates(["id"])).selectExpr(
-        "site", "source_id AS old_person_id", "last_id AS new_person_id", "first_id AS first_person_id", "copies"
-    )
-    return _keep_current(copies, PERSON_MAP, store)
+    copies = persons.selectExpr("person_id AS id", "origin_site AS site", "person_id2 AS old_person_id").dropna()
+    return _keep_counting(copies, roll_up, PERSON_MAP, store)
 
 
 def update_intake(feed: Feed, store: Store) -> DataFrame:
     """Keep counts of the observations typed in per site and monthly cycle. A late arrival revises its cycle."""
-    cycle = cycle_start(F.col("date_created"))
-    cycles = (
+
+    def roll_up(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy("cycle_start", "site").agg(
+            F.expr("sum(distinct_rows) AS observations"),
+            F.expr("sum(if(late, distinct_rows, 0)) AS entered_late"),
+            F.expr("sum(if(unplaced, distinct_rows, 0)) AS without_location"),
+        )
+
+    observations = (
         feed.site_rows(OBS)
         .where("date_created IS NOT NULL")
-        .select(
-            "obs_id",
-            "site",
-            cycle.alias("cycle_start"),
-            (F.col("obs_datetime") < cycle).alias("late"),
-            F.col("location_id").isNull().alias("unplaced"),
-        )
-        .dropDuplicates(["obs_id", "site"])
-        .groupBy("cycle_start", "site")
-        .agg(
-            F.count("*").alias("observations"),
-            F.count_if("late").alias("entered_late"),
-            F.count_if("unplaced").alias("without_location"),
+        .withColumn("cycle_start", cycle_start(F.col("date_created")))
+        .selectExpr(
+            "obs_id AS id", *INTAKE.key, "obs_datetime < cycle_start AS late", "isnull(location_id) AS unplaced"
         )
     )
-    return _keep_current(cycles, INTAKE, store)
+    return _keep_counting(observations, roll_up, INTAKE, store)
+
+
+def _keep_counting(
+    rows: DataFrame, roll_up: Callable[[DataFrame], DataFrame], totals: StreamTable, store: Store
+) -> DataFrame:
+    """Tally a stream, and after each batch roll the tallies up anew for the keys of ``totals`` that it touched."""
+    running = tally(rows).drop("all_rows")
+    schema = ", ".join(f"{column} {kind}" for column, kind in running.dtypes)
+    tallies = StreamTable("tallies", schema, key=["id_run", *(column for column in rows.columns if column != "id")])
+
+    def store_totals(changed: DataFrame, version: Version, staging: Staging) -> list[Dataset]:
+        staged = tallies.add(changed, version, staging)
+        # As one struct, a key with a null in it equals itself.
+        key = F.struct(*totals.key).alias("key")
+        touched = found_in(staged.all_rows.select("*", key), staged.new_rows.select(key), ["key"])
+        return [staged.dataset, totals.add(roll_up(touched), version, staging).dataset]
+
+    return totals.read(catch_up(running, store, store_totals))

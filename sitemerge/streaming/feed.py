@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sitemerge.schema import CENTRAL, Table
 from sitemerge.sources.store import Dataset, Staging, Store, Version
 
-# The keys of all rows seen are state, which outgrows the heap. These apply unless the session sets them.
+# State is never evicted and in time outgrows the heap. These apply unless the session sets them.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

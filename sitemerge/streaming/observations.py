@@ -40,8 +40,8 @@ def merge_arrivals(feed: Feed, central: Database, patient_map: DataFrame, store:
         candidates = screened.where("reason IS NULL").withColumn("person_id", F.col("patient"))
         return together(
             store.spark,
-            lambda: ADDED.add(_changes(candidates, central, ADDED.read(version)), version, staging),
-            lambda: QUARANTINED.add(unfit, version, staging),
+            lambda: ADDED.add(_changes(candidates, central, ADDED.read(version)), version, staging).dataset,
+            lambda: QUARANTINED.add(unfit, version, staging).dataset,
         )
 
     arrivals = feed.site_rows(OBS).withColumnRenamed(OBS.id_column, "source_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitemerge.operators.frames import union_all
+from sitemerge.operators.frames import drop_repeats, union_all
 from sitemerge.operators.lookup import lookup
 from sitemerge.schema import CLINICAL_ORDER, ENCOUNTER
 from sitemerge.sources.store import Dataset, Staging, Store, Version
@@ -18,7 +18,9 @@ MAX_HOURS_APART = 720
 ARRIVED = StreamTable(
     "arrived", "is_order boolean, site string, id bigint, encounter_id bigint, date_created timestamp_ntz, uuid string"
 )
-RELEASED = StreamTable("released_orders", "site string, order_id bigint, encounter_uuid string")
+RELEASED = StreamTable(
+    "released_orders", "site string, order_id bigint, encounter_uuid string", key=("order_id", "site")
+)
 HELD = StreamTable("held_orders", "site string, order_id bigint, encounter_id bigint, date_created timestamp_ntz")
 
 
@@ -34,20 +36,21 @@ def release_orders(feed: Feed, store: Store) -> DataFrame:
     encounters = feed.site_rows(ENCOUNTER).selectExpr(
         "false AS is_order", "site", "encounter_id AS id", "date_created", "uuid"
     )
-    version = catch_up(union_all([orders, encounters]).dropDuplicates(["id", "site", "is_order"]), store, _release)
+    version = catch_up(union_all([orders, encounters]), store, _release)
     released = RELEASED.read(version).selectExpr("site", "order_id", "'released' AS state", "encounter_uuid")
     return union_all([released, HELD.read(version).selectExpr("site", "order_id", "'held' AS state")])
 
 
 def _release(batch: DataFrame, version: Version, staging: Staging) -> list[Dataset]:
-    arrived = ARRIVED.add(batch, version, staging)
-    new_orders = ARRIVED.just_added(arrived, staging).where("is_order")
-    waiting = HELD.read(version).union(new_orders.select("site", "id", "encounter_id", "date_created"))
-    encounters = staging.store.read(arrived).where("NOT is_order")
+    """An order that comes again is simply judged again, with the same outcome."""
+    arrived = ARRIVED.add(drop_repeats(batch, ["id", "site", "is_order"]), version, staging)
+    new_orders = arrived.new_rows.where("is_order").select("site", "id", "encounter_id", "date_created")
+    waiting = HELD.read(version).union(new_orders)
+    encounters = arrived.all_rows.where("NOT is_order")
     encounters = encounters.selectExpr("site", "id", "date_created AS encounter_created", "uuid AS encounter_uuid")
 
     paired = lookup(waiting, encounters, {"encounter_id": "id", "site": "site"}, "inner")
     close = F.abs(F.col("date_created") - F.col("encounter_created")) <= F.expr(f"INTERVAL {MAX_HOURS_APART} HOURS")
-    released = RELEASED.add(paired.where(close), version, staging)
-    still_waiting = waiting.join(RELEASED.just_added(released, staging), ["order_id", "site"], "left_anti")
-    return [arrived, released, HELD.replace(still_waiting, version, staging)]
+    released = RELEASED.add(drop_repeats(paired.where(close), RELEASED.key), version, staging)
+    still_waiting = drop_repeats(waiting, RELEASED.key).join(released.new_rows, list(RELEASED.key), "left_anti")
+    return [arrived.dataset, released.dataset, HELD.replace(still_waiting, version, staging)]

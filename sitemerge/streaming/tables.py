@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-import dataclasses
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitemerge.sources.store import Dataset, Staging, Version
+from sitemerge.sources.store import Dataset, Staging, Store, Version
 
 # After this many batches their folders are rewritten as one.
 MAX_FOLDERS = 32
 
 
-@dataclasses.dataclass(frozen=True)
+@dataclass(frozen=True)
+class Addition:
+    """A staged table: what to publish, the rows that were just added to it, and all its rows."""
+
+    dataset: Dataset
+    new_rows: DataFrame
+    all_rows: DataFrame
+
+
+@dataclass(frozen=True)
 class StreamTable:
     """A table to which each batch writes only its own rows. With a ``key``, these replace older ones."""
 
@@ -27,23 +36,16 @@ class StreamTable:
         """The rows as of a version; none before the first batch."""
         if self.name not in version.datasets:
             return version.store.spark.createDataFrame([], self.schema).limit(0)
-        rows = version.read(self.name)
-        columns = [column for column in rows.columns if column != "written_in"]
-        if self.key and len(version.datasets[self.name].folders) > 1:
-            newest = [F.max_by(column, "written_in").alias(column) for column in columns if column not in self.key]
-            rows = rows.groupBy(*self.key).agg(*newest)
-        return rows.select(*columns)
+        return self._rows(version.store, version.datasets[self.name])
 
-    def add(self, rows: DataFrame, version: Version, staging: Staging) -> Dataset:
+    def add(self, rows: DataFrame, version: Version, staging: Staging) -> Addition:
         """Stage the table as of ``version`` with ``rows`` added to it, or upserted if it has a key."""
-        earlier = version.datasets.get(self.name)
+        store, earlier = staging.store, version.datasets.get(self.name)
         if earlier and len(earlier.folders) >= MAX_FOLDERS:
-            earlier = self._write(self.read(version), version.number, staging.store.staging())
-        return self.replace(rows, version, staging).after(earlier)
-
-    def just_added(self, staged: Dataset, staging: Staging) -> DataFrame:
-        """Only the rows that the ``add`` which gave ``staged`` wrote."""
-        return staging.store.read(dataclasses.replace(staged, folders=staged.folders[-1:])).drop("written_in")
+            earlier = self._write(self.read(version), version.number, store.staging())
+        new = self.replace(rows, version, staging)
+        whole = new.after(earlier)
+        return Addition(whole, self._rows(store, new), self._rows(store, whole))
 
     def replace(self, rows: DataFrame, version: Version, staging: Staging) -> Dataset:
         """Stage the table with only these rows."""
@@ -51,4 +53,12 @@ class StreamTable:
 
     def _write(self, rows: DataFrame, number: int, staging: Staging) -> Dataset:
         columns = StructType.fromDDL(self.schema).names
-        return staging.write(self.name, rows.select(*columns, F.lit(number).alias("written_in")))
+        return staging.write(self.name, rows.selectExpr(*columns, f"{number} AS written_in"))
+
+    def _rows(self, store: Store, dataset: Dataset) -> DataFrame:
+        rows = store.read(dataset)
+        *columns, written_in = rows.columns
+        if self.key and len(dataset.folders) > 1:
+            newest = [F.max_by(column, written_in).alias(column) for column in columns if column not in self.key]
+            rows = rows.groupBy(*self.key).agg(*newest)
+        return rows.selectExpr(*columns)

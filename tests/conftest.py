@@ -9,8 +9,11 @@ from tests.tangled import write_tangled_extract
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
-    "spark.driver.memory": "6g",
-    # Thousands of tiny jobs end before the optimizing compiler would pay off.
+    "spark.driver.memory": "4g",
+    # The tests are thousands of tiny jobs, for which large pages, long plan texts and the
+    # optimizing compiler do not pay off.
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.explainMode": "simple",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.ui.showConsoleProgress": "false",
     # No result may depend on the session's zone, so the tests use one with summer time.

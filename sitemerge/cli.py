@@ -20,10 +20,11 @@ from sitemerge.plans.monthly import UnfinishedMerge, run_merge
 from sitemerge.plans.validation import run_validation
 from sitemerge.queries import audits, entities, models, repairs, reports, runs, sections, streams
 from sitemerge.runtime.session import build_session
-from sitemerge.schema import FACILITY, TABLES
+from sitemerge.schema import CENTRAL, FACILITY, TABLES
 from sitemerge.sources.dumps import load_dumps
 from sitemerge.sources.extracts import Extract
 from sitemerge.sources.jdbc import JdbcDatabase
+from sitemerge.sources.live import LiveDatabases
 from sitemerge.sources.published import PublishedCentral
 from sitemerge.sources.store import NotPublished, Store
 
@@ -70,20 +71,31 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return growth(outcome.sites, outcome.before, outcome.after).orderBy("entity")
 
 
-def _merge_live(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Merge running site databases into the running central database."""
+def _connections(spark: SparkSession, path: str) -> tuple[dict[str, JdbcDatabase], JdbcDatabase]:
+    """The site databases by name, and central, from a JSON file."""
 
     def connect(url: str, properties: dict[str, str] | None = None, **others) -> JdbcDatabase:
-        secrets = {name: os.path.expandvars(value) for name, value in (properties or {}).items()}
-        return JdbcDatabase(spark, url, secrets, **others)
+        expanded = {name: os.path.expandvars(value) for name, value in (properties or {}).items()}
+        return JdbcDatabase(spark, url, expanded, **others)
+
+    connections = json.loads(Path(path).read_text())
+    return {name: connect(**site) for name, site in connections["sites"].items()}, connect(**connections["central"])
 
-    connections = json.loads(Path(options.connections).read_text())
-    sites = {name: connect(**connection) for name, connection in connections["sites"].items()}
-    central = connect(**connections["central"])
+
+def _merge_live(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge running site databases into the running central database."""
+    sites, central = _connections(spark, options.connections)
     outcome = run_live_merge(sites, central, options.work, options.run_id, options.fallback_location)
     return growth(outcome.sites, outcome.before, outcome.after).orderBy("entity")
 
 
+def _validate_live(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Compare running site databases with the running central database."""
+    sites, central = _connections(spark, options.connections)
+    validation = run_validation(LiveDatabases(sites), LiveDatabases({CENTRAL: central}), Store(spark, options.output))
+    return validation.summary.orderBy("table_name", "site")
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Compare the sites of an extract with central and write the graded listing and its summary."""
     extract = Extract(spark, options.input)
@@ -126,14 +138,14 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(argument, help=meaning)
         return added
 
-    extract, output = "the extract folder", "the folder of published versions"
+    extract, output, connections = "the extract folder", "the folder of published versions", "a JSON file of databases"
     merge = command("merge", _merge, input=extract, output=output)
     merge.add_argument("--skip-sites", nargs="+", default=(), help="sites to leave out")
     merge.add_argument("--strict", action="store_true", help="refuse duplicate keys among accounts and order groups")
     merge.add_argument("--reimport-persons", action="store_true", help="add persons again that were merged before")
     merge.add_argument("--run-id", help="a name such as the month; makes retries of a finished merge do nothing")
 
-    live = command("merge-live", _merge_live, connections="a JSON file of connections", work="a shared folder")
+    live = command("merge-live", _merge_live, connections=connections, work="a shared folder")
     live.add_argument("--run-id", required=True, help="a name such as the month; the same name resumes")
     for merging in (merge, live):
         merging.add_argument("--fallback-location", default=DEFAULT_FALLBACK_NAME, help="for rows without a location")
@@ -143,6 +155,8 @@ def _parser() -> argparse.ArgumentParser:
     for choosing in (merge, validate):
         choosing.add_argument("--sites", nargs="+", help="by default all sites")
 
+    command("validate-live", _validate_live, connections=connections, output=output)
+
     load = command("load", _load, dumps="the folder with one site=<name> folder per site", output=output)
     load.add_argument("--table", required=True, choices=DUMPED_TABLES)
 

@@ -25,7 +25,7 @@ from sitemerge.plans.rules import DEFAULT_USER_ID, RULES, Link, Need
 from sitemerge.runtime.scratch import materialize
 from sitemerge.runtime.threads import once, together
 from sitemerge.schema import CENTRAL, TABLE_OF
-from sitemerge.sources.published import id_map_name, stage_table, table_name
+from sitemerge.sources.published import id_map_name, read_table, stage_table, table_name
 from sitemerge.sources.store import Dataset
 
 if TYPE_CHECKING:
@@ -129,15 +129,18 @@ class EntityMerge:
         null on the rows central already had. Only the maps that the columns need are built.
         """
         columns = columns or self.layout.content
-        self._prepare(self.admitted, *self._inputs_for(columns))
-        kept = self.revise(self.merge.central.rows(self.entity, *columns).drop("site"), columns)
-        return union_all([kept, self._added(columns)])
+        added = self._added(columns)
+        return union_all([self.revise(self._old(*columns), columns), added])
+
+    def _old(self, *columns: str) -> DataFrame:
+        return self.merge.central.rows(self.entity, *columns).drop("site")
 
     def _inputs_for(self, columns: Sequence[str]) -> list[Callable[[], object]]:
         inputs = [self._map_for(link) for link in self._late_links(columns)]
         return [*inputs, self.link_decisions] if self._self_links(columns) else inputs
 
     def _added(self, columns: Sequence[str]) -> DataFrame:
+        self._prepare(self.admitted, *self._inputs_for(columns))
         rows = self.revise(self.decide(self.admitted(), columns).withColumnRenamed("target_id", "id"), columns)
         copied = [column for column in columns if column not in rows.columns]
         if copied:
@@ -160,6 +163,13 @@ class EntityMerge:
         links = self._self_links(columns)
         return apply_links(rows, self.link_decisions(), links) if links else rows
 
+    @property
+    def revised_columns(self) -> tuple[str, ...]:
+        """The columns that ``revise`` can change."""
+        return self.rule.self_link_columns
+
+    # The stored table
+
     def as_table(self, merged: DataFrame) -> DataFrame:
         """Merged rows in the layout of their table, followed by the columns that tell their source."""
         fixed = {self.layout.id_column: "id", "site": f"'{CENTRAL}'", "entity": f"'{self.entity}'"}
@@ -169,14 +179,36 @@ class EntityMerge:
 
     @once
     def saved_table(self) -> Dataset:
-        if table_name(self.entity) in self.merge.published:
-            return self.merge.published[table_name(self.entity)]
-        return stage_table(self.merge.staging, self.entity, self.as_table(self.merged()))
+        """Write the merged table or, on top of one that an earlier merge published, the added rows."""
+        name = table_name(self.entity)
+        if name in self.merge.published:
+            return self.merge.published[name]
+        if name not in self.merge.base:
+            return stage_table(self.merge.staging, self.entity, self.as_table(self.merged()))
+        added = stage_table(self.merge.staging, self.entity, self.as_table(self._added(self.layout.content)))
+        return added.after(self._rewrite_if_revised() or self.merge.base[name])
+
+    def _rewrite_if_revised(self) -> Dataset | None:
+        """Write the old rows anew if any of them changes.
+
+        The changes are found on the revised columns alone. They are few as a rule, and then the
+        old rows pass from their files to the new ones without a shuffle.
+        """
+        if not self.revised_columns:
+            return None
+        values = f"struct({', '.join(self.revised_columns)})"
+        revised = self.revise(self._old(*self.revised_columns, f"{values} AS old"), self.revised_columns)
+        changes = materialize(revised.where(f"{values} != old").selectExpr("id", f"{values} AS new"), "changes")
+        if changes.isEmpty():
+            return None
+        new = {column: F.expr(f"if(new IS NULL, {column}, new.{column})") for column in self.revised_columns}
+        rows = self._old(*self.layout.content).join(changes, "id", "left").withColumns(new).drop("new")
+        return stage_table(self.merge.staging.within("revised"), self.entity, self.as_table(rows))
 
     @once
     def table(self) -> DataFrame:
         """The merged table as stored."""
-        return self.merge.read(self.saved_table())
+        return read_table(self.merge.staging.store, self.saved_table())
 
     def _map_for(self, link: Link) -> Callable[[], DataFrame]:
         return self.merge.persons.first_copies if link.first_copy else self.merge[link.parent].id_map

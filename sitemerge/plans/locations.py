@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from sitemerge.operators.frames import union_all
 from sitemerge.runtime.threads import for_each
-from sitemerge.sources.published import stage_table
-from sitemerge.sources.store import Dataset, Staging
+from sitemerge.sources.published import read_table, stage_table
+from sitemerge.sources.store import Dataset, Staging, Store
 
 log = logging.getLogger(__name__)
 
@@ -20,6 +20,9 @@ DEFAULT_FALLBACK_NAME = "Velmora Road Dispensary"
 BACKFILLED_ENTITIES = ("encounter", "visit", "obs", "patient_identifier", "patient_program")
 COUNTED_ENTITIES = ("encounter", "visit", "obs")
 
+# Gives the central table of an entity, as rows or as a stored dataset.
+TableOf = Callable[[str], DataFrame | Dataset]
+
 
 def find_location(facilities: DataFrame, name: str) -> int | None:
     """The lowest id of the facilities with exactly this name, or None."""
@@ -35,15 +38,29 @@ def location_or(fallback: int | None) -> Column:
     return F.coalesce("location_id", F.lit(fallback).cast("bigint"))
 
 
-def stage_backfill(staging: Staging, table_of: Callable[[str], DataFrame], fallback: int | None) -> dict[str, Dataset]:
-    """Write the backfilled entities anew, with the fallback wherever the location is null."""
+def stage_backfill(staging: Staging, table_of: TableOf, fallback: int | None) -> dict[str, Dataset]:
+    """Write the backfilled entities anew, with the fallback wherever the location is null.
+
+    Of a stored table whose earlier rows all have a location, only the last merge's part is written.
+    """
 
     def rewrite(entity: str) -> Dataset:
-        return stage_table(staging, entity, table_of(entity).withColumn("location_id", location_or(fallback)))
+        rows, untouched = table_of(entity), None
+        if isinstance(rows, Dataset):
+            untouched, rows = _split_off_placed(staging.store, rows)
+        return stage_table(staging, entity, rows.withColumn("location_id", location_or(fallback))).after(untouched)
 
     return dict(zip(BACKFILLED_ENTITIES, for_each(staging.store.spark, rewrite, BACKFILLED_ENTITIES)))
 
 
+def _split_off_placed(store: Store, table: Dataset) -> tuple[Dataset | None, DataFrame]:
+    earlier, last = table.split_last()
+    # Parquet keeps null counts, so this reads little more than the footers.
+    if earlier and store.read(earlier).where("location_id IS NULL").isEmpty():
+        return earlier, store.read(last)
+    return None, read_table(store, table)
+
+
 def location_counts(tables: Mapping[str, DataFrame], fallback: int | None) -> DataFrame:
     """How many rows of each counted table have the fallback location, whether or not they had it before."""
     location = F.lit(fallback).cast("bigint")

@@ -28,6 +28,8 @@ class Merge:
         central: Central as it was before this merge.
         staging: Where tables and id maps are written.
         run_time: The time that all id map entries are stamped with; now, if not given.
+        base: If ``central`` is a version of the staging's store, its datasets. Added rows are then
+            appended to them.
         published: Tables and maps that an earlier attempt at this same merge published. They are
             read instead of built again.
         reimport_persons: Add every live site person, even one that central has a copy of.
@@ -40,6 +42,7 @@ class Merge:
         staging: Staging,
         *,
         run_time: datetime | None = None,
+        base: Mapping[str, Dataset] | None = None,
         published: Mapping[str, Dataset] | None = None,
         reimport_persons: bool = False,
     ) -> None:
@@ -48,6 +51,7 @@ class Merge:
         self.central = central
         self.staging = staging
         self.run_time = run_time or datetime.now(UTC)
+        self.base = base or {}
         self.published = published or {}
         self.reimport_persons = reimport_persons
 

@@ -120,9 +120,8 @@ def run_merge(
     version = store.latest()
     record = _begin_or_resume(version, request, run_id)
     site_rows = extract.sites(sites, skip_sites)
-    central = extract.central()
-    if record.base_version:
-        central = PublishedCentral(store.version(record.base_version), given=central)
+    base = store.version(record.base_version)
+    central = PublishedCentral(base, given=extract.central()) if base.number else extract.central()
     if strict:
         require_no_violations(site_rows, central)
 
@@ -131,6 +130,7 @@ def run_merge(
         central,
         store.staging(),
         run_time=datetime.fromisoformat(record.started),
+        base=base.datasets,
         published=_published_so_far(version, record),
         reimport_persons=reimport_persons,
     )
@@ -142,7 +142,7 @@ def run_merge(
             raise MergeStopped(f"stopped in section {section.name} after writing {stop_after}")
         if section is LOCATIONS:
             fallback = find_location(extract.facilities(), fallback_location)
-            return prepare_locations(store.staging(), lambda entity: merge[entity].table(), fallback)
+            return prepare_locations(merge.staging.within("placed"), lambda name: merge[name].saved_table(), fallback)
         return prepare_section(merge, section)
 
     attempt = max(record.sections.values(), default=0) + 1

@@ -22,6 +22,8 @@ CARRIED_GRANTS = "tracking/user_role"
 class UserMerge(EntityMerge):
     """Only accounts that qualify for the merge are mapped, and their roles follow them."""
 
+    revised_columns = ("roles",)
+
     def map_entries(self) -> DataFrame:
         by_uuid = map_by_uuid(self.candidates().select(*SOURCE_KEY, "uuid").distinct(), self._uuid_holders())
         without_uuid = self.admitted().where("uuid IS NULL").select(*SOURCE_KEY, "target_id", "uuid")
@@ -61,6 +63,8 @@ class UserMerge(EntityMerge):
 class OrderMerge(EntityMerge):
     """Prescription details go through the order map, so they also reach old orders that lack them."""
 
+    revised_columns = ("previous_order_id", "drug_order")
+
     def offered_details(self) -> DataFrame:
         """For each merged ``id``, the first site order that maps to it and has details."""
         offers = self.merge.sites.delivered(self.entity, "drug_order AS offered").where("offered IS NOT NULL")

@@ -11,7 +11,10 @@ from sitemerge.operators.frames import union_all
 from sitemerge.operators.layout import align
 from sitemerge.schema import TABLE_OF
 from sitemerge.sources.database import Database
-from sitemerge.sources.store import Dataset, Staging, Version
+from sitemerge.sources.store import Dataset, Staging, Store, Version
+
+# What a merged table says about an added row, besides its declared columns.
+SOURCE_COLUMNS = ("source_site", "source_id", "uuid_action")
 
 ID_MAP_COLUMNS = ("site", "source_id", "target_id", "source_uuid", "merge_status", "merged_at")
 
@@ -35,6 +38,13 @@ def stage_table(staging: Staging, entity: str, rows: DataFrame) -> Dataset:
     return staging.write(table_name(entity), rows, key=[TABLE_OF[entity].id_column])
 
 
+def read_table(store: Store, table: Dataset) -> DataFrame:
+    """A merged table in which only the rows that its latest merge added name their source."""
+    earlier, last = table.split_last()
+    older = [store.read(earlier).drop(*SOURCE_COLUMNS)] if earlier else []
+    return union_all([store.read(last), *older])
+
+
 class PublishedCentral(Database):
     """Central as of one published version.
 
@@ -62,7 +72,7 @@ class PublishedCentral(Database):
     def merged(self, columns: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
         """Some columns of several entities, with the site row that the latest merge added a row from."""
         return {
-            entity: self.version.read(table_name(entity)).selectExpr(
+            entity: read_table(self.version.store, self.version.dataset(table_name(entity))).selectExpr(
                 f"{TABLE_OF[entity].id_column} AS id", *names, "source_site", "source_id"
             )
             for entity, names in columns.items()

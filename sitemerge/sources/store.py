@@ -45,6 +45,11 @@ class Dataset:
         """These rows appended to those of an earlier dataset, which is not rewritten."""
         return replace(self, folders=[*earlier.folders, *self.folders]) if earlier else self
 
+    def split_last(self) -> tuple[Dataset | None, Dataset]:
+        """Undo the last ``after``: the earlier rows, if there are any, and those appended to them."""
+        *earlier, last = self.folders
+        return replace(self, folders=earlier) if earlier else None, replace(self, folders=[last])
+
 
 @dataclass(frozen=True)
 class Release:
@@ -65,10 +70,13 @@ class Version:
     datasets: Mapping[str, Dataset] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
 
-    def read(self, name: str) -> DataFrame:
+    def dataset(self, name: str) -> Dataset:
         if name not in self.datasets:
             raise NotPublished(f"version {self.number} of {self.store.root} has no {name}")
-        return self.store.read(self.datasets[name])
+        return self.datasets[name]
+
+    def read(self, name: str) -> DataFrame:
+        return self.store.read(self.dataset(name))
 
 
 class Store:
@@ -128,6 +136,10 @@ class Staging:
     store: Store
     folder: str
 
+    def within(self, part: str) -> Staging:
+        """A subfolder, for when an attempt writes two datasets of one name."""
+        return replace(self, folder=f"{self.folder}/{part}")
+
     def write(self, name: str, rows: DataFrame, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Dataset:
         folder = f"{self.folder}/{name}"
         rows.write.parquet(f"{self.store.root}/{folder}", partitionBy=list(partition_by) or None)

@@ -42,7 +42,7 @@ class StreamTable:
         """Stage the table as of ``version`` with ``rows`` added to it, or upserted if it has a key."""
         store, earlier = staging.store, version.datasets.get(self.name)
         if earlier and len(earlier.folders) >= MAX_FOLDERS:
-            earlier = self._write(self.read(version), version.number, store.staging())
+            earlier = self._write(self.read(version), version.number, staging.within("compacted"))
         new = self.replace(rows, version, staging)
         whole = new.after(earlier)
         return Addition(whole, self._rows(store, new), self._rows(store, whole))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from sitemerge.plans.locations import stage_backfill
 from sitemerge.plans.rejects import rejected_rows
 from sitemerge.queries import entities, repairs, runs, sections
 from sitemerge.queries.workspace import trial_merge
@@ -138,6 +139,17 @@ def test_without_the_fallback_facility_no_location_changes(spark, tmp_path):
     )
 
 
+def test_rows_that_an_earlier_merge_left_without_a_location_get_one_later(spark, store):
+    staging = store.staging()
+
+    def part(name, visit_id):
+        rows = spark.sql(f"SELECT {visit_id}L AS visit_id, bigint(NULL) AS location_id, 9L AS source_id")
+        return staging.write(name, rows)
+
+    stored = part("this month", 2).after(part("last month", 1))
+    assert_rows(store.read(stage_backfill(staging, lambda _: stored, 4)["visit"]), [(1, 4, None), (2, 4, 9)])
+
+
 def test_the_summary_rate_covers_only_the_patients_that_differ(spark, tmp_path):
     folder = write_extract(
         tmp_path,

@@ -163,6 +163,12 @@ def test_sites_merged_in_turn_build_on_each_other(spark, tangled_extract, tmp_pa
     maps = [duckdb_over(folder).execute(expected_sql("save_id_maps")).fetchall() for folder in (first, second)]
     assert_rows(id_maps_of_all_runs(store.latest()).drop("run_id", "merged_at"), maps[0] + maps[1])
 
+    after_first, after_second = store.version(len(SECTIONS)), store.latest()
+    assert_is_merge_of(PublishedCentral(after_second), second)
+    assert_matches_sql(after_second.read("reports/persons"), expected_sql("person_section"), second)
+    for name in ("tables/person", "tables/encounter"):
+        assert after_second.dataset(name).folders[:-1] == after_first.dataset(name).folders
+
 
 def test_the_links_of_the_published_database_are_checked(spark, tangled_extract, tmp_path):
     only_central = derive_extract(tmp_path / "central", tangled_extract, "false", merged_from=tangled_extract)

@@ -22,9 +22,13 @@ from sitemerge.runtime.threads import together
 from sitemerge.sources.database import Database
 
 HELD_OUT = "right(number, 1) IN ('0', '1', '2')"
-MATCH_SCORE = 0.5
 PENALTY = 0.003
 
+# Mistaking two people for one is the worse error. A match needs the lowest of these scores at which
+# the training pairs reach the wanted precision, or else the highest.
+MATCH_SCORES = (0.5, 0.6, 0.7, 0.8, 0.9)
+WANTED_PRECISION = 0.94
+
 # Examples that are beyond doubt, so that a sound model exists even where labels are few or all
 # alike: records that agree in everything, strangers who share one name, and a placeholder profile
 # that fifty persons of either site have. What is not listed is 0.
@@ -40,31 +44,47 @@ CERTAIN_EXAMPLES = (
 
 def learn_matches(sites: Database) -> Learned:
     """Learn from the numbered persons and list all pairs of persons judged to be one individual."""
-    numbers = national_numbers(sites).groupBy(F.col("patient_id").alias("person"), "site")
-    numbers = numbers.agg(F.min_by("number", "id").alias("number")).withColumnRenamed("person", "id")
-    persons = person_profiles(sites).join(numbers, ["id", "site"], "left")
-    persons = materialize(persons.select("site", "id", "number", F.struct(*PROFILE).alias("profile")), "profiles")
+    persons = _numbered_profiles(sites)
+    known_number = F.expr(f"if({HELD_OUT}, NULL, number)")
     records = persons.groupBy("site", "profile").agg(
         F.min("id").alias("id"),
         F.count("*").alias("persons"),
-        F.expr(f"min(if({HELD_OUT}, NULL, number)) AS number"),
+        F.min(known_number).alias("number"),
+        (F.min(known_number) == F.max(known_number)).alias("is_one_individual"),
     )
     records = materialize(records, "records")
 
     identities = ("a.site AS site_a", "a.id AS record_a", "b.site AS site_b", "b.id AS record_b")
-    pairs = candidate_pairs(records.select("site", "id", "persons", "number", "profile.*"))
-    pairs = materialize(compare_pairs(pairs, *identities, "double(a.number = b.number) AS label"), "pairs")
+    label = "double(a.number = b.number) * double(a.is_one_individual AND b.is_one_individual) AS label"
+    pairs = candidate_pairs(records.select("*", "profile.*").drop("profile"))
+    pairs = materialize(compare_pairs(pairs, *identities, label), "pairs")
     examples = pairs.where("label IS NOT NULL").select("label", *COMPARISONS)
     certain = [{column: float(example.get(column, 0)) for column in examples.columns} for example in CERTAIN_EXAMPLES]
     encoder = VectorAssembler(inputCols=list(COMPARISONS), outputCol="features")
     model = fit_classifier(examples, certain, encoder, PENALTY)
 
-    matches = with_probability(pairs, model, "score").where(F.col("score") >= MATCH_SCORE)
-    matches = materialize(_as_persons(matches, persons, records), "matches")
+    judged = with_probability(pairs, model, "score")
+    needed = _match_score(judged.where("label IS NOT NULL"))
+    model.stages[-1].setThreshold(needed)
+    matches = materialize(_as_persons(judged.where(F.col("score") > needed), persons, records), "matches")
     scored = matches.select("site_a", "person_a", "site_b", "person_b", "score")
     return Learned(model, scored, _evaluate(matches, persons))
 
 
+def _numbered_profiles(sites: Database) -> DataFrame:
+    """Each live person's ``profile`` and its first national ``number``, if it has one."""
+    numbers = national_numbers(sites).groupBy(F.col("patient_id").alias("person"), "site")
+    numbers = numbers.agg(F.min_by("number", "id").alias("number")).withColumnRenamed("person", "id")
+    persons = person_profiles(sites).join(numbers, ["id", "site"], "left")
+    return materialize(persons.select("site", "id", "number", F.struct(*PROFILE).alias("profile")), "profiles")
+
+
+def _match_score(examples: DataFrame) -> float:
+    precisions = examples.agg(*(F.avg(F.when(F.col("score") > cut, F.col("label"))) for cut in MATCH_SCORES)).first()
+    enough = (cut for cut, share in zip(MATCH_SCORES, precisions) if share is None or share >= WANTED_PRECISION)
+    return next(enough, MATCH_SCORES[-1])
+
+
 def _as_persons(matches: DataFrame, persons: DataFrame, records: DataFrame) -> DataFrame:
     """Matched records as the pairs of persons they stand for, with the numbers of those who are held out."""
     members = lookup(persons, records.selectExpr("site", "profile", "id AS record"), ["site", "profile"], "inner")

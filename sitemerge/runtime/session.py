@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+_EXACT_HOT_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,7 +19,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 partitions Spark reports average block sizes, which would hide a hot partition.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    _EXACT_HOT_BLOCKS: "5",
     # Where every partition of an id map proves this small, join by hashing it instead of sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The 25 entities share plan shapes, so compiled stages are worth keeping.
@@ -30,3 +35,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def warn_if_hot_keys_stay_whole(spark: SparkSession) -> None:
+    """Say so if a session that was built elsewhere would leave all rows of one key in one join task."""
+    needed = ["spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"]
+    lacking = [name for name in needed if spark.conf.get(name).lower() != "true"]
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) > 2000 and not spark.conf.get(_EXACT_HOT_BLOCKS, None):
+        lacking.append(_EXACT_HOT_BLOCKS)
+    for name in lacking:
+        log.warning("very large charts will not be split among tasks; set %s=%s", name, SETTINGS[name])

@@ -77,7 +77,9 @@ def test_persons_are_matched_within_a_crowd_of_namesakes(spark, tmp_path):
     assert_rows(models.learn_person_matches(spark, folder).drop("score"), [("a", n, "b", n) for n in range(300)])
 
 
-def test_placeholder_registrations_are_not_all_matched_with_each_other(spark, tmp_path):
+@pytest.mark.parametrize("numbered", [False, True])
+def test_placeholder_registrations_are_not_all_matched_with_each_other(spark, tmp_path, numbered):
+    # All persons and their numbers are made up.
     people = [(site, number) for site in "ab" for number in range(500)]
     folder = write_extract(
         tmp_path,
@@ -86,6 +88,10 @@ def test_placeholder_registrations_are_not_all_matched_with_each_other(spark, tm
             row(site, n, person_id=n, given_name="Unknown" if n else "Amara", family_name="Unknown" if n else "Okoth")
             for site, n in people
         ],
+        patient_identifier=[
+            row(site, n, patient_id=n, voided=0, identifier_type=1, identifier=f"NR{n:010d}" if numbered else None)
+            for site, n in people
+        ],
     )
     assert_rows(models.learn_person_matches(spark, folder).drop("score"), [("a", 0, "b", 0)])
 

@@ -5,7 +5,9 @@ import time
 import pytest
 
 from sitemerge.runtime.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from sitemerge.runtime.session import warn_if_hot_keys_stay_whole
 from sitemerge.runtime.threads import for_each, once, working_ahead
+from tests.support import settings
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -21,6 +23,14 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
         shared_folder(spark)
 
 
+def test_a_session_that_cannot_split_hot_keys_is_pointed_out(spark, caplog):
+    warn_if_hot_keys_stay_whole(spark)
+    assert not caplog.text
+    with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": False}):
+        warn_if_hot_keys_stay_whole(spark)
+    assert "set spark.sql.adaptive.skewJoin.enabled=true" in caplog.text
+
+
 class Step:
     def __init__(self, fails: bool) -> None:
         self.fails, self.calls = fails, 0

@@ -16,7 +16,7 @@ from sitemerge.operators.keys import DuplicateKeyError
 from sitemerge.plans.census import growth
 from sitemerge.plans.live import CentralMovedOn, run_live_merge
 from sitemerge.plans.locations import DEFAULT_FALLBACK_NAME
-from sitemerge.plans.monthly import UnfinishedMerge, run_merge
+from sitemerge.plans.monthly import SECTIONS_AT_ONCE, ConflictingMerge, run_merge
 from sitemerge.plans.validation import run_validation
 from sitemerge.queries import audits, entities, models, repairs, reports, runs, sections, streams
 from sitemerge.runtime.session import build_session
@@ -51,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.command(build_session(options.master), options).show(ROWS_SHOWN, truncate=60)
-    except (CentralMovedOn, DuplicateKeyError, NotPublished, UnfinishedMerge) as refusal:
+    except (CentralMovedOn, ConflictingMerge, DuplicateKeyError, NotPublished) as refusal:
         parser.exit(1, f"sitemerge: {refusal}\n")
 
 
@@ -67,6 +67,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         strict=options.strict,
         reimport_persons=options.reimport_persons,
         run_id=options.run_id,
+        sections_at_once=options.sections_at_once,
     )
     return growth(outcome.sites, outcome.before, outcome.after).orderBy("entity")
 
@@ -144,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--strict", action="store_true", help="refuse duplicate keys among accounts and order groups")
     merge.add_argument("--reimport-persons", action="store_true", help="add persons again that were merged before")
     merge.add_argument("--run-id", help="a name such as the month; makes retries of a finished merge do nothing")
+    merge.add_argument("--sections-at-once", type=int, default=SECTIONS_AT_ONCE, help="fewer lose less work in a stop")
 
     live = command("merge-live", _merge_live, connections=connections, work="a shared folder")
     live.add_argument("--run-id", required=True, help="a name such as the month; the same name resumes")

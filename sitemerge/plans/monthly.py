@@ -25,13 +25,15 @@ from sitemerge.sources.store import Dataset, Release, Store, Version
 
 log = logging.getLogger(__name__)
 
+SECTIONS_AT_ONCE = len(SECTIONS)
+
 
 class MergeStopped(RuntimeError):
     """The merge reached the point where it was asked to stop."""
 
 
-class UnfinishedMerge(RuntimeError):
-    """The output holds a half-published merge with other input or options."""
+class ConflictingMerge(RuntimeError):
+    """The output holds a merge, unfinished or of the same name, that has other input or options."""
 
 
 @dataclass(frozen=True)
@@ -90,6 +92,7 @@ def run_merge(
     strict: bool = False,
     reimport_persons: bool = False,
     run_id: str | None = None,
+    sections_at_once: int = SECTIONS_AT_ONCE,
     stop_after: str | None = None,
 ) -> MergeOutcome:
     """Merge the sites of an extract into central and publish the result under ``output_folder``.
@@ -107,6 +110,7 @@ def run_merge(
         reimport_persons: Add every live site person, even one that central has a copy of.
         run_id: A name such as the month. Calling again with the name of the merge that finished
             last does nothing, so a scheduler can retry safely.
+        sections_at_once: More keep a large cluster busier; with fewer, a stop loses less work.
         stop_after: For restart drills: write this entity's table, then raise MergeStopped without
             publishing its section.
     """
@@ -149,7 +153,7 @@ def run_merge(
 
     attempt = max(record.sections.values(), default=0) + 1
     pending = _up_to(record.pending, stop_after)
-    with working_ahead(spark, prepare, pending) as releases:
+    with working_ahead(spark, prepare, pending, sections_at_once) as releases:
         for section, release in zip(pending, releases):
             record = replace(record, sections={**record.sections, section.name: attempt})
             version = store.publish(release, version, {"merge": asdict(record)})
@@ -175,7 +179,7 @@ def _begin_or_resume(latest: Version, request: Mapping[str, object], run_id: str
     last = RunRecord.of(latest)
     if last and (last.pending or last.run_id == run_id):
         if last.request != request or run_id not in (None, last.run_id):
-            raise UnfinishedMerge(f"merge {last.run_id} was started with {last.request}; run it with these")
+            raise ConflictingMerge(f"merge {last.run_id} was started with {last.request}; run it with these")
         return last
     return RunRecord(run_id or uuid.uuid4().hex, datetime.now(UTC).isoformat(), request, latest.number)
 

@@ -30,9 +30,9 @@ def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Itera
 
 @contextmanager
 def working_ahead(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_AT_ONCE
 ) -> Iterator[Iterator[Result]]:
-    """Start ``action`` on all items, and give their results one by one in the items' order.
+    """Run ``action`` on up to ``at_once`` items at a time, and give their results one by one in the items' order.
 
     A failure is raised in its turn. Leaving the block early cancels the Spark jobs that still run.
     """
@@ -42,7 +42,7 @@ def working_ahead(
         context.addJobTag(tag)
         return action(item)
 
-    with ThreadPoolExecutor(MAX_AT_ONCE) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(tagged), item) for item in items]
         try:
             yield (future.result() for future in futures)

@@ -9,7 +9,7 @@ import pytest
 from sitemerge.analytics.consolidated import patient_summaries
 from sitemerge.operators.keys import DuplicateKeyError
 from sitemerge.plans.locations import BACKFILLED_ENTITIES, DEFAULT_FALLBACK_NAME
-from sitemerge.plans.monthly import MergeStopped, UnfinishedMerge, id_maps_of_all_runs, run_merge
+from sitemerge.plans.monthly import ConflictingMerge, MergeStopped, id_maps_of_all_runs, run_merge
 from sitemerge.plans.sections import SECTIONS
 from sitemerge.queries import runs
 from sitemerge.queries.expected import expected_sql, over_merged_database
@@ -125,7 +125,7 @@ def test_a_stopped_merge_is_invisible_and_resumes_to_the_same_result(spark, tang
         stopped.read("tables/encounter")
     assert_rows(PublishedCentral(stopped, given).full_rows("encounter"), given.full_rows("encounter"))
 
-    with pytest.raises(UnfinishedMerge):
+    with pytest.raises(ConflictingMerge):
         run_merge(spark, tangled_extract, store.root, sites=["site_01"])
 
     caplog.clear()

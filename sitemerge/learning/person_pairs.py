@@ -18,6 +18,9 @@ from sitemerge.runtime.scratch import materialize
 # Agreeing on something that more records than this share says too little to pair them on it.
 DISTINCTIVE = 40
 
+# Texts more edits apart than this are unrelated. With a bound, comparing them takes linear time.
+UNRELATED_BEYOND = 16
+
 _FULL_NAME = ("least(name.given, name.family)", "greatest(name.given, name.family)")
 
 # What two records can agree on, from coarse to fine. Records in a crowd under a coarse key are told
@@ -47,8 +50,15 @@ COINCIDENCES = (
 )
 
 
+def _within(edits: int, left: str, right: str) -> str:
+    return f"levenshtein({left}, {right}, {edits}) >= 0"
+
+
 def _likeness(left: str, right: str) -> str:
-    return f"coalesce(1 - levenshtein({left}, {right}) / greatest(length({left}), length({right})), 0.5)"
+    """From 0 for unrelated texts to 1 for equal ones, and a half if one is unknown."""
+    edits = f"nullif(levenshtein({left}, {right}, {UNRELATED_BEYOND}), -1)"
+    known = f"coalesce(1 - {edits} / greatest(length({left}), length({right})), 0)"
+    return f"if({left} IS NULL OR {right} IS NULL, 0.5, {known})"
 
 
 def _best(variants: str, measure: str) -> str:
@@ -71,7 +81,7 @@ COMPARISONS = {
     "further_name_part": _both_names("least"),
     "same_name_but_for_slips": _both_names("least") + " >= 0.7",
     "same_middle_name": _best("names", "x.middle = y.middle"),
-    "other_middle_name": "NOT " + _best("names", "levenshtein(x.middle, y.middle) <= 2"),
+    "other_middle_name": "NOT " + _best("names", _within(2, "x.middle", "y.middle")),
     "other_gender": "a.gender != b.gender",
     "same_birthdate": f"a.birthdate = b.birthdate AND NOT {_ESTIMATED}",
     "same_estimated_year": f"year(a.birthdate) = year(b.birthdate) AND {_ESTIMATED}",
@@ -80,7 +90,7 @@ COMPARISONS = {
         OR abs(datediff(a.birthdate, b.birthdate)) <= 31)""",
     "unknown_birthdate": "a.birthdate IS NULL OR b.birthdate IS NULL",
     "years_apart": "log1p(abs(year(a.birthdate) - year(b.birthdate)))",
-    "same_street": _best("addresses", "levenshtein(x.street, y.street) <= 1"),
+    "same_street": _best("addresses", _within(1, "x.street", "y.street")),
     "same_village": _best("addresses", "x.village = y.village"),
     "same_postcode": _best("addresses", "x.postcode = y.postcode"),
     "unknown_address": "a.addresses IS NULL OR b.addresses IS NULL",

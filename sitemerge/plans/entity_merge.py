@@ -1,6 +1,6 @@
 """The merge of one entity, for all sites at once.
 
-    screened -> admitted -> id_map -> merged
+    screened -> candidates -> newcomers -> admitted -> id_map -> merged -> table
 
 Every decision is taken on key columns only: ids, links and the uuid. The remaining columns, with
 their free text and payloads, are shuffled a single time, when the decisions are joined back.

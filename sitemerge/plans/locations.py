@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitemerge.operators.frames import union_all
-from sitemerge.runtime.threads import for_each
 from sitemerge.sources.published import read_table, stage_table
-from sitemerge.sources.store import Dataset, Staging, Store
+from sitemerge.sources.store import Dataset, Staging
 
 log = logging.getLogger(__name__)
 
@@ -20,9 +19,6 @@ DEFAULT_FALLBACK_NAME = "Velmora Road Dispensary"
 BACKFILLED_ENTITIES = ("encounter", "visit", "obs", "patient_identifier", "patient_program")
 COUNTED_ENTITIES = ("encounter", "visit", "obs")
 
-# Gives the central table of an entity, as rows or as a stored dataset.
-TableOf = Callable[[str], DataFrame | Dataset]
-
 
 def find_location(facilities: DataFrame, name: str) -> int | None:
     """The lowest id of the facilities with exactly this name, or None."""
@@ -38,27 +34,18 @@ def location_or(fallback: int | None) -> Column:
     return F.coalesce("location_id", F.lit(fallback).cast("bigint"))
 
 
-def stage_backfill(staging: Staging, table_of: TableOf, fallback: int | None) -> dict[str, Dataset]:
-    """Write the backfilled entities anew, with the fallback wherever the location is null.
-
-    Of a stored table whose earlier rows all have a location, only the last merge's part is written.
-    """
-
-    def rewrite(entity: str) -> Dataset:
-        rows, untouched = table_of(entity), None
-        if isinstance(rows, Dataset):
-            untouched, rows = _split_off_placed(staging.store, rows)
-        return stage_table(staging, entity, rows.withColumn("location_id", location_or(fallback))).after(untouched)
-
-    return dict(zip(BACKFILLED_ENTITIES, for_each(staging.store.spark, rewrite, BACKFILLED_ENTITIES)))
+def stage_backfilled(staging: Staging, entity: str, table: DataFrame, fallback: int | None) -> Dataset:
+    """Write an entity's central table with the fallback wherever the location is null."""
+    return stage_table(staging, entity, table.withColumn("location_id", location_or(fallback)))
 
 
-def _split_off_placed(store: Store, table: Dataset) -> tuple[Dataset | None, DataFrame]:
-    earlier, last = table.split_last()
+def backfill_stored(staging: Staging, entity: str, table: Dataset, fallback: int | None) -> Dataset:
+    """The same for a stored table. If its earlier rows all have a location, only the last part is written."""
+    store, (earlier, last) = staging.store, table.split_last()
     # Parquet keeps null counts, so this reads little more than the footers.
     if earlier and store.read(earlier).where("location_id IS NULL").isEmpty():
-        return earlier, store.read(last)
-    return None, read_table(store, table)
+        return stage_backfilled(staging, entity, store.read(last), fallback).after(earlier)
+    return stage_backfilled(staging, entity, read_table(store, table), fallback)
 
 
 def location_counts(tables: Mapping[str, DataFrame], fallback: int | None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemerge.operators.frames import union_all
-from sitemerge.plans.locations import DEFAULT_FALLBACK_NAME, find_location
+from sitemerge.plans.locations import DEFAULT_FALLBACK_NAME, backfill_stored, find_location
 from sitemerge.plans.merge import Merge
 from sitemerge.plans.sections import LOCATIONS, SECTIONS, Section, prepare_locations, prepare_section
 from sitemerge.plans.strict import require_no_violations
@@ -147,8 +147,7 @@ def run_merge(
             merge.stage(stop_after)
             raise MergeStopped(f"stopped in section {section.name} after writing {stop_after}")
         if section is LOCATIONS:
-            fallback = find_location(extract.facilities(), fallback_location)
-            return prepare_locations(merge.staging.within("placed"), lambda name: merge[name].saved_table(), fallback)
+            return _backfill(merge, find_location(extract.facilities(), fallback_location))
         return prepare_section(merge, section)
 
     attempt = max(record.sections.values(), default=0) + 1
@@ -175,6 +174,15 @@ def id_maps_of_all_runs(version: Version) -> DataFrame:
     return union_all(maps)
 
 
+def _backfill(merge: Merge, fallback: int | None) -> Release:
+    staging = merge.staging.within("placed")
+
+    def backfill(entity: str) -> Dataset:
+        return backfill_stored(staging, entity, merge[entity].saved_table(), fallback)
+
+    return prepare_locations(staging, backfill, fallback)
+
+
 def _begin_or_resume(latest: Version, request: Mapping[str, object], run_id: str | None) -> RunRecord:
     last = RunRecord.of(latest)
     if last and (last.pending or last.run_id == run_id):

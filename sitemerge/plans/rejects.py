@@ -32,10 +32,8 @@ def rejected_rows(part: EntityMerge) -> DataFrame:
         place = f"coalesce('uuid ' || uuid, {place})"
     winners = part.newcomers().selectExpr(f"{place} AS place", "struct(site, source_id) AS winner")
     rows, checks = part.screened()
-    checks = [
-        *checks, ("already_central", "winner IS NOT NULL"), ("duplicate_uuid", "winner = struct(site, source_id)")
-    ]
-    first_failed = ", ".join(f"if({passes}, NULL, '{reason}')" for reason, passes in checks)
+    contest = [("already_central", "winner IS NOT NULL"), ("duplicate_uuid", "winner = struct(site, source_id)")]
+    first_failed = ", ".join(f"if({passes}, NULL, '{reason}')" for reason, passes in (*checks, *contest))
     judged = lookup(rows, winners, {place: "place"}).selectExpr(*SOURCE_KEY, f"coalesce({first_failed}) AS reason")
     return drop_repeats(judged.where("reason IS NOT NULL"), ["source_id", "site"])
 

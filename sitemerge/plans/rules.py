@@ -47,7 +47,8 @@ class Link:
 
 @dataclass(frozen=True)
 class Rule:
-    """
+    """How the site rows of one entity get into central.
+
     Attributes:
         links: Links to other entities.
         self_links: Groups of links within the entity; one site row decides a whole group.

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from sitemerge.plans import verification
-from sitemerge.plans.locations import TableOf, location_counts, stage_backfill
+from sitemerge.plans.locations import BACKFILLED_ENTITIES, location_counts
 from sitemerge.plans.merge import Merge
 from sitemerge.runtime.threads import for_each, together
 from sitemerge.sources.published import report_name
@@ -68,9 +68,9 @@ def prepare_section(merge: Merge, section: Section) -> Release:
     return _report_and_check(merge.staging, datasets, {name: report(merge) for name, report in section.reports.items()})
 
 
-def prepare_locations(staging: Staging, table_of: TableOf, fallback: int | None) -> Release:
-    """Backfill the tables that ``table_of`` gives by entity, write the report and check what was written."""
-    staged = stage_backfill(staging, table_of, fallback)
+def prepare_locations(staging: Staging, backfill: Callable[[str], Dataset], fallback: int | None) -> Release:
+    """Stage the result of ``backfill`` for each entity that needs a location, write the report and check it all."""
+    staged = dict(zip(BACKFILLED_ENTITIES, for_each(staging.store.spark, backfill, BACKFILLED_ENTITIES)))
     counts = location_counts({entity: staging.store.read(dataset) for entity, dataset in staged.items()}, fallback)
     return _report_and_check(staging, list(staged.values()), {LOCATIONS.name: counts})
 

@@ -21,6 +21,7 @@ from sitemerge.queries.workspace import new_merge
 from sitemerge.runtime.threads import for_each
 from sitemerge.schema import GRANTED_ROLES
 from sitemerge.sources.published import PublishedCentral
+from sitemerge.sources.store import Dataset
 
 _UUID_REPLACED = f"coalesce(uuid_action != '{KEPT}', false) AS uuid_replaced"
 
@@ -54,7 +55,10 @@ def merge_persons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reimport_persons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add every live site person afresh. One row per map entry, with the copy it pointed to before."""
+    """Add every live site person afresh and upsert the person map, so that the newest copy wins.
+
+    One row per map entry, with the copy it pointed to before.
+    """
     persons = _publish(spark, data_dir, "person", reimport_persons=True).persons
     earlier = copies_by_origin(persons.table().where("source_id IS NULL").withColumnRenamed("person_id", "id"))
     return (
@@ -236,7 +240,7 @@ def relink_self_references(spark: SparkSession, data_dir: str) -> DataFrame:
     merge = new_merge(spark, data_dir, "self-links")
     parts = [merge[entity] for entity, rule in RULES.items() if rule.self_links]
 
-    def write_links(part: EntityMerge):
+    def write_links(part: EntityMerge) -> Dataset:
         links = part.merged(*part.rule.self_link_columns).withColumnRenamed("id", part.layout.id_column)
         return merge.staging.write(f"self_links/{part.entity}", links, key=[part.layout.id_column])
 

@@ -10,11 +10,13 @@ from sitemerge.plans.locations import (
     DEFAULT_FALLBACK_NAME,
     find_location,
     location_or,
-    stage_backfill,
+    stage_backfilled,
 )
 from sitemerge.queries.workspace import new_merge, output_store, trial_merge
+from sitemerge.runtime.threads import for_each
 from sitemerge.sources.extracts import Extract
 from sitemerge.sources.published import stage_table
+from sitemerge.sources.store import Dataset
 
 # The columns of a visit that a site may change after it was merged.
 EDITABLE_VISIT_COLUMNS = ("visit_type_id", "date_started", "date_stopped", "voided", "date_changed", "date_voided")
@@ -25,7 +27,11 @@ def backfill_locations(spark: SparkSession, data_dir: str, fallback_name: str =
     extract = Extract(spark, data_dir)
     central, staging = extract.central(), output_store(spark, "backfill").staging()
     fallback = find_location(extract.facilities(), fallback_name)
-    staging.publish(stage_backfill(staging, central.full_rows, fallback).values())
+
+    def backfill(entity: str) -> Dataset:
+        return stage_backfilled(staging, entity, central.full_rows(entity), fallback)
+
+    staging.publish(for_each(spark, backfill, BACKFILLED_ENTITIES))
     lacking = central.delivered_together(BACKFILLED_ENTITIES, "location_id").where("location_id IS NULL")
     changed = central.without_repeats(lacking).withColumn("location_id", location_or(fallback))
     return changed.where("location_id IS NOT NULL").selectExpr("entity", "id AS row_id", "location_id")

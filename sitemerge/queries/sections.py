@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitemerge.plans.locations import DEFAULT_FALLBACK_NAME, find_location
+from sitemerge.plans.locations import DEFAULT_FALLBACK_NAME, find_location, stage_backfilled
 from sitemerge.plans.sections import LOCATIONS, SECTIONS, prepare_locations, prepare_section
 from sitemerge.queries.workspace import new_merge
 from sitemerge.sources.extracts import Extract
 from sitemerge.sources.published import report_name
-from sitemerge.sources.store import Release, Store
+from sitemerge.sources.store import Dataset, Release, Store
 
 
 def _publish(store: Store, release: Release, section: str) -> DataFrame:
@@ -75,5 +75,8 @@ def location_section(spark: SparkSession, data_dir: str, fallback_name: str = DE
     """Merge the five entities that must have a location, backfill it, and count the rows with the fallback."""
     merge = new_merge(spark, data_dir, LOCATIONS.name)
     fallback = find_location(Extract(spark, data_dir).facilities(), fallback_name)
-    release = prepare_locations(merge.staging, lambda entity: merge[entity].as_table(merge[entity].merged()), fallback)
-    return _publish(merge.staging.store, release, LOCATIONS.name)
+
+    def backfill(entity: str) -> Dataset:
+        return stage_backfilled(merge.staging, entity, merge[entity].as_table(merge[entity].merged()), fallback)
+
+    return _publish(merge.staging.store, prepare_locations(merge.staging, backfill, fallback), LOCATIONS.name)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sitemerge.plans.locations import stage_backfill
+from sitemerge.plans.locations import backfill_stored
 from sitemerge.plans.rejects import rejected_rows
 from sitemerge.queries import entities, repairs, runs, sections
 from sitemerge.queries.workspace import trial_merge
@@ -147,7 +147,7 @@ def test_rows_that_an_earlier_merge_left_without_a_location_get_one_later(spark,
         return staging.write(name, rows)
 
     stored = part("this month", 2).after(part("last month", 1))
-    assert_rows(store.read(stage_backfill(staging, lambda _: stored, 4)["visit"]), [(1, 4, None), (2, 4, 9)])
+    assert_rows(store.read(backfill_stored(staging, "visit", stored, 4)), [(1, 4, None), (2, 4, 9)])
 
 
 def test_the_summary_rate_covers_only_the_patients_that_differ(spark, tmp_path):

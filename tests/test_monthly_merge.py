@@ -5,6 +5,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from sitemerge.analytics.consolidated import patient_summaries
 from sitemerge.operators.keys import DuplicateKeyError
@@ -13,6 +14,7 @@ from sitemerge.plans.monthly import ConflictingMerge, MergeStopped, id_maps_of_a
 from sitemerge.plans.sections import SECTIONS
 from sitemerge.queries import runs
 from sitemerge.queries.expected import expected_sql, over_merged_database
+from sitemerge.runtime.threads import for_each
 from sitemerge.schema import ENTITIES, GRANTED_ROLES, TABLE_OF, TABLES
 from sitemerge.sources.extracts import Extract
 from sitemerge.sources.published import PublishedCentral
@@ -47,13 +49,13 @@ def final_table_sql(entity: str) -> str:
 
 
 def assert_is_merge_of(central: PublishedCentral, folder: str) -> None:
-    for entity in ENTITIES:
+    def compare(entity: str) -> None:
         table = central.stored(entity)
         if entity == "users":
-            table = table.selectExpr(
-                *(f"array_sort({GRANTED_ROLES}) AS roles" if name == "roles" else name for name in table.columns)
-            )
+            table = table.withColumn("roles", F.array_sort(F.expr(GRANTED_ROLES)))
         assert_matches_sql(table, final_table_sql(entity), folder)
+
+    for_each(central.version.store.spark, compare, ENTITIES)
     assert_matches_sql(central.id_maps().drop("merged_at"), expected_sql("save_id_maps"), folder)
 
 

@@ -9,7 +9,8 @@ group to a single task. ``lookup`` adds one join key, the *lane*, which deals wi
 * For other rows the lane is a hash of the key. No input is ever partitioned by it, so both sides
   reach the join straight from a shuffle of their own. That is the one shape in which adaptive
   execution splits an oversized partition among many tasks; it leaves a join alone if a side
-  comes directly out of an aggregate, as most lookup tables here do.
+  comes directly out of an aggregate, as most lookup tables here do. The first lookup in a
+  session switches that splitting on, whoever built the session.
 
 Nothing is broadcast by hint: id maps grow with the data. Spark broadcasts a side only when its
 size is under ``spark.sql.autoBroadcastJoinThreshold``.
@@ -22,6 +23,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitemerge.runtime.session import split_hot_keys
+
 Keys = Sequence[str] | Mapping[str, str]
 
 
@@ -36,6 +39,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
     ``table`` of the same type. Null keys match nothing. ``how`` is 'left', 'inner', 'left_semi' or
     'left_anti'.
     """
+    split_hot_keys(rows.sparkSession)
     pairs = key_pairs(on)
     renamed = {theirs: f"_key{position}" for position, theirs in enumerate(pairs.values())}
     equal = [f"{ours} = {renamed[theirs]}" for ours, theirs in pairs.items()]

@@ -16,7 +16,6 @@ from sitemerge.plans.locations import DEFAULT_FALLBACK_NAME, backfill_stored, fi
 from sitemerge.plans.merge import Merge
 from sitemerge.plans.sections import LOCATIONS, SECTIONS, Section, prepare_locations, prepare_section
 from sitemerge.plans.strict import require_no_violations
-from sitemerge.runtime.session import warn_if_hot_keys_stay_whole
 from sitemerge.runtime.threads import working_ahead
 from sitemerge.sources.database import Database
 from sitemerge.sources.extracts import Extract
@@ -114,7 +113,6 @@ def run_merge(
         stop_after: For restart drills: write this entity's table, then raise MergeStopped without
             publishing its section.
     """
-    warn_if_hot_keys_stay_whole(spark)
     extract, store = Extract(spark, input_folder), Store(spark, output_folder)
     request = {
         "input_folder": extract.folder,

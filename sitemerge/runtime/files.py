@@ -30,22 +30,34 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a new file appear whole or not at all. Raises FileExistsError rather than overwrite."""
     file_system, final = _locate(spark, path)
     _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(final) or not file_system.rename(draft, final):
         raise FileExistsError(path)
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder under ``parent`` that is removed when the application ends."""
-    path = f"{parent}/sitemerge-scratch-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class OwnFolder:
+    """A folder with a new, random name under ``parent``. Only such folders are ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark = spark
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        file_system, location = _locate(self._spark, self.path)
+        file_system.delete(location, True)
+
+    def remove_at_exit(self) -> None:
+        file_system, location = _locate(self._spark, self.path)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)

@@ -2,22 +2,32 @@
 
 Results that several later steps use are written as Parquet under ``spark.checkpoint.dir``. That
 cuts their lineage, lets them outlive any executor, and gives the optimizer their true size.
+
+Such a table is removed by ``release``, at the end of the ``scratch_scope`` it was made in, or else
+when the application ends.
 """
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitemerge.runtime.files import temporary_folder
+from sitemerge.runtime.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
-_scratch_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], OwnFolder] = {}
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,12 +35,14 @@ def shared_folder(spark: SparkSession) -> str:
     with _lock:
         context = spark.sparkContext
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="sitemerge-"))
-            folder = context.getCheckpointDir()
-        return folder.rstrip("/")
+        if not folder and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        return (folder or _single_machine_folder()).rstrip("/")
+
+
+@functools.cache
+def _single_machine_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='sitemerge-')}"
 
 
 def new_output_folder(spark: SparkSession, label: str) -> str:
@@ -38,19 +50,51 @@ def new_output_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/sitemerge-{label}-{uuid.uuid4().hex}"
 
 
-def new_scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused folder for intermediate data. It lasts as long as the application."""
+def _application_folder(spark: SparkSession) -> OwnFolder:
     parent = shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)
     with _lock:
-        if key not in _scratch_folders:
-            _scratch_folders[key] = temporary_folder(spark, parent)
-        return f"{_scratch_folders[key]}/{label}-{uuid.uuid4().hex}"
+        if key not in _application_folders:
+            _application_folders[key] = OwnFolder(spark, parent, "sitemerge-scratch")
+            _application_folders[key].remove_at_exit()
+        return _application_folders[key]
+
+
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(spark, (_scope.get() or _application_folder(spark)).path, label)
+
+
+def new_scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused folder for intermediate data. It lasts as long as the current scope or the application."""
+    return _new_folder(spark, label).path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession, label: str) -> Iterator[None]:
+    """Remove, when the block ends, all intermediate data made in it. Publish what must last before that."""
+    folder = _new_folder(spark, label)
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` now and return them as read back from the shared folder."""
+def materialize(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` now and return them as read back from the shared folder. ``options`` go to the writer."""
     spark = rows.sparkSession
-    path = new_scratch_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, label)
+    rows.write.options(**(options or {})).parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    with _lock:
+        _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``materialize`` returned. Nothing may read them afterwards."""
+    for table in tables:
+        with _lock:
+            folder = _table_folders.pop(table)
+        folder.remove()

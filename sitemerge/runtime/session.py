@@ -4,20 +4,27 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from weakref import WeakSet
 
 from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
+_prepared_sessions: WeakSet[SparkSession] = WeakSet()
+
 _EXACT_HOT_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Joins through id maps meet very large charts; adaptive execution splits those partitions.
+# Joins through id maps meet very large charts; adaptive execution splits those partitions.
+HOT_KEY_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    **HOT_KEY_SETTINGS,
     # Above 2,000 partitions Spark reports average block sizes, which would hide a hot partition.
     _EXACT_HOT_BLOCKS: "5",
     # Where every partition of an id map proves this small, join by hashing it instead of sorting both sides.
@@ -37,11 +44,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
-def warn_if_hot_keys_stay_whole(spark: SparkSession) -> None:
-    """Say so if a session that was built elsewhere would leave all rows of one key in one join task."""
-    needed = ["spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"]
-    lacking = [name for name in needed if spark.conf.get(name).lower() != "true"]
+def split_hot_keys(spark: SparkSession) -> None:
+    """Make a session that was built elsewhere share the rows of one join key among many tasks.
+
+    This is done once per session. One of the settings it takes can only be given when the session
+    starts, so its lack is logged.
+    """
+    if spark in _prepared_sessions:
+        return
+    _prepared_sessions.add(spark)
+    for name, value in HOT_KEY_SETTINGS.items():
+        spark.conf.set(name, value)
     if int(spark.conf.get("spark.sql.shuffle.partitions")) > 2000 and not spark.conf.get(_EXACT_HOT_BLOCKS, None):
-        lacking.append(_EXACT_HOT_BLOCKS)
-    for name in lacking:
-        log.warning("very large charts will not be split among tasks; set %s=%s", name, SETTINGS[name])
+        log.warning("hot keys will not be split among tasks; set %s=%s", _EXACT_HOT_BLOCKS, SETTINGS[_EXACT_HOT_BLOCKS])

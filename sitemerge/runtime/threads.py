@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextvars
 import functools
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -18,10 +19,15 @@ Result = TypeVar("Result")
 MAX_AT_ONCE = 12
 
 
+def _submit(spark: SparkSession, pool: ThreadPoolExecutor, action: Callable[[Item], Result], item: Item) -> Future:
+    """Start an action under the caller's job group, tags and scratch scope."""
+    return pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action), item)
+
+
 def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """The results of ``action`` for all items, computed side by side under the caller's job group and tags."""
     with ThreadPoolExecutor(MAX_AT_ONCE) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [_submit(spark, pool, action, item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:
@@ -43,7 +49,7 @@ def working_ahead(
         return action(item)
 
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(tagged), item) for item in items]
+        futures = [_submit(spark, pool, tagged, item) for item in items]
         try:
             yield (future.result() for future in futures)
         finally:

@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -100,3 +101,7 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def stored_files(table: DataFrame) -> list[Path]:
+    return [Path(urlparse(file).path) for file in table.inputFiles()]

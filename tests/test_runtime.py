@@ -4,10 +4,11 @@ import time
 
 import pytest
 
-from sitemerge.runtime.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
-from sitemerge.runtime.session import warn_if_hot_keys_stay_whole
+from sitemerge.operators.lookup import lookup
+from sitemerge.runtime.scratch import SHARED_FOLDER_SETTING, materialize, release, scratch_scope, shared_folder
+from sitemerge.runtime.session import HOT_KEY_SETTINGS
 from sitemerge.runtime.threads import for_each, once, working_ahead
-from tests.support import settings
+from tests.support import stored_files
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -23,12 +24,35 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
         shared_folder(spark)
 
 
-def test_a_session_that_cannot_split_hot_keys_is_pointed_out(spark, caplog):
-    warn_if_hot_keys_stay_whole(spark)
-    assert not caplog.text
-    with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": False}):
-        warn_if_hot_keys_stay_whole(spark)
-    assert "set spark.sql.adaptive.skewJoin.enabled=true" in caplog.text
+def test_a_released_table_leaves_no_files(spark):
+    kept, released = (materialize(spark.range(3), "numbers") for _ in range(2))
+    release(released)
+    assert all(path.exists() for path in stored_files(kept))
+    assert not any(path.exists() for path in stored_files(released))
+
+
+def test_only_intermediate_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "theirs"))
+    theirs = spark.read.parquet(str(tmp_path / "theirs"))
+    with pytest.raises(KeyError):
+        release(theirs)
+    assert theirs.count() == 3
+
+
+def test_a_scope_removes_what_its_threads_made_and_nothing_else(spark):
+    before = materialize(spark.range(3), "numbers")
+    with scratch_scope(spark, "step"):
+        within = for_each(spark, lambda rows: materialize(spark.range(rows), "numbers"), [1, 2])
+    assert not any(path.exists() for table in within for path in stored_files(table))
+    assert before.count() == 3
+
+
+def test_a_lookup_makes_a_foreign_session_split_hot_keys(spark):
+    foreign = spark.newSession()
+    for name in HOT_KEY_SETTINGS:
+        foreign.conf.set(name, "false")
+    lookup(foreign.range(1), foreign.range(1), ["id"])
+    assert {name: foreign.conf.get(name) for name in HOT_KEY_SETTINGS} == HOT_KEY_SETTINGS
 
 
 class Step:

@@ -80,21 +80,22 @@ class ProjectionIndex:
     """Finds large inner products among non-zero vectors of one length.
 
     One more coordinate lifts all vectors on to a sphere, where the largest inner product with a
-    query is the smallest distance from it (Bachrach et al., 2014).
+    query is the smallest distance from it (Bachrach et al., 2014). That coordinate can outweigh all
+    the others, so it is not projected but kept as an axis of its own, scaled as the test allows.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int) -> None:
-        self._ids, self._vectors = ids, vectors
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, confidence: float, seed: int) -> None:
+        self._ids, self._vectors, self._quantile = ids, vectors, chi_square_quantile(confidence, projections)
+        self._directions = np.random.default_rng(seed).standard_normal((vectors.shape[1], projections))
         norms = np.linalg.norm(vectors, axis=1)
         self._radius = norms.max()
-        lifted = np.column_stack([vectors / self._radius, np.sqrt(1 - (norms / self._radius) ** 2)])
-        self._directions = np.random.default_rng(seed).standard_normal((lifted.shape[1], projections))
-        self._tree = KdTree((lifted @ self._directions).astype(np.float32))
+        lift = np.sqrt(self._quantile * (1 - (norms / self._radius) ** 2))
+        self._tree = KdTree(np.column_stack([vectors / self._radius @ self._directions, lift]).astype(np.float32))
 
-    def search(self, query_id: int, query: np.ndarray, k: int, quantile: float) -> tuple[np.ndarray, np.ndarray, int]:
+    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and inner products of the best ``k`` found, the query's own id aside, and how many were verified."""
         norm = np.linalg.norm(query)
-        projected = (query / norm @ self._directions[:-1]).astype(np.float32)
+        projected = np.append(query / norm @ self._directions, 0).astype(np.float32)
         ids, scores, reach, verified = np.empty(0, np.int64), np.empty(0), np.inf, 0
         for members, distances in _in_steps(self._tree.nearest_first(projected)):
             if distances[0] > reach:
@@ -109,7 +110,7 @@ class ProjectionIndex:
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             if len(ids) == k:
-                reach = np.float32(quantile * (2 - 2 * scores[-1] / (norm * self._radius) + _ROUNDING))
+                reach = np.float32(self._quantile * (2 - 2 * scores[-1] / (norm * self._radius) + _ROUNDING))
         return ids, scores, verified
 
 

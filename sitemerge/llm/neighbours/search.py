@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitemerge.llm.common.tasks import Columns, map_group_pairs, save
-from sitemerge.llm.neighbours.projection_index import ProjectionIndex, chi_square_quantile
+from sitemerge.llm.neighbours.projection_index import ProjectionIndex
 
 
 def nearest_neighbours(
@@ -38,16 +38,15 @@ def nearest_neighbours(
     """
     if k < 1 or projections < 1 or not 0 < confidence < 1:
         raise ValueError("k and projections must be positive, and the confidence must lie in (0, 1)")
-    quantile = chi_square_quantile(confidence, projections)
     vectors, queries = save(_usable(vectors), "vectors"), save(_usable(queries), "queries")
     shards, blocks = math.ceil(vectors.count() / shard_rows) or 1, math.ceil(queries.count() / block_queries) or 1
 
     def search(asked: pa.Table, shard: pa.Table) -> Iterator[Columns]:
         if len(shard):
             shard = shard.sort_by("vec_id")
-            index = ProjectionIndex(shard["vec_id"].to_numpy(), _matrix(shard), projections, seed)
+            index = ProjectionIndex(shard["vec_id"].to_numpy(), _matrix(shard), projections, confidence, seed)
             query_ids = asked["vec_id"].to_numpy()
-            ids, scores, _ = zip(*(index.search(*query, k, quantile) for query in zip(query_ids, _matrix(asked))))
+            ids, scores, _ = zip(*(index.search(*query, k) for query in zip(query_ids, _matrix(asked))))
             yield np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)
 
     found = map_group_pairs(

@@ -97,7 +97,7 @@ def _precision(targets: np.ndarray) -> float:
 
 
 def _grow(examples: Examples, targets: np.ndarray, covered: np.ndarray) -> list[Threshold]:
-    """Add the threshold with the highest FOIL gain until only targets are covered, or none gains."""
+    """Add the best threshold until only targets are covered, or none gains."""
     thresholds: list[Threshold] = []
     while targets[covered].any() and not targets[covered].all():
         offers = (_best_threshold(name, values[covered], targets[covered]) for name, values in examples.items())
@@ -110,13 +110,18 @@ def _grow(examples: Examples, targets: np.ndarray, covered: np.ndarray) -> list[
 
 
 def _best_threshold(feature: str, values: np.ndarray, targets: np.ndarray) -> tuple[float, Threshold | None]:
-    """Try both sides of every cut, each halfway between two neighbouring values."""
+    """Try both sides of every cut halfway between two values, by FOIL's information gain.
+
+    A cut through a wide gap counts up to twice. Otherwise one that hugs the other examples would
+    win whenever it catches one more target by chance.
+    """
     distinct, rank = np.unique(values, return_inverse=True)
     if len(distinct) < 2:
         return 0.0, None
     hits_below, all_below = np.cumsum(np.bincount(rank, targets))[:-1], np.cumsum(np.bincount(rank))[:-1]
     hits, sizes = np.array([hits_below, targets.sum() - hits_below]), np.array([all_below, len(values) - all_below])
-    gains = hits * np.log2(np.maximum(hits, 1) / sizes / targets.mean())
+    margins = np.minimum(np.diff(distinct) / values.std(), 1)
+    gains = hits * np.log2(np.maximum(hits, 1) / sizes / targets.mean()) * (1 + margins)
     above, cut = np.unravel_index(gains.argmax(), gains.shape)
     return gains[above, cut], Threshold(feature, bool(above), float(distinct[cut : cut + 2].mean()))
 

@@ -82,7 +82,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     judged = judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES, GLOB_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
+    return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from sitemerge.operators.frames import union_all
 from sitemerge.operators.lookup import lookup
-from sitemerge.runtime.scratch import materialize
+from sitemerge.runtime.scratch import materialize, release
 
-# With three jumps, every pass reaches four times as far as the one before.
-JUMPS_PER_PASS = 3
+# A top that this many rows have reached is crowded, and so many of the most crowded are salted in the next pass.
+CROWD = 1000
+SALTED_TOPS = 100
 
 
 def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -27,25 +28,43 @@ def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     null for a node that is in a loop or leads into one.
     """
     start = links.selectExpr(*scope, "node", "parent AS top", "node AS last", "1L AS steps", "false AS arrived")
-    under_way, arrived = materialize(start, "links"), []
+    under_way = start = materialize(start, "links")
+    arrived, (_, _, crowded) = [], _take_stock(start, scope)
     while True:
-        progress = union_all([*arrived, under_way])
-        for _ in range(JUMPS_PER_PASS):
-            under_way = _jump(under_way, progress, scope)
-        advanced = materialize(under_way, "links")
+        advanced = materialize(_jump(under_way, union_all([*arrived, under_way]), scope, crowded), "links")
         arrived.append(advanced.where("arrived"))
         under_way = advanced.where("NOT arrived")
+        arrivals, left, crowded = _take_stock(advanced, scope)
         # Of the nodes that can arrive at all, the one nearest its top does so in every pass. A pass
         # without arrivals therefore leaves only loops.
-        if under_way.isEmpty() or arrived[-1].isEmpty():
+        if not left or not arrivals:
+            release(start)
             return union_all([*arrived, under_way.select(*scope, "node")]).drop("arrived")
 
 
-def _jump(rows: DataFrame, progress: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Move each row on by all the way that its current top has come."""
+def _take_stock(rows: DataFrame, scope: Sequence[str]) -> tuple[int, int, list[int]]:
+    """The number of rows that have arrived and that have not, and the hashes of the crowded tops of the latter."""
+    top = f"if(arrived, NULL, xxhash64({', '.join(['top', *scope])}))"
+    sketch = f"approx_top_k({top}, {SALTED_TOPS}, {20 * SALTED_TOPS})"
+    arrivals, left, tops = rows.selectExpr("count_if(arrived)", "count_if(NOT arrived)", sketch).first()
+    return arrivals, left, [top for top, count in tops if top is not None and count >= CROWD]
+
+
+def _jump(rows: DataFrame, progress: DataFrame, scope: Sequence[str], crowded: Sequence[int]) -> DataFrame:
+    """Move each row on by all the way that its current top has come.
+
+    Jumping brings a whole tree on to one top. The rows at a ``crowded`` top are therefore dealt over
+    all partitions by their own node, and that top's progress is repeated in each.
+    """
     ahead = progress.selectExpr(*scope, "node", "struct(top, last, steps, arrived) AS ahead")
-    waiting = rows.selectExpr("*", "if(arrived, NULL, top) AS position")
-    return lookup(waiting, ahead, {"position": "node", **{column: column for column in scope}}).selectExpr(
+    on = {"top": "node", **{column: column for column in scope}}
+    if crowded:
+        lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        own_lanes = {end: F.when(F.xxhash64(end, *scope).isin(crowded), lanes).otherwise(1) for end in ("top", "node")}
+        rows = rows.withColumn("salt", F.pmod(F.hash("node"), own_lanes["top"]))
+        ahead = ahead.withColumn("salt", F.explode(F.sequence(F.lit(0), own_lanes["node"] - 1)))
+        on["salt"] = "salt"
+    return lookup(rows, ahead, on).selectExpr(
         *scope,
         "node",
         "coalesce(ahead.top, top) AS top",
@@ -62,15 +81,17 @@ def label_components(nodes: DataFrame, edges: DataFrame, scope: Sequence[str] =
     and that repeats on the edges that remain. The nodes that still have edges at least halve in
     every two such steps, and no step gathers a node's neighbours in one place.
     """
-    labelled = nodes.withColumn("component", F.col("node"))
+    labelled, spent = nodes.withColumn("component", F.col("node")), []
     while True:
         pairs = edges.where("a != b").selectExpr(*scope, "greatest(a, b) AS a", "least(a, b) AS b")
         edges = materialize(pairs.distinct(), "edges")
+        release(*spent)
         if edges.isEmpty():
+            release(edges)
             return labelled
         hooks = edges.groupBy(F.col("a").alias("node"), *scope).agg(F.min("b").alias("parent"))
         tops = follow_links(hooks, scope).select(*scope, "node", "top")
-        labelled = _collapse(labelled, "component", tops, scope)
+        labelled, spent = _collapse(labelled, "component", tops, scope), [edges]
         edges = _collapse(_collapse(edges, "a", tops, scope), "b", tops, scope)
 
 

@@ -1,10 +1,25 @@
-"""Bringing tables that were stored with an older layout to the declared one."""
+"""Holding stored tables against their declared layout, and bringing older ones to it."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from sitemerge.schema import ORIGIN_COLUMNS, Table, quoted
+
+# The declared types that Parquet's reader makes of other stored ones without loss.
+_READABLE_AS = {
+    "int": ("tinyint", "smallint"),
+    "bigint": ("tinyint", "smallint", "int"),
+    "double": ("float",),
+    "timestamp_ntz": ("timestamp",),
+}
+
 
-from sitemerge.schema import Table
+class LayoutMismatch(ValueError):
+    """A stored table does not have the declared columns. The message names table and columns."""
 
 
 def absent_columns(rows: DataFrame, table: Table) -> list[str]:
@@ -13,9 +28,27 @@ def absent_columns(rows: DataFrame, table: Table) -> list[str]:
     return [column for column in table.columns if column not in present]
 
 
+def require_columns(rows: DataFrame, table: Table, optional: Collection[str] = ORIGIN_COLUMNS) -> None:
+    """Refuse a table that lacks a declared column, which would read as null, or has another, which would be lost."""
+    absent = [column for column in absent_columns(rows, table) if column not in optional]
+    undeclared = [column for column in rows.columns if column.lower() not in table.columns]
+    faults = [f"lacks the column {name}" for name in absent]
+    faults += [f"has the undeclared column {name}" for name in undeclared]
+    if faults:
+        raise LayoutMismatch(f"{table.name} {' and '.join(faults)}")
+
+
+def require_types(rows: DataFrame, table: Table) -> None:
+    """Refuse a Parquet table with a column that cannot be read as its declared type."""
+    declared = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(table.ddl)}
+    for name, kind in rows.dtypes:
+        wanted = declared.get(name.lower(), kind)
+        if kind not in (wanted, "void", *_READABLE_AS.get(wanted, ())):
+            raise LayoutMismatch(f"{table.name} has the column {name} as {kind}, not as the declared {wanted}")
+
+
 def align(rows: DataFrame, table: Table) -> DataFrame:
     """The declared columns in their order and types; absent ones are null. Aligning twice changes nothing."""
-    absent = absent_columns(rows, table)
-    return rows.selectExpr(
-        *(f"CAST({'NULL' if name in absent else name} AS {kind}) AS {name}" for name, kind in table.columns.items())
-    )
+    values = {name: quoted(name) for name in table.columns} | dict.fromkeys(absent_columns(rows, table), "NULL")
+    casts = (f"CAST({values[name]} AS {kind}) AS {quoted(name)}" for name, kind in table.columns.items())
+    return rows.selectExpr(*casts)

@@ -21,11 +21,12 @@ from sitemerge.operators.id_sets import flag_existing
 from sitemerge.operators.lookup import absent_from
 from sitemerge.operators.numbering import allocate_ids
 from sitemerge.operators.self_links import apply_links, decide_links
+from sitemerge.plans.locations import BACKFILLED_ENTITIES, UNPLACED
 from sitemerge.plans.rules import DEFAULT_USER_ID, RULES, Link, Need
 from sitemerge.runtime.scratch import materialize
 from sitemerge.runtime.threads import once, together
-from sitemerge.schema import CENTRAL, TABLE_OF
-from sitemerge.sources.published import id_map_name, read_table, stage_table, table_name
+from sitemerge.schema import CENTRAL, TABLE_OF, quoted
+from sitemerge.sources.published import id_map_name, read_table, stage_table, table_name, update_table
 from sitemerge.sources.store import Dataset
 
 if TYPE_CHECKING:
@@ -38,6 +39,11 @@ class Screening(NamedTuple):
     rows: DataFrame
     checks: Sequence[tuple[str, str]]
 
+    def passing(self) -> DataFrame:
+        """The candidates: the rows that pass every check."""
+        flags = [flag for _, flag in self.checks]
+        return self.rows.where(" AND ".join(flags)).drop(*flags) if flags else self.rows
+
 
 class EntityMerge:
     """Merges an entity by its rule. Steps run when first asked for, and at most once."""
@@ -47,6 +53,10 @@ class EntityMerge:
         self.entity = entity
         self.rule = RULES[entity]
         self.layout = TABLE_OF[entity]
+        # Extra columns travel under these aliases, so that their names cannot clash with working columns.
+        extra = (name for name in merge.sites.table_of(entity).columns if name not in self.layout.columns)
+        self._extra = {f"_extra{number}": quoted(name) for number, name in enumerate(extra)}
+        self._content = (*self.layout.content, *self._extra)
 
     # Which site rows are added, and under which ids
 
@@ -74,17 +84,17 @@ class EntityMerge:
         return self.rule.known_by
 
     def candidates(self) -> DataFrame:
-        """The screened rows that pass every check."""
-        rows, checks = self.screened()
-        flags = [flag for _, flag in checks]
-        return rows.where(" AND ".join(flags)).drop(*flags) if flags else rows
+        return self.screened().passing()
 
     def newcomers(self) -> DataFrame:
+        return self.newcomers_among(self.candidates())
+
+    def newcomers_among(self, candidates: DataFrame) -> DataFrame:
         """The candidates that are not skipped as already known, each once."""
         known = self.merge.central.delivered(self.entity, *self.rule.known_by)
         if self.rule.first_wins:
-            return first_claims(self.candidates(), known, self.rule.known_by)
-        return absent_from(self.candidates(), known, self.rule.known_by).distinct()
+            return first_claims(candidates, known, self.rule.known_by)
+        return absent_from(candidates, known, self.rule.known_by).distinct()
 
     @once
     def admitted(self) -> DataFrame:
@@ -128,12 +138,15 @@ class EntityMerge:
         ``source_site`` and ``source_id`` name the site row that an added row came from; they are
         null on the rows central already had. Only the maps that the columns need are built.
         """
-        columns = columns or self.layout.content
+        columns = columns or self._content
         added = self._added(columns)
         return union_all([self.revise(self._old(*columns), columns), added])
 
     def _old(self, *columns: str) -> DataFrame:
-        return self.merge.central.rows(self.entity, *columns).drop("site")
+        return self.merge.central.rows(self.entity, *map(self._stored, columns)).drop("site")
+
+    def _stored(self, column: str) -> str:
+        return f"{self._extra[column]} AS {column}" if column in self._extra else column
 
     def _inputs_for(self, columns: Sequence[str]) -> list[Callable[[], object]]:
         inputs = [self._map_for(link) for link in self._late_links(columns)]
@@ -144,8 +157,8 @@ class EntityMerge:
         rows = self.revise(self.decide(self.admitted(), columns).withColumnRenamed("target_id", "id"), columns)
         copied = [column for column in columns if column not in rows.columns]
         if copied:
-            site_rows = self.merge.sites.rows(self.entity, *copied).withColumnRenamed("id", "source_id")
-            rows = site_rows.join(rows, ["source_id", "site"])
+            site_rows = self.merge.sites.rows(self.entity, *map(self._stored, copied))
+            rows = site_rows.withColumnRenamed("id", "source_id").join(rows, ["source_id", "site"])
         if self.rule.default_creator and "creator" in columns:
             rows = rows.withColumn("creator", F.coalesce("creator", F.lit(DEFAULT_USER_ID)))
         remarks = ["uuid_action"] if "uuid_action" in rows.columns else []
@@ -174,36 +187,29 @@ class EntityMerge:
         """Merged rows in the layout of their table, followed by the columns that tell their source."""
         fixed = {self.layout.id_column: "id", "site": f"'{CENTRAL}'", "entity": f"'{self.entity}'"}
         declared = [f"{fixed.get(column, column)} AS {column}" for column in self.layout.columns]
-        others = [column for column in merged.columns if column != "id" and column not in self.layout.columns]
+        declared += [f"{alias} AS {name}" for alias, name in self._extra.items()]
+        others = [column for column in merged.columns if column not in ("id", *self.layout.columns, *self._extra)]
         return merged.selectExpr(*declared, *others)
 
     @once
     def saved_table(self) -> Dataset:
         """Write the merged table or, on top of one that an earlier merge published, the added rows."""
-        name = table_name(self.entity)
+        name, apart = table_name(self.entity), UNPLACED if self.entity in BACKFILLED_ENTITIES else None
         if name in self.merge.published:
             return self.merge.published[name]
         if name not in self.merge.base:
-            return stage_table(self.merge.staging, self.entity, self.as_table(self.merged()))
-        added = stage_table(self.merge.staging, self.entity, self.as_table(self._added(self.layout.content)))
-        return added.after(self._rewrite_if_revised() or self.merge.base[name])
+            return stage_table(self.merge.staging, self.entity, self.as_table(self.merged()), apart)
+        added = stage_table(self.merge.staging, self.entity, self.as_table(self._added(self._content)), apart)
+        return added.after(self._with_revisions(self.merge.base[name]))
 
-    def _rewrite_if_revised(self) -> Dataset | None:
-        """Write the old rows anew if any of them changes.
-
-        The changes are found on the revised columns alone. They are few as a rule, and then the
-        old rows pass from their files to the new ones without a shuffle.
-        """
+    def _with_revisions(self, old: Dataset) -> Dataset:
+        """The old rows as ``revise`` leaves them. The changes are found on the revised columns alone."""
         if not self.revised_columns:
-            return None
+            return old
         values = f"struct({', '.join(self.revised_columns)})"
         revised = self.revise(self._old(*self.revised_columns, f"{values} AS old"), self.revised_columns)
-        changes = materialize(revised.where(f"{values} != old").selectExpr("id", f"{values} AS new"), "changes")
-        if changes.isEmpty():
-            return None
-        new = {column: F.expr(f"if(new IS NULL, {column}, new.{column})") for column in self.revised_columns}
-        rows = self._old(*self.layout.content).join(changes, "id", "left").withColumns(new).drop("new")
-        return stage_table(self.merge.staging.within("revised"), self.entity, self.as_table(rows))
+        changes = materialize(revised.where(f"{values} != old").select("id", *self.revised_columns), "changes")
+        return old if changes.isEmpty() else update_table(self.merge.staging, old, changes)
 
     @once
     def table(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitemerge.operators.frames import union_all
-from sitemerge.sources.published import read_table, stage_table
+from sitemerge.sources.published import rewrite_table, stage_table
 from sitemerge.sources.store import Dataset, Staging
 
 log = logging.getLogger(__name__)
@@ -19,6 +19,8 @@ DEFAULT_FALLBACK_NAME = "Velmora Road Dispensary"
 BACKFILLED_ENTITIES = ("encounter", "visit", "obs", "patient_identifier", "patient_program")
 COUNTED_ENTITIES = ("encounter", "visit", "obs")
 
+UNPLACED = "location_id IS NULL"
+
 
 def find_location(facilities: DataFrame, name: str) -> int | None:
     """The lowest id of the facilities with exactly this name, or None."""
@@ -40,12 +42,15 @@ def stage_backfilled(staging: Staging, entity: str, table: DataFrame, fallback:
 
 
 def backfill_stored(staging: Staging, entity: str, table: Dataset, fallback: int | None) -> Dataset:
-    """The same for a stored table. If its earlier rows all have a location, only the last part is written."""
-    store, (earlier, last) = staging.store, table.split_last()
-    # Parquet keeps null counts, so this reads little more than the footers.
-    if earlier and store.read(earlier).where("location_id IS NULL").isEmpty():
-        return stage_backfilled(staging, entity, store.read(last), fallback).after(earlier)
-    return stage_backfilled(staging, entity, read_table(store, table), fallback)
+    """The same for a stored table. A merge keeps the rows without a location apart, so only they are written."""
+    if fallback is None:
+        return table
+    return rewrite_table(
+        staging,
+        table,
+        lambda rows: rows.where(UNPLACED),
+        lambda rows: rows.withColumn("location_id", location_or(fallback)),
+    )
 
 
 def location_counts(tables: Mapping[str, DataFrame], fallback: int | None) -> DataFrame:

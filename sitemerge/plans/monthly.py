@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 
@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemerge.operators.frames import union_all
+from sitemerge.operators.layout import require_columns, require_types
 from sitemerge.plans.locations import DEFAULT_FALLBACK_NAME, backfill_stored, find_location
 from sitemerge.plans.merge import Merge
 from sitemerge.plans.sections import LOCATIONS, SECTIONS, Section, prepare_locations, prepare_section
 from sitemerge.plans.strict import require_no_violations
-from sitemerge.runtime.threads import working_ahead
+from sitemerge.runtime.scratch import scratch_scope
+from sitemerge.runtime.threads import together, working_ahead
+from sitemerge.schema import ENTITIES, ExtraColumns
 from sitemerge.sources.database import Database
 from sitemerge.sources.extracts import Extract
 from sitemerge.sources.published import PublishedCentral, id_map_name, table_name
@@ -45,6 +48,7 @@ class RunRecord:
         request: The input folder and the options that decide the result.
         base_version: The version that is central for this merge; 0 means the extract's central.
         sections: The published sections, each with the attempt (1, 2, ...) that published it.
+        input_digest: What the input's files were when it began; see ``Extract.digest``.
     """
 
     run_id: str
@@ -52,6 +56,7 @@ class RunRecord:
     request: Mapping[str, object]
     base_version: int
     sections: Mapping[str, int] = field(default_factory=dict)
+    input_digest: str | None = None
 
     @classmethod
     def of(cls, version: Version) -> RunRecord | None:
@@ -76,7 +81,8 @@ class MergeOutcome:
         final, states = self.after.version, {}
         for number in range(self.record.base_version + 1, final.number + 1):
             version = final.store.version(number)
-            states.setdefault(list(RunRecord.of(version).sections)[-1], PublishedCentral(version, given=self.before))
+            if section := version.notes.get("section"):
+                states[section] = PublishedCentral(version, given=self.before)
         return states
 
 
@@ -88,6 +94,7 @@ def run_merge(
     sites: Sequence[str] | None = None,
     skip_sites: Sequence[str] = (),
     fallback_location: str = DEFAULT_FALLBACK_NAME,
+    extra_columns: ExtraColumns | None = None,
     strict: bool = False,
     reimport_persons: bool = False,
     run_id: str | None = None,
@@ -101,10 +108,15 @@ def run_merge(
     are reused and only the others are done again. Sections are computed side by side as far as
     their id maps allow, and published strictly in order.
 
+    Before anything is written, LayoutMismatch is raised if a table does not have just the declared
+    columns, and ConflictingMerge if the input or options are not those that a stopped merge had.
+
     Args:
         sites: The sites to merge; all, if not given.
         skip_sites: Sites to leave out.
         fallback_location: The name of the facility that rows without a location get.
+        extra_columns: The columns beyond the standard layout, as ``{entity: {column: type}}``. They are
+            copied unchanged. By default those of the extract's ``extra_columns.json``, if any.
         strict: Refuse to start if accounts or order groups have duplicate keys.
         reimport_persons: Add every live site person, even one that central has a copy of.
         run_id: A name such as the month. Calling again with the name of the merge that finished
@@ -113,19 +125,21 @@ def run_merge(
         stop_after: For restart drills: write this entity's table, then raise MergeStopped without
             publishing its section.
     """
-    extract, store = Extract(spark, input_folder), Store(spark, output_folder)
+    extract, store = Extract(spark, input_folder, extra_columns), Store(spark, output_folder)
+    _, input_digest = together(spark, extract.check, extract.digest)
     request = {
         "input_folder": extract.folder,
         "sites": None if sites is None else sorted(sites),
         "skip_sites": sorted(skip_sites),
         "fallback_location": fallback_location,
         "reimport_persons": reimport_persons,
+        "extra_columns": {entity: dict(columns) for entity, columns in extract.layout.extra_columns.items()},
     }
     version = store.latest()
-    record = _begin_or_resume(version, request, run_id)
+    record = _begin_or_resume(version, request, input_digest, run_id)
     site_rows = extract.sites(sites, skip_sites)
     base = store.version(record.base_version)
-    central = PublishedCentral(base, given=extract.central()) if base.number else extract.central()
+    central = _published_central(base, extract) if base.number else extract.central()
     if strict:
         require_no_violations(site_rows, central)
 
@@ -150,14 +164,31 @@ def run_merge(
 
     attempt = max(record.sections.values(), default=0) + 1
     pending = _up_to(record.pending, stop_after)
-    with working_ahead(spark, prepare, pending, sections_at_once) as releases:
+    with scratch_scope(spark, "merge"), working_ahead(spark, prepare, pending, sections_at_once) as releases:
         for section, release in zip(pending, releases):
             record = replace(record, sections={**record.sections, section.name: attempt})
-            version = store.publish(release, version, {"merge": asdict(record)})
+            version = store.publish(release, version, {"merge": asdict(record), "section": section.name})
             log.info("merge %s: section %s published as version %d", record.run_id, section.name, version.number)
     return MergeOutcome(record, site_rows, central, PublishedCentral(version))
 
 
+def carry_on_with_new_input(store: Store, extract: Extract, kept_sections: Collection[str]) -> None:
+    """Let the last merge go on with an input that has changed: all but its first ``kept_sections`` are done again.
+
+    The caller vouches that the entities of those sections are as they were. With unchanged input this does nothing.
+    """
+    latest, digest = store.latest(), extract.digest()
+    record = RunRecord.of(latest)
+    if not record or record.input_digest == digest:
+        return
+    own_versions = map(store.version, range(latest.number, record.base_version, -1))
+    kept = (version for version in own_versions if RunRecord.of(version).sections.keys() == set(kept_sections))
+    datasets = next(kept, store.version(record.base_version)).datasets
+    sections = {name: attempt for name, attempt in record.sections.items() if name in kept_sections}
+    notes = {"merge": asdict(replace(record, sections=sections, input_digest=digest))}
+    store.publish(store.check([]), replace(latest, datasets=datasets), notes)
+
+
 def id_maps_of_all_runs(version: Version) -> DataFrame:
     """The id maps of every merge up to a version, with ``run_id`` and ``entity`` columns.
 
@@ -172,6 +203,15 @@ def id_maps_of_all_runs(version: Version) -> DataFrame:
     return union_all(maps)
 
 
+def _published_central(base: Version, extract: Extract) -> Database:
+    central = PublishedCentral(base, given=extract.central())
+    for entity in ENTITIES:
+        declared = replace(extract.layout.of(entity), name=f"the published {entity}")
+        require_columns(central.stored(entity), declared)
+        require_types(central.stored(entity), declared)
+    return central
+
+
 def _backfill(merge: Merge, fallback: int | None) -> Release:
     staging = merge.staging.within("placed")
 
@@ -181,13 +221,16 @@ def _backfill(merge: Merge, fallback: int | None) -> Release:
     return prepare_locations(staging, backfill, fallback)
 
 
-def _begin_or_resume(latest: Version, request: Mapping[str, object], run_id: str | None) -> RunRecord:
+def _begin_or_resume(latest: Version, request: Mapping[str, object], digest: str, run_id: str | None) -> RunRecord:
     last = RunRecord.of(latest)
     if last and (last.pending or last.run_id == run_id):
         if last.request != request or run_id not in (None, last.run_id):
             raise ConflictingMerge(f"merge {last.run_id} was started with {last.request}; run it with these")
+        if last.input_digest != digest:
+            raise ConflictingMerge(f"the files in {request['input_folder']} changed after merge {last.run_id} began")
         return last
-    return RunRecord(run_id or uuid.uuid4().hex, datetime.now(UTC).isoformat(), request, latest.number)
+    started = datetime.now(UTC).isoformat()
+    return RunRecord(run_id or uuid.uuid4().hex, started, request, latest.number, input_digest=digest)
 
 
 def _published_so_far(version: Version, record: RunRecord) -> dict[str, Dataset]:

@@ -55,8 +55,8 @@ class PersonMerge(UuidReplacingMerge):
     def _key_columns(self) -> Sequence[str]:
         return ("uuid", "site AS origin_site", "person_id AS person_id2")
 
-    def newcomers(self) -> DataFrame:
-        return self.candidates().distinct() if self.merge.reimport_persons else super().newcomers()
+    def newcomers_among(self, candidates: DataFrame) -> DataFrame:
+        return candidates.distinct() if self.merge.reimport_persons else super().newcomers_among(candidates)
 
     def origins(self) -> DataFrame:
         """The ``id`` and origin of all central persons after the merge, possibly with repeats."""

@@ -8,7 +8,7 @@ to one database and entity, while ``uuid`` identifies a record across databases.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 CENTRAL = "central"
 
@@ -47,7 +47,12 @@ class Table:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"{column} {kind}" for column, kind in self.columns.items())
+        return ", ".join(f"{quoted(column)} {kind}" for column, kind in self.columns.items())
+
+
+def quoted(column: str) -> str:
+    """A column's name for use in SQL, whatever characters it has."""
+    return "`" + column.replace("`", "``") + "`"
 
 
 def _table(name: str, /, **columns: str) -> Table:
@@ -326,6 +331,72 @@ ENTITIES = tuple(TABLE_OF)
 ENTITIES_WITH_UUID = tuple(entity for entity in ENTITIES if entity not in ("patient", "risk_score"))
 TABLES: Mapping[str, Table] = {table.name: table for table in TABLE_OF.values()}
 
+# The columns of a shared table that only some of its entities use, by entity. They are null in other rows.
+_SPECIFIC_COLUMNS: Mapping[str, str] = {
+    "person_name": "prefix given_name middle_name family_name",
+    "person_address": "address1 address2 city_village county_district state_province postal_code country",
+    "users": "system_id username email roles",
+    "provider": "name identifier role_id speciality_id",
+    "patient_program": "patient_id location_id program_id date_enrolled date_completed outcome_concept_id creator uuid",
+    "patient_identifier": "patient_id location_id identifier identifier_type preferred patient_program_id creator uuid",
+    "order_group": "patient_id encounter_id order_set_id parent_order_group previous_order_group creator uuid",
+    "relationship": "person_a person_b relationship_type creator uuid",
+    "patient_contact": "patient_id patient_related_to obs_group_id relationship_type first_name last_name sex uuid",
+    "risk_score": "patient_id source_system_uuid risk_score evaluation_date payload features creator",
+    "provider_attribute": "provider_id attribute_type_id value_reference creator",
+    "visit_attribute": "visit_id attribute_type_id value_reference creator",
+    "encounter_provider": "encounter_id provider_id encounter_role_id creator",
+    "appointment_provider": "appointment_id provider_id response notes creator",
+    "appointment_audit": "appointment_id status notes creator",
+    "client_trace": "client_id contact_type status notes encounter_date",
+    "lab_manifest": "identifier courier status dispatch_date creator",
+    "lab_manifest_order": "manifest_id order_id sample_type payload result status result_date",
+}
+
+# The origin of a central person. Only these may be absent: a database that was never merged into lacks them.
+ORIGIN_COLUMNS = ("origin_site", "person_id2")
+
+# What a merged table says about an added row, besides its declared columns.
+SOURCE_COLUMNS = ("source_site", "source_id", "uuid_action")
+
+
+def own_columns(entity: str) -> tuple[str, ...]:
+    """Those of the standard content columns of an entity's table that this entity uses."""
+    table = TABLE_OF[entity]
+    specific = {other: names.split() for other, names in _SPECIFIC_COLUMNS.items() if TABLE_OF[other] is table}
+    foreign = {name for names in specific.values() for name in names} - set(specific.get(entity, ()))
+    return tuple(column for column in table.content if column not in foreign)
+
+
+ExtraColumns = Mapping[str, Mapping[str, str]]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The standard tables and the further columns that an installation has, as ``{entity: {column: type}}``."""
+
+    extra_columns: ExtraColumns = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(self.extra_columns.keys() - TABLE_OF.keys()):
+            raise ValueError(f"extra columns are declared for {unknown}, which are no entities")
+        for entity, columns in self.extra_columns.items():
+            for name, kind in columns.items():
+                if name.lower() in ("id", *SOURCE_COLUMNS, "entity") or self.of(entity).columns[name.lower()] != kind:
+                    raise ValueError(f"{entity}.{name} cannot be declared as {kind}: the name is taken")
+
+    def widen(self, table: Table) -> Table:
+        """A table with the extra columns of all its entities after its own. Names are in lower case."""
+        columns = dict(table.columns)
+        for entity, extra in self.extra_columns.items():
+            if TABLE_OF[entity].name == table.name:
+                columns |= {name.lower(): kind for name, kind in extra.items() if name.lower() not in columns}
+        return Table(table.name, columns)
+
+    def of(self, entity: str) -> Table:
+        return self.widen(TABLE_OF[entity])
+
+
 # The entities that make up a patient's chart, and the column that names the patient.
 OWNER_OF: Mapping[str, str] = {
     "visit": "patient_id",

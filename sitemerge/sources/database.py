@@ -25,6 +25,10 @@ class Database(ABC):
     def without_repeats(self, rows: DataFrame) -> DataFrame:
         """Keep one of each set of rows of this database that were sent more than once."""
 
+    def table_of(self, entity: str) -> Table:
+        """The layout of ``stored``: the standard one and any extra columns."""
+        return TABLE_OF[entity]
+
     def delivered(self, entity: str, *columns: str, where: str | None = None) -> DataFrame:
         """Rows as they were sent. Saves a shuffle wherever a repeat cannot change the result.
 

@@ -2,40 +2,80 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemerge.operators.frames import drop_repeats, union_all
-from sitemerge.schema import CENTRAL, FACILITY, TABLE_OF, TABLES, Table
+from sitemerge.operators.layout import require_columns, require_types
+from sitemerge.runtime import files
+from sitemerge.runtime.threads import for_each, once
+from sitemerge.schema import CENTRAL, FACILITY, TABLE_OF, TABLES, ExtraColumns, Layout, Table, quoted
 from sitemerge.sources.database import Database
 from sitemerge.sources.store import Store
 
+DECLARATION_FILE = "extra_columns.json"
+
+
+def declared_layout(spark: SparkSession, folder: str) -> Layout:
+    """The standard layout, with the extra columns of the folder's declaration file if it has one."""
+    if DECLARATION_FILE not in files.list_names(spark, f"{folder}/{DECLARATION_FILE}"):
+        return Layout()
+    return Layout(json.loads(files.read_text(spark, f"{folder}/{DECLARATION_FILE}")))
+
+
+class _StoredTable:
+    """One table of an extract, listed and checked when it is first read."""
+
+    def __init__(self, spark: SparkSession, table: Table, paths: Sequence[str]) -> None:
+        self._spark, self._table, self.paths = spark, table, paths
+
+    @once
+    def rows(self) -> DataFrame:
+        rows = self._spark.read.schema(self._table.ddl).parquet(*self.paths)
+        if rows.inputFiles():
+            stored = self._spark.read.parquet(*self.paths, mergeSchema=True)
+            # Loaded dumps keep the site in the names of their folders, of facilities too.
+            require_columns(stored if "site" in self._table.columns else stored.drop("site"), self._table)
+            require_types(stored.drop("site"), self._table)
+        return rows.selectExpr(*map(quoted, self._table.columns))
+
 
 class Extract:
-    """An extract folder, read with the declared schemas.
+    """An extract folder, or a store in which the tables were published, as loaded dumps are.
 
-    It may also be a store in which the tables were published, as loaded dumps are. A declared column
-    that the files lack, such as the origin columns of a central database that was never merged
-    into, is read as null.
+    A table must have just the declared columns, or reading it raises LayoutMismatch. Those are the
+    standard ones and the ``extra_columns``, which default to what the folder's ``extra_columns.json``
+    says. Only the origin columns of persons may be absent, and are then read as null.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, extra_columns: ExtraColumns | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._published = Store(spark, self.folder).latest()
-        self._tables: dict[str, DataFrame] = {}
+        self.layout = declared_layout(spark, self.folder) if extra_columns is None else Layout(extra_columns)
+        published = Store(spark, self.folder).latest().datasets
+        self._tables = {}
+        for table in (*TABLES.values(), FACILITY):
+            parts = published[table.file_name].folders if table.file_name in published else [table.file_name]
+            paths = [files.literal(f"{self.folder}/{part}") for part in parts]
+            self._tables[table.name] = _StoredTable(spark, self.layout.widen(table), paths)
 
     def table(self, table: Table) -> DataFrame:
         """All rows of a table. Its files are listed once, so every step sees the same ones."""
-        if table.name not in self._tables:
-            if table.file_name in self._published.datasets:
-                rows = self._published.read(table.file_name)
-            else:
-                rows = self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.file_name}")
-            self._tables.setdefault(table.name, rows.selectExpr(*table.columns))
-        return self._tables[table.name]
+        return self._tables[table.name].rows()
+
+    def check(self, names: Iterable[str] | None = None) -> None:
+        """Check the columns of the named tables, or of all, now and side by side."""
+        for_each(self.spark, lambda name: self._tables[name].rows(), names or self._tables)
+
+    def digest(self) -> str:
+        """A text that changes whenever a file of a table is added, removed or written anew."""
+        paths = [path for table in self._tables.values() for path in table.paths]
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        count, mixed = listed.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
+        return f"{count}-{mixed}"
 
     def facilities(self) -> DataFrame:
         return self.table(FACILITY)
@@ -69,6 +109,9 @@ class _Selection(Database):
             self._scans[entity] = self._scan(TABLE_OF[entity], [entity])
         return self._scans[entity]
 
+    def table_of(self, entity: str) -> Table:
+        return self._extract.layout.of(entity)
+
     def without_repeats(self, rows: DataFrame) -> DataFrame:
         return drop_repeats(rows, [column for column in self._row_key if column in rows.columns])
 
@@ -80,6 +123,8 @@ class _Selection(Database):
         by_table: dict[str, list[str]] = {}
         for entity in entities:
             by_table.setdefault(TABLE_OF[entity].name, []).append(entity)
+        if len(by_table) > 1:
+            self._extract.check(by_table)
         parts = []
         for name, members in by_table.items():
             table = TABLES[name]

@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 
 from sitemerge.operators.frames import union_all
 from sitemerge.operators.layout import align
-from sitemerge.schema import TABLE_OF
+from sitemerge.schema import SOURCE_COLUMNS, TABLE_OF, Table
 from sitemerge.sources.database import Database
-from sitemerge.sources.store import Dataset, Staging, Store, Version
-
-# What a merged table says about an added row, besides its declared columns.
-SOURCE_COLUMNS = ("source_site", "source_id", "uuid_action")
+from sitemerge.sources.store import Dataset, RowsToRows, Staging, Store, Version
 
 ID_MAP_COLUMNS = ("site", "source_id", "target_id", "source_uuid", "merge_status", "merged_at")
 
@@ -33,9 +30,39 @@ def report_name(report: str) -> str:
     return f"reports/{report}"
 
 
-def stage_table(staging: Staging, entity: str, rows: DataFrame) -> Dataset:
-    """Write the central table of one entity. It can be published only if its ids are unique."""
-    return staging.write(table_name(entity), rows, key=[TABLE_OF[entity].id_column])
+def stage_table(staging: Staging, entity: str, rows: DataFrame, apart: str | None = None) -> Dataset:
+    """Write the central table of one entity. It can be published only if its ids are unique.
+
+    Rows that meet the condition ``apart`` get files of their own, so that changing them rewrites no others.
+    """
+    name, key = table_name(entity), [TABLE_OF[entity].id_column]
+    return staging.write_apart(name, rows, apart, key) if apart else staging.write(name, rows, key)
+
+
+def rewrite_table(staging: Staging, table: Dataset, touched: RowsToRows, changed: RowsToRows) -> Dataset:
+    """``Staging.rewrite`` for a merged table, which goes on telling the rows of its latest merge from the others."""
+
+    def changed_and_sourceless(rows: DataFrame) -> DataFrame:
+        nulls = {name: F.lit(None).cast(kind) for name, kind in rows.dtypes if name in SOURCE_COLUMNS}
+        return changed(rows).withColumns(nulls)
+
+    earlier, last = table.split_last()
+    earlier = earlier and staging.rewrite(earlier, touched, changed_and_sourceless)
+    return staging.rewrite(last, touched, changed).after(earlier)
+
+
+def update_table(staging: Staging, table: Dataset, updates: DataFrame) -> Dataset:
+    """A merged table in which each row that ``updates`` names by ``id`` takes the other columns given there."""
+    (key,), columns = table.key, [column for column in updates.columns if column != "id"]
+    new = updates.select(F.col("id").alias("_id"), F.struct(*columns).alias("_new"))
+    same_row = F.col(key) == F.col("_id")
+    values = {column: F.expr(f"if(_new IS NULL, {column}, _new.{column})") for column in columns}
+    return rewrite_table(
+        staging,
+        table,
+        lambda rows: rows.join(new, same_row, "left_semi"),
+        lambda rows: rows.join(new, same_row, "left").withColumns(values).drop(*new.columns),
+    )
 
 
 def read_table(store: Store, table: Dataset) -> DataFrame:
@@ -62,9 +89,13 @@ class PublishedCentral(Database):
         if self._given and table_name(entity) not in self.version.datasets:
             return self._given.stored(entity)
         if entity not in self._tables:
-            self._tables[entity] = align(self.version.read(table_name(entity)), TABLE_OF[entity])
+            rows = self.version.read(table_name(entity)).drop(*SOURCE_COLUMNS)
+            self._tables[entity] = align(rows, _with_stored_columns(TABLE_OF[entity], rows))
         return self._tables[entity]
 
+    def table_of(self, entity: str) -> Table:
+        return _with_stored_columns(TABLE_OF[entity], self.stored(entity))
+
     def without_repeats(self, rows: DataFrame) -> DataFrame:
         """Published tables were checked for unique ids, so they need no shuffle."""
         return self._given.without_repeats(rows) if self._given else rows
@@ -89,3 +120,8 @@ class PublishedCentral(Database):
 
     def report(self, report: str) -> DataFrame:
         return self.version.read(report_name(report))
+
+
+def _with_stored_columns(table: Table, rows: DataFrame) -> Table:
+    extra = {name: kind for name, kind in rows.dtypes if name not in table.columns}
+    return Table(table.name, {**table.columns, **extra})

@@ -13,11 +13,13 @@ behind is therefore invisible, and every earlier version stays readable.
 from __future__ import annotations
 
 import json
+import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +27,11 @@ from sitemerge.operators.keys import require_unique_keys
 from sitemerge.runtime import files
 from sitemerge.runtime.threads import for_each
 
+_DATA = "data"
 _VERSION_FILE = re.compile(r"(\d+)\.json")
 
+RowsToRows = Callable[[DataFrame], DataFrame]
+
 
 class NotPublished(LookupError):
     """A version does not have the dataset that was asked for."""
@@ -34,21 +39,37 @@ class NotPublished(LookupError):
 
 @dataclass(frozen=True)
 class Dataset:
-    """Written rows: their folders within the store, their schema and the columns that identify a row."""
+    """Written rows: their folders within the store, their schema and the columns that identify a row.
+
+    ``superseded`` lists the files of those folders whose rows were written anew in a later one, and
+    ``appended`` is the number of folders that the last ``after`` added.
+    """
 
     name: str
     folders: Sequence[str]
     schema: str
     key: Sequence[str] = ()
+    superseded: Sequence[str] = ()
+    appended: int = 1
 
     def after(self, earlier: Dataset | None) -> Dataset:
         """These rows appended to those of an earlier dataset, which is not rewritten."""
-        return replace(self, folders=[*earlier.folders, *self.folders]) if earlier else self
+        folders, superseded = (earlier.folders, earlier.superseded) if earlier else ((), ())
+        return replace(
+            self,
+            folders=[*folders, *self.folders],
+            superseded=[*superseded, *self.superseded],
+            appended=len(self.folders),
+        )
 
     def split_last(self) -> tuple[Dataset | None, Dataset]:
         """Undo the last ``after``: the earlier rows, if there are any, and those appended to them."""
-        *earlier, last = self.folders
-        return replace(self, folders=earlier) if earlier else None, replace(self, folders=[last])
+        earlier, last = self.folders[: -self.appended], self.folders[-self.appended :]
+        return self.only(earlier) if earlier else None, self.only(last)
+
+    def only(self, folders: Sequence[str]) -> Dataset:
+        superseded = [file for file in self.superseded if posixpath.dirname(file) in folders]
+        return replace(self, folders=list(folders), superseded=superseded, appended=len(folders))
 
 
 @dataclass(frozen=True)
@@ -101,12 +122,24 @@ class Store:
         return Version(self, number, datasets, content["notes"])
 
     def read(self, dataset: Dataset) -> DataFrame:
-        paths = [f"{self.root}/{folder}" for folder in dataset.folders]
+        thinned = {posixpath.dirname(file) for file in dataset.superseded}
+        whole = [folder for folder in dataset.folders if folder not in thinned]
+        paths = [f"{self.root}/{part}" for part in (*whole, *self.files(dataset.only(sorted(thinned))))]
         return self.spark.read.schema(dataset.schema).parquet(*paths)
 
+    def files(self, dataset: Dataset) -> list[str]:
+        """The files that hold the rows of a dataset whose folders have no subfolders."""
+        names = {folder: files.list_names(self.spark, f"{self.root}/{folder}") for folder in dataset.folders}
+        listed = (f"{folder}/{name}" for folder in names for name in names[folder])
+        return sorted({file for file in listed if file.endswith(".parquet")} - set(dataset.superseded))
+
+    def read_files(self, dataset: Dataset, chosen: Iterable[str]) -> DataFrame:
+        """The rows in some of the ``files`` of a dataset."""
+        return self.read(replace(dataset, folders=list(chosen), superseded=()))
+
     def staging(self) -> Staging:
         """Start an attempt, in a folder of its own."""
-        return Staging(self, f"data/{uuid.uuid4().hex}")
+        return Staging(self, f"{_DATA}/{uuid.uuid4().hex}")
 
     def check(self, datasets: Iterable[Dataset]) -> Release:
         """Read staged datasets back; raises DuplicateKeyError if any of them repeats its key."""
@@ -143,8 +176,32 @@ class Staging:
     def write(self, name: str, rows: DataFrame, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Dataset:
         folder = f"{self.folder}/{name}"
         rows.write.parquet(f"{self.store.root}/{folder}", partitionBy=list(partition_by) or None)
-        schema = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-        return Dataset(name, [folder], schema, list(key))
+        return Dataset(name, [folder], rows.schema.toDDL(), list(key))
+
+    def write_apart(self, name: str, rows: DataFrame, apart: str, key: Sequence[str] = ()) -> Dataset:
+        """Like ``write``, but the rows that meet the condition ``apart`` get a folder of their own."""
+        marked = rows.selectExpr("*", f"{apart} AS `set-apart`")
+        written = self.write(name, marked, key, partition_by=["set-apart"])
+        (folder,) = written.folders
+        names = sorted(files.list_names(self.store.spark, f"{self.store.root}/{folder}"))
+        parts = [f"{folder}/{part}" for part in names if part.startswith("set-apart=")]
+        return replace(written.only(parts or [folder]), schema=rows.schema.toDDL())
+
+    def rewrite(self, dataset: Dataset, touched: RowsToRows, changed: RowsToRows) -> Dataset:
+        """The dataset with some rows changed. Only the files that hold such a row are written anew.
+
+        ``touched`` narrows the dataset's rows to those that change, and ``changed`` gives the new
+        state of all the rows that it is handed. One row per file is collected.
+        """
+        rows = self.store.read(dataset).selectExpr("*", "_metadata.file_path AS _file")
+        found = {unquote(row[0]) for row in touched(rows).select("_file").distinct().collect()}
+        if not found:
+            return dataset
+        hit = {path[path.rindex(f"/{_DATA}/") + 1 :] for path in found}
+        rewritten = self.within(uuid.uuid4().hex).write(dataset.name, changed(self.store.read_files(dataset, hit)))
+        in_use = {posixpath.dirname(file) for file in self.store.files(dataset) if file not in hit}
+        kept = [folder for folder in dataset.folders if folder in in_use]
+        return replace(dataset, superseded=sorted({*dataset.superseded, *hit})).only([*kept, *rewritten.folders])
 
     def write_each(
         self,

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from sitemerge.runtime.scratch import new_scratch_folder
 from sitemerge.schema import DRUG_ORDER_FIELDS, FACILITY, TABLE_OF, TABLES, Table
 
 _ARROW_TYPES = {
@@ -105,3 +106,8 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 
 def stored_files(table: DataFrame) -> list[Path]:
     return [Path(urlparse(file).path) for file in table.inputFiles()]
+
+
+def scratch_root(spark: SparkSession) -> Path:
+    """The folder that holds all of the session's intermediate tables."""
+    return Path(urlparse(new_scratch_folder(spark, "probe")).path).parent

@@ -19,7 +19,7 @@ from sitemerge.schema import ENTITIES, GRANTED_ROLES, TABLE_OF, TABLES
 from sitemerge.sources.extracts import Extract
 from sitemerge.sources.published import PublishedCentral
 from sitemerge.sources.store import NotPublished
-from tests.support import assert_matches_sql, assert_rows, duckdb_over, write_extract
+from tests.support import assert_matches_sql, assert_rows, bag, duckdb_over, scratch_root, write_extract, write_file
 
 FALLBACK = f"(SELECT min(location_id) FROM facility WHERE name = '{DEFAULT_FALLBACK_NAME}')"
 SECTION_JOBS = {
@@ -107,6 +107,15 @@ def test_replacement_uuids_are_well_formed_and_unique(outcome, entity):
         assert everyone.count(uuid) == 1
 
 
+@pytest.mark.parametrize("entity", BACKFILLED_ENTITIES)
+def test_the_last_section_writes_only_the_rows_without_a_location(outcome, entity):
+    states = outcome.after_each_section()
+    before, after = (states[name].version.dataset(f"tables/{entity}") for name in ("linked_records", "locations"))
+    store = outcome.after.version.store
+    written = store.read_files(after, set(store.files(after)) - set(store.files(before)))
+    assert_rows(written.select(*after.key), store.read(before).where("location_id IS NULL").select(*before.key))
+
+
 def test_reports_run_on_a_published_version(outcome, sample_extract):
     assert_matches_sql(patient_summaries(outcome.after), expected_sql("unified_patient_summary"), sample_extract)
 
@@ -140,6 +149,17 @@ def test_a_stopped_merge_is_invisible_and_resumes_to_the_same_result(spark, tang
     assert_is_merge_of(finished, tangled_extract)
 
 
+def test_a_stopped_merge_leaves_no_scratch_and_refuses_changed_input(spark, tmp_path, store):
+    folder, scratch = write_extract(tmp_path / "extract"), scratch_root(spark)
+    before = set(scratch.iterdir())
+    with pytest.raises(MergeStopped):
+        run_merge(spark, folder, store.root, stop_after="users")
+    assert set(scratch.iterdir()) == before
+    write_file(Path(folder, "visit.parquet"), TABLE_OF["visit"], [{"site": "a", "visit_id": 1}])
+    with pytest.raises(ConflictingMerge, match="changed after"):
+        run_merge(spark, folder, store.root)
+
+
 def test_a_rerun_adds_only_what_cannot_be_recognised(spark, tangled_extract, tmp_path):
     second_input = derive_extract(tmp_path / "second", tangled_extract, "true", merged_from=tangled_extract)
     first, second = (
@@ -168,8 +188,12 @@ def test_sites_merged_in_turn_build_on_each_other(spark, tangled_extract, tmp_pa
     after_first, after_second = store.version(len(SECTIONS)), store.latest()
     assert_is_merge_of(PublishedCentral(after_second), second)
     assert_matches_sql(after_second.read("reports/persons"), expected_sql("person_section"), second)
-    for name in ("tables/person", "tables/encounter"):
-        assert after_second.dataset(name).folders[:-1] == after_first.dataset(name).folders
+    for entity in ENTITIES:
+        old, new = (version.dataset(f"tables/{entity}") for version in (after_first, after_second))
+        for file in set(store.files(old)) - set(store.files(new)):
+            columns = list(TABLE_OF[entity].columns)
+            rows_then, rows_now = store.read_files(old, [file])[columns], store.read(new)[columns]
+            assert bag(rows_then) - bag(rows_now), f"{file} was written anew although none of its rows changed"
 
 
 def test_the_links_of_the_published_database_are_checked(spark, tangled_extract, tmp_path):

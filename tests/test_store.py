@@ -6,6 +6,7 @@ import pytest
 
 from sitemerge.operators.keys import DuplicateKeyError
 from sitemerge.sources.older_layouts import publish_aligned
+from sitemerge.sources.published import read_table, stage_table, update_table
 from sitemerge.sources.store import NotPublished
 from tests.support import assert_rows
 
@@ -51,6 +52,23 @@ def test_a_version_file_that_was_cut_off_is_ignored(spark, store):
     assert store.latest().number == 1
 
 
+def test_one_changed_link_rewrites_one_file(spark, store):
+    def part(first: int):
+        rows = spark.range(first, first + 40, numPartitions=4)
+        rows = rows.selectExpr("id AS obs_id", "0L AS obs_group_id", "id AS source_id")
+        return stage_table(store.staging(), "obs", rows)
+
+    table = before = part(40).after(part(0))
+    for changed in (7, 8, 47):
+        update = spark.sql(f"SELECT {changed}L AS id, bigint(NULL) AS obs_group_id")
+        updated = update_table(store.staging(), table, update)
+        assert len(set(store.files(table)) ^ set(store.files(updated))) == 2
+        table = updated
+    expected = [(n, None if n in (7, 8, 47) else 0, n if n >= 40 else None) for n in range(80)]
+    assert_rows(read_table(store, store.staging().publish([table]).store.latest().dataset(table.name)), expected)
+    assert store.read(before).where("obs_group_id = 0").count() == 80
+
+
 def test_older_layouts_are_appended_by_column_name(spark, store, tmp_path):
     paths = {"old": str(tmp_path / "old"), "shuffled": str(tmp_path / "shuffled")}
     spark.sql("SELECT 1 AS person_id, 'F' AS gender").write.parquet(paths["old"])

@@ -99,7 +99,7 @@ def screen_by_digest(sites: Database, entity: str, store: Store) -> DataFrame:
     """
     name, latest = _digest_name(entity), store.latest()
     digest = Digest(latest.read(name), latest.notes[name])
-    return sites.without_repeats(digest.flag_absent(sites.delivered(entity, "uuid"), "uuid", "surely_new").drop("uuid"))
+    return digest.flag_absent(sites.delivered(entity, "uuid"), "uuid", "surely_new")
 
 
 def _digest_name(entity: str) -> str:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitemerge.operators.lookup import lookup
+from sitemerge.runtime.session import split_hot_keys
 
 # Together these give about 0.4% false positives.
 VALUES_PER_WORD = 4
@@ -35,9 +35,20 @@ class Digest:
         return cls(placed.groupBy("word").agg(F.bit_or("mask").alias("bits")).sortWithinPartitions("word"), size)
 
     def flag_absent(self, rows: DataFrame, column: str, flag: str) -> DataFrame:
-        """Add a flag that is true only if the value is null or certainly was not among those digested."""
-        probed = lookup(rows.selectExpr("*", *_placement(column, self.size)), self.words, ["word"])
-        return probed.selectExpr(*rows.columns, f"NOT ((bits & mask) <=> mask) AS {flag}")
+        """The distinct rows, with a flag in place of ``column``: true only if that is null or was surely not digested.
+
+        Repeats of a row probe the same word, so they are dropped within the join's own shuffle.
+        Nulls probe any word, by a hash of their row, lest they all meet in one task.
+        """
+        split_hot_keys(rows.sparkSession)
+        others = [name for name in rows.columns if name != column]
+        placed = rows.selectExpr(*others, *_placement(column, self.size))
+        placed = placed.withColumns(
+            {"word": F.coalesce("word", F.xxhash64(*others)), "mask": F.when(F.col("word").isNotNull(), F.col("mask"))}
+        )
+        probed = placed.join(self.words, "word", "left")
+        flagged = probed.selectExpr("word", *others, f"coalesce((bits & mask) != mask, true) AS {flag}")
+        return flagged.distinct().drop("word")
 
 
 def _placement(column: str, size: int) -> tuple[str, str]:

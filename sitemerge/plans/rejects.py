@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sitemerge.operators.conflicts import SOURCE_KEY
 from sitemerge.operators.frames import drop_repeats, union_all
 from sitemerge.operators.lookup import lookup
-from sitemerge.plans.entity_merge import EntityMerge
+from sitemerge.plans.entity_merge import EntityMerge, Screening
 from sitemerge.plans.merge import Merge
+from sitemerge.plans.rules import RULES, Need
+from sitemerge.runtime.scratch import materialize
 from sitemerge.runtime.threads import for_each, together
 from sitemerge.schema import ENTITIES
 from sitemerge.sources.published import report_name
@@ -19,6 +22,12 @@ LOST_PROVIDERS = report_name("links_without_provider")
 
 PROVIDER_LINKS = ("appointment_provider", "encounter_provider")
 
+# The entities whose admissions are stored for the sake of others: their children's screening, or the lost providers.
+_ADMITTED_ANYWAY = {
+    *(link.parent for rule in RULES.values() for link in rule.links if link.need is Need.MAPPED),
+    *PROVIDER_LINKS,
+}
+
 
 def rejected_rows(part: EntityMerge) -> DataFrame:
     """The site rows of an entity that are not added, each with the first reason that applies.
@@ -27,15 +36,24 @@ def rejected_rows(part: EntityMerge) -> DataFrame:
     the row was added or lost to an earlier one; if none did, central already had the row. The log
     is thus read off the merge's own steps and cannot disagree with it.
     """
-    place = "concat('row ', string(source_id), ' ', site)"
-    if part.rule.known_by == ("uuid",):
-        place = f"coalesce('uuid ' || uuid, {place})"
-    winners = part.newcomers().selectExpr(f"{place} AS place", "struct(site, source_id) AS winner")
     rows, checks = part.screened()
-    contest = [("already_central", "winner IS NOT NULL"), ("duplicate_uuid", "winner = struct(site, source_id)")]
-    first_failed = ", ".join(f"if({passes}, NULL, '{reason}')" for reason, passes in (*checks, *contest))
-    judged = lookup(rows, winners, {place: "place"}).selectExpr(*SOURCE_KEY, f"coalesce({first_failed}) AS reason")
-    return drop_repeats(judged.where("reason IS NOT NULL"), ["source_id", "site"])
+    if part.entity in _ADMITTED_ANYWAY:
+        newcomers = part.admitted()
+    else:
+        # Nothing needs these rows' new ids, and storing the screening is cheaper than numbering them.
+        rows = materialize(rows, f"{part.entity}-screened")
+        newcomers = part.newcomers_among(Screening(rows, checks).passing())
+    failures = (F.when(~F.coalesce(flag, F.lit(False)), reason) for reason, flag in checks)
+    rows = rows.withColumn("reason", F.coalesce(*failures, F.lit(None).cast("string")))
+
+    place = ["uuid"] if part.rule.known_by == ("uuid",) else ["source_id", "site"]
+    winners = newcomers.selectExpr(*place, "struct(site, source_id) AS winner")
+    # A candidate without a uuid is always added.
+    open_cases = rows.where(f"reason IS NOT NULL OR {place[0]} IS NOT NULL")
+    lost = "CASE WHEN winner IS NULL THEN 'already_central' WHEN winner != (site, source_id) THEN 'duplicate_uuid' END"
+    judged = lookup(open_cases.select(*dict.fromkeys([*SOURCE_KEY, *place]), "reason"), winners, place)
+    rejected = judged.selectExpr(*SOURCE_KEY, f"coalesce(reason, {lost}) AS reason").where("reason IS NOT NULL")
+    return drop_repeats(rejected, ["source_id", "site"])
 
 
 def links_without_provider(merge: Merge) -> DataFrame:

@@ -141,5 +141,5 @@ def test_totals_count_only_what_lies_strictly_before(spark):
 def test_a_digest_errs_rarely_and_on_one_side_only(spark, size):
     values = spark.range(size + 20_000).selectExpr("id", "if(id = 0, NULL, concat('value ', id)) AS value")
     screened = Digest.of(values.where(F.col("id") < size), "value").flag_absent(values, "value", "absent").collect()
-    assert all(row.absent == (row.value is None) for row in screened if row.id < size)
+    assert all(row.absent == (row.id == 0) for row in screened if row.id < size)
     assert sum(not row.absent for row in screened if row.id >= size) < 0.01 * 20_000

@@ -6,12 +6,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitemerge.operators import graphs
 from sitemerge.operators.conflicts import first_claims
 from sitemerge.operators.frames import drop_repeats
 from sitemerge.operators.lookup import lookup
 from sitemerge.operators.numbering import allocate_ids
+from sitemerge.operators.pairing import join_in_tiles
+from sitemerge.plans.rejects import rejected_rows
 from sitemerge.queries import audits
 from sitemerge.queries.workspace import trial_merge
+from sitemerge.runtime.scratch import materialize
 from tests.support import settings
 
 ROWS = 120_000
@@ -59,6 +63,40 @@ def test_null_keys_are_spread_without_adaptive_execution(spark):
         assert largest_share(lookup(with_hot_key(spark, "NULL"), spark.range(ROWS), {"key": "id"})) < 0.05
 
 
+def test_a_third_of_all_rows_under_one_group_is_shared_among_tasks_in_every_pass(spark, monkeypatch):
+    shares = []
+
+    def measured(rows, label):
+        written = materialize(rows.withColumn("task", F.spark_partition_id()), label)
+        shares.append(max((count for _, count in written.groupBy("task").count().collect()), default=0) / ROWS)
+        return materialize(written.drop("task"), label)
+
+    monkeypatch.setattr(graphs, "materialize", measured)
+    # Rows 0 to 299 are groups within group 1, and a third of all rows are members of those.
+    parent = "CASE WHEN id = 1 THEN -1 WHEN id < 300 THEN 1 WHEN id % 3 = 0 THEN id % 300 ELSE -id END AS parent"
+    with settings(spark, {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g"}):
+        followed = graphs.follow_links(spark.range(ROWS, numPartitions=16).selectExpr("id AS node", parent))
+        assert followed.where("top = -1").count() == ROWS // 3 + 200
+    assert len(shares) > 2 and max(shares) < 0.1
+
+
+def test_a_large_block_is_paired_in_full_by_many_tasks(spark):
+    members = spark.range(9000).selectExpr("if(id < 8000, 0, id) AS block", "id")
+    pairs = join_in_tiles(members.where("id % 100 = 0").withColumnRenamed("id", "other"), members, ["block"])
+    assert pairs.distinct().count() == 80 * 8000 + 10 and largest_share(pairs) < 0.25
+
+
+def test_rejects_are_read_off_the_stored_admissions(spark, sample_extract, capsys):
+    merge = trial_merge(spark, sample_extract)
+    assert set(merge["visit"].admitted().inputFiles()) < set(rejected_rows(merge["visit"]).inputFiles())
+    assert plan_of(rejected_rows(merge["obs"]), capsys).count("/obs.parquet]") == 1
+
+
+def test_the_uuid_screen_shuffles_site_rows_once(spark, sample_extract, capsys):
+    tree = plan_of(audits.approx_uuid_screen(spark, sample_extract), capsys).partition("\n\n")[0]
+    assert tree.count("Exchange") == tree.count("Scan parquet") == 2
+
+
 def test_one_large_site_is_numbered_by_many_tasks(spark):
     numbered = allocate_ids(with_hot_key(spark, "7"), ["site", "source_id"], spark.range(1))
     assert len(numbered.inputFiles()) == 32

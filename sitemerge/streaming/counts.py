@@ -8,21 +8,20 @@ that is sent over and over is a hot spot.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitemerge.functions.dates import cycle_start
 from sitemerge.functions.grading import grade
+from sitemerge.operators.id_maps import last_copy_map
 from sitemerge.operators.id_sets import tally
-from sitemerge.operators.lookup import found_in
-from sitemerge.plans.validation import person_map_from_origins
 from sitemerge.runtime.scratch import materialize
 from sitemerge.schema import CENTRAL, ENCOUNTER, OBS, PERSON
 from sitemerge.sources.database import Database
 from sitemerge.sources.store import Dataset, Staging, Store, Version
 from sitemerge.streaming.feed import Feed, catch_up
+from sitemerge.streaming.keys import BatchKeys
 from sitemerge.streaming.tables import StreamTable
 
 ENCOUNTER_COUNTS = StreamTable(
@@ -45,19 +44,22 @@ INTAKE = StreamTable(
 def update_encounter_counts(feed: Feed, sites: Database, central: Database, store: Store) -> DataFrame:
     """Keep each site patient's count of arrived encounters, graded against central's count."""
 
-    @cache
-    def central_counts() -> DataFrame:
-        counts = tally(central.delivered("encounter", "patient_id AS target_id"))
+    def central_counts(patients: BatchKeys) -> DataFrame:
+        site_persons = patients.narrow(sites.delivered("person", "person_id AS patient_id")).distinct()
+        copies = central.delivered("person", "origin_site", "person_id2", "person_id2 AS patient_id")
+        copies = patients.narrow(copies.withColumn("site", F.col("origin_site")))
+        mapped = materialize(last_copy_map(site_persons, copies), "person-map")
+        encounters = central.delivered("encounter", "patient_id AS target_id")
+        counts = tally(BatchKeys(mapped.select("target_id")).narrow(encounters))
         counts = counts.groupBy("target_id").agg(F.sum("distinct_rows").alias("dest_count"))
-        mapped = person_map_from_origins(sites, central).join(counts, "target_id")
-        return materialize(mapped.selectExpr("site", "source_id AS patient_id", "dest_count"), "dest-counts")
+        return mapped.join(counts, "target_id").select("site", "patient_id", "dest_count")
 
-    def roll_up(tallies: DataFrame) -> DataFrame:
+    def roll_up(tallies: DataFrame, patients: BatchKeys) -> DataFrame:
         discrepancy = F.col("dest_count") - F.col("source_count")
         return (
             tallies.groupBy("patient_id", "site")
             .agg(F.sum("distinct_rows").alias("source_count"))
-            .join(central_counts(), ["patient_id", "site"], "left")
+            .join(central_counts(patients), ["patient_id", "site"], "left")
             .fillna({"dest_count": 0})
             .withColumns({"discrepancy": discrepancy, "status": grade(discrepancy)})
         )
@@ -69,7 +71,7 @@ def update_encounter_counts(feed: Feed, sites: Database, central: Database, stor
 def update_person_map(feed: Feed, store: Store) -> DataFrame:
     """Keep, per origin, the newest and the oldest of the central persons that have arrived."""
 
-    def roll_up(tallies: DataFrame) -> DataFrame:
+    def roll_up(tallies: DataFrame, _: BatchKeys) -> DataFrame:
         return tallies.groupBy("old_person_id", "site").agg(
             F.max("largest_id").alias("new_person_id"),
             F.min("smallest_id").alias("first_person_id"),
@@ -84,7 +86,7 @@ def update_person_map(feed: Feed, store: Store) -> DataFrame:
 def update_intake(feed: Feed, store: Store) -> DataFrame:
     """Keep counts of the observations typed in per site and monthly cycle. A late arrival revises its cycle."""
 
-    def roll_up(tallies: DataFrame) -> DataFrame:
+    def roll_up(tallies: DataFrame, _: BatchKeys) -> DataFrame:
         return tallies.groupBy("cycle_start", "site").agg(
             F.expr("sum(distinct_rows) AS observations"),
             F.expr("sum(if(late, distinct_rows, 0)) AS entered_late"),
@@ -103,7 +105,7 @@ def update_intake(feed: Feed, store: Store) -> DataFrame:
 
 
 def _keep_counting(
-    rows: DataFrame, roll_up: Callable[[DataFrame], DataFrame], totals: StreamTable, store: Store
+    rows: DataFrame, roll_up: Callable[[DataFrame, BatchKeys], DataFrame], totals: StreamTable, store: Store
 ) -> DataFrame:
     """Tally a stream, and after each batch roll the tallies up anew for the keys of ``totals`` that it touched."""
     running = tally(rows).drop("all_rows")
@@ -112,9 +114,8 @@ def _keep_counting(
 
     def store_totals(changed: DataFrame, version: Version, staging: Staging) -> list[Dataset]:
         staged = tallies.add(changed, version, staging)
-        # As one struct, a key with a null in it equals itself.
-        key = F.struct(*totals.key).alias("key")
-        touched = found_in(staged.all_rows.select("*", key), staged.new_rows.select(key), ["key"])
-        return [staged.dataset, totals.add(roll_up(touched), version, staging).dataset]
+        keys = BatchKeys(staged.new_rows.select(*totals.key))
+        touched = tallies.matching(store, staged.dataset, keys) if version.number else staged.new_rows
+        return [staged.dataset, totals.add(roll_up(touched, keys), version, staging).dataset]
 
     return totals.read(catch_up(running, store, store_totals))

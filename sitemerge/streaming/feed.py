@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,7 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitemerge.runtime.files import literal
+from sitemerge.runtime.scratch import scratch_scope
 from sitemerge.schema import CENTRAL, Table
+from sitemerge.sources.extracts import Extract
 from sitemerge.sources.store import Dataset, Staging, Store, Version
 
 # State is never evicted and in time outgrows the heap. These apply unless the session sets them.
@@ -34,13 +36,12 @@ class Feed:
     files_per_batch: int | None = None
 
     def rows(self, table: Table) -> DataFrame:
-        """The table's rows as a stream, with the declared schema."""
-        reader = self.spark.readStream.schema(table.ddl)
+        """The table's rows as a stream, with the declared schema. The files there now must fit it, as in an extract."""
+        reader = self.spark.readStream.schema(Extract(self.spark, self.folder).table(table).schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A stream's path must be a folder or a pattern; the pattern lets a table be a single file too.
-        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self.folder))
-        return reader.parquet(f"{literal_folder}/{{{table.file_name}}}")
+        return reader.parquet(f"{literal(str(self.folder))}/{{{table.file_name}}}")
 
     def site_rows(self, table: Table) -> DataFrame:
         return self.rows(table).where(F.col("site") != CENTRAL)
@@ -52,7 +53,7 @@ def catch_up(stream: DataFrame, store: Store, handle: BatchHandler) -> Version:
     ``handle`` gets a micro-batch (for an aggregate, the groups that changed), the version so far
     and a staging folder, and returns the datasets it staged. They are published together with the
     batch's number. A batch that Spark replays after a stop is recognised by that number, and one
-    that failed half way has published nothing.
+    that failed half way has published nothing. A batch's intermediate tables end with it.
     """
 
     def publish(batch: DataFrame, number: int) -> None:
@@ -61,7 +62,8 @@ def catch_up(stream: DataFrame, store: Store, handle: BatchHandler) -> Version:
             # Running the batch is still what brings Spark's own state up to date.
             batch.write.format("noop").mode("append").save()
         else:
-            store.publish(store.check(handle(batch, latest, store.staging())), latest, {"batch": number})
+            with scratch_scope(store.spark, "batch"):
+                store.publish(store.check(handle(batch, latest, store.staging())), latest, {"batch": number})
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(availableNow=True)
     with _defaults(store.spark, STATE_SETTINGS):

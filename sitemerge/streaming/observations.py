@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +14,11 @@ from sitemerge.operators.id_maps import translate
 from sitemerge.operators.numbering import allocate_ids
 from sitemerge.runtime.scratch import materialize
 from sitemerge.runtime.threads import together
-from sitemerge.schema import OBS
+from sitemerge.schema import OBS, quoted
 from sitemerge.sources.database import Database
 from sitemerge.sources.store import Dataset, Staging, Store, Version
 from sitemerge.streaming.feed import Feed, catch_up
+from sitemerge.streaming.keys import BatchKeys
 from sitemerge.streaming.tables import StreamTable
 
 _SITE_ROW = OBS.ddl.replace(OBS.id_column, "source_id", 1)
@@ -22,6 +26,9 @@ _SITE_ROW = OBS.ddl.replace(OBS.id_column, "source_id", 1)
 ADDED = StreamTable("added_obs", f"target_id bigint, {_SITE_ROW}", key=("uuid",))
 QUARANTINED = StreamTable("quarantined_obs", f"reason string, {_SITE_ROW}", key=("source_id", "site"))
 
+# One row: the highest id that was in use after the last batch.
+HIGHEST_ID = "highest_obs_id"
+
 
 def merge_arrivals(feed: Feed, central: Database, patient_map: DataFrame, store: Store) -> DataFrame:
     """Add the arrived observations whose uuid central lacks, and return all that were added so far.
@@ -29,8 +36,25 @@ def merge_arrivals(feed: Feed, central: Database, patient_map: DataFrame, store:
     A uuid gets its ``target_id`` when it is first seen and keeps it. Its content is that of its
     first row by site and id, so such a row that arrives late replaces the content. ``person_id``
     is the merged patient; the other links are still those of the site. Rows without a uuid or
-    without a merged patient are quarantined.
+    without a merged patient are quarantined. Extra columns that the feed declares are carried along.
     """
+    arrivals = feed.site_rows(OBS)
+    extra = "".join(f", {quoted(name)} {kind}" for name, kind in arrivals.dtypes if name not in OBS.columns)
+    added, quarantined = (replace(table, schema=table.schema + extra) for table in (ADDED, QUARANTINED))
+
+    @cache
+    def highest_in_central() -> int:
+        return central.delivered("obs").agg(F.max("id")).first()[0] or 0
+
+    def add(candidates: DataFrame, version: Version, staging: Staging) -> list[Dataset]:
+        uuids = BatchKeys(candidates.select("uuid"))
+        stored = added.matching(store, version.datasets.get(added.name), uuids)
+        given = version.read(HIGHEST_ID) if HIGHEST_ID in version.datasets else added.read(version)
+        taken = given.agg(F.greatest(F.max("target_id"), F.lit(highest_in_central())).alias("target_id"))
+        changes = _changes(candidates, uuids.narrow(central.delivered("obs", "uuid")), stored, taken)
+        staged = added.add(changes, version, staging)
+        highest = taken.union(staged.new_rows.select("target_id")).agg(F.max("target_id").alias("target_id"))
+        return [staged.dataset, staging.write(HIGHEST_ID, highest)]
 
     def merge_batch(batch: DataFrame, version: Version, staging: Staging) -> list[Dataset]:
         reason = F.when(F.col("uuid").isNull(), "null_uuid").when(F.col("patient").isNull(), "unmapped_person")
@@ -38,24 +62,20 @@ def merge_arrivals(feed: Feed, central: Database, patient_map: DataFrame, store:
         screened = materialize(screened, "arrivals")
         unfit = drop_repeats(screened.where("reason IS NOT NULL"), QUARANTINED.key)
         candidates = screened.where("reason IS NULL").withColumn("person_id", F.col("patient"))
-        return together(
-            store.spark,
-            lambda: ADDED.add(_changes(candidates, central, ADDED.read(version)), version, staging).dataset,
-            lambda: QUARANTINED.add(unfit, version, staging).dataset,
+        staged, set_aside = together(
+            store.spark, lambda: add(candidates, version, staging), lambda: quarantined.add(unfit, version, staging)
         )
+        return [*staged, set_aside.dataset]
 
-    arrivals = feed.site_rows(OBS).withColumnRenamed(OBS.id_column, "source_id")
-    return ADDED.read(catch_up(arrivals, store, merge_batch))
+    return added.read(catch_up(arrivals.withColumnRenamed(OBS.id_column, "source_id"), store, merge_batch))
 
 
-def _changes(candidates: DataFrame, central: Database, added: DataFrame) -> DataFrame:
+def _changes(candidates: DataFrame, known: DataFrame, added: DataFrame, taken: DataFrame) -> DataFrame:
     """The candidates that bring a new uuid or precede the stored row of theirs, with their ``target_id``."""
-    known = central.delivered("obs", "uuid")
     stored = added.selectExpr("uuid", "target_id", "struct(site, source_id) AS stored_row")
     claims = first_claims(candidates.select(*SOURCE_KEY, "uuid"), known, ["uuid"]).join(stored, "uuid", "left")
     winners = claims.where("stored_row IS NULL OR struct(site, source_id) < stored_row")
     winners = materialize(winners.select(*SOURCE_KEY, "target_id"), "claims")
-    taken = known.select("id").union(added.select("target_id"))
     new = allocate_ids(winners.where("target_id IS NULL").drop("target_id"), SOURCE_KEY, taken)
     ids = new.union(winners.where("target_id IS NOT NULL"))
     return drop_repeats(candidates, ["source_id", "site"]).join(ids, ["source_id", "site"])

@@ -7,21 +7,31 @@ from pyspark.sql import functions as F
 
 from sitemerge.operators.frames import drop_repeats, union_all
 from sitemerge.operators.lookup import lookup
+from sitemerge.runtime.scratch import materialize
+from sitemerge.runtime.threads import together
 from sitemerge.schema import CLINICAL_ORDER, ENCOUNTER
 from sitemerge.sources.store import Dataset, Staging, Store, Version
 from sitemerge.streaming.feed import Feed, catch_up
+from sitemerge.streaming.keys import BatchKeys
 from sitemerge.streaming.tables import StreamTable
 
 # An order and its encounter belong together only if they were typed in at most this far apart.
 MAX_HOURS_APART = 720
 
-ARRIVED = StreamTable(
-    "arrived", "is_order boolean, site string, id bigint, encounter_id bigint, date_created timestamp_ntz, uuid string"
+_ORDER_KEY, _ENCOUNTER_KEY = ("order_id", "site"), ("encounter_id", "site")
+
+ENCOUNTERS = StreamTable(
+    "arrived_encounters",
+    "site string, encounter_id bigint, encounter_created timestamp_ntz, encounter_uuid string",
+    _ENCOUNTER_KEY,
 )
-RELEASED = StreamTable(
-    "released_orders", "site string, order_id bigint, encounter_uuid string", key=("order_id", "site")
+RELEASED = StreamTable("released_orders", "site string, order_id bigint, encounter_uuid string", _ORDER_KEY)
+# An order that is released after it was held stays here, no longer waiting.
+HELD = StreamTable(
+    "held_orders",
+    "site string, order_id bigint, encounter_id bigint, date_created timestamp_ntz, waiting boolean",
+    _ORDER_KEY,
 )
-HELD = StreamTable("held_orders", "site string, order_id bigint, encounter_id bigint, date_created timestamp_ntz")
 
 
 def release_orders(feed: Feed, store: Store) -> DataFrame:
@@ -30,27 +40,31 @@ def release_orders(feed: Feed, store: Store) -> DataFrame:
     The two streams meet in a batch join inside each micro-batch. A stream-stream join would keep
     all orders of one encounter in one state partition, which nothing can split.
     """
-    orders = feed.site_rows(CLINICAL_ORDER).selectExpr(
-        "true AS is_order", "site", "order_id AS id", "encounter_id", "date_created"
-    )
+    orders = feed.site_rows(CLINICAL_ORDER).select("site", "order_id", "encounter_id", "date_created")
     encounters = feed.site_rows(ENCOUNTER).selectExpr(
-        "false AS is_order", "site", "encounter_id AS id", "date_created", "uuid"
+        "site", "encounter_id", "date_created AS encounter_created", "uuid AS encounter_uuid"
     )
     version = catch_up(union_all([orders, encounters]), store, _release)
     released = RELEASED.read(version).selectExpr("site", "order_id", "'released' AS state", "encounter_uuid")
-    return union_all([released, HELD.read(version).selectExpr("site", "order_id", "'held' AS state")])
+    return union_all([released, HELD.read(version).where("waiting").selectExpr("site", "order_id", "'held' AS state")])
 
 
 def _release(batch: DataFrame, version: Version, staging: Staging) -> list[Dataset]:
-    """An order that comes again is simply judged again, with the same outcome."""
-    arrived = ARRIVED.add(drop_repeats(batch, ["id", "site", "is_order"]), version, staging)
-    new_orders = arrived.new_rows.where("is_order").select("site", "id", "encounter_id", "date_created")
-    waiting = HELD.read(version).union(new_orders)
-    encounters = arrived.all_rows.where("NOT is_order")
-    encounters = encounters.selectExpr("site", "id", "date_created AS encounter_created", "uuid AS encounter_uuid")
-
-    paired = lookup(waiting, encounters, {"encounter_id": "id", "site": "site"}, "inner")
+    """Judge the batch's orders, and the held ones whose encounter it brings. An order may be judged again."""
+    store, batch = staging.store, materialize(batch, "arrivals")
+    arrived = ENCOUNTERS.add(drop_repeats(batch.where("order_id IS NULL"), _ENCOUNTER_KEY), version, staging)
+    held = HELD.matching(store, version.datasets.get(HELD.name), BatchKeys(arrived.new_rows.select(*_ENCOUNTER_KEY)))
+    new = batch.where("order_id IS NOT NULL").selectExpr(*held.columns[:-1], "false AS waiting")
+    due = new.union(held.where("waiting")).groupBy(*held.columns[:-1]).agg(F.bool_or("waiting").alias("was_held"))
+    due = materialize(due, "due-orders")
+
+    encounters = ENCOUNTERS.matching(store, arrived.dataset, BatchKeys(due.select(*_ENCOUNTER_KEY)))
     close = F.abs(F.col("date_created") - F.col("encounter_created")) <= F.expr(f"INTERVAL {MAX_HOURS_APART} HOURS")
-    released = RELEASED.add(drop_repeats(paired.where(close), RELEASED.key), version, staging)
-    still_waiting = drop_repeats(waiting, RELEASED.key).join(released.new_rows, list(RELEASED.key), "left_anti")
-    return [arrived.dataset, released.dataset, HELD.replace(still_waiting, version, staging)]
+    paired = lookup(due, encounters, _ENCOUNTER_KEY)
+    judged = materialize(paired.withColumn("waiting", ~close.eqNullSafe(True)), "judged-orders")
+    released, still_held = together(
+        store.spark,
+        lambda: RELEASED.add(judged.where("NOT waiting"), version, staging),
+        lambda: HELD.add(judged.where("waiting OR was_held"), version, staging),
+    )
+    return [arrived.dataset, released.dataset, still_held.dataset]

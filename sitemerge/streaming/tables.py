@@ -3,62 +3,72 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitemerge.sources.store import Dataset, Staging, Store, Version
+from sitemerge.streaming.keys import BatchKeys
 
-# After this many batches their folders are rewritten as one.
-MAX_FOLDERS = 32
+# This many folders of one age are rewritten as one, so a row is rewritten only a logarithmic number of times.
+FOLDERS_PER_TIER = 8
 
 
 @dataclass(frozen=True)
 class Addition:
-    """A staged table: what to publish, the rows that were just added to it, and all its rows."""
+    """A staged table: what to publish, and the rows that were just added to it."""
 
     dataset: Dataset
     new_rows: DataFrame
-    all_rows: DataFrame
 
 
 @dataclass(frozen=True)
 class StreamTable:
-    """A table to which each batch writes only its own rows. With a ``key``, these replace older ones."""
+    """A table to which each batch writes only its own rows. They replace older ones with their ``key``."""
 
     name: str
     schema: str
-    key: Sequence[str] = ()
+    key: Sequence[str]
 
     def read(self, version: Version) -> DataFrame:
         """The rows as of a version; none before the first batch."""
-        if self.name not in version.datasets:
-            return version.store.spark.createDataFrame([], self.schema).limit(0)
-        return self._rows(version.store, version.datasets[self.name])
+        return self.matching(version.store, version.datasets.get(self.name), None)
 
-    def add(self, rows: DataFrame, version: Version, staging: Staging) -> Addition:
-        """Stage the table as of ``version`` with ``rows`` added to it, or upserted if it has a key."""
-        store, earlier = staging.store, version.datasets.get(self.name)
-        if earlier and len(earlier.folders) >= MAX_FOLDERS:
-            earlier = self._write(self.read(version), version.number, staging.within("compacted"))
-        new = self.replace(rows, version, staging)
-        whole = new.after(earlier)
-        return Addition(whole, self._rows(store, new), self._rows(store, whole))
-
-    def replace(self, rows: DataFrame, version: Version, staging: Staging) -> Dataset:
-        """Stage the table with only these rows."""
-        return self._write(rows, version.number + 1, staging)
+    def matching(self, store: Store, dataset: Dataset | None, keys: BatchKeys | None) -> DataFrame:
+        """The rows with one of a batch's keys, which are picked before anything is shuffled.
 
-    def _write(self, rows: DataFrame, number: int, staging: Staging) -> Dataset:
-        columns = StructType.fromDDL(self.schema).names
-        return staging.write(self.name, rows.selectExpr(*columns, f"{number} AS written_in"))
-
-    def _rows(self, store: Store, dataset: Dataset) -> DataFrame:
+        A row and the one that replaces it must agree in the columns of those keys.
+        """
+        if dataset is None:
+            return store.spark.createDataFrame([], self.schema).limit(0)
         rows = store.read(dataset)
         *columns, written_in = rows.columns
-        if self.key and len(dataset.folders) > 1:
+        if keys:
+            rows = keys.narrow(rows)
+        if len(dataset.folders) > 1:
             newest = [F.max_by(column, written_in).alias(column) for column in columns if column not in self.key]
             rows = rows.groupBy(*self.key).agg(*newest)
-        return rows.selectExpr(*columns)
+        return rows.select(*columns)
+
+    def add(self, rows: DataFrame, version: Version, staging: Staging) -> Addition:
+        """Stage the table as of ``version`` with ``rows``, one for each key, upserted into it."""
+        earlier = self._compacted(version, staging) if self.name in version.datasets else None
+        new = self._write(rows, version.number + 1, staging)
+        return Addition(new.after(earlier), self.matching(staging.store, new, None))
+
+    def _compacted(self, version: Version, staging: Staging) -> Dataset:
+        """Fold the newest folders together, as the digits of the version's number carry over."""
+        dataset, number, folded = version.datasets[self.name], version.number, 1
+        while number % FOLDERS_PER_TIER == 0:
+            number, folded = number // FOLDERS_PER_TIER, folded + FOLDERS_PER_TIER - 1
+        if folded == 1:
+            return dataset
+        older, newest = replace(dataset, appended=folded).split_last()
+        rows = self.matching(staging.store, newest, None)
+        return self._write(rows, version.number, staging.within("compacted")).after(older)
+
+    def _write(self, rows: DataFrame, number: int, staging: Staging) -> Dataset:
+        columns = StructType.fromDDL(self.schema).names
+        return staging.write(self.name, rows.select(*columns, F.lit(number).alias("written_in")))

@@ -1,6 +1,7 @@
 """The streaming jobs end with the batch result, whatever the order of arrival, batch sizes or stops."""
 
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,9 +13,18 @@ from sitemerge.queries.workspace import trial_merge
 from sitemerge.schema import OBS
 from sitemerge.sources.extracts import Extract
 from sitemerge.sources.store import Store
-from sitemerge.streaming import counts, observations, orders, tables
+from sitemerge.streaming import counts, keys, observations, orders, tables
 from sitemerge.streaming.feed import Feed
-from tests.support import assert_matches_sql, assert_rows, duckdb_over, row, write_extract, write_file
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    duckdb_over,
+    row,
+    scratch_root,
+    settings,
+    write_extract,
+    write_file,
+)
 
 DELIVERIES = 3
 
@@ -36,8 +46,10 @@ def run_with_stops(spark, tangled_extract, tmp_path, monkeypatch):
         stop_before()
 
     def run(job, *names):
-        monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+        monkeypatch.setattr(tables, "FOLDERS_PER_TIER", 2)
         feed, results = Feed(spark, str(tmp_path / "feed [1]")), []
+        scratch = scratch_root(spark)
+        intermediates = set(scratch.iterdir())
         for delivery, stop in enumerate([None, stop_before, stop_after]):
             for name in names:
                 table = pq.read_table(f"{tangled_extract}/{name}.parquet")
@@ -50,6 +62,7 @@ def run_with_stops(spark, tangled_extract, tmp_path, monkeypatch):
                     patch.setattr(Store, "publish", stop)
                     job(feed)
             results.append(job(feed))
+        assert set(scratch.iterdir()) == intermediates
         return results
 
     return run
@@ -89,9 +102,8 @@ def test_held_orders_are_released_when_their_encounter_comes(run_with_stops, sto
 
 def test_each_observation_is_added_once_and_keeps_its_id(spark, run_with_stops, store, tangled_extract):
     merge = trial_merge(spark, tangled_extract)
-    results = run_with_stops(
-        lambda feed: observations.merge_arrivals(feed, merge.central, merge["patient"].id_map(), store), "obs"
-    )
+    patients = merge["patient"].id_map()
+    results = run_with_stops(lambda feed: observations.merge_arrivals(feed, merge.central, patients, store), "obs")
     content = results[-1].select("uuid", "site", "source_id", "person_id", "concept_id", "obs_datetime")
     assert_matches_sql(
         content, f"SELECT * EXCLUDE (target_id) FROM ({expected_sql('stream_merge_obs')})", tangled_extract
@@ -126,3 +138,38 @@ def test_an_earlier_row_that_arrives_late_takes_over_its_uuid_but_not_a_new_id(s
 def test_a_feed_without_files_gives_no_rows(spark, store, tmp_path):
     (tmp_path / "obs.parquet").mkdir()
     assert_rows(counts.update_intake(Feed(spark, str(tmp_path)), store), [])
+
+
+NUMBERS = tables.StreamTable("numbers", "id bigint, batch int", key=["id"])
+
+
+def add_batches(store, batches):
+    """Gives the number of rows that each batch made the table write."""
+    written = []
+    for number, rows in enumerate(batches):
+        latest = store.latest()
+        staged = NUMBERS.add(rows.selectExpr("id", f"{number} AS batch"), latest, store.staging()).dataset
+        known = store.files(latest.dataset(NUMBERS.name)) if number else []
+        written.append(store.read_files(staged, set(store.files(staged)) - set(known)).count())
+        store.publish(store.check([staged]), latest)
+    return written
+
+
+@pytest.mark.parametrize("broadcast_limit", [keys.MAX_BROADCAST_KEYS, 1])
+def test_a_small_batch_shuffles_only_the_history_of_its_own_keys(spark, store, capsys, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", broadcast_limit)
+    batch = spark.sql("SELECT explode(array(5L, 70000L, NULL)) AS id")
+    add_batches(store, [spark.range(100_000).union(batch.where("id IS NULL")), spark.range(10)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        touched = NUMBERS.matching(store, store.latest().dataset(NUMBERS.name), keys.BatchKeys(batch))
+        touched.explain()
+        assert_rows(touched, [(5, 1), (70_000, 0), (None, 0)])
+    plan = capsys.readouterr().out
+    filtered_at_the_scan = re.search(r"BroadcastHashJoin.*LeftSemi.*\n(.*(Project|Filter).*\n)*.*FileScan", plan)
+    assert bool(filtered_at_the_scan) == (broadcast_limit > 1)
+
+
+def test_compaction_rewrites_old_rows_ever_more_rarely(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_TIER", 3)
+    assert add_batches(store, [spark.range(n, n + 1) for n in range(11)]) == [1, 1, 1, 4, 1, 1, 4, 1, 1, 10, 1]
+    assert_rows(NUMBERS.read(store.latest()), [(n, n) for n in range(11)])

@@ -16,7 +16,7 @@ from sitemerge.runtime.scratch import materialize
 from sitemerge.sources.database import Database
 
 CATEGORIES = ("site", "service", "kind")
-MEASURES = ("months_ahead", "past_miss_odds")
+MEASURES = ("log_months_ahead", "past_miss_odds")
 FEATURE_SLOTS = 4096
 PENALTY = 0.01
 
@@ -24,8 +24,6 @@ PENALTY = 0.01
 ASSUMED_MISSED = 1.5
 ASSUMED_KEPT = 4.5
 
-# Bookings further ahead than this are typing slips more often than plans, and count as this far.
-LONGEST_LEAD_MONTHS = 6
 SECONDS_PER_MONTH = 30 * 86400
 
 
@@ -53,7 +51,7 @@ def appointment_features(sites: Database) -> DataFrame:
     months_ahead = seconds_between(F.col("booked"), F.col("start")) / SECONDS_PER_MONTH
     return totals_before(appointments, outcomes, ["patient_id", "site"], "booked").withColumns(
         {
-            "months_ahead": F.least(months_ahead, F.lit(LONGEST_LEAD_MONTHS)),
+            "log_months_ahead": F.log1p(months_ahead),
             "past_miss_odds": F.log((F.col("past_missed") + ASSUMED_MISSED) / (F.col("past_kept") + ASSUMED_KEPT)),
         }
     )

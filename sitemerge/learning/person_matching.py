@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from sitemerge.audits.origins import national_numbers
 from sitemerge.learning.classifier import Learned, fit_classifier, with_probability
 from sitemerge.learning.person_pairs import COMPARISONS, candidate_pairs, compare_pairs
-from sitemerge.learning.person_profiles import PROFILE, person_profiles
+from sitemerge.learning.person_profiles import person_profiles
 from sitemerge.operators.lookup import lookup
+from sitemerge.operators.pairing import join_in_tiles
 from sitemerge.runtime.scratch import materialize
 from sitemerge.runtime.threads import together
 from sitemerge.sources.database import Database
@@ -44,20 +45,21 @@ CERTAIN_EXAMPLES = (
 
 def learn_matches(sites: Database) -> Learned:
     """Learn from the numbered persons and list all pairs of persons judged to be one individual."""
-    persons = _numbered_profiles(sites)
+    profiles = person_profiles(sites)
+    persons = _with_numbers(profiles.persons, sites)
     known_number = F.expr(f"if({HELD_OUT}, NULL, number)")
-    records = persons.groupBy("site", "profile").agg(
+    records = persons.groupBy("site", "profile", "gender", "birthdate", "addresses").agg(
         F.min("id").alias("id"),
         F.count("*").alias("persons"),
         F.min(known_number).alias("number"),
         (F.min(known_number) == F.max(known_number)).alias("is_one_individual"),
     )
-    records = materialize(records, "records")
+    records = profiles.only(materialize(records, "records"))
 
     identities = ("a.site AS site_a", "a.id AS record_a", "b.site AS site_b", "b.id AS record_b")
     label = "double(a.number = b.number) * double(a.is_one_individual AND b.is_one_individual) AS label"
-    pairs = candidate_pairs(records.select("*", "profile.*").drop("profile"))
-    pairs = materialize(compare_pairs(pairs, *identities, label), "pairs")
+    pairs = materialize(candidate_pairs(records), "candidates")
+    pairs = materialize(compare_pairs(pairs, records, *identities, label), "pairs")
     examples = pairs.where("label IS NOT NULL").select("label", *COMPARISONS)
     certain = [{column: float(example.get(column, 0)) for column in examples.columns} for example in CERTAIN_EXAMPLES]
     encoder = VectorAssembler(inputCols=list(COMPARISONS), outputCol="features")
@@ -66,17 +68,16 @@ def learn_matches(sites: Database) -> Learned:
     judged = with_probability(pairs, model, "score")
     needed = _match_score(judged.where("label IS NOT NULL"))
     model.stages[-1].setThreshold(needed)
-    matches = materialize(_as_persons(judged.where(F.col("score") > needed), persons, records), "matches")
+    matches = materialize(_as_persons(judged.where(F.col("score") > needed), persons, records.persons), "matches")
     scored = matches.select("site_a", "person_a", "site_b", "person_b", "score")
     return Learned(model, scored, _evaluate(matches, persons))
 
 
-def _numbered_profiles(sites: Database) -> DataFrame:
-    """Each live person's ``profile`` and its first national ``number``, if it has one."""
+def _with_numbers(persons: DataFrame, sites: Database) -> DataFrame:
+    """Add each person's first national ``number``, if it has one."""
     numbers = national_numbers(sites).groupBy(F.col("patient_id").alias("person"), "site")
     numbers = numbers.agg(F.min_by("number", "id").alias("number")).withColumnRenamed("person", "id")
-    persons = person_profiles(sites).join(numbers, ["id", "site"], "left")
-    return materialize(persons.select("site", "id", "number", F.struct(*PROFILE).alias("profile")), "profiles")
+    return materialize(persons.join(numbers, ["id", "site"], "left"), "profiles")
 
 
 def _match_score(examples: DataFrame) -> float:
@@ -88,6 +89,7 @@ def _match_score(examples: DataFrame) -> float:
 def _as_persons(matches: DataFrame, persons: DataFrame, records: DataFrame) -> DataFrame:
     """Matched records as the pairs of persons they stand for, with the numbers of those who are held out."""
     members = lookup(persons, records.selectExpr("site", "profile", "id AS record"), ["site", "profile"], "inner")
+    members = materialize(members.select("site", "record", "id", "number"), "members")
     matches = matches.select("site_a", "record_a", "site_b", "record_b", "score")
     for side in "ab":
         named = members.selectExpr(
@@ -96,7 +98,7 @@ def _as_persons(matches: DataFrame, persons: DataFrame, records: DataFrame) -> D
             f"id AS person_{side}",
             f"if({HELD_OUT}, number, NULL) AS number_{side}",
         )
-        matches = matches.join(named, [f"record_{side}", f"site_{side}"])
+        matches = join_in_tiles(matches, named, [f"record_{side}", f"site_{side}"])
     return matches
 
 

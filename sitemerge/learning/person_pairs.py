@@ -6,47 +6,55 @@ so any number of placeholder registrations is compared only once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitemerge.learning.person_profiles import PROFILE
+from sitemerge.learning.person_profiles import Profiles
 from sitemerge.operators.lookup import lookup
+from sitemerge.operators.pairing import join_in_tiles
 from sitemerge.runtime.scratch import materialize
 
-# Agreeing on something that more records than this share says too little to pair them on it.
-DISTINCTIVE = 40
 
-# Texts more edits apart than this are unrelated. With a bound, comparing them takes linear time.
-UNRELATED_BEYOND = 16
+class Key(NamedTuple):
+    """Something two records can agree on. They are paired on it if at least one of them meets ``needed_if``."""
+
+    kind: str
+    parts: Sequence[str]
+    needed_if: str = "true"
+
 
 _FULL_NAME = ("least(name.given, name.family)", "greatest(name.given, name.family)")
+_YEAR, _MONTH, _DAY = "year(birthdate)", "month(birthdate)", "day(birthdate)"
 
-# What two records can agree on, from coarse to fine. Records in a crowd under a coarse key are told
-# apart, and paired, by the finer ones. Given and family name share keys, since they get swapped.
+# Each key is selective, and together they allow a slip in any one thing. Given and family name share
+# keys, since they get swapped, and so do day and month. A birthdate on 1 January is an estimate.
 BLOCKING_KEYS = (
-    ("name", _FULL_NAME),
-    ("name part, birthdate", ("name.given", "birthdate")),
-    ("name part, birthdate", ("name.family", "birthdate")),
-    ("name part, street", ("name.given", "address.street")),
-    ("name part, street", ("name.family", "address.street")),
-    ("name part, year, village", ("name.given", "year(birthdate)", "address.village")),
-    ("name part, year, village", ("name.family", "year(birthdate)", "address.village")),
-    ("birthdate, village", ("birthdate", "address.village")),
-    ("name, year", (*_FULL_NAME, "year(birthdate)")),
-    ("name, village", (*_FULL_NAME, "address.village")),
-    ("name, birthdate", (*_FULL_NAME, "birthdate")),
-    ("name, birthdate, street", (*_FULL_NAME, "birthdate", "address.street")),
+    Key("name, day and month", (*_FULL_NAME, f"least({_DAY}, {_MONTH})", f"greatest({_DAY}, {_MONTH})")),
+    Key("name, year and month", (*_FULL_NAME, _YEAR, _MONTH)),
+    Key("name, year and day", (*_FULL_NAME, _YEAR, _DAY)),
+    Key("name, year", (*_FULL_NAME, _YEAR), needed_if="dayofyear(birthdate) = 1"),
+    Key("name", _FULL_NAME, needed_if="birthdate IS NULL"),
+    Key("name, village", (*_FULL_NAME, "address.village")),
+    Key("name part, birthdate", ("name.given", "birthdate")),
+    Key("name part, birthdate", ("name.family", "birthdate")),
+    Key("name part, street", ("name.given", "address.street")),
+    Key("name part, street", ("name.family", "address.street")),
+    Key("name part, year, village", ("name.given", _YEAR, "address.village")),
+    Key("name part, year, village", ("name.family", _YEAR, "address.village")),
+    Key("birthdate, village", ("birthdate", "address.village")),
 )
 
 # What strangers happen to share. One pair per value shows the model what such a near miss looks like.
 COINCIDENCES = (
-    ("given name", ("name.given",)),
-    ("family name", ("name.family",)),
-    ("birthdate", ("birthdate",)),
-    ("street", ("address.street",)),
-    ("village", ("address.village",)),
+    Key("name", _FULL_NAME),
+    Key("given name", ("name.given",)),
+    Key("family name", ("name.family",)),
+    Key("birthdate", ("birthdate",)),
+    Key("street", ("address.street",)),
+    Key("village", ("address.village",)),
 )
 
 
@@ -54,34 +62,47 @@ def _within(edits: int, left: str, right: str) -> str:
     return f"levenshtein({left}, {right}, {edits}) >= 0"
 
 
-def _likeness(left: str, right: str) -> str:
-    """From 0 for unrelated texts to 1 for equal ones, and a half if one is unknown."""
-    edits = f"nullif(levenshtein({left}, {right}, {UNRELATED_BEYOND}), -1)"
-    known = f"coalesce(1 - {edits} / greatest(length({left}), length({right})), 0)"
-    return f"if({left} IS NULL OR {right} IS NULL, 0.5, {known})"
+def _letter_pairs(text: str) -> str:
+    """The distinct letters of a text and pairs of neighbouring ones. Swapping two letters changes no single one."""
+    pairs = f"zip_with(split(' ' || {text}, ''), split({text} || ' ', ''), (letter, next) -> letter || next)"
+    return f"array_union(split({text}, ''), {pairs})"
 
 
-def _best(variants: str, measure: str) -> str:
-    """The highest value of a measure of ``x`` and ``y`` over the two records' names or addresses."""
-    return f"array_max(flatten(transform(a.{variants}, x -> transform(b.{variants}, y -> {measure}))))"
+def _likeness(left: str, right: str) -> str:
+    """Dice's overlap of letters and their pairs: from 0 for unrelated texts to 1, and a half if one is unknown."""
+    shared = f"size(array_intersect({left}, {right}))"
+    return f"if({left} IS NULL OR {right} IS NULL, 0.5, 2 * {shared} / (size({left}) + size({right})))"
 
 
 def _both_names(combine: str) -> str:
     straight = f"{combine}({_likeness('x.given', 'y.given')}, {_likeness('x.family', 'y.family')})"
     swapped = f"{combine}({_likeness('x.given', 'y.family')}, {_likeness('x.family', 'y.given')})"
-    return f"coalesce({_best('names', f'greatest({straight}, {swapped})')}, 0.5)"
+    return f"greatest({straight}, {swapped})"
+
 
+# Measures of two names or two addresses ``x`` and ``y``. A pair of records gets the best value among their variants.
+_NAME_MEASURES = {
+    "closer_part": _both_names("greatest"),
+    "further_part": _both_names("least"),
+    "equal_middle": "x.middle = y.middle",
+    "near_middle": _within(2, "x.middle", "y.middle"),
+}
+_ADDRESS_MEASURES = {
+    "near_street": _within(1, "x.street", "y.street"),
+    "equal_village": "x.village = y.village",
+    "equal_postcode": "x.postcode = y.postcode",
+}
 
 _ESTIMATED = "(dayofyear(a.birthdate) = 1 OR dayofyear(b.birthdate) = 1)"
 _DAY_FOR_MONTH = "date_format(a.birthdate, 'yyyyMMdd') = date_format(b.birthdate, 'yyyyddMM')"
 
 # The evidence on a pair of records ``a`` and ``b``. Whatever is unknown counts as 0.
 COMPARISONS = {
-    "closer_name_part": _both_names("greatest"),
-    "further_name_part": _both_names("least"),
-    "same_name_but_for_slips": _both_names("least") + " >= 0.7",
-    "same_middle_name": _best("names", "x.middle = y.middle"),
-    "other_middle_name": "NOT " + _best("names", _within(2, "x.middle", "y.middle")),
+    "closer_name_part": "coalesce(closer_part, 0.5)",
+    "further_name_part": "coalesce(further_part, 0.5)",
+    "same_name_but_for_slips": "further_part >= 0.65",
+    "same_middle_name": "equal_middle",
+    "other_middle_name": "NOT near_middle",
     "other_gender": "a.gender != b.gender",
     "same_birthdate": f"a.birthdate = b.birthdate AND NOT {_ESTIMATED}",
     "same_estimated_year": f"year(a.birthdate) = year(b.birthdate) AND {_ESTIMATED}",
@@ -90,57 +111,64 @@ COMPARISONS = {
         OR abs(datediff(a.birthdate, b.birthdate)) <= 31)""",
     "unknown_birthdate": "a.birthdate IS NULL OR b.birthdate IS NULL",
     "years_apart": "log1p(abs(year(a.birthdate) - year(b.birthdate)))",
-    "same_street": _best("addresses", _within(1, "x.street", "y.street")),
-    "same_village": _best("addresses", "x.village = y.village"),
-    "same_postcode": _best("addresses", "x.postcode = y.postcode"),
+    "same_street": "near_street",
+    "same_village": "equal_village",
+    "same_postcode": "equal_postcode",
     "unknown_address": "a.addresses IS NULL OR b.addresses IS NULL",
     "crowd": "log(smallest_block / 2)",
     "lookalikes": "log(a.persons) + log(b.persons)",
 }
 
 
-def candidate_pairs(records: DataFrame) -> DataFrame:
-    """The pairs of records of different sites that are worth comparing.
+def candidate_pairs(records: Profiles) -> DataFrame:
+    """The pairs of records of different sites that agree on a blocking key or are an example of a coincidence.
 
-    These agree on something distinctive or on everything, or are an example of a coincidence. Gives
-    ``a`` and ``b``, the two records as structs with the lower site first, and the size of the
-    ``smallest_block`` they share. Blocks are counted before any is paired, and a record is in a
-    fixed number of them, so the pairs grow in proportion to the records.
+    Gives ``one`` and ``other``, the site and id of each with the lower site first, and the size of the
+    ``smallest_block`` they share. Every block is paired in full, a large one by many tasks.
     """
-    # A block of equal profiles has at most one record per site, and is paired whatever its size.
-    complete = records.where("names IS NOT NULL").select(F.struct("site", "id"), F.xxhash64(*PROFILE), F.lit(True))
-    blocks = materialize(_blocks(records, BLOCKING_KEYS).withColumn("complete", F.lit(False)).union(complete), "blocks")
-    sizes = blocks.groupBy("block", "complete").count().where(f"count > 1 AND (complete OR count <= {DISTINCTIVE})")
-    likely = (
-        lookup(blocks, sizes, ["block", "complete"], "inner")
-        .groupBy("block", "count")
-        .agg(F.collect_list("record").alias("members"))
-        .selectExpr("count", "explode(members) AS one", "explode(members) AS other")
-    )
-    coincidental = _blocks(records, COINCIDENCES).groupBy("block").agg(F.count("*"), F.min("record"), F.max("record"))
-    pairs = (
-        likely.union(coincidental.drop("block"))
+    variants = records.persons.select("site", "id", "birthdate")
+    for rows, column in ((records.names, "name"), (records.addresses, "address")):
+        variants = variants.join(rows.withColumnRenamed("variant", column), ["id", "site"], "left")
+    variants = materialize(variants, "combinations")
+    blocks = materialize(_blocks(variants, BLOCKING_KEYS), "blocks")
+    seekers = blocks.where("needed").selectExpr("block", "record AS seeker")
+    likely = join_in_tiles(seekers, blocks.drop("needed"), ["block"], count_as="size")
+    coincidental = _blocks(variants, COINCIDENCES).groupBy("block").agg(F.count("*"), F.min("record"), F.max("record"))
+    return (
+        likely.selectExpr("size", "least(seeker, record) AS one", "greatest(seeker, record) AS other")
+        .union(coincidental.drop("block"))
         .where("one.site < other.site")
         .groupBy("one", "other")
-        .agg(F.min("count").alias("smallest_block"))
+        .agg(F.min("size").alias("smallest_block"))
     )
-    for member, side in (("one", "a"), ("other", "b")):
-        whole = records.selectExpr("site", "id", f"struct(*) AS {side}")
-        pairs = lookup(pairs, whole, {f"{member}.id": "id", f"{member}.site": "site"}, "inner")
-    return pairs.select("a", "b", "smallest_block")
 
 
-def _blocks(records: DataFrame, keys: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
-    """Each ``record`` once for every ``block``: a key that it has all the parts of."""
-    hashes = ", ".join(
-        f"if({' OR '.join(f'{part} IS NULL' for part in parts)}, NULL, xxhash64('{kind}', {', '.join(parts)}))"
-        for kind, parts in keys
+def _blocks(variants: DataFrame, keys: Sequence[Key]) -> DataFrame:
+    """Each ``record`` once for every ``block``, a key that it has all the parts of, and whether that is ``needed``."""
+    entries = ", ".join(
+        f"struct(if({' OR '.join(f'{part} IS NULL' for part in parts)}, NULL, xxhash64('{kind}', {', '.join(parts)}))"
+        f" AS block, {needed_if} AS needed)"
+        for kind, parts, needed_if in keys
     )
-    variants = records.selectExpr("*", "explode_outer(names) AS name", "explode_outer(addresses) AS address")
-    blocks = variants.selectExpr("struct(site, id) AS record", f"explode(array({hashes})) AS block")
+    blocks = variants.selectExpr("struct(site, id) AS record", f"inline(array({entries}))")
     return blocks.where("block IS NOT NULL").distinct()
 
 
-def compare_pairs(pairs: DataFrame, *kept: str) -> DataFrame:
-    """The ``kept`` expressions and one numeric column for each of the ``COMPARISONS``."""
-    return pairs.selectExpr(*kept, *(f"coalesce(double({value}), 0D) AS {name}" for name, value in COMPARISONS.items()))
+def compare_pairs(pairs: DataFrame, records: Profiles, *kept: str) -> DataFrame:
+    """For each of the stored ``pairs`` the ``kept`` expressions, and a number for each of the ``COMPARISONS``."""
+    spelled = f"struct({_letter_pairs('variant.given')} AS given, {_letter_pairs('variant.family')} AS family"
+    names = records.names.withColumn("variant", F.expr(f"{spelled}, variant.middle)"))
+    compared = pairs
+    for variants, measures in ((names, _NAME_MEASURES), (records.addresses, _ADDRESS_MEASURES)):
+        compared = compared.join(_best(pairs, variants, measures), ["one", "other"], "left")
+    for member, side in (("one", "a"), ("other", "b")):
+        whole = records.persons.selectExpr("site", "id", f"struct(*) AS {side}")
+        compared = lookup(compared, whole, {f"{member}.id": "id", f"{member}.site": "site"}, "inner")
+    values = (f"coalesce(double({value}), 0D) AS {name}" for name, value in COMPARISONS.items())
+    return compared.selectExpr(*kept, *values)
+
+
+def _best(pairs: DataFrame, variants: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+    for member, alias in (("one", "x"), ("other", "y")):
+        pairs = pairs.join(variants.selectExpr(f"struct(site, id) AS {member}", f"variant AS {alias}"), member)
+    return pairs.groupBy("one", "other").agg(*(F.expr(f"max({value}) AS {name}") for name, value in measures.items()))

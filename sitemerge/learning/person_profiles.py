@@ -1,39 +1,52 @@
-"""What is compared to recognise a person: names, gender, birthdate and addresses."""
+"""What is compared to recognise a person: gender, birthdate, and every name and address it has had."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitemerge.runtime.scratch import materialize
+from sitemerge.runtime.threads import for_each
 from sitemerge.sources.database import Database
 
-PROFILE = ("gender", "birthdate", "names", "addresses")
+_PARTS = {
+    "person_name": {"given": "given_name", "middle": "middle_name", "family": "family_name"},
+    "person_address": {"street": "address1", "village": "city_village", "postcode": "postal_code"},
+}
 
-_NAME_PARTS = {"given": "given_name", "middle": "middle_name", "family": "family_name"}
-_ADDRESS_PARTS = {"street": "address1", "village": "city_village", "postcode": "postal_code"}
 
+@dataclass(frozen=True)
+class Profiles:
+    """Persons by ``site`` and ``id``, and one row for each of their distinct names and addresses, as ``variant``."""
 
-def person_profiles(sites: Database) -> DataFrame:
-    """One row per live site person: ``site``, ``id`` and the ``PROFILE`` columns.
+    persons: DataFrame
+    names: DataFrame
+    addresses: DataFrame
 
-    ``names`` and ``addresses`` hold the person's preferred and its most recent one, in lower case.
-    """
+    def only(self, persons: DataFrame) -> Profiles:
+        """These ``persons`` in place of all, with their names and addresses."""
+
+        def own(variants: DataFrame) -> DataFrame:
+            return materialize(variants.join(persons, ["id", "site"], "left_semi"), "variants")
+
+        return Profiles(persons, *for_each(persons.sparkSession, own, [self.names, self.addresses]))
+
+
+def person_profiles(sites: Database) -> Profiles:
+    """The live site persons with ``gender``, ``birthdate`` and ``profile``, a hash of all that is known of them."""
+    names, addresses = for_each(sites.stored("person").sparkSession, lambda entity: _variants(sites, entity), _PARTS)
     gender = "if(upper(trim(gender)) IN ('F', 'M'), upper(trim(gender)), NULL) AS gender"
-    return (
-        sites.rows("person", gender, "birthdate", where="voided = 0")
-        .join(_variants(sites, "person_name", _NAME_PARTS, "names"), ["id", "site"], "left")
-        .join(_variants(sites, "person_address", _ADDRESS_PARTS, "addresses"), ["id", "site"], "left")
-    )
-
-
-def _variants(sites: Database, entity: str, parts: Mapping[str, str], into: str) -> DataFrame:
-    tidy = ", ".join(f"nullif(lower(trim({column})), '') AS {part}" for part, column in parts.items())
-    rows = sites.delivered(
-        entity, "person_id", "voided <=> 0 AS live", "preferred <=> 1 AS chosen", f"struct({tidy}) AS value"
-    )
-    preferred = "min(struct(NOT live, NOT chosen, id, value)).value"
-    recent = "max(struct(live, NOT chosen, id, value)).value"
-    variants = rows.groupBy("person_id", "site").agg(F.expr(f"array_distinct(array({preferred}, {recent})) AS {into}"))
-    return variants.withColumnRenamed("person_id", "id")
+    persons = sites.rows("person", gender, "birthdate", where="voided = 0")
+    for variants, digest in ((names, "names"), (addresses, "addresses")):
+        digests = variants.groupBy("id", "site").agg(F.bit_xor(F.xxhash64(F.to_json("variant"))).alias(digest))
+        persons = persons.join(digests, ["id", "site"], "left")
+    profile = F.xxhash64("gender", "birthdate", "names", "addresses")
+    return Profiles(persons.withColumn("profile", profile), names, addresses)
+
+
+def _variants(sites: Database, entity: str) -> DataFrame:
+    tidy = ", ".join(f"nullif(lower(trim({column})), '') AS {part}" for part, column in _PARTS[entity].items())
+    rows = sites.delivered(entity, "person_id", f"struct({tidy}) AS variant", where="person_id IS NOT NULL")
+    return materialize(rows.selectExpr("site", "person_id AS id", "variant").distinct(), "variants")

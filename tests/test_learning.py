@@ -10,6 +10,8 @@ from pyspark.ml import PipelineModel
 from sitemerge.learning.appointments import appointment_features, learn_missed_appointments
 from sitemerge.learning.classifier import with_probability
 from sitemerge.learning.person_matching import learn_matches
+from sitemerge.learning.person_pairs import candidate_pairs, compare_pairs
+from sitemerge.learning.person_profiles import person_profiles
 from sitemerge.queries import models
 from sitemerge.queries.expected import over_merged_database
 from sitemerge.sources.extracts import Extract
@@ -77,6 +79,38 @@ def test_persons_are_matched_within_a_crowd_of_namesakes(spark, tmp_path):
     assert_rows(models.learn_person_matches(spark, folder).drop("score"), [("a", n, "b", n) for n in range(300)])
 
 
+@pytest.mark.parametrize("namesakes", [40, 41, 5000])
+def test_a_slip_in_the_birth_year_is_compared_among_any_number_of_namesakes(spark, tmp_path, namesakes):
+    # All persons are made up. The first two are one individual.
+    births = [date(1971, 5, 17), date(1917, 5, 17)]
+    births += [date(1930, 1, 2) + timedelta(days=6 * n) for n in range(namesakes - 2)]
+    name = {"given_name": "Amara", "family_name": "Okoth"}
+    folder = write_extract(
+        tmp_path,
+        person=[row("ab"[n % 2], n, voided=0, birthdate=born) for n, born in enumerate(births)],
+        person_name=[row("ab"[n % 2], n, person_id=n, **name) for n in range(namesakes)],
+    )
+    pairs = candidate_pairs(person_profiles(Extract(spark, folder).sites())).selectExpr("one.id", "other.id").collect()
+    assert (0, 1) in pairs and len(pairs) < 15 * namesakes
+
+
+def test_any_of_a_persons_names_and_addresses_can_match_however_long(spark, tmp_path):
+    # The person is made up. Only the middle one of three names and addresses is known at the other site.
+    long_name = "".join(chr(ord("a") + n * n % 23) for n in range(400))
+    variants = [("a", 1, "Jo", "1 Hill St"), ("a", 2, long_name, "2 Lake Rd"), ("a", 3, "Mo", "3 Dam Ave")]
+    variants.append(("b", 1, long_name[:-30], "2 lake rd "))
+    folder = write_extract(
+        tmp_path,
+        person=[row(site, 1, voided=0) for site in "ab"],
+        person_name=[row(site, n, person_id=1, given_name=name, family_name=name[:5]) for site, n, name, _ in variants],
+        person_address=[row(site, n, person_id=1, address1=street) for site, n, _, street in variants],
+    )
+    profiles = person_profiles(Extract(spark, folder).sites())
+    records = profiles.only(profiles.persons.selectExpr("*", "1 AS persons"))
+    (compared,) = compare_pairs(candidate_pairs(records), records).collect()
+    assert compared.further_name_part > 0.9 and compared.same_street == 1
+
+
 @pytest.mark.parametrize("numbered", [False, True])
 def test_placeholder_registrations_are_not_all_matched_with_each_other(spark, tmp_path, numbered):
     # All persons and their numbers are made up.

@@ -13,14 +13,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from sitemerge.operators.keys import DuplicateKeyError
+from sitemerge.operators.layout import LayoutMismatch
 from sitemerge.plans.census import growth
+from sitemerge.plans.changes import publish_changes_between
 from sitemerge.plans.live import CentralMovedOn, run_live_merge
 from sitemerge.plans.locations import DEFAULT_FALLBACK_NAME
 from sitemerge.plans.monthly import SECTIONS_AT_ONCE, ConflictingMerge, run_merge
 from sitemerge.plans.validation import run_validation
 from sitemerge.queries import audits, entities, models, repairs, reports, runs, sections, streams
 from sitemerge.runtime.session import build_session
-from sitemerge.schema import CENTRAL, FACILITY, TABLES
+from sitemerge.schema import CENTRAL, FACILITY, TABLES, Layout
 from sitemerge.sources.dumps import load_dumps
 from sitemerge.sources.extracts import Extract
 from sitemerge.sources.jdbc import JdbcDatabase
@@ -51,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.command(build_session(options.master), options).show(ROWS_SHOWN, truncate=60)
-    except (CentralMovedOn, ConflictingMerge, DuplicateKeyError, NotPublished) as refusal:
+    except (CentralMovedOn, ConflictingMerge, DuplicateKeyError, LayoutMismatch, NotPublished) as refusal:
         parser.exit(1, f"sitemerge: {refusal}\n")
 
 
@@ -64,6 +66,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         sites=options.sites,
         skip_sites=options.skip_sites,
         fallback_location=options.fallback_location,
+        extra_columns=options.extra_columns,
         strict=options.strict,
         reimport_persons=options.reimport_persons,
         run_id=options.run_id,
@@ -86,20 +89,23 @@ def _connections(spark: SparkSession, path: str) -> tuple[dict[str, JdbcDatabase
 def _merge_live(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge running site databases into the running central database."""
     sites, central = _connections(spark, options.connections)
-    outcome = run_live_merge(sites, central, options.work, options.run_id, options.fallback_location)
+    outcome = run_live_merge(
+        sites, central, options.work, options.run_id, options.fallback_location, options.extra_columns
+    )
     return growth(outcome.sites, outcome.before, outcome.after).orderBy("entity")
 
 
 def _validate_live(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Compare running site databases with the running central database."""
     sites, central = _connections(spark, options.connections)
-    validation = run_validation(LiveDatabases(sites), LiveDatabases({CENTRAL: central}), Store(spark, options.output))
-    return validation.summary.orderBy("table_name", "site")
+    layout = Layout(options.extra_columns or {})
+    databases = LiveDatabases(sites, layout), LiveDatabases({CENTRAL: central}, layout)
+    return run_validation(*databases, Store(spark, options.output)).summary.orderBy("table_name", "site")
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Compare the sites of an extract with central and write the graded listing and its summary."""
-    extract = Extract(spark, options.input)
+    extract = Extract(spark, options.input, options.extra_columns)
     central = PublishedCentral(Store(spark, options.central).latest()) if options.central else extract.central()
     summary = run_validation(extract.sites(options.sites), central, Store(spark, options.output)).summary
     return summary.orderBy("table_name", "site")
@@ -107,9 +113,16 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the text dumps of one table, setting bad records aside."""
-    return load_dumps(
-        options.dumps, DUMPED_TABLES[options.table], Store(spark, options.output)
-    ).counts().orderBy("site")
+    table = Layout(options.extra_columns or {}).widen(DUMPED_TABLES[options.table])
+    return load_dumps(options.dumps, table, Store(spark, options.output)).counts().orderBy("site")
+
+
+def _changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Publish the rows that differ between two versions of central, and count them."""
+    store = Store(spark, options.central)
+    newer = store.version(options.until) if options.until else store.latest()
+    changes = publish_changes_between(store.version(options.since), newer, Store(spark, options.output))
+    return changes.groupBy("entity", "change_type").count().orderBy("entity", "change_type")
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -157,10 +170,21 @@ def _parser() -> argparse.ArgumentParser:
     for choosing in (merge, validate):
         choosing.add_argument("--sites", nargs="+", help="by default all sites")
 
-    command("validate-live", _validate_live, connections=connections, output=output)
+    validate_live = command("validate-live", _validate_live, connections=connections, output=output)
 
     load = command("load", _load, dumps="the folder with one site=<name> folder per site", output=output)
     load.add_argument("--table", required=True, choices=DUMPED_TABLES)
+    for reading in (merge, live, validate, validate_live, load):
+        reading.add_argument(
+            "--extra-columns",
+            type=lambda path: json.loads(Path(path).read_text()),
+            metavar="FILE",
+            help='JSON such as {"users": {"password": "string"}}',
+        )
+
+    changes = command("changes", _changes, central="the output folder of a merge", output=output)
+    changes.add_argument("--since", type=int, required=True, help="the older version")
+    changes.add_argument("--until", type=int, help="by default the newest")
 
     show = command("show", _show, output=output, dataset="such as tables/visit or reports/visits")
     show.add_argument("--version", type=int, help="by default the newest")

@@ -1,5 +1,5 @@
 """Ready-made jobs. Each takes a session and an extract folder and returns a DataFrame.
 
-A job that writes tables publishes them in a new folder under ``spark.checkpoint.dir`` and logs
-where. To choose the folder, call the functions that the job is made of, or use the command line.
+A job that writes tables publishes them in its ``output_dir`` or, without one, in a new folder under
+``spark.checkpoint.dir``, and logs where.
 """

@@ -89,8 +89,8 @@ def approx_heavy_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.heavy_charts(Extract(spark, data_dir).sites())
 
 
-def approx_uuid_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_uuid_screen(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a digest of central's observation uuids and tell from it which site rows are surely new."""
-    extract, store = Extract(spark, data_dir), output_store(spark, "uuid-digest")
+    extract, store = Extract(spark, data_dir), output_store(spark, "uuid-digest", output_dir)
     estimates.publish_uuid_digest(extract.central(), "obs", store)
     return estimates.screen_by_digest(extract.sites(), "obs", store).withColumnRenamed("id", "obs_id")

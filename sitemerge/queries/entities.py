@@ -26,14 +26,16 @@ from sitemerge.sources.store import Dataset
 _UUID_REPLACED = f"coalesce(uuid_action != '{KEPT}', false) AS uuid_replaced"
 
 
-def _publish(spark: SparkSession, data_dir: str, entity: str, reimport_persons: bool = False) -> Merge:
-    merge = new_merge(spark, data_dir, entity, reimport_persons)
+def _publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None, entity: str, reimport_persons: bool = False
+) -> Merge:
+    merge = new_merge(spark, data_dir, entity, output_dir, reimport_persons)
     merge.staging.publish(merge.stage(entity))
     return merge
 
 
-def _added(spark: SparkSession, data_dir: str, entity: str, *columns: str) -> DataFrame:
-    part = _publish(spark, data_dir, entity)[entity]
+def _added(spark: SparkSession, data_dir: str, output_dir: str | None, entity: str, *columns: str) -> DataFrame:
+    part = _publish(spark, data_dir, output_dir, entity)[entity]
     added = part.table().where("source_id IS NOT NULL")
     return added.selectExpr("source_site AS site", "source_id", f"{part.layout.id_column} AS target_id", *columns)
 
@@ -48,18 +50,18 @@ def _mapped(part: EntityMerge, *columns: str) -> DataFrame:
     return entries.selectExpr("site", "source_id", "target_id", added, *targets.columns[2:])
 
 
-def merge_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_persons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the live site persons that central has no copy of. One row per entry of the person map."""
-    persons = _publish(spark, data_dir, "person").persons
+    persons = _publish(spark, data_dir, output_dir, "person").persons
     return _mapped(persons, _UUID_REPLACED, "uuid", "gender", "birthdate", "creator")
 
 
-def reimport_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+def reimport_persons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add every live site person afresh and upsert the person map, so that the newest copy wins.
 
     One row per map entry, with the copy it pointed to before.
     """
-    persons = _publish(spark, data_dir, "person", reimport_persons=True).persons
+    persons = _publish(spark, data_dir, output_dir, "person", reimport_persons=True).persons
     earlier = copies_by_origin(persons.table().where("source_id IS NULL").withColumnRenamed("person_id", "id"))
     return (
         _mapped(persons, _UUID_REPLACED)
@@ -75,111 +77,114 @@ def reimport_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_person_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_person_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move live names to their merged persons, replacing uuids that clash."""
     columns = ("person_id", "uuid", _UUID_REPLACED, "preferred", "given_name", "family_name", "creator")
-    return _added(spark, data_dir, "person_name", *columns)
+    return _added(spark, data_dir, output_dir, "person_name", *columns)
 
 
-def merge_person_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_person_addresses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move live addresses to their merged persons; ``uuid_action`` says if and why one got a new uuid."""
     columns = ("person_id", "uuid", "uuid_action", "preferred", "address1", "city_village", "postal_code")
-    return _added(spark, data_dir, "person_address", *columns)
+    return _added(spark, data_dir, output_dir, "person_address", *columns)
 
 
-def merge_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move active accounts other than the built-in ones. One row per entry of the user map."""
-    return _mapped(_publish(spark, data_dir, "users").users, "person_id", "system_id", "username", "creator")
+    users = _publish(spark, data_dir, output_dir, "users").users
+    return _mapped(users, "person_id", "system_id", "username", "creator")
 
 
-def merge_user_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_user_roles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry role grants over to the merged accounts. One row per grant in central afterwards."""
-    merge = _publish(spark, data_dir, "users")
+    merge = _publish(spark, data_dir, output_dir, "users")
     grant = ("row_id AS user_id", f"explode({GRANTED_ROLES}) AS role")
     after = merge.users.table().selectExpr(*grant, "true AS added")
     before = merge.central.stored("users").selectExpr(*grant, "false AS added")
     return after.union(before).groupBy("user_id", "role").agg(F.bool_and("added").alias("added"))
 
 
-def merge_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_providers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move active providers, with or without a person; of several with one uuid the first wins."""
-    return _added(spark, data_dir, "provider", "person_id", "name", "identifier", "creator", "uuid")
+    return _added(spark, data_dir, output_dir, "provider", "person_id", "name", "identifier", "creator", "uuid")
 
 
-def merge_provider_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_provider_attributes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move live provider attributes to their merged providers."""
     columns = ("provider_id", "attribute_type_id", "value_reference", "creator", "uuid")
-    return _added(spark, data_dir, "provider_attribute", *columns)
+    return _added(spark, data_dir, output_dir, "provider_attribute", *columns)
 
 
-def merge_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_patients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Make the merged persons of live site patients patients. One row per entry of the patient map."""
-    return _mapped(_publish(spark, data_dir, "patient")["patient"], "creator", "allergy_status")
+    return _mapped(_publish(spark, data_dir, output_dir, "patient")["patient"], "creator", "allergy_status")
 
 
-def merge_patient_programs(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_patient_programs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move program enrolments to their merged patients."""
     columns = ("patient_id", "program_id", "date_enrolled", "location_id", "creator", "uuid")
-    return _added(spark, data_dir, "patient_program", *columns)
+    return _added(spark, data_dir, output_dir, "patient_program", *columns)
 
 
-def merge_patient_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_patient_identifiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move identifiers to their merged patients and, where it was merged, their enrolment."""
     columns = ("patient_id", "patient_program_id", "identifier", "identifier_type", "creator", "uuid")
-    return _added(spark, data_dir, "patient_identifier", *columns)
+    return _added(spark, data_dir, output_dir, "patient_identifier", *columns)
 
 
-def merge_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_appointments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move appointments to their merged patients and providers, keeping the links between them."""
     links = ("patient_id", "provider_id", "related_appointment_id")
     columns = ("start_date_time", "status", "date_honored", "creator", "uuid")
-    return _added(spark, data_dir, "patient_appointment", *links, *columns)
+    return _added(spark, data_dir, output_dir, "patient_appointment", *links, *columns)
 
 
-def merge_appointment_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_appointment_providers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move the links between appointments and providers; a provider who was not merged becomes null."""
     columns = ("appointment_id", "provider_id", "response", "creator", "uuid")
-    return _added(spark, data_dir, "appointment_provider", *columns)
+    return _added(spark, data_dir, output_dir, "appointment_provider", *columns)
 
 
-def merge_appointment_audits(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_appointment_audits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move the audit trail of appointments to their merged appointments."""
-    return _added(spark, data_dir, "appointment_audit", "appointment_id", "status", "notes", "creator", "uuid")
+    columns = ("appointment_id", "status", "notes", "creator", "uuid")
+    return _added(spark, data_dir, output_dir, "appointment_audit", *columns)
 
 
-def merge_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move visits to their merged patients, skipping uuids that central already has."""
     columns = ("patient_id", "date_started", "date_stopped", "location_id", "voided", "creator", "uuid")
-    return _added(spark, data_dir, "visit", *columns)
+    return _added(spark, data_dir, output_dir, "visit", *columns)
 
 
-def merge_visit_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_visit_attributes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move visit attributes to their merged visits."""
     columns = ("visit_id", "attribute_type_id", "value_reference", "creator", "uuid")
-    return _added(spark, data_dir, "visit_attribute", *columns)
+    return _added(spark, data_dir, output_dir, "visit_attribute", *columns)
 
 
-def merge_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_encounters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move encounters to their merged patients; a visit that was not merged becomes null."""
     columns = ("patient_id", "visit_id", "encounter_type", "encounter_datetime", "location_id", "creator", "uuid")
-    return _added(spark, data_dir, "encounter", *columns)
+    return _added(spark, data_dir, output_dir, "encounter", *columns)
 
 
-def merge_encounter_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_encounter_providers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move the links between encounters and providers; a provider who was not merged becomes null."""
     columns = ("encounter_id", "provider_id", "encounter_role_id", "creator", "uuid")
-    return _added(spark, data_dir, "encounter_provider", *columns)
+    return _added(spark, data_dir, output_dir, "encounter_provider", *columns)
 
 
-def merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move orders to their merged patients, encounters and orderers, keeping revision links."""
     links = ("patient_id", "encounter_id", "orderer", "previous_order_id", "order_group_id")
-    return _added(spark, data_dir, "clinical_order", *links, "concept_id", "order_number", "creator", "uuid")
+    columns = ("concept_id", "order_number", "creator", "uuid")
+    return _added(spark, data_dir, output_dir, "clinical_order", *links, *columns)
 
 
-def merge_drug_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_drug_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Attach prescription details to merged orders that lack them. One row per order that gets some."""
-    merge = new_merge(spark, data_dir, "drug_order")
+    merge = new_merge(spark, data_dir, "drug_order", output_dir)
     details = merge.orders.merged("drug_order").where("drug_order IS NOT NULL")
     details = details.selectExpr("id AS order_id", "drug_order.*")
     merge.staging.publish([merge.staging.write("drug_order", details, key=["order_id"])])
@@ -189,55 +194,58 @@ def merge_drug_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_order_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move order groups to their merged patients and encounters, keeping parent and predecessor."""
     links = ("patient_id", "encounter_id", "parent_order_group", "previous_order_group")
-    return _added(spark, data_dir, "order_group", *links, "order_set_id", "creator", "uuid")
+    return _added(spark, data_dir, output_dir, "order_group", *links, "order_set_id", "creator", "uuid")
 
 
-def merge_obs(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_obs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move the observations of merged patients, rewriting their five links."""
     links = ("person_id", "encounter_id", "order_id", "obs_group_id", "previous_version")
     columns = ("concept_id", "obs_datetime", "value_numeric", "value_text", "creator", "uuid")
-    return _added(spark, data_dir, "obs", *links, *columns)
+    return _added(spark, data_dir, output_dir, "obs", *links, *columns)
 
 
-def merge_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_relationships(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move the relationships whose two ends are both merged patients."""
-    return _added(spark, data_dir, "relationship", "person_a", "person_b", "relationship_type", "creator", "uuid")
+    columns = ("person_a", "person_b", "relationship_type", "creator", "uuid")
+    return _added(spark, data_dir, output_dir, "relationship", *columns)
 
 
-def merge_patient_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_patient_contacts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move the contacts that merged patients named, with their own charts and listing observations."""
     columns = ("patient_related_to", "patient_id", "obs_group_id", "first_name", "last_name", "uuid")
-    return _added(spark, data_dir, "patient_contact", *columns)
+    return _added(spark, data_dir, output_dir, "patient_contact", *columns)
 
 
-def merge_client_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_client_traces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move the attempts to reach a contact to the merged contact."""
-    return _added(spark, data_dir, "client_trace", "client_id", "contact_type", "status", "encounter_date", "uuid")
+    columns = ("client_id", "contact_type", "status", "encounter_date", "uuid")
+    return _added(spark, data_dir, output_dir, "client_trace", *columns)
 
 
-def merge_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move risk scores to their merged patients, skipping scoring runs central has for that patient."""
     columns = ("patient_id", "source_system_uuid", "risk_score", "evaluation_date", "payload", "creator")
-    return _added(spark, data_dir, "risk_score", *columns)
+    return _added(spark, data_dir, output_dir, "risk_score", *columns)
 
 
-def merge_lab_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_lab_manifests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move lab shipments, skipping uuids that central already has."""
-    return _added(spark, data_dir, "lab_manifest", "identifier", "status", "dispatch_date", "creator", "uuid")
+    columns = ("identifier", "status", "dispatch_date", "creator", "uuid")
+    return _added(spark, data_dir, output_dir, "lab_manifest", *columns)
 
 
-def merge_lab_manifest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_lab_manifest_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move shipped samples to their merged shipments; an order that was not merged becomes null."""
     columns = ("manifest_id", "order_id", "sample_type", "payload", "result", "uuid")
-    return _added(spark, data_dir, "lab_manifest_order", *columns)
+    return _added(spark, data_dir, output_dir, "lab_manifest_order", *columns)
 
 
-def relink_self_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def relink_self_references(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the links within a table to merged ids, on old and added rows. One row per decided link."""
-    merge = new_merge(spark, data_dir, "self-links")
+    merge = new_merge(spark, data_dir, "self-links", output_dir)
     parts = [merge[entity] for entity, rule in RULES.items() if rule.self_links]
 
     def write_links(part: EntityMerge) -> Dataset:
@@ -253,8 +261,8 @@ def relink_self_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(changes, parts))
 
 
-def save_id_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+def save_id_maps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save every id map of a merge, stamped with one run time, and return them as read back."""
-    merge = new_merge(spark, data_dir, "id-maps")
+    merge = new_merge(spark, data_dir, "id-maps", output_dir)
     version = merge.staging.publish(for_each(spark, lambda entity: merge[entity].saved_map(), MAPPED_ENTITIES))
     return PublishedCentral(version).id_maps().drop("merged_at")

@@ -13,6 +13,8 @@ from sitemerge.schema import TABLE_OF
 
 _FOLDER = files(__package__) / "sql"
 _MERGE_BY_UUID = re.compile(r"\{merge_by_uuid (\w+) into (\w+)\}")
+_OTHER_JOB = re.compile(r"\{job (\w+)\}")
+_FOR_EACH = re.compile(r"\{for ([\w\s]+):([^}]+)\}")
 
 
 def jobs_with_sql() -> list[str]:
@@ -20,9 +22,18 @@ def jobs_with_sql() -> list[str]:
 
 
 def expected_sql(job: str) -> str:
-    """The statement for the job of that name."""
-    statement = (_FOLDER / f"{job}.sql").read_text()
-    return over_merged_database(statement)
+    """The statement for the job of that name. Within it, ``{job other}`` stands for that of another."""
+    statement = _OTHER_JOB.sub(lambda use: _statement(use[1]), _statement(job))
+    return over_merged_database(_FOR_EACH.sub(_appended, statement))
+
+
+def _statement(job: str) -> str:
+    return (_FOLDER / f"{job}.sql").read_text()
+
+
+def _appended(use: re.Match) -> str:
+    """``{for a b: query}`` stands for the query once with each name in place of ``$name``, appended."""
+    return "\nUNION ALL ".join(use[2].replace("$name", name) for name in use[1].split())
 
 
 def over_merged_database(statement: str) -> str:

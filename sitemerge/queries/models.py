@@ -14,15 +14,17 @@ from sitemerge.sources.extracts import Extract
 DEFAULT_CUTOFF = "2024-07-01"
 
 
-def learn_person_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_person_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the pairs of persons of different sites whose names, birthdates and addresses say they are one."""
     learned = learn_matches(Extract(spark, data_dir).sites())
-    learned.save(new_output_folder(spark, "person-matches"))
+    learned.save(output_dir or new_output_folder(spark, "person-matches"))
     return learned.scored
 
 
-def learn_missed_appointment_risk(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def learn_missed_appointment_risk(
+    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, output_dir: str | None = None
+) -> DataFrame:
     """Give each appointment from ``cutoff`` on its risk of being missed, learned from the earlier ones."""
     learned = learn_missed_appointments(Extract(spark, data_dir).sites(), date.fromisoformat(cutoff))
-    learned.save(new_output_folder(spark, "appointment-risk"))
+    learned.save(output_dir or new_output_folder(spark, "appointment-risk"))
     return learned.scored

@@ -22,10 +22,12 @@ from sitemerge.sources.store import Dataset
 EDITABLE_VISIT_COLUMNS = ("visit_type_id", "date_started", "date_stopped", "voided", "date_changed", "date_voided")
 
 
-def backfill_locations(spark: SparkSession, data_dir: str, fallback_name: str = DEFAULT_FALLBACK_NAME) -> DataFrame:
+def backfill_locations(
+    spark: SparkSession, data_dir: str, fallback_name: str = DEFAULT_FALLBACK_NAME, output_dir: str | None = None
+) -> DataFrame:
     """Publish central with the fallback on every row that lacks a location. One row per row that changes."""
     extract = Extract(spark, data_dir)
-    central, staging = extract.central(), output_store(spark, "backfill").staging()
+    central, staging = extract.central(), output_store(spark, "backfill", output_dir).staging()
     fallback = find_location(extract.facilities(), fallback_name)
 
     def backfill(entity: str) -> Dataset:
@@ -42,16 +44,16 @@ def remap_audit_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.translated_audit_users(trial_merge(spark, data_dir), ("visit", "encounter", "clinical_order", "obs"))
 
 
-def restore_order_group_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def restore_order_group_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Put merged orders back into their order groups. One row per order that gets a group."""
-    merge = new_merge(spark, data_dir, "group-links")
+    merge = new_merge(spark, data_dir, "group-links", output_dir)
     links = merge.staging.write("order_group_links", repairs.restored_group_links(merge), key=["order_id"])
     return merge.staging.publish([links]).read(links.name)
 
 
-def upsert_site_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_site_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge visits as an upsert, carrying later edits and voids over. One row per visit in central afterwards."""
-    merge = new_merge(spark, data_dir, "visit-upsert")
+    merge = new_merge(spark, data_dir, "visit-upsert", output_dir)
     upserted = repairs.with_site_edits(merge["visit"], EDITABLE_VISIT_COLUMNS)
     table = stage_table(merge.staging, "visit", merge["visit"].as_table(upserted))
     visits = merge.staging.publish([table]).read(table.name)

@@ -11,9 +11,9 @@ from sitemerge.queries.workspace import new_merge, trial_merge
 from sitemerge.sources.extracts import Extract
 
 
-def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Account for every site row that the merge does not add, with the reason."""
-    merge = new_merge(spark, data_dir, "rejects")
+    merge = new_merge(spark, data_dir, "rejects", output_dir)
     version = merge.staging.publish(rejects.stage_reject_log(merge))
     return version.read(rejects.REJECT_LOG).select("entity", "site", "source_id", "reason")
 

@@ -7,20 +7,25 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitemerge.audits.origins import identity_clusters
 from sitemerge.audits.orphans import orphan_counts
 from sitemerge.operators.frames import stack
 from sitemerge.plans.census import NESTED, census, growth
+from sitemerge.plans.changes import publish_changes
 from sitemerge.plans.monthly import MergeStopped, run_merge
 from sitemerge.plans.sections import SECTIONS
+from sitemerge.plans.unification import MOVED_REFERENCES, unify_persons
 from sitemerge.plans.validation import Validation, migration_rates, run_validation
 from sitemerge.queries.workspace import output_store
+from sitemerge.runtime.threads import together
 from sitemerge.schema import ENTITIES
 from sitemerge.sources.extracts import Extract
+from sitemerge.sources.store import Store
 
 
-def monthly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge every site into central and publish it. One row per entity, with its counts before and after."""
-    outcome = run_merge(spark, data_dir, output_store(spark, "monthly").root)
+    outcome = run_merge(spark, data_dir, output_store(spark, "monthly", output_dir).root)
     return growth(outcome.sites, outcome.before, outcome.after)
 
 
@@ -42,9 +47,9 @@ def merge_sites_in_turn(
     return counts.selectExpr(stack(("run", "entity", "added", "central_rows", "largest_id"), cells))
 
 
-def merge_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_rerun(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the same sites twice. What the second run adds is what a merge cannot recognise."""
-    output = output_store(spark, "rerun").root
+    output = output_store(spark, "rerun", output_dir).root
     first = run_merge(spark, data_dir, output)
     second = run_merge(spark, data_dir, output)
     return census({"given": first.before, "first": first.after, "second": second.after}).selectExpr(
@@ -55,12 +60,14 @@ def merge_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_resume_after_stop(spark: SparkSession, data_dir: str, stop_after: str = "encounter") -> DataFrame:
+def merge_resume_after_stop(
+    spark: SparkSession, data_dir: str, stop_after: str = "encounter", output_dir: str | None = None
+) -> DataFrame:
     """A restart drill: stop a merge in mid-section and start it again.
 
     One row per section, with the attempt that published it and the rows it added.
     """
-    output = output_store(spark, "restart").root
+    output = output_store(spark, "restart", output_dir).root
     with suppress(MergeStopped):
         run_merge(spark, data_dir, output, stop_after=stop_after)
     outcome = run_merge(spark, data_dir, output)
@@ -85,37 +92,58 @@ def merge_resume_after_stop(spark: SparkSession, data_dir: str, stop_after: str
     )
 
 
-def _validate(spark: SparkSession, data_dir: str) -> Validation:
+def _validate(spark: SparkSession, data_dir: str, output_dir: str | None) -> Validation:
     extract = Extract(spark, data_dir)
-    return run_validation(extract.sites(), extract.central(), output_store(spark, "validation"))
+    return run_validation(extract.sites(), extract.central(), output_store(spark, "validation", output_dir))
 
 
-def validate_central(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_central(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare each site with central as it is: two totals per site, and every patient whose counts differ."""
-    return _validate(spark, data_dir).listing
+    return _validate(spark, data_dir, output_dir).listing
 
 
-def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The findings of the validation summed per site and table, with the migration rate."""
-    return _validate(spark, data_dir).summary
+    return _validate(spark, data_dir, output_dir).summary
 
 
-def merge_then_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_then_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The full monthly routine: merge, then validate the published tables through the saved person map."""
-    store = output_store(spark, "monthly")
+    store = output_store(spark, "monthly", output_dir)
     outcome = run_merge(spark, data_dir, store.root)
     return run_validation(outcome.sites, outcome.after, store, outcome.after.id_map("person")).listing
 
 
-def merge_then_check_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_then_check_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge, then count per table and link the values in the published database that name no row.
 
     A merge writes without foreign key checks; this is what they would have found.
     """
-    central = run_merge(spark, data_dir, output_store(spark, "monthly").root).after
+    central = run_merge(spark, data_dir, output_store(spark, "monthly", output_dir).root).after
     return orphan_counts(central, Extract(spark, data_dir).facilities()).drop("site")
 
 
+def central_change_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge, then list every row of central that the merge inserted or updated, with the columns that changed.
+
+    The old and new values are published by entity in the subfolder ``changes`` of the output.
+    """
+    output = output_store(spark, "monthly", output_dir).root
+    outcome = run_merge(spark, data_dir, output)
+    return publish_changes(outcome.before, outcome.after, Store(spark, f"{output}/changes"))
+
+
+def unify_duplicate_persons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge, then fold the persons of each individual into one. One row per reference moved to a survivor."""
+    outcome, clusters = together(
+        spark,
+        lambda: run_merge(spark, data_dir, output_store(spark, "monthly", output_dir).root),
+        lambda: identity_clusters(Extract(spark, data_dir).everything()),
+    )
+    moved = unify_persons(outcome.after, clusters).read(MOVED_REFERENCES)
+    return moved.select("entity", "row_id", "column_name", "old_id", "new_id")
+
+
 def true_migration_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each site central holds, over all patients and not only those that differ."""
     extract = Extract(spark, data_dir)

@@ -16,64 +16,66 @@ def _publish(store: Store, release: Release, section: str) -> DataFrame:
     return store.publish(release, store.latest()).read(report_name(section))
 
 
-def _run(spark: SparkSession, data_dir: str, section: str) -> DataFrame:
-    merge = new_merge(spark, data_dir, section)
+def _run(spark: SparkSession, data_dir: str, output_dir: str | None, section: str) -> DataFrame:
+    merge = new_merge(spark, data_dir, section, output_dir)
     return _publish(merge.staging.store, prepare_section(merge, SECTIONS[section]), section)
 
 
-def person_section(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_section(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Persons, names and addresses; returns the address statistics of each site."""
-    return _run(spark, data_dir, "persons")
+    return _run(spark, data_dir, output_dir, "persons")
 
 
-def user_section(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_section(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Accounts and their roles."""
-    return _run(spark, data_dir, "users")
+    return _run(spark, data_dir, output_dir, "users")
 
 
-def provider_section(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_section(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Providers and their attributes."""
-    return _run(spark, data_dir, "providers")
+    return _run(spark, data_dir, output_dir, "providers")
 
 
-def patient_section(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_section(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Patients."""
-    return _run(spark, data_dir, "patients")
+    return _run(spark, data_dir, output_dir, "patients")
 
 
-def program_section(spark: SparkSession, data_dir: str) -> DataFrame:
+def program_section(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Program enrolments and patient identifiers."""
-    return _run(spark, data_dir, "programs")
+    return _run(spark, data_dir, output_dir, "programs")
 
 
-def appointment_section(spark: SparkSession, data_dir: str) -> DataFrame:
+def appointment_section(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Appointments, their providers and their audit trail."""
-    return _run(spark, data_dir, "appointments")
+    return _run(spark, data_dir, output_dir, "appointments")
 
 
-def visit_section(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_section(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Visits and their attributes."""
-    return _run(spark, data_dir, "visits")
+    return _run(spark, data_dir, output_dir, "visits")
 
 
-def encounter_section(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_section(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encounters and their providers."""
-    return _run(spark, data_dir, "encounters")
+    return _run(spark, data_dir, output_dir, "encounters")
 
 
-def orders_obs_section(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_obs_section(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Orders, prescription details, order groups and observations."""
-    return _run(spark, data_dir, "orders_obs")
+    return _run(spark, data_dir, output_dir, "orders_obs")
 
 
-def linked_records_section(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_records_section(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Relationships, contacts, traces, risk scores and lab shipments."""
-    return _run(spark, data_dir, "linked_records")
+    return _run(spark, data_dir, output_dir, "linked_records")
 
 
-def location_section(spark: SparkSession, data_dir: str, fallback_name: str = DEFAULT_FALLBACK_NAME) -> DataFrame:
+def location_section(
+    spark: SparkSession, data_dir: str, fallback_name: str = DEFAULT_FALLBACK_NAME, output_dir: str | None = None
+) -> DataFrame:
     """Merge the five entities that must have a location, backfill it, and count the rows with the fallback."""
-    merge = new_merge(spark, data_dir, LOCATIONS.name)
+    merge = new_merge(spark, data_dir, LOCATIONS.name, output_dir)
     fallback = find_location(Extract(spark, data_dir).facilities(), fallback_name)
 
     def backfill(entity: str) -> Dataset:

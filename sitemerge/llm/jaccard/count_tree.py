@@ -52,7 +52,8 @@ class CountTree:
         while len(self._levels[0].upper) > FAN_OUT:
             starts = np.arange(0, len(self._levels[0].upper), FAN_OUT)
             merges = (np.maximum, np.minimum, np.maximum)
-            self._levels.insert(0, _Boxes(*(merge.reduceat(old, starts) for merge, old in zip(merges, self._levels[0]))))
+            corners = (merge.reduceat(below, starts) for merge, below in zip(merges, self._levels[0]))
+            self._levels.insert(0, _Boxes(*corners))
 
     def _bulk_load(self, members: np.ndarray) -> np.ndarray:
         """Order the members so that those of one box lie close: halve them along their widest coordinate."""

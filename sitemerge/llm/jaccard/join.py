@@ -15,7 +15,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import groupby, islice
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +35,26 @@ TILE_SETS = 512
 
 _SHINGLES_PER_SLOT = 2048
 _ONE_BRIDGE_IN = 16
+_OWN_TILE = "pmod(xxhash64(node), tiles)"
 _LINKS = "a long, b long, doc_a long, doc_b long, similarity double"
 
 
+class _Seat(NamedTuple):
+    """A node in a *cell* (block, tile, batch), where the probes search one tree of the indexed nodes."""
+
+    block: int
+    tile: int
+    batch: int
+    node: int
+    first_id: int | None
+    label: int
+    """Nodes with one label are known to be connected."""
+    stray: bool
+    indexed: bool
+    probe: bool
+    shingles: bytes
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     documents: DataFrame
@@ -134,26 +152,16 @@ def _blocks(profiles: DataFrame, classes: DataFrame, tile_sets: int) -> DataFram
     return blocks
 
 
-def _seats(rows: DataFrame, tile: str, batch: str, label: str, stray: str, indexed: bool, probe: bool) -> DataFrame:
-    """Seat nodes in cells, each of which is one tree search. The arguments in text are SQL expressions."""
-    return rows.withColumn("tile", F.expr(tile)).selectExpr(
-        "block",
-        "tile",
-        f"{batch} AS batch",
-        "node",
-        "first_id",
-        f"{label} AS label",
-        f"{stray} AS stray",
-        f"{indexed} AS indexed",
-        f"{probe} AS probe",
-    )
-
-
 def _own_tiles(blocks: DataFrame) -> DataFrame:
-    """Every node in its tile, and the bridges among them in a second tile as well."""
-    own, other = "pmod(xxhash64(node), tiles)", "pmod(xxhash64(node, block), tiles)"
-    tiles = f"explode(array_distinct(array({own}, if(pmod(hash(node), {_ONE_BRIDGE_IN}) = 0, {other}, {own}))))"
-    return _seats(blocks, tiles, batch="0L", label="node", stray="true", indexed=True, probe=True)
+    """Seat every node in its tile, and the bridges among them in a second tile as well."""
+    second = f"if(pmod(hash(node), {_ONE_BRIDGE_IN}) = 0, pmod(xxhash64(node, block), tiles), {_OWN_TILE})"
+    return blocks.selectExpr(
+        "*",
+        f"explode(array_distinct(array({_OWN_TILE}, {second}))) AS tile",
+        "0L AS batch",
+        "node AS label",
+        *(f"true AS {role}" for role in ("stray", "indexed", "probe")),
+    )
 
 
 def _stray_searches(blocks: DataFrame, nodes: DataFrame, tile_sets: int) -> DataFrame:
@@ -163,42 +171,35 @@ def _stray_searches(blocks: DataFrame, nodes: DataFrame, tile_sets: int) -> Data
     largest = sizes.groupBy("block").agg(F.expr("max(struct(count, component)).component AS largest"))
     rows = save(lookup(rows, largest, ["block"], "inner").withColumn("stray", F.expr("component != largest")), "tiled")
     batches = rows.where("stray").groupBy("block").agg(_tiles_needed(tile_sets).alias("batches"))
-    open_rows = lookup(rows, batches, ["block"], "inner")
-    in_trees = _seats(
-        open_rows, "pmod(xxhash64(node), tiles)", "explode(sequence(0L, batches - 1))", "component", "stray", True, False
+    open_rows = lookup(rows.withColumnRenamed("component", "label"), batches, ["block"], "inner")
+    in_trees = open_rows.selectExpr(
+        "*", f"{_OWN_TILE} AS tile", "explode(sequence(0L, batches - 1)) AS batch", "true AS indexed"
     )
-    searching = _seats(
-        open_rows.where("stray"),
-        "explode(sequence(0L, tiles - 1))",
-        "pmod(xxhash64(node, block), batches)",
-        "component",
-        "stray",
-        indexed=False,
-        probe=True,
+    searching = open_rows.where("stray").selectExpr(
+        "*", "explode(sequence(0L, tiles - 1)) AS tile", "pmod(xxhash64(node, block), batches)", "false AS indexed"
     )
-    seats = save(in_trees.union(searching), "stray-searches")
+    seats = save(in_trees.union(searching).withColumn("probe", ~F.col("indexed")), "stray-searches")
     release(rows)
     return seats
 
 
 def _search(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The links found in all cells: the labels ``a`` and ``b`` that each connects, and its two documents."""
+    cell = ["block", "tile", "batch"]
 
     def search_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        cells = (list(cell) for _, cell in groupby(rows, itemgetter(0, 1, 2)))
-        links = (link for cell in cells for link in _link_cell(cell, threshold))
+        rows = (_Seat(*row) for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        links = (link for _, own in groupby(rows, attrgetter(*cell)) for link in _link_cell(list(own), threshold))
         while found := list(islice(links, 10_000)):
             yield zip(*found)
 
-    cell = ["block", "tile", "batch"]
     seated = lookup(seats, sets, ["node"], "inner").repartition(*cell).sortWithinPartitions(*cell, "node")
-    return save(map_batches(seated.select(*seats.columns, "shingles"), search_cells, _LINKS), "links")
+    return save(map_batches(seated.select(*_Seat._fields), search_cells, _LINKS), "links")
 
 
-def _link_cell(rows: list[tuple], threshold: Fraction) -> Iterator[tuple]:
-    """Enough verified links to connect all that is similar in a cell. Nodes with one label are connected already."""
-    *_, nodes, doc_ids, labels, strays, indexed, probes, sets = zip(*rows)
+def _link_cell(seats: list[_Seat], threshold: Fraction) -> Iterator[tuple]:
+    """Enough verified links to connect all that is similar in a cell."""
+    *_, nodes, doc_ids, labels, strays, indexed, probes, sets = zip(*seats)
     if not (any(indexed) and any(probes)):
         return
     tree = CountTree([np.frombuffer(shingles, np.uint64) for shingles in sets], np.flatnonzero(indexed))

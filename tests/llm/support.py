@@ -11,7 +11,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ODD_TEXTS = (None, "", " \t\n\x0b\x0c\r", "one", " Two  WORDS\n", "ÄÖ äö İ \U0001f600 no\u00a0break \x00 \x1c", "<|endoftext|>")
+ODD_TEXTS = (None, "", " \t\n\x0b\x0c\r", "one", " Two  WORDS\n", "ÄÖ äö İ 😀 no break \x00 \x1c", "<|endoftext|>")
 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING_NAMES = "row chunk words document path key draw rank score length start kept rule size a.b".split()

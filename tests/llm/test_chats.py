@@ -84,7 +84,7 @@ def test_a_large_tree_is_recovered_from_rewrapped_quotations(spark, monkeypatch)
 def test_nulls_ties_repeats_and_a_very_long_message(spark):
     long_text = "A sentence. " * 100_000
     rows = [(None, turn, None, text) for turn, text in enumerate(ODD_TEXTS)]
-    rows += [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (2, 0, "", long_text)]
+    rows += [(1, None, "user", "last"), *((1, 0, "user", text) for text in "baa"), (2, 0, "", long_text)]
     expected = [(None, place, text or "") for place, text in enumerate(ODD_TEXTS)]
     expected += [(1, 0, "a"), (1, 1, "b"), (1, 2, "last"), (2, 0, long_text)]
     assert_rows(thread_messages(table(spark, rows, SCHEMA)).select("conv_id", "position", "text"), expected)

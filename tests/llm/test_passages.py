@@ -102,7 +102,8 @@ def test_a_passage_that_thousands_share_and_a_very_long_copy(spark):
     passage, long_text = prose(draws, 60), prose(draws, 150_000)
     texts = [long_text, edited(draws, long_text, 1500), *(own_words(f"a{n}-", 5) + passage for n in range(2000))]
     found = find_passages(documents(spark, enumerate(texts)), chunk_bytes=50_000)
-    per_source = dict(found.selectExpr("source_id", "end_word - start_word AS n").groupBy("source_id").sum("n").collect())
+    lengths = found.selectExpr("source_id", "end_word - start_word AS words")
+    per_source = dict(lengths.groupBy("source_id").sum("words").collect())
     assert per_source[2] == 60 * 1999 and per_source[0] > 149_000
 
 

@@ -33,7 +33,8 @@ def test_neighbours_reach_a_recall_of_nine_tenths(spark, sample_extract):
     embeddings = pq.read_table(f"{sample_extract}/embeddings.parquet")
     ids, vectors = embeddings["vec_id"].to_numpy(), np.array(embeddings["embedding"].to_pylist())
     products = np.where(ids[:, None] == ids, -np.inf, vectors @ vectors.T)
-    truth = {(ids[row], other) for row in np.flatnonzero(ids % 20 == 0) for other in ids[np.argsort(-products[row])[:20]]}
+    nearest = ids[np.argsort(-products)[:, :20]]
+    truth = {(ids[row], other) for row in np.flatnonzero(ids % 20 == 0) for other in nearest[row]}
     found = queries.embedding_neighbours(spark, sample_extract).select("query_id", "vec_id").collect()
     assert len(found) == len(truth) and len(truth & set(map(tuple, found))) >= 0.9 * len(truth)
 
@@ -63,7 +64,7 @@ def test_the_mixed_corpus_is_as_large_as_the_given_one_and_has_its_domain_weight
 def test_conversations_without_quotations_keep_their_order_and_text(spark, sample_extract):
     formatted = queries.formatted_conversations(spark, sample_extract).selectExpr("conv_id", "inline(messages)")
     given = queries.read_table(spark, sample_extract, "conversations")
-    assert_rows(formatted.select("conv_id", "position", "role", "text"), given.select("conv_id", "turn", "role", "text"))
+    assert_rows(formatted["conv_id", "position", "role", "text"], given["conv_id", "turn", "role", "text"])
 
 
 def test_packed_pieces_add_up_to_their_documents_with_little_padding(spark, sample_extract):

@@ -7,8 +7,6 @@ from __future__ import annotations
 
 import os
 import re
-import shutil
-import tempfile
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -36,11 +34,9 @@ def open_ranges(location: str) -> pa.NativeFile:
 
 
 def map_into_memory(location: str) -> np.ndarray:
-    """The bytes of a file, memory-mapped. A remote file is mapped through a nameless copy that ends with the map."""
+    """The bytes of a file: memory-mapped on a mounted file system, and fetched whole from one that cannot map."""
     file_system, path = _locate(location)
     if isinstance(file_system, fs.LocalFileSystem):
         return np.asarray(np.memmap(path, np.uint8, "r"))
-    with file_system.open_input_stream(path, compression=None) as remote, tempfile.TemporaryFile() as copy:
-        shutil.copyfileobj(remote, copy)
-        copy.flush()
-        return np.asarray(np.memmap(copy, np.uint8, "r"))
+    with file_system.open_input_file(path) as remote:
+        return np.frombuffer(remote.read(), np.uint8)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import functools
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -106,8 +107,9 @@ def _ship_library(context: SparkContext) -> None:
             archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
     folder = OwnFolder(spark, shared_folder(spark), "sitemerge-code")
     folder.remove_at_exit()
-    create_file(spark, f"{folder.path}/sitemerge-tasks.zip", packed.getvalue())
-    context.addPyFile(f"{folder.path}/sitemerge-tasks.zip")
+    location = f"{folder.path}/sitemerge-{uuid.uuid4().hex}.zip"
+    create_file(spark, location, packed.getvalue())
+    context.addPyFile(location)
 
 
 def _as_batches(results: Iterable[Columns], fields: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -87,5 +87,6 @@ def _commonness(documents: np.ndarray) -> np.ndarray:
 
 def _corpus_commonness(inbox: exchange.Inbox) -> np.ndarray:
     _, shingle = factorize(np.ascontiguousarray(inbox.entries["shingle"]))
-    documents = np.exp2(np.arange(256) / _STEPS_PER_DOUBLING)[inbox.entries["commonness"]]
+    # Whole numbers add up alike in any order, so a retried task gives the same answers.
+    documents = np.rint(np.exp2(np.arange(256) / _STEPS_PER_DOUBLING))[inbox.entries["commonness"]]
     return _commonness(np.bincount(shingle, documents))[shingle]

@@ -12,23 +12,18 @@ from collections.abc import Iterator
 import numpy as np
 
 _TOLERANCE = 1e-9
-_MAX_PIVOTS_PER_SIZE = 100
+_MAX_PRICINGS = 1000
 
 
-def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """The pattern of the highest total price: an unbounded knapsack over the ascending ``sizes``."""
-    value, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """For each of the ascending ``sizes``, the dearest pattern with a piece of it. One unbounded knapsack gives all."""
+    value, filling = np.zeros(capacity + 1), np.zeros((capacity + 1, len(sizes)), np.int64)
     for room, fitting in enumerate(np.searchsorted(sizes, np.arange(capacity + 1), "right").tolist()):
-        if fitting:
-            offers = value[room - sizes[:fitting]] + prices[:fitting]
-            choice = offers.argmax()
-            if offers[choice] > 0:
-                value[room], last[room] = offers[choice], choice
-    pattern, room = np.zeros(len(sizes), np.int64), capacity
-    while last[room] >= 0:
-        pattern[last[room]] += 1
-        room -= sizes[last[room]]
-    return pattern
+        offers = value[room - sizes[:fitting]] + prices[:fitting]
+        if fitting and offers[choice := offers.argmax()] > 0:
+            value[room], filling[room] = offers[choice], filling[room - sizes[choice]]
+            filling[room, choice] += 1
+    return filling[capacity - sizes] + np.eye(len(sizes), dtype=np.int64)
 
 
 def solve_relaxation(
@@ -36,24 +31,29 @@ def solve_relaxation(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (rows) and their fractional uses that meet ``demand`` exactly, within ``gap`` of the optimum.
 
-    This is the revised simplex method, with the knapsack naming the column to enter. The total size
+    This is the revised simplex method, with the knapsack offering the columns to enter. The total size
     of the pieces and Farley's bound tell when the optimum is near. Every step is feasible.
     """
     patterns = np.diag(capacity // sizes)
     inverse = np.diag(1 / (capacity // sizes))
     uses, least = inverse @ demand, sizes @ demand / capacity
-    for _ in range(_MAX_PIVOTS_PER_SIZE * len(sizes)):
+    for _ in range(_MAX_PRICINGS):
         prices = inverse.sum(axis=0)
-        entering = best_pattern(sizes, prices, capacity)
-        least = max(least, uses.sum() / (prices @ entering))
+        offered = best_patterns(sizes, prices, capacity).astype(float)
+        least = max(least, uses.sum() / (offered @ prices).max(initial=1))
         if uses.sum() <= least * (1 + gap):
             break
-        direction = inverse[:, entering > 0] @ entering[entering > 0]
-        blocking = np.flatnonzero(direction > _TOLERANCE)
-        leaving = blocking[(uses[blocking] / direction[blocking]).argmin()]
-        step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-        uses, inverse = np.maximum(uses - step * direction, 0), inverse - np.outer(direction, row)
-        uses[leaving], inverse[leaving], patterns[leaving] = step, row, entering
+        for _ in sizes:
+            entering = offered[(offered @ prices).argmax()]
+            if (gain := entering @ prices - 1) <= _TOLERANCE:
+                break
+            direction = inverse[:, entering > 0] @ entering[entering > 0]
+            blocking = np.flatnonzero(direction > _TOLERANCE)
+            leaving = blocking[(uses[blocking] / direction[blocking]).argmin()]
+            step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
+            inverse -= np.outer(direction, row)
+            uses, prices = np.maximum(uses - step * direction, 0), prices - gain * row
+            uses[leaving], inverse[leaving], patterns[leaving] = step, row, entering
     return patterns, uses
 
 

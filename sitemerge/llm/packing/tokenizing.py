@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,8 +21,16 @@ from sitemerge.llm.common.tasks import Columns, map_batches
 ID_BYTES = 4
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_REMEMBERED_SEGMENTS = 1 << 20
-_SEGMENTS_PER_CALL = 256
+_REMEMBERED_BYTES = 16 << 20
+_ID_LISTS = pa.large_list(pa.uint32())
+
+_STOPS = "!,.:;?"
+# What a byte-level pre-tokenizer never splits: a word of Latin letters, or a run of stops.
+_ONE_PRE_TOKEN = f"^( ?[A-Za-zÀ-ÖØ-öø-ɏ]+|[{_STOPS}]+)$"
+
+# A byte-level vocabulary writes printable bytes as themselves, and the others as the characters from U+0100 on.
+_IS_PRINTABLE = np.array([chr(byte).isprintable() and byte != 0x20 for byte in range(256)])
+_BYTE_ALPHABET = np.where(_IS_PRINTABLE, np.arange(256), 0xFF + np.cumsum(~_IS_PRINTABLE)).astype("<u2")
 
 
 def cut_documents(documents: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
@@ -29,8 +38,9 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, max_length: int, en
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = Encoder(definition.value)
+        encoder = None
         for rows in text_slices(batches, CHUNK_BYTES):
+            encoder = encoder or Encoder(definition.value)
             ids, offsets = encoder.encode(rows["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
             counts = -(-sizes // max_length)
@@ -47,39 +57,25 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, max_length: int, en
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times as fast.
 
-    A byte-level BPE never merges across a space that follows a visible character. Texts are cut
-    there, and only segments that the task has not met yet go to the tokenizer. Tokenizers of other
-    kinds get whole texts.
+    A byte-level BPE never merges across the end of a word. Texts are cut there, and only segments
+    that the task has not met yet are tokenized; plain words go straight to the tokenizer's model.
+    Tokenizers of other kinds get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
-        self._definition = definition
-        self._segments = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _splits_at_spaces(self) -> bool:
-        settings = json.loads(self._definition)
-        splitter = settings["pre_tokenizer"] or {}
-        return (
-            settings["normalizer"] is None
-            and (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
-            and splitter.get("use_regex", True)
-            and not any(" " in token["content"] or token["rstrip"] for token in settings["added_tokens"])
-        )
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._segments, self._ids = pa.array([], pa.large_binary()), pa.array([], _ID_LISTS)
+        settings, self._token_bytes = json.loads(definition), None
+        if _is_plain_byte_level(settings):
+            vocabulary = settings["model"]["vocab"]
+            self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in turn, and the offsets of the texts among them."""
-        if not self._splits_at_spaces:
-            encoded = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
-            lists = pa.array(encoded, self._ids.type)
+        if self._token_bytes is None:
+            lists = self._tokenize(texts)
             return lists.flatten().to_numpy(), lists.offsets.to_numpy()
         data, offsets = bytes_of(texts)
         cuts = _segment_offsets(data, offsets)
@@ -88,27 +84,54 @@ class Encoder:
         return lists.flatten().to_numpy(), lists.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _ids_of(self, segments: pa.Array) -> pa.Array:
-        if len(self._segments) > _REMEMBERED_SEGMENTS:
+        if self._segments.nbytes > _REMEMBERED_BYTES:
             # Frequent segments are met early, so the older half is the one to keep.
-            self._segments, self._ids = (known[: _REMEMBERED_SEGMENTS // 2] for known in (self._segments, self._ids))
+            self._segments, self._ids = (known[: len(known) // 2] for known in (self._segments, self._ids))
         known = len(self._segments)
         merged = pa.concat_arrays([self._segments, segments]).dictionary_encode()
-        new = merged.dictionary[known:].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        calls = (new[start : start + _SEGMENTS_PER_CALL] for start in range(0, len(new), _SEGMENTS_PER_CALL))
-        self._segments, self._ids = merged.dictionary, pa.concat_arrays([self._ids, *map(self._tokenize, calls)])
+        new = merged.dictionary[known:].cast(pa.large_string())
+        plain = pc.match_substring_regex(new, _ONE_PRE_TOKEN).to_numpy(zero_copy_only=False)
+        found = pa.concat_arrays([self._merge(new.filter(plain)), self._tokenize(new.filter(~plain))])
+        in_order = found.take(np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1)
+        self._segments, self._ids = merged.dictionary, pa.concat_arrays([self._ids, in_order])
         return self._ids.take(merged.indices[known:])
 
-    def _tokenize(self, segments: list[str]) -> pa.Array:
-        encoding = self._tokenizer.encode(segments, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(encoding.word_ids, minlength=len(segments))
-        return pa.LargeListArray.from_arrays(offsets_of(sizes), pa.array(encoding.ids, pa.uint32()))
+    def _tokenize(self, texts: pa.Array) -> pa.Array:
+        encoded = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+        return pa.array(encoded, _ID_LISTS)
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        data, offsets = bytes_of(words)
+        spelled = np.insert(_BYTE_ALPHABET[data], offsets[:-1], ord(" ")).tobytes().decode("utf-16-le").split(" ")[1:]
+        merge = self._tokenizer.model.tokenize
+        ids = np.array([token.id for word in spelled for token in merge(word)], np.uint32)
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    return (
+        settings["normalizer"] is None
+        and (splitter.get("type"), splitter.get("add_prefix_space"), model.get("type")) == ("ByteLevel", False, "BPE")
+        and splitter.get("use_regex", True)
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(chr(letter) in model["vocab"] for letter in _BYTE_ALPHABET)
+        and not any(
+            token["rstrip"] or re.search(f"[ {_STOPS}]|{_ONE_PRE_TOKEN}", token["content"])
+            for token in settings["added_tokens"]
+        )
+    )
 
 
 def _segment_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut at each text, and before each space that follows visible ASCII or a letter from U+00C0 to U+07FF."""
-    cut = np.zeros(len(data) + 1, bool)
-    visible = (data > 0x20) & (data < 0x7F)
+    """Cut at each text, before a stop that follows an ASCII letter, and before a space that follows no white space.
+
+    The latter is certain for visible ASCII and for the characters from U+00C0 to U+07FF.
+    """
+    cut, folded = np.zeros(len(data) + 1, bool), data | 0x20
+    letter, visible = (folded >= ord("a")) & (folded <= ord("z")), (data > 0x20) & (data < 0x7F)
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    cut[1:-1] = (data[1:] == 0x20) & visible[:-1]
+    stop = np.logical_or.reduce([data == byte for byte in _STOPS.encode()])
+    cut[1:-1] = ((data[1:] == 0x20) & visible[:-1]) | (stop[1:] & letter[:-1])
     cut[text_offsets] = True
     return np.flatnonzero(cut)

@@ -13,13 +13,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sitemerge.llm.packing import assemble_sequences, pack_documents
-from sitemerge.llm.packing.cutting_stock import best_pattern, round_patterns, solve_relaxation
+from sitemerge.llm.packing.cutting_stock import best_patterns, round_patterns, solve_relaxation
 from sitemerge.llm.packing.tokenizing import Encoder
 from sitemerge.llm.queries import default_tokenizer
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, bag
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "a", "The", "é", "ж", "漢", "😀", "'s", "12", ".", "<|endoftext|>"]
+FRAGMENTS = [*"   \n\t\u00a0\u2003\x85aéÀí×ж漢😀.,'-", "The", "'s", "12", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -37,12 +37,13 @@ def test_the_encoder_gives_the_tokenizers_own_ids(encoders, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
-def test_the_knapsack_finds_the_dearest_pattern():
+def test_the_knapsack_finds_the_dearest_pattern_with_each_size():
     sizes = np.array([3, 5, 7, 11])
     patterns = np.array([counts for counts in product(range(9), repeat=4) if sizes @ counts <= 25])
     for prices in np.random.default_rng(1).uniform(-0.3, 1, (50, 4)) * sizes:
-        found = best_pattern(sizes, prices, 25)
-        assert sizes @ found <= 25 and prices @ found == pytest.approx((patterns @ prices).max())
+        found = best_patterns(sizes, prices, 25)
+        assert (found @ sizes <= 25).all() and found.diagonal().all()
+        assert found @ prices == pytest.approx([(patterns[counts > 0] @ prices).max() for counts in patterns.T])
 
 
 def test_the_textbook_instance_reaches_its_known_optimum():
@@ -98,7 +99,7 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
     schema = "doc_id long, start long, length long, sequence_id long, offset long, ids binary"
     rows = [(2, 0, 0, 2, [7]), (1, 0, 0, 0, [5, 6]), (None, 0, 1, 0, [8, 9])]
     pieces = [(doc_id, start, len(ids), *place, np.array(ids, "<u4").tobytes()) for doc_id, start, *place, ids in rows]
-    sequences = assemble_sequences(spark.createDataFrame(pieces, schema), 6, pad_id=300).orderBy("sequence_id").collect()
+    sequences = sorted(assemble_sequences(spark.createDataFrame(pieces, schema), 6, pad_id=300).collect())
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in sequences] == [[5, 6, 7, 300, 300, 300], [8, 9]]
     assert [piece.doc_id for piece in sequences[0].pieces] == [1, 2]
 

@@ -14,7 +14,7 @@ import numpy as np
 
 LEAF_SIZE = 128
 
-_FIRST_STEP, _LARGEST_STEP = 64, 1024
+_FIRST_STEP = 64
 # Projections are single precision. Without this slack, rounding could hide a copy of the query.
 _ROUNDING = 1e-6
 
@@ -64,7 +64,7 @@ class KdTree:
         bounds = (outside * outside).sum(axis=1)
         closed, waiting, count = np.argsort(bounds), np.empty(0, np.uint64), 4
         while len(closed):
-            opened, closed, count = closed[:count], closed[count:], count * 8
+            opened, closed, count = closed[:count], closed[count:], count * 32
             offsets = self._points[opened]
             offsets -= query[:, None]
             # A non-negative float sorts as its bits do, so one 64-bit sort orders distances and members together.
@@ -89,6 +89,8 @@ class ProjectionIndex:
         self._directions = np.random.default_rng(seed).standard_normal((vectors.shape[1], projections))
         norms = np.linalg.norm(vectors, axis=1)
         self._radius = norms.max()
+        self._rough = (vectors / self._radius).astype(np.float32)
+        self._rough_error = (vectors.shape[1] + 2) * float(np.finfo(np.float32).eps)
         lift = np.sqrt(self._quantile * (1 - (norms / self._radius) ** 2))
         self._tree = KdTree(np.column_stack([vectors / self._radius @ self._directions, lift]).astype(np.float32))
 
@@ -96,21 +98,23 @@ class ProjectionIndex:
         """The ids and inner products of the best ``k`` found, the query's own id aside, and how many were verified."""
         norm = np.linalg.norm(query)
         projected = np.append(query / norm @ self._directions, 0).astype(np.float32)
-        ids, scores, reach, verified = np.empty(0, np.int64), np.empty(0), np.inf, 0
+        direction, to_beat = (query / norm).astype(np.float32), -np.inf
+        ids, scores, verified = np.empty(0, np.int64), np.empty(0), 0
         for members, distances in _in_steps(self._tree.nearest_first(projected)):
-            if distances[0] > reach:
-                break
-            members = members[: distances.searchsorted(reach, "right")]
-            verified += len(members)
+            passing = distances.searchsorted(np.float32(self._quantile * (2 - 2 * to_beat + _ROUNDING)), "right")
+            # Single precision rules out most of them; the rest get their exact product.
+            rough = self._rough.take(members[:passing], axis=0) @ direction
+            contenders = members[:passing][rough >= to_beat - self._rough_error]
+            contenders = contenders[self._ids[contenders] != query_id]
             # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
-            products = np.einsum("ij,j->i", self._vectors.take(members, axis=0), query)
-            contenders = np.flatnonzero(products >= (scores[-1] if len(ids) == k else -np.inf))
-            contenders = contenders[self._ids[members[contenders]] != query_id]
-            ids, scores = np.append(ids, self._ids[members[contenders]]), np.append(scores, products[contenders])
+            scores = np.concatenate([scores, np.einsum("ij,j->i", self._vectors[contenders], query)])
+            ids = np.concatenate([ids, self._ids[contenders]])
             best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
+            ids, scores, verified = ids[best], scores[best], verified + passing
+            if passing < len(members):
+                break
             if len(ids) == k:
-                reach = np.float32(self._quantile * (2 - 2 * scores[-1] / (norm * self._radius) + _ROUNDING))
+                to_beat = scores[-1] / (norm * self._radius)
         return ids, scores, verified
 
 
@@ -119,6 +123,6 @@ def _in_steps(batches: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tupl
     given = 0
     for members, distances in batches:
         while len(members):
-            step = min(max(given, _FIRST_STEP), _LARGEST_STEP, len(members))
+            step = min(max(3 * given, _FIRST_STEP), len(members))
             yield members[:step], distances[:step]
             members, distances, given = members[step:], distances[step:], given + step

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from sitemerge.llm.common.tasks import Columns, map_group_pairs, save
 from sitemerge.llm.neighbours.projection_index import ProjectionIndex
 
+_CELL = ("dimensions", "shard", "block")
+
 
 def nearest_neighbours(
     vectors: DataFrame,
@@ -52,7 +54,7 @@ def nearest_neighbours(
     found = map_group_pairs(
         _in_cells(queries, ("block", blocks), ("shard", shards)),
         _in_cells(vectors, ("shard", shards), ("block", blocks)),
-        ["dimensions", "shard", "block"],
+        _CELL,
         search,
         "query_id long, vec_id long, score double",
     )
@@ -71,12 +73,14 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 def _in_cells(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
     """Deal rows by id into the parts of their own side, and repeat them for each part of the other side."""
-    return rows.selectExpr(
+    seated = rows.selectExpr(
         "*",
         "size(embedding) AS dimensions",
         f"int(pmod(xxhash64(vec_id), {own[1]})) AS {own[0]}",
         f"explode(sequence(0, {other[1] - 1})) AS {other[0]}",
     )
+    # A cell is much work for its size, so small partitions must not be combined.
+    return seated.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_CELL)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

@@ -27,6 +27,7 @@ from sitemerge.llm.common.chunks import CHUNK_BYTES, store_corpus
 from sitemerge.llm.common.tasks import LARGE_ROWS, Columns, map_batches, save
 from sitemerge.llm.jaccard.count_tree import CountTree, reaches
 from sitemerge.llm.jaccard.shingles import profile_documents
+from sitemerge.operators.frames import drop_repeats
 from sitemerge.operators.graphs import label_components
 from sitemerge.operators.lookup import lookup
 from sitemerge.runtime.scratch import release
@@ -62,6 +63,8 @@ class JaccardJoin:
     links: DataFrame
     """Verified links between different sets (``doc_a``, ``doc_b``, ``similarity``), each set named by its
     smallest doc_id. They span every component; a link between sets known to be connected is not looked for."""
+    duplicates: DataFrame
+    """The ``doc_id`` and ``text_hash`` (its xxhash64) of every document but the first of its component."""
 
 
 def jaccard_join(
@@ -85,52 +88,51 @@ def jaccard_join(
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must lie in (0, 1]")
     similarity = Fraction(threshold).limit_denominator(10**6)
-    corpus = store_corpus(documents.select(F.col("doc_id").cast("long"), "text"), chunk_bytes)
+    corpus = store_corpus(documents.select(*_identity(), "text"), chunk_bytes)
     numbered = profile_documents(corpus, shingle_words, similarity).withColumn("row", F.monotonically_increasing_id())
     profiles = save(numbered, "profiles", LARGE_ROWS)
     release(corpus.chunks)
 
     copies = profiles.where("fingerprint IS NOT NULL").groupBy("fingerprint")
     classes = save(copies.agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")), "classes")
-    members = save(lookup(profiles.select("doc_id", "n_shingles", "fingerprint"), classes, ["fingerprint"]), "members")
+    members = save(lookup(profiles.drop("prefix", "shingles"), classes, ["fingerprint"]), "members")
     blocks = _blocks(profiles, classes, tile_sets)
     sets = profiles.where("fingerprint IS NOT NULL").selectExpr("row AS node", "shingles")
 
     links = _search(_own_tiles(blocks), sets, similarity)
-    nodes = save(label_components(classes.select("node", "first_id"), links), "components")
+    nodes = save(label_components(classes.select("node"), links), "components")
     stray_searches = _stray_searches(blocks, nodes, tile_sets)
     if not stray_searches.isEmpty():
         late_links = _search(stray_searches, sets, similarity)
-        merged = label_components(nodes.selectExpr("node AS own", "component AS node", "first_id"), late_links)
-        nodes, links = merged.selectExpr("own AS node", "first_id", "component"), links.union(late_links)
+        merged = label_components(nodes.selectExpr("node AS own", "component AS node"), late_links)
+        nodes, links = merged.selectExpr("own AS node", "component"), links.union(late_links)
     release(profiles, blocks, stray_searches)
 
-    names = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = lookup(members, lookup(nodes, names, ["component"], "inner").select("node", "component_id"), ["node"])
+    grouped = save(lookup(members, nodes.select("node", "component"), ["node"]), "grouped")
+    release(members, classes)
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first")
+    named = lookup(grouped, grouped.where("component IS NOT NULL").groupBy("component").agg(first), ["component"])
     return JaccardJoin(
-        named.selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id"),
+        named.selectExpr("doc_id", "n_shingles", "coalesce(first.doc_id, doc_id) AS component_id"),
         links.select("doc_a", "doc_b", "similarity").distinct(),
+        named.where("first != struct(isnull(doc_id), doc_id, text_hash)").select("doc_id", "text_hash"),
     )
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep one document of each component of ``jaccard_join``: the one with the smallest doc_id.
+    """Keep one row of each component of ``jaccard_join``, with all its columns.
 
-    All columns are kept. Documents are chosen by id, so rows with a null id go; of the rows that share
-    a chosen id, one stays for each distinct text. Blank texts resemble nothing and stay.
+    It is the one with the smallest doc_id; a null id counts as the largest. Blank texts resemble
+    nothing and stay. Of rows that agree in both id and text, any one stays.
     """
-    chosen = jaccard_join(documents, shingle_words, threshold).documents.where("doc_id = component_id")
-    rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    counts = save(rows.groupBy("doc_id").agg(F.count("*").alias("rows_with_id")), "ids")
-    ids = save(lookup(counts, chosen.select("doc_id").distinct(), ["doc_id"], "left_semi"), "chosen")
-    release(counts)
-    single = lookup(rows, ids.where("rows_with_id = 1"), ["doc_id"], "left_semi")
-    if ids.where("rows_with_id > 1").isEmpty():
-        return single.select("row.*")
-    repeated = lookup(rows, ids.where("rows_with_id > 1"), ["doc_id"], "left_semi").withColumn(
-        "copy", F.expr("row_number() OVER (PARTITION BY doc_id, xxhash64(row.text) ORDER BY xxhash64(to_json(row)))")
-    )
-    return single.union(repeated.where("copy = 1").drop("copy")).select("row.*")
+    duplicates = jaccard_join(documents, shingle_words, threshold).duplicates.select(F.struct("*").alias("identity"))
+    rows = documents.select(F.struct(*_identity()).alias("identity"), F.struct("*").alias("row"))
+    # With repeats gone no identity is hot, and the join reuses their shuffle.
+    return drop_repeats(rows, ["identity"]).join(duplicates.distinct(), "identity", "left_anti").select("row.*")
+
+
+def _identity() -> tuple[Column, Column]:
+    return F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
 
 
 def _tiles_needed(tile_sets: int) -> Column:

@@ -27,7 +27,7 @@ _SIGHTINGS = exchange.Records(np.dtype([("shingle", "<u4"), ("commonness", "u1")
 _COMMONNESS = exchange.Records(np.dtype("u1"))
 _STEPS_PER_DOUBLING = 6
 
-_PROFILES = "doc_id long, n_shingles long, fingerprint binary, prefix array<long>, shingles binary"
+_PROFILES = "doc_id long, text_hash long, n_shingles long, fingerprint binary, prefix array<long>, shingles binary"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +47,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def profile_documents(corpus: Corpus, width: int, threshold: Fraction) -> DataFrame:
-    """One row per document: ``doc_id`` and ``n_shingles``.
+    """One row per document: ``doc_id``, ``text_hash`` and ``n_shingles``.
 
     A document that shares a shingle of its prefix with any other also has those shingles as
     ``prefix``, its packed set ``shingles`` and that set's ``fingerprint``. For the rest these are null.
@@ -74,7 +74,7 @@ def profile_documents(corpus: Corpus, width: int, threshold: Fraction) -> DataFr
             prefixes[row] = shingles[own][rarest].view(np.int64)
             sets[row] = shingles[own].tobytes()
             fingerprints[row] = xxh3_128_digest(sets[row])
-        yield chunk.rows["doc_id"], sizes, fingerprints, prefixes, sets
+        yield chunk.rows["doc_id"], chunk.rows["text_hash"], sizes, fingerprints, prefixes, sets
 
     answers = exchange.answer(exchange.send(corpus, _SIGHTINGS, sightings), _COMMONNESS, _corpus_commonness)
     return exchange.receive(corpus, [answers], profiles, _PROFILES)

@@ -81,9 +81,9 @@ def test_the_tree_loses_no_partner_and_prunes_strangers():
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     draws = random.Random(6)
     text, other = prose(draws, 200), prose(draws, 200)
-    rows = [(1, text), (1, text), (2, edited(draws, text, 1)), (3, other), (4, None), (5, ""), (None, "no id")]
-    given = documents(spark, rows)
-    assert_rows(drop_near_duplicates(given), given.where("doc_id != 2").distinct())
+    staying = [(1, text), (2, other), (4, None), (5, ""), (None, "no id")]
+    going = [(1, text), (2, edited(draws, text, 1)), (None, other), (None, "no id")]
+    assert_rows(drop_near_duplicates(documents(spark, going + staying)), documents(spark, staying))
 
 
 def test_no_documents_give_no_rows(spark):

@@ -58,7 +58,8 @@ def merge_arrivals(feed: Feed, central: Database, patient_map: DataFrame, store:
 
     def merge_batch(batch: DataFrame, version: Version, staging: Staging) -> list[Dataset]:
         reason = F.when(F.col("uuid").isNull(), "null_uuid").when(F.col("patient").isNull(), "unmapped_person")
-        screened = translate(batch, "person_id", patient_map, into="patient").withColumn("reason", reason)
+        patients = BatchKeys(batch.selectExpr("person_id AS source_id", "site")).narrow(patient_map)
+        screened = translate(batch, "person_id", patients, into="patient").withColumn("reason", reason)
         screened = materialize(screened, "arrivals")
         unfit = drop_repeats(screened.where("reason IS NOT NULL"), QUARANTINED.key)
         candidates = screened.where("reason IS NULL").withColumn("person_id", F.col("patient"))

@@ -45,6 +45,27 @@ def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
+def order_by_high_bits(keys: np.ndarray) -> np.ndarray:
+    """The order of 64-bit keys, their lowest ``len(keys).bit_length()`` bits aside.
+
+    Positions take the place of those bits, since sorting plain numbers is several times as fast as an argsort.
+    """
+    position = np.uint64((1 << len(keys).bit_length()) - 1)
+    return (np.sort((keys & ~position) | np.arange(len(keys), dtype=np.uint64)) & position).view(np.int64)
+
+
+def rank_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some non-negative integers in ascending order, and the index of each value among them."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 64:
+        return np.unique(values, return_inverse=True)
+    order = order_by_high_bits(values.astype(np.uint64) << np.uint64(bits))
+    ordered, ranks = values.take(order), np.empty(len(values), np.int64)
+    first = run_starts(ordered)
+    ranks[order] = np.cumsum(first) - 1
+    return ordered.compress(first), ranks
+
+
 def hash_rows(columns: Iterable[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each row of one or more columns of unsigned integers."""
     state = _COMBINE

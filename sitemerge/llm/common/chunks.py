@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sitemerge.llm.common.arrays import offsets_of, run_offsets, run_starts
 from sitemerge.llm.common.tasks import LARGE_ROWS, Columns, map_batches, save
+from sitemerge.llm.common.words import Words
 
 CHUNK_BYTES = 4 << 20
 
@@ -38,12 +39,15 @@ class Corpus:
     """Into how many parts to cut a table with an entry per word, for each to be about as large as a chunk."""
 
 
-def store_corpus(documents: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Corpus:
-    """Store rows with a ``text`` as chunks. No text is cut: a longer one makes its chunk larger."""
+def store_corpus(documents: DataFrame, chunk_bytes: int = CHUNK_BYTES, as_words: bool = False) -> Corpus:
+    """Store rows with a ``text`` as chunks. No text is cut: a longer one makes its chunk larger.
+
+    With ``as_words``, the column ``words`` (see ``Words.from_lists``) takes the place of ``text``.
+    """
 
     def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in text_slices(batches, chunk_bytes):
-            yield [pack(rows)], [rows.nbytes]
+            yield [pack(_split(rows) if as_words else rows)], [rows.nbytes]
 
     packed = map_batches(documents, pack_all, "rows binary, size long")
     chunks = save(packed.withColumn("chunk", F.monotonically_increasing_id()), "chunks", LARGE_ROWS)
@@ -51,6 +55,10 @@ def store_corpus(documents: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Corpus
     return Corpus(chunks, math.ceil(size / chunk_bytes))
 
 
+def _split(rows: pa.RecordBatch) -> pa.RecordBatch:
+    return rows.drop_columns("text").append_column("words", Words.split(rows["text"]).as_lists())
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """The batches, cut so that a slice holds at most ``limit`` bytes of ``text`` besides its last row."""
     for batch in batches:

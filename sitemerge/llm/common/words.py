@@ -41,6 +41,16 @@ class Words:
         distinct = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
         return cls(distinct, encoded.indices.to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
 
+    @classmethod
+    def from_lists(cls, lists: pa.Array) -> Words:
+        """Read what ``as_lists`` gave, or some rows of it."""
+        words = lists.flatten()
+        return cls(words.dictionary.to_numpy(), words.indices.to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
+
+    def as_lists(self) -> pa.Array:
+        """One list of words per text, to be stored in place of the texts."""
+        return pa.LargeListArray.from_arrays(self.offsets, pa.DictionaryArray.from_arrays(self.codes, self.distinct))
+
     @property
     def hashes(self) -> np.ndarray:
         return self.distinct[self.codes]

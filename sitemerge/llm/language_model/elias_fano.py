@@ -10,6 +10,8 @@ from functools import cached_property
 
 import numpy as np
 
+from sitemerge.llm.common.arrays import offsets_of, ranges, run_offsets, run_starts
+
 _HEADER_BYTES = 16
 _READ_AHEAD = 8
 
@@ -53,19 +55,14 @@ class EliasFano:
         return ((self._ones[positions] - positions) << self._width) | self._low(positions)
 
     def successor(self, values: np.ndarray) -> np.ndarray:
-        """The position of the first element that is not below each value; ``count`` where there is none."""
-        bucket = np.minimum(values >> self._width, len(self._bucket_starts) - 2)
-        found = self._bucket_starts[bucket]
-        searching = np.flatnonzero(self._bucket_starts[bucket + 1] > found)
-        first, wanted = found[searching], values[searching] & ((1 << self._width) - 1)
-        left = self._bucket_starts[bucket[searching] + 1] - first
-        while len(searching):
-            half = left >> 1
-            below = self._low(first + half) < wanted
-            first += below * (half + 1)
-            left = (left - below) >> 1
-            if not left.all():
-                found[searching] = first
-                going_on = np.flatnonzero(left > 0)
-                searching, first, left, wanted = searching[going_on], first[going_on], left[going_on], wanted[going_on]
-        return found
+        """The position of the first element that is not below each of the ascending values; ``count`` if none is.
+
+        The high part of a value leads straight to its bucket. Only those buckets are decoded, each once.
+        """
+        high = np.minimum(values >> self._width, len(self._bucket_starts) - 2)
+        asked = run_offsets(run_starts(high))
+        buckets = high[asked[:-1]]
+        starts = self._bucket_starts[buckets]
+        sizes = self._bucket_starts[buckets + 1] - starts
+        elements = np.repeat(buckets << self._width, sizes) | self._low(ranges(starts, sizes))
+        return np.searchsorted(elements, values) + np.repeat(starts - offsets_of(sizes)[:-1], np.diff(asked))

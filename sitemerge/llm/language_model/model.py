@@ -105,7 +105,7 @@ def score_documents(documents: DataFrame, model: LanguageModel, *, chunk_bytes:
     ``train_tokens``; ``base_score``, the text's log10 probability by word counts alone; ``score``,
     its log10 probability by the model; and the ``perplexity`` per token that follows from it.
     """
-    corpus = store_corpus(_texts(documents, F.lit(False)), chunk_bytes)
+    corpus = store_corpus(_texts(documents, F.lit(False)), chunk_bytes, as_words=True)
     return _score(_encoded(corpus, model), model).drop("held_out")
 
 
@@ -133,7 +133,7 @@ def _encoded(corpus: Corpus, model: LanguageModel) -> Corpus:
 def _train(texts: DataFrame, folder: str, order: int, chunk_bytes: int) -> tuple[LanguageModel, Corpus]:
     if order < 2:
         raise ValueError("the order must be at least 2")
-    spark, corpus = texts.sparkSession, store_corpus(texts, chunk_bytes)
+    spark, corpus = texts.sparkSession, store_corpus(texts, chunk_bytes, as_words=True)
     shape = _Shape(order, texts.where("training").count(), corpus.shards, chunk_bytes // _BYTES_PER_CONTEXT_SHARE)
     model = LanguageModel(spark, folder, shape)
     with freeing_shuffles(spark):
@@ -167,7 +167,7 @@ def _score(corpus: Corpus, model: LanguageModel) -> DataFrame:
     answers = []
     for sharding in reversed(shardings):
         asked = ask_tries(corpus, sharding, model.trie_folder(sharding.order), model.tries(sharding.order))
-        answers.insert(0, exchange.Parcels(save(asked.rows, "ngram-codes"), asked.codec))
+        answers.insert(0, exchange.Parcels(save(asked.rows, "ngram-codes", {"compression": "zstd"}), asked.codec))
     scored = save(exchange.receive(corpus, answers, scores, _SCORES), "scores")
     release(corpus.chunks, *(parcels.rows for parcels in answers))
     return scored.withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))

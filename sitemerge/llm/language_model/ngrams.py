@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from sitemerge.llm.common import exchange, storage
-from sitemerge.llm.common.arrays import factorize, hash_rows
+from sitemerge.llm.common.arrays import hash_rows, order_by_high_bits, run_offsets, run_starts
 from sitemerge.llm.common.chunks import Chunk, Corpus
 from sitemerge.llm.common.tasks import Columns
 from sitemerge.llm.language_model.trie import Trie, TrieBuilder
@@ -65,22 +65,23 @@ class ChunkNgrams:
         for _ in range(1, sharding.order):
             earlier = np.roll(columns[0], 1)
             columns.insert(0, earlier if len(columns) == 1 else np.where(columns[0] == END, END, earlier))
-        hashes, self._ngram_at = factorize(hash_rows(columns))
-        position = np.empty(len(hashes), np.int64)
-        position[self._ngram_at] = np.arange(len(self._ngram_at))
-        self._columns = [column[position] for column in columns]
-        self._shards = sharding.shard_of(self._columns)
-        self._order = np.argsort(self._shards, kind="stable")
+        hashes, shards = hash_rows(columns), sharding.shard_of(columns)
+        # Should two n-grams agree in the bits that are sorted, one may give two entries, which does no harm.
+        shard_bits = sharding.shards.bit_length()
+        self._order = order_by_high_bits((shards.astype(np.uint64) << (64 - shard_bits)) | (hashes >> shard_bits))
+        self._offsets = run_offsets(run_starts(hashes.take(self._order)))
+        self._columns, self._shards = columns, shards
 
     def entries(self, with_counts: bool) -> tuple[np.ndarray, np.ndarray]:
-        counts = [np.bincount(self._ngram_at).astype(np.uint32)] if with_counts else []
-        return self._shards[self._order], np.column_stack(self._columns + counts).take(self._order, axis=0)
+        positions = self._order.take(self._offsets[:-1])
+        counts = [np.diff(self._offsets).astype(np.uint32)] if with_counts else []
+        return self._shards.take(positions), np.column_stack([ids.take(positions) for ids in self._columns] + counts)
 
     def by_position(self, answers: np.ndarray) -> np.ndarray:
         """Given one value per entry, the value of the n-gram that ends in each token."""
-        entry = np.empty(len(answers), np.int64)
-        entry[self._order] = np.arange(len(answers))
-        return answers.take(entry[self._ngram_at])
+        values = np.empty(len(self._order), answers.dtype)
+        values.put(self._order, np.repeat(answers, np.diff(self._offsets)))
+        return values
 
 
 def build_tries(corpus: Corpus, sharding: Sharding, folder: str) -> DataFrame:

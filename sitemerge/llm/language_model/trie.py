@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from sitemerge.llm.common.arrays import factorize, offsets_of
+from sitemerge.llm.common.arrays import offsets_of, rank_values
 from sitemerge.llm.language_model import elias_fano
 
 # Code c stands for a probability of 10 ** -(_DECADES * (c / 254) ** 2): fine steps near 1, coarse ones near 0.
@@ -34,7 +34,7 @@ class TrieBuilder:
         node = np.zeros(len(ngrams), np.int64)
         for column in ngrams.T.astype(np.int64, order="C"):
             bits = int(column.max()).bit_length()
-            keys, node = np.unique((node << bits) | column, return_inverse=True)
+            keys, node = rank_values((node << bits) | column)
             parents, words = keys >> bits, (keys & ((1 << bits) - 1)) + 1
             pointers = offsets_of(np.bincount(parents))
             bases = offsets_of(words[pointers[1:] - 1])
@@ -68,8 +68,8 @@ class Trie:
         for depth, level in enumerate(self._levels):
             if depth == len(self._levels) - 1:
                 weights[rows] = self._context_weights[nodes]
-            nodes = _children(level, nodes, ngrams[rows, depth].astype(np.int64))
-            rows, nodes = rows[nodes >= 0], nodes[nodes >= 0]
+            nodes = _children(level, nodes, ngrams[:, depth][rows].astype(np.int64))
+            rows, nodes = rows.compress(nodes >= 0), nodes.compress(nodes >= 0)
         probabilities[rows] = self._probabilities[nodes]
         return weights, probabilities
 
@@ -78,9 +78,9 @@ def _children(level: Sequence[elias_fano.EliasFano], parents: np.ndarray, ids: n
     """The child of each parent that has the given word, or -1. Each distinct pair is searched once."""
     pointers, words = level
     bits = int(ids.max(initial=0)).bit_length()
-    pairs, pair = factorize((parents << bits) | ids)
+    pairs, pair = rank_values((parents << bits) | ids)
     parents, ids = pairs >> bits, pairs & ((1 << bits) - 1)
     # The words begin with a sentinel, so the element at a node's first child is the one before that child.
     wanted = words.at(pointers.at(parents)) + ids + 1
-    position = np.minimum(words.successor(wanted), pointers.at(parents + 1))
-    return np.where(words.at(position) == wanted, position - 1, -1)[pair]
+    position = words.successor(np.minimum(wanted, words.at(pointers.at(parents + 1))))
+    return np.where(words.at(position) == wanted, position - 1, -1).take(pair)

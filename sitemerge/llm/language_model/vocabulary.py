@@ -65,10 +65,12 @@ def count_words(corpus: Corpus) -> DataFrame:
     shards = corpus.shards
 
     def counts_in(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.split(chunk.rows["text"].filter(chunk.rows["training"]))
+        words = Words.from_lists(chunk.rows["words"].filter(chunk.rows["training"]))
+        counts = np.bincount(words.codes, minlength=len(words.distinct))
         order = np.argsort(words.distinct)
-        entries = np.rec.fromarrays([words.distinct[order], np.bincount(words.codes)[order]], _WORD_COUNTS.dtype)
-        return exchange.shard_of(words.distinct[order], shards), entries
+        seen = order.compress(counts[order] > 0)
+        entries = np.rec.fromarrays([words.distinct[seen], counts[seen]], _WORD_COUNTS.dtype)
+        return exchange.shard_of(words.distinct[seen], shards), entries
 
     def totals(inbox: exchange.Inbox) -> Iterator[Columns]:
         words, word = factorize(np.ascontiguousarray(inbox.entries["word"]))
@@ -82,12 +84,12 @@ def count_words(corpus: Corpus) -> DataFrame:
 
 
 def encode_corpus(corpus: Corpus, vocabulary: DataFrame, unknown: int) -> Corpus:
-    """The same chunks with ``ids`` in place of ``text``: those of its words, and then END."""
+    """The same chunks with ``ids`` in place of ``words``, and END after each text."""
     shards = corpus.shards
     held = vocabulary.selectExpr("word", "id", f"int(shiftright(shiftrightunsigned(word, 32) * {shards}, 32)) AS shard")
 
     def distinct_words(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-        words = np.sort(Words.split(chunk.rows["text"]).distinct)
+        words = np.sort(Words.from_lists(chunk.rows["words"]).distinct)
         return exchange.shard_of(words, shards), words
 
     def ids_of(inbox: exchange.Inbox) -> np.ndarray:
@@ -96,12 +98,12 @@ def encode_corpus(corpus: Corpus, vocabulary: DataFrame, unknown: int) -> Corpus
         return np.append(inbox.held["id"].to_numpy(), unknown)[np.minimum(place[len(known) :], len(known))]
 
     def rewrite(chunk: Chunk, answers: np.ndarray) -> Iterator[Columns]:
-        words = Words.split(chunk.rows["text"])
+        words = Words.from_lists(chunk.rows["words"])
         ids = np.empty(len(words.distinct), np.min_scalar_type(unknown))
         ids[np.argsort(words.distinct)] = answers[:, 0]
         tokens = np.insert(ids[words.codes], words.offsets[1:], END)
         lists = pa.LargeListArray.from_arrays(offsets_of(words.sizes + 1), tokens)
-        yield [chunk.number], [pack(chunk.rows.drop_columns("text").append_column("ids", lists))]
+        yield [chunk.number], [pack(chunk.rows.drop_columns("words").append_column("ids", lists))]
 
     answers = exchange.answer(exchange.send(corpus, _WORDS, distinct_words), _IDS, ids_of, held)
     chunks = exchange.receive(corpus, [answers], rewrite, "chunk long, rows binary")

@@ -130,7 +130,7 @@ def test_a_stopped_merge_is_invisible_and_resumes_to_the_same_result(spark, tang
     with pytest.raises(MergeStopped):
         run_merge(spark, tangled_extract, store.root, stop_after="encounter")
     stopped, given = store.latest(), Extract(spark, tangled_extract).central()
-    assert list(Path(store.root).glob("data/*/tables/encounter/*.parquet"))
+    assert list(Path(store.root).glob("data/*/tables/encounter/**/*.parquet"))
     assert not list(Path(store.root).glob("data/*/tables/encounter_provider"))
     with pytest.raises(NotPublished):
         stopped.read("tables/encounter")

@@ -30,8 +30,9 @@ Columns = Iterable[Any]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# A row may hold megabytes, so the writer checks its buffers after every row and keeps row groups small.
+# For rows with megabytes that do not compress further: buffers are checked after every row, and row groups kept small.
 LARGE_ROWS = {
+    "compression": "none",
     "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
     "parquet.enable.dictionary": "false",

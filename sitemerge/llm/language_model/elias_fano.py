@@ -45,24 +45,28 @@ class EliasFano:
     @cached_property
     def _bucket_starts(self) -> np.ndarray:
         zeros = np.flatnonzero(np.unpackbits(~self._high, bitorder="little").view(bool))
-        return np.concatenate([[0], zeros - np.arange(len(zeros)), [self.count]])
+        return np.append(0, zeros - np.arange(len(zeros)))
 
     def _low(self, positions: np.ndarray) -> np.ndarray:
         bit = positions * self._width
         return (self._low_words[bit >> 3] >> (bit & 7)) & ((1 << self._width) - 1)
 
     def at(self, positions: np.ndarray) -> np.ndarray:
-        return ((self._ones[positions] - positions) << self._width) | self._low(positions)
+        high = self._ones.take(positions) - positions
+        return (high << self._width) | self._low(positions) if self._width else high
 
-    def successor(self, values: np.ndarray) -> np.ndarray:
-        """The position of the first element that is not below each of the ascending values; ``count`` if none is.
+    def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each value, the position of the first element that is not below it, and whether that equals it.
 
-        The high part of a value leads straight to its bucket. Only those buckets are decoded, each once.
+        The values must ascend and not exceed the last element. A value's high part leads straight to
+        its bucket. Only those buckets are decoded, each once.
         """
-        high = np.minimum(values >> self._width, len(self._bucket_starts) - 2)
+        high = values >> self._width
         asked = run_offsets(run_starts(high))
         buckets = high[asked[:-1]]
         starts = self._bucket_starts[buckets]
         sizes = self._bucket_starts[buckets + 1] - starts
         elements = np.repeat(buckets << self._width, sizes) | self._low(ranges(starts, sizes))
-        return np.searchsorted(elements, values) + np.repeat(starts - offsets_of(sizes)[:-1], np.diff(asked))
+        found = np.searchsorted(elements, values)
+        positions = found + np.repeat(starts - offsets_of(sizes)[:-1], np.diff(asked))
+        return positions, np.append(elements, -1).take(found) == values

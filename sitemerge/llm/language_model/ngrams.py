@@ -25,7 +25,7 @@ from sitemerge.llm.common import exchange, storage
 from sitemerge.llm.common.arrays import hash_rows, order_by_high_bits, run_offsets, run_starts
 from sitemerge.llm.common.chunks import Chunk, Corpus
 from sitemerge.llm.common.tasks import Columns
-from sitemerge.llm.language_model.trie import Trie, TrieBuilder
+from sitemerge.llm.language_model.trie import PrefixTree, Trie, encode_trie
 from sitemerge.llm.language_model.vocabulary import END
 
 TRIES = "shard int, file string, ngrams long, bytes long, frequent array<struct<context: long, count: long>>"
@@ -46,15 +46,21 @@ class Sharding:
     """The hashes of the frequent contexts."""
     counts: np.ndarray
 
-    def count_if_frequent(self, contexts: np.ndarray) -> np.ndarray:
-        """The count of each hashed context that is frequent, and 0 for the others."""
-        place = pc.index_in(contexts, pa.array(self.frequent)).fill_null(len(self.frequent))
-        return np.append(self.counts, 0)[place.to_numpy()]
+    def find_frequent(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the frequent ones among some hashed contexts, and their counts."""
+        # A bitmap of the hashes' high bits rules out nearly all others.
+        shift = np.uint64(64 - (32 * len(self.frequent)).bit_length())
+        marked = np.zeros(1 << (64 - int(shift)), bool)
+        marked[self.frequent >> shift] = True
+        positions = np.flatnonzero(marked.take((contexts >> shift).view(np.int64)))
+        place = pc.index_in(contexts.take(positions), pa.array(self.frequent)).fill_null(-1).to_numpy()
+        return positions[place >= 0], self.counts.take(place[place >= 0])
 
-    def shard_of(self, columns: list[np.ndarray]) -> np.ndarray:
-        contexts = hash_rows(columns[:-1])
-        parts = (self.count_if_frequent(contexts) // self.limit + 1).astype(np.uint64)
-        return exchange.shard_of(hash_rows([contexts, columns[-1] % parts]), self.shards)
+    def shard_of(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        positions, counts = self.find_frequent(contexts)
+        parts = np.zeros(len(contexts), np.uint64)
+        parts[positions] = words.take(positions).astype(np.int64) % (counts // self.limit + 1)
+        return exchange.shard_of(hash_rows([contexts ^ parts]), self.shards)
 
 
 class ChunkNgrams:
@@ -65,17 +71,20 @@ class ChunkNgrams:
         for _ in range(1, sharding.order):
             earlier = np.roll(columns[0], 1)
             columns.insert(0, earlier if len(columns) == 1 else np.where(columns[0] == END, END, earlier))
-        hashes, shards = hash_rows(columns), sharding.shard_of(columns)
+        contexts = hash_rows(columns[:-1])
+        hashes, shards = hash_rows([~contexts ^ columns[-1]]), sharding.shard_of(contexts, columns[-1])
         # Should two n-grams agree in the bits that are sorted, one may give two entries, which does no harm.
         shard_bits = sharding.shards.bit_length()
         self._order = order_by_high_bits((shards.astype(np.uint64) << (64 - shard_bits)) | (hashes >> shard_bits))
         self._offsets = run_offsets(run_starts(hashes.take(self._order)))
-        self._columns, self._shards = columns, shards
+        self._ngrams, self._shards = np.column_stack(columns), shards
 
     def entries(self, with_counts: bool) -> tuple[np.ndarray, np.ndarray]:
         positions = self._order.take(self._offsets[:-1])
-        counts = [np.diff(self._offsets).astype(np.uint32)] if with_counts else []
-        return self._shards.take(positions), np.column_stack([ids.take(positions) for ids in self._columns] + counts)
+        entries = self._ngrams.take(positions, axis=0)
+        if with_counts:
+            entries = np.column_stack([entries, np.diff(self._offsets).astype(np.uint32)])
+        return self._shards.take(positions), entries
 
     def by_position(self, answers: np.ndarray) -> np.ndarray:
         """Given one value per entry, the value of the n-gram that ends in each token."""
@@ -92,19 +101,19 @@ def build_tries(corpus: Corpus, sharding: Sharding, folder: str) -> DataFrame:
 
     def build(inbox: exchange.Inbox) -> Iterator[Columns]:
         ngrams = inbox.entries[:, :-1]
-        trie = TrieBuilder(ngrams)
-        counts = np.bincount(trie.leaf_of_row, inbox.entries[:, -1])
-        totals = np.bincount(trie.context_of_leaf, counts)
-        spread = sharding.count_if_frequent(hash_rows(ngrams.T[:-1]))
-        totals[trie.context_of_leaf[trie.leaf_of_row[spread > 0]]] = spread[spread > 0]
+        tree = PrefixTree(ngrams)
+        counts = np.bincount(tree.leaf_of_row, inbox.entries[:, -1])
+        totals = np.bincount(tree.context_of_leaf, counts)
+        spread, whole_totals = sharding.find_frequent(hash_rows(ngrams.T[:-1]))
+        totals[tree.context_of_leaf[tree.leaf_of_row[spread]]] = whole_totals
         types = _HEAPS_FACTOR * totals**_HEAPS_EXPONENT
-        content = trie.to_bytes(types / (totals + types), counts / (totals + types)[trie.context_of_leaf])
+        content = encode_trie(tree, types / (totals + types), counts / (totals + types)[tree.context_of_leaf])
         name = f"{inbox.shard:06d}-{uuid.uuid4().hex}.trie"
         with storage.create(f"{folder}/{name}") as file:
             file.write(content)
 
-        rows = np.flatnonzero((counts[trie.leaf_of_row] > sharding.limit) & (ngrams[:, -1] != END))
-        frequent = zip(hash_rows(ngrams[rows].T).view(np.int64).tolist(), map(int, counts[trie.leaf_of_row[rows]]))
+        rows = np.flatnonzero((counts > sharding.limit).take(tree.leaf_of_row) & (ngrams[:, -1] != END))
+        frequent = zip(hash_rows(ngrams[rows].T).view(np.int64).tolist(), map(int, counts[tree.leaf_of_row[rows]]))
         yield [inbox.shard], [name], [len(counts)], [len(content)], [sorted(set(frequent))]
 
     return exchange.gather(exchange.send(corpus, exchange.SmallNumbers(sharding.order + 1), counted), build, TRIES)

@@ -8,11 +8,11 @@ search finds a child. Probabilities take one byte each.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from sitemerge.llm.common.arrays import offsets_of, rank_values
+from sitemerge.llm.common.arrays import offsets_of, rank_values, run_offsets, run_starts
 from sitemerge.llm.language_model import elias_fano
 
 # Code c stands for a probability of 10 ** -(_DECADES * (c / 254) ** 2): fine steps near 1, coarse ones near 0.
@@ -26,28 +26,48 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
     return np.rint((NEVER - 1) * np.sqrt(decades / _DECADES)).astype(np.uint8)
 
 
-class TrieBuilder:
-    """Sorts rows of word ids, which may repeat, into levels."""
+class PrefixTree:
+    """Rows of word ids, which may repeat, as a tree. A level lists each node's parent and word, in ascending order."""
 
     def __init__(self, ngrams: np.ndarray) -> None:
-        self._sections: list[bytes] = []
-        node = np.zeros(len(ngrams), np.int64)
+        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
+        keys, widths = np.zeros(len(ngrams), np.int64), []
+        # As many columns as fit into one key beside a row's position are sorted at once.
+        room = 64 - len(ngrams).bit_length()
         for column in ngrams.T.astype(np.int64, order="C"):
-            bits = int(column.max()).bit_length()
-            keys, node = rank_values((node << bits) | column)
-            parents, words = keys >> bits, (keys & ((1 << bits) - 1)) + 1
-            pointers = offsets_of(np.bincount(parents))
-            bases = offsets_of(words[pointers[1:] - 1])
-            self._sections += [elias_fano.encode(pointers), elias_fano.encode(np.append(0, words + bases[parents]))]
-        self.leaf_of_row, self.context_of_leaf = node, parents
+            width = int(column.max()).bit_length()
+            if widths and int(keys.max()).bit_length() + width > room:
+                distinct, keys = rank_values(keys)
+                self.levels += self._unpacked(distinct, widths)
+                widths = []
+            keys, widths = (keys << width) | column, [*widths, width]
+        distinct, self.leaf_of_row = rank_values(keys)
+        self.levels += self._unpacked(distinct, widths)
+        self.context_of_leaf = self.levels[-1][0]
 
-    def to_bytes(self, context_weights: np.ndarray, leaf_probabilities: np.ndarray) -> bytes:
-        sections = [*self._sections, quantise(context_weights).tobytes(), quantise(leaf_probabilities).tobytes()]
-        return np.array([len(sections), *map(len, sections)], "<i8").tobytes() + b"".join(sections)
+    @staticmethod
+    def _unpacked(keys: np.ndarray, widths: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        parents = keys >> sum(widths)
+        for depth, width in enumerate(widths, 1):
+            prefixes = keys >> sum(widths[depth:])
+            first = run_starts(prefixes)
+            yield parents.compress(first), prefixes.compress(first) & ((1 << width) - 1)
+            parents = np.cumsum(first) - 1
+
+
+def encode_trie(tree: PrefixTree, context_weights: np.ndarray, leaf_probabilities: np.ndarray) -> bytes:
+    """The number of sections, their sizes, and the sections: two for each level, then the weights and probabilities."""
+    sections = []
+    for parents, ids in tree.levels:
+        pointers = run_offsets(run_starts(parents))
+        bases = offsets_of(ids[pointers[1:] - 1] + 1)
+        sections += [elias_fano.encode(pointers), elias_fano.encode(np.append(0, bases.take(parents) + ids + 1))]
+    sections += [quantise(context_weights).tobytes(), quantise(leaf_probabilities).tobytes()]
+    return np.array([len(sections), *map(len, sections)], "<i8").tobytes() + b"".join(sections)
 
 
 class Trie:
-    """Reads the bytes of a built trie in place, typically through a memory map."""
+    """Reads the bytes of an encoded trie in place, typically through a memory map."""
 
     def __init__(self, data: np.ndarray) -> None:
         count = int(np.frombuffer(data, "<i8", 1)[0])
@@ -63,24 +83,23 @@ class Trie:
 
     def look_up(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each n-gram, the code of its context's weight and that of its own probability."""
-        weights, probabilities = self.nothing_seen(len(ngrams))
-        rows, nodes = np.arange(len(ngrams)), np.zeros(len(ngrams), np.int64)
-        for depth, level in enumerate(self._levels):
-            if depth == len(self._levels) - 1:
-                weights[rows] = self._context_weights[nodes]
-            nodes = _children(level, nodes, ngrams[:, depth][rows].astype(np.int64))
-            rows, nodes = rows.compress(nodes >= 0), nodes.compress(nodes >= 0)
-        probabilities[rows] = self._probabilities[nodes]
-        return weights, probabilities
+        asked, nodes = PrefixTree(ngrams), np.zeros(1, np.int64)
+        for level, (parents, ids) in zip(self._levels, asked.levels, strict=True):
+            contexts, nodes = nodes.take(parents), np.full(len(ids), -1)
+            known = np.flatnonzero(contexts >= 0)
+            nodes[known] = _children(level, contexts.take(known), ids.take(known))
+        weights = np.where(contexts >= 0, self._context_weights.take(contexts), CERTAIN)
+        probabilities = np.where(nodes >= 0, self._probabilities.take(nodes), NEVER)
+        return weights.take(asked.leaf_of_row), probabilities.take(asked.leaf_of_row)
 
 
 def _children(level: Sequence[elias_fano.EliasFano], parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """The child of each parent that has the given word, or -1. Each distinct pair is searched once."""
+    """For ascending pairs of a parent and a word, the parent's child with that word, or -1."""
     pointers, words = level
-    bits = int(ids.max(initial=0)).bit_length()
-    pairs, pair = rank_values((parents << bits) | ids)
-    parents, ids = pairs >> bits, pairs & ((1 << bits) - 1)
+    siblings = run_offsets(run_starts(parents))
+    parents, counts = parents.take(siblings[:-1]), np.diff(siblings)
     # The words begin with a sentinel, so the element at a node's first child is the one before that child.
-    wanted = words.at(pointers.at(parents)) + ids + 1
-    position = words.successor(np.minimum(wanted, words.at(pointers.at(parents + 1))))
-    return np.where(words.at(position) == wanted, position - 1, -1).take(pair)
+    wanted = np.repeat(words.at(pointers.at(parents)), counts) + ids + 1
+    last = np.repeat(words.at(pointers.at(parents + 1)), counts)
+    positions, equal = words.successor(np.minimum(wanted, last))
+    return np.where(equal & (wanted <= last), positions - 1, -1)

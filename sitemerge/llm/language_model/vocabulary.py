@@ -28,6 +28,7 @@ _WORD_COUNTS = exchange.Records(np.dtype([("word", "<u8"), ("count", "<u4")]))
 _WORDS = exchange.Records(np.dtype("<u8"))
 _IDS = exchange.SmallNumbers(1)
 _PSEUDO_COUNT = 0.1
+_TABLED_IDS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,14 @@ class Unigrams:
         return int(np.diff(self.first_ids) @ self.counts[:-1])
 
     def count(self, ids: np.ndarray) -> np.ndarray:
-        return self.counts[np.searchsorted(self.first_ids, ids, "right") - 1]
+        """Most tokens have small ids, for which a table is faster than a search."""
+        counts = self._search(np.arange(_TABLED_IDS)).take(ids.astype(np.int64), mode="clip")
+        rare = np.flatnonzero(ids >= _TABLED_IDS)
+        counts[rare] = self._search(ids.take(rare))
+        return counts
+
+    def _search(self, ids: np.ndarray) -> np.ndarray:
+        return self.counts.take(np.searchsorted(self.first_ids, ids, "right") - 1)
 
     def probability(self, counts: np.ndarray) -> np.ndarray:
         """Additive smoothing over the tokens seen and one more for all unknown words."""

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sitemerge.llm.language_model import LanguageModel, elias_fano, score_documents, train_and_score, train_model
-from sitemerge.llm.language_model.trie import CERTAIN, NEVER, PROBABILITIES, Trie, TrieBuilder, quantise
+from sitemerge.llm.language_model.trie import CERTAIN, NEVER, PROBABILITIES, PrefixTree, Trie, encode_trie, quantise
 from tests.llm.support import ODD_TEXTS, documents, prose, words
 
 END = "the end"
@@ -55,7 +55,10 @@ def test_elias_fano_gives_back_values_and_finds_successors(values, probes):
     probes = np.sort(np.concatenate([values, values + 1, np.array(probes, np.int64)]))
     code = elias_fano.EliasFano(np.frombuffer(elias_fano.encode(values), np.uint8))
     assert code.at(np.arange(len(values))).tolist() == values.tolist()
-    assert code.successor(probes).tolist() == np.searchsorted(values, probes).tolist()
+    probes = probes[probes <= values[-1]]
+    positions, equal = code.successor(probes)
+    assert positions.tolist() == np.searchsorted(values, probes).tolist()
+    assert equal.tolist() == np.isin(probes, values).tolist()
 
 
 def test_elias_fano_stays_within_its_bound():
@@ -68,7 +71,7 @@ def test_a_trie_finds_exactly_the_ngrams_and_contexts_that_it_was_built_from():
     known = sorted(set(map(tuple, ngrams)))
     contexts = sorted({gram[:2] for gram in known})
     made_up = (PROBABILITIES[np.arange(len(rows)) % 200 + 9] for rows in (contexts, known))
-    content = TrieBuilder(ngrams).to_bytes(*made_up)
+    content = encode_trie(PrefixTree(ngrams), *made_up)
     asked = list(np.ndindex(14, 14, 14))
     weights, probabilities = Trie(np.frombuffer(content, np.uint8)).look_up(np.array(asked))
     assert weights.tolist() == [contexts.index(g[:2]) % 200 + 9 if g[:2] in contexts else CERTAIN for g in asked]

@@ -97,16 +97,16 @@ def jaccard_join(
     classes = save(copies.agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")), "classes")
     members = save(lookup(profiles.drop("prefix", "shingles"), classes, ["fingerprint"]), "members")
     blocks = _blocks(profiles, classes, tile_sets)
-    sets = profiles.where("fingerprint IS NOT NULL").selectExpr("row AS node", "shingles")
+    release(profiles)
 
-    links = _search(_own_tiles(blocks), sets, similarity)
+    links = _search(_own_tiles(blocks), similarity)
     nodes = save(label_components(classes.select("node"), links), "components")
-    stray_searches = _stray_searches(blocks, nodes, tile_sets)
-    if not stray_searches.isEmpty():
-        late_links = _search(stray_searches, sets, similarity)
+    tiled = _with_strays_marked(blocks, nodes)
+    if not tiled.where("stray").isEmpty():
+        late_links = _search(_stray_searches(tiled, tile_sets), similarity)
         merged = label_components(nodes.selectExpr("node AS own", "component AS node"), late_links)
         nodes, links = merged.selectExpr("own AS node", "component"), links.union(late_links)
-    release(profiles, blocks, stray_searches)
+    release(blocks, tiled)
 
     grouped = save(lookup(members, nodes.select("node", "component"), ["node"]), "grouped")
     release(members, classes)
@@ -125,10 +125,13 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     It is the one with the smallest doc_id; a null id counts as the largest. Blank texts resemble
     nothing and stay. Of rows that agree in both id and text, any one stays.
     """
-    duplicates = jaccard_join(documents, shingle_words, threshold).duplicates.select(F.struct("*").alias("identity"))
-    rows = documents.select(F.struct(*_identity()).alias("identity"), F.struct("*").alias("row"))
-    # With repeats gone no identity is hot, and the join reuses their shuffle.
-    return drop_repeats(rows, ["identity"]).join(duplicates.distinct(), "identity", "left_anti").select("row.*")
+    duplicates = jaccard_join(documents, shingle_words, threshold).duplicates
+    duplicates = duplicates.select(F.concat_ws(" ", *duplicates.columns).alias("identity"))
+    rows = documents.select(F.concat_ws(" ", *_identity()).alias("identity"), F.struct("*").alias("row"))
+    # With repeats gone no identity is hot, and the join reuses their shuffle. An anti join would be
+    # moved before it by the optimizer, and shuffle the texts a second time.
+    marked = drop_repeats(rows, ["identity"]).join(duplicates.groupBy("identity").count(), "identity", "left")
+    return marked.where("count IS NULL").select("row.*")
 
 
 def _identity() -> tuple[Column, Column]:
@@ -141,15 +144,16 @@ def _tiles_needed(tile_sets: int) -> Column:
 
 
 def _blocks(profiles: DataFrame, classes: DataFrame, tile_sets: int) -> DataFrame:
-    """One row per ``block`` and ``node`` in it, with the block's number of ``tiles``."""
-    prefixes = profiles.where("fingerprint IS NOT NULL").selectExpr("row AS node", "n_shingles", "prefix")
-    nodes = lookup(prefixes, classes.select("node", "first_id"), ["node"], "inner")
+    """One row per ``block`` and ``node`` in it, with the node's ``shingles`` and the number of ``tiles``."""
+    candidates = profiles.where("fingerprint IS NOT NULL").withColumnRenamed("row", "node")
+    nodes = lookup(candidates.select("node", "n_shingles", "prefix"), classes.select("node", "first_id"), ["node"], "inner")
     postings = nodes.select("node", "first_id", "n_shingles", F.explode("prefix").alias("shingle"))
     lowest = postings.groupBy("shingle").agg(F.min("node").alias("block"), F.count("*").alias("nodes"))
     placed = lookup(postings, lowest.where("nodes > 1"), ["shingle"], "inner")
     rows = save(placed.select("block", "node", "first_id", "n_shingles").distinct(), "block-rows")
     tiles = rows.groupBy("block").agg(_tiles_needed(tile_sets).alias("tiles"))
-    blocks = save(lookup(rows, tiles, ["block"], "inner"), "blocks")
+    sets = candidates.select("node", "shingles")
+    blocks = save(lookup(lookup(rows, tiles, ["block"], "inner"), sets, ["node"], "inner"), "blocks")
     release(rows)
     return blocks
 
@@ -166,26 +170,28 @@ def _own_tiles(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _stray_searches(blocks: DataFrame, nodes: DataFrame, tile_sets: int) -> DataFrame:
-    """The strays of each block with several tiles, in batches of bounded size, against each of its tiles."""
-    rows = lookup(blocks.where("tiles > 1"), nodes.select("node", "component"), ["node"], "inner")
-    sizes = rows.groupBy("block", "component").count()
-    largest = sizes.groupBy("block").agg(F.expr("max(struct(count, component)).component AS largest"))
-    rows = save(lookup(rows, largest, ["block"], "inner").withColumn("stray", F.expr("component != largest")), "tiled")
-    batches = rows.where("stray").groupBy("block").agg(_tiles_needed(tile_sets).alias("batches"))
-    open_rows = lookup(rows.withColumnRenamed("component", "label"), batches, ["block"], "inner")
+def _with_strays_marked(blocks: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of the blocks with several tiles, with their component as ``label`` and whether they are a ``stray``."""
+    rows = lookup(blocks.where("tiles > 1"), nodes.selectExpr("node", "component AS label"), ["node"], "inner")
+    sizes = rows.groupBy("block", "label").count()
+    largest = sizes.groupBy("block").agg(F.expr("max(struct(count, label)).label AS largest"))
+    return save(lookup(rows, largest, ["block"], "inner").withColumn("stray", F.expr("label != largest")), "tiled")
+
+
+def _stray_searches(tiled: DataFrame, tile_sets: int) -> DataFrame:
+    """Seat the strays of each block, in batches of bounded size, against each of its tiles."""
+    batches = tiled.where("stray").groupBy("block").agg(_tiles_needed(tile_sets).alias("batches"))
+    open_rows = lookup(tiled, batches, ["block"], "inner")
     in_trees = open_rows.selectExpr(
         "*", f"{_OWN_TILE} AS tile", "explode(sequence(0L, batches - 1)) AS batch", "true AS indexed"
     )
     searching = open_rows.where("stray").selectExpr(
         "*", "explode(sequence(0L, tiles - 1)) AS tile", "pmod(xxhash64(node, block), batches)", "false AS indexed"
     )
-    seats = save(in_trees.union(searching).withColumn("probe", ~F.col("indexed")), "stray-searches")
-    release(rows)
-    return seats
+    return in_trees.union(searching).withColumn("probe", ~F.col("indexed"))
 
 
-def _search(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _search(seats: DataFrame, threshold: Fraction) -> DataFrame:
     """The links found in all cells: the labels ``a`` and ``b`` that each connects, and its two documents."""
     cell = ["block", "tile", "batch"]
 
@@ -195,8 +201,8 @@ def _search(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame
         while found := list(islice(links, 10_000)):
             yield zip(*found)
 
-    seated = lookup(seats, sets, ["node"], "inner").repartition(*cell).sortWithinPartitions(*cell, "node")
-    return save(map_batches(seated.select(*_Seat._fields), search_cells, _LINKS), "links")
+    seated = seats.select(*_Seat._fields).repartition(*cell).sortWithinPartitions(*cell, "node")
+    return save(map_batches(seated, search_cells, _LINKS), "links")
 
 
 def _link_cell(seats: list[_Seat], threshold: Fraction) -> Iterator[tuple]:

@@ -9,8 +9,8 @@ import pytest
 
 from sitemerge.llm.jaccard import drop_near_duplicates, jaccard_join
 from sitemerge.llm.jaccard.count_tree import CountTree
-from tests.llm.support import ODD_TEXTS, documents, edited, prose, words
-from tests.support import assert_rows
+from tests.llm.support import ODD_TEXTS, documents, edited, plan_of, prose, words
+from tests.support import assert_rows, settings
 
 
 def shingles(text, width):
@@ -86,5 +86,11 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     assert_rows(drop_near_duplicates(documents(spark, going + staying)), documents(spark, staying))
 
 
+def test_dropping_duplicates_shuffles_the_texts_once(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(drop_near_duplicates(spark.range(9).selectExpr("id AS doc_id", "string(id % 3) AS text")))
+    assert plan.partition("Range (")[0].count("Exchange") == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()

@@ -23,6 +23,9 @@ from sitemerge.llm.passages.seeds import find_chains
 from sitemerge.operators.lookup import lookup
 from sitemerge.runtime.scratch import release
 
+# A task quotes somewhat fewer words than a chunk holds.
+_BYTES_PER_QUOTED_WORD = 12
+
 _QUOTED_CHAINS = "chunk long, source_id long, matches array<int>, words_from long, words binary"
 _PASSAGES = (
     "doc_id long, text_hash long, start_word long, end_word long, start_byte long, end_byte long, "
@@ -39,7 +42,8 @@ def find_passages(
     A passage is a stretch of at least ``rules.min_words`` words covered by alignments that overlap
     one another. Usually that is one alignment; there are more when parts of the passage, such as a
     line of boilerplate, go back to still earlier documents. White space and the case of A-Z do not
-    count. Its shared seeds must span a third of ``min_words``, as those of any exact repeat do.
+    count. Its shared seeds must span a third of ``min_words``, as those of any exact repeat do. A run of
+    one word is aligned with an earlier run from their starts, and so only for the shorter one's length.
 
     The columns are ``doc_id``; ``text_hash``, which tells apart texts that share an id; the half-open
     ranges ``start_word``, ``end_word`` and ``start_byte``, ``end_byte`` (of the UTF-8 text); and the
@@ -51,7 +55,7 @@ def find_passages(
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna()
     corpus = store_corpus(texts.withColumn("text_hash", F.xxhash64("text")), chunk_bytes)
     chains = save(find_chains(corpus, rules), "chains")
-    quoted = _with_source_words(chains, corpus, rules, words_per_task=chunk_bytes)
+    quoted = _with_source_words(chains, corpus, rules, words_per_task=chunk_bytes / _BYTES_PER_QUOTED_WORD)
 
     def passages_of(own_chains: pa.Table, stored: pa.Table) -> Iterator[Columns]:
         (chunk,) = unpack(stored)

@@ -14,18 +14,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby, islice
-from operator import attrgetter
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitemerge.llm.common.chunks import CHUNK_BYTES, store_corpus
-from sitemerge.llm.common.tasks import LARGE_ROWS, Columns, map_batches, save
+from sitemerge.llm.common.tasks import LARGE_ROWS, save
+from sitemerge.llm.jaccard.cells import map_cells
 from sitemerge.llm.jaccard.count_tree import CountTree, reaches
+from sitemerge.llm.jaccard.link_counts import with_link_counts
 from sitemerge.llm.jaccard.shingles import profile_documents
 from sitemerge.operators.frames import drop_repeats
 from sitemerge.operators.graphs import label_components
@@ -59,7 +59,7 @@ class _Seat(NamedTuple):
 @dataclass(frozen=True)
 class JaccardJoin:
     documents: DataFrame
-    """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``."""
+    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and, if asked for, ``n_links``."""
     links: DataFrame
     """Verified links between different sets (``doc_a``, ``doc_b``, ``similarity``), each set named by its
     smallest doc_id. They span every component; a link between sets known to be connected is not looked for."""
@@ -72,6 +72,7 @@ def jaccard_join(
     shingle_words: int = 5,
     threshold: float = 0.8,
     *,
+    count_links: bool = False,
     chunk_bytes: int = CHUNK_BYTES,
     tile_sets: int = TILE_SETS,
 ) -> JaccardJoin:
@@ -81,6 +82,9 @@ def jaccard_join(
     A shorter text is one shingle; a null or blank one has none and links with nothing. A document's
     ``component_id`` is the smallest doc_id that links lead to, its own included.
 
+    ``count_links`` adds ``n_links``, the exact number of other documents that each is linked with. Exact
+    copies add no work to that, but near copies are verified pair by pair, so it is quadratic in their group.
+
     Every input row is a document of its own and gives one row, even if it repeats another or its id.
     A null doc_id never names a component. Other columns are ignored. ``chunk_bytes`` and ``tile_sets``
     bound what a task holds at once and do not change the components.
@@ -98,6 +102,10 @@ def jaccard_join(
     members = save(lookup(profiles.drop("prefix", "shingles"), classes, ["fingerprint"]), "members")
     blocks = _blocks(profiles, classes, tile_sets)
     release(profiles)
+    described, columns = members, ["doc_id", "n_shingles", "coalesce(first.doc_id, doc_id) AS component_id"]
+    if count_links:
+        described = with_link_counts(members, blocks.withColumn("tile", F.expr(_OWN_TILE)), similarity)
+        columns.append("n_links")
 
     links = _search(_own_tiles(blocks), similarity)
     nodes = save(label_components(classes.select("node"), links), "components")
@@ -108,12 +116,12 @@ def jaccard_join(
         nodes, links = merged.selectExpr("own AS node", "component"), links.union(late_links)
     release(blocks, tiled)
 
-    grouped = save(lookup(members, nodes.select("node", "component"), ["node"]), "grouped")
+    grouped = save(lookup(described, nodes.select("node", "component"), ["node"]), "grouped")
     release(members, classes)
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first")
     named = lookup(grouped, grouped.where("component IS NOT NULL").groupBy("component").agg(first), ["component"])
     return JaccardJoin(
-        named.selectExpr("doc_id", "n_shingles", "coalesce(first.doc_id, doc_id) AS component_id"),
+        named.selectExpr(*columns),
         links.select("doc_a", "doc_b", "similarity").distinct(),
         named.where("first != struct(isnull(doc_id), doc_id, text_hash)").select("doc_id", "text_hash"),
     )
@@ -146,7 +154,7 @@ def _tiles_needed(tile_sets: int) -> Column:
 def _blocks(profiles: DataFrame, classes: DataFrame, tile_sets: int) -> DataFrame:
     """One row per ``block`` and ``node`` in it, with the node's ``shingles`` and the number of ``tiles``."""
     candidates = profiles.where("fingerprint IS NOT NULL").withColumnRenamed("row", "node")
-    nodes = lookup(candidates.select("node", "n_shingles", "prefix"), classes.select("node", "first_id"), ["node"], "inner")
+    nodes = lookup(candidates.select("node", "n_shingles", "prefix"), classes.drop("fingerprint"), ["node"], "inner")
     postings = nodes.select("node", "first_id", "n_shingles", F.explode("prefix").alias("shingle"))
     lowest = postings.groupBy("shingle").agg(F.min("node").alias("block"), F.count("*").alias("nodes"))
     placed = lookup(postings, lowest.where("nodes > 1"), ["shingle"], "inner")
@@ -193,16 +201,8 @@ def _stray_searches(tiled: DataFrame, tile_sets: int) -> DataFrame:
 
 def _search(seats: DataFrame, threshold: Fraction) -> DataFrame:
     """The links found in all cells: the labels ``a`` and ``b`` that each connects, and its two documents."""
-    cell = ["block", "tile", "batch"]
-
-    def search_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        rows = (_Seat(*row) for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        links = (link for _, own in groupby(rows, attrgetter(*cell)) for link in _link_cell(list(own), threshold))
-        while found := list(islice(links, 10_000)):
-            yield zip(*found)
-
-    seated = seats.select(*_Seat._fields).repartition(*cell).sortWithinPartitions(*cell, "node")
-    return save(map_batches(seated, search_cells, _LINKS), "links")
+    link_cell = partial(_link_cell, threshold=threshold)
+    return save(map_cells(seats, _Seat, ["block", "tile", "batch"], "node", link_cell, _LINKS), "links")
 
 
 def _link_cell(seats: list[_Seat], threshold: Fraction) -> Iterator[tuple]:

@@ -92,9 +92,10 @@ def language_model_scores(spark: SparkSession, data_dir: str, output_dir: str |
     return train_and_score(read_table(spark, data_dir, "documents"), training, folder, order=3)
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_groups(spark: SparkSession, data_dir: str, count_links: bool = False) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.85 on four-word shingles."""
-    return jaccard_join(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85).documents
+    documents = read_table(spark, data_dir, "documents")
+    return jaccard_join(documents, shingle_words=4, threshold=0.85, count_links=count_links).documents
 
 
 def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

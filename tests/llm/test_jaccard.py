@@ -52,6 +52,17 @@ def test_components_equal_those_of_all_pairs(spark, width, threshold, seed):
     assert joined.links.where(f"similarity < {threshold}").isEmpty()
 
 
+@pytest.mark.parametrize("width, threshold, seed", [(4, "0.85", 7), (1, "0.5", 8)])
+def test_link_counts_equal_those_of_all_pairs(spark, width, threshold, seed):
+    rows = tangled_texts(seed)
+    rows += [*rows[:30], (None, rows[40][1])]
+    sets = [shingles(text, width) for _, text in rows]
+    counts = [sum(len(a & b) >= Fraction(threshold) * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    expected = [(*row, count) for row, count in zip(brute_force(rows, width, Fraction(threshold)), counts)]
+    joined = jaccard_join(documents(spark, rows), width, float(threshold), count_links=True, tile_sets=4)
+    assert_rows(joined.documents, expected)
+
+
 def test_a_pair_right_at_the_threshold_links_and_one_below_does_not(spark):
     first, second = ([f"{letter}{number}" for number in range(23)] for letter in "ab")
     joined = jaccard_join(documents(spark, enumerate([first, first[:20], second, second[:19]])), 4, 0.85)
@@ -94,3 +105,4 @@ def test_dropping_duplicates_shuffles_the_texts_once(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
+    assert jaccard_join(documents(spark, []), count_links=True).documents.isEmpty()

@@ -55,17 +55,21 @@ def read_index(packages: DataFrame) -> DataFrame:
     return map_batches(packages.select("package").dropna().repartition(tasks, "package").distinct(), entries, _ENTRIES)
 
 
-def read_records(index: DataFrame, range_bytes: int = 8 << 20) -> DataFrame:
+def read_records(index: DataFrame, range_bytes: int = 8 << 20, decode: bool = False) -> DataFrame:
     """The records that some rows of ``read_index`` point to. A task holds ``range_bytes`` of a package at a time.
 
     The columns are ``record_id``, ``record_type``, ``page_id`` (null unless a number), ``url``, ``date``,
     ``refers_to_record``, ``payload_digest`` (SHA-1 in base32), ``payload`` and ``payload_bytes``; the last
     two are null for a revisit. A record that is cut off or fails its digest fails the job by its place.
+
+    A payload is as the server sent it. With ``decode``, its chunks are joined and its compression (gzip,
+    deflate, br or zstd) is undone, while ``payload_digest`` stays that of the record.
     """
     ranges = index.select("package", "offset", "length", F.expr(f"offset DIV {range_bytes:d} AS range"))
     # A row here stands for far more bytes than it has, so the number of tasks must not follow from its size.
     tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    records = map_groups(ranges.repartition(tasks, "package", "range"), ["package", "range"], _read_range, _RECORDS)
+    read = functools.partial(_read_range, decode=decode)
+    records = map_groups(ranges.repartition(tasks, "package", "range"), ["package", "range"], read, _RECORDS)
     return records.withColumns(
         {"page_id": F.col("page_id").try_cast("long"), "payload_bytes": F.length("payload").cast("long")}
     )
@@ -130,7 +134,7 @@ def _lines(parts: Iterable[bytes]) -> Iterator[str]:
     yield unfinished.decode()
 
 
-def _read_range(entries: pa.Table) -> Iterator[Columns]:
+def _read_range(entries: pa.Table, decode: bool) -> Iterator[Columns]:
     entries = entries.sort_by("offset")
     package, starts = entries["package"][0].as_py(), entries["offset"].to_numpy()
     ends = starts + entries["length"].to_numpy()
@@ -143,5 +147,6 @@ def _read_range(entries: pa.Table) -> Iterator[Columns]:
             for start, end in zip((starts[first:last] - base).tolist(), (ends[first:last] - base).tolist()):
                 with _reading(f"{package} at byte {base + start}"):
                     record = Record.parse(data[start:end])
-                    rows.append((*map(record.headers.get, _HEADERS), record.checked_digest(), record.payload))
+                    payload = record.content if decode else record.payload
+                    rows.append((*map(record.headers.get, _HEADERS), record.checked_digest(), payload))
     yield zip(*rows)

@@ -7,11 +7,13 @@ import hashlib
 import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
+
+from sitemerge.llm.archives.http_messages import BLANK_LINE, HttpMessage, split_message
 
 GZIP = 16 + zlib.MAX_WBITS
 
 _GZIP_MAGIC = b"\x1f\x8b"
-_BLANK_LINE = b"\r\n\r\n"
 
 
 class DamagedArchive(ValueError):
@@ -31,9 +33,7 @@ class Record:
     @classmethod
     def parse(cls, data: bytes) -> Record:
         """Read one record, plain or as a gzip member."""
-        head, _, rest = (zlib.decompress(data, GZIP) if data.startswith(_GZIP_MAGIC) else data).partition(_BLANK_LINE)
-        version, *lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
-        headers = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
+        version, headers, rest = split_message(zlib.decompress(data, GZIP) if data.startswith(_GZIP_MAGIC) else data)
         length = headers.get("content-length", "")
         if not version.startswith("WARC/") or not length.isdecimal() or int(length) > len(rest):
             raise DamagedArchive("no whole WARC record")
@@ -43,28 +43,39 @@ class Record:
     def is_revisit(self) -> bool:
         return self.headers.get("warc-type") == "revisit"
 
+    @cached_property
+    def _message(self) -> HttpMessage:
+        """A block that is no HTTP message is taken as one without headers."""
+        is_http = self.headers.get("content-type", "").startswith("application/http")
+        return HttpMessage(*split_message(self.block)[1:]) if is_http else HttpMessage({}, self.block)
+
     @property
     def payload(self) -> bytes | None:
         """The block without the headers of an HTTP message. A revisit has none of its own."""
-        if self.is_revisit:
-            return None
-        is_http = self.headers.get("content-type", "").startswith("application/http")
-        return self.block.partition(_BLANK_LINE)[2] if is_http else self.block
+        return None if self.is_revisit else self._message.body
+
+    @property
+    def content(self) -> bytes | None:
+        """The payload with its chunks joined and its compression undone."""
+        return None if self.is_revisit else self._message.content
 
     def checked_digest(self) -> str | None:
-        """The payload's SHA-1 in base32, which must be the one declared, if any. For a revisit, the one declared."""
+        """The payload's SHA-1 in base32, which must be the one declared, if any. For a revisit, the one declared.
+
+        Writers differ in whether they join the chunks of a payload first, so either digest may be declared.
+        """
         algorithm, _, declared = self.headers.get("warc-payload-digest", "").upper().partition(":")
         declared = declared if algorithm == "SHA1" and len(declared) == 32 else None
         if self.is_revisit:
             return declared
         digest = base32(hashlib.sha1(self.payload).digest())
-        if declared not in (None, digest):
+        if declared not in (None, digest) and declared != base32(hashlib.sha1(self._message.entity).digest()):
             raise DamagedArchive("the payload does not have its declared digest")
-        return digest
+        return declared or digest
 
 
 def compressed_record(headers: Mapping[str, object], block: bytes) -> bytes:
     """A record as a gzip member of its own, so that it can be read alone. Headers that are None are left out."""
     lines = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if value is not None)
     head = f"WARC/1.1\r\n{lines}Content-Length: {len(block)}".encode()
-    return zlib.compress(b"".join([head, _BLANK_LINE, block, _BLANK_LINE]), zlib.Z_BEST_SPEED, GZIP)
+    return zlib.compress(b"".join([head, BLANK_LINE, block, BLANK_LINE]), zlib.Z_BEST_SPEED, GZIP)

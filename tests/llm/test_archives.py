@@ -5,12 +5,14 @@ import gzip
 import hashlib
 import json
 import zipfile
+import zlib
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
-from sitemerge.llm.archives import read_index, read_records, resolve_revisits, write_packages
+from sitemerge.llm.archives import http_messages, read_index, read_records, resolve_revisits, write_packages
+from sitemerge.llm.archives.http_messages import HttpMessage
 from sitemerge.llm.archives.records import DamagedArchive
 from sitemerge.llm.archives.zip_directory import ZipDirectory
 from tests.llm.support import table
@@ -87,6 +89,55 @@ def test_a_zip64_package_of_another_writer(spark, tmp_path, monkeypatch):
     assert_rows(records.select("record_type", "page_id", "payload"), [("resource", None, b"hi")])
 
 
+PAGE = "<p>Größe</p>\r\n0\r\n\r\n".encode() * 40
+
+COMPRESSED_PAGES = {
+    "gzip": gzip.compress(PAGE),
+    "deflate": zlib.compress(PAGE),
+    "Deflate": zlib.compress(PAGE, wbits=-15),
+    "br": pa.compress(PAGE, "brotli", asbytes=True),
+    "zstd": pa.compress(PAGE, "zstd", asbytes=True),
+    "deflate, gzip": gzip.compress(zlib.compress(PAGE)),
+}
+
+
+def chunked(data, size=26):
+    chunks = [data[start : start + size] for start in range(0, len(data), size)]
+    return b"".join(b"%X;a=b\r\n%s\r\n" % (len(chunk), chunk) for chunk in chunks) + b"0\r\nTrailer: x\r\n\r\n"
+
+
+@pytest.mark.parametrize("coding", COMPRESSED_PAGES)
+def test_codings_are_undone_unless_the_crawler_did_so(coding):
+    headers = {"transfer-encoding": "chunked", "content-encoding": coding}
+    for body in (chunked(COMPRESSED_PAGES[coding]), COMPRESSED_PAGES[coding], PAGE):
+        assert HttpMessage(headers, body).content == PAGE
+    assert HttpMessage(headers, chunked(b"")).content == b""
+
+
+def test_a_download_that_broke_off_gives_what_had_arrived():
+    body = chunked(PAGE)
+    arrived = [HttpMessage({"transfer-encoding": "chunked"}, body[:end]).content for end in range(8, len(body))]
+    assert all(map(PAGE.startswith, arrived)) and arrived == sorted(arrived) and arrived[-1] == PAGE
+
+
+@pytest.mark.parametrize("coding", COMPRESSED_PAGES)
+def test_a_body_that_expands_too_far_is_refused(monkeypatch, coding):
+    monkeypatch.setattr(http_messages, "MAX_CONTENT_BYTES", len(PAGE) - 1)
+    with pytest.raises(ValueError, match="expands"):
+        assert HttpMessage({"content-encoding": coding}, COMPRESSED_PAGES[coding]).content
+
+
+def test_a_crawled_response_is_read_as_sent_or_decoded(spark, tmp_path):
+    entity = COMPRESSED_PAGES["gzip"]
+    body, declared = chunked(entity), base64.b32encode(hashlib.sha1(entity).digest())
+    block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n\r\n" + body
+    head = b"WARC/1.1\r\nContent-Type: application/http\r\nWARC-Payload-Digest: sha1:%s\r\nContent-Length: %d\r\n\r\n"
+    write_foreign_package(tmp_path / "crawl.wacz", head % (declared, len(block)) + block)
+    index = read_index(packages_at(spark, tmp_path / "crawl.wacz"))
+    for decode, payload in ((False, body), (True, PAGE)):
+        assert_rows(read_records(index, decode=decode)["payload", "payload_digest"], [(payload, declared.decode())])
+
+
 def test_members_beyond_four_gigabytes_are_located(tmp_path):
     with open(tmp_path / "sparse.zip", "wb") as file:
         file.seek(5 << 30)

@@ -35,10 +35,15 @@ def first_claims(candidates: DataFrame, central: DataFrame, key: Sequence[str])
     return first_per_key(contest, [*key, "_alone"], SOURCE_KEY).where("site IS NOT NULL").drop("_alone")
 
 
-def uuid_holders(central: DataFrame, added: DataFrame) -> DataFrame:
-    """Each uuid and its ``holder_id``: the lowest id that has it, in central or among the added rows."""
-    holders = central.select("uuid", "id").union(added.select("uuid", "target_id"))
-    return holders.where("uuid IS NOT NULL").groupBy("uuid").agg(F.min("id").alias("holder_id"))
+def uuid_holders(central: DataFrame, added: DataFrame, claimed: bool = False) -> DataFrame:
+    """Each uuid and its ``holder_id``: the lowest id that has it, in central or among the added rows.
+
+    Added rows that have ``claimed`` their uuids in ``first_claims`` hold them alone, and need no shuffle.
+    """
+    old = central.select("uuid", "id").where("uuid IS NOT NULL")
+    new = added.select("uuid", "target_id").where("uuid IS NOT NULL")
+    lowest = F.min("id").alias("holder_id")
+    return old.groupBy("uuid").agg(lowest).union(new) if claimed else old.union(new).groupBy("uuid").agg(lowest)
 
 
 def replace_clashing_uuids(

@@ -109,7 +109,8 @@ class EntityMerge:
         return map_by_uuid(site_rows.withColumnRenamed("id", "source_id"), self._uuid_holders())
 
     def _uuid_holders(self) -> DataFrame:
-        return uuid_holders(self.merge.central.delivered(self.entity, "uuid"), self.admitted())
+        claimed = self.rule.first_wins and self.rule.known_by == ("uuid",)
+        return uuid_holders(self.merge.central.delivered(self.entity, "uuid"), self.admitted(), claimed)
 
     def _with_status(self) -> DataFrame:
         return self.map_entries().withColumn("merge_status", F.lit(self.rule.map_status).cast("string"))

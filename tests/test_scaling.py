@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitemerge.operators import graphs
-from sitemerge.operators.conflicts import first_claims
+from sitemerge.operators.conflicts import first_claims, uuid_holders
 from sitemerge.operators.frames import drop_repeats
 from sitemerge.operators.lookup import lookup
 from sitemerge.operators.numbering import allocate_ids
@@ -16,7 +16,7 @@ from sitemerge.plans.rejects import rejected_rows
 from sitemerge.queries import audits
 from sitemerge.queries.workspace import trial_merge
 from sitemerge.runtime.scratch import materialize
-from tests.support import settings
+from tests.support import assert_rows, settings
 
 ROWS = 120_000
 
@@ -112,6 +112,15 @@ def test_claims_are_settled_in_one_shuffle_after_partial_aggregation(spark, caps
     assert re.findall(r"Exchange \(\d+\)\s+\+- (\w+)", plan) == ["SortAggregate"]
 
 
+def test_claimed_uuids_get_their_holders_without_another_shuffle(spark, capsys):
+    central = spark.range(12).selectExpr("id", "nullif(id % 5, 0) AS uuid")
+    candidates = spark.range(40).selectExpr("'a' AS site", "id AS source_id", "nullif(id % 9, 0) AS uuid")
+    added = allocate_ids(first_claims(candidates, central, ["uuid"]), ["site", "source_id"], central.select("id"))
+    holders = uuid_holders(central, added, claimed=True)
+    assert re.search(r"\n   \+- Project \(\d+\)\s+\+- Filter \(\d+\)\s+\+- Scan parquet", plan_of(holders, capsys))
+    assert_rows(holders, uuid_holders(central, added))
+
+
 def test_admission_reads_only_key_columns_and_filters_at_the_scan(spark, sample_extract, capsys):
     merge = trial_merge(spark, sample_extract)
     assert "value_text" not in plan_of(merge["obs"].newcomers(), capsys)

@@ -44,6 +44,8 @@ def find_passages(
     line of boilerplate, go back to still earlier documents. White space and the case of A-Z do not
     count. Its shared seeds must span a third of ``min_words``, as those of any exact repeat do. A run of
     one word is aligned with an earlier run from their starts, and so only for the shorter one's length.
+    Where all seeds of a repeat go back to documents that lack its ends, up to ``seed_window - 1`` words
+    at either end stay, and they do not count towards ``min_words``.
 
     The columns are ``doc_id``; ``text_hash``, which tells apart texts that share an id; the half-open
     ranges ``start_word``, ``end_word`` and ``start_byte``, ``end_byte`` (of the UTF-8 text); and the

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import product
 from typing import NamedTuple
 
 # The edits that an extension may step over, cheapest first: words skipped in the one text and in the other.
@@ -19,6 +21,7 @@ class PassageRules:
     min_identity: float = 0.8
     """The least share of an alignment's words that need no edit."""
     seed_words: int = 8
+    """The length of the seeds that are chained first. What they miss is found from those of ``sure_seed_words``."""
     seed_window: int = 5
     """Of so many consecutive k-mers one is a seed, so any exact match of seed_words + seed_window - 1 has one."""
     gap_cost: float = 0.1
@@ -37,6 +40,15 @@ class PassageRules:
     def allows(self, edits: int, length: int) -> bool:
         return length - edits >= self.min_identity * length
 
+    def least_shared(self, width: int) -> int:
+        """How many k-mers of ``width`` words any passage shares with its source, if that is positive."""
+        return math.ceil(round(self.min_words * (1 - width * (1 - self.min_identity)), 9)) - width + 1
+
+    @cached_property
+    def sure_seed_words(self) -> int:
+        """The length of seed that no passage can lack, however its edits lie: 4 for 50 words at identity 0.8."""
+        return next(width for width in range(self.seed_words, 0, -1) if self.least_shared(width) > 0)
+
 
 class Match(NamedTuple):
     """``length`` equal words, from ``start`` in a document and from ``source`` in an earlier one."""
@@ -141,7 +153,73 @@ def _extended(found: Alignment, words: list[int], source: list[int], rules: Pass
     back, source_back, edits_back = _extension(*before, rules)
     on, source_on, edits_on = _extension(words[end : end + reach], source[source_end : source_end + reach], rules)
     edits += edits_back + edits_on
-    return Alignment(start - back, end + on, source_start - source_back, source_end + source_on, edits)
+    grown = Alignment(start - back, end + on, source_start - source_back, source_end + source_on, edits)
+    if grown.end - grown.start < rules.min_words:
+        return grown
+    return best_passage(grown, words, source, rules, reach) or grown
+
+
+def best_passage(
+    core: Alignment, words: list[int], source: list[int], rules: PassageRules, reach: int
+) -> Alignment | None:
+    """Extend an alignment by up to ``reach`` words at either end to one that the rules allow, if there is any.
+
+    It begins and ends with equal words. Of several, the one is taken whose equal words most outnumber its edits.
+    """
+    start, end, source_start, source_end, edits = core
+    before = words[max(start - reach, 0) : start][::-1], source[max(source_start - reach, 0) : source_start][::-1]
+    after = words[end : end + reach], source[source_end : source_end + reach]
+    ends = product(_reaches(*before, rules), _reaches(*after, rules))
+    allowed = (
+        Alignment(start - back, end + on, source_start - source_back, source_end + source_on, edits + first + last)
+        for (back, source_back, first), (on, source_on, last) in ends
+        if (length := end - start + back + on) >= rules.min_words and rules.allows(edits + first + last, length)
+    )
+    return max(allowed, key=lambda found: (found.end - found.start - 2 * found.edits, -found.edits), default=None)
+
+
+def _reaches(words: list[int], source: list[int], rules: PassageRules) -> list[tuple[int, int, int]]:
+    """How far both texts can be aligned up to an equal word, and with how many edits, for each number that gains.
+
+    The front holds the furthest word that so many edits reach on each diagonal (Ukkonen, 1985). It stops
+    where more than ``max_gap_edits`` have passed since the furthest seed.
+    """
+    equal, width, size, source_size = _equal_words(words, source), rules.sure_seed_words, len(words), len(source)
+    reaches, front, lowest, edits = [(equal, equal, 0)], [equal], 0, 0
+    furthest, seed_end, seed_edits = equal, equal, 0
+    while edits - seed_edits < rules.max_gap_edits and furthest < size and source:
+        behind, front = [-2, -2, *front, -2, -2], []
+        edits, lowest, best = edits + 1, lowest - 1, None
+        for shift, (below, passed, above) in enumerate(zip(behind, behind[1:], behind[2:]), lowest):
+            at = (passed if passed > above else above) + 1
+            limit = size if size + shift < source_size else source_size - shift
+            if below > at:
+                at = below
+            if at > limit:
+                at = limit
+            if at < 0 or at + shift < 0:
+                front.append(-2)
+                continue
+            while at < limit and words[at] == source[at + shift]:
+                at += 1
+            front.append(at)
+            if passed < 0:
+                passed = max(0, -shift)
+            floor = passed if passed > seed_end else seed_end
+            while at > floor and words[at - 1] != source[at - 1 + shift]:
+                at -= 1
+            if at > floor:
+                if at > furthest:
+                    furthest, best = at, (at, at + shift, edits)
+                if at - width >= passed and words[at - width : at] == source[at + shift - width : at + shift]:
+                    seed_end, seed_edits = at, edits
+        if best:
+            reaches.append(best)
+        if len(front) > 2 * rules.max_gap_edits + 1:
+            lagging = max(front) - rules.max_gap
+            alive = [index for index, at in enumerate(front) if at >= lagging]
+            front, lowest = front[alive[0] : alive[-1] + 1], lowest + alive[0]
+    return reaches
 
 
 def _extension(words: list[int], source: list[int], rules: PassageRules) -> tuple[int, int, int]:

@@ -1,25 +1,29 @@
 """Finding the passages that an earlier document has too, word for word or nearly, and cutting them out.
 
 Seeds are joined and chained where a document lies (``seeds``). Each chain then visits its source
-for the words that it spans, and is aligned back at its document. No document is ever sent to another.
+for the words that it spans, and is aligned back at its document. That finds most repeated text
+in linear time. What it leaves is searched exhaustively (``remainder``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitemerge.llm.common.chunks import CHUNK_BYTES, Corpus, store_corpus, unpack
+from sitemerge.llm.common import exchange
+from sitemerge.llm.common.chunks import CHUNK_BYTES, Chunk, Corpus, store_corpus, unpack
 from sitemerge.llm.common.tasks import Columns, map_group_pairs, save
 from sitemerge.llm.common.words import WORD, Words, word_spans
-from sitemerge.llm.passages.alignment import Alignment, Match, PassageRules, align
+from sitemerge.llm.passages.alignment import Match, PassageRules, align
+from sitemerge.llm.passages.remainder import search_remainder
 from sitemerge.llm.passages.seeds import find_chains
+from sitemerge.llm.passages.sharing import find_sharing
+from sitemerge.llm.passages.spans import PARCELS, all_spans, covered, span_parcel
 from sitemerge.operators.lookup import lookup
 from sitemerge.runtime.scratch import release
 
@@ -42,10 +46,11 @@ def find_passages(
     A passage is a stretch of at least ``rules.min_words`` words covered by alignments that overlap
     one another. Usually that is one alignment; there are more when parts of the passage, such as a
     line of boilerplate, go back to still earlier documents. White space and the case of A-Z do not
-    count. Its shared seeds must span a third of ``min_words``, as those of any exact repeat do. A run of
-    one word is aligned with an earlier run from their starts, and so only for the shorter one's length.
-    Where all seeds of a repeat go back to documents that lack its ends, up to ``seed_window - 1`` words
-    at either end stay, and they do not count towards ``min_words``.
+    count.
+
+    No piece of text that is left has ``min_words`` words that align with an earlier document as the rules
+    allow, from one equal word to another. A shorter piece next to a passage can stay, even if it
+    continues that passage in some other source.
 
     The columns are ``doc_id``; ``text_hash``, which tells apart texts that share an id; the half-open
     ranges ``start_word``, ``end_word`` and ``start_byte``, ``end_byte`` (of the UTF-8 text); and the
@@ -59,13 +64,19 @@ def find_passages(
     chains = save(find_chains(corpus, rules), "chains")
     quoted = _with_source_words(chains, corpus, rules, words_per_task=chunk_bytes / _BYTES_PER_QUOTED_WORD)
 
-    def passages_of(own_chains: pa.Table, stored: pa.Table) -> Iterator[Columns]:
+    def spans_of(own_chains: pa.Table, stored: pa.Table) -> Iterator[Columns]:
         (chunk,) = unpack(stored)
-        yield zip(*_passage_rows(chunk.rows, own_chains, rules))
+        yield span_parcel(chunk.number, _alignments(Words.split(chunk.rows["text"]), own_chains, rules))
+
+    def passages_of(chunk: Chunk, own_spans: np.ndarray) -> Iterator[Columns]:
+        yield zip(*_passage_rows(chunk.rows, own_spans, rules))
 
-    found = map_group_pairs(quoted, corpus.chunks.select("chunk", "rows"), ["chunk"], passages_of, _PASSAGES)
-    passages = save(found.distinct(), "passages")
-    release(corpus.chunks, chains)
+    aligned = map_group_pairs(quoted, corpus.chunks.select("chunk", "rows"), ["chunk"], spans_of, PARCELS)
+    spans = [save(aligned, "spans")]
+    sharing = find_sharing(corpus, rules)
+    spans.append(search_remainder(corpus, sharing, all_spans(spans), rules, chunk_bytes))
+    passages = save(exchange.receive(corpus, [all_spans(spans)], passages_of, _PASSAGES).distinct(), "passages")
+    release(corpus.chunks, chains, sharing.rows, *spans)
     return passages
 
 
@@ -127,18 +138,18 @@ def _short_hashes(words: Words) -> np.ndarray:
     return words.distinct.astype(np.uint32)[words.codes]
 
 
-def _passage_rows(rows: pa.RecordBatch, chains: pa.Table, rules: PassageRules) -> Iterator[tuple]:
-    words = Words.split(rows["text"])
-    for row, found in groupby(sorted(_alignments(words, chains, rules)), itemgetter(0)):
-        stretches = [stretch for stretch in _covered(found) if stretch[1] - stretch[0] >= rules.min_words]
-        spans = word_spans(rows["text"][row].as_buffer()) if stretches else None
-        for start, end, source_id, identity in stretches:
-            key = rows["doc_id"][row].as_py(), rows["text_hash"][row].as_py()
-            yield *key, start, end, spans[start, 0], spans[end - 1, 1], source_id, identity
+def _passage_rows(rows: pa.RecordBatch, spans: np.ndarray, rules: PassageRules) -> Iterator[tuple]:
+    offsets = Words.split(rows["text"]).offsets
+    for row, found in groupby(covered(spans, rules), lambda passage: offsets.searchsorted(passage[0], "right") - 1):
+        key = rows["doc_id"][row].as_py(), rows["text_hash"][row].as_py()
+        places = word_spans(rows["text"][row].as_buffer())
+        for start, end, source_id, identity in found:
+            start, end = start - offsets[row], end - offsets[row]
+            yield *key, start, end, places[start, 0], places[end - 1, 1], source_id, identity
 
 
-def _alignments(words: Words, chains: pa.Table, rules: PassageRules) -> Iterator[tuple[int, Alignment, int]]:
-    """For each alignment its row in the chunk, itself with ``start`` and ``end`` within that row, and its source."""
+def _alignments(words: Words, chains: pa.Table, rules: PassageRules) -> Iterator[tuple[int, int, int, int]]:
+    """For each alignment its start and end in the chunk, its edits and its source."""
     hashes = _short_hashes(words)
     columns = (chains[name].to_numpy() for name in ("source_id", "matches", "words_from", "words"))
     for source_id, numbers, source_from, source_words in zip(*columns):
@@ -147,19 +158,5 @@ def _alignments(words: Words, chains: pa.Table, rules: PassageRules) -> Iterator
         begin = max(matches[0, 0] - rules.max_gap, words.offsets[row])
         end = min(matches[-1, 0] + matches[-1, 2] + rules.max_gap, words.offsets[row + 1])
         chain = list(map(Match._make, (matches - (begin, source_from, 0)).tolist()))
-        shift = int(begin - words.offsets[row])
         for found in align(chain, hashes[begin:end].tolist(), np.frombuffer(source_words, np.uint32).tolist(), rules):
-            yield row, found._replace(start=found.start + shift, end=found.end + shift), source_id
-
-
-def _covered(alignments: Iterable[tuple[int, Alignment, int]]) -> Iterator[tuple[int, int, int, float]]:
-    """The stretches that overlapping alignments cover: start, end, and the source and identity of the longest."""
-    stretches: list[list] = []
-    for _, found, source_id in alignments:
-        claim = (found.start - found.end, found.edits, source_id)
-        if stretches and found.start < stretches[-1][1]:
-            stretches[-1][1:] = max(stretches[-1][1], found.end), min(stretches[-1][2], claim)
-        else:
-            stretches.append([found.start, found.end, claim])
-    for start, end, (negative_length, edits, source_id) in stretches:
-        yield start, end, source_id, 1 + edits / negative_length
+            yield found.start + begin, found.end + begin, found.edits, source_id

@@ -1,0 +1,224 @@
+"""The exhaustive search of the text in which no passage has been found yet.
+
+Every passage has a seed of ``sure_seed_words``. Here each such seed meets *all* its earlier occurrences,
+less those that a count of shared k-mers rules out. The stretches that are dense in shared seeds are stored
+in blocks, and each block of uncut ones is searched in each block of sources. That is quadratic in the
+amount of such text, but a task holds two blocks only, and no pair of seeds is ever shuffled.
+"""
+
+from __future__ import annotations
+
+import math
+import uuid
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sitemerge.llm.common import exchange, storage
+from sitemerge.llm.common.arrays import bytes_of, offsets_of, order_by_high_bits, ranges, run_offsets, run_starts
+from sitemerge.llm.common.chunks import Chunk, Corpus
+from sitemerge.llm.common.tasks import Columns, map_batches, map_groups, save
+from sitemerge.llm.common.words import Words, window_hashes
+from sitemerge.llm.passages.alignment import Alignment, PassageRules, best_passage
+from sitemerge.llm.passages.sharing import dense, shared_seeds
+from sitemerge.llm.passages.spans import PARCELS, covered, span_parcel
+from sitemerge.runtime.files import OwnFolder
+from sitemerge.runtime.scratch import release, shared_folder
+
+_STRETCHES = "uncut boolean, doc_id long, chunk long, start long, words binary"
+_BYTES_PER_BLOCK_WORD = 2
+
+
+def search_remainder(
+    corpus: Corpus, sharing: exchange.Parcels, found: exchange.Parcels, rules: PassageRules, chunk_bytes: int
+) -> DataFrame:
+    """Stored parcels of spans. Once these and the ``found`` ones are cut, no piece of a text holds a passage."""
+    spark, shards = corpus.chunks.sparkSession, corpus.shards
+
+    def stretches_of(chunk: Chunk, elsewhere: np.ndarray, spans: np.ndarray) -> Iterator[Columns]:
+        words = Words.split(chunk.rows["text"])
+        yield zip(*_stretch_rows(chunk, words, shared_seeds(chunk, words, elsewhere, shards, rules), spans, rules))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for tile in batch.to_pylist():
+                yield from _search(_read_block(tile["ours"]), _read_block(tile["theirs"]), rules)
+
+    stretches = save(exchange.receive(corpus, [sharing, found], stretches_of, _STRETCHES), "stretches")
+    folder = OwnFolder(spark, shared_folder(spark), "sitemerge-blocks")
+    try:
+        blocks = _store_blocks(stretches, folder.path, chunk_bytes / _BYTES_PER_BLOCK_WORD)
+        uncut = blocks.where("uncut").selectExpr("location AS ours")
+        tiles = uncut.crossJoin(blocks.where("NOT uncut").selectExpr("location AS theirs"))
+        tasks = min(max(tiles.count(), 1), 4 * spark.sparkContext.defaultParallelism)
+        spans = save(map_batches(tiles.repartition(tasks), search, PARCELS), "spans")
+    finally:
+        folder.remove()
+    release(stretches, blocks)
+    return spans
+
+
+def _stretch_rows(
+    chunk: Chunk, words: Words, shared: np.ndarray, spans: np.ndarray, rules: PassageRules
+) -> Iterator[tuple]:
+    """The words around dense seeds: once within whole texts, as sources, and once between the passages found."""
+    hashes, doc_ids = words.hashes.astype(np.uint32), np.repeat(chunk.rows["doc_id"].to_numpy(), words.sizes)
+    cut, cuts = np.zeros(len(hashes), bool), words.offsets.tolist()
+    for start, end, *_ in covered(spans, rules):
+        cut[start:end] = True
+        cuts += start, end
+    for uncut, offsets, seeds in ((False, words.offsets, shared), (True, np.unique(cuts), shared[~cut[shared]])):
+        texts = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        # Each side closes its stretches with a word of its own, so that no k-mer matches across an end.
+        closing = np.uint32(uncut).tobytes()
+        for begin, end in zip(*_around(dense(seeds, texts, rules.sure_seed_words, rules), texts, offsets, rules)):
+            if not uncut or end - begin >= rules.min_words:
+                yield uncut, doc_ids[begin], chunk.number, begin, hashes[begin:end].tobytes() + closing
+
+
+def _around(
+    seeds: np.ndarray, texts: np.ndarray, offsets: np.ndarray, rules: PassageRules
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the disjoint ranges of words within ``max_gap`` of a seed in the same text."""
+    text = texts[seeds]
+    begins = np.maximum(seeds - rules.max_gap, offsets[text])
+    ends = np.minimum(seeds + rules.sure_seed_words + rules.max_gap, offsets[text + 1])
+    apart = run_starts(text)
+    apart[1:] |= begins[1:] > ends[:-1]
+    runs = run_offsets(apart)
+    return begins[runs[:-1]], ends[runs[1:] - 1]
+
+
+def _store_blocks(stretches: DataFrame, folder: str, block_words: float) -> DataFrame:
+    """Write each side's stretches to files of about ``block_words``, and list their ``location``."""
+
+    def write(block: pa.Table) -> Iterator[Columns]:
+        location = f"{folder}/{uuid.uuid4().hex}.arrow"
+        with storage.create(location) as file, pa.ipc.new_stream(file, block.schema) as writer:
+            writer.write_table(block.sort_by([("doc_id", "ascending"), ("words", "ascending")]))
+        yield [block["uncut"][0].as_py()], [location]
+
+    sizes = dict(stretches.groupBy("uncut").agg(F.sum(F.octet_length("words") / 4)).collect())
+    uncut, sources = (math.ceil(sizes.get(side, 1) / block_words) for side in (True, False))
+    dealt = stretches.withColumn("block", F.expr(f"pmod(xxhash64(doc_id), if(uncut, {uncut}, {sources}))"))
+    return save(map_groups(dealt, ["uncut", "block"], write, "uncut boolean, location string"), "blocks")
+
+
+def _read_block(location: str) -> pa.Table:
+    with storage.open_ranges(location) as file:
+        return pa.ipc.open_stream(file).read_all()
+
+
+class _Kmers:
+    """An index of the k-mers of some words. Equal k-mers get one number; so, rarely, do unequal ones."""
+
+    def __init__(self, words: np.ndarray, width: int) -> None:
+        hashes = window_hashes(words, width)
+        self.width, self._order = width, order_by_high_bits(hashes).astype(np.int32)
+        starts = run_starts(hashes[self._order] >> np.uint64(len(hashes).bit_length()))
+        self._offsets = run_offsets(starts).astype(np.int32)
+        self.numbers = np.empty(len(hashes), np.int32)
+        self.numbers[self._order] = np.cumsum(starts, dtype=np.int32) - 1
+
+    def firsts(self, positions: np.ndarray) -> np.ndarray:
+        """Where the k-mer at each position occurs first."""
+        return self._order[self._offsets[self.numbers[positions]]]
+
+    def occurrences(self, positions: np.ndarray, before: int) -> np.ndarray:
+        """All places before a given one that have one of the k-mers at ``positions``, ascending."""
+        numbers = np.unique(self.numbers[positions])
+        begins = self._offsets[numbers]
+        found = self._order[ranges(begins, self._offsets[numbers + 1] - begins)]
+        return np.sort(found[found < before])
+
+
+def _search(uncut: pa.Table, sources: pa.Table, rules: PassageRules) -> Iterator[Columns]:
+    """A parcel of spans for each uncut stretch that has passages of the sources, which ascend by ``doc_id``."""
+    both = pa.concat_tables([sources, uncut])
+    data, byte_offsets = bytes_of(both["words"].combine_chunks())
+    words, offsets = data.view(np.uint32), byte_offsets // 4
+    texts = np.repeat(np.arange(len(both), dtype=np.int32), np.diff(offsets))
+    earlier = offsets[np.searchsorted(sources["doc_id"].to_numpy(), both["doc_id"].to_numpy())]
+    # A shared line has seeds enough for a passage. Half seeds tell whether the words around it agree as well.
+    seeds, halves = _Kmers(words, rules.sure_seed_words), _Kmers(words, (rules.sure_seed_words + 1) // 2)
+
+    ours = np.arange(offsets[len(sources)], len(halves.numbers))
+    for kmers in (halves, seeds):
+        ours = ours[ours < len(kmers.numbers)]
+        ours = dense(ours[kmers.firsts(ours) < earlier[texts[ours]]], texts, kmers.width, rules)
+
+    marked = np.zeros(len(words), bool)
+
+    def agreeing(positions: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Those positions whose half seeds occur at the other ones, densely enough for a passage."""
+        numbers = halves.numbers[others]
+        marked[numbers] = True
+        shared = positions[marked[halves.numbers[positions]]]
+        marked[numbers] = False
+        return dense(shared, texts, halves.width, rules)
+
+    def near(positions: np.ndarray, width: int = halves.width) -> np.ndarray:
+        begins, ends = _around(positions, texts, offsets, rules)
+        return ranges(begins, np.maximum(ends - begins - width + 1, 0))
+
+    for starts in _by_text(ours, texts):
+        text = texts[starts[0]]
+        origins = dense(seeds.occurrences(starts, earlier[text]), texts, seeds.width, rules)
+        if not len(origins):
+            continue
+        own, begin, spans = near(starts), offsets[text], []
+        cut = np.zeros(offsets[text + 1] - begin, bool)
+        for theirs in _by_text(agreeing(near(origins), own), texts):
+            left = agreeing(own[~cut[own - begin]], theirs)
+            if len(left):
+                left = left[_alignable(words[begin : offsets[text + 1]], words[near(theirs, 1)], rules)[left - begin]]
+            if len(left):
+                source, shift = texts[theirs[0]], both["start"][text].as_py()
+                pair = (words[offsets[row] : offsets[row + 1] - 1].tolist() for row in (text, source))
+                for found in _passages(*pair, left - begin, theirs - offsets[source], cut, rules):
+                    spans.append((found.start + shift, found.end + shift, found.edits, both["doc_id"][source].as_py()))
+                if len(cut) - cut.sum() < rules.min_words:
+                    break
+        if spans:
+            yield span_parcel(both["chunk"][text].as_py(), spans)
+
+
+def _by_text(positions: np.ndarray, texts: np.ndarray) -> Iterator[np.ndarray]:
+    runs = run_offsets(run_starts(texts[positions]))
+    return (positions[begin:end] for begin, end in zip(runs, runs[1:]))
+
+
+def _alignable(words: np.ndarray, source: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """Which words would lie in a passage if all that occur in ``source`` could be aligned with it."""
+    known = np.sort(source)
+    shared = np.flatnonzero(known.take(known.searchsorted(words), mode="clip") == words)
+    surplus = np.arange(len(shared)) - rules.min_identity * shared
+    best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
+    ends = shared[np.searchsorted(-best_ahead, 1.01 - rules.min_identity - surplus, "right") - 1] + 1
+    reached = np.zeros(len(words), np.int64)
+    reached[shared] = np.where(ends - shared >= rules.min_words, ends, 0)
+    return np.maximum.accumulate(reached) > np.arange(len(words))
+
+
+def _passages(
+    words: list[int], source: list[int], starts: np.ndarray, origins: np.ndarray, cut: np.ndarray, rules: PassageRules
+) -> Iterator[Alignment]:
+    """Align two texts from every seed that they share at ``starts`` and ``origins``; mark the finds as ``cut``."""
+    width, places, tried = rules.sure_seed_words, defaultdict(list), {}
+    for origin in origins[origins <= len(source) - width].tolist():
+        places[tuple(source[origin : origin + width])].append(origin)
+    for start in starts.tolist():
+        for origin in places.get(tuple(words[start : start + width]), ()):
+            if cut[start]:
+                break
+            # All seeds of one run of equal words lead to the same alignments.
+            continues = tried.get(start - origin) == start - 1
+            tried[start - origin] = start
+            seed = Alignment(start, start + width, origin, origin + width, 0)
+            if not continues and (found := best_passage(seed, words, source, rules, len(words) + len(source))):
+                cut[found.start : found.end] = True
+                yield found

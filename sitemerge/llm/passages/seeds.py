@@ -1,7 +1,8 @@
 """The seed join: every k-mer seed of the corpus with its first occurrence, and from there to chains.
 
 Joining a seed with its first occurrence only, not with all of them, keeps the join linear however
-many documents share a passage. Positions count words from the start of a chunk.
+many documents share a passage. Text whose seeds are too few here, or lead to the wrong document,
+is left to ``remainder``. Positions count words from the start of a chunk.
 """
 
 from __future__ import annotations

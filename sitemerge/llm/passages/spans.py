@@ -1,0 +1,40 @@
+"""Spans: the aligned words that a search has found, addressed to their chunk. Positions count from its start."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from sitemerge.llm.common import exchange
+from sitemerge.llm.common.tasks import Columns
+from sitemerge.llm.passages.alignment import PassageRules
+from sitemerge.operators.frames import union_all
+
+PARCELS = "shard int, chunk long, payload binary"
+
+_SPANS = exchange.Records(np.dtype([("start", "<u4"), ("end", "<u4"), ("edits", "<u4"), ("source_id", "<i8")]))
+
+
+def span_parcel(chunk: int, spans: Iterable[tuple]) -> Columns:
+    """One row of ``PARCELS``. A span is its start, end, number of edits and the id of its source."""
+    return [0], [chunk], [np.array(list(spans), _SPANS.dtype).tobytes()]
+
+
+def all_spans(tables: Iterable[DataFrame]) -> exchange.Parcels:
+    return exchange.Parcels(union_all(tables), _SPANS)
+
+
+def covered(spans: np.ndarray, rules: PassageRules) -> Iterator[tuple[int, int, int, float]]:
+    """The passages that overlapping spans cover: start, end, and the source and identity of the longest."""
+    stretches: list[list] = []
+    for start, end, edits, source_id in sorted(spans.tolist()):
+        claim = (start - end, edits, source_id)
+        if stretches and start < stretches[-1][1]:
+            stretches[-1][1:] = max(stretches[-1][1], end), min(stretches[-1][2], claim)
+        else:
+            stretches.append([start, end, claim])
+    for start, end, (negative_length, edits, source_id) in stretches:
+        if end - start >= rules.min_words:
+            yield start, end, source_id, 1 + edits / negative_length

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sitemerge.llm.passages import PassageRules, cut_passages, find_passages, remove_repeated_passages
-from sitemerge.llm.passages.alignment import Match, chain_scores, edit_distance
+from sitemerge.llm.passages.alignment import Alignment, Match, best_passage, chain_scores, edit_distance
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, words
 from tests.support import assert_rows
 
@@ -97,6 +97,48 @@ def test_every_long_exact_repeat_is_covered_and_no_own_text(spark):
     assert all(texts[doc_id][word].startswith("w") for doc_id, word in covered)
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.integers(0, 3), max_size=9), st.lists(st.integers(0, 3), max_size=9))
+def test_the_best_passage_equals_that_of_all_possible_ends(first, second):
+    rules, ours, theirs = PassageRules(min_words=12, min_identity=0.7), [9] * 8 + first, [9] * 8 + second
+    ends = [(i + 1, j + 1) for i, word in enumerate(ours) for j, other in enumerate(theirs) if word == other]
+    costs = [(end, edit_distance(ours[:end], theirs[:source_end])) for end, source_end in ends]
+    scores = [end - 2 * edits for end, edits in costs if end >= rules.min_words and rules.allows(edits, end)]
+    found = best_passage(Alignment(0, 8, 0, 8, 0), ours, theirs, rules, 9)
+    assert (found and found.end - 2 * found.edits) == max(scores, default=None)
+
+
+def test_every_short_passage_down_to_the_least_identity_is_found(spark):
+    draws, texts, planted = random.Random(4), [], {}
+    for length in (50, 55, 60, 80, 100):
+        for edits in (length // 10, length * 3 // 20, length // 5):
+            evenly = [length * (number + 1) // (edits + 1) for number in range(edits)]
+            for places in (evenly, *(draws.sample(range(1, length - 1), edits) for _ in range(7))):
+                label = len(texts)
+                copy = own_words(f"p{label}-", length)
+                source = list(copy)
+                for at in sorted(places, reverse=True):
+                    source[at : at + 1] = draws.choice([["other"], [], ["other", copy[at]]][: 1 + label % 4])
+                texts += [source, own_words(f"a{label}-", 20) + copy + own_words(f"b{label}-", 20)]
+                planted[label + 1] = length
+    found = find_passages(documents(spark, enumerate(texts)), chunk_bytes=20_000).collect()
+    assert {row.doc_id for row in found} == set(planted)
+    for row in found:
+        assert row.source_id == row.doc_id - 1 and row.identity >= 0.8
+        assert 20 <= row.start_word <= row.end_word - 50 and row.end_word <= 20 + planted[row.doc_id]
+
+
+def test_a_fuzzy_passage_is_found_though_each_seed_occurs_first_elsewhere(spark):
+    passage = own_words("p", 60)
+    copy, too_far = (
+        [label if at in range(3, 4 * edits, 4) else word for at, word in enumerate(passage)]
+        for label, edits in (("x", 12), ("y", 13))
+    )
+    texts = [passage[:35], passage[25:], passage, too_far, copy]
+    found = find_passages(documents(spark, enumerate(texts))).where("doc_id > 2")
+    assert_rows(found.select("doc_id", "start_word", "end_word", "source_id", "identity"), [(4, 0, 60, 2, 0.8)])
+
+
 def test_a_passage_that_thousands_share_and_a_very_long_copy(spark):
     draws = random.Random(3)
     passage, long_text = prose(draws, 60), prose(draws, 150_000)

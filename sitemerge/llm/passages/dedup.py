@@ -2,7 +2,8 @@
 
 Seeds are joined and chained where a document lies (``seeds``). Each chain then visits its source
 for the words that it spans, and is aligned back at its document. That finds most repeated text
-in linear time. What it leaves is searched exhaustively (``remainder``).
+in linear time. So does the join of all exact repeats (``windows``). What both leave is searched
+exhaustively (``remainder``).
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from sitemerge.llm.passages.remainder import search_remainder
 from sitemerge.llm.passages.seeds import find_chains
 from sitemerge.llm.passages.sharing import find_sharing
 from sitemerge.llm.passages.spans import PARCELS, all_spans, covered, span_parcel
+from sitemerge.llm.passages.windows import find_exact_repeats
 from sitemerge.operators.lookup import lookup
 from sitemerge.runtime.scratch import release
 
@@ -48,6 +50,7 @@ def find_passages(
     line of boilerplate, go back to still earlier documents. White space and the case of A-Z do not
     count.
 
+    Every word of a word-for-word repeat of at least ``min_words`` lies in a passage.
     No piece of text that is left has ``min_words`` words that align with an earlier document as the rules
     allow, from one equal word to another. A shorter piece next to a passage can stay, even if it
     continues that passage in some other source.
@@ -74,6 +77,7 @@ def find_passages(
     aligned = map_group_pairs(quoted, corpus.chunks.select("chunk", "rows"), ["chunk"], spans_of, PARCELS)
     spans = [save(aligned, "spans")]
     sharing = find_sharing(corpus, rules)
+    spans.append(find_exact_repeats(corpus, sharing, rules))
     spans.append(search_remainder(corpus, sharing, all_spans(spans), rules, chunk_bytes))
     passages = save(exchange.receive(corpus, [all_spans(spans)], passages_of, _PASSAGES).distinct(), "passages")
     release(corpus.chunks, chains, sharing.rows, *spans)

@@ -1,0 +1,78 @@
+"""Word-for-word repeats: every window of ``min_words`` words is joined to the first document that has it.
+
+Unlike a seed, a window is a passage by itself, so its first holder is the only partner that it needs.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from sitemerge.llm.common import exchange
+from sitemerge.llm.common.arrays import hash_rows, run_offsets, run_starts
+from sitemerge.llm.common.chunks import Chunk, Corpus, pack
+from sitemerge.llm.common.tasks import LARGE_ROWS, Columns, save
+from sitemerge.llm.common.words import Words
+from sitemerge.llm.passages.alignment import PassageRules
+from sitemerge.llm.passages.sharing import shared_seeds
+from sitemerge.llm.passages.spans import PARCELS, span_parcel
+from sitemerge.runtime.scratch import release
+
+_CLAIMS = exchange.Records(np.dtype([("key", "<u8"), ("doc_id", "<i8")]))
+_HOLDERS = exchange.Records(np.dtype("<i8"))
+
+
+def find_exact_repeats(corpus: Corpus, sharing: exchange.Parcels, rules: PassageRules) -> DataFrame:
+    """Stored parcels of spans, which cover exactly the windows that a document with a smaller id has too."""
+    shards = corpus.shards
+
+    def windows_of(chunk: Chunk, elsewhere: np.ndarray) -> Iterator[Columns]:
+        words = Words.split(chunk.rows["text"])
+        shared = shared_seeds(chunk, words, elsewhere, shards, rules)
+        yield [chunk.number], [pack(_windows(chunk, words, shared, rules))]
+
+    def claims_of(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+        claims, _ = _first_claims(chunk.rows["key"].to_numpy(), chunk.rows["doc_id"].to_numpy())
+        return exchange.shard_of(claims["key"], shards), claims
+
+    def first_holders(inbox: exchange.Inbox) -> np.ndarray:
+        claims, claim = _first_claims(inbox.entries["key"], inbox.entries["doc_id"])
+        return claims["doc_id"][claim]
+
+    def spans_of(chunk: Chunk, holders: np.ndarray) -> Iterator[Columns]:
+        source_ids = holders[np.unique(chunk.rows["key"].to_numpy(), return_inverse=True)[1]]
+        repeated = source_ids < chunk.rows["doc_id"].to_numpy()
+        starts, source_ids = chunk.rows["start"].to_numpy()[repeated], source_ids[repeated]
+        runs = run_offsets(run_starts(source_ids, starts - np.arange(len(starts))))
+        first, ends = runs[:-1], starts[runs[1:] - 1] + rules.min_words
+        yield span_parcel(chunk.number, zip(starts[first], ends, np.zeros_like(ends), source_ids[first]))
+
+    candidates = exchange.receive(corpus, [sharing], windows_of, "chunk long, rows binary")
+    windows = Corpus(save(candidates, "windows", LARGE_ROWS), shards)
+    answers = exchange.answer(exchange.send(windows, _CLAIMS, claims_of), _HOLDERS, first_holders)
+    spans = save(exchange.receive(windows, [answers], spans_of, PARCELS), "spans")
+    release(windows.chunks)
+    return spans
+
+
+def _windows(chunk: Chunk, words: Words, shared: np.ndarray, rules: PassageRules) -> pa.RecordBatch:
+    """The ``start``, ``key`` and ``doc_id`` of each window whose seeds are all shared. No other can be a repeat."""
+    further = rules.min_words - rules.sure_seed_words
+    lasts = shared[further:]
+    starts = lasts[lasts - shared[: len(lasts)] == further] - further
+    rows = np.searchsorted(words.offsets, starts, "right") - 1
+    within = starts + rules.min_words <= words.offsets[rows + 1]
+    starts, rows, hashes = starts[within], rows[within], words.hashes
+    keys = hash_rows(hashes[shift:][starts] for shift in range(rules.min_words))
+    return pa.record_batch({"start": starts, "key": keys, "doc_id": chunk.rows["doc_id"].to_numpy()[rows]})
+
+
+def _first_claims(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, each with its smallest doc_id, and the index of each key among them."""
+    distinct, key = np.unique(keys, return_inverse=True)
+    smallest = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, key, np.ascontiguousarray(doc_ids))
+    return np.rec.fromarrays([distinct, smallest], _CLAIMS.dtype), key

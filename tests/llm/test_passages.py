@@ -85,18 +85,27 @@ def test_every_long_exact_repeat_is_covered_and_no_own_text(spark):
     found = find_passages(documents(spark, enumerate(texts)), chunk_bytes=4000).collect()
     covered = {(row.doc_id, word) for row in found for word in range(row.start_word, row.end_word)}
 
-    # Where a repeat's first or last seed goes back to another document, the words beyond that seed may stay.
-    slack, seen, repeated = rules.seed_window - 1, set(), set()
-    width = rules.min_words + 2 * slack
+    width, seen, repeated = rules.min_words, set(), set()
     for doc_id, text in enumerate(texts):
         windows = [tuple(text[start : start + width]) for start in range(len(text) - width + 1)]
         starts = [start for start, window in enumerate(windows) if window in seen]
-        repeated |= {(doc_id, word) for start in starts for word in range(start + slack, start + width - slack)}
+        repeated |= {(doc_id, word) for start in starts for word in range(start, start + width)}
         seen.update(windows)
     assert len(repeated) > 1000 and repeated <= covered
     assert all(texts[doc_id][word].startswith("w") for doc_id, word in covered)
 
 
+@pytest.mark.parametrize("chunk_bytes", [4000, 1 << 22])
+def test_an_exact_repeat_is_cut_whole_though_its_core_came_earlier(spark, chunk_bytes):
+    texts, expected = [["na"] * 50, ["na"] * 90], [(1, 0, 90, 1.0)]
+    for length, margin in [(51, 1), (53, 2), (57, 4), (70, 2)] * 6:
+        passage = own_words(f"p{len(texts)}-", length)
+        texts += [passage[margin:-margin], passage, ["own"] + passage]
+        expected.append((len(texts) - 1, 1, 1 + length, 1.0))
+    found = find_passages(documents(spark, enumerate(texts)), chunk_bytes=chunk_bytes).where("doc_id % 3 = 1")
+    assert_rows(found.select("doc_id", "start_word", "end_word", "identity"), expected)
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.integers(0, 3), max_size=9), st.lists(st.integers(0, 3), max_size=9))
 def test_the_best_passage_equals_that_of_all_possible_ends(first, second):

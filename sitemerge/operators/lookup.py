@@ -4,8 +4,8 @@ Clinic data is skewed in two ways. One value can be on a third of the rows (a sh
 a placeholder uuid), and optional links are mostly null. A plain shuffle join would hand either
 group to a single task. ``lookup`` adds one join key, the *lane*, which deals with both:
 
-* A row with a null key can match nothing, so its lane is a hash of the whole row. That salts such
-  rows evenly over all partitions.
+* A row with a null key can match nothing, so its lane is a hash of the whole row, less any maps and
+  variants, which Spark cannot hash. That salts such rows evenly over all partitions.
 * For other rows the lane is a hash of the key. No input is ever partitioned by it, so both sides
   reach the join straight from a shuffle of their own. That is the one shape in which adaptive
   execution splits an oversized partition among many tasks; it leaves a join alone if a side
@@ -18,12 +18,14 @@ size is under ``spark.sql.autoBroadcastJoinThreshold``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from sitemerge.runtime.session import split_hot_keys
+from sitemerge.schema import quoted
 
 Keys = Sequence[str] | Mapping[str, str]
 
@@ -46,11 +48,27 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
     lane = f"hash({', '.join(pairs)})"
     if how in ("left", "left_anti"):
         keyless = " OR ".join(f"{ours} IS NULL" for ours in pairs)
-        lane = f"if({keyless}, hash({', '.join(rows.columns)}), {lane})"
+        lane = f"if({keyless}, hash({', '.join(_hashable_parts(rows.schema))}), {lane})"
     equal.append(f"{lane} = hash({', '.join(renamed.values())})")
     return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(equal)), how).drop(*renamed.values())
 
 
+def _hashable_parts(fields: StructType, path: str = "") -> Iterator[str]:
+    for field in fields:
+        if _is_hashable(field.dataType):
+            yield path + quoted(field.name)
+        elif isinstance(field.dataType, StructType):
+            yield from _hashable_parts(field.dataType, f"{path}{quoted(field.name)}.")
+
+
+def _is_hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, (MapType, VariantType))
+
+
 def _keys_of(table: DataFrame, on: Keys) -> DataFrame:
     return table.select(*key_pairs(on).values()).distinct()
 

@@ -141,3 +141,13 @@ def test_admission_reads_only_key_columns_and_filters_at_the_scan(spark, sample_
 )
 def test_no_step_is_confined_to_one_task_or_forces_a_broadcast(spark, sample_extract, capsys, job):
     assert not re.search("SinglePartition|Broadcast|Cartesian|Python", plan_of(job(spark, sample_extract), capsys))
+
+
+@pytest.mark.parametrize("how, count", [("left", ROWS), ("left_anti", ROWS // 3)])
+def test_rows_with_maps_and_variants_join_and_their_null_keys_are_still_spread(spark, how, count):
+    rows = with_hot_key(spark, "NULL").selectExpr(
+        "key", "array(map(1, 2)) AS tags", "parse_json('1') AS json", "struct(source_id, map('a', site)) AS `the.row`"
+    )
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        joined = lookup(rows, spark.range(ROWS), {"key": "id"}, how).drop("json")
+        assert joined.count() == count and largest_share(joined) < 0.05

@@ -21,6 +21,9 @@ JOBS = {
         queries.url_verdicts,
         queries.archived_pages,
         queries.formatted_conversations,
+        queries.exact_copies,
+        queries.dataset_manifest,
+        queries.spelling_variants,
     )
 }
 

@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 from sitemerge.llm.archives import read_index, read_records, resolve_revisits, write_packages
 from sitemerge.llm.chats import format_conversations, thread_messages
 from sitemerge.llm.common.tasks import save
+from sitemerge.llm.copies import find_copies
 from sitemerge.llm.jaccard import jaccard_join
 from sitemerge.llm.language_model import train_and_score
+from sitemerge.llm.manifests import build_manifest, verify_documents
 from sitemerge.llm.mixing import ANY, Mixture, mix_documents
 from sitemerge.llm.neighbours import nearest_neighbours
 from sitemerge.llm.packing import pack_documents
 from sitemerge.llm.passages import cut_passages, find_passages
 from sitemerge.llm.quality import judge_documents, learn_quality_rules
 from sitemerge.llm.quality.statistics import COUNTS
+from sitemerge.llm.spelling import count_words, group_variants, letter_runs
 from sitemerge.llm.urls import ALLOW, BLOCK, GlobRule, SiteRule, judge_urls
 from sitemerge.runtime.scratch import new_scratch_folder
 
@@ -143,3 +146,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     rules = learn_quality_rules(documents, read_table(spark, data_dir, "labels"))
     return judge_documents(documents, rules).select("document.doc_id", *COUNTS, "base_failed", "kept", "rule")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the newest one with the very same text: that with the largest id stays."""
+    return find_copies(read_table(spark, data_dir, "documents"), keep="largest")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each document's proof that it is in the Merkle tree of all. The tree is kept only in ``output_dir``."""
+    documents = read_table(spark, data_dir, "documents")
+    manifest = build_manifest(documents)
+    if output_dir:
+        manifest.write(output_dir)
+    return verify_documents(documents, manifest)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repeated word of seven letters or more, with the far more common word that it is one slip away from."""
+    return group_variants(count_words(letter_runs(read_table(spark, data_dir, "documents"))))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,36 @@ from pyspark.sql import functions as F
 from sitemerge.operators.frames import union_all
 from sitemerge.operators.id_sets import tally
 from sitemerge.operators.lookup import lookup
+from sitemerge.runtime.watching import Watch
+
+# A frequent-items sketch counts exactly for as long as it has room for every site.
+MAX_WATCHED_SITES = 10_000
+
+
+class SiteCounts:
+    """How many rows of each site meet each of some conditions, counted while those rows are written."""
+
+    def __init__(self, *conditions: str) -> None:
+        self._conditions, self._watch = conditions, None
+
+    def over(self, rows: DataFrame) -> DataFrame:
+        """The rows, to be written next. See ``Watch`` for what may lie in between."""
+        by_site = "approx_top_k(if({0}, site, NULL), {1}, {1})"
+        figures = (f"struct(count_if({met}), {by_site.format(met, MAX_WATCHED_SITES)})" for met in self._conditions)
+        self._watch = Watch(*figures)
+        return self._watch.over(rows)
+
+    def instead_of(self, rows: DataFrame, condition: str) -> DataFrame:
+        """A frame that ``count_by_site`` takes for the ``rows`` that met a condition; those, if none were counted."""
+        figures = self._watch and self._watch.figures()
+        if not figures:
+            return rows
+        total, items = figures[self._conditions.index(condition)]
+        counts = {site: count for site, count in items if site is not None}
+        if sum(counts.values()) != total:
+            return rows
+        weights = F.explode(F.from_json(F.lit(json.dumps(counts)), "map<string, bigint>")).alias("site", "weight")
+        return rows.sparkSession.range(1, numPartitions=1).select(weights)
 
 
 def count_by_site(counted: Mapping[str, DataFrame]) -> DataFrame:

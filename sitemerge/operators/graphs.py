@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sitemerge.operators.frames import union_all
 from sitemerge.operators.lookup import lookup
 from sitemerge.runtime.scratch import materialize, release
+from sitemerge.runtime.watching import Watch
 
 # A top that this many rows have reached is crowded, and so many of the most crowded are salted in the next pass.
 CROWD = 1000
@@ -28,13 +29,13 @@ def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     null for a node that is in a loop or leads into one.
     """
     start = links.selectExpr(*scope, "node", "parent AS top", "node AS last", "1L AS steps", "false AS arrived")
-    under_way = start = materialize(start, "links")
-    arrived, (_, _, crowded) = [], _take_stock(start, scope)
+    start, _, _, crowded = _write_pass(start, scope)
+    arrived, under_way = [], start
     while True:
-        advanced = materialize(_jump(under_way, union_all([*arrived, under_way]), scope, crowded), "links")
+        jumped = _jump(under_way, union_all([*arrived, under_way]), scope, crowded)
+        advanced, arrivals, left, crowded = _write_pass(jumped, scope)
         arrived.append(advanced.where("arrived"))
         under_way = advanced.where("NOT arrived")
-        arrivals, left, crowded = _take_stock(advanced, scope)
         # Of the nodes that can arrive at all, the one nearest its top does so in every pass. A pass
         # without arrivals therefore leaves only loops.
         if not left or not arrivals:
@@ -42,12 +43,14 @@ def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
             return union_all([*arrived, under_way.select(*scope, "node")]).drop("arrived")
 
 
-def _take_stock(rows: DataFrame, scope: Sequence[str]) -> tuple[int, int, list[int]]:
-    """The number of rows that have arrived and that have not, and the hashes of the crowded tops of the latter."""
+def _write_pass(rows: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, int, int, list[int]]:
+    """The stored rows, how many have arrived and how many have not, and the hashes of the latter's crowded tops."""
     top = f"if(arrived, NULL, xxhash64({', '.join(['top', *scope])}))"
-    sketch = f"approx_top_k({top}, {SALTED_TOPS}, {20 * SALTED_TOPS})"
-    arrivals, left, tops = rows.selectExpr("count_if(arrived)", "count_if(NOT arrived)", sketch).first()
-    return arrivals, left, [top for top, count in tops if top is not None and count >= CROWD]
+    sketch = f"approx_top_k({top}, {SALTED_TOPS}, {3 * SALTED_TOPS})"
+    watch = Watch("count_if(arrived)", "count_if(NOT arrived)", sketch)
+    stored = materialize(watch.over(rows), "links")
+    arrivals, left, tops = watch.figures() or stored.selectExpr(*watch.aggregates).first()
+    return stored, arrivals, left, [top for top, count in tops if top is not None and count >= CROWD]
 
 
 def _jump(rows: DataFrame, progress: DataFrame, scope: Sequence[str], crowded: Sequence[int]) -> DataFrame:

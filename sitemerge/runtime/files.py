@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -18,6 +18,17 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and folder that Spark would take for it, so that it means one place to everyone."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -35,6 +46,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_tail(spark: SparkSession, path: str, count: int) -> bytes:
+    """The last ``count`` bytes of a file, or all of a shorter one."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        stream.seek(max(file_system.getFileStatus(location).getLen() - count, 0))
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     create_file(spark, path, text.encode())
 

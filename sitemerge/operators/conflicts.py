@@ -1,7 +1,8 @@
 """What happens when a site row's key is already taken.
 
 Site rows are identified by ``site`` and ``source_id``, and that is also the order in which they
-count as earlier or later. Central rows have an ``id``. Keys compare exactly; a null matches nothing.
+count as earlier or later. Central rows have an ``id``. Texts compare under a collation, by default
+exactly, and keep their spelling. A null matches nothing.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitemerge.functions.collation import Collation, as_spelt
 from sitemerge.functions.uuids import derived_uuid
 from sitemerge.operators.frames import any_null, first_per_key, union_all
 from sitemerge.operators.lookup import flag_found, lookup
@@ -22,7 +24,9 @@ KEPT = "kept"
 UUID_CLASH = "uuid_clash"
 
 
-def first_claims(candidates: DataFrame, central: DataFrame, key: Sequence[str]) -> DataFrame:
+def first_claims(
+    candidates: DataFrame, central: DataFrame | None, key: Sequence[str], collation: Collation = Collation.EXACT
+) -> DataFrame:
     """The candidates whose key neither central nor an earlier candidate has, each once.
 
     Central's keys join the contest as rows without a site, which sort first. One aggregation then
@@ -30,24 +34,32 @@ def first_claims(candidates: DataFrame, central: DataFrame, key: Sequence[str])
     """
     keyless = any_null(key)
     # A row without a key competes only with its own repeats.
-    contenders = candidates.withColumn("_alone", F.when(keyless, F.struct(*SOURCE_KEY)))
-    contest = union_all([contenders, central.select(*key).where(~keyless)])
-    return first_per_key(contest, [*key, "_alone"], SOURCE_KEY).where("site IS NOT NULL").drop("_alone")
+    contest = collation.keyed(candidates, key).withColumn("_alone", F.when(keyless, F.struct(*SOURCE_KEY)))
+    if central is not None:
+        contest = union_all([contest, collation.keyed(central, key).select(*key).where(~keyless)])
+    return as_spelt(first_per_key(contest, [*key, "_alone"], SOURCE_KEY).where("site IS NOT NULL").drop("_alone"))
 
 
-def uuid_holders(central: DataFrame, added: DataFrame, claimed: bool = False) -> DataFrame:
-    """Each uuid and its ``holder_id``: the lowest id that has it, in central or among the added rows.
+def uuid_holders(
+    central: DataFrame, added: DataFrame, claimed: bool = False, collation: Collation = Collation.EXACT
+) -> DataFrame:
+    """Each uuid's key and its ``holder_id``: the lowest id that has it, in central or among the added rows.
 
     Added rows that have ``claimed`` their uuids in ``first_claims`` hold them alone, and need no shuffle.
     """
-    old = central.select("uuid", "id").where("uuid IS NOT NULL")
-    new = added.select("uuid", "target_id").where("uuid IS NOT NULL")
+    key = f"{collation.key('uuid')} AS uuid"
+    old = central.where("uuid IS NOT NULL").selectExpr(key, "id")
+    new = added.where("uuid IS NOT NULL").selectExpr(key, "target_id")
     lowest = F.min("id").alias("holder_id")
     return old.groupBy("uuid").agg(lowest).union(new) if claimed else old.union(new).groupBy("uuid").agg(lowest)
 
 
 def replace_clashing_uuids(
-    added: DataFrame, central: DataFrame, entity: str, other_reason: Column | None = None
+    added: DataFrame,
+    central: DataFrame,
+    entity: str,
+    other_reason: Column | None = None,
+    collation: Collation = Collation.EXACT,
 ) -> DataFrame:
     """Give a new uuid to each added row whose own is held by central or came with an earlier row.
 
@@ -59,13 +71,20 @@ def replace_clashing_uuids(
     action = F.coalesce(*reasons, F.lit(KEPT))
     replacement = derived_uuid(F.lit(entity), "target_id", *SOURCE_KEY, "uuid")
     uuid = F.when(action == KEPT, F.col("uuid")).otherwise(replacement)
-    judged = lookup(added, uuid_holders(central, added), ["uuid"])
+    judged = lookup(added, uuid_holders(central, added, collation=collation), {collation.key("uuid"): "uuid"})
     return judged.withColumns({"uuid": uuid, "uuid_action": action}).drop("holder_id")
 
 
-def flag_same_content(rows: DataFrame, central: DataFrame, owner: str, content: Sequence[str], flag: str) -> DataFrame:
-    """Flag the rows whose ``owner`` has a central row with equal ``content``, null equalling null."""
-    packed = F.struct(*content)
+def flag_same_content(
+    rows: DataFrame,
+    central: DataFrame,
+    owner: str,
+    content: Sequence[str],
+    flag: str,
+    collation: Collation = Collation.EXACT,
+) -> DataFrame:
+    """Flag the rows whose ``owner`` has a central row with equal texts in ``content``, null equalling null."""
+    packed = F.expr(f"struct({', '.join(map(collation.key, content))})")
     flagged = flag_found(
         rows.withColumn("_content", packed), central.withColumn("_content", packed), [owner, "_content"], flag
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitemerge.functions.collation import Collation
 from sitemerge.operators.id_sets import flag_existing
 from sitemerge.operators.lookup import lookup
 
@@ -28,12 +29,15 @@ def translate(rows: DataFrame, column: str, id_map: DataFrame, into: str | None
     return found.withColumn(into or column, F.col("_target")).drop("_target")
 
 
-def map_by_uuid(site_rows: DataFrame, holders: DataFrame) -> DataFrame:
+def map_by_uuid(
+    site_rows: DataFrame, holders: DataFrame, collation: Collation = Collation.EXACT, how: str = "inner"
+) -> DataFrame:
     """Map each site row to the holder of its uuid, whichever row brought that uuid to central.
 
-    Any columns of ``site_rows`` besides ``site``, ``source_id`` and ``uuid`` are kept.
+    Any columns of ``site_rows`` besides ``site``, ``source_id`` and ``uuid`` are kept. With
+    ``how='left'`` so are the rows without a holder.
     """
-    held = lookup(site_rows, holders, ["uuid"], "inner")
+    held = lookup(site_rows, holders, {collation.key("uuid"): "uuid"}, how)
     others = [column for column in site_rows.columns if column not in ("site", "source_id", "uuid")]
     return held.selectExpr("site", "source_id", "holder_id AS target_id", "uuid AS source_uuid", *others)
 
@@ -58,10 +62,10 @@ def first_copy_map(persons: DataFrame) -> DataFrame:
     return copies_by_origin(persons).selectExpr("site", "source_id", "first_id AS target_id")
 
 
-def last_copy_map(site_persons: DataFrame, persons: DataFrame) -> DataFrame:
+def last_copy_map(site_persons: DataFrame, persons: DataFrame, how: str = "inner") -> DataFrame:
     """Map each site person, given once, to its newest central copy. Its other columns are kept."""
     newest = copies_by_origin(persons).selectExpr("site", "source_id", "last_id AS target_id")
-    return site_persons.withColumnRenamed("id", "source_id").join(newest, ["source_id", "site"])
+    return site_persons.withColumnRenamed("id", "source_id").join(newest, ["source_id", "site"], how)
 
 
 def mark_status(id_map: DataFrame, targets: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitemerge.functions.collation import Collation
 from sitemerge.operators.frames import union_all
 from sitemerge.sources.published import rewrite_table, stage_table
 from sitemerge.sources.store import Dataset, Staging
@@ -22,9 +23,10 @@ COUNTED_ENTITIES = ("encounter", "visit", "obs")
 UNPLACED = "location_id IS NULL"
 
 
-def find_location(facilities: DataFrame, name: str) -> int | None:
-    """The lowest id of the facilities with exactly this name, or None."""
-    found = facilities.where(F.col("name") == name).orderBy("location_id").first()
+def find_location(facilities: DataFrame, name: str, collation: Collation = Collation.EXACT) -> int | None:
+    """The lowest id of the facilities with this name, or None."""
+    named = facilities.withColumn("wanted", F.lit(name)).where(f"{collation.key('name')} = {collation.key('wanted')}")
+    found = named.orderBy("location_id").first()
     if found is None:
         log.warning("no facility is named %r; rows without a location stay without one", name)
         return None

@@ -21,6 +21,13 @@ def _bit(column: str) -> str:
     return f"shiftleft(1L, int({column} & 63))"
 
 
+# An aggregate that is false only if no ``id`` of the group comes twice.
+MAY_REPEAT = f"count(*) > bit_count(bit_or({_bit('id')}))"
+
+# Hashes are cut into 2^26 ranges, whose bitmap has about a million words at most.
+_HASH_RANGE_BITS = 26
+
+
 def tally(rows: DataFrame) -> DataFrame:
     """Partial counts of distinct ``id`` values, by all other columns. Sum them to get totals.
 
@@ -56,3 +63,13 @@ def flag_existing(rows: DataFrame, link: str, parents: DataFrame, flag: str, wit
 def with_parent(rows: DataFrame, link: str, parents: DataFrame, within: Keys = ("site",)) -> DataFrame:
     """The rows whose ``link`` is neither null nor dangling."""
     return flag_existing(rows, link, parents, "_exists", within).where("_exists").drop("_exists")
+
+
+def in_hash_ranges_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """All rows whose ``column`` has a value that is ``wanted``, null included, and those few others that hash nearby.
+
+    The rows are filtered where they lie. What is broadcast is a bitmap of fixed size, however much is wanted.
+    """
+    hash_range = f"shiftrightunsigned(xxhash64({column}), {64 - _HASH_RANGE_BITS})"
+    bitmap = F.broadcast(id_set(wanted.selectExpr(f"{hash_range} AS id")))
+    return flag_in_set(rows, hash_range, bitmap, "_wanted", ()).where("_wanted").drop("_wanted")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -17,10 +17,17 @@ _PLACE_IN_RANGE = f"(_position & {2**_COUNTER_BITS - 1}) + 1"
 _TAKEN = -1
 
 
-def allocate_ids(rows: DataFrame, order: Sequence[str], taken: DataFrame, into: str = "target_id") -> DataFrame:
+def allocate_ids(
+    rows: DataFrame,
+    order: Sequence[str],
+    taken: DataFrame,
+    into: str = "target_id",
+    reserve: Callable[[int, int], int] | None = None,
+) -> DataFrame:
     """Number ``rows`` in ``order``, starting right after the largest id in ``taken`` (0 if none).
 
-    ``order`` must identify a row; ``taken`` is a frame with one column of ids.
+    ``order`` must identify a row; ``taken`` is a frame with one column of ids. Where others give out ids
+    too, ``reserve`` is told the number of rows and that largest id, and returns the id to start after.
 
     Spark sorts the rows into ranges of about equal size, however lopsided the sites or sparse the
     ids, and each range numbers its own rows. A retried task gets the same range and so gives the
@@ -32,6 +39,8 @@ def allocate_ids(rows: DataFrame, order: Sequence[str], taken: DataFrame, into:
     numbers = numbers.union(taken.selectExpr(str(_TAKEN), taken.columns[0]))
     largest = dict(numbers.groupBy("part").max("number").collect())
     start = largest.pop(_TAKEN, None) or 0
+    if reserve and largest:
+        start = reserve(sum(largest.values()), start)
     offsets = accumulate((largest.get(part, 0) for part in range(max(largest, default=0))), initial=start)
     offset = f"array({', '.join(f'{value}L' for value in offsets)})[{_RANGE}]"
     return placed.selectExpr(*rows.columns, f"{offset} + {_PLACE_IN_RANGE} AS {into}")

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from sitemerge.operators.frames import union_all
+from sitemerge.operators.frames import drop_repeats, union_all
 from sitemerge.schema import TABLE_OF, Table
 
 
@@ -29,6 +29,10 @@ class Database(ABC):
         """The layout of ``stored``: the standard one and any extra columns."""
         return TABLE_OF[entity]
 
+    def folded_persons(self) -> DataFrame | None:
+        """The redirects from every person that was ever folded to its survivor, if there are any."""
+        return None
+
     def delivered(self, entity: str, *columns: str, where: str | None = None) -> DataFrame:
         """Rows as they were sent. Saves a shuffle wherever a repeat cannot change the result.
 
@@ -54,3 +58,16 @@ class Database(ABC):
     def delivered_together(self, entities: Iterable[str], *columns: str) -> DataFrame:
         """The delivered rows of several entities in one frame, with an ``entity`` column."""
         return union_all(self.delivered(entity, f"'{entity}' AS entity", *columns) for entity in entities)
+
+
+class Combined(Database):
+    """Several databases with different sites, read as one."""
+
+    def __init__(self, *parts: Database) -> None:
+        self._parts = parts
+
+    def stored(self, entity: str) -> DataFrame:
+        return union_all(part.stored(entity) for part in self._parts)
+
+    def without_repeats(self, rows: DataFrame) -> DataFrame:
+        return drop_repeats(rows, [column for column in ("id", "site", "entity") if column in rows.columns])

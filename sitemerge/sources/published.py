@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitemerge.operators.crowds import Crowds, cluster
 from sitemerge.operators.frames import union_all
 from sitemerge.operators.layout import align
 from sitemerge.schema import SOURCE_COLUMNS, TABLE_OF, Table
@@ -15,7 +17,10 @@ from sitemerge.sources.store import Dataset, RowsToRows, Staging, Store, Version
 
 ID_MAP_COLUMNS = ("site", "source_id", "target_id", "source_uuid", "merge_status", "merged_at")
 
+FOLDED_PERSONS = "tracking/folded_persons"
+
 _ID_MAPS = "id_maps/entity="
+_CLUSTERED_BY = "clustered_by"
 
 
 def table_name(entity: str) -> str:
@@ -30,13 +35,20 @@ def report_name(report: str) -> str:
     return f"reports/{report}"
 
 
-def stage_table(staging: Staging, entity: str, rows: DataFrame, apart: str | None = None) -> Dataset:
+def stage_table(
+    staging: Staging, entity: str, rows: DataFrame, apart: str | None = None, clustering: Crowds | None = None
+) -> Dataset:
     """Write the central table of one entity. It can be published only if its ids are unique.
 
     Rows that meet the condition ``apart`` get files of their own, so that changing them rewrites no others.
+    For the same reason, with ``clustering`` each file holds a range of that column, now and after updates.
     """
-    name, key = table_name(entity), [TABLE_OF[entity].id_column]
-    return staging.write_apart(name, rows, apart, key) if apart else staging.write(name, rows, key)
+    name, key, order, notes = table_name(entity), TABLE_OF[entity].id_column, (), {}
+    if clustering:
+        rows = cluster(rows, clustering, key)
+        order, notes = (clustering.column, key), {_CLUSTERED_BY: clustering.column}
+    written = staging.write_apart(name, rows, apart, [key], order) if apart else staging.write(name, rows, [key])
+    return replace(written, notes=notes)
 
 
 def rewrite_table(staging: Staging, table: Dataset, touched: RowsToRows, changed: RowsToRows) -> Dataset:
@@ -57,12 +69,13 @@ def update_table(staging: Staging, table: Dataset, updates: DataFrame) -> Datase
     new = updates.select(F.col("id").alias("_id"), F.struct(*columns).alias("_new"))
     same_row = F.col(key) == F.col("_id")
     values = {column: F.expr(f"if(_new IS NULL, {column}, _new.{column})") for column in columns}
-    return rewrite_table(
-        staging,
-        table,
-        lambda rows: rows.join(new, same_row, "left_semi"),
-        lambda rows: rows.join(new, same_row, "left").withColumns(values).drop(*new.columns),
-    )
+    clustered_by = table.notes.get(_CLUSTERED_BY)
+
+    def changed(rows: DataFrame) -> DataFrame:
+        updated = rows.join(new, same_row, "left").withColumns(values).drop(*new.columns)
+        return cluster(updated, Crowds.of(rows, clustered_by), key) if clustered_by else updated
+
+    return rewrite_table(staging, table, lambda rows: rows.join(new, same_row, "left_semi"), changed)
 
 
 def read_table(store: Store, table: Dataset) -> DataFrame:
@@ -96,6 +109,9 @@ class PublishedCentral(Database):
     def table_of(self, entity: str) -> Table:
         return _with_stored_columns(TABLE_OF[entity], self.stored(entity))
 
+    def folded_persons(self) -> DataFrame | None:
+        return self.version.read(FOLDED_PERSONS) if FOLDED_PERSONS in self.version.datasets else None
+
     def without_repeats(self, rows: DataFrame) -> DataFrame:
         """Published tables were checked for unique ids, so they need no shuffle."""
         return self._given.without_repeats(rows) if self._given else rows

@@ -42,7 +42,7 @@ class Dataset:
     """Written rows: their folders within the store, their schema and the columns that identify a row.
 
     ``superseded`` lists the files of those folders whose rows were written anew in a later one, and
-    ``appended`` is the number of folders that the last ``after`` added.
+    ``appended`` is the number of folders that the last ``after`` added. ``notes`` are the writer's own.
     """
 
     name: str
@@ -51,6 +51,7 @@ class Dataset:
     key: Sequence[str] = ()
     superseded: Sequence[str] = ()
     appended: int = 1
+    notes: Mapping[str, Any] = field(default_factory=dict)
 
     def after(self, earlier: Dataset | None) -> Dataset:
         """These rows appended to those of an earlier dataset, which is not rewritten."""
@@ -178,9 +179,11 @@ class Staging:
         rows.write.parquet(f"{self.store.root}/{folder}", partitionBy=list(partition_by) or None)
         return Dataset(name, [folder], rows.schema.toDDL(), list(key))
 
-    def write_apart(self, name: str, rows: DataFrame, apart: str, key: Sequence[str] = ()) -> Dataset:
+    def write_apart(
+        self, name: str, rows: DataFrame, apart: str, key: Sequence[str] = (), order: Sequence[str] = ()
+    ) -> Dataset:
         """Like ``write``, but the rows that meet the condition ``apart`` get a folder of their own."""
-        marked = rows.selectExpr("*", f"{apart} AS `set-apart`")
+        marked = rows.selectExpr("*", f"{apart} AS `set-apart`").sortWithinPartitions("set-apart", *order)
         written = self.write(name, marked, key, partition_by=["set-apart"])
         (folder,) = written.folders
         names = sorted(files.list_names(self.store.spark, f"{self.store.root}/{folder}"))

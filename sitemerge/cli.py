@@ -8,17 +8,21 @@ import json
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitemerge.functions.collation import Collation
 from sitemerge.operators.keys import DuplicateKeyError
 from sitemerge.operators.layout import LayoutMismatch
 from sitemerge.plans.census import growth
 from sitemerge.plans.changes import publish_changes_between
+from sitemerge.plans.contents import validate_contents
 from sitemerge.plans.live import CentralMovedOn, run_live_merge
 from sitemerge.plans.locations import DEFAULT_FALLBACK_NAME
 from sitemerge.plans.monthly import SECTIONS_AT_ONCE, ConflictingMerge, run_merge
+from sitemerge.plans.unification import unify_merged
 from sitemerge.plans.validation import run_validation
 from sitemerge.queries import audits, entities, models, repairs, reports, runs, sections, streams
 from sitemerge.runtime.session import build_session
@@ -65,16 +69,25 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.output,
         sites=options.sites,
         skip_sites=options.skip_sites,
+        created_before=options.created_before,
         fallback_location=options.fallback_location,
         extra_columns=options.extra_columns,
+        collation=Collation[options.collation.upper()],
+        unique_keys=options.unique_keys,
         strict=options.strict,
         reimport_persons=options.reimport_persons,
         run_id=options.run_id,
         sections_at_once=options.sections_at_once,
     )
+    if options.unify:
+        unify_merged(outcome)
     return growth(outcome.sites, outcome.before, outcome.after).orderBy("entity")
 
 
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text())
+
+
 def _connections(spark: SparkSession, path: str) -> tuple[dict[str, JdbcDatabase], JdbcDatabase]:
     """The site databases by name, and central, from a JSON file."""
 
@@ -82,7 +95,7 @@ def _connections(spark: SparkSession, path: str) -> tuple[dict[str, JdbcDatabase
         expanded = {name: os.path.expandvars(value) for name, value in (properties or {}).items()}
         return JdbcDatabase(spark, url, expanded, **others)
 
-    connections = json.loads(Path(path).read_text())
+    connections = _json_file(path)
     return {name: connect(**site) for name, site in connections["sites"].items()}, connect(**connections["central"])
 
 
@@ -90,7 +103,14 @@ def _merge_live(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge running site databases into the running central database."""
     sites, central = _connections(spark, options.connections)
     outcome = run_live_merge(
-        sites, central, options.work, options.run_id, options.fallback_location, options.extra_columns
+        sites,
+        central,
+        options.work,
+        options.run_id,
+        options.fallback_location,
+        options.extra_columns,
+        collation=Collation[options.collation.upper()],
+        reserve_ids=options.reserve_ids,
     )
     return growth(outcome.sites, outcome.before, outcome.after).orderBy("entity")
 
@@ -111,6 +131,15 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return summary.orderBy("table_name", "site")
 
 
+def _validate_contents(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Publish the clinical records that differ between the sites and a version of central, and count them."""
+    sites = Extract(spark, options.input, options.extra_columns).sites()
+    store = Store(spark, options.central)
+    central = PublishedCentral(store.version(options.version) if options.version else store.latest())
+    differences = validate_contents(sites, central, Store(spark, options.output))
+    return differences.groupBy("entity", "status").count().orderBy("entity", "status")
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the text dumps of one table, setting bad records aside."""
     table = Layout(options.extra_columns or {}).widen(DUMPED_TABLES[options.table])
@@ -155,6 +184,11 @@ def _parser() -> argparse.ArgumentParser:
     extract, output, connections = "the extract folder", "the folder of published versions", "a JSON file of databases"
     merge = command("merge", _merge, input=extract, output=output)
     merge.add_argument("--skip-sites", nargs="+", default=(), help="sites to leave out")
+    merge.add_argument("--created-before", type=datetime.fromisoformat, help="leave later site rows to the next merge")
+    merge.add_argument(
+        "--unique-keys", type=_json_file, metavar="FILE", help='JSON such as {"users": {"login": ["username"]}}'
+    )
+    merge.add_argument("--unify", action="store_true", help="then fold the persons of each individual into one")
     merge.add_argument("--strict", action="store_true", help="refuse duplicate keys among accounts and order groups")
     merge.add_argument("--reimport-persons", action="store_true", help="add persons again that were merged before")
     merge.add_argument("--run-id", help="a name such as the month; makes retries of a finished merge do nothing")
@@ -162,7 +196,14 @@ def _parser() -> argparse.ArgumentParser:
 
     live = command("merge-live", _merge_live, connections=connections, work="a shared folder")
     live.add_argument("--run-id", required=True, help="a name such as the month; the same name resumes")
+    live.add_argument("--reserve-ids", action="store_true", help="share central's id counters with its users")
     for merging in (merge, live):
+        merging.add_argument(
+            "--collation",
+            choices=[collation.name.lower() for collation in Collation],
+            default="exact",
+            help="loose ignores case and trailing spaces",
+        )
         merging.add_argument("--fallback-location", default=DEFAULT_FALLBACK_NAME, help="for rows without a location")
 
     validate = command("validate", _validate, input=extract, output=output)
@@ -170,24 +211,27 @@ def _parser() -> argparse.ArgumentParser:
     for choosing in (merge, validate):
         choosing.add_argument("--sites", nargs="+", help="by default all sites")
 
+    merged = "the output folder of a merge"
+    contents = command("validate-contents", _validate_contents, input=extract, central=merged, output=output)
     validate_live = command("validate-live", _validate_live, connections=connections, output=output)
 
     load = command("load", _load, dumps="the folder with one site=<name> folder per site", output=output)
     load.add_argument("--table", required=True, choices=DUMPED_TABLES)
-    for reading in (merge, live, validate, validate_live, load):
+    for reading in (merge, live, validate, contents, validate_live, load):
         reading.add_argument(
             "--extra-columns",
-            type=lambda path: json.loads(Path(path).read_text()),
+            type=_json_file,
             metavar="FILE",
             help='JSON such as {"users": {"password": "string"}}',
         )
 
-    changes = command("changes", _changes, central="the output folder of a merge", output=output)
+    changes = command("changes", _changes, central=merged, output=output)
     changes.add_argument("--since", type=int, required=True, help="the older version")
     changes.add_argument("--until", type=int, help="by default the newest")
 
     show = command("show", _show, output=output, dataset="such as tables/visit or reports/visits")
-    show.add_argument("--version", type=int, help="by default the newest")
+    for versioned in (show, contents):
+        versioned.add_argument("--version", type=int, help="by default the newest")
 
     run = command("run", _run)
     run.add_argument("job", choices=JOBS, metavar="job", help="see the jobs command")

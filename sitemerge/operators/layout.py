@@ -15,6 +15,7 @@ _READABLE_AS = {
     "bigint": ("tinyint", "smallint", "int"),
     "double": ("float",),
     "timestamp_ntz": ("timestamp",),
+    "timestamp": ("timestamp_ntz",),
 }
 
 
@@ -28,20 +29,20 @@ def absent_columns(rows: DataFrame, table: Table) -> list[str]:
     return [column for column in table.columns if column not in present]
 
 
-def require_columns(rows: DataFrame, table: Table, optional: Collection[str] = ORIGIN_COLUMNS) -> None:
+def require_columns(names: Collection[str], table: Table, optional: Collection[str] = ORIGIN_COLUMNS) -> None:
     """Refuse a table that lacks a declared column, which would read as null, or has another, which would be lost."""
-    absent = [column for column in absent_columns(rows, table) if column not in optional]
-    undeclared = [column for column in rows.columns if column.lower() not in table.columns]
+    absent = [column for column in table.columns if column not in {*map(str.lower, names), *optional}]
+    undeclared = [column for column in names if column.lower() not in table.columns]
     faults = [f"lacks the column {name}" for name in absent]
     faults += [f"has the undeclared column {name}" for name in undeclared]
     if faults:
         raise LayoutMismatch(f"{table.name} {' and '.join(faults)}")
 
 
-def require_types(rows: DataFrame, table: Table) -> None:
+def require_types(stored: StructType, table: Table) -> None:
     """Refuse a Parquet table with a column that cannot be read as its declared type."""
     declared = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(table.ddl)}
-    for name, kind in rows.dtypes:
+    for name, kind in ((field.name, field.dataType.simpleString()) for field in stored):
         wanted = declared.get(name.lower(), kind)
         if kind not in (wanted, "void", *_READABLE_AS.get(wanted, ())):
             raise LayoutMismatch(f"{table.name} has the column {name} as {kind}, not as the declared {wanted}")

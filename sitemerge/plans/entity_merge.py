@@ -8,19 +8,24 @@ their free text and payloads, are shuffled a single time, when the decisions are
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitemerge.functions.collation import as_spelt
 from sitemerge.operators.conflicts import SOURCE_KEY, first_claims, uuid_holders
+from sitemerge.operators.counts import SiteCounts
+from sitemerge.operators.crowds import Crowds
 from sitemerge.operators.frames import union_all
 from sitemerge.operators.id_maps import map_by_uuid, translate
 from sitemerge.operators.id_sets import flag_existing
 from sitemerge.operators.lookup import absent_from
 from sitemerge.operators.numbering import allocate_ids
 from sitemerge.operators.self_links import apply_links, decide_links
+from sitemerge.plans.keyed import KeyedAdmission
 from sitemerge.plans.locations import BACKFILLED_ENTITIES, UNPLACED
 from sitemerge.plans.rules import DEFAULT_USER_ID, RULES, Link, Need
 from sitemerge.runtime.scratch import materialize
@@ -32,6 +37,8 @@ from sitemerge.sources.store import Dataset
 if TYPE_CHECKING:
     from sitemerge.plans.merge import Merge
 
+_ANY_ROW, _MAPPED = "true", "target_id IS NOT NULL"
+
 
 class Screening(NamedTuple):
     """Site rows and the checks on them, in order: the reason for failing one, and the column that says a row passes."""
@@ -55,18 +62,31 @@ class EntityMerge:
         self.layout = TABLE_OF[entity]
         # Extra columns travel under these aliases, so that their names cannot clash with working columns.
         extra = (name for name in merge.sites.table_of(entity).columns if name not in self.layout.columns)
-        self._extra = {f"_extra{number}": quoted(name) for number, name in enumerate(extra)}
+        self._extra = {f"_extra{number}": name for number, name in enumerate(extra)}
         self._content = (*self.layout.content, *self._extra)
+        self._counts = SiteCounts(_ANY_ROW, _MAPPED)
+        self.unique_keys = KeyedAdmission(self, merge.unique_keys[entity]) if merge.unique_keys.get(entity) else None
+
+    @property
+    def possible_key_columns(self) -> Mapping[str, str]:
+        """The columns that a unique key may have, each with the name that it travels under."""
+        return {self._extra.get(column, column): column for column in self._content}
 
     # Which site rows are added, and under which ids
 
     @once
     def screened(self) -> Screening:
         """The key columns of the delivered site rows, with the links that they need translated."""
-        self._prepare(*(self._map_for(link) for link in self.rule.links if link.need is Need.MAPPED))
+        rows = self.merge.sites.delivered(self.entity, *self._screened_columns())
+        return self._screen(rows.withColumnRenamed("id", "source_id"))
+
+    def _screened_columns(self) -> list[str]:
         columns = dict.fromkeys([*self._key_columns(), *(link.column for link in self.rule.links)])
-        demands = [f"{condition} AS not_{reason}" for reason, condition in self.rule.demands]
-        rows = self.merge.sites.delivered(self.entity, *columns, *demands).withColumnRenamed("id", "source_id")
+        demands = (f"{condition} AS not_{reason}" for reason, condition in self.rule.demands)
+        return [*columns, *(demand.format(collation=self.merge.collation.value) for demand in demands)]
+
+    def _screen(self, rows: DataFrame) -> Screening:
+        self._prepare(*(self._map_for(link) for link in self.rule.links if link.need is Need.MAPPED))
         checks = [(reason, f"not_{reason}") for reason, _ in self.rule.demands]
         for link in self.rule.links:
             flag = f"has_{link.column}"
@@ -87,30 +107,41 @@ class EntityMerge:
         return self.screened().passing()
 
     def newcomers(self) -> DataFrame:
-        return self.newcomers_among(self.candidates())
+        return self.unique_keys.newcomers() if self.unique_keys else self.newcomers_among(self.candidates())
 
     def newcomers_among(self, candidates: DataFrame) -> DataFrame:
         """The candidates that are not skipped as already known, each once."""
-        known = self.merge.central.delivered(self.entity, *self.rule.known_by)
+        key, collation = self.rule.known_by, self.merge.collation
+        known = self.merge.central.delivered(self.entity, *key)
         if self.rule.first_wins:
-            return first_claims(candidates, known, self.rule.known_by)
-        return absent_from(candidates, known, self.rule.known_by).distinct()
+            return first_claims(candidates, known, key, collation)
+        return as_spelt(absent_from(collation.keyed(candidates, key), collation.keyed(known, key), key)).distinct()
 
     @once
     def admitted(self) -> DataFrame:
         """The newcomers with the ``target_id`` they take in central."""
-        return allocate_ids(self.newcomers(), SOURCE_KEY, self.merge.central.delivered(self.entity).select("id"))
+        taken = self.merge.central.delivered(self.entity).select("id")
+        reserve = self.merge.reserve_ids and partial(self.merge.reserve_ids, self.entity)
+        return allocate_ids(self.newcomers(), SOURCE_KEY, taken, reserve=reserve)
 
     # The id map
 
+    def site_targets(self) -> DataFrame:
+        """Every site row, added or not, with its self links and the row that holds its uuid after the merge, if any."""
+        site_rows = self._site_rows("uuid", *self.rule.self_link_columns)
+        return map_by_uuid(site_rows, self._uuid_holders(), self.merge.collation, "left")
+
     def map_entries(self) -> DataFrame:
-        """Every site row, added or not, whose uuid central holds after the merge, with its self links."""
-        site_rows = self.merge.sites.rows(self.entity, "uuid", *self.rule.self_link_columns, where="uuid IS NOT NULL")
-        return map_by_uuid(site_rows.withColumnRenamed("id", "source_id"), self._uuid_holders())
+        """The site rows that have a target. All are counted on their way to the saved map."""
+        return self._counts.over(self.site_targets()).where(_MAPPED)
+
+    def _site_rows(self, *columns: str) -> DataFrame:
+        return self.merge.sites.rows(self.entity, *columns).withColumnRenamed("id", "source_id")
 
     def _uuid_holders(self) -> DataFrame:
         claimed = self.rule.first_wins and self.rule.known_by == ("uuid",)
-        return uuid_holders(self.merge.central.delivered(self.entity, "uuid"), self.admitted(), claimed)
+        central = self.merge.central.delivered(self.entity, "uuid")
+        return uuid_holders(central, self.admitted(), claimed, self.merge.collation)
 
     def _with_status(self) -> DataFrame:
         return self.map_entries().withColumn("merge_status", F.lit(self.rule.map_status).cast("string"))
@@ -127,6 +158,15 @@ class EntityMerge:
     def id_map(self) -> DataFrame:
         return self.merge.read(self.saved_map())
 
+    def source_counts(self) -> DataFrame:
+        """The site rows for ``count_by_site``: as they were counted while the map was written, if they were."""
+        self.saved_map()
+        return self._counts.instead_of(self.merge.sites.delivered(self.entity), _ANY_ROW)
+
+    def mapped_counts(self) -> DataFrame:
+        """The same for the entries of the map."""
+        return self._counts.instead_of(self.id_map(), _MAPPED)
+
     # The merged rows
 
     @once
@@ -141,13 +181,14 @@ class EntityMerge:
         """
         columns = columns or self._content
         added = self._added(columns)
-        return union_all([self.revise(self._old(*columns), columns), added])
+        return union_all([self.revise(self.old(*columns), columns), added])
 
-    def _old(self, *columns: str) -> DataFrame:
+    def old(self, *columns: str) -> DataFrame:
+        """Some columns of the rows that central had."""
         return self.merge.central.rows(self.entity, *map(self._stored, columns)).drop("site")
 
     def _stored(self, column: str) -> str:
-        return f"{self._extra[column]} AS {column}" if column in self._extra else column
+        return f"{quoted(self._extra[column])} AS {column}" if column in self._extra else column
 
     def _inputs_for(self, columns: Sequence[str]) -> list[Callable[[], object]]:
         inputs = [self._map_for(link) for link in self._late_links(columns)]
@@ -156,14 +197,25 @@ class EntityMerge:
     def _added(self, columns: Sequence[str]) -> DataFrame:
         self._prepare(self.admitted, *self._inputs_for(columns))
         rows = self.revise(self.decide(self.admitted(), columns).withColumnRenamed("target_id", "id"), columns)
-        copied = [column for column in columns if column not in rows.columns]
-        if copied:
-            site_rows = self.merge.sites.rows(self.entity, *map(self._stored, copied))
+        rows = self.with_copied(rows, columns, self.admitted() if table_name(self.entity) in self.merge.base else None)
+        remarks = ["uuid_action"] if "uuid_action" in rows.columns else []
+        return rows.selectExpr("id", *columns, "site AS source_site", "source_id", *remarks)
+
+    def with_copied(self, rows: DataFrame, columns: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+        """Give rows those of ``columns`` that they lack, from their site rows.
+
+        A later merge adds few rows. Naming them in ``among`` picks them out before repeats are dropped, which
+        spares the other rows that shuffle.
+        """
+        if copied := [column for column in columns if column not in rows.columns]:
+            site_rows = self.merge.sites.delivered(self.entity, *map(self._stored, copied))
+            if among is not None:
+                site_rows = site_rows.join(among.selectExpr("source_id AS id", "site"), ["id", "site"], "left_semi")
+            site_rows = self.merge.sites.without_repeats(site_rows)
             rows = site_rows.withColumnRenamed("id", "source_id").join(rows, ["source_id", "site"])
         if self.rule.default_creator and "creator" in columns:
             rows = rows.withColumn("creator", F.coalesce("creator", F.lit(DEFAULT_USER_ID)))
-        remarks = ["uuid_action"] if "uuid_action" in rows.columns else []
-        return rows.selectExpr("id", *columns, "site AS source_site", "source_id", *remarks)
+        return rows
 
     def decide(self, admitted: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Give the admitted rows those of ``columns`` that are not simply copied from the site row."""
@@ -188,27 +240,31 @@ class EntityMerge:
         """Merged rows in the layout of their table, followed by the columns that tell their source."""
         fixed = {self.layout.id_column: "id", "site": f"'{CENTRAL}'", "entity": f"'{self.entity}'"}
         declared = [f"{fixed.get(column, column)} AS {column}" for column in self.layout.columns]
-        declared += [f"{alias} AS {name}" for alias, name in self._extra.items()]
+        declared += [f"{alias} AS {quoted(name)}" for alias, name in self._extra.items()]
         others = [column for column in merged.columns if column not in ("id", *self.layout.columns, *self._extra)]
         return merged.selectExpr(*declared, *others)
 
     @once
     def saved_table(self) -> Dataset:
+        return self.merge.published.get(table_name(self.entity)) or self._write_table()
+
+    def _write_table(self) -> Dataset:
         """Write the merged table or, on top of one that an earlier merge published, the added rows."""
-        name, apart = table_name(self.entity), UNPLACED if self.entity in BACKFILLED_ENTITIES else None
-        if name in self.merge.published:
-            return self.merge.published[name]
-        if name not in self.merge.base:
-            return stage_table(self.merge.staging, self.entity, self.as_table(self.merged()), apart)
-        added = stage_table(self.merge.staging, self.entity, self.as_table(self._added(self._content)), apart)
-        return added.after(self._with_revisions(self.merge.base[name]))
+        earlier = self.merge.base.get(table_name(self.entity))
+        rows = self.as_table(self._added(self._content) if earlier else self.merged())
+        apart = UNPLACED if self.entity in BACKFILLED_ENTITIES else None
+        written = stage_table(self.merge.staging, self.entity, rows, apart, self._clustering(appending=bool(earlier)))
+        return written.after(self._with_revisions(earlier)) if earlier else written
+
+    def _clustering(self, appending: bool) -> Crowds | None:
+        return None
 
     def _with_revisions(self, old: Dataset) -> Dataset:
         """The old rows as ``revise`` leaves them. The changes are found on the revised columns alone."""
         if not self.revised_columns:
             return old
         values = f"struct({', '.join(self.revised_columns)})"
-        revised = self.revise(self._old(*self.revised_columns, f"{values} AS old"), self.revised_columns)
+        revised = self.revise(self.old(*self.revised_columns, f"{values} AS old"), self.revised_columns)
         changes = materialize(revised.where(f"{values} != old").select("id", *self.revised_columns), "changes")
         return old if changes.isEmpty() else update_table(self.merge.staging, old, changes)
 

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from sitemerge.functions.collation import Collation
+from sitemerge.plans.charts import ChartMerge
 from sitemerge.plans.entity_merge import EntityMerge
+from sitemerge.plans.keyed import UniqueKeysByEntity
 from sitemerge.plans.nested import OrderMerge, UserMerge
 from sitemerge.plans.people import AddressMerge, PatientMerge, PersonMerge, UuidReplacingMerge
 from sitemerge.plans.rules import MAPPED_ENTITIES
 from sitemerge.runtime.threads import for_each, together
-from sitemerge.schema import ENTITIES
+from sitemerge.schema import ENTITIES, OWNER_OF
 from sitemerge.sources.database import Database
 from sitemerge.sources.store import Dataset, Staging
 
+# Takes an entity, a number of ids and the largest id known, and returns the id after which that many are free.
+IdReserver = Callable[[str, int, int], int]
+
+
+class _OrderChartMerge(OrderMerge, ChartMerge):
+    """Orders, laid out like the rest of a chart."""
+
 
 class Merge:
     """The merges of all entities, which reach each other's id maps through this object.
@@ -33,6 +43,10 @@ class Merge:
         published: Tables and maps that an earlier attempt at this same merge published. They are
             read instead of built again.
         reimport_persons: Add every live site person, even one that central has a copy of.
+        collation: When uuids and the other texts that a merge compares are equal.
+        unique_keys: By entity, further unique keys of its table, by name and in order, each with its columns.
+        reserve_ids: Where new ids come from if others add rows to central too.
+        lasting: Lay the tables of charts out for later merges and updates, at some cost now.
     """
 
     def __init__(
@@ -45,6 +59,10 @@ class Merge:
         base: Mapping[str, Dataset] | None = None,
         published: Mapping[str, Dataset] | None = None,
         reimport_persons: bool = False,
+        collation: Collation = Collation.EXACT,
+        unique_keys: UniqueKeysByEntity | None = None,
+        reserve_ids: IdReserver | None = None,
+        lasting: bool = False,
     ) -> None:
         self.spark = staging.store.spark
         self.sites = sites
@@ -54,10 +72,15 @@ class Merge:
         self.base = base or {}
         self.published = published or {}
         self.reimport_persons = reimport_persons
+        self.collation = collation
+        self.unique_keys = unique_keys or {}
+        self.reserve_ids = reserve_ids
+        if unknown := sorted(self.unique_keys.keys() - set(ENTITIES)):
+            raise ValueError(f"unique keys are declared for {unknown}, which are no entities")
 
         self.persons = PersonMerge(self, "person")
         self.users = UserMerge(self, "users")
-        self.orders = OrderMerge(self, "clinical_order")
+        self.orders = (_OrderChartMerge if lasting else OrderMerge)(self, "clinical_order")
         special = [
             self.persons,
             self.users,
@@ -66,8 +89,9 @@ class Merge:
             AddressMerge(self, "person_address"),
             PatientMerge(self, "patient"),
         ]
-        self._merges = {entity: EntityMerge(self, entity) for entity in ENTITIES}
-        self._merges.update((merge.entity, merge) for merge in special)
+        self._merges = {merge.entity: merge for merge in special}
+        for entity in ENTITIES - self._merges.keys():
+            self._merges[entity] = (ChartMerge if lasting and entity in OWNER_OF else EntityMerge)(self, entity)
 
     def __getitem__(self, entity: str) -> EntityMerge:
         return self._merges[entity]
@@ -80,10 +104,12 @@ class Merge:
         return dict(zip(columns, for_each(self.spark, lambda entity: self[entity].merged(*columns[entity]), columns)))
 
     def stage(self, entity: str) -> list[Dataset]:
-        """Write everything that is kept of an entity: its table, its id map and, for users, their grants."""
+        """Write all that is kept of an entity: its table and id map, users' grants, and rows that a key stopped."""
         steps = [self[entity].saved_table]
         if entity in MAPPED_ENTITIES:
             steps.append(self[entity].saved_map)
         if entity == self.users.entity:
             steps.append(self.users.saved_grants)
+        if self[entity].unique_keys:
+            steps.append(self[entity].unique_keys.saved_skips)
         return together(self.spark, *steps)

@@ -11,10 +11,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitemerge.functions.collation import Collation
 from sitemerge.operators.frames import union_all
 from sitemerge.operators.layout import require_columns, require_types
+from sitemerge.plans.keyed import UniqueKeysByEntity
 from sitemerge.plans.locations import DEFAULT_FALLBACK_NAME, backfill_stored, find_location
-from sitemerge.plans.merge import Merge
+from sitemerge.plans.merge import IdReserver, Merge
 from sitemerge.plans.sections import LOCATIONS, SECTIONS, Section, prepare_locations, prepare_section
 from sitemerge.plans.strict import require_no_violations
 from sitemerge.runtime.scratch import scratch_scope
@@ -93,10 +95,14 @@ def run_merge(
     *,
     sites: Sequence[str] | None = None,
     skip_sites: Sequence[str] = (),
+    created_before: datetime | None = None,
     fallback_location: str = DEFAULT_FALLBACK_NAME,
     extra_columns: ExtraColumns | None = None,
+    collation: Collation = Collation.EXACT,
+    unique_keys: UniqueKeysByEntity | None = None,
     strict: bool = False,
     reimport_persons: bool = False,
+    reserve_ids: IdReserver | None = None,
     run_id: str | None = None,
     sections_at_once: int = SECTIONS_AT_ONCE,
     stop_after: str | None = None,
@@ -108,17 +114,22 @@ def run_merge(
     are reused and only the others are done again. Sections are computed side by side as far as
     their id maps allow, and published strictly in order.
 
-    Before anything is written, LayoutMismatch is raised if a table does not have just the declared
+    Before anything is written, LayoutMismatch is raised if a file does not have just the declared
     columns, and ConflictingMerge if the input or options are not those that a stopped merge had.
 
     Args:
         sites: The sites to merge; all, if not given.
         skip_sites: Sites to leave out.
+        created_before: Leave the site rows typed in from this time on, in UTC, to a later merge.
         fallback_location: The name of the facility that rows without a location get.
         extra_columns: The columns beyond the standard layout, as ``{entity: {column: type}}``. They are
             copied unchanged. By default those of the extract's ``extra_columns.json``, if any.
+        collation: When uuids, system ids, roles, addresses and the fallback's name are equal.
+        unique_keys: Further unique keys of central, as ``{entity: {name: [column, ...]}}``. A row is skipped
+            just if inserting the rows one by one would skip it, and is listed in ``reports/skipped/<entity>``.
         strict: Refuse to start if accounts or order groups have duplicate keys.
         reimport_persons: Add every live site person, even one that central has a copy of.
+        reserve_ids: Where new ids come from, if not right after central's largest.
         run_id: A name such as the month. Calling again with the name of the merge that finished
             last does nothing, so a scheduler can retry safely.
         sections_at_once: More keep a large cluster busier; with fewer, a stop loses less work.
@@ -131,17 +142,22 @@ def run_merge(
         "input_folder": extract.folder,
         "sites": None if sites is None else sorted(sites),
         "skip_sites": sorted(skip_sites),
+        "created_before": created_before and created_before.isoformat(),
         "fallback_location": fallback_location,
+        "collation": collation.name,
+        "unique_keys": {
+            entity: [[name, *columns] for name, columns in keys.items()] for entity, keys in (unique_keys or {}).items()
+        },
         "reimport_persons": reimport_persons,
         "extra_columns": {entity: dict(columns) for entity, columns in extract.layout.extra_columns.items()},
     }
     version = store.latest()
     record = _begin_or_resume(version, request, input_digest, run_id)
-    site_rows = extract.sites(sites, skip_sites)
+    site_rows = extract.sites(sites, skip_sites, created_before)
     base = store.version(record.base_version)
     central = _published_central(base, extract) if base.number else extract.central()
     if strict:
-        require_no_violations(site_rows, central)
+        require_no_violations(site_rows, central, collation)
 
     merge = Merge(
         site_rows,
@@ -151,6 +167,10 @@ def run_merge(
         base=base.datasets,
         published=_published_so_far(version, record),
         reimport_persons=reimport_persons,
+        collation=collation,
+        unique_keys=unique_keys,
+        reserve_ids=reserve_ids,
+        lasting=True,
     )
 
     def prepare(section: Section) -> Release:
@@ -159,7 +179,7 @@ def run_merge(
             merge.stage(stop_after)
             raise MergeStopped(f"stopped in section {section.name} after writing {stop_after}")
         if section is LOCATIONS:
-            return _backfill(merge, find_location(extract.facilities(), fallback_location))
+            return _backfill(merge, find_location(extract.facilities(), fallback_location, collation))
         return prepare_section(merge, section)
 
     attempt = max(record.sections.values(), default=0) + 1
@@ -207,8 +227,8 @@ def _published_central(base: Version, extract: Extract) -> Database:
     central = PublishedCentral(base, given=extract.central())
     for entity in ENTITIES:
         declared = replace(extract.layout.of(entity), name=f"the published {entity}")
-        require_columns(central.stored(entity), declared)
-        require_types(central.stored(entity), declared)
+        require_columns(central.stored(entity).columns, declared)
+        require_types(central.stored(entity).schema, declared)
     return central
 
 

@@ -24,8 +24,14 @@ class UserMerge(EntityMerge):
 
     revised_columns = ("roles",)
 
+    @property
+    def granted_roles(self) -> str:
+        """SQL for the roles that an account grants. Of those that are equal, the first spelling counts."""
+        return self.merge.collation.distinct(GRANTED_ROLES)
+
     def map_entries(self) -> DataFrame:
-        by_uuid = map_by_uuid(self.candidates().select(*SOURCE_KEY, "uuid").distinct(), self._uuid_holders())
+        qualified = self.candidates().select(*SOURCE_KEY, "uuid").distinct()
+        by_uuid = map_by_uuid(qualified, self._uuid_holders(), self.merge.collation)
         without_uuid = self.admitted().where("uuid IS NULL").select(*SOURCE_KEY, "target_id", "uuid")
         return by_uuid.union(without_uuid)
 
@@ -36,12 +42,12 @@ class UserMerge(EntityMerge):
         The grants of an unmapped account, such as a retired one, go to the first mapped account of
         its site with the same system id.
         """
-        accounts = self.merge.sites.rows(self.entity, "system_id", "roles")
+        accounts = self.merge.collation.keyed(self.merge.sites.rows(self.entity, "system_id", "roles"), ["system_id"])
         accounts = translate(accounts, "id", self.id_map(), into="own_id")
         heirs = accounts.where("own_id IS NOT NULL").groupBy("system_id", "site")
         heirs = heirs.agg(F.min_by("own_id", "id").alias("heir_id"))
         grants = lookup(accounts, heirs, ["system_id", "site"]).selectExpr(
-            "site", "id AS source_id", "coalesce(own_id, heir_id) AS target_id", f"explode({GRANTED_ROLES}) AS role"
+            "site", "id AS source_id", "coalesce(own_id, heir_id) AS target_id", f"explode({self.granted_roles}) role"
         )
         return self.merge.staging.write(CARRIED_GRANTS, grants.where("target_id IS NOT NULL"), ["role", *SOURCE_KEY])
 
@@ -55,8 +61,8 @@ class UserMerge(EntityMerge):
             return rows
         carried = self.carried_grants().groupBy(F.col("target_id").alias("id"))
         carried = carried.agg(F.array_sort(F.collect_set("role")).alias("carried"))
-        held = F.coalesce("roles", F.array())
-        roles = F.coalesce(F.concat(held, F.array_except("carried", held)), "roles")
+        held = "coalesce(roles, array())"
+        roles = F.expr(f"coalesce(concat({held}, {self.merge.collation.distinct('carried', besides=held)}), roles)")
         return rows.join(carried, "id", "left").withColumn("roles", roles).drop("carried")
 
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitemerge.operators.conflicts import flag_same_content, replace_clashing_uuids
+from sitemerge.operators.conflicts import SOURCE_KEY, first_claims, flag_same_content, replace_clashing_uuids
+from sitemerge.operators.frames import first_per_key
 from sitemerge.operators.id_maps import first_copy_map, last_copy_map, mark_status
 from sitemerge.operators.id_sets import flag_existing
 from sitemerge.operators.lookup import flag_found
+from sitemerge.operators.redirects import redirect
 from sitemerge.plans.entity_merge import EntityMerge
 from sitemerge.runtime.scratch import materialize
 from sitemerge.runtime.threads import once
@@ -24,11 +26,16 @@ SAME_ADDRESS = "same_address"
 class UuidReplacingMerge(EntityMerge):
     """A clashing uuid does not keep a row out; the row gets a new uuid."""
 
+    @property
+    def possible_key_columns(self) -> Mapping[str, str]:
+        return {name: column for name, column in super().possible_key_columns.items() if name != "uuid"}
+
     def decide(self, admitted: DataFrame, columns: Sequence[str]) -> DataFrame:
         return self._replace_uuids(admitted) if "uuid" in columns else admitted
 
     def _replace_uuids(self, admitted: DataFrame) -> DataFrame:
-        return replace_clashing_uuids(admitted, self.merge.central.delivered(self.entity, "uuid"), self.entity)
+        central = self.merge.central.delivered(self.entity, "uuid")
+        return replace_clashing_uuids(admitted, central, self.entity, collation=self.merge.collation)
 
 
 class AddressMerge(UuidReplacingMerge):
@@ -38,10 +45,10 @@ class AddressMerge(UuidReplacingMerge):
         return (*self.rule.known_by, *ADDRESS_CONTENT)
 
     def _replace_uuids(self, admitted: DataFrame) -> DataFrame:
-        central = self.merge.central.delivered(self.entity, *self._key_columns())
-        flagged = flag_same_content(admitted, central, "person_id", ADDRESS_CONTENT, "already_there")
+        central, collation = self.merge.central.delivered(self.entity, *self._key_columns()), self.merge.collation
+        flagged = flag_same_content(admitted, central, "person_id", ADDRESS_CONTENT, "already_there", collation)
         reason = F.when(F.col("already_there"), SAME_ADDRESS)
-        return replace_clashing_uuids(flagged, central, self.entity, reason)
+        return replace_clashing_uuids(flagged, central, self.entity, reason, collation)
 
 
 class PersonMerge(UuidReplacingMerge):
@@ -50,13 +57,19 @@ class PersonMerge(UuidReplacingMerge):
     The origin is how a later merge recognises them. It includes the site because the same id
     means a different person in every database. A central that lacks the two origin columns gets
     them: they are read as null and written with the rest.
+
+    An origin that leads to a folded person leads on to its survivor, so several may share a target.
     """
 
     def _key_columns(self) -> Sequence[str]:
         return ("uuid", "site AS origin_site", "person_id AS person_id2")
 
     def newcomers_among(self, candidates: DataFrame) -> DataFrame:
-        return candidates.distinct() if self.merge.reimport_persons else super().newcomers_among(candidates)
+        """Site names compare exactly under any collation."""
+        origin = self.rule.known_by
+        if self.merge.reimport_persons:
+            return candidates.distinct()
+        return first_claims(candidates, self.merge.central.delivered(self.entity, *origin), origin)
 
     def origins(self) -> DataFrame:
         """The ``id`` and origin of all central persons after the merge, possibly with repeats."""
@@ -66,18 +79,23 @@ class PersonMerge(UuidReplacingMerge):
         earlier = self.merge.central.delivered(self.entity, *origin).drop("site")
         return earlier.union(self.admitted().select("target_id", *origin))
 
-    def map_entries(self) -> DataFrame:
-        """Every site person, voided or not, that has a copy in central; the newest copy wins."""
-        entries = last_copy_map(self.merge.sites.rows(self.entity, "uuid"), self.origins())
-        return entries.selectExpr("site", "source_id", "target_id", "uuid AS source_uuid")
+    def site_targets(self) -> DataFrame:
+        """Every site person, voided or not, with its newest copy in central, if any."""
+        entries = last_copy_map(self.merge.sites.rows(self.entity, "uuid"), self.origins(), "left")
+        return self._surviving(entries).selectExpr("site", "source_id", "target_id", "uuid AS source_uuid")
 
     def first_copies(self) -> DataFrame:
-        return first_copy_map(self.origins())
+        return self._surviving(first_copy_map(self.origins()))
+
+    def _surviving(self, entries: DataFrame) -> DataFrame:
+        return redirect(entries, "target_id", self.merge.central.folded_persons())
 
 
 class PatientMerge(EntityMerge):
     """A patient takes the id of its central person, so the map comes first and no ids are allocated."""
 
+    possible_key_columns: Mapping[str, str] = {}
+
     def _key_columns(self) -> Sequence[str]:
         return ("creator",)
 
@@ -89,8 +107,12 @@ class PatientMerge(EntityMerge):
         return materialize(self.candidates().withColumnRenamed("patient_id", "target_id").distinct(), "patient-map")
 
     def admitted(self) -> DataFrame:
+        """Of several patients whose persons were folded into one, the first is added."""
         central = self.merge.central.delivered(self.entity)
-        return flag_existing(self.id_map(), "target_id", central, "known", within=()).where("NOT known")
+        unknown = flag_existing(self.id_map(), "target_id", central, "known", within=()).where("NOT known")
+        if self.merge.central.folded_persons() is None:
+            return unknown
+        return first_per_key(unknown, ["target_id"], SOURCE_KEY)
 
     def _with_status(self) -> DataFrame:
         entries = self.id_map().selectExpr("site", "source_id", "target_id", "string(NULL) AS source_uuid")

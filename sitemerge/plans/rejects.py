@@ -47,6 +47,8 @@ def rejected_rows(part: EntityMerge) -> DataFrame:
     rows = rows.withColumn("reason", F.coalesce(*failures, F.lit(None).cast("string")))
 
     place = ["uuid"] if part.rule.known_by == ("uuid",) else ["source_id", "site"]
+    if place == ["uuid"]:
+        rows, newcomers = (part.merge.collation.keyed(frame, place) for frame in (rows, newcomers))
     winners = newcomers.selectExpr(*place, "struct(site, source_id) AS winner")
     # A candidate without a uuid is always added.
     open_cases = rows.where(f"reason IS NOT NULL OR {place[0]} IS NOT NULL")

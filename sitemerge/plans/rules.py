@@ -15,7 +15,7 @@ DEFAULT_USER_ID = 1
 
 # The accounts that every database is installed with. They are never merged.
 BUILT_IN_ACCOUNTS = ("admin", "daemon")
-IS_PERSONAL_ACCOUNT = f"system_id NOT IN {BUILT_IN_ACCOUNTS}"
+IS_PERSONAL_ACCOUNT = f"system_id COLLATE {{collation}} NOT IN {BUILT_IN_ACCOUNTS}"
 
 # The merge_status texts of saved id maps.
 MERGED_BY_UUID = "merged_by_uuid"
@@ -53,6 +53,7 @@ class Rule:
         links: Links to other entities.
         self_links: Groups of links within the entity; one site row decides a whole group.
         demands: Conditions that a row must meet, by the reason that is logged if it does not.
+            ``{collation}`` stands for the merge's.
         known_by: A row is skipped if a central row has its values here, after translation.
         first_wins: Whether it is also skipped if an earlier site row has these values.
         default_creator: Whether a null creator becomes the default user.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitemerge.functions.collation import Collation
 from sitemerge.operators.frames import stack, union_all
 from sitemerge.operators.keys import KEYS_IN_MESSAGE, DuplicateKeyError
 from sitemerge.plans.rules import IS_PERSONAL_ACCOUNT
@@ -14,13 +15,14 @@ from sitemerge.sources.database import Database
 _ACCOUNT_CHECKS = {"user_uuid": "uuid", "user_system_id": "system_id", "user_person": "person_id"}
 
 
-def strict_violations(sites: Database, central: Database) -> DataFrame:
+def strict_violations(sites: Database, central: Database, collation: Collation = Collation.EXACT) -> DataFrame:
     """Every key that would break a strict load, each site judged alone against central.
 
     A key on several rows of one site is a violation, except for an order group uuid that central
     has, since those rows are all skipped. An account's uuid also may not be in central.
     """
-    accounts = sites.rows("users", *_ACCOUNT_CHECKS.values(), where=f"retired = 0 AND {IS_PERSONAL_ACCOUNT}")
+    personal = IS_PERSONAL_ACCOUNT.format(collation=collation.value)
+    accounts = sites.rows("users", *_ACCOUNT_CHECKS.values(), where=f"retired = 0 AND {personal}")
     cells = [(f"'{check}'", f"string({column})") for check, column in _ACCOUNT_CHECKS.items()]
     group_uuid = ("'order_group_uuid' AS check_name", "uuid AS key_value")
     site_keys = [
@@ -32,9 +34,10 @@ def strict_violations(sites: Database, central: Database) -> DataFrame:
         central.rows("order_group", "uuid").selectExpr(*group_uuid),
     ]
     key = ["key_value", "check_name"]
-    in_sites = union_all(site_keys).where("key_value IS NOT NULL").groupBy(*key, "site")
+    in_sites = collation.keyed(union_all(site_keys), ["key_value"]).where("key_value IS NOT NULL").groupBy(*key, "site")
     in_sites = in_sites.agg(F.count("*").alias("site_rows"))
-    in_central = union_all(central_keys).groupBy(*key).agg(F.count("*").alias("central_rows"))
+    in_central = collation.keyed(union_all(central_keys), ["key_value"]).groupBy(*key)
+    in_central = in_central.agg(F.count("*").alias("central_rows"))
     repeated, held = F.col("site_rows") > 1, F.col("central_rows") > 0
     violates = (
         F.when(F.col("check_name") == "user_uuid", repeated | held)
@@ -49,9 +52,9 @@ def strict_violations(sites: Database, central: Database) -> DataFrame:
     )
 
 
-def require_no_violations(sites: Database, central: Database) -> None:
+def require_no_violations(sites: Database, central: Database, collation: Collation = Collation.EXACT) -> None:
     """Raise DuplicateKeyError, naming the first offending keys, if a strict load must not go ahead."""
-    examples = strict_violations(sites, central).orderBy("site", "check_name", "key_value").take(KEYS_IN_MESSAGE)
-    if examples:
+    violations = strict_violations(sites, central, collation)
+    if examples := violations.orderBy("site", "check_name", "key_value").take(KEYS_IN_MESSAGE):
         keys = "; ".join(f"{row.site} {row.check_name} {row.key_value!r}" for row in examples)
         raise DuplicateKeyError(f"strict load refused: {keys}")

@@ -13,6 +13,7 @@ from sitemerge.operators.frames import stack, union_all
 from sitemerge.operators.id_maps import last_copy_map
 from sitemerge.operators.id_sets import tally
 from sitemerge.operators.lookup import found_in
+from sitemerge.operators.redirects import redirect
 from sitemerge.runtime.scratch import materialize
 from sitemerge.runtime.threads import together
 from sitemerge.schema import OWNER_OF
@@ -41,10 +42,12 @@ class Validation:
 def run_validation(sites: Database, central: Database, store: Store, person_map: DataFrame | None = None) -> Validation:
     """Compare the sites with central and publish the graded listing and its summary in ``store``.
 
-    Without a saved ``person_map``, the origins that central's persons record are used.
+    Without a saved ``person_map``, the origins that central's persons record are used. A folded person
+    is compared with the chart of its survivor.
     """
     if person_map is None:
         person_map = person_map_from_origins(sites, central)
+    person_map = redirect(person_map, "target_id", central.folded_persons())
     findings = compare(materialize(chart_counts(sites, central, person_map, [*TOTALS, *OWNER_OF]), "chart-counts"))
     staging = store.staging()
     written = together(

@@ -1,8 +1,9 @@
 """The verification counts of each section, one row per site.
 
-They are counted from the written tables and maps. ``source_`` columns count all rows of the site,
-voided ones too. Children count as merged when they hang under a target of the site's id map,
-whether this merge added them or not, and once for every entry with that target.
+An entity that is mapped by uuid or origin is counted while its map is written, and is not read again.
+The other counts come from the ids of the site rows and from the written tables. ``source_`` columns count
+all rows of the site, voided ones too. Children count as merged when they hang under a target of the
+site's id map, whether this merge added them or not, and once for every entry with that target.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from sitemerge.operators.conflicts import KEPT
 from sitemerge.operators.counts import children_of_targets, count_by_site
 from sitemerge.plans.merge import Merge
-from sitemerge.schema import GRANTED_ROLES
+from sitemerge.plans.rules import MAPPED_ENTITIES
 
 
 def _children(merge: Merge, parent: str, child: str, link: str) -> DataFrame:
@@ -26,7 +27,7 @@ def person_counts(merge: Merge) -> DataFrame:
     addressed = _children(merge, "person", "person_address", "person_id")
     counts = count_by_site(
         {
-            "persons": merge.sites.delivered("person"),
+            "persons": merge["person"].source_counts(),
             "addresses_attempted": merge.sites.delivered("person_address", where="voided = 0"),
             "conflicts_resolved": replaced.selectExpr("source_site AS site"),
             "merged_addresses": addressed,
@@ -48,8 +49,8 @@ def address_conflicts(merge: Merge) -> DataFrame:
 
 
 def user_counts(merge: Merge) -> DataFrame:
-    accounts = merge.sites.delivered("users", f"size({GRANTED_ROLES}) AS weight")
-    grants = merge.users.table().selectExpr("row_id", f"explode({GRANTED_ROLES})")
+    accounts = merge.sites.delivered("users", f"size({merge.users.granted_roles}) AS weight")
+    grants = merge.users.table().selectExpr("row_id", f"explode({merge.users.granted_roles})")
     targets = merge.users.id_map().select("site", "target_id").distinct()
     return count_by_site(
         {
@@ -65,8 +66,8 @@ def user_counts(merge: Merge) -> DataFrame:
 def provider_counts(merge: Merge) -> DataFrame:
     counts = count_by_site(
         {
-            "source_providers": merge.sites.delivered("provider"),
-            "merged_providers": merge["provider"].id_map(),
+            "source_providers": merge["provider"].source_counts(),
+            "merged_providers": merge["provider"].mapped_counts(),
             "source_attributes": merge.sites.delivered("provider_attribute"),
             "merged_attributes": _children(merge, "provider", "provider_attribute", "provider_id"),
         }
@@ -82,10 +83,10 @@ def patient_counts(merge: Merge) -> DataFrame:
 def program_counts(merge: Merge) -> DataFrame:
     return count_by_site(
         {
-            "source_programs": merge.sites.delivered("patient_program"),
-            "merged_programs": merge["patient_program"].id_map(),
-            "source_identifiers": merge.sites.delivered("patient_identifier"),
-            "merged_identifiers": merge["patient_identifier"].id_map(),
+            "source_programs": merge["patient_program"].source_counts(),
+            "merged_programs": merge["patient_program"].mapped_counts(),
+            "source_identifiers": merge["patient_identifier"].source_counts(),
+            "merged_identifiers": merge["patient_identifier"].mapped_counts(),
         }
     )
 
@@ -93,8 +94,8 @@ def program_counts(merge: Merge) -> DataFrame:
 def appointment_counts(merge: Merge) -> DataFrame:
     counts = count_by_site(
         {
-            "source_appointments": merge.sites.delivered("patient_appointment"),
-            "migrated_appointments": merge["patient_appointment"].id_map(),
+            "source_appointments": merge["patient_appointment"].source_counts(),
+            "migrated_appointments": merge["patient_appointment"].mapped_counts(),
             "source_providers": merge.sites.delivered("appointment_provider"),
             "migrated_providers": _children(merge, "patient_appointment", "appointment_provider", "appointment_id"),
             "source_audits": merge.sites.delivered("appointment_audit"),
@@ -107,8 +108,8 @@ def appointment_counts(merge: Merge) -> DataFrame:
 def visit_counts(merge: Merge) -> DataFrame:
     counts = count_by_site(
         {
-            "source_visits": merge.sites.delivered("visit"),
-            "migrated_visits": merge["visit"].id_map(),
+            "source_visits": merge["visit"].source_counts(),
+            "migrated_visits": merge["visit"].mapped_counts(),
             "source_attributes": merge.sites.delivered("visit_attribute"),
             "migrated_attributes": _children(merge, "visit", "visit_attribute", "visit_id"),
         }
@@ -119,8 +120,8 @@ def visit_counts(merge: Merge) -> DataFrame:
 def encounter_counts(merge: Merge) -> DataFrame:
     counts = count_by_site(
         {
-            "source_encounters": merge.sites.delivered("encounter"),
-            "migrated_encounters": merge["encounter"].id_map(),
+            "source_encounters": merge["encounter"].source_counts(),
+            "migrated_encounters": merge["encounter"].mapped_counts(),
             "source_providers": merge.sites.delivered("encounter_provider"),
             "migrated_providers": _children(merge, "encounter", "encounter_provider", "encounter_id"),
         }
@@ -131,10 +132,10 @@ def encounter_counts(merge: Merge) -> DataFrame:
 def order_and_obs_counts(merge: Merge) -> DataFrame:
     counts = count_by_site(
         {
-            "source_orders": merge.sites.delivered("clinical_order"),
-            "migrated_orders": merge.orders.id_map(),
-            "source_obs": merge.sites.delivered("obs"),
-            "migrated_obs": merge["obs"].id_map(),
+            "source_orders": merge["clinical_order"].source_counts(),
+            "migrated_orders": merge.orders.mapped_counts(),
+            "source_obs": merge["obs"].source_counts(),
+            "migrated_obs": merge["obs"].mapped_counts(),
         }
     )
     return _with_remainder(_with_remainder(counts, "migrated_orders"), "migrated_obs")
@@ -150,11 +151,15 @@ def linked_record_counts(merge: Merge) -> DataFrame:
         "manifests": "lab_manifest",
         "manifest_orders": "lab_manifest_order",
     }
+
+    def site_rows(entity: str) -> DataFrame:
+        return merge[entity].source_counts() if entity in MAPPED_ENTITIES else merge.sites.delivered(entity)
+
     counts = count_by_site(
         {
-            **{f"source_{name}": merge.sites.delivered(entity) for name, entity in sources.items()},
-            "migrated_relationships": merge["relationship"].id_map(),
-            "migrated_contacts": merge["patient_contact"].id_map(),
+            **{f"source_{name}": site_rows(entity) for name, entity in sources.items()},
+            "migrated_relationships": merge["relationship"].mapped_counts(),
+            "migrated_contacts": merge["patient_contact"].mapped_counts(),
             "migrated_traces": _children(merge, "patient_contact", "client_trace", "client_id"),
             "migrated_risk_scores": _children(merge, "patient", "risk_score", "patient_id"),
         }

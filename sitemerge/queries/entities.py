@@ -14,7 +14,9 @@ from sitemerge.operators.frames import union_all
 from sitemerge.operators.id_maps import copies_by_origin
 from sitemerge.operators.lookup import lookup
 from sitemerge.operators.self_links import link_changes
+from sitemerge.operators.unique_keys import UniqueKeys
 from sitemerge.plans.entity_merge import EntityMerge
+from sitemerge.plans.keyed import skipped_name
 from sitemerge.plans.merge import Merge
 from sitemerge.plans.rules import MAPPED_ENTITIES, RULES
 from sitemerge.queries.workspace import new_merge
@@ -25,11 +27,18 @@ from sitemerge.sources.store import Dataset
 
 _UUID_REPLACED = f"coalesce(uuid_action != '{KEPT}', false) AS uuid_replaced"
 
+# Besides its uuid: a number belongs to one patient, and a patient has one number of each type.
+IDENTIFIER_KEYS = {
+    "uuid": ("uuid",),
+    "number": ("identifier_type", "identifier"),
+    "patient_type": ("patient_id", "identifier_type"),
+}
+
 
 def _publish(
     spark: SparkSession, data_dir: str, output_dir: str | None, entity: str, reimport_persons: bool = False
 ) -> Merge:
-    merge = new_merge(spark, data_dir, entity, output_dir, reimport_persons)
+    merge = new_merge(spark, data_dir, entity, output_dir, reimport_persons=reimport_persons)
     merge.staging.publish(merge.stage(entity))
     return merge
 
@@ -243,6 +252,25 @@ def merge_lab_manifest_orders(spark: SparkSession, data_dir: str, output_dir: st
     return _added(spark, data_dir, output_dir, "lab_manifest_order", *columns)
 
 
+def merge_with_unique_keys(
+    spark: SparkSession,
+    data_dir: str,
+    entity: str = "patient_identifier",
+    unique_keys: UniqueKeys = IDENTIFIER_KEYS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Merge into a table with several unique keys, skipping just the rows that inserting one by one would skip.
+
+    One row per candidate. A skipped one has no ``target_id``, but the first key that was held at its turn,
+    ``clash_key``, and the lowest id that held it, ``holder_id``.
+    """
+    merge = new_merge(spark, data_dir, entity, output_dir, unique_keys={entity: unique_keys})
+    skipped = merge.staging.publish(merge.stage(entity)).read(skipped_name(entity)).drop("site_row")
+    added = merge[entity].table().where("source_id IS NOT NULL")
+    added = added.selectExpr("source_site AS site", "source_id", f"{merge[entity].layout.id_column} AS target_id")
+    return union_all([added, skipped])
+
+
 def relink_self_references(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the links within a table to merged ids, on old and added rows. One row per decided link."""
     merge = new_merge(spark, data_dir, "self-links", output_dir)

@@ -9,12 +9,15 @@ from __future__ import annotations
 import re
 from importlib.resources import files
 
-from sitemerge.schema import TABLE_OF
+from sitemerge.schema import ENTITIES, TABLE_OF, TABLES
 
 _FOLDER = files(__package__) / "sql"
 _MERGE_BY_UUID = re.compile(r"\{merge_by_uuid (\w+) into (\w+)\}")
-_OTHER_JOB = re.compile(r"\{job (\w+)\}")
+_OTHER_JOB = re.compile(r"\{job ([\w/]+)\}")
+_EACH_TABLE = re.compile(r"\{each table:([^}]+)\}")
 _FOR_EACH = re.compile(r"\{for ([\w\s]+):([^}]+)\}")
+_MERGED_DATABASE = "{merged_database}"
+_NOBODY_FOLDED = "folded_before (old_id, new_id) AS (SELECT 0::BIGINT, 0::BIGINT WHERE false)"
 
 
 def jobs_with_sql() -> list[str]:
@@ -22,13 +25,20 @@ def jobs_with_sql() -> list[str]:
 
 
 def expected_sql(job: str) -> str:
-    """The statement for the job of that name. Within it, ``{job other}`` stands for that of another."""
-    statement = _OTHER_JOB.sub(lambda use: _statement(use[1]), _statement(job))
-    return over_merged_database(_FOR_EACH.sub(_appended, statement))
+    """The statement for the job of that name. Within it, ``{job other}`` stands for that of another.
+
+    A job that merges other tables than the given ones redefines them, perhaps with ``{each table: ...}``,
+    and says with ``{merged_database}`` where the shared definitions belong.
+    """
+    statement = _FOR_EACH.sub(_appended, _statement(job).replace("{for entities:", f"{{for {' '.join(ENTITIES)}:"))
+    statement = _EACH_TABLE.sub(lambda use: ",".join(use[1].replace("$name", name) for name in TABLES), statement)
+    if _MERGED_DATABASE not in statement:
+        return over_merged_database(statement)
+    return f"WITH {_NOBODY_FOLDED}\nFROM (\n{statement.replace(_MERGED_DATABASE, _definitions())}\n)"
 
 
 def _statement(job: str) -> str:
-    return (_FOLDER / f"{job}.sql").read_text()
+    return _OTHER_JOB.sub(lambda use: _statement(use[1]), (_FOLDER / f"{job}.sql").read_text())
 
 
 def _appended(use: re.Match) -> str:
@@ -43,12 +53,16 @@ def over_merged_database(statement: str) -> str:
     once with its ``id``; ``given_rows``, the keys of all those rows; and all that
     ``sql/shared/merged_database.sql`` defines.
     """
+    return f"WITH {_NOBODY_FOLDED},\n{_definitions()}\nSELECT * FROM (\n{statement}\n)"
+
+
+def _definitions() -> str:
     by_uuid = (_FOLDER / "shared" / "merge_by_uuid.sql").read_text().strip()
     merged = _MERGE_BY_UUID.sub(
         lambda use: by_uuid.format(entity=use[1], result=use[2], id_column=TABLE_OF[use[1]].id_column),
         (_FOLDER / "shared" / "merged_database.sql").read_text(),
     )
-    return f"WITH {_given_rows()},\n{merged}\nSELECT * FROM (\n{statement}\n)"
+    return f"{_given_rows()},\n{merged}"
 
 
 def _given_rows() -> str:

@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemerge.audits.origins import identity_clusters
 from sitemerge.audits.orphans import orphan_counts
-from sitemerge.operators.frames import stack
+from sitemerge.functions.collation import Collation
+from sitemerge.operators.conflicts import KEPT
+from sitemerge.operators.frames import stack, union_all
 from sitemerge.plans.census import NESTED, census, growth
 from sitemerge.plans.changes import publish_changes
+from sitemerge.plans.contents import validate_contents
 from sitemerge.plans.monthly import MergeStopped, run_merge
 from sitemerge.plans.sections import SECTIONS
-from sitemerge.plans.unification import MOVED_REFERENCES, unify_persons
+from sitemerge.plans.unification import MOVED_REFERENCES, person_references, unify_merged, unify_persons
 from sitemerge.plans.validation import Validation, migration_rates, run_validation
 from sitemerge.queries.workspace import output_store
 from sitemerge.runtime.threads import together
-from sitemerge.schema import ENTITIES
+from sitemerge.schema import ENTITIES, TABLE_OF, own_columns
 from sitemerge.sources.extracts import Extract
+from sitemerge.sources.published import read_table, table_name
 from sitemerge.sources.store import Store
 
 
@@ -92,6 +97,36 @@ def merge_resume_after_stop(
     )
 
 
+def merge_under_collation(
+    spark: SparkSession, data_dir: str, collation: str = "loose", output_dir: str | None = None
+) -> DataFrame:
+    """Merge as a database would that ignores case and trailing spaces. One row per added row, as published.
+
+    ``parent_id`` is the row's visit or encounter, and ``role_count`` a user's number of roles.
+    """
+    store = output_store(spark, "monthly", output_dir)
+    version = run_merge(spark, data_dir, store.root, collation=Collation[collation.upper()]).after.version
+
+    def added(entity: str) -> DataFrame:
+        rows, own = read_table(store, version.dataset(table_name(entity))), own_columns(entity)
+
+        def first_of(*columns: str) -> str:
+            return next((column for column in columns if column in own), "bigint(NULL)")
+
+        return rows.where("source_id IS NOT NULL").selectExpr(
+            f"'{entity}' AS entity",
+            "source_site AS site",
+            "source_id",
+            f"{TABLE_OF[entity].id_column} AS target_id",
+            (f"uuid_action != '{KEPT}'" if "uuid_action" in rows.columns else "false") + " AS uuid_replaced",
+            f"{first_of('location_id')} AS location_id",
+            f"{first_of('visit_id', 'encounter_id')} AS parent_id",
+            f"bigint({'coalesce(array_size(array_compact(roles)), 0)' if 'roles' in own else 'NULL'}) AS role_count",
+        )
+
+    return union_all(map(added, ENTITIES))
+
+
 def _validate(spark: SparkSession, data_dir: str, output_dir: str | None) -> Validation:
     extract = Extract(spark, data_dir)
     return run_validation(extract.sites(), extract.central(), output_store(spark, "validation", output_dir))
@@ -114,6 +149,16 @@ def merge_then_validate(spark: SparkSession, data_dir: str, output_dir: str | No
     return run_validation(outcome.sites, outcome.after, store, outcome.after.id_map("person")).listing
 
 
+def validate_by_content(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge, then name every clinical record that is missing, extra or different in its patient's central chart.
+
+    The differences are published by entity and site in the subfolder ``contents`` of the output.
+    """
+    output = output_store(spark, "monthly", output_dir).root
+    outcome = run_merge(spark, data_dir, output)
+    return validate_contents(outcome.sites, outcome.after, Store(spark, f"{output}/contents"))
+
+
 def merge_then_check_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge, then count per table and link the values in the published database that name no row.
 
@@ -144,6 +189,21 @@ def unify_duplicate_persons(spark: SparkSession, data_dir: str, output_dir: str
     return moved.select("entity", "row_id", "column_name", "old_id", "new_id")
 
 
+def merge_after_unify(
+    spark: SparkSession, data_dir: str, cut_off: str = "2024-01-01 02:00", output_dir: str | None = None
+) -> DataFrame:
+    """Merge and unify twice: the rows typed in before ``cut_off``, and then all. No fold is undone on the way.
+
+    One row per link to a person on the rows that the second merge added, with its final value, and one per
+    person that was ever folded, with its final survivor.
+    """
+    output = output_store(spark, "monthly", output_dir).root
+    unify_merged(run_merge(spark, data_dir, output, created_before=datetime.fromisoformat(cut_off)))
+    central = unify_merged(run_merge(spark, data_dir, output))
+    survivors = central.folded_persons().selectExpr("'person'", "old_id", "'survivor'", "new_id")
+    return person_references(central).where("new").drop("new").union(survivors)
+
+
 def true_migration_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each site central holds, over all patients and not only those that differ."""
     extract = Extract(spark, data_dir)

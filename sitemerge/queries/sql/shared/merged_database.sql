@@ -1,5 +1,5 @@
 -- Central after a merge of all sites, before locations are filled in: merged_<entity> and <entity>_map.
--- Added rows have source_site and source_id.
+-- Added rows have source_site and source_id. folded_before holds the persons that earlier months folded.
 
 sections(position, section, entities) AS (VALUES
     (1, 'persons', ['person', 'person_name', 'person_address']),
@@ -21,12 +21,16 @@ numbered_person AS (
     FROM site_person s
     WHERE voided = 0 AND NOT EXISTS (SELECT 1 FROM central_person c WHERE c.origin_site = s.site AND c.person_id2 = s.id)
 ),
-person_copies AS (
+stored_copies AS (
     SELECT site, source_id, min(id) AS first_id, max(id) AS last_id
     FROM (SELECT origin_site AS site, person_id2 AS source_id, id FROM central_person
           UNION ALL SELECT site, id, target_id FROM numbered_person)
     GROUP BY ALL
 ),
+person_copies AS (
+    SELECT site, source_id, coalesce(a.new_id, first_id) AS first_id, coalesce(b.new_id, last_id) AS last_id
+    FROM stored_copies LEFT JOIN folded_before a ON a.old_id = first_id LEFT JOIN folded_before b ON b.old_id = last_id
+),
 person_map AS (
     SELECT s.site, s.id AS source_id, c.last_id AS target_id, s.uuid AS source_uuid
     FROM site_person s JOIN person_copies c ON c.site = s.site AND c.source_id = s.id
@@ -153,6 +157,7 @@ merged_patient AS (
            s.site AS source_site, s.id AS source_id
     FROM site_patient s JOIN patient_map p ON p.site = s.site AND p.source_id = s.id
     WHERE p.target_id NOT IN (SELECT id FROM central_patient)
+    QUALIFY row_number() OVER (PARTITION BY p.target_id ORDER BY s.site, s.id) = 1
 ),
 
 -- Programs and identifiers

@@ -21,13 +21,11 @@ def output_store(spark: SparkSession, label: str, folder: str | None = None) ->
     return store
 
 
-def new_merge(
-    spark: SparkSession, data_dir: str, label: str, output_dir: str | None, reimport_persons: bool = False
-) -> Merge:
+def new_merge(spark: SparkSession, data_dir: str, label: str, output_dir: str | None, **options) -> Merge:
     """A merge of all sites of the extract into its central, to be published in ``output_dir`` or a new folder."""
     extract = Extract(spark, data_dir)
     staging = output_store(spark, label, output_dir).staging()
-    return Merge(extract.sites(), extract.central(), staging, reimport_persons=reimport_persons)
+    return Merge(extract.sites(), extract.central(), staging, **options)
 
 
 def trial_merge(spark: SparkSession, data_dir: str) -> Merge:

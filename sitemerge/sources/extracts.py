@@ -4,20 +4,25 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemerge.operators.frames import drop_repeats, union_all
-from sitemerge.operators.layout import require_columns, require_types
+from sitemerge.operators.layout import require_columns
 from sitemerge.runtime import files
 from sitemerge.runtime.threads import for_each, once
 from sitemerge.schema import CENTRAL, FACILITY, TABLE_OF, TABLES, ExtraColumns, Layout, Table, quoted
 from sitemerge.sources.database import Database
+from sitemerge.sources.footers import FileLayout, layouts_by_driver, layouts_by_executors
 from sitemerge.sources.store import Store
 
 DECLARATION_FILE = "extra_columns.json"
 
+# The footers of a table with up to this many files are read sooner than a job could be started for them.
+FEW_FILES = 32
+
 
 def declared_layout(spark: SparkSession, folder: str) -> Layout:
     """The standard layout, with the extra columns of the folder's declaration file if it has one."""
@@ -29,26 +34,37 @@ def declared_layout(spark: SparkSession, folder: str) -> Layout:
 class _StoredTable:
     """One table of an extract, listed and checked when it is first read."""
 
-    def __init__(self, spark: SparkSession, table: Table, paths: Sequence[str]) -> None:
-        self._spark, self._table, self.paths = spark, table, paths
+    def __init__(self, extract: Extract, table: Table, paths: Sequence[str]) -> None:
+        self._extract, self._spark, self._table, self.paths = extract, extract.spark, table, paths
+
+    @once
+    def _scan(self) -> DataFrame:
+        return self._spark.read.schema(self._table.ddl).parquet(*map(files.literal, self.paths))
+
+    @once
+    def uris(self) -> list[str]:
+        return self._scan().inputFiles()
+
+    def has_many_files(self) -> bool:
+        return all(files.exists(self._spark, path) for path in self.paths) and len(self.uris()) > FEW_FILES
 
     @once
     def rows(self) -> DataFrame:
-        rows = self._spark.read.schema(self._table.ddl).parquet(*self.paths)
-        if rows.inputFiles():
-            stored = self._spark.read.parquet(*self.paths, mergeSchema=True)
-            # Loaded dumps keep the site in the names of their folders, of facilities too.
-            require_columns(stored if "site" in self._table.columns else stored.drop("site"), self._table)
-            require_types(stored.drop("site"), self._table)
-        return rows.selectExpr(*map(quoted, self._table.columns))
+        spark, table = self._spark, self._table
+        # Folder names can bring columns too. Loaded dumps keep the site there, even of facilities.
+        require_columns([name for name in self._scan().columns if name != "site"], table, optional=["site"])
+        many = len(self.uris()) > FEW_FILES
+        for layout in self._extract.large_layouts()[table.name] if many else layouts_by_driver(spark, self.uris()):
+            layout.require(spark, table)
+        return self._scan().selectExpr(*map(quoted, table.columns))
 
 
 class Extract:
     """An extract folder, or a store in which the tables were published, as loaded dumps are.
 
-    A table must have just the declared columns, or reading it raises LayoutMismatch. Those are the
-    standard ones and the ``extra_columns``, which default to what the folder's ``extra_columns.json``
-    says. Only the origin columns of persons may be absent, and are then read as null.
+    Every file of a table must have just the declared columns, or reading the table raises LayoutMismatch.
+    Those are the standard ones and the ``extra_columns``, which default to what the folder's
+    ``extra_columns.json`` says. Only the origin columns of persons may be absent, and are then read as null.
     """
 
     def __init__(self, spark: SparkSession, folder: str, extra_columns: ExtraColumns | None = None) -> None:
@@ -59,8 +75,8 @@ class Extract:
         self._tables = {}
         for table in (*TABLES.values(), FACILITY):
             parts = published[table.file_name].folders if table.file_name in published else [table.file_name]
-            paths = [files.literal(f"{self.folder}/{part}") for part in parts]
-            self._tables[table.name] = _StoredTable(spark, self.layout.widen(table), paths)
+            paths = [f"{self.folder}/{part}" for part in parts]
+            self._tables[table.name] = _StoredTable(self, self.layout.widen(table), paths)
 
     def table(self, table: Table) -> DataFrame:
         """All rows of a table. Its files are listed once, so every step sees the same ones."""
@@ -70,9 +86,16 @@ class Extract:
         """Check the columns of the named tables, or of all, now and side by side."""
         for_each(self.spark, lambda name: self._tables[name].rows(), names or self._tables)
 
+    @once
+    def large_layouts(self) -> dict[str, list[FileLayout]]:
+        """The layouts of all tables with many files, found together when the first of them is read."""
+        large = for_each(self.spark, _StoredTable.has_many_files, self._tables.values())
+        chosen = {name: self._tables[name].uris() for name, is_large in zip(self._tables, large) if is_large}
+        return layouts_by_executors(self.spark, chosen)
+
     def digest(self) -> str:
         """A text that changes whenever a file of a table is added, removed or written anew."""
-        paths = [path for table in self._tables.values() for path in table.paths]
+        paths = [files.literal(path) for table in self._tables.values() for path in table.paths]
         listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
         count, mixed = listed.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
         return f"{count}-{mixed}"
@@ -83,11 +106,19 @@ class Extract:
     def central(self) -> Database:
         return _Selection(self, F.col("site") == CENTRAL, row_key=("id", "entity"))
 
-    def sites(self, only: Sequence[str] | None = None, without: Sequence[str] = ()) -> Database:
-        """The site databases: all of them or ``only`` some, less those in ``without``."""
+    def sites(
+        self, only: Sequence[str] | None = None, without: Sequence[str] = (), created_before: datetime | None = None
+    ) -> Database:
+        """The site databases: all of them or ``only`` some, less those in ``without``.
+
+        ``created_before``, a time in UTC, leaves out the rows typed in from then on. Undated rows stay.
+        """
         chosen = ~F.col("site").isin(CENTRAL, *without)
         if only is not None:
             chosen &= F.col("site").isin(list(only))
+        if created_before:
+            cut_off = F.lit(created_before.isoformat()).cast("timestamp_ntz")
+            chosen &= F.isnull("date_created") | (F.col("date_created") < cut_off)
         return _Selection(self, chosen)
 
     def everything(self) -> Database:

@@ -24,7 +24,8 @@ SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", SETTINGS)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -104,6 +105,19 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, after the block, the ids of the Spark jobs that it ran."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+        jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def stored_files(table: DataFrame) -> list[Path]:
     return [Path(urlparse(file).path) for file in table.inputFiles()]
 

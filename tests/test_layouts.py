@@ -11,10 +11,11 @@ from sitemerge.operators.layout import LayoutMismatch
 from sitemerge.plans.changes import feed_name, publish_changes_between
 from sitemerge.plans.monthly import run_merge
 from sitemerge.queries import entities, streams
-from sitemerge.schema import ENTITIES, TABLE_OF, TABLES, Layout, own_columns
-from sitemerge.sources.extracts import DECLARATION_FILE
+from sitemerge.schema import ENTITIES, FACILITY, TABLE_OF, TABLES, Layout, own_columns
+from sitemerge.sources import footers
+from sitemerge.sources.extracts import DECLARATION_FILE, FEW_FILES, Extract
 from sitemerge.sources.store import Store
-from tests.support import assert_rows, row, write_extract
+from tests.support import assert_rows, counting_jobs, row, write_extract, write_file
 
 PEOPLE = [row("a", 1, voided=0)]
 
@@ -40,6 +41,56 @@ def test_a_table_that_does_not_fit_is_refused_before_anything_is_written(spark,
     assert not Path(store.root).exists()
 
 
+def write_parts(folder, table, count):
+    paths = [Path(folder, table.file_name, f"part {number:02d}.parquet") for number in range(count)]
+    for number, path in enumerate(paths):
+        write_file(path, table, [{table.id_column: number, "site": "a", "voided": 0}])
+    return paths
+
+
+@pytest.mark.parametrize("count", [3, FEW_FILES + 1])
+def test_one_file_that_lacks_a_column_is_refused_by_name(spark, tmp_path, store, count):
+    for table in (*TABLES.values(), FACILITY):
+        paths = write_parts(tmp_path / "extract", table, count if table.name == "visit" else 1)
+        for path in paths[1:3]:
+            pq.write_table(pq.read_table(path).drop_columns("voided"), path)
+    with pytest.raises(LayoutMismatch, match="visit lacks the column voided, in .*/part 01.parquet and 1 more"):
+        run_merge(spark, str(tmp_path / "extract"), store.root)
+    assert not Path(store.root).exists()
+
+
+def test_footers_take_no_job_for_few_files_and_one_query_for_all_large_tables(spark, tmp_path, monkeypatch):
+    with counting_jobs(spark) as jobs:
+        Extract(spark, write_extract(tmp_path / "small")).check()
+    assert not jobs
+
+    monkeypatch.setattr(footers, "layouts_by_driver", None)
+    for table in TABLES.values():
+        write_parts(tmp_path / "large", table, FEW_FILES + 1)
+    with counting_jobs(spark) as jobs:
+        extract = Extract(spark, str(tmp_path / "large"))
+        assert all(extract.table(table).columns == list(table.columns) for table in TABLES.values())
+    assert len(jobs) == 3, "one for each stage of the query"
+
+
+@pytest.mark.parametrize("count", [1, FEW_FILES + 1])
+def test_a_file_that_was_cut_off_is_refused_by_name(spark, tmp_path, count):
+    damaged = write_parts(tmp_path, TABLES["visit"], count)[0]
+    # Deliberately corrupted for this test.
+    damaged.write_bytes(damaged.read_bytes()[:-20])
+    with pytest.raises(LayoutMismatch, match="part 00.parquet is cut off"):
+        Extract(spark, str(tmp_path)).check(["visit"])
+
+
+def test_unsigned_ids_are_read_and_a_column_in_folder_names_is_not_lost(spark, tmp_path):
+    (path,) = write_parts(tmp_path, TABLES["visit"], 1)
+    pq.write_table(pq.read_table(path).set_column(0, "visit_id", pa.array([2**32 - 1], pa.uint32())), path)
+    assert_rows(Extract(spark, str(tmp_path)).sites().delivered("visit"), [("a", 2**32 - 1)])
+    write_file(tmp_path / "obs.parquet" / "month=1" / "rows.parquet", TABLES["obs"], [])
+    with pytest.raises(LayoutMismatch, match="obs has the undeclared column month"):
+        Extract(spark, str(tmp_path)).check(["obs"])
+
+
 def test_a_declared_column_must_be_there(spark, tmp_path, store):
     with pytest.raises(LayoutMismatch, match="staff lacks the column password"):
         run_merge(spark, write_extract(tmp_path), store.root, extra_columns={"users": {"password": "string"}})
@@ -102,6 +153,7 @@ def test_a_stream_carries_declared_columns_and_refuses_others(spark, tmp_path, s
     alter(folder, "obs", lambda rows: rows.append_column("value_drug", [[7]]))
     with pytest.raises(LayoutMismatch, match="value_drug"):
         streams.stream_merge_obs(spark, folder)
-    Path(folder, DECLARATION_FILE).write_text('{"obs": {"value_drug": "bigint"}}')
+    alter(folder, "obs", lambda rows: rows.append_column("tags", pa.array([{"a": "b"}], pa.map_(pa.utf8(), pa.utf8()))))
+    Path(folder, DECLARATION_FILE).write_text('{"obs": {"value_drug": "bigint", "tags": "map<string,string>"}}')
     streams.stream_merge_obs(spark, folder, store.root)
-    assert_rows(store.latest().read("added_obs").select("target_id", "value_drug"), [(1, 7)])
+    assert_rows(store.latest().read("added_obs").select("target_id", "value_drug", "tags"), [(1, 7, {"a": "b"})])

@@ -10,6 +10,6 @@ SELECT kind, id, source_id AS added_from, site, entity, row_id, visit_id, encoun
        if(kind = 'person', id, coalesce(p.new_id, person_id)) AS person_id,
        if(kind = 'patient', id, coalesce(t.new_id, patient_id)) AS patient_id
 FROM wide
-LEFT JOIN folds own ON own.old_id = if(kind IN ('person', 'patient'), id, NULL)
+LEFT JOIN (FROM folds WHERE old_id <> new_id) own ON own.old_id = if(kind IN ('person', 'patient'), id, NULL)
 LEFT JOIN folds p ON p.old_id = person_id
 LEFT JOIN folds t ON t.old_id = patient_id

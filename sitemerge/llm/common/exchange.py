@@ -24,7 +24,7 @@ from sitemerge.llm.common.chunks import Chunk, Corpus, unpack
 from sitemerge.llm.common.tasks import Columns, map_batches, map_group_pairs, map_groups
 from sitemerge.operators.frames import union_all
 
-_PARCELS = "shard int, chunk long, payload binary"
+PARCELS = "shard int, chunk long, payload binary"
 
 
 @dataclass(frozen=True)
@@ -118,7 +118,7 @@ def send(corpus: Corpus, codec: Codec, entries_of: Callable[[Chunk], tuple[np.nd
                 offsets = run_offsets(run_starts(shards))
                 yield shards[offsets[:-1]], np.full(len(offsets) - 1, chunk.number), codec.encode(entries, offsets)
 
-    return Parcels(map_batches(corpus.chunks.select("chunk", "rows"), post, _PARCELS), codec)
+    return Parcels(map_batches(corpus.chunks.select("chunk", "rows"), post, PARCELS), codec)
 
 
 def gather(
@@ -144,7 +144,7 @@ def answer(
         payloads = codec.encode(respond(inbox), inbox.offsets)
         yield inbox.parcels["shard"].to_numpy(), inbox.parcels["chunk"].to_numpy(), payloads
 
-    return Parcels(gather(questions, reply, _PARCELS, held), codec)
+    return Parcels(gather(questions, reply, PARCELS, held), codec)
 
 
 def receive(

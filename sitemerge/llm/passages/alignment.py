@@ -1,4 +1,4 @@
-"""Chaining the exact matches between two documents, and aligning a chain word by word."""
+"""What counts as a passage, and aligning a chain of exact matches word by word."""
 
 from __future__ import annotations
 
@@ -6,11 +6,10 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import product
+from itertools import pairwise, product
 from typing import NamedTuple
 
-# The edits that an extension may step over, cheapest first: words skipped in the one text and in the other.
-_SKIPS = ((1, 1), (1, 0), (0, 1), (2, 2), (2, 1), (1, 2), (2, 0), (0, 2))
+_LONGEST_SEED = 8
 
 
 @dataclass(frozen=True)
@@ -20,20 +19,14 @@ class PassageRules:
     min_words: int = 50
     min_identity: float = 0.8
     """The least share of an alignment's words that need no edit."""
-    seed_words: int = 8
-    """The length of the seeds that are chained first. What they miss is found from those of ``sure_seed_words``."""
-    seed_window: int = 5
-    """Of so many consecutive k-mers one is a seed, so any exact match of seed_words + seed_window - 1 has one."""
     gap_cost: float = 0.1
     """What a chain pays for each word that it skips, in either document. A matched word earns 1."""
-    max_gap: int = 64
-    """The most words that are aligned between two matches, or beyond the ends of a chain."""
-    max_gap_edits: int = 16
-    """A gap that needs more edits is text of its own, and ends the alignment."""
+    common_above: int = 16
+    """A seed that the corpus has more often than this is common, and is joined under more specific keys."""
 
     def __post_init__(self) -> None:
-        if not 0 < self.seed_window < self.seed_words <= self.min_words - self.seed_window + 1:
-            raise ValueError("seeds must overlap, and a window of them must fit into the shortest passage")
+        if self.min_words < 3 or self.common_above < 1:
+            raise ValueError("min_words must be at least 3, and common_above at least 1")
         if not 0.5 <= self.min_identity <= 1:
             raise ValueError("min_identity must lie between 0.5 and 1")
 
@@ -45,9 +38,18 @@ class PassageRules:
         return math.ceil(round(self.min_words * (1 - width * (1 - self.min_identity)), 9)) - width + 1
 
     @cached_property
-    def sure_seed_words(self) -> int:
+    def seed_words(self) -> int:
         """The length of seed that no passage can lack, however its edits lie: 4 for 50 words at identity 0.8."""
-        return next(width for width in range(self.seed_words, 0, -1) if self.least_shared(width) > 0)
+        return next(width for width in range(_LONGEST_SEED, 0, -1) if self.least_shared(width) > 0)
+
+    @cached_property
+    def chain_seeds(self) -> int:
+        """The seeds that make a chain worth aligning: half of a passage's, since a wide gap may part those in two."""
+        return math.ceil(self.least_shared(self.seed_words) / 2)
+
+    @property
+    def pair_distance(self) -> int:
+        return self.min_words // 3
 
 
 class Match(NamedTuple):
@@ -65,98 +67,98 @@ class Alignment(NamedTuple):
     source_end: int
     edits: int
 
+    @property
+    def length(self) -> int:
+        return self.end - self.start
 
-class _PrefixMaxima:
-    """A Fenwick tree: the best (score, match) among the first so many places."""
-
-    def __init__(self, places: int) -> None:
-        self._best = [(-math.inf, -1)] * (places + 1)
-
-    def offer(self, place: int, entry: tuple[float, int]) -> None:
-        while place < len(self._best):
-            self._best[place] = max(self._best[place], entry)
-            place += place & -place
-
-    def best_up_to(self, place: int) -> tuple[float, int]:
-        best = self._best[0]
-        while place:
-            best = max(best, self._best[place])
-            place -= place & -place
-        return best
+    @property
+    def score(self) -> int:
+        """By how much its equal words outnumber its edits."""
+        return self.length - 2 * self.edits
 
 
-def chain_scores(matches: Sequence[Match], gap_cost: float) -> tuple[list[float], list[int]]:
-    """For each match, the score of the best chain that ends in it, and the match before it there (or -1).
-
-    The cost of a gap is linear, so it splits into a term of each match. A sweep along the document
-    enters each match, once passed, at the place where it ends in the source; the best predecessor is
-    then a prefix maximum (Abouelhoda and Ohlebusch, 2005).
-    """
-    coordinates = sorted({at for match in matches for at in (match.source, match.source + match.length)})
-    place = {at: rank for rank, at in enumerate(coordinates, 1)}
-    ends = [(match.start + match.length, False, index) for index, match in enumerate(matches)]
-    starts = [(match.start, True, index) for index, match in enumerate(matches)]
-    passed, scores, previous = _PrefixMaxima(len(place)), [0.0] * len(matches), [-1] * len(matches)
-    for position, is_start, index in sorted(ends + starts):
-        _, source, length = matches[index]
-        if is_start:
-            best, before = passed.best_up_to(place[source])
-            gain = best - gap_cost * (position + source)
-            scores[index], previous[index] = (length + gain, before) if gain > 0 else (length, -1)
-        else:
-            passed.offer(place[source + length], (scores[index] + gap_cost * (position + source + length), index))
-    return scores, previous
-
-
-def chains_of(matches: Sequence[Match], rules: PassageRules) -> Iterator[list[Match]]:
-    """Share out the matches among chains, best first. A chain ascends in both documents."""
-    if len(matches) == 1:
-        yield list(matches)
+def align(chain: Sequence[Match], words: list[int], source: list[int], rules: PassageRules) -> Iterator[Alignment]:
+    """The passages along a chain: check its matches, close the gaps where the texts agree, and extend the ends."""
+    matches = list(_checked(chain, words, source))
+    pieces = _join_pieces(matches, words, source, rules)
+    if passages := [piece for piece in pieces if piece.length >= rules.min_words]:
+        # Each may grow up to its neighbours, but not across the text that parts it from them.
+        floors, ceilings = (0, *(piece.end for piece in passages)), (*(piece.start for piece in passages[1:]), None)
+        passages = [_extended(*room, words, source, rules) for room in zip(passages, floors, ceilings)]
+    elif not _has_words_enough(words, source, rules):
         return
-    scores, previous = chain_scores(matches, rules.gap_cost)
-    free = set(range(len(matches)))
-    for index in sorted(free, key=scores.__getitem__, reverse=True):
-        chain: list[Match] = []
-        while index in free and not (chain and _gap(matches[index], chain[-1]) > rules.max_gap):
-            free.remove(index)
-            chain.append(matches[index])
-            index = previous[index]
-        if chain:
-            yield chain[::-1]
+    cut = bytearray(len(words))
+    for found in passages:
+        cut[found.start : found.end] = b"\1" * found.length
+        yield found
+    # A short piece may still lie in a passage, through its own gaps or, with a single match, around them.
+    for core in dict.fromkeys((*pieces, *matches)):
+        if not cut[core.start] and (found := best_passage(core, words, source, rules, rules.min_words)):
+            cut[found.start : found.end] = b"\1" * found.length
+            yield found
+
+
+def _checked(chain: Sequence[Match], words: list[int], source: list[int]) -> Iterator[Alignment]:
+    """The true matches, each carried on for as long as the words stay equal, even into the next."""
+    end = source_end = 0
+    for start, origin, length in chain:
+        taken = max(end - start, source_end - origin, 0)
+        if taken < length and words[start : start + length] == source[origin : origin + length]:
+            end, source_end = start + length, origin + length
+            while end < len(words) and source_end < len(source) and words[end] == source[source_end]:
+                end, source_end = end + 1, source_end + 1
+            yield Alignment(start + taken, end, origin + taken, source_end, 0)
 
 
-def _gap(first: Match, second: Match) -> int:
-    return max(second.start - first.start, second.source - first.source) - first.length
+def _join_pieces(matches: list[Alignment], words: list[int], source: list[int], rules: PassageRules) -> list[Alignment]:
+    """Join neighbours as far as ``min_identity`` allows, first over the gaps that the shortest passage could hold.
 
+    A wider gap is text of its own. It is bridged only for a side that is no passage without the other, and only
+    if each side outweighs it.
+    """
 
-def align(chain: Sequence[Match], words: list[int], source: list[int], rules: PassageRules) -> Iterator[Alignment]:
-    """Check a chain's matches, close the gaps between them where the texts agree, and extend the ends."""
-    current = None
-    for start, origin, length in chain:
-        if words[start : start + length] != source[origin : origin + length]:
-            continue
-        if current:
-            edits = edit_distance(words[current.end : start], source[current.source_end : origin])
-            if edits <= rules.max_gap_edits and rules.allows(current.edits + edits, start + length - current.start):
-                current = current._replace(end=start + length, source_end=origin + length, edits=current.edits + edits)
-                continue
-            yield _extended(current, words, source, rules)
-        current = Alignment(start, start + length, origin, origin + length, 0)
-    if current:
-        yield _extended(current, words, source, rules)
-
-
-def _extended(found: Alignment, words: list[int], source: list[int], rules: PassageRules) -> Alignment:
-    start, end, source_start, source_end, edits = found
-    reach = rules.max_gap
-    before = words[max(start - reach, 0) : start][::-1], source[max(source_start - reach, 0) : source_start][::-1]
-    back, source_back, edits_back = _extension(*before, rules)
-    on, source_on, edits_on = _extension(words[end : end + reach], source[source_end : source_end + reach], rules)
-    edits += edits_back + edits_on
-    grown = Alignment(start - back, end + on, source_start - source_back, source_end + source_on, edits)
-    if grown.end - grown.start < rules.min_words:
-        return grown
-    return best_passage(grown, words, source, rules, reach) or grown
+    def narrow(first: Alignment, edits: int, second: Alignment) -> bool:
+        return rules.allows(edits, rules.min_words)
+
+    def worthwhile(first: Alignment, edits: int, second: Alignment) -> bool:
+        needed = min(first.length, second.length) < rules.min_words and edits < min(first.score, second.score)
+        return needed or narrow(first, edits, second)
+
+    gaps = (edit_distance(words[a.end : b.start], source[a.source_end : b.source_start]) for a, b in pairwise(matches))
+    pieces = list(zip((0, *gaps), matches))
+    for bridges in (narrow, worthwhile):
+        joined: list[tuple[int, Alignment]] = []
+        for gap, piece in pieces:
+            while joined and bridges(before := joined[-1][1], gap, piece):
+                both = piece._replace(start=before.start, source_start=before.source_start)
+                both = both._replace(edits=before.edits + gap + piece.edits)
+                if not rules.allows(both.edits, both.length):
+                    break
+                gap, piece = joined.pop()[0], both
+            joined.append((gap, piece))
+        pieces = joined
+    return [piece for _, piece in pieces]
+
+
+def _has_words_enough(words: list[int], source: list[int], rules: PassageRules) -> bool:
+    """Whether there would be a passage if every word that occurs in ``source`` could be aligned with it."""
+    known, identity = set(source), rules.min_identity
+    places = [place for place, word in enumerate(words) if word in known]
+    lowest, first = math.inf, 0
+    for count, place in enumerate(places, 1):
+        while place - places[first] + 1 >= rules.min_words:
+            lowest, first = min(lowest, first - identity * places[first]), first + 1
+        if count - identity * (place + 1) >= lowest - 1e-6:
+            return True
+    return False
+
+
+def _extended(
+    core: Alignment, floor: int, ceiling: int | None, words: list[int], source: list[int], rules: PassageRules
+) -> Alignment:
+    shifted = core._replace(start=core.start - floor, end=core.end - floor)
+    found = best_passage(shifted, words[floor:ceiling], source, rules, rules.min_words)
+    return found._replace(start=found.start + floor, end=found.end + floor)
 
 
 def best_passage(
@@ -164,93 +166,56 @@ def best_passage(
 ) -> Alignment | None:
     """Extend an alignment by up to ``reach`` words at either end to one that the rules allow, if there is any.
 
-    It begins and ends with equal words. Of several, the one is taken whose equal words most outnumber its edits.
+    It begins and ends with equal words. Of several, the one with the highest score is taken.
     """
     start, end, source_start, source_end, edits = core
     before = words[max(start - reach, 0) : start][::-1], source[max(source_start - reach, 0) : source_start][::-1]
     after = words[end : end + reach], source[source_end : source_end + reach]
-    ends = product(_reaches(*before, rules), _reaches(*after, rules))
     allowed = (
         Alignment(start - back, end + on, source_start - source_back, source_end + source_on, edits + first + last)
-        for (back, source_back, first), (on, source_on, last) in ends
+        for (back, source_back, first), (on, source_on, last) in product(_reaches(*before), _reaches(*after))
         if (length := end - start + back + on) >= rules.min_words and rules.allows(edits + first + last, length)
     )
-    return max(allowed, key=lambda found: (found.end - found.start - 2 * found.edits, -found.edits), default=None)
-
-
-def _reaches(words: list[int], source: list[int], rules: PassageRules) -> list[tuple[int, int, int]]:
-    """How far both texts can be aligned up to an equal word, and with how many edits, for each number that gains.
-
-    The front holds the furthest word that so many edits reach on each diagonal (Ukkonen, 1985). It stops
-    where more than ``max_gap_edits`` have passed since the furthest seed.
-    """
-    equal, width, size, source_size = _equal_words(words, source), rules.sure_seed_words, len(words), len(source)
-    reaches, front, lowest, edits = [(equal, equal, 0)], [equal], 0, 0
-    furthest, seed_end, seed_edits = equal, equal, 0
-    while edits - seed_edits < rules.max_gap_edits and furthest < size and source:
-        behind, front = [-2, -2, *front, -2, -2], []
-        edits, lowest, best = edits + 1, lowest - 1, None
-        for shift, (below, passed, above) in enumerate(zip(behind, behind[1:], behind[2:]), lowest):
-            at = (passed if passed > above else above) + 1
-            limit = size if size + shift < source_size else source_size - shift
-            if below > at:
-                at = below
-            if at > limit:
-                at = limit
-            if at < 0 or at + shift < 0:
-                front.append(-2)
-                continue
-            while at < limit and words[at] == source[at + shift]:
-                at += 1
-            front.append(at)
-            if passed < 0:
-                passed = max(0, -shift)
-            floor = passed if passed > seed_end else seed_end
-            while at > floor and words[at - 1] != source[at - 1 + shift]:
-                at -= 1
-            if at > floor:
-                if at > furthest:
-                    furthest, best = at, (at, at + shift, edits)
-                if at - width >= passed and words[at - width : at] == source[at + shift - width : at + shift]:
-                    seed_end, seed_edits = at, edits
+    return max(allowed, key=lambda found: (found.score, -found.edits), default=None)
+
+
+def _reaches(words: list[int], source: list[int]) -> list[tuple[int, int, int]]:
+    """How far both texts can be aligned up to an equal word, and with how many edits, unless further is no dearer."""
+    reaches = [(0, 0, 0)]
+    for done, (equal, rises, falls) in enumerate(_columns(words, source), 1):
+        best = None
+        while equal:
+            so_far, equal = equal ^ (equal - 1), equal & (equal - 1)
+            ending = done + (rises & so_far).bit_count() - (falls & so_far).bit_count(), so_far.bit_length()
+            best = min(best or ending, ending)
         if best:
-            reaches.append(best)
-        if len(front) > 2 * rules.max_gap_edits + 1:
-            lagging = max(front) - rules.max_gap
-            alive = [index for index, at in enumerate(front) if at >= lagging]
-            front, lowest = front[alive[0] : alive[-1] + 1], lowest + alive[0]
+            while reaches and reaches[-1][2] >= best[0]:
+                reaches.pop()
+            reaches.append((done, best[1], best[0]))
     return reaches
 
 
-def _extension(words: list[int], source: list[int], rules: PassageRules) -> tuple[int, int, int]:
-    """How far both texts go on alike, and with how many edits. The equal words after an edit must pay for it."""
-    ours = theirs = _equal_words(words, source)
-    edits = 0
-    while True:
-        for skip, source_skip in _SKIPS:
-            cost, equal = max(skip, source_skip), _equal_words(words[ours + skip :], source[theirs + source_skip :])
-            if equal and rules.allows(cost, skip + equal):
-                ours, theirs, edits = ours + skip + equal, theirs + source_skip + equal, edits + cost
-                break
-        else:
-            return ours, theirs, edits
-
+def edit_distance(words: list[int], source: list[int]) -> int:
+    """The least number of words to insert, delete or replace."""
+    distance = len(source)
+    for done, (_, rises, falls) in enumerate(_columns(words, source), 1):
+        distance = done + rises.bit_count() - falls.bit_count()
+    return distance
 
-def _equal_words(words: list[int], source: list[int]) -> int:
-    for count, (word, other) in enumerate(zip(words, source)):
-        if word != other:
-            return count
-    return min(len(words), len(source))
 
+def _columns(words: list[int], source: list[int]) -> Iterator[tuple[int, int, int]]:
+    """The table of edit distances between all prefixes, a column per word, in bit vectors (Myers, 1999).
 
-def edit_distance(words: list[int], source: list[int]) -> int:
-    """The least number of words to insert, delete or replace."""
-    head = _equal_words(words, source)
-    words, source = words[head:][::-1], source[head:][::-1]
-    tail = _equal_words(words, source)
-    row = list(range(len(source) - tail + 1))
-    for word in words[tail:]:
-        diagonal, row[0] = row[0], row[0] + 1
-        for column, other in enumerate(source[tail:], 1):
-            diagonal, row[column] = row[column], min(diagonal + (word != other), row[column] + 1, row[column - 1] + 1)
-    return row[-1]
+    A column has a bit per source word: where the words are equal, and where the distance rises and falls by one.
+    """
+    places: dict[int, int] = {}
+    for place, word in enumerate(source):
+        places[word] = places.get(word, 0) | 1 << place
+    every = (1 << len(source)) - 1
+    rises, falls = every, 0
+    for word in words:
+        equal = places.get(word, 0)
+        level = ((equal & rises) + rises) ^ rises | equal | falls
+        grows, shrinks = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (shrinks | ~(level | grows)) & every, grows & level & every
+        yield equal, rises, falls

@@ -1,14 +1,15 @@
 """Finding the passages that an earlier document has too, word for word or nearly, and cutting them out.
 
-Seeds are joined and chained where a document lies (``seeds``). Each chain then visits its source
-for the words that it spans, and is aligned back at its document. That finds most repeated text
-in linear time. So does the join of all exact repeats (``windows``). What both leave is searched
-exhaustively (``remainder``).
+The seeds that documents share (``sharing``) are joined by key (``seeds``) and chained where the later
+document lies (``chains``). Each chain then visits its source for the words that it spans, and is aligned
+back at its document (``alignment``). Every step is linear in the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -16,23 +17,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitemerge.llm.common import exchange
-from sitemerge.llm.common.chunks import CHUNK_BYTES, Chunk, Corpus, store_corpus, unpack
+from sitemerge.llm.common.chunks import CHUNK_BYTES, Corpus, store_corpus, unpack
 from sitemerge.llm.common.tasks import Columns, map_group_pairs, save
 from sitemerge.llm.common.words import WORD, Words, word_spans
 from sitemerge.llm.passages.alignment import Match, PassageRules, align
-from sitemerge.llm.passages.remainder import search_remainder
-from sitemerge.llm.passages.seeds import find_chains
-from sitemerge.llm.passages.sharing import find_sharing
-from sitemerge.llm.passages.spans import PARCELS, all_spans, covered, span_parcel
-from sitemerge.llm.passages.windows import find_exact_repeats
+from sitemerge.llm.passages.chains import CHAINS, chain_hits
+from sitemerge.llm.passages.seeds import join_seeds
+from sitemerge.llm.passages.sharing import shared_seeds
 from sitemerge.operators.lookup import lookup
 from sitemerge.runtime.scratch import release
 
-# A task quotes somewhat fewer words than a chunk holds.
-_BYTES_PER_QUOTED_WORD = 12
+# The words that one task quotes take as much room as a chunk.
+_BYTES_PER_QUOTED_WORD = 4
 
-_QUOTED_CHAINS = "chunk long, source_id long, matches array<int>, words_from long, words binary"
+_QUOTED_CHAINS = "chunk long, rank int, source_id long, matches array<int>, words_from long, words binary"
 _PASSAGES = (
     "doc_id long, text_hash long, start_word long, end_word long, start_byte long, end_byte long, "
     "source_id long, identity double"
@@ -45,15 +43,13 @@ def find_passages(
 ) -> DataFrame:
     """One row per passage of a document (``doc_id``, ``text``) that documents with smaller ids have too.
 
-    A passage is a stretch of at least ``rules.min_words`` words covered by alignments that overlap
-    one another. Usually that is one alignment; there are more when parts of the passage, such as a
-    line of boilerplate, go back to still earlier documents. White space and the case of A-Z do not
-    count.
+    A passage is at least ``rules.min_words`` words that align with an earlier document at ``min_identity``, from
+    one equal word to another. Passages that overlap are given as one. White space and the case of A-Z do not count.
 
-    Every word of a word-for-word repeat of at least ``min_words`` lies in a passage.
-    No piece of text that is left has ``min_words`` words that align with an earlier document as the rules
-    allow, from one equal word to another. A shorter piece next to a passage can stay, even if it
-    continues that passage in some other source.
+    Every word of a word-for-word repeat of at least ``min_words`` lies in a passage. A fuzzy one is sought from
+    every seed that it shares, however its edits lie. But a source that shares only *common* seeds with it is
+    reached just if it is the first to hold them, alone or paired (see ``seeds``). A piece of less than
+    ``min_words`` next to a passage can stay, even if it continues that passage in some other source.
 
     The columns are ``doc_id``; ``text_hash``, which tells apart texts that share an id; the half-open
     ranges ``start_word``, ``end_word`` and ``start_byte``, ``end_byte`` (of the UTF-8 text); and the
@@ -61,26 +57,22 @@ def find_passages(
 
     The first occurrence is no passage, nor is a repeat within one document or among rows with one id.
     Rows with a null id or text take no part, repeated rows count once, and other columns are ignored.
+    Texts may have any length, and no documents give no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna()
     corpus = store_corpus(texts.withColumn("text_hash", F.xxhash64("text")), chunk_bytes)
-    chains = save(find_chains(corpus, rules), "chains")
-    quoted = _with_source_words(chains, corpus, rules, words_per_task=chunk_bytes / _BYTES_PER_QUOTED_WORD)
+    seeds = shared_seeds(corpus, rules)
+    chains = save(join_seeds(seeds, rules, partial(chain_hits, rules=rules), CHAINS), "chains")
+    release(seeds.chunks)
 
-    def spans_of(own_chains: pa.Table, stored: pa.Table) -> Iterator[Columns]:
+    def passages_of(own_chains: pa.Table, stored: pa.Table) -> Iterator[Columns]:
         (chunk,) = unpack(stored)
-        yield span_parcel(chunk.number, _alignments(Words.split(chunk.rows["text"]), own_chains, rules))
-
-    def passages_of(chunk: Chunk, own_spans: np.ndarray) -> Iterator[Columns]:
-        yield zip(*_passage_rows(chunk.rows, own_spans, rules))
-
-    aligned = map_group_pairs(quoted, corpus.chunks.select("chunk", "rows"), ["chunk"], spans_of, PARCELS)
-    spans = [save(aligned, "spans")]
-    sharing = find_sharing(corpus, rules)
-    spans.append(find_exact_repeats(corpus, sharing, rules))
-    spans.append(search_remainder(corpus, sharing, all_spans(spans), rules, chunk_bytes))
-    passages = save(exchange.receive(corpus, [all_spans(spans)], passages_of, _PASSAGES).distinct(), "passages")
-    release(corpus.chunks, chains, sharing.rows, *spans)
+        yield zip(*_passage_rows(chunk.rows, own_chains, rules))
+
+    quoted = _with_source_words(chains, corpus, rules, words_per_task=chunk_bytes / _BYTES_PER_QUOTED_WORD)
+    found = map_group_pairs(quoted, corpus.chunks.select("chunk", "rows"), ["chunk"], passages_of, _PASSAGES)
+    passages = save(found.distinct(), "passages")
+    release(corpus.chunks, chains)
     return passages
 
 
@@ -129,11 +121,11 @@ def _with_source_words(chains: DataFrame, corpus: Corpus, rules: PassageRules, w
         words = Words.split(chunk.rows["text"])
         hashes, matches = _short_hashes(words), asked["matches"].combine_chunks()
         first = matches.values.to_numpy()[matches.offsets.to_numpy()[:-1] + 1].astype(np.int64)
-        rows = np.searchsorted(words.offsets, first, "right") - 1
-        begins = np.maximum(first - rules.max_gap, words.offsets[rows])
-        ends = np.minimum(first - rules.max_gap + asked["source_words"].to_numpy(), words.offsets[rows + 1])
+        last = first + asked["source_words"].to_numpy() - 2 * rules.min_words
+        begins = np.maximum(first - rules.min_words, words.offsets[words.offsets.searchsorted(first, "right") - 1])
+        ends = np.minimum(last + rules.min_words, words.offsets[words.offsets.searchsorted(last)])
         quotes = [hashes[begin:end].tobytes() for begin, end in zip(begins, ends)]
-        yield asked["chunk"].to_numpy(), asked["source_id"].to_numpy(), matches, begins, quotes
+        yield *(asked[name].to_numpy() for name in ("chunk", "rank", "source_id")), matches, begins, quotes
 
     return map_group_pairs(asking, serving, ["source_chunk", "lane"], quote, _QUOTED_CHAINS)
 
@@ -142,25 +134,42 @@ def _short_hashes(words: Words) -> np.ndarray:
     return words.distinct.astype(np.uint32)[words.codes]
 
 
-def _passage_rows(rows: pa.RecordBatch, spans: np.ndarray, rules: PassageRules) -> Iterator[tuple]:
-    offsets = Words.split(rows["text"]).offsets
-    for row, found in groupby(covered(spans, rules), lambda passage: offsets.searchsorted(passage[0], "right") - 1):
+def _passage_rows(rows: pa.RecordBatch, chains: pa.Table, rules: PassageRules) -> Iterator[tuple]:
+    words = Words.split(rows["text"])
+    passages = _covered(_alignments(words, chains.sort_by("rank"), rules))
+    for row, found in groupby(passages, lambda passage: words.offsets.searchsorted(passage[0], "right") - 1):
         key = rows["doc_id"][row].as_py(), rows["text_hash"][row].as_py()
         places = word_spans(rows["text"][row].as_buffer())
         for start, end, source_id, identity in found:
-            start, end = start - offsets[row], end - offsets[row]
+            start, end = start - words.offsets[row], end - words.offsets[row]
             yield *key, start, end, places[start, 0], places[end - 1, 1], source_id, identity
 
 
 def _alignments(words: Words, chains: pa.Table, rules: PassageRules) -> Iterator[tuple[int, int, int, int]]:
-    """For each alignment its start and end in the chunk, its edits and its source."""
-    hashes = _short_hashes(words)
+    """For each alignment its start and end in the chunk, its edits and its source. Chains within those are skipped."""
+    hashes, offsets, cut = _short_hashes(words), words.offsets.tolist(), np.zeros(len(words.codes), bool)
     columns = (chains[name].to_numpy() for name in ("source_id", "matches", "words_from", "words"))
     for source_id, numbers, source_from, source_words in zip(*columns):
-        matches = numbers.reshape(-1, 3)
-        row = int(words.offsets.searchsorted(matches[0, 0], "right")) - 1
-        begin = max(matches[0, 0] - rules.max_gap, words.offsets[row])
-        end = min(matches[-1, 0] + matches[-1, 2] + rules.max_gap, words.offsets[row + 1])
-        chain = list(map(Match._make, (matches - (begin, source_from, 0)).tolist()))
+        matches, source_from = numbers.reshape(-1, 3).tolist(), int(source_from)
+        first, last = matches[0][0], matches[-1][0] + matches[-1][2]
+        if cut[first:last].all():
+            continue
+        row = bisect_right(offsets, first) - 1
+        begin, end = max(first - rules.min_words, offsets[row]), min(last + rules.min_words, offsets[row + 1])
+        chain = [Match(start - begin, source - source_from, length) for start, source, length in matches]
         for found in align(chain, hashes[begin:end].tolist(), np.frombuffer(source_words, np.uint32).tolist(), rules):
-            yield found.start + begin, found.end + begin, found.edits, source_id
+            cut[found.start + begin : found.end + begin] = True
+            yield found.start + begin, found.end + begin, found.edits, int(source_id)
+
+
+def _covered(alignments: Iterable[tuple[int, int, int, int]]) -> Iterator[tuple[int, int, int, float]]:
+    """The stretches that overlapping alignments cover: start, end, and the source and identity of the longest."""
+    stretches: list[list] = []
+    for start, end, edits, source_id in sorted(alignments):
+        claim = (start - end, edits, source_id)
+        if stretches and start < stretches[-1][1]:
+            stretches[-1][1:] = max(stretches[-1][1], end), min(stretches[-1][2], claim)
+        else:
+            stretches.append([start, end, claim])
+    for start, end, (negative_length, edits, source_id) in stretches:
+        yield start, end, source_id, 1 + edits / negative_length

@@ -1,128 +1,167 @@
-"""The seed join: every k-mer seed of the corpus with its first occurrence, and from there to chains.
+"""The seed join: each seed with the earlier places that have it too.
 
-Joining a seed with its first occurrence only, not with all of them, keeps the join linear however
-many documents share a passage. Text whose seeds are too few here, or lead to the wrong document,
-is left to ``remainder``. Positions count words from the start of a chunk.
+A rare seed meets all its earlier occurrences. A common one, as in a line that many documents share, would
+then pair all those documents with each other. So it meets its first holder, and is made more specific,
+much as adaptive seeds are (Kiełbasa et al., 2011):
+
+* It is paired with the shared seed a third of a passage away. A rare pair again meets all its earlier
+  occurrences, and a common one the first.
+* Every window of ``min_words`` around it is a key too. A window is a passage by itself, so for
+  word-for-word repeats its first holder is the only partner needed.
+
+A chunk sends a key only until it is plain that it is common. Positions count words from the start of a chunk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from sitemerge.llm.common import exchange
-from sitemerge.llm.common.arrays import factorize, hash_rows, ranges, run_offsets, run_starts
+from sitemerge.llm.common.arrays import hash_rows, offsets_of, ranges, run_offsets, run_starts
 from sitemerge.llm.common.chunks import Chunk, Corpus
 from sitemerge.llm.common.tasks import Columns
-from sitemerge.llm.common.words import Words, window_hashes
-from sitemerge.llm.passages.alignment import Match, PassageRules, chains_of
-
-_SEEDS = exchange.Records(np.dtype([("key", "<u8"), ("position", "<u4"), ("doc_id", "<i8")]))
-# All zero, which the shuffle compresses away, unless the seed occurs first in another chunk.
-_ORIGINS = exchange.Records(np.dtype([("elsewhere", "?"), ("position", "<u4"), ("doc_id", "<i8"), ("chunk", "<i8")]))
-
-CHAINS = "chunk long, source_chunk long, source_id long, matches array<int>, source_words long"
-
-
-def find_chains(corpus: Corpus, rules: PassageRules) -> DataFrame:
-    """One row per chain, with its ``matches`` as consecutive triples and the ``source_words`` that it spans."""
-    shards = corpus.shards
-
-    def first_seeds(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-        seeds, _ = _seeds(chunk, rules)
-        firsts, _ = _firsts(seeds, *np.unique(seeds["key"], return_inverse=True))
-        return exchange.shard_of(seeds["key"][firsts], shards), seeds[firsts]
-
-    def chains(chunk: Chunk, answers: np.ndarray) -> Iterator[Columns]:
-        seeds, rows = _seeds(chunk, rules)
-        firsts, key = _firsts(seeds, *np.unique(seeds["key"], return_inverse=True))
-        here = _origins(seeds[firsts], np.full(len(firsts), chunk.number))
-        origins = np.where(answers["elsewhere"], answers, here)[key]
-        shared = np.flatnonzero(origins["doc_id"] < seeds["doc_id"])
-        shared = shared[_in_long_stretch(rows[shared], seeds["position"][shared].astype(np.int64), rules)]
-        yield zip(*_chain_rows(chunk.number, rows[shared], seeds[shared], origins[shared], rules))
-
-    answers = exchange.answer(exchange.send(corpus, _SEEDS, first_seeds), _ORIGINS, _first_in_corpus)
-    return exchange.receive(corpus, [answers], chains, CHAINS)
-
-
-def _seeds(chunk: Chunk, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
-    """The minimizers of a chunk in order of position (Roberts et al., 2004), and the row of each."""
-    words = Words.split(chunk.rows["text"])
-    kmers = window_hashes(words.hashes, rules.seed_words)
-    count = max(len(kmers) - rules.seed_window + 1, 0)
-    least, place = kmers[:count].copy(), np.zeros(count, np.min_scalar_type(rules.seed_window))
-    for shift in range(1, rules.seed_window):
-        np.maximum(place, (kmers[shift : shift + count] < least) * place.dtype.type(shift), out=place)
-        np.minimum(least, kmers[shift : shift + count], out=least)
-    windows = ranges(words.offsets[:-1], np.maximum(words.sizes - rules.seed_words - rules.seed_window + 2, 0))
-    chosen = np.zeros(len(kmers), bool)
-    chosen[windows + place[windows]] = True
-    positions = np.flatnonzero(chosen)
-    rows = np.repeat(np.arange(len(words.sizes)), np.diff(np.searchsorted(positions, words.offsets)))
-
-    # Numbering the seeds of a stutter ("na na na ...") lets it match another along one diagonal.
-    stutters = run_offsets(run_starts(kmers[positions], rows))
-    repeat = ranges(np.zeros(len(stutters) - 1, np.int64), np.diff(stutters))
-    keys = hash_rows([kmers[positions], repeat.view(np.uint64)])
-    return np.rec.fromarrays([keys, positions, chunk.rows["doc_id"].to_numpy()[rows]], _SEEDS.dtype), rows
-
-
-def _firsts(seeds: np.ndarray, keys: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each of the distinct ``keys``, its foremost seed with the smallest doc_id. ``key`` is passed through."""
-    doc_ids = np.ascontiguousarray(seeds["doc_id"])
-    smallest = np.full(len(keys), np.iinfo(np.int64).max)
-    np.minimum.at(smallest, key, doc_ids)
-    contenders = np.flatnonzero(doc_ids == smallest[key])
-    firsts = np.full(len(keys), len(seeds))
-    np.minimum.at(firsts, key[contenders], contenders)
-    return firsts, key
-
-
-def _origins(seeds: np.ndarray, chunks: np.ndarray) -> np.ndarray:
-    return np.rec.fromarrays([np.ones(len(seeds), bool), seeds["position"], seeds["doc_id"], chunks], _ORIGINS.dtype)
-
-
-def _first_in_corpus(inbox: exchange.Inbox) -> np.ndarray:
-    # Parcels arrive in any order. Sorting them settles ties between rows that share an id.
-    order = np.argsort(inbox.senders, kind="stable")
-    firsts, key = _firsts(inbox.entries[order], *factorize(inbox.entries["key"][order]))
-    later = np.flatnonzero(firsts[key] != np.arange(len(key)))
-    first = order[firsts[key[later]]]
-    answers = np.zeros(len(key), _ORIGINS.dtype)
-    answers[order[later]] = _origins(inbox.entries[first], inbox.senders[first])
-    return answers
-
-
-def _in_long_stretch(rows: np.ndarray, positions: np.ndarray, rules: PassageRules) -> np.ndarray:
-    """Whether each shared seed, with those that follow each other within ``max_gap``, spans a third of a passage."""
-    apart = run_starts(rows)
-    apart[1:] |= np.diff(positions) > rules.max_gap + rules.seed_words
-    offsets = run_offsets(apart)
-    spans = positions[offsets[1:] - 1] - positions[offsets[:-1]] + rules.seed_words
-    return np.repeat(3 * spans >= rules.min_words, np.diff(offsets))
-
-
-def _chain_rows(
-    chunk: int, rows: np.ndarray, seeds: np.ndarray, origins: np.ndarray, rules: PassageRules
-) -> Iterator[tuple]:
-    """Fuse overlapping seeds on one diagonal into matches, and chain those of each pair of documents."""
-    starts, sources = seeds["position"].astype(np.int64), origins["position"].astype(np.int64)
-    pair = (rows, origins["chunk"], origins["doc_id"])
-    order = np.lexsort((starts - sources, *pair[::-1]))
-    starts, sources, pair = starts[order], sources[order], [column[order] for column in pair]
-    opens_match = run_starts(*pair, starts - sources)
-    opens_match[1:] |= np.diff(starts) > rules.seed_words
-    offsets = run_offsets(opens_match)
-    first, last = offsets[:-1], offsets[1:] - 1
-    lengths = starts[last] - starts[first] + rules.seed_words
-    matches = list(map(Match, starts[first].tolist(), sources[first].tolist(), lengths.tolist()))
-    _, source_chunks, source_ids = pair = [column[first] for column in pair]
-    pairs = run_offsets(run_starts(*pair))
-    for begin, end in zip(pairs, pairs[1:]):
-        for chain in chains_of(matches[begin:end], rules):
-            flat = [number for match in chain for number in match]
-            spanned = chain[-1].source + chain[-1].length - chain[0].source + 2 * rules.max_gap
-            yield chunk, source_chunks[begin], source_ids[begin], flat, spanned
+from sitemerge.llm.passages.alignment import PassageRules
+
+# The kinds of key. The kind takes the two lowest bits of a key, and of a position that names an asker.
+_RARE, _COMMON, _PAIR, _WINDOW = range(4)
+
+_KEYS = exchange.Records(np.dtype([("key", "<u8"), ("position", "<u4"), ("doc_id", "<i8")]))
+_PARTNERS = exchange.Records(np.dtype([("asker", "<u4"), ("position", "<u4"), ("doc_id", "<i8"), ("chunk", "<i8")]))
+
+
+class Hits(NamedTuple):
+    """Words of a chunk that equal words of an earlier document, as columns."""
+
+    text_start: np.ndarray
+    source_chunk: np.ndarray
+    source_id: np.ndarray
+    start: np.ndarray
+    source: np.ndarray
+    length: np.ndarray
+
+
+def join_seeds(
+    seeds: Corpus, rules: PassageRules, work: Callable[[int, Hits], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Run ``work`` on the number and the hits of each chunk of ``shared_seeds``."""
+    shards = seeds.shards
+
+    def ask(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+        keys = _keys(chunk, rules)
+        sent = keys[_is_sent(keys, rules)]
+        return exchange.shard_of(sent["key"], shards), sent
+
+    def hear(chunk: Chunk, partners: np.ndarray) -> Iterable[Columns]:
+        return work(chunk.number, _hits(chunk, np.concatenate([partners, _for_unsent(chunk, partners, rules)]), rules))
+
+    answers = exchange.gather(exchange.send(seeds, _KEYS, ask), partial(_meet, rules=rules), exchange.PARCELS)
+    return exchange.receive(seeds, [exchange.Parcels(answers, _PARTNERS)], hear, schema)
+
+
+def _keys(chunk: Chunk, rules: PassageRules) -> np.ndarray:
+    """All keys of a chunk's seeds, ordered by key, document and position."""
+    names = ("position", "text_start", "doc_id", "hash", "common")
+    positions, text_starts, doc_ids, hashes, common = (chunk.rows[name].to_numpy(False) for name in names)
+    rare, frequent = np.flatnonzero(~common), np.flatnonzero(common)
+
+    def lie_apart(first: np.ndarray, second: np.ndarray, distance: int) -> np.ndarray:
+        return (positions[second] - positions[first] == distance) & (text_starts[first] == text_starts[second])
+
+    second = np.searchsorted(positions, positions + rules.pair_distance).clip(max=len(positions) - 1)
+    pairs = np.flatnonzero(common | common[second])
+    pairs = pairs[lie_apart(pairs, second[pairs], rules.pair_distance)]
+
+    last, common_before = rules.min_words - rules.seed_words, offsets_of(common)
+    windows = np.arange(max(len(positions) - last, 0))
+    windows = windows[common_before[windows + last + 1] > common_before[windows]]
+    windows = windows[lie_apart(windows, windows + last, last)]
+
+    kinds = {
+        _RARE: (rare, [rare]),
+        _COMMON: (frequent, [frequent]),
+        _PAIR: (pairs, [pairs, second[pairs]]),
+        _WINDOW: (windows, [windows + shift for shift in (*range(0, last, rules.seed_words), last)]),
+    }
+    at = np.concatenate([firsts for firsts, _ in kinds.values()])
+    keys = np.concatenate([hash_rows(map(hashes.take, parts)) >> 2 << 2 | kind for kind, (_, parts) in kinds.items()])
+    order = np.lexsort((doc_ids[at], keys))
+    at, keys = at[order], keys[order]
+
+    # A stutter ("na na na ...") repeats a key at every word. Its first and last in each stretch cover all between.
+    stretch = run_starts(keys, text_starts[at], (positions[at] - text_starts[at]) // rules.min_words)
+    needed = stretch | np.roll(stretch, -1) | (keys & 3 == _RARE)
+    return np.rec.fromarrays([keys[needed], positions[at[needed]], doc_ids[at[needed]]], _KEYS.dtype)
+
+
+def _kinds(keys: np.ndarray) -> np.ndarray:
+    return keys["key"].astype(np.uint32) & 3
+
+
+def _rare_up_to(keys: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """For each key, up to how many occurrences it meets them all."""
+    return np.where(np.isin(_kinds(keys), (_RARE, _PAIR)), rules.common_above, 0)
+
+
+def _is_sent(keys: np.ndarray, rules: PassageRules) -> np.ndarray:
+    return np.arange(len(keys)) - _first_of_run(run_starts(keys["key"])) <= _rare_up_to(keys, rules)
+
+
+def _askers(keys: np.ndarray) -> np.ndarray:
+    return keys["position"] << 2 | _kinds(keys)
+
+
+def _first_of_run(starts: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(starts)[np.cumsum(starts) - 1]
+
+
+def _partners(askers: np.ndarray, sources: np.ndarray, chunks: np.ndarray) -> np.ndarray:
+    return np.rec.fromarrays([askers, sources["position"], sources["doc_id"], chunks], _PARTNERS.dtype)
+
+
+def _meet(inbox: exchange.Inbox, rules: PassageRules) -> Iterator[Columns]:
+    """One parcel of partners for each chunk that has any in this shard."""
+    # Parcels arrive in any order. Sorting by sender settles ties between rows that share an id.
+    order = np.lexsort((inbox.senders, inbox.entries["doc_id"], inbox.entries["key"]))
+    keys, chunks = inbox.entries[order], inbox.senders[order]
+    first = _first_of_run(run_starts(keys["key"]))
+    earlier = _first_of_run(run_starts(keys["key"], keys["doc_id"])) - first
+    counts = np.where(np.bincount(first)[first] <= _rare_up_to(keys, rules), earlier, np.minimum(earlier, 1))
+    asking = np.flatnonzero(counts)
+    asking = asking[np.argsort(chunks[asking], kind="stable")]
+    ours, theirs = np.repeat(asking, counts[asking]), ranges(first[asking], counts[asking])
+    offsets = run_offsets(run_starts(chunks[ours]))
+    payloads = _PARTNERS.encode(_partners(_askers(keys)[ours], keys[theirs], chunks[theirs]), offsets)
+    yield np.full(len(payloads), inbox.shard), chunks[ours[offsets[:-1]]], payloads
+
+
+def _for_unsent(chunk: Chunk, partners: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """The first holder for each repeat of a key that was not sent: in another chunk, or else in this one."""
+    keys = _keys(chunk, rules)
+    unsent = ~_is_sent(keys, rules)
+    firsts = keys[_first_of_run(run_starts(keys["key"]))[unsent]]
+    holders = _partners(_askers(firsts), firsts, np.full(len(firsts), chunk.number))
+    by_asker, answered = np.argsort(partners["asker"]), np.isin(holders["asker"], partners["asker"])
+    holders[answered] = partners[by_asker[np.searchsorted(partners["asker"][by_asker], holders["asker"][answered])]]
+    holders["asker"] = _askers(keys[unsent])
+    return holders[holders["doc_id"] < keys["doc_id"][unsent]]
+
+
+def _hits(chunk: Chunk, partners: np.ndarray, rules: PassageRules) -> Hits:
+    """A pair of seeds makes two hits."""
+    pairs = np.flatnonzero(partners["asker"] & 3 == _PAIR)
+    shifts = np.repeat([0, rules.pair_distance], [len(partners), len(pairs)])
+    partners = np.concatenate([partners, partners[pairs]])
+    starts, text_starts = (partners["asker"] >> 2) + shifts, np.unique(chunk.rows["text_start"].to_numpy())
+    return Hits(
+        text_start=text_starts[np.searchsorted(text_starts, starts, "right") - 1],
+        source_chunk=partners["chunk"],
+        source_id=partners["doc_id"],
+        start=starts,
+        source=partners["position"] + shifts,
+        length=np.where(partners["asker"] & 3 == _WINDOW, rules.min_words, rules.seed_words),
+    )

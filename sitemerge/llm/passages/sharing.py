@@ -1,68 +1,105 @@
-"""Which short seeds occur in more than one document, and where they lie densely enough for a passage."""
+"""Which seeds occur in more than one document, and where they lie densely enough for a passage.
+
+Every k-mer of the corpus is counted, as four bytes. Only those that pass go on to the seed join, where
+each costs five times that.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
 
 from sitemerge.llm.common import exchange
-from sitemerge.llm.common.arrays import ranges, rank_values
-from sitemerge.llm.common.chunks import Chunk, Corpus
-from sitemerge.llm.common.tasks import save
+from sitemerge.llm.common.arrays import offsets_of, ranges, rank_values
+from sitemerge.llm.common.chunks import Chunk, Corpus, pack
+from sitemerge.llm.common.tasks import LARGE_ROWS, Columns, save
 from sitemerge.llm.common.words import Words, window_hashes
 from sitemerge.llm.passages.alignment import PassageRules
 
-# Short keys will do: a collision only marks a seed as shared that is not, which the alignment finds out.
+# Short keys will do: a collision only marks a seed as shared that is not, which the join finds out.
 _KEYS = exchange.Records(np.dtype("<u4"))
-_ELSEWHERE = exchange.Records(np.dtype("?"))
-
+_TOTALS = exchange.SmallNumbers(1)
 
-def find_sharing(corpus: Corpus, rules: PassageRules) -> exchange.Parcels:
-    """Stored answers for ``shared_seeds``: whether another chunk has each k-mer of ``rules.sure_seed_words``."""
-    shards = corpus.shards
-
-    def distinct_seeds(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-        _, keys, _ = _seeds(Words.split(chunk.rows["text"]), shards, rules)
-        return (keys >> np.uint64(32)).astype(np.int32), keys.astype(np.uint32)
 
-    def sent_twice(inbox: exchange.Inbox) -> np.ndarray:
-        _, key = rank_values(inbox.entries)
-        return (np.bincount(key) > 1)[key]
+class _Kmers(NamedTuple):
+    """All k-mers of a chunk. The first four have one value per k-mer, the others one per distinct key."""
 
-    answers = exchange.answer(exchange.send(corpus, _KEYS, distinct_seeds), _ELSEWHERE, sent_twice)
-    return exchange.Parcels(save(answers.rows, "sharing"), _ELSEWHERE)
+    rows: np.ndarray
+    positions: np.ndarray
+    hashes: np.ndarray
+    key: np.ndarray
+    keys: np.ndarray
+    """Ascending, with the shard as upper half."""
+    counts: np.ndarray
+    """Counted only until it is plain that a key is common."""
 
 
-def shared_seeds(chunk: Chunk, words: Words, elsewhere: np.ndarray, shards: int, rules: PassageRules) -> np.ndarray:
-    """The positions of a chunk's seeds that another document may have too, ascending."""
-    positions, keys, key = _seeds(words, shards, rules)
-    doc_ids = np.repeat(chunk.rows["doc_id"].to_numpy(), words.sizes)[positions]
-    holders, shared = np.empty(len(keys), np.int64), elsewhere.copy()
-    holders[key] = doc_ids
-    shared[key[holders[key] != doc_ids]] = True
-    return positions[shared[key]]
-
-
-def _seeds(words: Words, shards: int, rules: PassageRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The positions of all seeds, their distinct keys with the shard as upper half, and each seed's index in those."""
-    width = rules.sure_seed_words
-    positions = ranges(words.offsets[:-1], np.maximum(words.sizes - width + 1, 0))
-    hashes = window_hashes(words.hashes, width)[positions]
-    keys = exchange.shard_of(hashes, shards).astype(np.uint64) << np.uint64(32) | hashes.astype(np.uint32)
-    return positions, *rank_values(keys)
+def shared_seeds(corpus: Corpus, rules: PassageRules) -> Corpus:
+    """For each chunk, the seeds that can lie in a passage or its source, in order.
 
+    A seed has its ``position`` in the chunk, the ``text_start`` and ``doc_id`` of its text, its ``hash``,
+    and whether it is ``common``.
+    """
+    shards = corpus.shards
 
-def dense(positions: np.ndarray, texts: np.ndarray, width: int, rules: PassageRules) -> np.ndarray:
-    """Those ascending ``positions`` of shared k-mers that can lie in a passage. ``texts`` numbers each word's text.
+    def keys_of(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+        kmers = _kmers(Words.split(chunk.rows["text"]), shards, rules)
+        sent = np.repeat(kmers.keys, kmers.counts)
+        return (sent >> np.uint64(32)).astype(np.int32), sent.astype(np.uint32)
 
-    An edit spoils at most ``width`` k-mers on either side (Jokinen and Ukkonen, 1991). So a passage, and
-    its source too, has a least number of shared k-mers and a least share of them. None of those is dropped.
+    def count(inbox: exchange.Inbox) -> np.ndarray:
+        _, key = rank_values(inbox.entries)
+        return np.minimum(np.bincount(key), rules.common_above + 2)[key]
+
+    def seeds_of(chunk: Chunk, answers: np.ndarray) -> Iterator[Columns]:
+        words = Words.split(chunk.rows["text"])
+        rows, positions, hashes, key, keys, counts = _kmers(words, shards, rules)
+        totals = answers[offsets_of(counts)[:-1], 0].astype(np.int64)
+        doc_ids, holders, shared = chunk.rows["doc_id"].to_numpy()[rows], np.empty(len(keys), np.int64), totals > counts
+        holders[key] = doc_ids
+        shared[key[holders[key] != doc_ids]] = True
+        kept = np.flatnonzero(shared[key])
+        kept = kept[_dense(positions[kept], rows[kept], rules)]
+        seeds = {
+            "position": positions[kept].astype(np.uint32),
+            "text_start": words.offsets[rows[kept]].astype(np.uint32),
+            "doc_id": doc_ids[kept],
+            "hash": hashes[kept],
+            "common": totals[key[kept]] > rules.common_above,
+        }
+        yield [chunk.number], [pack(pa.record_batch(seeds))]
+
+    answers = exchange.answer(exchange.send(corpus, _KEYS, keys_of), _TOTALS, count)
+    seeds = exchange.receive(corpus, [answers], seeds_of, "chunk long, rows binary")
+    return Corpus(save(seeds, "seeds", LARGE_ROWS), shards)
+
+
+def _kmers(words: Words, shards: int, rules: PassageRules) -> _Kmers:
+    sizes = np.maximum(words.sizes - rules.seed_words + 1, 0)
+    positions = ranges(words.offsets[:-1], sizes)
+    hashes = window_hashes(words.hashes, rules.seed_words)[positions]
+    shard = exchange.shard_of(hashes, shards).astype(np.uint64)
+    keys, key = rank_values(shard << np.uint64(32) | hashes.astype(np.uint32))
+    counts = np.minimum(np.bincount(key), rules.common_above + 1)
+    return _Kmers(np.repeat(np.arange(len(sizes)), sizes), positions, hashes, key, keys, counts)
+
+
+def _dense(positions: np.ndarray, rows: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """Whether each of some shared k-mers, by their ascending ``positions`` and ``rows``, can lie in a passage.
+
+    An edit spoils at most k of them on either side (Jokinen and Ukkonen, 1991). So a passage, and its
+    source too, has a least number of shared k-mers and a least share of them. None of those is dropped.
     """
+    width = rules.seed_words
     least, spoiled = rules.least_shared(width), width * (1 - rules.min_identity)
     if len(positions) < least:
-        return positions[:0]
+        return np.zeros(len(positions), bool)
     index = np.arange(len(positions))
     gains = 1 - (1 - spoiled) * np.diff(positions)
-    apart = np.diff(texts[positions]) != 0
+    apart = np.diff(rows) != 0
     longest = np.diff(np.flatnonzero(apart), prepend=-1, append=len(apart)).max()
     gains[apart] = 0
     surplus = np.append(0, np.cumsum(gains))
@@ -70,4 +107,4 @@ def dense(positions: np.ndarray, texts: np.ndarray, width: int, rules: PassageRu
     surplus[1:] -= np.cumsum(apart) * 2 * (longest + width)
     best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
     ends = np.searchsorted(-best_ahead, width * spoiled + 0.01 - surplus, "right")
-    return positions[np.maximum.accumulate(np.where(ends - index >= least, ends, 0)) > index]
+    return np.maximum.accumulate(np.where(ends - index >= least, ends, 0)) > index

@@ -60,13 +60,14 @@ def corpus(sizes):
     return [(*key, draws.choice(["en", None]), 3, draws.choice(ODD_TEXTS)) for key in keys]
 
 
+UNEVEN_SOURCES = {"hot": 257, None: 16, "": 17, "\uffff": 1, "😀": 2, **dict.fromkeys("abcdefghijklZ", 3)}
 ODD_ROWS = [(None, None, None, None, None), *[(7, "a", "en", 1, text) for text in ("x", "x", "y", "é" * 1_000_000)]]
 
 
 @pytest.mark.parametrize(
     "rows, fanout",
     [
-        (corpus({"hot": 257, None: 16, "": 17, "\uffff": 1, "😀": 2, **dict.fromkeys("abcdefghijklZ", 3)}) + ODD_ROWS, 16),
+        (corpus(UNEVEN_SOURCES) + ODD_ROWS, 16),
         (corpus({"only": 9}), 2),
         (corpus({"a": 1, "b": 1, None: 1, "d": 1}), 3),
         (corpus({None: 1}), 16),

@@ -2,13 +2,16 @@
 
 import random
 from functools import cache
+from itertools import pairwise
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sitemerge.llm.passages import PassageRules, cut_passages, find_passages, remove_repeated_passages
-from sitemerge.llm.passages.alignment import Alignment, Match, best_passage, chain_scores, edit_distance
+from sitemerge.llm.passages.alignment import Alignment, Match, best_passage, edit_distance
+from sitemerge.llm.passages.chains import chain_scores
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, words
 from tests.support import assert_rows
 
@@ -148,6 +151,68 @@ def test_a_fuzzy_passage_is_found_though_each_seed_occurs_first_elsewhere(spark)
     assert_rows(found.select("doc_id", "start_word", "end_word", "source_id", "identity"), [(4, 0, 60, 2, 0.8)])
 
 
+def test_a_wide_gap_is_bridged_as_far_as_the_identity_allows(spark):
+    texts, expected = [], []
+    for side, gap in [(45, 15), (45, 18), (45, 22), (45, 23), (49, 24)]:
+        passage = own_words(f"p{len(texts)}-", 2 * side + gap)
+        texts += [passage, passage[:side] + own_words(f"own{len(texts)}-", gap) + passage[-side:]]
+        if 5 * gap <= len(passage):
+            expected.append((len(texts) - 1, 0, len(passage), 1 - gap / len(passage)))
+    found = find_passages(documents(spark, enumerate(texts)))
+    assert_rows(found.select("doc_id", "start_word", "end_word", "identity"), expected)
+
+
+def test_a_template_of_common_lines_finds_the_document_that_has_them_together(spark):
+    lines = [own_words(f"line{number}-", 14) for number in range(4)]
+    texts = [own_words(f"a{n}-", 30) + lines[n % 4] + own_words(f"b{n}-", 30) for n in range(200)]
+    texts += [[word for line in lines for word in (*line, f"{name}{line[0]}", name)] for name in ("Ann", "Bob")]
+    found = find_passages(documents(spark, enumerate(texts)), chunk_bytes=20_000)
+    assert_rows(found.select("doc_id", "start_word", "end_word", "source_id"), [(201, 0, 62, 200)])
+
+
+def all_alignments(text, source, rules):
+    """Every (start, end) of a text that aligns with some stretch of the source, by a whole table for each start."""
+    equal, steps = np.array(text)[:, None] == np.array(source), np.arange(len(source) + 1, dtype=np.int16)
+    starts, never = np.arange(max(len(text) - rules.min_words + 1, 0)), len(text)
+    rows = np.full((len(starts), len(steps)), never, np.int16)
+    for at, matches in enumerate(equal):
+        edits, lengths = rows[:, :-1][:, matches].min(axis=1, initial=never), at + 1 - starts
+        yield from ((start, at + 1) for start in starts[(lengths >= rules.min_words) & rules.allows(edits, lengths)])
+        rows[:, 1:] = np.minimum(rows[:, 1:] + 1, rows[:, :-1] + ~matches)
+        rows[at : at + 1, 1:] = np.where(matches, 0, never)
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+
+
+def test_fuzzy_passages_agree_with_aligning_everything_with_everything(spark):
+    """The texts are copies of copies of a few originals, so most of their seeds are common."""
+    draws, rules, texts = random.Random(1), PassageRules(), []
+    lines = [prose(draws, length) for length in (9, 14, 22)]
+    for number in range(150):
+        original = draws.choice(texts[: draws.choice([2, 20, number])]) if number > 10 else prose(draws, 130)
+        piece = original[draws.randrange(len(original) // 3) :][: draws.randrange(45, 100)]
+        text = prose(draws, 12) + edited(draws, piece, draws.randrange(len(piece) * 3 // 10)) + prose(draws, 12)
+        at = draws.randrange(len(text))
+        texts.append(text[:at] + draws.choice([[], *lines]) + text[at:])
+
+    spans, word_pairs = [], [set(pairwise(text)) for text in texts]
+    for doc_id, text in enumerate(texts):
+        shared = [sum(map(known.__contains__, pairwise(text))) for known in word_pairs[:doc_id]]
+        sources = (source for source, count in zip(texts, shared) if count >= rules.least_shared(2))
+        spans.append({range(*span) for source in sources for span in all_alignments(text, source, rules)})
+
+    def with_a_passage_left_whole(found):
+        for doc_id, own in enumerate(spans):
+            cut = {word for row in found if row.doc_id == doc_id for word in range(row.start_word, row.end_word)}
+            assert cut <= set().union(*own), "only what aligns is cut"
+            yield any(map(cut.isdisjoint, own))
+
+    given = documents(spark, enumerate(texts))
+    assert not any(with_a_passage_left_whole(find_passages(given, PassageRules(common_above=1000)).collect()))
+    found = find_passages(given).collect()
+    assert sum(with_a_passage_left_whole(found)) <= 0.02 * sum(map(bool, spans))
+    assert_rows(find_passages(given, chunk_bytes=9000), found)
+
+
 def test_a_passage_that_thousands_share_and_a_very_long_copy(spark):
     draws = random.Random(3)
     passage, long_text = prose(draws, 60), prose(draws, 150_000)
@@ -161,10 +226,10 @@ def test_a_passage_that_thousands_share_and_a_very_long_copy(spark):
 def test_cutting_leaves_all_other_bytes_and_columns(spark):
     passage = "  ".join(own_words("é", 60))
     rows = [(1, passage), (2, f"Größe\n{passage}\tEnde 😀"), (2, "same id"), (3, f" {passage}\n"), (4, None), (None, "")]
-    given = documents(spark, rows)
+    given = documents(spark, rows).selectExpr("*", "map('id', doc_id) AS tags")
     kept = remove_repeated_passages(given)
     assert kept.columns == given.columns
-    assert_rows(kept, documents(spark, [(1, passage), (2, "Größe\n\tEnde 😀"), *rows[2:3], *rows[4:]]))
+    assert_rows(kept.drop("tags"), documents(spark, [(1, passage), (2, "Größe\n\tEnde 😀"), *rows[2:3], *rows[4:]]))
     emptied = cut_passages(given, find_passages(given)).where("document.doc_id = 3").first()
     assert words(emptied.text) == [] and emptied.passages[0].start_byte == 1
 

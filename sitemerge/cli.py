@@ -13,6 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitemerge.audits.backlog import chart_backlog
 from sitemerge.functions.collation import Collation
 from sitemerge.operators.keys import DuplicateKeyError
 from sitemerge.operators.layout import LayoutMismatch
@@ -140,6 +141,13 @@ def _validate_contents(spark: SparkSession, options: argparse.Namespace) -> Data
     return differences.groupBy("entity", "status").count().orderBy("entity", "status")
 
 
+def _backlog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Check the layout of every file of an extract, and count its chart rows that central does not have yet."""
+    extract = Extract(spark, options.input, options.extra_columns)
+    extract.check()
+    return chart_backlog(extract.sites(), Store(spark, options.central).latest()).orderBy("entity", "site")
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the text dumps of one table, setting bad records aside."""
     table = Layout(options.extra_columns or {}).widen(DUMPED_TABLES[options.table])
@@ -213,11 +221,12 @@ def _parser() -> argparse.ArgumentParser:
 
     merged = "the output folder of a merge"
     contents = command("validate-contents", _validate_contents, input=extract, central=merged, output=output)
+    backlog = command("backlog", _backlog, input=extract, central=merged)
     validate_live = command("validate-live", _validate_live, connections=connections, output=output)
 
     load = command("load", _load, dumps="the folder with one site=<name> folder per site", output=output)
     load.add_argument("--table", required=True, choices=DUMPED_TABLES)
-    for reading in (merge, live, validate, contents, validate_live, load):
+    for reading in (merge, live, validate, contents, backlog, validate_live, load):
         reading.add_argument(
             "--extra-columns",
             type=_json_file,

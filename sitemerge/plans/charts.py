@@ -13,17 +13,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sitemerge.functions.collation import as_spelt
 from sitemerge.operators.conflicts import SOURCE_KEY, first_claims
 from sitemerge.operators.crowds import Crowds
 from sitemerge.operators.id_maps import map_by_uuid
 from sitemerge.plans.entity_merge import EntityMerge
-from sitemerge.runtime.scratch import materialize
 from sitemerge.runtime.threads import once, together
 from sitemerge.schema import OWNER_OF
 from sitemerge.sources.published import table_name
 from sitemerge.sources.store import Dataset
-from sitemerge.sources.uuid_index import UuidIndex, buckets_for, with_holders
+from sitemerge.sources.uuid_index import UuidIndex, buckets_for
 
 
 class ChartMerge(EntityMerge):
@@ -32,16 +30,12 @@ class ChartMerge(EntityMerge):
     @once
     def recognised(self) -> DataFrame | None:
         """The key columns of each site row, once, with the ``holder_id`` of its uuid; None without a usable index."""
-        index, collation = self._earlier_index(), self.merge.collation
-        if not index:
-            return None
-        crowds = Crowds.of(collation.keyed(self.merge.sites.delivered(self.entity, "uuid"), ["uuid"]), "uuid")
-        if not index.serves(crowds.estimated_rows, collation):
+        index = self._earlier_index()
+        crowds = index and index.crowds_among(self.merge.sites.delivered(self.entity, "uuid"))
+        if not index or not index.serves(crowds.estimated_rows, self.merge.collation):
             return None
         rows = self._site_rows(*self._screened_columns(), *self.rule.self_link_columns)
-        with index.bucketed(self.merge.staging.store) as holders:
-            found = with_holders(collation.keyed(rows, ["uuid"]), holders, crowds)
-            return materialize(as_spelt(found), f"{self.entity}-recognised")
+        return index.recognise(self.merge.staging.store, rows, crowds)
 
     def _unknown(self) -> DataFrame:
         return self.recognised().where("holder_id IS NULL").drop("holder_id")

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitemerge.audits.backlog import chart_backlog
 from sitemerge.audits.origins import identity_clusters
 from sitemerge.audits.orphans import orphan_counts
 from sitemerge.functions.collation import Collation
@@ -97,6 +98,15 @@ def merge_resume_after_stop(
     )
 
 
+def merge_backlog(
+    spark: SparkSession, data_dir: str, cut_off: str = "2024-12-01 02:00", output_dir: str | None = None
+) -> DataFrame:
+    """Merge the rows typed in before ``cut_off``, then count per site the chart rows that wait for the next merge."""
+    output = output_store(spark, "monthly", output_dir).root
+    merged = run_merge(spark, data_dir, output, created_before=datetime.fromisoformat(cut_off))
+    return chart_backlog(Extract(spark, data_dir).sites(), merged.after.version)
+
+
 def merge_under_collation(
     spark: SparkSession, data_dir: str, collation: str = "loose", output_dir: str | None = None
 ) -> DataFrame:

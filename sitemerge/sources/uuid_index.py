@@ -15,11 +15,11 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitemerge.functions.collation import Collation
+from sitemerge.functions.collation import Collation, as_spelt
 from sitemerge.operators.conflicts import SOURCE_KEY
 from sitemerge.operators.crowds import Crowds
 from sitemerge.runtime.files import qualified
-from sitemerge.runtime.scratch import new_scratch_folder
+from sitemerge.runtime.scratch import materialize, new_scratch_folder
 from sitemerge.sources.store import Dataset, Staging, Store
 
 UUIDS_PER_BUCKET = 2_000_000
@@ -65,6 +65,15 @@ class UuidIndex:
             writer.saveAsTable(name, "parquet", path=qualified(spark, f"{staging.store.root}/{part}"))
         return replace(self, parts=[*self.parts, part])
 
+    def crowds_among(self, rows: DataFrame) -> Crowds:
+        return Crowds.of(Collation[self.collation].keyed(rows, ["uuid"]), "uuid")
+
+    def recognise(self, store: Store, rows: DataFrame, crowds: Crowds) -> DataFrame:
+        """Site rows, stored with the ``holder_id`` of their uuid, or null."""
+        with self.bucketed(store) as holders:
+            found = with_holders(Collation[self.collation].keyed(rows, ["uuid"]), holders, crowds)
+            return materialize(as_spelt(found), "recognised")
+
     def read(self, store: Store) -> DataFrame:
         """The rows, without regard to their buckets."""
         return store.read(Dataset(_NOTE, self.parts, _COLUMNS))

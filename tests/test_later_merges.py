@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from sitemerge.functions.collation import Collation
 from sitemerge.operators.crowds import Crowds, cluster
 from sitemerge.operators.redirects import add_redirects
-from sitemerge.plans import charts
 from sitemerge.plans.locations import backfill_stored
 from sitemerge.plans.merge import Merge
 from sitemerge.plans.sections import SECTIONS
@@ -105,7 +104,7 @@ def test_a_second_merge_shuffles_no_central_uuid_and_gives_what_a_plain_one_does
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
         return materialize(rows, label)
 
-    monkeypatch.setattr(charts, "materialize", explained)
+    monkeypatch.setattr(uuid_index, "materialize", explained)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         indexed, plain = (merge_obs(*first_month, ["a", "b"], lasting=lasting)[0]["obs"] for lasting in (True, False))
     assert re.search(r"\n {6}\+- Sort .*\n +\+- Project .*\n +\+- Filter .*\n +\+- FileScan .*Bucketed: true", plans[0])

@@ -27,6 +27,8 @@ from sitemerge.llm.common.tasks import Columns, map_batches, map_groups
 from sitemerge.operators.lookup import lookup
 
 _INDEX_NAME = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
+# Such as "!meta 0 {...}". Unlike a record's key, the first word has no host that a parenthesis closes.
+_METADATA = re.compile(r"![^\s)]*(\s|$)")
 _ENTRIES = "package string, url string, timestamp string, mime string, offset long, length long"
 _RECORDS = (
     "record_id string, record_type string, page_id string, url string, date string, refers_to_record string, "
@@ -43,16 +45,19 @@ def read_index(packages: DataFrame) -> DataFrame:
 
     It has the ``package``, the record's ``url``, ``timestamp`` and ``mime``, and the ``offset`` and
     ``length`` of its bytes in the package file. Indexes may be stored, deflated or gzipped; archives
-    must be stored. A package that is damaged or has no index fails the job by name.
+    must be stored. A package that is damaged or has no index fails the job by name. So does one whose
+    index does not list as many records as ``packages`` says in a column ``records``, if there is one.
     """
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        listed = (entry for batch in batches for package in batch["package"].to_pylist() for entry in _entries(package))
+        listed = (entry for batch in batches for package in batch.to_pylist() for entry in _entries(**package))
         while rows := list(islice(listed, 10_000)):
             yield zip(*rows)
 
     tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return map_batches(packages.select("package").dropna().repartition(tasks, "package").distinct(), entries, _ENTRIES)
+    records = F.col("records") if "records" in packages.columns else F.lit(None).cast("long")
+    distinct = packages.dropna(subset="package").repartition(tasks, "package").groupBy("package")
+    return map_batches(distinct.agg(F.max(records).alias("records")), entries, _ENTRIES)
 
 
 def read_records(index: DataFrame, range_bytes: int = 8 << 20, decode: bool = False) -> DataFrame:
@@ -96,7 +101,7 @@ def _reading(place: str) -> Iterator[None]:
         raise DamagedArchive(f"{place}: {error}") from error
 
 
-def _entries(package: str) -> Iterator[tuple]:
+def _entries(package: str, records: int | None) -> Iterator[tuple]:
     with storage.open_ranges(package) as file, _reading(package):
         directory = ZipDirectory(file)
 
@@ -107,13 +112,16 @@ def _entries(package: str) -> Iterator[tuple]:
                 raise DamagedArchive(f"{member.name} is compressed as a whole, so its records cannot be reached")
             return directory.data_offset(member), member.stored_size
 
-        for line in _index_lines(directory):
+        listed = 0
+        for listed, line in enumerate(_index_lines(directory), 1):
             _, timestamp, fields = line.split(" ", 2)
             entry = json.loads(fields)
             (start, size), offset, length = extent(entry["filename"]), int(entry["offset"]), int(entry["length"])
             if not 0 <= offset <= offset + length <= size:
                 raise DamagedArchive(f"the index points outside {entry['filename']}")
             yield package, entry.get("url"), timestamp, entry.get("mime"), start + offset, length
+        if records not in (None, listed):
+            raise DamagedArchive(f"the index lists {listed} of {records} records")
 
 
 def _index_lines(directory: ZipDirectory) -> Iterator[str]:
@@ -123,7 +131,7 @@ def _index_lines(directory: ZipDirectory) -> Iterator[str]:
     for index in indexes:
         parts = directory.content(index)
         lines = _lines(inflate(parts, GZIP) if index.name.endswith(".gz") else parts)
-        yield from (line for line in lines if line.strip() and not line.startswith("!"))
+        yield from (line for line in lines if line.strip() and not _METADATA.match(line))
 
 
 def _lines(parts: Iterable[bytes]) -> Iterator[str]:

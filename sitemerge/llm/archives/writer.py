@@ -21,6 +21,7 @@ from sitemerge.llm.archives.records import base32, compressed_record
 from sitemerge.llm.common import storage
 from sitemerge.llm.common.tasks import Columns, freeing_shuffles, map_batches, save
 from sitemerge.operators.lookup import lookup
+from sitemerge.runtime.files import qualified
 from sitemerge.runtime.scratch import release
 
 _ARCHIVE, _INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
@@ -57,9 +58,10 @@ def write_packages(
     A null id counts as the largest. A null URL is written as ``about:blank``, and spaces and control
     characters in one are percent-encoded. Other columns are ignored. ``captured_at`` defaults to now.
 
-    Returns ``list_packages(folder)``. A failed task may leave a package that this list does not name.
+    Returns ``list_packages(folder)``, which no pages leave empty. A failed task may leave a package that it lacks.
     """
     spark, when = pages.sparkSession, (captured_at or datetime.now(UTC)).astimezone(UTC)
+    folder = qualified(spark, folder)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(
         F.col("page_id").cast("long"),
@@ -91,7 +93,7 @@ def write_packages(
 def list_packages(spark: SparkSession, folder: str) -> DataFrame:
     """The whole packages that ``write_packages`` wrote to ``folder``: the location ``package`` and its ``records``."""
     listed = spark.read.schema(_PACKAGES).parquet(f"{folder}/{_LIST}")
-    return listed.select(F.concat(F.lit(f"{folder}/"), "name").alias("package"), "records")
+    return listed.select(F.concat(F.lit(f"{qualified(spark, folder)}/"), "name").alias("package"), "records")
 
 
 def _fill(package: zipfile.ZipFile, pages: Iterable[_Page], when: datetime, limit: int) -> int:
@@ -145,6 +147,9 @@ def _record_id(page_id: int | None, digest: str) -> str:
 
 
 def _sort_key(url: str) -> str:
-    """The URL with its host reversed, as web archive indexes sort: ``org,example)/path``."""
+    """The URL with its host reversed, as web archive indexes sort: ``org,example)/path``.
+
+    A line that starts with an exclamation mark would be taken for metadata, so that is escaped.
+    """
     host, rest = _HOST_AND_REST.match(url.lower()).groups()
-    return f"{','.join(reversed(host.split('.')))})/{rest}"
+    return f"{','.join(reversed(host.replace('!', '%21').split('.')))})/{rest}"

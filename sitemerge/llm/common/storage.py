@@ -1,6 +1,7 @@
 """Files that tasks write and read themselves, in a folder that all executors share.
 
 A location is a local path or any URI that pyarrow can open (``file:``, ``hdfs:``, ``s3:``, ``gs:``).
+To Spark a path without a scheme may mean another file system, so tasks are given only ``qualified`` ones.
 """
 
 from __future__ import annotations

@@ -22,7 +22,7 @@ from sitemerge.llm.common.tasks import Columns, freeing_shuffles, save
 from sitemerge.llm.language_model.ngrams import TRIES, ChunkNgrams, Sharding, ask_tries, build_tries
 from sitemerge.llm.language_model.trie import PROBABILITIES
 from sitemerge.llm.language_model.vocabulary import END, Unigrams, count_words, encode_corpus
-from sitemerge.runtime.files import create_text, read_text
+from sitemerge.runtime.files import create_text, qualified, read_text
 from sitemerge.runtime.scratch import release, scratch_scope
 
 # Every task holds the frequent contexts. N tokens have fewer than this many that were seen over N / this times.
@@ -46,7 +46,7 @@ class LanguageModel:
     """A model in a folder that all executors can read."""
 
     def __init__(self, spark: SparkSession, folder: str, shape: _Shape) -> None:
-        self._spark, self.folder, self._shape = spark, folder, shape
+        self._spark, self.folder, self._shape = spark, qualified(spark, folder), shape
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LanguageModel:

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import zipfile
 import zlib
 
@@ -54,6 +55,24 @@ def test_pages_come_back_with_revisits_resolved(spark, tmp_path):
     )
 
 
+def test_any_text_as_url_gives_one_right_row_per_page(spark, tmp_path):
+    draws = random.Random(1)
+    marks = [*"!!!.)/:?#%{} \t\r\n\0\x1c\x85\N{LINE SEPARATOR}\N{NO-BREAK SPACE}aİ😀", "http://", "!meta"]
+    urls = ["!not a url", "http://a.!b/", *("".join(draws.choices(marks, k=draws.randrange(7))) for _ in range(3000))]
+    rows = [(page, url, str(page % 1000)) for page, url in enumerate(urls)]
+    packages = write_packages(table(spark, rows, SCHEMA), str(tmp_path))
+    assert all(row.package.startswith("file:/") for row in packages.collect())
+    records = resolve_revisits(read_records(read_index(packages)))
+    expected = [(page, len(html), page % 1000 if page >= 1000 else None) for page, _, html in rows]
+    assert_rows(records.select("page_id", "payload_bytes", "refers_to"), expected)
+
+
+def test_an_index_that_lists_too_few_records_fails_by_name(spark, tmp_path):
+    write_foreign_package(tmp_path / "short.wacz", RESOURCE.encode())
+    with pytest.raises(PythonException, match="short.wacz: the index lists 1 of 2 records"):
+        read_index(packages_at(spark, tmp_path / "short.wacz").selectExpr("*", "2L AS records")).collect()
+
+
 def test_packages_roll_over_are_ordinary_zip_files_and_can_be_read_in_part(spark, tmp_path):
     rows = [(n, f"http://a.example/{n}", "small" if n % 3 else "the same large page") for n in range(300)]
     packages = write_packages(table(spark, rows, SCHEMA), str(tmp_path), min_revisit_bytes=6, package_bytes=20_000)
@@ -70,7 +89,7 @@ def test_packages_roll_over_are_ordinary_zip_files_and_can_be_read_in_part(spark
 
 
 def write_foreign_package(path, record, method=zipfile.ZIP_STORED):
-    line = "example,a)/ 2020 " + json.dumps({"filename": "x.warc", "offset": "3", "length": str(len(record))})
+    line = "!example,a)/ 2020 " + json.dumps({"filename": "x.warc", "offset": "3", "length": str(len(record))})
     with zipfile.ZipFile(path, "w") as package:
         package.writestr("pages/pages.jsonl", "{}" * 99, zipfile.ZIP_DEFLATED)
         package.writestr("archive/x.warc", b"pad" + record, method)

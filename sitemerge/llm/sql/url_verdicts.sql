@@ -18,8 +18,9 @@ judged AS (
     ) AS longest
     FROM urls u
 )
+-- The globs are stated for URLs that are spelt canonically already.
 SELECT page_id, host, path, longest.rule AS rule,
     coalesce(longest.verdict, CASE WHEN regexp_matches(host || path || query,
-        '(?s)^([^/?]*\.)?ads[.-]|/wp-admin/|/login($|\?)|\?.*sessionid=|^[^/?]*/.*\.(exe|zip|mp.)$'
+        '(?s)^([^/?]*\.)?ads[.-]|/wp-admin/|/login($|\?)|\?.*sessionid=|^[^/?]*/.*\.(exe|zip|mp.)($|\?)'
     ) THEN 'block' ELSE 'allow' END) AS verdict
 FROM judged

@@ -6,12 +6,14 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitemerge.llm.common.tasks import arrow_function
 from sitemerge.llm.urls.automaton import NO_MATCH, GlobAutomaton, escape
+from sitemerge.llm.urls.canonical import canonical
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -44,7 +46,7 @@ class SiteRule:
 
 @dataclass(frozen=True)
 class GlobRule:
-    """Fits the URLs whose canonical form, ``host/path?query``, matches ``pattern`` (see ``automaton``)."""
+    """Fits the URLs whose ``canonical`` form, with or without its query, matches ``pattern`` (see ``automaton``)."""
 
     verdict: str
     pattern: str
@@ -61,23 +63,31 @@ def judge_urls(
     The longest site rule that fits decides, the earlier one in a tie, and is named in ``rule``. Failing
     that, the first glob rule that fits decides, and failing that, ``default``. ``pattern`` is the glob
     that matched, if any. Every row stays, nothing is shuffled, and columns with these names are replaced.
+    No pages give no rows.
     """
     outcomes = [
         {"rule": str(rule), "verdict": rule.verdict, "pattern": pattern}
         for rule in sorted(site_rules, key=lambda rule: -len(str(rule)))
         for pattern in rule.patterns
-    ] + [{"verdict": rule.verdict, "pattern": rule.pattern} for rule in glob_rules]
+    ]
+    first_glob = len(outcomes)
+    outcomes += [{"verdict": rule.verdict, "pattern": rule.pattern} for rule in glob_rules]
     patterns = [outcome["pattern"] for outcome in outcomes]
     if sum(map(len, patterns)) > MAX_PATTERN_CHARACTERS:
         raise ValueError(f"the rules may have {MAX_PATTERN_CHARACTERS} characters at most; join longer lists of hosts")
     if not {default, *(outcome["verdict"] for outcome in outcomes)} <= {ALLOW, BLOCK}:
         raise ValueError(f"a verdict is {ALLOW!r} or {BLOCK!r}")
     fields = ("rule", "verdict", "pattern")
-    automaton = GlobAutomaton(patterns)
-    table = pa.array([{"verdict": default}, *outcomes], pa.struct([(name, pa.string()) for name in fields]))
+    sites, globs = GlobAutomaton(patterns[:first_glob]), GlobAutomaton(patterns[first_glob:])
+    table = pa.array([*outcomes, {"verdict": default}], pa.struct([(name, pa.string()) for name in fields]))
 
     def decide(urls: pa.Array) -> pa.Array:
-        return table.take(automaton.first_match(urls.to_pylist()) - NO_MATCH)
+        as_written = urls.to_pylist()
+        whole = list(map(canonical, as_written))
+        bare = [address.partition("?")[0] for address in whole]
+        found = np.array([sites.first_match(as_written), globs.first_match(whole), globs.first_match(bare)])
+        numbers = np.where(found == NO_MATCH, len(table) - 1, found + [[0], [first_glob], [first_glob]])
+        return table.take(numbers.min(axis=0))
 
     host, path, query = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_PATH_QUERY, part) for part in (1, 2, 3))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from sitemerge.llm.queries import GLOB_RULES, SITE_RULES
 from sitemerge.llm.urls import ALLOW, BLOCK, SiteRule, judge_urls
 from sitemerge.llm.urls.automaton import NO_MATCH, GlobAutomaton
+from sitemerge.llm.urls.canonical import canonical
 from tests.llm.support import plan_of, table
 from tests.support import assert_rows
 
@@ -29,6 +30,19 @@ def test_the_first_matching_pattern_is_found_across_word_boundaries(padding, pat
     assert GlobAutomaton(patterns).first_match([*texts, patterns[0]]).tolist() == [*expected, 0]
 
 
+@pytest.mark.parametrize(
+    "address, expected",
+    [
+        ("user:p@ss@%41.Net.:80", "a.net/"),
+        ("[::1]:8/a//./b/../%7ec%2f/?q=%2e%2e/%c3", "[::1]/a/~c%2F/?q=../%C3"),
+        ("a.net/../%2E%2E/b/.", "a.net/b/"),
+        ("a.net?x", "a.net/?x"),
+    ],
+)
+def test_canonical_forms_are_stable(address, expected):
+    assert canonical(address) == canonical(expected) == expected
+
+
 CASES = [
     ("https://a.org/", "a.org", "/", "org/", ALLOW),
     ("https://org/x", "org", "/x", "org/", ALLOW),
@@ -44,6 +58,10 @@ CASES = [
     ("http://ads.shop.com/fr/1", "ads.shop.com", "/fr/1", "com/fr/", ALLOW),
     ("http://ads.shop.com/it/1", "ads.shop.com", "/it/1", None, BLOCK),
     ("http://a.net/song.mp3#t=1", "a.net", "/song.mp3", None, BLOCK),
+    ("http://a.net/x.exe?dl=1", "a.net", "/x.exe", None, BLOCK),
+    ("http://a.net/%6Cogin", "a.net", "/%6Cogin", None, BLOCK),
+    ("http://u@ads.a.net:8080", "u@ads.a.net:8080", "", None, BLOCK),
+    ("http://ads.b@a.net/wp-admin/../", "ads.b@a.net", "/wp-admin/../", None, ALLOW),
     ("example.org/es/", "", "", None, ALLOW),
     ("", "", "", None, ALLOW),
     (None, "", "", None, ALLOW),

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
 _MARKERS = re.compile(r"(?: {0,3}>)*")
-_ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|a écrit|schrieb|escribió)\b[^:]{0,80}:\s*$")
+_NO_NEW_SENTENCE = r"(?:(?![.!?] [A-Z][a-z]* [a-z])[^:]){0,80}"
+_ATTRIBUTION = re.compile(rf"\b(?:wrote|writes|said|a écrit|schrieb|escribió)\b{_NO_NEW_SENTENCE}:\s*$")
 _FENCE = "```"
 _SENTENCE_END = re.compile(r"(?<=[.!?]) |(?<=。)")
+_DATED = re.compile(r"\s*(?:On|Am|Le|El) .{0,30}\d")
+_SHORT_WORD, _INITIAL = re.compile(r"\b\w{1,4}\.$"), re.compile(r"\b[A-Z]\.$")
 
 
 class Passage(NamedTuple):
@@ -23,45 +25,76 @@ class Passage(NamedTuple):
     depth: int
     key: int
     length: int
+    doubtful_block: int
+    """Where nothing introduces the marked lines that it lies in, their hash; else 0."""
 
 
-def parse_message(text: str) -> tuple[str, list[Passage]]:
+class _Line(NamedTuple):
+    depth: int
+    text: str
+    markers: str
+    doubtful_block: int = 0
+
+
+def parse_message(text: str, own_blocks: Collection[int] = ()) -> tuple[str, list[Passage]]:
     """A message without its quotations, and the distinct passages at each depth of it.
 
-    A quoted line starts with one ``>`` per level, except within a code fence. The line that introduces
-    a quotation ("Ann wrote:") goes with it. A text without quotations is returned as it is.
+    A quoted line starts with one ``>`` per level, except within a code fence. The sentence that introduces
+    a quotation ("Ann wrote:") goes with it. Marked lines that nothing introduces are doubtful, as ``>= 18``
+    is; those named in ``own_blocks`` stay. A text without quotations is returned as it is.
     """
-    lines = list(_lines_by_depth(text))
-    is_plain = not any(depth for depth, _ in lines)
-    lines = _without_attributions(lines)
-    paragraphs = groupby(lines, lambda line: (line[0], bool(line[1].strip())))
-    passages = {
-        passage for (depth, _), paragraph in paragraphs for passage in _passages(depth, [line for _, line in paragraph])
-    }
-    own_parts = ("\n".join(line for _, line in part) for depth, part in groupby(lines, itemgetter(0)) if not depth)
-    own_text = text if is_plain else "\n\n".join(part.strip("\r\n") for part in own_parts if part.strip())
-    return own_text, sorted(passages)
-
-
-def _lines_by_depth(text: str) -> Iterator[tuple[int, str]]:
-    in_fence = False
-    for line in text.split("\n"):
-        markers = "" if in_fence else _MARKERS.match(line)[0]
-        in_fence ^= line.lstrip().startswith(_FENCE) and line.count(_FENCE) == 1
-        yield markers.count(">"), line[len(markers) :]
+    lines = list(_without_attributions(list(_lines_by_depth(text))))
+    paragraphs = groupby(lines, lambda line: (line.depth, line.doubtful_block, bool(line.text.strip())))
+    passages = {passage for _, paragraph in paragraphs for passage in _passages(list(paragraph))}
 
+    def is_own(line: _Line) -> bool:
+        return not line.depth or line.doubtful_block in own_blocks
 
-def _without_attributions(lines: Sequence[tuple[int, str]]) -> list[tuple[int, str]]:
-    kept, depth_below = [], 0
-    for depth, line in reversed(lines):
-        if not (depth_below > depth and _ATTRIBUTION.search(line)):
-            kept.append((depth, line))
-        depth_below = depth if line.strip() else max(depth, depth_below)
-    return kept[::-1]
+    if not all(map(is_own, lines)):
+        parts = ("\n".join(line.markers + line.text for line in part) for own, part in groupby(lines, is_own) if own)
+        text = "\n\n".join(part.strip("\r\n") for part in parts if part.strip())
+    return text, sorted(passages)
 
 
-def _passages(depth: int, lines: Sequence[str]) -> Iterator[Passage]:
+def _lines_by_depth(text: str) -> Iterator[_Line]:
+    in_fence = False
+    for line in text.split("\n"):
+        markers = "" if in_fence else _MARKERS.match(line)[0]
+        in_fence ^= line.lstrip().startswith(_FENCE) and line.count(_FENCE) == 1
+        yield _Line(markers.count(">"), line[len(markers) :], markers)
+
+
+def _without_attributions(lines: Sequence[_Line]) -> Iterator[_Line]:
+    """The lines less the sentences that introduce a quotation. Outermost blocks that have none are marked."""
+    introduces, depth_below = [], 0
+    for line in reversed(lines):
+        introduces.append(depth_below > line.depth and _ATTRIBUTION.search(line.text))
+        depth_below = line.depth if line.text.strip() else max(line.depth, depth_below)
+    introduced = False
+    for quoted, members in groupby(zip(lines, reversed(introduces)), lambda member: member[0].depth > 0):
+        block = list(members)
+        doubt = _hash("\n".join(line.markers + line.text for line, _ in block)) if quoted and not introduced else 0
+        introduced = any(attribution for _, attribution in block)
+        for line, attribution in block:
+            if not attribution:
+                yield line._replace(doubtful_block=doubt) if doubt else line
+            elif before := _before_last_sentence(line.text[: attribution.start()]):
+                yield line._replace(text=before, doubtful_block=doubt)
+
+
+def _before_last_sentence(text: str) -> str:
+    """Within a mail client's "On Jan. 5, ..." a full stop after a short word ends no sentence, nor ever an initial."""
+    no_end = _SHORT_WORD if _DATED.match(text) else _INITIAL
+    ends = (end.start() for end in _SENTENCE_END.finditer(text))
+    return text[: max((end for end in ends if not no_end.search(text, max(end - 6, 0), end)), default=0)]
+
+
+def _passages(lines: Sequence[_Line]) -> Iterator[Passage]:
     """Sentences survive a quotation being wrapped anew; lines serve for text without full stops."""
-    normal = [" ".join(unicodedata.normalize("NFKC", line).casefold().split()) for line in lines]
+    normal = [" ".join(unicodedata.normalize("NFKC", line.text).casefold().split()) for line in lines]
     for passage in filter(str.strip, (*normal, *_SENTENCE_END.split(" ".join(normal)))):
-        yield Passage(depth, xxh3_64_intdigest(passage.encode()) >> 1, len(passage))
+        yield Passage(lines[0].depth, _hash(passage), len(passage), lines[0].doubtful_block)
+
+
+def _hash(text: str) -> int:
+    return xxh3_64_intdigest(text.encode()) >> 1

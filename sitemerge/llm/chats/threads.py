@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitemerge.llm.chats.origins import own_blocks, quoted_parents
 from sitemerge.llm.chats.quotations import parse_message
 from sitemerge.llm.common.chunks import text_slices
 from sitemerge.llm.common.tasks import Columns, map_batches, save
@@ -24,8 +25,9 @@ TEMPLATE = "<|%s|>\n%s<|end|>\n"
 
 _PARSED = (
     "conv_id long, turn long, role string, digest long, text string, "
-    "passages array<struct<depth: int, key: long, length: int>>"
+    "passages array<struct<depth: int, key: long, length: int, doubtful_block: long>>"
 )
+_THREADED = "conv_id long, turn long, role string, text string, reply_to long, linked_by_quote boolean, position long"
 _PARSE_BYTES = 1 << 20
 _NUMBERS_PER_RANGE = 1 << 16
 
@@ -33,17 +35,19 @@ _NUMBERS_PER_RANGE = 1 << 16
 def thread_messages(messages: DataFrame) -> DataFrame:
     """One row per distinct message (``conv_id``, ``turn``, ``role``, ``text``), with its quotations removed.
 
-    A quoted passage is joined to the first message of the conversation that has it as its own text.
-    A message answers the earlier one that most of its outermost traceable quotation comes from. If it
-    quotes nothing, a later message's nested quotations may show what it answers; failing that, it
-    answers the message before it.
+    A message answers the earlier one that most of its outermost traceable quotation comes from, going by
+    the passages that only one message has as its own text. If it quotes only passages that several have,
+    the first holder after the message quoted within counts, or else the latest. If it quotes nothing, a later
+    message's nested quotations may show what it answers; failing that, it answers the message before it.
+    Marked lines that nothing introduces and no other message has are the message's own, and stay.
 
     The added columns are ``reply_to``, the turn answered (null for the opening message);
     ``linked_by_quote``; and ``position``, from 0, in reply order: each message is followed by its
     replies, earliest first, and each of those by its own.
 
     Repeated rows count once. Null turns come last, and ties go by role and text. Messages with a null
-    ``conv_id`` make one conversation. A null text is empty, and other columns are ignored.
+    ``conv_id`` make one conversation. A null text is empty, other columns are ignored, and no messages
+    give no rows.
     """
     parsed = save(_parse(messages), "parsed-messages")
     distinct = drop_repeats(parsed, ["conv_id", "turn", "role", "digest"]).withColumn("undated", F.isnull("turn"))
@@ -55,25 +59,29 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     openings = numbered.groupBy("conversation").agg(F.min("message").alias("opening"))
     placed = lookup(numbered.select("conversation", "message"), openings, ["conversation"], "inner")
     answered = "coalesce(quoted, if(message > opening, message - 1, NULL)) AS parent"
-    linked = lookup(placed, _quoted_parents(numbered), ["message"])
+    linked = lookup(placed, quoted_parents(numbered), ["message"])
     tree = save(linked.selectExpr("message", "opening", answered, "quoted IS NOT NULL AS linked_by_quote"), "replies")
 
     entered = follow_links(_tour(tree)).where("node % 2 = 0").selectExpr("node DIV 2 AS message", "-steps AS moment")
     walked = allocate_ids(lookup(tree, entered, ["message"], "inner"), ["opening", "moment"], no_ids, "place")
     turns = numbered.selectExpr("message", "turn AS reply_to")
-    return lookup(numbered, lookup(walked, turns, {"parent": "message"}), ["message"], "inner").selectExpr(
-        "conv_id", "turn", "role", "text", "reply_to", "linked_by_quote", "place - opening AS position"
+    findings = lookup(lookup(walked, turns, {"parent": "message"}), own_blocks(numbered), ["message"])
+    threaded = lookup(numbered, findings, ["message"], "inner").selectExpr(
+        "conv_id", "turn", "role", "text", "reply_to", "linked_by_quote", "place - opening AS position", "own_blocks"
     )
+    return map_batches(threaded, _settle_doubts, _THREADED)
 
 
-def format_conversations(threaded: DataFrame, template: str = TEMPLATE, part_messages: int = 256) -> DataFrame:
+def format_conversations(threaded: DataFrame, template: str = TEMPLATE, part_messages: int | None = 256) -> DataFrame:
     """Render the result of ``thread_messages`` for training: ``conv_id``, ``part``, ``messages`` and ``text``.
 
     ``template`` is filled with each message's role ("unknown" if null) and text. A conversation with more
-    than ``part_messages`` messages takes several rows, numbered by ``part`` from 0.
+    than ``part_messages`` messages takes several rows, numbered by ``part`` from 0, so that no row outgrows
+    a task. With None, each conversation is one row however long it is.
     """
     message = F.struct("position", "turn", "role", "text", "reply_to", "linked_by_quote")
-    parts = threaded.withColumn("part", F.expr(f"position DIV {part_messages:d}")).groupBy("conv_id", "part")
+    part = F.expr(f"position DIV {part_messages:d}" if part_messages else "0L")
+    parts = threaded.withColumn("part", part).groupBy("conv_id", "part")
     rendered = F.transform(
         "messages", lambda one: F.format_string(template, F.coalesce(one["role"], F.lit("unknown")), one["text"])
     )
@@ -82,9 +90,15 @@ def format_conversations(threaded: DataFrame, template: str = TEMPLATE, part_mes
 
 
 def _parse(messages: DataFrame) -> DataFrame:
+    """A text with doubtful blocks stays whole until the join has told which of them are quotations."""
+
+    def parse(text: str) -> tuple[str, list]:
+        own_text, passages = parse_message(text)
+        return text if any(passage.doubtful_block for passage in passages) else own_text, passages
+
     def parse_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in text_slices(batches, _PARSE_BYTES):
-            yield *rows.columns[:-1], *zip(*map(parse_message, rows["text"].to_pylist()))
+            yield *rows.columns[:-1], *zip(*map(parse, rows["text"].to_pylist()))
 
     text = F.coalesce("text", F.lit(""))
     ids = (F.col(name).cast("long") for name in ("conv_id", "turn"))
@@ -92,19 +106,13 @@ def _parse(messages: DataFrame) -> DataFrame:
     return map_batches(rows, parse_all, _PARSED)
 
 
-def _quoted_parents(messages: DataFrame) -> DataFrame:
-    """For each ``message`` of which quotations tell, the message that it answers: ``quoted``."""
-    passages = messages.select("conversation", "message", F.inline("passages")).selectExpr(
-        "xxhash64(conversation, key) AS passage", "message", "depth", "length"
-    )
-    origins = passages.where("depth = 0").groupBy("passage").agg(F.min("message").alias("origin"))
-    traced = lookup(passages.where("depth > 0"), origins, ["passage"], "inner").where("origin < message")
-    votes = traced.groupBy("message", "depth", "origin").agg(F.sum("length").alias("length"))
-    levels = votes.groupBy("message", "depth").agg(F.expr("max(struct(length, origin)).origin AS origin"))
-    # The message of each level answers that of the next deeper one. Its own word counts for most.
-    replier = "coalesce(lag(origin) OVER (PARTITION BY message ORDER BY depth), message) AS replier"
-    claims = levels.selectExpr(replier, "depth", "origin").where("origin < replier")
-    return claims.groupBy(F.col("replier").alias("message")).agg(F.expr("max(struct(-depth, origin)).origin AS quoted"))
+def _settle_doubts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for rows in batches:
+        texts = rows["text"]
+        if rows["own_blocks"].null_count < len(rows):
+            doubted = zip(texts.to_pylist(), rows["own_blocks"].to_pylist())
+            texts = [text if own is None else parse_message(text, set(own))[0] for text, own in doubted]
+        yield (texts if name == "text" else rows[name] for name in rows.column_names[:-1])
 
 
 def _tour(tree: DataFrame) -> DataFrame:

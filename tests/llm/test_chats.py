@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from sitemerge.llm.chats import format_conversations, thread_messages, threads
+from sitemerge.llm.chats import format_conversations, origins, thread_messages, threads
 from sitemerge.llm.chats.quotations import parse_message
 from tests.llm.support import ODD_TEXTS, prose, table
 from tests.support import assert_rows
@@ -28,6 +28,9 @@ def quoting(quoted, text):
         ("Sam wrote:\nno quotation follows", "Sam wrote:\nno quotation follows", {0}),
         ("Sam wrote:\n> \n\nTo an empty message.", "To an empty message.", {0}),
         ("> nothing of its own", "", {1}),
+        ("Take 5 mg twice a day. That corrects what you said here:\n> Take 50.", "Take 5 mg twice a day.", {0, 1}),
+        ("I said no. Here is why:\n> Take 50.", "I said no. Here is why:", {0, 1}),
+        ("On Jan. 5, 2024 at 9 a.m. Dr. Lee wrote:\n> Hi.\nYes. J. Doe said:\n> Bye.", "Yes.", {0, 1}),
     ],
 )
 def test_quotations_are_told_from_own_text(text, own, depths):
@@ -44,7 +47,8 @@ def test_a_conversation_worked_out_by_hand(spark):
         (1, 4, "user", "> > And how do I store it?\n> In a box.\n\nThanks."),
         (1, 5, None, "> Something nobody said.\n> Said only later.\nHm."),
         (1, 6, "user", "Said only later."),
-        (2, 0, "user", "> Use flour.\nFrom another conversation."),
+        (2, 0, "user", "Sam wrote:\n> Use flour.\nFrom another conversation."),
+        (2, 1, "user", "> Use flour.\nNothing here says that this is a quotation."),
     ]
     threaded = thread_messages(table(spark, rows[::-1], SCHEMA))
     assert_rows(
@@ -58,10 +62,47 @@ def test_a_conversation_worked_out_by_hand(spark):
             (1, 5, 5, 4, False, "Hm."),
             (1, 6, 6, 5, False, "Said only later."),
             (2, 0, 0, None, False, "From another conversation."),
+            (2, 1, 1, 0, False, rows[-1][3]),
         ],
     )
     parts = format_conversations(threaded, "%s: %s|", part_messages=5).where("part = 1")
     assert_rows(parts.select("conv_id", "text"), [(1, "unknown: Hm.|user: Said only later.|")])
+    assert format_conversations(threaded, part_messages=None).count() == 2
+
+
+def plain_threads(messages):
+    """For messages given as their own text and those that they quote, outermost first: each one's parent."""
+    claims = defaultdict(list)
+    for turn, (_, *quoted) in enumerate(messages):
+        holders = [[other for other, (own, *_) in enumerate(messages) if own == text] for text in quoted]
+        sure, replier = [turn, *(found[0] if len(found) == 1 else None for found in holders), None], turn
+        for depth, found in enumerate(holders, 1):
+            above, below = turn if sure[depth - 1] is None else sure[depth - 1], sure[depth + 1]
+            after = [other for other in found if below is not None and below < other < turn]
+            origin = after[0] if after else max(other for other in found if other < above)
+            if origin < replier:
+                claims[replier].append((-depth, origin))
+            replier = origin
+    return [None, *(max(claims[turn], default=(0, turn - 1))[1] for turn in range(1, len(messages)))]
+
+
+def test_repeated_texts_and_marked_lines_of_ones_own_give_what_a_plain_threader_does(spark, monkeypatch):
+    monkeypatch.setattr(origins, "_NUMBERS_PER_RANGE", 16)
+    draws = random.Random(2)
+    messages = [("Tea?",), ("Yes.",), ("Milk?",), ("Yes.",), ("Good.", "Yes.", "Milk?"), ("Here.", "Yes.", "Tea?")]
+    for turn in range(len(messages), 300):
+        own = draws.choice(["Yes.", "No.", f"Point {turn}."])
+        messages.append((own, *draws.choice(messages)[: draws.randrange(4)]))
+    parents = plain_threads(messages)
+    assert parents[4:6] == [3, 1]
+
+    rows, expected = [], []
+    for turn, (own, *quoted) in enumerate(messages):
+        own += draws.choice(["", "\n>= 18 adult\n>>> 1 + 1"])
+        lines = [f"{'>' * depth} {text}" for depth, text in enumerate(quoted, 1)]
+        rows.append((1, turn, "user", "\n".join([*lines[::-1], own])))
+        expected.append((turn, parents[turn], own))
+    assert_rows(thread_messages(table(spark, rows, SCHEMA)).select("turn", "reply_to", "text"), expected)
 
 
 def test_a_large_tree_is_recovered_from_rewrapped_quotations(spark, monkeypatch):

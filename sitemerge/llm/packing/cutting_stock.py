@@ -7,12 +7,16 @@ its cost does not depend on the number of pieces.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
+MAX_PRICINGS = 1000
+
 _TOLERANCE = 1e-9
-_MAX_PRICINGS = 1000
 
 
 def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -27,17 +31,18 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
 
 
 def solve_relaxation(
-    sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 1e-4
+    sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 1e-4, max_pricings: int = MAX_PRICINGS
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (rows) and their fractional uses that meet ``demand`` exactly, within ``gap`` of the optimum.
 
     This is the revised simplex method, with the knapsack offering the columns to enter. The total size
-    of the pieces and Farley's bound tell when the optimum is near. Every step is feasible.
+    of the pieces and Farley's bound tell when the optimum is near. Every step is feasible, so after
+    ``max_pricings`` knapsacks the solution so far is returned, and the gap that is left is logged.
     """
     patterns = np.diag(capacity // sizes)
     inverse = np.diag(1 / (capacity // sizes))
     uses, least = inverse @ demand, sizes @ demand / capacity
-    for _ in range(_MAX_PRICINGS):
+    for _ in range(max_pricings):
         prices = inverse.sum(axis=0)
         offered = best_patterns(sizes, prices, capacity).astype(float)
         least = max(least, uses.sum() / (offered @ prices).max(initial=1))
@@ -54,6 +59,8 @@ def solve_relaxation(
             inverse -= np.outer(direction, row)
             uses, prices = np.maximum(uses - step * direction, 0), prices - gain * row
             uses[leaving], inverse[leaving], patterns[leaving] = step, row, entering
+    else:
+        log.warning("a gap of %.3f%% is left after %d pricings", 100 * (uses.sum() / least - 1), max_pricings)
     return patterns, uses
 
 

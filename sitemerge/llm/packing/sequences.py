@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from sitemerge.llm.common.ranking import total_before
 from sitemerge.llm.common.tasks import save
-from sitemerge.llm.packing.cutting_stock import round_patterns, solve_relaxation
+from sitemerge.llm.packing.cutting_stock import MAX_PRICINGS, round_patterns, solve_relaxation
 from sitemerge.llm.packing.tokenizing import ID_BYTES, cut_documents
-from sitemerge.operators.lookup import flag_found, lookup
+from sitemerge.operators.lookup import lookup
 from sitemerge.runtime.scratch import release
 
 # Lengths are rounded up to this many sizes, which bounds the histogram, the linear program and the broadcast plan.
@@ -24,7 +24,6 @@ MAX_SIZES = 256
 
 _PLAN_COLUMNS = ("plan_size", "first_rank", "end_rank", "first_sequence", "per_sequence")
 _TOKEN_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": str(32 << 20)}
-_MAX_TIED_PIECES = 10_000
 
 
 def pack_documents(
@@ -34,6 +33,9 @@ def pack_documents(
     end_id: int = 1,
     max_padding: float = 0.02,
     seed: int = 0,
+    *,
+    max_sizes: int = MAX_SIZES,
+    max_pricings: int = MAX_PRICINGS,
 ) -> DataFrame:
     """Pack the texts of ``documents`` (``doc_id``, ``text``) into sequences of at most ``sequence_length`` tokens.
 
@@ -41,15 +43,17 @@ def pack_documents(
     ``sequence_length`` tokens, and the pieces are placed whole by cutting-stock patterns. Patterns that
     would leave more than ``max_padding`` of a sequence empty are dissolved: their pieces are laid end to
     end, and cut once more where a sequence is full. With ``max_padding=1`` there is no such cut.
+    The plan knows ``max_sizes`` lengths; as many as ``sequence_length`` make it exact, and slower to find.
 
     The result has one row per piece: ``doc_id``; ``start``, the document's ids before it; ``length``;
     ``doc_tokens``; ``sequence_id``, consecutive from 0; ``offset`` there, without gaps; and ``ids``, as
     little-endian 32-bit numbers. Every row is packed, even with a null or repeated id, and other
     columns are ignored. ``tokenizer_file`` is a JSON file of the ``tokenizers`` library on this machine.
+    The result does not depend on the order or partitioning of the rows, and no documents give no pieces.
     """
     if sequence_length < 1:
         raise ValueError("a sequence must hold at least one token")
-    step = -(-sequence_length // MAX_SIZES)
+    step = -(-sequence_length // max_sizes)
     cut = cut_documents(documents, tokenizer_file, sequence_length, end_id).withColumns(
         {"piece": F.monotonically_increasing_id(), "draw": F.xxhash64(F.lit(seed), "doc_id", "start", "ids")}
     )
@@ -59,12 +63,13 @@ def pack_documents(
     histogram = sized.groupBy("size").agg(F.count("*"), F.sum("length")).collect()
     sizes, demand, tokens = np.array(sorted(histogram), np.int64).reshape(-1, 3).T
 
-    patterns, uses = solve_relaxation(sizes, demand, sequence_length // step)
+    patterns, uses = solve_relaxation(sizes, demand, sequence_length // step, max_pricings=max_pricings)
     rounded = round_patterns(patterns, uses, demand)
     tight = [use for use in rounded if use[0] @ (tokens / demand) >= (1 - max_padding) * sequence_length]
     plan = F.broadcast(documents.sparkSession.createDataFrame(_rank_ranges(tight, sizes)))
 
-    ranked = total_before(_untied(sized), "size", F.lit(1), ["piece"], int(demand.sum()))
+    untied = save(_untied(sized, int(demand.sum())), "untied")
+    ranked = total_before(untied, "size", F.lit(1), ["piece"], int(demand.sum()))
     in_range = F.expr("size = plan_size AND before >= first_rank AND before < end_rank")
     sequence = "first_sequence + (before - first_rank) DIV per_sequence AS sequence_id"
     assigned = save(ranked.join(plan, in_range, "left").selectExpr("piece", "length", "draw", sequence), "assigned")
@@ -73,7 +78,7 @@ def pack_documents(
         _end_to_end(assigned.where("sequence_id IS NULL"), loose_pieces, sum(use[1] for use in tight), sequence_length)
     )
     placements = save(places, "placements")
-    release(assigned)
+    release(untied, assigned)
     return lookup(placements, pieces.drop("length"), ["piece"], "inner").selectExpr(
         "doc_id",
         "start + skipped AS start",
@@ -103,11 +108,11 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: i
     )
 
 
-def _untied(pieces: DataFrame) -> DataFrame:
-    """Give the pieces of a row that is repeated very often different draws, lest one task rank them all."""
-    crowded = pieces.groupBy("draw").count().where(F.col("count") > _MAX_TIED_PIECES)
-    marked = flag_found(pieces, crowded, ["draw"], "crowded")
-    return marked.withColumn("draw", F.expr("if(crowded, xxhash64(piece), draw)")).drop("crowded")
+def _untied(pieces: DataFrame, count: int) -> DataFrame:
+    """Draw the copies of a piece by their copy number, lest one task rank them all. Any copy may take any number."""
+    copies = pieces.withColumnRenamed("draw", "original").withColumn("draw", F.xxhash64("piece"))
+    numbered = total_before(copies, "original", F.lit(1), ["piece"], count)
+    return numbered.withColumn("draw", F.xxhash64("original", "before")).drop("original", "before")
 
 
 def _rank_ranges(uses: list[tuple[np.ndarray, int]], sizes: np.ndarray) -> pa.Table:

@@ -95,6 +95,18 @@ def test_one_row_repeated_at_a_length_that_no_pattern_suits(spark):
     assert check_round_trip(pack_documents(documents(spark, rows), default_tokenizer(), 16).collect(), rows, 16) == 0
 
 
+def test_very_many_copies_among_other_rows_pack_alike_in_any_layout(spark):
+    rows = [(7, " a" * 8)] * 12_000 + mixed_rows()[:300]
+    first, second = (documents(spark, *layout) for layout in ((rows, 2), (rows[::-1], 5)))
+    assert_rows(pack_documents(first, default_tokenizer(), 32), pack_documents(second, default_tokenizer(), 32))
+
+
+def test_a_solver_that_runs_out_of_pricings_says_so_and_still_meets_the_demand(caplog):
+    sizes, demand = np.array([14, 31, 36, 45]), np.array([211, 395, 610, 97])
+    patterns, uses = solve_relaxation(sizes, demand, 100, max_pricings=1)
+    assert uses @ patterns == pytest.approx(demand) and "is left after 1 pricings" in caplog.text
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     schema = "doc_id long, start long, length long, sequence_id long, offset long, ids binary"
     rows = [(2, 0, 0, 2, [7]), (1, 0, 0, 0, [5, 6]), (None, 0, 1, 0, [8, 9])]

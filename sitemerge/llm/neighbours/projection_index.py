@@ -7,8 +7,9 @@ projected distance, until one as near as the k-th best so far would most likely
 
 from __future__ import annotations
 
+import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
@@ -45,6 +46,15 @@ class KdTree:
         self._points = np.ascontiguousarray(points[self._members].transpose(0, 2, 1))
         self._points[-1, :, len(leaves[-1]) :] = np.inf
 
+    def arrays(self) -> dict[str, np.ndarray]:
+        return vars(self)
+
+    @classmethod
+    def from_arrays(cls, arrays: Mapping[str, np.ndarray]) -> KdTree:
+        tree = cls.__new__(cls)
+        vars(tree).update(arrays)
+        return tree
+
     def _split(self, points: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
         if len(members) <= LEAF_SIZE:
             yield members
@@ -76,35 +86,60 @@ class KdTree:
             waiting = waiting[ready:]
 
 
-class ProjectionIndex:
-    """Finds large inner products among non-zero vectors of one length.
+class Projection:
+    """The low-dimensional space that all shards share. ``radius`` is the largest norm of any vector.
 
     One more coordinate lifts all vectors on to a sphere, where the largest inner product with a
     query is the smallest distance from it (Bachrach et al., 2014). That coordinate can outweigh all
     the others, so it is not projected but kept as an axis of its own, scaled as the test allows.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, confidence: float, seed: int) -> None:
-        self._ids, self._vectors, self._quantile = ids, vectors, chi_square_quantile(confidence, projections)
-        self._directions = np.random.default_rng(seed).standard_normal((vectors.shape[1], projections))
-        norms = np.linalg.norm(vectors, axis=1)
-        self._radius = norms.max()
-        self._rough = (vectors / self._radius).astype(np.float32)
+    def __init__(self, count: int, confidence: float, seed: int, radius: float) -> None:
+        self.count, self.radius, self._seed = count, radius, seed
+        self._quantile = chi_square_quantile(confidence, count)
+
+    def of_vectors(self, vectors: np.ndarray) -> np.ndarray:
+        scaled = vectors.astype(np.float64) / self.radius
+        lift = np.sqrt(self._quantile * np.maximum(1 - np.square(scaled).sum(axis=1), 0))
+        return np.column_stack([scaled @ _directions(self._seed, scaled.shape[1], self.count), lift]).astype(np.float32)
+
+    def of_query(self, query: np.ndarray) -> np.ndarray:
+        direction = query / np.linalg.norm(query)
+        return np.append(direction @ _directions(self._seed, len(query), self.count), 0).astype(np.float32)
+
+    def stopping_distance(self, score: float, query_norm: float) -> np.float32:
+        """The squared distance beyond which a vector with at least this inner product is unlikely to be projected."""
+        return np.float32(self._quantile * (2 - 2 * score / (query_norm * self.radius) + _ROUNDING))
+
+
+@functools.lru_cache(maxsize=8)
+def _directions(seed: int, dimensions: int, count: int) -> np.ndarray:
+    return np.random.default_rng(seed).standard_normal((dimensions, count))
+
+
+class ProjectionIndex:
+    """Finds large inner products among non-zero vectors of one length, given the tree of their projections."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projection: Projection, tree: KdTree) -> None:
+        self._ids, self._vectors, self._projection, self._tree = ids, vectors.astype(np.float64), projection, tree
+        self._rough = (self._vectors / projection.radius).astype(np.float32)
         self._rough_error = (vectors.shape[1] + 2) * float(np.finfo(np.float32).eps)
-        lift = np.sqrt(self._quantile * (1 - (norms / self._radius) ** 2))
-        self._tree = KdTree(np.column_stack([vectors / self._radius @ self._directions, lift]).astype(np.float32))
-
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and inner products of the best ``k`` found, the query's own id aside, and how many were verified."""
-        norm = np.linalg.norm(query)
-        projected = np.append(query / norm @ self._directions, 0).astype(np.float32)
-        direction, to_beat = (query / norm).astype(np.float32), -np.inf
+
+    def search(
+        self, query_id: int, query: np.ndarray, k: int, to_beat: float = -np.inf
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The ids and inner products of the best ``k`` found, the query's own id aside, and how many were verified.
+
+        ``to_beat`` is an inner product that ``k`` vectors elsewhere are known to reach.
+        """
+        norm, projection = np.linalg.norm(query), self._projection
+        projected, direction = projection.of_query(query), (query / norm).astype(np.float32)
         ids, scores, verified = np.empty(0, np.int64), np.empty(0), 0
         for members, distances in _in_steps(self._tree.nearest_first(projected)):
-            passing = distances.searchsorted(np.float32(self._quantile * (2 - 2 * to_beat + _ROUNDING)), "right")
+            passing = distances.searchsorted(projection.stopping_distance(to_beat, norm), "right")
             # Single precision rules out most of them; the rest get their exact product.
             rough = self._rough.take(members[:passing], axis=0) @ direction
-            contenders = members[:passing][rough >= to_beat - self._rough_error]
+            contenders = members[:passing][rough >= to_beat / (norm * projection.radius) - self._rough_error]
             contenders = contenders[self._ids[contenders] != query_id]
             # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
             scores = np.concatenate([scores, np.einsum("ij,j->i", self._vectors[contenders], query)])
@@ -114,7 +149,7 @@ class ProjectionIndex:
             if passing < len(members):
                 break
             if len(ids) == k:
-                to_beat = scores[-1] / (norm * self._radius)
+                to_beat = max(to_beat, scores[-1])
         return ids, scores, verified
 
 

@@ -1,19 +1,30 @@
-"""A set of queries against all vectors, in blocks: each block of queries searches the index of each shard."""
+"""A set of queries against all vectors. Only the queries travel; the shards stay where they were written.
+
+A query first searches the cell that it is nearest to. Its k-th best there sets the stopping distance, and
+of the other cells it visits just those whose box lies within that.
+"""
 
 from __future__ import annotations
 
+import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitemerge.llm.common.tasks import Columns, map_group_pairs, save
-from sitemerge.llm.neighbours.projection_index import ProjectionIndex
+from sitemerge.llm.common.tasks import Columns, map_batches, save
+from sitemerge.llm.neighbours.projection_index import Projection
+from sitemerge.llm.neighbours.shards import build_shards, by_dimensions, matrix, read_shard
+from sitemerge.operators.lookup import lookup
+from sitemerge.runtime.scratch import release
+
+# From a query and the inner product that it has to beat, to the cells that it visits.
+Route = Callable[[np.ndarray, float], np.ndarray]
 
-_CELL = ("dimensions", "shard", "block")
+_ROUTED_AT_ONCE = 256
 
 
 def nearest_neighbours(
@@ -25,7 +36,6 @@ def nearest_neighbours(
     seed: int = 0,
     *,
     shard_rows: int = 16_384,
-    block_queries: int = 2_048,
 ) -> DataFrame:
     """For each query, the ``k`` vectors found with the largest inner product. Both have ``vec_id`` and ``embedding``.
 
@@ -35,31 +45,35 @@ def nearest_neighbours(
 
     Rows take no part if their id is null, or their vector is null, empty, zero, or has a null or
     non-finite component. Of rows with one id, the one with the smallest vector counts. Only vectors
-    of equal length are compared, and other columns are ignored. A task holds about ``shard_rows``
-    vectors and ``block_queries`` queries.
+    of equal length are compared, and other columns are ignored. No vectors or no queries give no rows.
+    A task holds about ``shard_rows`` vectors at a time.
     """
     if k < 1 or projections < 1 or not 0 < confidence < 1:
         raise ValueError("k and projections must be positive, and the confidence must lie in (0, 1)")
     vectors, queries = save(_usable(vectors), "vectors"), save(_usable(queries), "queries")
-    shards, blocks = math.ceil(vectors.count() / shard_rows) or 1, math.ceil(queries.count() / block_queries) or 1
-
-    def search(asked: pa.Table, shard: pa.Table) -> Iterator[Columns]:
-        if len(shard):
-            shard = shard.sort_by("vec_id")
-            index = ProjectionIndex(shard["vec_id"].to_numpy(), _matrix(shard), projections, confidence, seed)
-            query_ids = asked["vec_id"].to_numpy()
-            ids, scores, _ = zip(*(index.search(*query, k) for query in zip(query_ids, _matrix(asked))))
-            yield np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)
+    norm = F.expr("sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * double(x)))")
+    count, radius = vectors.agg(F.count("*"), F.max(norm)).first()
+    if not count:
+        return _best(vectors.selectExpr("vec_id AS query_id", "vec_id", "double(NULL) AS score"), k)
+    projection = Projection(projections, confidence, seed, radius)
+    shards, cells = build_shards(vectors, count, projection, shard_rows)
+    release(vectors)
 
-    found = map_group_pairs(
-        _in_cells(queries, ("block", blocks), ("shard", shards)),
-        _in_cells(vectors, ("shard", shards), ("block", blocks)),
-        _CELL,
-        search,
-        "query_id long, vec_id long, score double",
-    )
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return found.selectExpr("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+    def nearest_cell(query: np.ndarray, to_beat: float) -> np.ndarray:
+        return cells.nearest(projection.of_query(query))
+
+    def other_cells(query: np.ndarray, to_beat: float) -> np.ndarray:
+        point = projection.of_query(query)
+        near = cells.within(point, projection.stopping_distance(to_beat, np.linalg.norm(query)))
+        return near[near != cells.nearest(point)]
+
+    def search(asking: DataFrame, route: Route) -> DataFrame:
+        return _search(_visits(asking, route, shards), projection, k)
+
+    first = save(_best(search(queries.withColumn("to_beat", F.lit(-math.inf)), nearest_cell), k), "first-found")
+    bounds = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS to_beat")
+    bounded = queries.join(bounds, "vec_id", "left").fillna({"to_beat": -math.inf})
+    return _best(first.drop("rank").union(search(bounded, other_cells)), k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -71,17 +85,36 @@ def _usable(rows: DataFrame) -> DataFrame:
     return numbered.where("copy = 1").drop("copy")
 
 
-def _in_cells(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-    """Deal rows by id into the parts of their own side, and repeat them for each part of the other side."""
-    seated = rows.selectExpr(
-        "*",
-        "size(embedding) AS dimensions",
-        f"int(pmod(xxhash64(vec_id), {own[1]})) AS {own[0]}",
-        f"explode(sequence(0, {other[1] - 1})) AS {other[0]}",
-    )
-    # A cell is much work for its size, so small partitions must not be combined.
-    return seated.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_CELL)
+def _visits(queries: DataFrame, route: Route, shards: DataFrame) -> DataFrame:
+    """One row per query and ``location`` of a shard in the cells that ``route`` gives it."""
 
+    def route_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in by_dimensions(batches):
+            for some in (rows.slice(start, _ROUTED_AT_ONCE) for start in range(0, len(rows), _ROUTED_AT_ONCE)):
+                yield *some.columns, list(map(route, matrix(some).astype(np.float64), some["to_beat"].to_numpy()))
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+    routed = map_batches(queries, route_all, f"{queries.schema.toDDL()}, cells array<int>")
+    visits = routed.selectExpr(*queries.columns, "size(embedding) AS dimensions", "explode(cells) AS cell")
+    return lookup(visits, shards, ["cell", "dimensions"], "inner")
+
+
+def _search(visits: DataFrame, projection: Projection, k: int) -> DataFrame:
+    """Ranges of visits share the work evenly, however popular a shard is. A task reads each of its shards once."""
+
+    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        index_at = functools.lru_cache(maxsize=1)(read_shard)
+        for rows in by_dimensions(batches):
+            query_ids, bounds = rows["vec_id"].to_numpy(), rows["to_beat"].to_numpy()
+            asked = zip(rows["location"].to_pylist(), query_ids, matrix(rows).astype(np.float64), bounds)
+            ids, scores, _ = zip(*(index_at(at, projection).search(*query, k, bound) for at, *query, bound in asked))
+            yield np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)
+
+    # A visit is much work for its size, so small partitions must not be combined.
+    tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = visits.repartitionByRange(tasks, "location", "vec_id").sortWithinPartitions("location")
+    return map_batches(in_order, search_all, "query_id long, vec_id long, score double")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    return found.selectExpr("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)

@@ -5,8 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from sitemerge.llm.neighbours import nearest_neighbours
-from sitemerge.llm.neighbours.projection_index import KdTree, ProjectionIndex, chi_square_quantile
+from sitemerge.llm.neighbours import nearest_neighbours, search
+from sitemerge.llm.neighbours.projection_index import KdTree, Projection, ProjectionIndex, chi_square_quantile
 from tests.llm.support import table
 from tests.support import assert_rows
 
@@ -30,7 +30,8 @@ def test_the_stopping_test_spares_most_of_clustered_vectors():
     draws = np.random.default_rng(2)
     vectors = np.repeat(draws.standard_normal((100, 64)), 100, axis=0) + 0.2 * draws.standard_normal((10_000, 64))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    index = ProjectionIndex(np.arange(10_000), vectors, projections=16, confidence=0.97, seed=0)
+    projection = Projection(16, confidence=0.97, seed=0, radius=1.0)
+    index = ProjectionIndex(np.arange(10_000), vectors, projection, KdTree(projection.of_vectors(vectors)))
     ids, _, verified = index.search(0, vectors[0], 10)
     assert verified <= 200 and len(set(ids) & set(np.argsort(-vectors @ vectors[0])[1:11])) >= 9
 
@@ -40,7 +41,7 @@ def test_recall_against_brute_force(spark, spread_of_norms):
     draws = np.random.default_rng(3)
     vectors = (draws.standard_normal((3000, 48)) * draws.lognormal(0, spread_of_norms, (3000, 1))).astype(np.float32)
     rows = table(spark, enumerate(vectors.tolist()), SCHEMA)
-    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), shard_rows=2000, block_queries=100).collect()
+    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), shard_rows=2000).collect()
     products = vectors.astype(float) @ vectors.astype(float).T
     np.fill_diagonal(products, -np.inf)
     truth = {(query, other) for query in range(0, 3000, 20) for other in np.argsort(-products[query])[:20]}
@@ -48,6 +49,21 @@ def test_recall_against_brute_force(spark, spread_of_norms):
     assert [row.score for row in found] == pytest.approx([products[row[0], row[2]] for row in found], rel=1e-12)
 
 
+def test_clustered_queries_visit_few_shards_and_lose_no_recall(spark, monkeypatch):
+    draws, visits, plain_search = np.random.default_rng(4), [], search._search
+    monkeypatch.setattr(search, "_search", lambda rows, *others: visits.append(rows) or plain_search(rows, *others))
+    vectors = np.repeat(draws.standard_normal((80, 32)), 50, axis=0) + 0.1 * draws.standard_normal((4000, 32))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    rows = table(spark, enumerate(vectors.tolist()), SCHEMA)
+    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), k=10, shard_rows=150).collect()
+
+    visited = [visit.location for phase in visits for visit in phase.select("location").collect()]
+    assert len(set(visited)) == 32 and len(visited) < 200 * 32 / 4
+    products = vectors.astype(float) @ vectors.astype(float).T - 9 * np.eye(4000)
+    truth = {(query, other) for query in range(0, 4000, 20) for other in np.argsort(-products[query])[:10]}
+    assert len({(row.query_id, row.vec_id) for row in found} & truth) >= 0.95 * len(truth)
+
+
 def test_ties_among_very_many_copies_go_to_the_smaller_ids(spark):
     rows = table(spark, [(number, [0.1, -0.7, 0.3]) for number in range(1500)], SCHEMA)
     found = nearest_neighbours(rows, rows.where("vec_id IN (1, 900)"), k=2, shard_rows=1000)

@@ -87,7 +87,7 @@ def jaccard_join(
 
     Every input row is a document of its own and gives one row, even if it repeats another or its id.
     A null doc_id never names a component. Other columns are ignored. ``chunk_bytes`` and ``tile_sets``
-    bound what a task holds at once and do not change the components.
+    bound what a task holds at once and do not change the components. No documents give no rows.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must lie in (0, 1]")

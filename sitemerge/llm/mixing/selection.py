@@ -45,6 +45,7 @@ def mix_documents(
 
     The choice depends on the seed and the rows, not on their order or partitioning. Rows of a leaf
     that agree in id and text each count, and are used or left together. Nulls are values like any other.
+    A text longer than its leaf's budget is used or left whole, like any other. No documents give no rows.
     """
     length = F.size(words_of(F.col("text"))) + 1 if tokens is None else F.greatest(tokens, F.lit(0))
     path = F.array(*(F.expr(level).cast("string") for level in mixture.levels)).alias("path")

@@ -55,12 +55,12 @@ GLOB_RULES = tuple(
     )
 )
 
-# The documents carry no domain, so their length stands in for it: from this many bytes on a text is long-form.
-LONG_FORM_BYTES = 4096
+# The documents carry no domain, so it goes by their source. All sources but these are the open web.
+CURATED_SOURCES = tuple(f"src{number}" for number in range(10))
 
 MIXTURE = Mixture(
-    levels=(f"if(octet_length(text) >= {LONG_FORM_BYTES}, 'long_form', 'short_form')", "lang", "source"),
-    weights={("long_form",): 3, ("short_form",): 2, (ANY, "en"): 4},
+    levels=(f"if(source IN {CURATED_SOURCES}, 'curated', 'web')", "lang", "source"),
+    weights={("curated",): 3, ("web",): 2, (ANY, "en"): 4},
     max_epochs=2,
 )
 

@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from sitemerge.llm.mixing import ANY, Mixture, mix_documents
 from sitemerge.llm.mixing.budgets import leaf_budgets
@@ -55,6 +56,46 @@ def test_each_leaf_is_filled_to_the_nearest_document_in_whole_epochs_first(spark
         assert {uses[row] for row in own} <= {budget // supply, -(-budget // supply)}
 
 
+def plain_budgets(capacities, weights, budget, node=()):
+    """Share a budget by weight; give the children that cannot take theirs all they can, and share the rest anew."""
+    if node in capacities:
+        return {node: budget}
+    room, budgets = Counter(), {}
+    for path, capacity in capacities.items():
+        if path[: len(node)] == node:
+            room[path[: len(node) + 1]] += capacity
+    while room:
+        shares = {child: budget * weights[child] / sum(map(weights.get, room)) for child in room}
+        for child in [child for child in room if shares[child] > room[child]] or list(room):
+            share = min(shares[child], room.pop(child))
+            budgets, budget = budgets | plain_budgets(capacities, weights, share, child), budget - share
+    return budgets
+
+
+def test_a_random_tree_equals_plain_recursion_and_plain_prefixes(spark):
+    draws, epochs = random.Random(5), 3
+    paths = [tuple(draws.choices(["a", "b", "c", None], [9, 3, 1, 1], k=3)) for _ in range(900)]
+    rows = [(n, "word " * (draws.randrange(40) if n else 200_000), *path) for n, path in enumerate(paths)]
+    weights = {path[:depth]: draws.choice([1, 2, 7]) for path in paths for depth in (1, 2, 3)}
+    capacities = Counter()
+    for (_, text, *_), path in zip(rows, paths):
+        capacities[path] += epochs * (len(words(text)) + 1)
+
+    given = table(spark, rows, SCHEMA)
+    mix = mix_documents(given, Mixture(weights=weights, max_epochs=epochs, seed=4), total_tokens=20_000)
+    budgets = {tuple(leaf.path): leaf.budget for leaf in mix.leaves.collect()}
+    assert budgets == pytest.approx(plain_budgets(capacities, weights, 20_000), abs=3)
+
+    orders = [F.xxhash64(F.lit(4), F.lit(epoch).cast("long"), F.xxhash64("doc_id", "text")) for epoch in range(epochs)]
+    stream, expected = sorted(given.select(F.posexplode(F.array(*orders)), "doc_id").collect()), []
+    for epoch, _, doc_id in stream:
+        tokens = len(words(rows[doc_id][1])) + 1
+        if tokens <= 2 * budgets[paths[doc_id]]:
+            expected.append((doc_id, epoch))
+        budgets[paths[doc_id]] -= tokens
+    assert_rows(mix.uses.select("document.doc_id", "epoch"), expected)
+
+
 def test_the_draw_is_a_prefix_that_depends_on_the_seed_and_not_on_the_layout(spark):
     rows = corpus_rows()
     rows += rows[:50]

@@ -1,6 +1,7 @@
 """The corpus pipeline on made-up documents, with one planted case for each stage."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -46,3 +47,18 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_alone_copes_with_odd_rows_a_very_long_text_and_a_map(spark, tmp_path, name, stage):
+    long_text = " ".join(f"word{number}" for number in range(120_000))
+    texts = [*enumerate([long_text, *ODD_TEXTS]), (None, None), (4, "one")]
+    given = table(spark, [(*text, None, None, None) for text in texts], SCHEMA).selectExpr("*", "map('a', 'b') AS tags")
+    result = stage(spark, given, write_tables(spark, tmp_path, [], []))
+    if name == "packing":
+        found = [piece.doc_id for sequence in result.collect() for piece in sequence.pieces if piece.start == 0]
+    else:
+        assert result.columns == given.columns
+        found = [row.doc_id for row in result.collect() if (row.doc_id, row.text) in texts and row.tags == {"a": "b"}]
+    kept = {"quality_rules": texts[:1], "jaccard_join": texts[:-1]}.get(name, texts)
+    assert Counter(found) == Counter(doc_id for doc_id, _ in kept)

@@ -1,11 +1,15 @@
 """The ready-made corpus jobs on the sample tables: against SQL where it can state them, else by their promises."""
 
+from zlib import crc32
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from sitemerge.llm import queries
 from sitemerge.llm.expected import expected_sql
+from sitemerge.llm.quality import judge_documents, learn_quality_rules
 from tests.llm.support import sql_rows, words
 from tests.support import assert_rows
 
@@ -29,6 +33,14 @@ def test_base_quality_equals_its_sql_and_verdicts_agree_with_the_labels(spark, s
     assert labelled.selectExpr("avg(int(kept = (quality = 1)))").first()[0] > 0.99
 
 
+def test_quality_rules_hold_on_labels_that_they_were_not_learned_from(spark, large_extract):
+    documents, labels = (queries.read_table(spark, large_extract, name) for name in ("documents", "labels"))
+    rules = learn_quality_rules(documents, labels.where("doc_id % 3 = 0"))
+    held_out = judge_documents(documents.join(labels.where("doc_id % 3 = 1"), "doc_id"), rules).where("NOT base_failed")
+    accuracy = held_out.selectExpr("document.quality", "int(kept = (document.quality = 1))").groupBy("quality").avg()
+    assert [share > 0.9 for *_, share in accuracy.collect()] == [True, True]
+
+
 def test_neighbours_reach_a_recall_of_nine_tenths(spark, sample_extract):
     embeddings = pq.read_table(f"{sample_extract}/embeddings.parquet")
     ids, vectors = embeddings["vec_id"].to_numpy(), np.array(embeddings["embedding"].to_pylist())
@@ -56,7 +68,7 @@ def test_no_two_cleaned_documents_share_sixty_words_that_were_there_before(spark
 def test_the_mixed_corpus_is_as_large_as_the_given_one_and_has_its_domain_weights(spark, sample_extract):
     supply = sum(len(words(row.text)) + 1 for row in queries.read_table(spark, sample_extract, "documents").collect())
     uses = queries.mixed_corpus(spark, sample_extract).collect()
-    for domain, share in (("long_form", 0.6), ("short_form", 0.4)):
+    for domain, share in (("curated", 0.6), ("web", 0.4)):
         drawn = sum(len(words(row.text)) + 1 for row in uses if row.domain == domain)
         assert drawn / supply == pytest.approx(share, abs=0.03)
 
@@ -72,3 +84,9 @@ def test_packed_pieces_add_up_to_their_documents_with_little_padding(spark, samp
     by_document = pieces.groupby("doc_id")
     assert (by_document.length.sum() == by_document.doc_tokens.max()).all()
     assert pieces.length.sum() / (2048 * pieces.sequence_id.nunique()) > 0.99
+
+    tokenizer = Tokenizer.from_file(queries.default_tokenizer())
+    texts = queries.read_table(spark, sample_extract, "documents")["doc_id", "text"].collect()
+    ids = {doc_id: tokenizer.encode(text, add_special_tokens=False).ids + [1] for doc_id, text in texts}
+    for piece in pieces.itertuples():
+        assert piece.ids_crc32 == crc32(np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4"))

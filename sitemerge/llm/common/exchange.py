@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitemerge.llm.common.arrays import binary_array, bytes_of, run_offsets, run_starts
+from sitemerge.llm.common.arrays import binary_array, bytes_of, offsets_of, run_offsets, run_starts
 from sitemerge.llm.common.chunks import Chunk, Corpus, unpack
 from sitemerge.llm.common.tasks import Columns, map_batches, map_group_pairs, map_groups
 from sitemerge.operators.frames import union_all
@@ -41,6 +41,28 @@ class Records:
         return data.view(self.dtype), offsets // self.dtype.itemsize
 
 
+@dataclass(frozen=True)
+class NarrowRecords:
+    """Records without the bytes that are zero in all that a task sends. A parcel starts with a mask of the others."""
+
+    dtype: np.dtype
+
+    def encode(self, entries: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        table = np.ascontiguousarray(entries, self.dtype).view(np.uint8).reshape(-1, self.dtype.itemsize)
+        used = np.append(True, table[:, 1:].any(axis=0))
+        mask, nothing = (pa.scalar(value, pa.large_binary()) for value in (np.packbits(used).tobytes(), b""))
+        return pc.binary_join_element_wise(mask, binary_array(table[:, used].ravel(), offsets * used.sum()), nothing)
+
+    def decode(self, payloads: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = bytes_of(payloads)
+        masks = offsets[:-1, None] + np.arange(-(-self.dtype.itemsize // 8))
+        used = np.unpackbits(data[masks], axis=1)[:, : self.dtype.itemsize].astype(bool)
+        sizes = (np.diff(offsets) - masks.shape[1]) // used.sum(axis=1)
+        table = np.zeros((sizes.sum(), self.dtype.itemsize), np.uint8)
+        table[np.repeat(used, sizes, axis=0)] = np.delete(data, masks.ravel())
+        return table.reshape(-1).view(self.dtype), offsets_of(sizes)
+
+
 @dataclass(frozen=True)
 class SmallNumbers:
     """Entries of ``width`` unsigned integers, sent with seven bits to the byte so that small ones take little room."""
@@ -74,7 +96,7 @@ class SmallNumbers:
         return values.reshape(-1, self.width), np.searchsorted(starts, offsets) // self.width
 
 
-Codec = Records | SmallNumbers
+Codec = Records | NarrowRecords | SmallNumbers
 
 
 @dataclass(frozen=True)

@@ -30,8 +30,10 @@ from sitemerge.llm.passages.alignment import PassageRules
 # The kinds of key. The kind takes the two lowest bits of a key, and of a position that names an asker.
 _RARE, _COMMON, _PAIR, _WINDOW = range(4)
 
-_KEYS = exchange.Records(np.dtype([("key", "<u8"), ("position", "<u4"), ("doc_id", "<i8")]))
-_PARTNERS = exchange.Records(np.dtype([("asker", "<u4"), ("position", "<u4"), ("doc_id", "<i8"), ("chunk", "<i8")]))
+_KEYS = exchange.NarrowRecords(np.dtype([("key", "<u8"), ("position", "<u4"), ("doc_id", "<i8")]))
+_PARTNERS = exchange.NarrowRecords(
+    np.dtype([("asker", "<u4"), ("position", "<u4"), ("doc_id", "<i8"), ("chunk", "<i8")])
+)
 
 
 class Hits(NamedTuple):
@@ -65,9 +67,9 @@ def join_seeds(
 
 def _keys(chunk: Chunk, rules: PassageRules) -> np.ndarray:
     """All keys of a chunk's seeds, ordered by key, document and position."""
-    names = ("position", "text_start", "doc_id", "hash", "common")
-    positions, text_starts, doc_ids, hashes, common = (chunk.rows[name].to_numpy(False) for name in names)
-    rare, frequent = np.flatnonzero(~common), np.flatnonzero(common)
+    names = ("step", "text_start", "doc_id", "hash", "common")
+    steps, text_starts, doc_ids, hashes, common = (chunk.rows[name].to_numpy(False) for name in names)
+    positions, rare, frequent = np.cumsum(steps, dtype=np.uint32), np.flatnonzero(~common), np.flatnonzero(common)
 
     def lie_apart(first: np.ndarray, second: np.ndarray, distance: int) -> np.ndarray:
         return (positions[second] - positions[first] == distance) & (text_starts[first] == text_starts[second])

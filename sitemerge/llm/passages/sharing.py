@@ -40,7 +40,7 @@ class _Kmers(NamedTuple):
 def shared_seeds(corpus: Corpus, rules: PassageRules) -> Corpus:
     """For each chunk, the seeds that can lie in a passage or its source, in order.
 
-    A seed has its ``position`` in the chunk, the ``text_start`` and ``doc_id`` of its text, its ``hash``,
+    A seed has the ``step`` in words from the one before, the ``text_start`` and ``doc_id`` of its text, its ``hash``,
     and whether it is ``common``.
     """
     shards = corpus.shards
@@ -64,7 +64,7 @@ def shared_seeds(corpus: Corpus, rules: PassageRules) -> Corpus:
         kept = np.flatnonzero(shared[key])
         kept = kept[_dense(positions[kept], rows[kept], rules)]
         seeds = {
-            "position": positions[kept].astype(np.uint32),
+            "step": np.diff(positions[kept], prepend=0).astype(np.uint32),
             "text_start": words.offsets[rows[kept]].astype(np.uint32),
             "doc_id": doc_ids[kept],
             "hash": hashes[kept],

@@ -70,3 +70,12 @@ def test_running_totals_follow_the_draws_within_each_group(spark):
     for kind in range(-1, 7):
         own = [row for row in found if row.kind == kind]
         assert [row.before + row.id for row in own] == list(accumulate(row.id for row in own))
+
+
+@given(st.lists(st.lists(st.tuples(st.integers(0, 2**32 - 1), st.integers(-(2**63), 2**63 - 1))), max_size=4))
+@settings(deadline=None, database=None)
+def test_narrow_records_of_several_senders_come_back_whole(parcels):
+    codec = exchange.NarrowRecords(np.dtype([("position", "<u4"), ("doc_id", "<i8")]))
+    sent = [codec.encode(np.array(parcel, codec.dtype), np.array([0, 0, len(parcel)])) for parcel in parcels]
+    entries, offsets = codec.decode(pa.chunked_array(sent, pa.large_binary()).combine_chunks())
+    assert entries.tolist() == sum(parcels, []) and np.diff(offsets[::2]).tolist() == list(map(len, parcels))

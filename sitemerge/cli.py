@@ -22,6 +22,7 @@ from sitemerge.plans.changes import publish_changes_between
 from sitemerge.plans.contents import validate_contents
 from sitemerge.plans.live import CentralMovedOn, run_live_merge
 from sitemerge.plans.locations import DEFAULT_FALLBACK_NAME
+from sitemerge.plans.merge import INDEXABLE_ENTITIES
 from sitemerge.plans.monthly import SECTIONS_AT_ONCE, ConflictingMerge, run_merge
 from sitemerge.plans.unification import unify_merged
 from sitemerge.plans.validation import run_validation
@@ -77,6 +78,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         unique_keys=options.unique_keys,
         strict=options.strict,
         reimport_persons=options.reimport_persons,
+        also_indexed=options.also_indexed,
         run_id=options.run_id,
         sections_at_once=options.sections_at_once,
     )
@@ -196,6 +198,9 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument(
         "--unique-keys", type=_json_file, metavar="FILE", help='JSON such as {"users": {"login": ["username"]}}'
     )
+    merge.add_argument(
+        "--also-indexed", nargs="+", default=(), choices=INDEXABLE_ENTITIES, metavar="ENTITY", help="keep a uuid index"
+    )
     merge.add_argument("--unify", action="store_true", help="then fold the persons of each individual into one")
     merge.add_argument("--strict", action="store_true", help="refuse duplicate keys among accounts and order groups")
     merge.add_argument("--reimport-persons", action="store_true", help="add persons again that were merged before")

@@ -24,8 +24,8 @@ from sitemerge.sources.store import Dataset
 from sitemerge.sources.uuid_index import UuidIndex, buckets_for
 
 
-class ChartMerge(EntityMerge):
-    """Gives the same rows and id map as a plain merge by uuid."""
+class IndexedMerge(EntityMerge):
+    """Gives the same rows and id map as a plain merge by uuid, for a chart entity or any other."""
 
     @once
     def recognised(self) -> DataFrame | None:
@@ -69,17 +69,19 @@ class ChartMerge(EntityMerge):
         """The index of the merged table: the earlier one and one more part, or a new one."""
         if self.recognised() is not None:
             return self._earlier_index().extended(self.merge.staging, self.entity, self._new_holders())
-        empty = UuidIndex(buckets_for(self._all_charts().estimated_rows), self.merge.collation.name)
+        empty = UuidIndex(buckets_for(self._sample_of_table().estimated_rows), self.merge.collation.name)
         return empty.extended(self.merge.staging, self.entity, super()._uuid_holders())
 
     @once
-    def _all_charts(self) -> Crowds:
-        owner = OWNER_OF[self.entity]
-        old = self.merge.central.delivered(self.entity, owner).select(owner)
-        return Crowds.of(old.union(self.admitted().select(owner)), owner)
+    def _sample_of_table(self) -> Crowds:
+        column = OWNER_OF.get(self.entity, "uuid")
+        old = self.merge.central.delivered(self.entity, column).select(column)
+        return Crowds.of(old.union(self.admitted().select(column)), column)
 
-    def _clustering(self, appending: bool) -> Crowds:
-        return Crowds.of(self.admitted(), OWNER_OF[self.entity]) if appending else self._all_charts()
+    def _clustering(self, appending: bool) -> Crowds | None:
+        if self.entity not in OWNER_OF:
+            return None
+        return Crowds.of(self.admitted(), OWNER_OF[self.entity]) if appending else self._sample_of_table()
 
     def _write_table(self) -> Dataset:
         table, index = together(self.merge.spark, super()._write_table, self._index)

@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
 from sitemerge.functions.collation import Collation
-from sitemerge.plans.charts import ChartMerge
+from sitemerge.plans.charts import IndexedMerge
 from sitemerge.plans.entity_merge import EntityMerge
 from sitemerge.plans.keyed import UniqueKeysByEntity
 from sitemerge.plans.nested import OrderMerge, UserMerge
 from sitemerge.plans.people import AddressMerge, PatientMerge, PersonMerge, UuidReplacingMerge
-from sitemerge.plans.rules import MAPPED_ENTITIES
+from sitemerge.plans.rules import MAPPED_ENTITIES, RULES
 from sitemerge.runtime.threads import for_each, together
-from sitemerge.schema import ENTITIES, OWNER_OF
+from sitemerge.schema import ENTITIES
 from sitemerge.sources.database import Database
 from sitemerge.sources.store import Dataset, Staging
 
 # Takes an entity, a number of ids and the largest id known, and returns the id after which that many are free.
 IdReserver = Callable[[str, int, int], int]
 
+# Accounts are known by uuid too, but only those that qualify are mapped.
+INDEXABLE_ENTITIES = tuple(entity for entity in ENTITIES if RULES[entity].known_by == ("uuid",) and entity != "users")
 
-class _OrderChartMerge(OrderMerge, ChartMerge):
+
+class _IndexedOrderMerge(OrderMerge, IndexedMerge):
     """Orders, laid out like the rest of a chart."""
 
 
@@ -46,7 +49,7 @@ class Merge:
         collation: When uuids and the other texts that a merge compares are equal.
         unique_keys: By entity, further unique keys of its table, by name and in order, each with its columns.
         reserve_ids: Where new ids come from if others add rows to central too.
-        lasting: Lay the tables of charts out for later merges and updates, at some cost now.
+        indexed: The entities whose tables are laid out for later merges and updates, at some cost now.
     """
 
     def __init__(
@@ -62,7 +65,7 @@ class Merge:
         collation: Collation = Collation.EXACT,
         unique_keys: UniqueKeysByEntity | None = None,
         reserve_ids: IdReserver | None = None,
-        lasting: bool = False,
+        indexed: Collection[str] = (),
     ) -> None:
         self.spark = staging.store.spark
         self.sites = sites
@@ -77,10 +80,12 @@ class Merge:
         self.reserve_ids = reserve_ids
         if unknown := sorted(self.unique_keys.keys() - set(ENTITIES)):
             raise ValueError(f"unique keys are declared for {unknown}, which are no entities")
+        if refused := sorted(set(indexed) - set(INDEXABLE_ENTITIES)):
+            raise ValueError(f"{refused} cannot have a uuid index")
 
         self.persons = PersonMerge(self, "person")
         self.users = UserMerge(self, "users")
-        self.orders = (_OrderChartMerge if lasting else OrderMerge)(self, "clinical_order")
+        self.orders = (_IndexedOrderMerge if "clinical_order" in indexed else OrderMerge)(self, "clinical_order")
         special = [
             self.persons,
             self.users,
@@ -91,7 +96,7 @@ class Merge:
         ]
         self._merges = {merge.entity: merge for merge in special}
         for entity in ENTITIES - self._merges.keys():
-            self._merges[entity] = (ChartMerge if lasting and entity in OWNER_OF else EntityMerge)(self, entity)
+            self._merges[entity] = (IndexedMerge if entity in indexed else EntityMerge)(self, entity)
 
     def __getitem__(self, entity: str) -> EntityMerge:
         return self._merges[entity]

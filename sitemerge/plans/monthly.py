@@ -21,7 +21,7 @@ from sitemerge.plans.sections import LOCATIONS, SECTIONS, Section, prepare_locat
 from sitemerge.plans.strict import require_no_violations
 from sitemerge.runtime.scratch import scratch_scope
 from sitemerge.runtime.threads import together, working_ahead
-from sitemerge.schema import ENTITIES, ExtraColumns
+from sitemerge.schema import ENTITIES, OWNER_OF, ExtraColumns
 from sitemerge.sources.database import Database
 from sitemerge.sources.extracts import Extract
 from sitemerge.sources.published import PublishedCentral, id_map_name, table_name
@@ -103,6 +103,7 @@ def run_merge(
     strict: bool = False,
     reimport_persons: bool = False,
     reserve_ids: IdReserver | None = None,
+    also_indexed: Collection[str] = (),
     run_id: str | None = None,
     sections_at_once: int = SECTIONS_AT_ONCE,
     stop_after: str | None = None,
@@ -130,6 +131,7 @@ def run_merge(
         strict: Refuse to start if accounts or order groups have duplicate keys.
         reimport_persons: Add every live site person, even one that central has a copy of.
         reserve_ids: Where new ids come from, if not right after central's largest.
+        also_indexed: Large entities that get a uuid index besides those of charts. It changes no result.
         run_id: A name such as the month. Calling again with the name of the merge that finished
             last does nothing, so a scheduler can retry safely.
         sections_at_once: More keep a large cluster busier; with fewer, a stop loses less work.
@@ -170,7 +172,7 @@ def run_merge(
         collation=collation,
         unique_keys=unique_keys,
         reserve_ids=reserve_ids,
-        lasting=True,
+        indexed={*OWNER_OF, *also_indexed},
     )
 
     def prepare(section: Section) -> Release:

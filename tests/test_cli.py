@@ -16,7 +16,12 @@ def extract(spark, tmp_path):
 
 def test_merge_then_validate_then_show(spark, extract, tmp_path, capsys):
     merged, checked = str(tmp_path / "merged"), str(tmp_path / "checked")
-    main(["merge", extract, merged, "--sites", "north", "--fallback-location", "Main clinic"])
+    (tmp_path / "keys.json").write_text('{"visit": {"start": ["patient_id", "date_started"]}}')
+    options = ["--sites", "north", "--fallback-location", "MAIN CLINIC", "--collation", "loose", "--run-id", "january"]
+    options += ["--unique-keys", str(tmp_path / "keys.json"), "--created-before", "2025-01-01 02:00"]
+    main(["merge", extract, merged, *options])
+    main(["merge", extract, merged, *options, "--unify"])
+    assert {"reports/skipped/visit", "tracking/folded_persons"} < Store(spark, merged).version(12).datasets.keys()
     visits = Store(spark, merged).latest().read("tables/visit")
     assert_rows(visits.select("visit_id", "uuid", "location_id"), [(5, None, 3), (6, "north", 3)])
 
@@ -26,7 +31,13 @@ def test_merge_then_validate_then_show(spark, extract, tmp_path, capsys):
         listing.select("site", "status").distinct(), [("north", "✓ Match"), ("south", "✗ Missing in destination")]
     )
 
+    main(["validate-contents", extract, merged, checked])
+    differences = Store(spark, checked).latest().read("reports/content_differences")
+    assert_rows(differences.select("entity", "site", "uuid", "status"), [("visit", "south", "south", "missing")])
+
     capsys.readouterr()
+    main(["backlog", extract, merged])
+    assert "|visit|south|0|1|0|" in capsys.readouterr().out.replace(" ", "")
     main(["show", merged, "reports/visits"])
     assert "migrated_visits" in capsys.readouterr().out
 

@@ -92,7 +92,7 @@ def first_month(spark, tmp_path_factory):
     extract = Extract(spark, write_extract(folder / "extract", person=people, patient=people, obs=rows + rows[::90]))
     store = Store(spark, str(folder / "the store"))
     with settings(spark, {"spark.sql.shuffle.partitions": 12, "spark.sql.adaptive.coalescePartitions.enabled": False}):
-        merge, staged = merge_obs(store, extract, ["a"], lasting=True)
+        merge, staged = merge_obs(store, extract, ["a"], indexed=["obs"])
     merge.staging.publish(staged)
     return store, extract
 
@@ -106,7 +106,7 @@ def test_a_second_merge_shuffles_no_central_uuid_and_gives_what_a_plain_one_does
 
     monkeypatch.setattr(uuid_index, "materialize", explained)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        indexed, plain = (merge_obs(*first_month, ["a", "b"], lasting=lasting)[0]["obs"] for lasting in (True, False))
+        indexed, plain = (merge_obs(*first_month, ["a", "b"], indexed=chosen)[0]["obs"] for chosen in (["obs"], []))
     assert re.search(r"\n {6}\+- Sort .*\n +\+- Project .*\n +\+- Filter .*\n +\+- FileScan .*Bucketed: true", plans[0])
     for step in (indexed.newcomers(), indexed.site_targets()):
         assert not any(re.search("uuid_index|tables/obs", file) for file in step.inputFiles())
@@ -122,13 +122,25 @@ def test_a_second_merge_shuffles_no_central_uuid_and_gives_what_a_plain_one_does
 
 def test_an_index_that_does_not_fit_the_next_merge_is_built_anew(first_month):
     loose = {"collation": Collation.LOOSE}
-    indexed, plain = (merge_obs(*first_month, ["b"], lasting=lasting, **loose)[0]["obs"] for lasting in (True, False))
+    indexed, plain = (merge_obs(*first_month, ["b"], indexed=chosen, **loose)[0]["obs"] for chosen in (["obs"], []))
     assert_rows(indexed.id_map().drop("merged_at"), plain.id_map().drop("merged_at"))
     index = UuidIndex.of(indexed.saved_table())
     assert len(index.parts) == 1 and index.serves(10**6, **loose) and not index.serves(10**9, **loose)
     assert not replace(index, parts=index.parts * uuid_index.MAX_PARTS).serves(1, **loose)
 
 
+def test_an_entity_outside_the_charts_keeps_its_index_through_a_month_that_adds_nothing(spark, tmp_path, store):
+    manifests = [row("a", 1, uuid="x"), row("b", 1, uuid="y"), row("b", 2, uuid="x")]
+    extract = Extract(spark, write_extract(tmp_path / "extract", lab_manifest=manifests))
+    for site in "aab":
+        base = store.latest()
+        central = PublishedCentral(base, extract.central())
+        merge = Merge(extract.sites([site]), central, store.staging(), base=base.datasets, indexed=["lab_manifest"])
+        merge.staging.publish(merge.stage("lab_manifest"))
+    assert len(UuidIndex.of(merge["lab_manifest"].saved_table()).parts) == 3
+    assert_rows(merge["lab_manifest"].id_map().select("source_id", "target_id"), [(1, 2), (2, 1)])
+
+
 @pytest.mark.parametrize("hot", ["'7'", "'unknown'", "NULL"])
 def test_a_placeholder_uuid_is_looked_up_by_all_buckets_together(spark, store, hot):
     holders = spark.range(50_000).selectExpr("string(id) AS uuid", "-id AS holder_id")

@@ -107,7 +107,7 @@ def test_keys_are_compared_as_stored_and_a_skipped_row_leaves_its_uuid_free(spar
     visits = [row("central", 30, uuid="v"), row("a", 3, uuid="v")]
     folder = write_extract(tmp_path, person=people, patient=people, visit=visits, encounter=encounters * 2)
     keys = {"encounter": {"form": ["visit_id", "form_id"], "reason": ["creator", "void_reason"]}}
-    merge = new_merge(spark, folder, "keys", None, unique_keys=keys, collation=Collation.LOOSE, lasting=True)
+    merge = new_merge(spark, folder, "keys", None, unique_keys=keys, collation=Collation.LOOSE, indexed=["encounter"])
     version = merge.staging.publish(merge.stage("encounter"))
     assert_rows(
         version.read(skipped_name("encounter")).select(*SOURCE_KEY, "clash_key", "holder_id", "site_row.uuid"),

@@ -22,7 +22,9 @@ class BatchKeys:
 
     @cached_property
     def _extent(self) -> Row:
-        return self._keys.agg(F.count("*"), F.count(self._leading), F.min(self._leading), F.max(self._leading)).first()
+        """The ends travel as text, since a time that passed through Python would come back in this machine's zone."""
+        ends = (end(self._leading).cast("string") for end in (F.min, F.max))
+        return self._keys.agg(F.count("*"), F.count(self._leading), *ends).first()
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys, and very rarely all those of another key with the same hash.
@@ -30,7 +32,8 @@ class BatchKeys:
         The range of the first column goes to the scan, which skips files of older ids. The rest is
         filtered as it is read, unless the batch has too many keys to broadcast; then both are shuffled.
         """
-        count, known, lowest, highest = self._extent
+        count, known, *ends = self._extent
+        lowest, highest = (F.lit(end).cast(self._keys.schema[0].dataType) for end in ends)
         near = rows.where(self._leading.between(lowest, highest) | (self._leading.isNull() & F.lit(known < count)))
         key = F.xxhash64(*self._keys.columns).alias("_key")
         hashed, wanted = near.select("*", key), self._keys.select(key)

@@ -173,3 +173,10 @@ def test_compaction_rewrites_old_rows_ever_more_rarely(spark, store, monkeypatch
     monkeypatch.setattr(tables, "FOLDERS_PER_TIER", 3)
     assert add_batches(store, [spark.range(n, n + 1) for n in range(11)]) == [1, 1, 1, 4, 1, 1, 4, 1, 1, 10, 1]
     assert_rows(NUMBERS.read(store.latest()), [(n, n) for n in range(11)])
+
+
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/Los_Angeles"])
+def test_a_history_is_narrowed_to_times_alike_in_any_zone(spark, zone):
+    history = spark.range(5).selectExpr("TIMESTAMP_NTZ '2024-03-10 02:00:00.000001' + id * INTERVAL 1 HOUR AS start")
+    with settings(spark, {"spark.sql.session.timeZone": zone}):
+        assert_rows(keys.BatchKeys(history).narrow(history), history)

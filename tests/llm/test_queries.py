@@ -37,8 +37,9 @@ def test_quality_rules_hold_on_labels_that_they_were_not_learned_from(spark, lar
     documents, labels = (queries.read_table(spark, large_extract, name) for name in ("documents", "labels"))
     rules = learn_quality_rules(documents, labels.where("doc_id % 3 = 0"))
     held_out = judge_documents(documents.join(labels.where("doc_id % 3 = 1"), "doc_id"), rules).where("NOT base_failed")
-    accuracy = held_out.selectExpr("document.quality", "int(kept = (document.quality = 1))").groupBy("quality").avg()
-    assert [share > 0.9 for *_, share in accuracy.collect()] == [True, True]
+    by_label = held_out.selectExpr("document.quality", "int(kept) AS kept").groupBy("quality").avg("kept")
+    kept = dict(by_label.collect())
+    assert kept[1] > 0.9 and kept[0] < 0.1
 
 
 def test_neighbours_reach_a_recall_of_nine_tenths(spark, sample_extract):

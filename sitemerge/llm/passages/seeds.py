@@ -19,12 +19,13 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sitemerge.llm.common import exchange
 from sitemerge.llm.common.arrays import hash_rows, offsets_of, ranges, run_offsets, run_starts
-from sitemerge.llm.common.chunks import Chunk, Corpus
-from sitemerge.llm.common.tasks import Columns
+from sitemerge.llm.common.chunks import Chunk, Corpus, pack, unpack
+from sitemerge.llm.common.tasks import Columns, map_batches
 from sitemerge.llm.passages.alignment import PassageRules
 
 # The kinds of key. The kind takes the two lowest bits of a key, and of a position that names an asker.
@@ -58,11 +59,17 @@ def join_seeds(
         sent = keys[_is_sent(keys, rules)]
         return exchange.shard_of(sent["key"], shards), sent
 
-    def hear(chunk: Chunk, partners: np.ndarray) -> Iterable[Columns]:
-        return work(chunk.number, _hits(chunk, np.concatenate([partners, _for_unsent(chunk, partners, rules)]), rules))
+    def remember(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (([chunk.number], [pack(_memo(chunk, rules))]) for batch in batches for chunk in unpack(batch))
+
+    def hear(memo: Chunk, partners: np.ndarray) -> Iterable[Columns]:
+        unsent, firsts = (_KEYS.decode(memo.rows[name])[0] for name in ("unsent", "firsts"))
+        partners = np.concatenate([partners, _for_unsent(memo.number, unsent, firsts, partners)])
+        return work(memo.number, _hits(partners, memo.rows["text_starts"].flatten().to_numpy(), rules))
 
     answers = exchange.gather(exchange.send(seeds, _KEYS, ask), partial(_meet, rules=rules), exchange.PARCELS)
-    return exchange.receive(seeds, [exchange.Parcels(answers, _PARTNERS)], hear, schema)
+    memos = Corpus(map_batches(seeds.chunks, remember, "chunk long, rows binary"), shards)
+    return exchange.receive(memos, [exchange.Parcels(answers, _PARTNERS)], hear, schema)
 
 
 def _keys(chunk: Chunk, rules: PassageRules) -> np.ndarray:
@@ -141,24 +148,30 @@ def _meet(inbox: exchange.Inbox, rules: PassageRules) -> Iterator[Columns]:
     yield np.full(len(payloads), inbox.shard), chunks[ours[offsets[:-1]]], payloads
 
 
-def _for_unsent(chunk: Chunk, partners: np.ndarray, rules: PassageRules) -> np.ndarray:
-    """The first holder for each repeat of a key that was not sent: in another chunk, or else in this one."""
+def _memo(chunk: Chunk, rules: PassageRules) -> pa.RecordBatch:
+    """All that a chunk needs to read its answers: where its texts start, and each unsent key with its first."""
     keys = _keys(chunk, rules)
-    unsent = ~_is_sent(keys, rules)
-    firsts = keys[_first_of_run(run_starts(keys["key"]))[unsent]]
-    holders = _partners(_askers(firsts), firsts, np.full(len(firsts), chunk.number))
+    unsent = np.flatnonzero(~_is_sent(keys, rules))
+    firsts, whole = _first_of_run(run_starts(keys["key"]))[unsent], np.array([0, len(unsent)])
+    packed = {"unsent": _KEYS.encode(keys[unsent], whole), "firsts": _KEYS.encode(keys[firsts], whole)}
+    return pa.record_batch({**packed, "text_starts": [np.unique(chunk.rows["text_start"].to_numpy())]})
+
+
+def _for_unsent(chunk: int, unsent: np.ndarray, firsts: np.ndarray, partners: np.ndarray) -> np.ndarray:
+    """The first holder for each repeat of a key that was not sent: in another chunk, or else in this one."""
+    holders = _partners(_askers(firsts), firsts, np.full(len(firsts), chunk))
     by_asker, answered = np.argsort(partners["asker"]), np.isin(holders["asker"], partners["asker"])
     holders[answered] = partners[by_asker[np.searchsorted(partners["asker"][by_asker], holders["asker"][answered])]]
-    holders["asker"] = _askers(keys[unsent])
-    return holders[holders["doc_id"] < keys["doc_id"][unsent]]
+    holders["asker"] = _askers(unsent)
+    return holders[holders["doc_id"] < unsent["doc_id"]]
 
 
-def _hits(chunk: Chunk, partners: np.ndarray, rules: PassageRules) -> Hits:
+def _hits(partners: np.ndarray, text_starts: np.ndarray, rules: PassageRules) -> Hits:
     """A pair of seeds makes two hits."""
     pairs = np.flatnonzero(partners["asker"] & 3 == _PAIR)
     shifts = np.repeat([0, rules.pair_distance], [len(partners), len(pairs)])
     partners = np.concatenate([partners, partners[pairs]])
-    starts, text_starts = (partners["asker"] >> 2) + shifts, np.unique(chunk.rows["text_start"].to_numpy())
+    starts = (partners["asker"] >> 2) + shifts
     return Hits(
         text_start=text_starts[np.searchsorted(text_starts, starts, "right") - 1],
         source_chunk=partners["chunk"],

@@ -54,7 +54,10 @@ def find_copies(
 def drop_copies(
     documents: DataFrame, normalise: Normaliser = as_written, keep: Keep = "smallest", *, range_bytes: int = RANGE_BYTES
 ) -> DataFrame:
-    """The documents that ``find_copies`` keeps, with all their columns and their text as it was written."""
+    """The documents that ``find_copies`` keeps, with all their columns and their text as it was written.
+
+    Of rows that agree in id and normalised text, any one may be the one that stays.
+    """
     judged = _judge(documents, normalise, keep, range_bytes, F.struct("*").alias("document"))
     return judged.where("kept").select("document.*")
 

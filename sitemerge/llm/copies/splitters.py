@@ -1,8 +1,8 @@
 """Cutting rows into ranges of their ``content`` bytes, at splitters drawn from a sample.
 
 A splitter is not a whole text, which may have megabytes, but a key of fixed width: the first bytes of
-the content, a hash of all of it, and a hash of the ``doc_id``. The second part shares out texts that
-begin alike, and the third the copies of one text, so that no range grows with either kind of group.
+the content, a hash of all of it, and a hash of the ``doc_id`` and the row's partition. The second part
+shares out texts that begin alike, and the third the copies of one text, even those with one id.
 """
 
 from __future__ import annotations
@@ -69,4 +69,5 @@ class Splitters:
 
 def _key() -> Column:
     head = F.expr(f"rpad(substring(content, 1, {_HEAD_BYTES}), {_HEAD_BYTES}, x'00')")
-    return F.concat(head, *(F.unhex(F.lpad(F.hex(F.xxhash64(part)), 16, "0")) for part in ("content", "doc_id")))
+    hashes = F.xxhash64("content"), F.xxhash64("doc_id", F.spark_partition_id())
+    return F.concat(head, *(F.unhex(F.lpad(F.hex(value), 16, "0")) for value in hashes))

@@ -43,14 +43,15 @@ def test_groups_equal_those_of_a_dictionary(spark, keep, choose, range_bytes):
 
 def test_colliding_hashes_merge_no_texts_and_split_no_group(spark, monkeypatch):
     real = F.xxhash64
-    monkeypatch.setattr(splitters.F, "xxhash64", lambda name: F.lit(0) if name == "content" else real(name))
+    monkeypatch.setattr(splitters.F, "xxhash64", lambda *parts: real(*parts) if len(parts) > 1 else F.lit(0))
     rows = [(number, f"{'one beginning ' * 3}{number % 7}") for number in range(400)]
     assert_rows(find_copies(documents(spark, rows), range_bytes=1000), by_dictionary(rows))
 
 
-def test_neither_copies_nor_a_shared_beginning_crowd_a_range(spark):
+@pytest.mark.parametrize("doc_id", ["id", "bigint(NULL)"])
+def test_neither_copies_nor_a_shared_beginning_crowd_a_range(spark, doc_id):
     content = "binary(repeat('boilerplate ', 9) || if(id % 3 = 0, '', string(id))) AS content"
-    rows = spark.range(30_000).selectExpr("id AS doc_id", content)
+    rows = spark.range(30_000, numPartitions=60).selectExpr(f"{doc_id} AS doc_id", content)
     cuts = Splitters.sample(rows, range_bytes=100_000)
     sizes = Counter(cuts.place(rows).select("range").toArrow()["range"].to_pylist())
     assert len(sizes) == cuts.ranges > 30 and max(sizes.values()) < 2000

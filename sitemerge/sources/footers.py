@@ -12,6 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -131,4 +132,6 @@ def _fields(file: pa.NativeFile) -> bytes:
 
 
 def _path_columns(uri: str) -> tuple[str, ...]:
-    return tuple(re.findall(r"/([^/=]+)=[^/]*(?=/)", unquote(uri).lower()))
+    """The columns that folders such as ``site=north`` give a file. Only those within its table's folder count."""
+    folders = takewhile(lambda folder: "=" in folder, reversed(unquote(uri).lower().split("/")[:-1]))
+    return tuple(folder.partition("=")[0] for folder in folders)

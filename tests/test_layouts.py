@@ -51,11 +51,11 @@ def write_parts(folder, table, count):
 @pytest.mark.parametrize("count", [3, FEW_FILES + 1])
 def test_one_file_that_lacks_a_column_is_refused_by_name(spark, tmp_path, store, count):
     for table in (*TABLES.values(), FACILITY):
-        paths = write_parts(tmp_path / "extract", table, count if table.name == "visit" else 1)
+        paths = write_parts(tmp_path / "voided=0", table, count if table.name == "visit" else 1)
         for path in paths[1:3]:
-            pq.write_table(pq.read_table(path).drop_columns("voided"), path)
+            pq.write_table(pq.read_table(path, partitioning=None).drop_columns("voided"), path)
     with pytest.raises(LayoutMismatch, match="visit lacks the column voided, in .*/part 01.parquet and 1 more"):
-        run_merge(spark, str(tmp_path / "extract"), store.root)
+        run_merge(spark, str(tmp_path / "voided=0"), store.root)
     assert not Path(store.root).exists()
 
 

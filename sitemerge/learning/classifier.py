@@ -44,7 +44,10 @@ def fit_classifier(
     one_row = examples.sparkSession.range(1, numPartitions=1)
     extra = (one_row.select(*(F.lit(value).alias(name) for name, value in example.items())) for example in assumed)
     regression = LogisticRegression(family="binomial", regParam=penalty, maxIter=50, tol=1e-4)
-    return PipelineModel([encoder, regression.fit(encoder.transform(union_all([examples, *extra])))])
+    fitted = regression.fit(encoder.transform(union_all([examples, *extra])))
+    # The training summary holds the session, which cannot be sent to tasks once it has observed any metric.
+    fitted._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return PipelineModel([encoder, fitted])
 
 
 def with_probability(rows: DataFrame, model: PipelineModel, column: str) -> DataFrame:

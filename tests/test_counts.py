@@ -4,7 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.ml.feature import VectorAssembler
 
+from sitemerge.learning.classifier import fit_classifier, with_probability
 from sitemerge.operators import counts
 from sitemerge.operators.counts import SiteCounts, count_by_site
 from sitemerge.plans import verification
@@ -61,3 +63,9 @@ def test_the_largest_section_is_reported_without_reading_the_sites_again(spark,
     with counting_jobs(spark) as more:
         assert_rows(found, scanned)
     assert found and len(fewer) < len(more) and not taken.inputFiles()
+
+
+def test_a_model_scores_rows_in_a_session_that_has_watched_a_write(spark):
+    examples = materialize(Watch("count(*)").over(spark.range(4).selectExpr("id", "id DIV 2 AS label")), "watched")
+    model = fit_classifier(examples, [], VectorAssembler(inputCols=["id"], outputCol="features"), penalty=1.0)
+    assert len(with_probability(examples, model, "score").collect()) == 4

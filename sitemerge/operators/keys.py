@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sitemerge.operators.frames import union_all
 from sitemerge.operators.id_sets import tally
@@ -16,13 +18,18 @@ class DuplicateKeyError(ValueError):
     """A key that must be unique is not. The message names some of the offending values."""
 
 
-def require_unique_keys(keys: Mapping[str, DataFrame]) -> None:
+class IdRange(NamedTuple):
+    smallest: int
+    largest: int
+
+
+def require_unique_keys(keys: Mapping[str, DataFrame]) -> dict[str, IdRange]:
     """Fail if any of the named frames of key columns has a row twice. One Spark query checks all.
 
-    The last column of each key must be an integer id.
+    The last column of each key must be an integer id. Their range is returned for each frame that has any.
     """
     if not keys:
-        return
+        return {}
     tagged = union_all(
         frame.selectExpr(
             f"{position} AS frame",
@@ -31,9 +38,17 @@ def require_unique_keys(keys: Mapping[str, DataFrame]) -> None:
         )
         for position, frame in enumerate(keys.values())
     )
-    failed = tally(tagged).where("all_rows > distinct_rows").select("frame").orderBy("frame").first()
-    if failed:
-        name, frame = list(keys.items())[failed.frame]
-        repeated = frame.groupBy(*frame.columns).count().where("count > 1")
-        examples = repeated.orderBy(*frame.columns).take(KEYS_IN_MESSAGE)
-        raise DuplicateKeyError(f"{name} repeats its key: " + "; ".join(str(row.asDict()) for row in examples))
+    figures = map(F.expr, ("bool_or(all_rows > distinct_rows)", "min(smallest_id)", "max(largest_id)"))
+    names, ranges = list(keys), {}
+    for position, repeats, smallest, largest in sorted(tally(tagged).groupBy("frame").agg(*figures).collect()):
+        name = names[position]
+        if repeats:
+            raise DuplicateKeyError(f"{name} repeats its key: {_some_repeats(keys[name])}")
+        if largest is not None:
+            ranges[name] = IdRange(smallest, largest)
+    return ranges
+
+
+def _some_repeats(frame: DataFrame) -> str:
+    repeated = frame.groupBy(*frame.columns).count().where("count > 1")
+    return "; ".join(str(row.asDict()) for row in repeated.orderBy(*frame.columns).take(KEYS_IN_MESSAGE))

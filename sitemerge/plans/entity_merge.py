@@ -120,7 +120,7 @@ class EntityMerge:
     @once
     def admitted(self) -> DataFrame:
         """The newcomers with the ``target_id`` they take in central."""
-        taken = self.merge.central.delivered(self.entity).select("id")
+        taken = self.merge.central.taken_ids(self.entity)
         reserve = self.merge.reserve_ids and partial(self.merge.reserve_ids, self.entity)
         return allocate_ids(self.newcomers(), SOURCE_KEY, taken, reserve=reserve)
 

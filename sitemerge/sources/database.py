@@ -46,6 +46,10 @@ class Database(ABC):
         """Like ``delivered``, but each row once."""
         return self.without_repeats(self.delivered(entity, *columns, where=where))
 
+    def taken_ids(self, entity: str) -> DataFrame:
+        """A column of the entity's ids, among which is the largest."""
+        return self.delivered(entity).select("id")
+
     def full_rows(self, entity: str) -> DataFrame:
         """Each row once, with all columns, in the layout of its table."""
         stored = self.stored(entity)

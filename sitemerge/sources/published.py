@@ -109,6 +109,13 @@ class PublishedCentral(Database):
     def table_of(self, entity: str) -> Table:
         return _with_stored_columns(TABLE_OF[entity], self.stored(entity))
 
+    def taken_ids(self, entity: str) -> DataFrame:
+        """Publishing noted a table's largest id, so it need not be scanned for."""
+        table = self.version.datasets.get(table_name(entity))
+        if table is None or table.unchecked:
+            return super().taken_ids(entity)
+        return self.version.store.spark.range(1, numPartitions=1).withColumn("id", F.lit(table.largest_id).cast("long"))
+
     def folded_persons(self) -> DataFrame | None:
         return self.version.read(FOLDED_PERSONS) if FOLDED_PERSONS in self.version.datasets else None
 

@@ -23,7 +23,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitemerge.operators.keys import require_unique_keys
+from sitemerge.operators.keys import IdRange, require_unique_keys
 from sitemerge.runtime import files
 from sitemerge.runtime.threads import for_each
 
@@ -43,6 +43,7 @@ class Dataset:
 
     ``superseded`` lists the files of those folders whose rows were written anew in a later one, and
     ``appended`` is the number of folders that the last ``after`` added. ``notes`` are the writer's own.
+    ``checked`` are the folders whose keys were found unique together, and ``largest_id`` is the largest id in them.
     """
 
     name: str
@@ -52,6 +53,8 @@ class Dataset:
     superseded: Sequence[str] = ()
     appended: int = 1
     notes: Mapping[str, Any] = field(default_factory=dict)
+    checked: Sequence[str] = ()
+    largest_id: int | None = None
 
     def after(self, earlier: Dataset | None) -> Dataset:
         """These rows appended to those of an earlier dataset, which is not rewritten."""
@@ -61,6 +64,8 @@ class Dataset:
             folders=[*folders, *self.folders],
             superseded=[*superseded, *self.superseded],
             appended=len(self.folders),
+            checked=(earlier or self).checked,
+            largest_id=(earlier or self).largest_id,
         )
 
     def split_last(self) -> tuple[Dataset | None, Dataset]:
@@ -72,6 +77,19 @@ class Dataset:
         superseded = [file for file in self.superseded if posixpath.dirname(file) in folders]
         return replace(self, folders=list(folders), superseded=superseded, appended=len(folders))
 
+    @property
+    def unchecked(self) -> list[str]:
+        return [folder for folder in self.folders if folder not in self.checked]
+
+    def reaches(self, row_id: int) -> bool:
+        """Whether the checked folders have an id of at least this size."""
+        return self.largest_id is not None and self.largest_id >= row_id
+
+    def passed(self, new_ids: IdRange | None) -> Dataset:
+        """The dataset once all its folders are checked, given the ids of those that were not."""
+        largest = new_ids.largest if new_ids and not self.reaches(new_ids.largest) else self.largest_id
+        return replace(self, checked=list(self.folders), largest_id=largest)
+
 
 @dataclass(frozen=True)
 class Release:
@@ -143,10 +161,18 @@ class Store:
         return Staging(self, f"{_DATA}/{uuid.uuid4().hex}")
 
     def check(self, datasets: Iterable[Dataset]) -> Release:
-        """Read staged datasets back; raises DuplicateKeyError if any of them repeats its key."""
+        """Read staged datasets back; raises DuplicateKeyError if any of them repeats its key.
+
+        Folders that passed before are read again only if a new one has an id that is not above all of theirs.
+        """
         datasets = list(datasets)
-        require_unique_keys({item.name: self.read(item).select(*item.key) for item in datasets if item.key})
-        return Release(datasets)
+        new_ids = self._require_unique(item.only(item.unchecked) for item in datasets if item.key and item.unchecked)
+        grown = (item for item in datasets if item.name in new_ids)
+        self._require_unique(item for item in grown if item.reaches(new_ids[item.name].smallest))
+        return Release([item.passed(new_ids.get(item.name)) if item.key else item for item in datasets])
+
+    def _require_unique(self, datasets: Iterable[Dataset]) -> dict[str, IdRange]:
+        return require_unique_keys({item.name: self.read(item).select(*item.key) for item in datasets})
 
     def publish(self, release: Release, parent: Version, notes: Mapping[str, Any] | None = None) -> Version:
         """Make the version after ``parent``: its datasets, with the released ones added or replaced.

@@ -1,12 +1,13 @@
 """Publishing is all or nothing, and what was published stays."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from sitemerge.operators.keys import DuplicateKeyError
 from sitemerge.sources.older_layouts import publish_aligned
-from sitemerge.sources.published import read_table, stage_table, update_table
+from sitemerge.sources.published import PublishedCentral, read_table, stage_table, update_table
 from sitemerge.sources.store import NotPublished
 from tests.support import assert_rows
 
@@ -37,6 +38,41 @@ def test_one_failed_check_holds_back_all_datasets(spark, store):
     assert store.latest().read("good").count() == 1
 
 
+def test_old_keys_are_read_again_only_if_a_new_id_is_not_above_them(spark, store, monkeypatch):
+    read, folders_read = store.read, []
+    monkeypatch.setattr(store, "read", lambda dataset: folders_read.append(len(dataset.folders)) or read(dataset))
+
+    def append(first, end):
+        folders_read.clear()
+        staging = store.staging()
+        added = stage_table(staging, "obs", spark.range(first, end).toDF("obs_id"))
+        table = staging.publish([added.after(store.latest().datasets.get(added.name))]).dataset(added.name)
+        return table.largest_id, list(folders_read)
+
+    assert append(0, 0) == (None, [1])
+    assert append(-9, -4) == (-5, [1])
+    assert append(0, 1) == (0, [1])
+    assert append(-3, -1) == (0, [1, 4])
+    assert append(0, 0) == (0, [1])
+    for taken in (-9, -2, 0):
+        with pytest.raises(DuplicateKeyError, match=f"'obs_id': {taken},"):
+            append(taken, 70)
+
+    version = store.latest()
+    noted = PublishedCentral(version).taken_ids("obs")
+    assert noted.collect() == [(0,)] and not noted.inputFiles()
+    unnoted = {name: replace(table, checked=(), largest_id=None) for name, table in version.datasets.items()}
+    assert PublishedCentral(replace(version, datasets=unnoted)).taken_ids("obs").count() == 8
+
+
+def test_a_rewrite_that_repeats_a_checked_row_is_refused(spark, store):
+    staging = store.staging()
+    rows = spark.range(8, numPartitions=4).selectExpr("id AS obs_id", "0 AS voided")
+    table = staging.publish([stage_table(staging, "obs", rows)]).dataset("tables/obs")
+    with pytest.raises(DuplicateKeyError, match="'obs_id': 3"):
+        store.check([update_table(staging, table, spark.range(2).selectExpr("3L AS id", "1 AS voided"))])
+
+
 def test_a_writer_that_is_behind_cannot_overwrite(spark, store):
     seen = store.latest()
     publish(store, numbers=spark.range(1))

@@ -27,6 +27,9 @@ MAY_REPEAT = f"count(*) > bit_count(bit_or({_bit('id')}))"
 # Hashes are cut into 2^26 ranges, whose bitmap has about a million words at most.
 _HASH_RANGE_BITS = 26
 
+# A block has 2^9 consecutive ids. Larger ones make fewer sums, but one changed row then brings more others along.
+_BLOCK_BITS = 9
+
 
 def tally(rows: DataFrame) -> DataFrame:
     """Partial counts of distinct ``id`` values, by all other columns. Sum them to get totals.
@@ -73,3 +76,18 @@ def in_hash_ranges_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFr
     hash_range = f"shiftrightunsigned(xxhash64({column}), {64 - _HASH_RANGE_BITS})"
     bitmap = F.broadcast(id_set(wanted.selectExpr(f"{hash_range} AS id")))
     return flag_in_set(rows, hash_range, bitmap, "_wanted", ()).where("_wanted").drop("_wanted")
+
+
+def in_unsettled_blocks(rows: DataFrame, held: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows in those blocks of ids where some cell is ``wanted``, and the ``held`` cells are not just the wanted.
+
+    A cell is an ``id``, a ``column_name`` and a ``value``, and comes once on each side; one that is not held is null.
+    Each task sums the digests of its cells by block, so no row that is left out is shuffled. A difference goes
+    unnoticed in about one of 2^64 blocks.
+    """
+    block = f"shiftright(id, {_BLOCK_BITS}) AS _block"
+    digest = "if(value IS NULL, 0L, xxhash64(id, column_name, value)) AS digest"
+    cells = wanted.selectExpr(block, digest, "true AS wanted")
+    cells = cells.union(held.where("value IS NOT NULL").selectExpr(block, digest, "false"))
+    blocks = cells.groupBy("_block").agg(F.expr("bool_or(wanted) AND bit_xor(digest) != 0 AS unsettled"))
+    return in_hash_ranges_of(rows.selectExpr("*", block), blocks.where("unsettled"), "_block").drop("_block")

@@ -5,6 +5,8 @@ tables are laid out for what comes later:
 
 * Each has a bucketed index of its uuids (``uuid_index``). The next merge looks all site rows up in it
   once, without moving central's uuids, and only the few unknown rows are screened and compete.
+* Old rows whose links or prescription details change are found by one sum per block of ids, so the
+  blocks in which the sites say what central holds stay where they lie.
 * Rows are written in ranges of their patient, so changing one chart rewrites one file of each merge,
   and one more if some of its rows had no location.
 """
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 from sitemerge.operators.conflicts import SOURCE_KEY, first_claims
 from sitemerge.operators.crowds import Crowds
 from sitemerge.operators.id_maps import map_by_uuid
+from sitemerge.operators.id_sets import in_unsettled_blocks
 from sitemerge.plans.entity_merge import EntityMerge
 from sitemerge.runtime.threads import once, together
 from sitemerge.schema import OWNER_OF
@@ -83,6 +86,9 @@ class IndexedMerge(EntityMerge):
             return None
         return Crowds.of(self.admitted(), OWNER_OF[self.entity]) if appending else self._sample_of_table()
 
+    def _open_to_revision(self, old: DataFrame) -> DataFrame:
+        return in_unsettled_blocks(old, *self.revised_cells())
+
     def _write_table(self) -> Dataset:
         table, index = together(self.merge.spark, super()._write_table, self._index)
         return index.noted_on(table)

@@ -19,7 +19,7 @@ from sitemerge.functions.collation import as_spelt
 from sitemerge.operators.conflicts import SOURCE_KEY, first_claims, uuid_holders
 from sitemerge.operators.counts import SiteCounts
 from sitemerge.operators.crowds import Crowds
-from sitemerge.operators.frames import union_all
+from sitemerge.operators.frames import stack, union_all
 from sitemerge.operators.id_maps import map_by_uuid, translate
 from sitemerge.operators.id_sets import flag_existing
 from sitemerge.operators.lookup import absent_from
@@ -234,6 +234,12 @@ class EntityMerge:
         """The columns that ``revise`` can change."""
         return self.rule.self_link_columns
 
+    def revised_cells(self) -> tuple[DataFrame, DataFrame]:
+        """The cells that central holds and those that ``revise`` wants, as ``in_unsettled_blocks`` takes them."""
+        cells = stack(("column_name", "value"), [(f"'{link}'", link) for link in self.rule.self_link_columns])
+        held = self.merge.central.delivered(self.entity, cells).drop("site")
+        return held, self.link_decisions().selectExpr("id", "column_name", "new_value AS value")
+
     # The stored table
 
     def as_table(self, merged: DataFrame) -> DataFrame:
@@ -264,10 +270,14 @@ class EntityMerge:
         if not self.revised_columns:
             return old
         values = f"struct({', '.join(self.revised_columns)})"
-        revised = self.revise(self.old(*self.revised_columns, f"{values} AS old"), self.revised_columns)
+        rows = self._open_to_revision(self.old(*self.revised_columns, f"{values} AS old"))
+        revised = self.revise(rows, self.revised_columns)
         changes = materialize(revised.where(f"{values} != old").select("id", *self.revised_columns), "changes")
         return old if changes.isEmpty() else update_table(self.merge.staging, old, changes)
 
+    def _open_to_revision(self, old: DataFrame) -> DataFrame:
+        return old
+
     @once
     def table(self) -> DataFrame:
         """The merged table as stored."""

@@ -71,11 +71,13 @@ class OrderMerge(EntityMerge):
 
     revised_columns = ("previous_order_id", "drug_order")
 
+    def _offers(self) -> DataFrame:
+        offers = self.merge.sites.delivered(self.entity, "drug_order AS offered").where("offered IS NOT NULL")
+        return translate(offers.withColumnRenamed("id", "source_id"), "source_id", self.id_map(), "id", "inner")
+
     def offered_details(self) -> DataFrame:
         """For each merged ``id``, the first site order that maps to it and has details."""
-        offers = self.merge.sites.delivered(self.entity, "drug_order AS offered").where("offered IS NOT NULL")
-        offers = translate(offers.withColumnRenamed("id", "source_id"), "source_id", self.id_map(), "id", "inner")
-        return first_per_key(offers, ["id"], SOURCE_KEY)
+        return first_per_key(self._offers(), ["id"], SOURCE_KEY)
 
     def attached_details(self) -> DataFrame:
         """The offers that are taken up: those for orders that had no details in central."""
@@ -88,3 +90,10 @@ class OrderMerge(EntityMerge):
             return rows
         rows = rows.join(self.offered_details().select("id", "offered"), "id", "left")
         return rows.withColumn("drug_order", F.coalesce("drug_order", "offered")).drop("offered")
+
+    def revised_cells(self) -> tuple[DataFrame, DataFrame]:
+        """Details are never replaced, so their cell says only that there are some."""
+        held, wanted = super().revised_cells()
+        cell = "'drug_order' AS column_name", "1L AS value"
+        detailed = self.merge.central.delivered(self.entity, *cell, where="drug_order IS NOT NULL").drop("site")
+        return held.union(detailed), wanted.union(self._offers().selectExpr("id", *cell).distinct())

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from sitemerge.functions.collation import Collation
 from sitemerge.operators.crowds import Crowds, cluster
+from sitemerge.operators.id_sets import in_unsettled_blocks
 from sitemerge.operators.redirects import add_redirects
+from sitemerge.plans import charts
 from sitemerge.plans.locations import backfill_stored
 from sitemerge.plans.merge import Merge
 from sitemerge.plans.sections import SECTIONS
@@ -141,6 +143,43 @@ def test_an_entity_outside_the_charts_keeps_its_index_through_a_month_that_adds_
     assert_rows(merge["lab_manifest"].id_map().select("source_id", "target_id"), [(1, 2), (2, 1)])
 
 
+def test_a_later_merge_revises_old_orders_and_opens_only_the_blocks_that_change(spark, tmp_path, store, monkeypatch):
+    opened = []
+
+    def watched(*arguments):
+        opened.append(materialize(in_unsettled_blocks(*arguments), "opened"))
+        return opened[-1]
+
+    def usual(number):
+        return number - 1 if number % 2 == 0 else None, {"dose": 1.0} if number % 4 == 0 else None
+
+    def merge_month(folder, edits):
+        cells = {number: edits.get(number, usual(number)) for number in range(1, 4000)}
+        orders = [
+            row("a", number, patient_id=1, encounter_id=1, uuid=f"u{number}", previous_order_id=link, drug_order=drug)
+            for number, (link, drug) in cells.items()
+        ]
+        one = [row("a", 1, patient_id=1, voided=0, uuid="one")]
+        extract = Extract(spark, write_extract(folder, person=one, patient=one, encounter=one, clinical_order=orders * 2))
+        base = store.latest()
+        central = PublishedCentral(base, extract.central())
+        merge = Merge(extract.sites(), central, store.staging(), base=base.datasets, indexed=["clinical_order"])
+        return merge.staging.publish(merge.stage("clinical_order")).read("tables/clinical_order")
+
+    monkeypatch.setattr(charts, "in_unsettled_blocks", watched)
+    merge_month(tmp_path / "january", {})
+    # A new link, a moved one, one that now dangles, new details, and other details, which are not taken up.
+    edits = {601: (7, None), 1102: (9, None), 1602: (-1, None), 2101: (None, {"dose": 2.0}), 3000: (2999, {"dose": 3.0})}
+    merged = merge_month(tmp_path / "february", edits)
+
+    expected = {number: usual(number) for number in range(1, 4000)} | edits | {1602: (None, None), 3000: usual(3000)}
+    assert_rows(
+        merged.select("order_id", "previous_order_id", "drug_order.dose"),
+        [(number, link, drug and drug["dose"]) for number, (link, drug) in expected.items()],
+    )
+    assert_rows(opened[0].select("id"), [(number,) for number in range(512, 2560)])
+
+
 @pytest.mark.parametrize("hot", ["'7'", "'unknown'", "NULL"])
 def test_a_placeholder_uuid_is_looked_up_by_all_buckets_together(spark, store, hot):
     holders = spark.range(50_000).selectExpr("string(id) AS uuid", "-id AS holder_id")

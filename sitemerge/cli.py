@@ -76,6 +76,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         extra_columns=options.extra_columns,
         collation=Collation[options.collation.upper()],
         unique_keys=options.unique_keys,
+        map_skipped=options.map_skipped,
         strict=options.strict,
         reimport_persons=options.reimport_persons,
         also_indexed=options.also_indexed,
@@ -198,9 +199,9 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument(
         "--unique-keys", type=_json_file, metavar="FILE", help='JSON such as {"users": {"login": ["username"]}}'
     )
-    merge.add_argument(
-        "--also-indexed", nargs="+", default=(), choices=INDEXABLE_ENTITIES, metavar="ENTITY", help="keep a uuid index"
-    )
+    some_entities = {"nargs": "+", "default": (), "choices": INDEXABLE_ENTITIES, "metavar": "ENTITY"}
+    merge.add_argument("--map-skipped", **some_entities, help="hang a skipped row's children under its key's holder")
+    merge.add_argument("--also-indexed", **some_entities, help="keep a uuid index")
     merge.add_argument("--unify", action="store_true", help="then fold the persons of each individual into one")
     merge.add_argument("--strict", action="store_true", help="refuse duplicate keys among accounts and order groups")
     merge.add_argument("--reimport-persons", action="store_true", help="add persons again that were merged before")

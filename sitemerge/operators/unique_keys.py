@@ -55,14 +55,22 @@ class Insertion:
 
         ``added`` are the added rows with the ``target_id`` that they were given.
         """
-        ids = self.turns.select(*SOURCE_KEY, "turn").join(added.select(*SOURCE_KEY, "target_id"), list(SOURCE_KEY))
-        holders = self.claims.join(ids, "turn").selectExpr("lock", "turn AS held_since", "target_id")
-        holder = F.expr("coalesce(central_id, if(held_since < turn, target_id, NULL))")
-        held = lookup(self.claims, holders, ["lock"]).withColumn("holder_id", holder).where("holder_id IS NOT NULL")
+        held = self._held_claims(added)
         clashes = held.groupBy("turn").agg(F.min("key").alias("key"), F.min_by("holder_id", "key").alias("holder_id"))
         name = F.lit(list(self.key_names))[F.col("key")].alias("clash_key")
         return self.turns.select(*SOURCE_KEY, "turn").join(clashes, "turn").select(*SOURCE_KEY, name, "holder_id")
 
+    def stand_ins(self, added: DataFrame) -> DataFrame:
+        """Each skipped row's ``stand_in``: the lowest id that holds any of its keys, so no later row takes its place."""
+        oldest = self._held_claims(added).groupBy("turn").agg(F.min("holder_id").alias("stand_in"))
+        return self.turns.select(*SOURCE_KEY, "turn").join(oldest, "turn").drop("turn")
+
+    def _held_claims(self, added: DataFrame) -> DataFrame:
+        ids = self.turns.select(*SOURCE_KEY, "turn").join(added.select(*SOURCE_KEY, "target_id"), list(SOURCE_KEY))
+        holders = self.claims.join(ids, "turn").selectExpr("lock", "turn AS held_since", "target_id")
+        holder = F.expr("coalesce(central_id, if(held_since < turn, target_id, NULL))")
+        return lookup(self.claims, holders, ["lock"]).withColumn("holder_id", holder).where("holder_id IS NOT NULL")
+
 
 def insert_in_turn(
     candidates: DataFrame, central: DataFrame, keys: UniqueKeys, block_rows: int = BLOCK_ROWS

@@ -133,7 +133,10 @@ class EntityMerge:
 
     def map_entries(self) -> DataFrame:
         """The site rows that have a target. All are counted on their way to the saved map."""
-        return self._counts.over(self.site_targets()).where(_MAPPED)
+        targets = self.site_targets()
+        if self.entity in self.merge.map_skipped:
+            targets = self.unique_keys.with_stand_ins(targets)
+        return self._counts.over(targets).where(_MAPPED)
 
     def _site_rows(self, *columns: str) -> DataFrame:
         return self.merge.sites.rows(self.entity, *columns).withColumnRenamed("id", "source_id")

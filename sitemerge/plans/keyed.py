@@ -67,6 +67,18 @@ class KeyedAdmission:
     def newcomers(self) -> DataFrame:
         return self._candidates().join(self._insertion().added(), list(SOURCE_KEY), "left_semi")
 
+    def with_stand_ins(self, site_targets: DataFrame) -> DataFrame:
+        """Give a target to each candidate that its uuid leads to none: itself if it was added, else its stand-in.
+
+        Such a row brings its children along, but decides none of its target's links within the table.
+        """
+        part = self._part
+        added = part.admitted().where("uuid IS NULL").selectExpr(*SOURCE_KEY, "target_id AS stand_in")
+        stand_ins = self._insertion().stand_ins(part.admitted()).unionByName(added)
+        links = {link: F.when(F.isnotnull("target_id"), F.col(link)) for link in part.rule.self_link_columns}
+        found = site_targets.join(stand_ins, list(SOURCE_KEY), "left").withColumns(links)
+        return found.withColumn("target_id", F.coalesce("target_id", "stand_in")).select(*site_targets.columns)
+
     @once
     def saved_skips(self) -> Dataset:
         """Each skipped candidate with its ``clash_key``, that key's ``holder_id``, and the whole ``site_row``."""

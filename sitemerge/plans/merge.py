@@ -48,6 +48,7 @@ class Merge:
         reimport_persons: Add every live site person, even one that central has a copy of.
         collation: When uuids and the other texts that a merge compares are equal.
         unique_keys: By entity, further unique keys of its table, by name and in order, each with its columns.
+        map_skipped: The entities in which a row that such a key stops is mapped to the row that holds the key.
         reserve_ids: Where new ids come from if others add rows to central too.
         indexed: The entities whose tables are laid out for later merges and updates, at some cost now.
     """
@@ -64,6 +65,7 @@ class Merge:
         reimport_persons: bool = False,
         collation: Collation = Collation.EXACT,
         unique_keys: UniqueKeysByEntity | None = None,
+        map_skipped: Collection[str] = (),
         reserve_ids: IdReserver | None = None,
         indexed: Collection[str] = (),
     ) -> None:
@@ -77,11 +79,14 @@ class Merge:
         self.reimport_persons = reimport_persons
         self.collation = collation
         self.unique_keys = unique_keys or {}
+        self.map_skipped = frozenset(map_skipped)
         self.reserve_ids = reserve_ids
         if unknown := sorted(self.unique_keys.keys() - set(ENTITIES)):
             raise ValueError(f"unique keys are declared for {unknown}, which are no entities")
         if refused := sorted(set(indexed) - set(INDEXABLE_ENTITIES)):
             raise ValueError(f"{refused} cannot have a uuid index")
+        if refused := sorted(self.map_skipped - set(filter(self.unique_keys.get, INDEXABLE_ENTITIES))):
+            raise ValueError(f"{refused} cannot have skipped rows mapped; that takes unique keys and a map by uuid")
 
         self.persons = PersonMerge(self, "person")
         self.users = UserMerge(self, "users")

@@ -100,6 +100,7 @@ def run_merge(
     extra_columns: ExtraColumns | None = None,
     collation: Collation = Collation.EXACT,
     unique_keys: UniqueKeysByEntity | None = None,
+    map_skipped: Collection[str] = (),
     strict: bool = False,
     reimport_persons: bool = False,
     reserve_ids: IdReserver | None = None,
@@ -128,6 +129,8 @@ def run_merge(
         collation: When uuids, system ids, roles, addresses and the fallback's name are equal.
         unique_keys: Further unique keys of central, as ``{entity: {name: [column, ...]}}``. A row is skipped
             just if inserting the rows one by one would skip it, and is listed in ``reports/skipped/<entity>``.
+        map_skipped: The entities in which rows that share such a key are one record. A skipped row is mapped to
+            the oldest row that holds one of its keys, so its children hang under that and are not lost.
         strict: Refuse to start if accounts or order groups have duplicate keys.
         reimport_persons: Add every live site person, even one that central has a copy of.
         reserve_ids: Where new ids come from, if not right after central's largest.
@@ -150,6 +153,7 @@ def run_merge(
         "unique_keys": {
             entity: [[name, *columns] for name, columns in keys.items()] for entity, keys in (unique_keys or {}).items()
         },
+        "map_skipped": sorted(map_skipped),
         "reimport_persons": reimport_persons,
         "extra_columns": {entity: dict(columns) for entity, columns in extract.layout.extra_columns.items()},
     }
@@ -171,6 +175,7 @@ def run_merge(
         reimport_persons=reimport_persons,
         collation=collation,
         unique_keys=unique_keys,
+        map_skipped=map_skipped,
         reserve_ids=reserve_ids,
         indexed={*OWNER_OF, *also_indexed},
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitemerge.operators.conflicts import KEPT
+from sitemerge.operators.conflicts import KEPT, SOURCE_KEY
 from sitemerge.operators.frames import union_all
 from sitemerge.operators.id_maps import copies_by_origin
 from sitemerge.operators.lookup import lookup
@@ -34,6 +34,9 @@ IDENTIFIER_KEYS = {
     "patient_type": ("patient_id", "identifier_type"),
 }
 
+# A patient cannot begin two visits at one moment; the second is the first typed in again.
+VISIT_KEYS = {"start": ("patient_id", "date_started")}
+
 
 def _publish(
     spark: SparkSession, data_dir: str, output_dir: str | None, entity: str, reimport_persons: bool = False
@@ -271,6 +274,31 @@ def merge_with_unique_keys(
     return union_all([added, skipped])
 
 
+def merge_onto_key_holders(
+    spark: SparkSession,
+    data_dir: str,
+    entity: str = "visit",
+    unique_keys: UniqueKeys = VISIT_KEYS,
+    child: str = "encounter",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Merge rows that share a unique key as one record, so that the children of a skipped row keep a parent.
+
+    One row per entry of the entity's id map, with the ``clash_key`` that kept it out of central, if any, and
+    the number of merged rows of ``child`` that hang under its target, ``children``.
+    """
+    links = [link.column for link in RULES[child].links if link.parent == entity]
+    if not links:
+        raise ValueError(f"{child} has no link to {entity}")
+    merge = new_merge(spark, data_dir, entity, output_dir, unique_keys={entity: unique_keys}, map_skipped=[entity])
+    parents, children = for_each(spark, merge.stage, [entity, child])
+    skipped = merge.staging.publish([*parents, *children]).read(skipped_name(entity))
+    entries = merge[entity].id_map().join(skipped, list(SOURCE_KEY), "left")
+    counts = merge[child].table().groupBy(links[0]).agg(F.count("*").alias("children"))
+    counted = lookup(entries.select(*SOURCE_KEY, "target_id", "clash_key"), counts, {"target_id": links[0]})
+    return counted.fillna({"children": 0})
+
+
 def relink_self_references(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the links within a table to merged ids, on old and added rows. One row per decided link."""
     merge = new_merge(spark, data_dir, "self-links", output_dir)

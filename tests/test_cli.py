@@ -19,6 +19,7 @@ def test_merge_then_validate_then_show(spark, extract, tmp_path, capsys):
     (tmp_path / "keys.json").write_text('{"visit": {"start": ["patient_id", "date_started"]}}')
     options = ["--sites", "north", "--fallback-location", "MAIN CLINIC", "--collation", "loose", "--run-id", "january"]
     options += ["--unique-keys", str(tmp_path / "keys.json"), "--created-before", "2025-01-01 02:00"]
+    options += ["--map-skipped", "visit"]
     main(["merge", extract, merged, *options])
     main(["merge", extract, merged, *options, "--unify"])
     assert {"reports/skipped/visit", "tracking/folded_persons"} < Store(spark, merged).version(12).datasets.keys()

@@ -11,8 +11,12 @@ from sitemerge.operators.conflicts import SOURCE_KEY
 from sitemerge.operators.frames import union_all
 from sitemerge.operators.numbering import allocate_ids
 from sitemerge.plans.keyed import skipped_name
+from sitemerge.plans.merge import Merge
 from sitemerge.queries.workspace import new_merge
 from sitemerge.runtime.scratch import materialize
+from sitemerge.runtime.threads import for_each
+from sitemerge.sources.extracts import Extract
+from sitemerge.sources.published import PublishedCentral
 from tests.support import assert_rows, row, settings, write_extract
 
 COLUMNS = ("a", "b", "c")
@@ -118,6 +122,44 @@ def test_keys_are_compared_as_stored_and_a_skipped_row_leaves_its_uuid_free(spar
     assert_rows(entries, [("a", 1, 12), ("a", 2, 11), ("b", 2, 12), ("b", 3, 11)])
 
 
+def test_the_children_of_a_skipped_row_hang_under_the_oldest_holder_month_after_month(spark, tmp_path, store):
+    def appointment(row_id, uuid, number, comments=None, **others):
+        return row("a", row_id, patient_id=1, uuid=uuid, appointment_number=number, comments=comments, **others)
+
+    appointments = [
+        row("central", 10, uuid="old", comments="taken"),
+        appointment(1, "first", "N1"),
+        # Its link would make a loop of the first.
+        appointment(2, "typed again", "N1", related_appointment_id=1),
+        appointment(3, "on two keys", "N1", "taken"),
+        appointment(4, None, "N2"),
+        appointment(5, "same as nameless", "N2"),
+        appointment(6, "first", "N2"),
+        row("a", 7, patient_id=99, uuid="no candidate", appointment_number="N1"),
+    ]
+    people, audits = [row("a", 1, voided=0)], [row("a", n, appointment_id=n, uuid=str(n)) for n in range(1, 8)]
+    tables = {"person": people, "patient": people, "patient_appointment": appointments * 2, "appointment_audit": audits}
+    extract, entity = Extract(spark, write_extract(tmp_path / "extract", **tables)), "patient_appointment"
+    keys = {"number": ["appointment_number"], "comments": ["comments"]}
+    options = {"unique_keys": {entity: keys}, "map_skipped": [entity], "indexed": [entity]}
+    targets = {1: 11, 2: 11, 3: 10, 4: 12, 5: 12, 6: 11}
+    for _ in range(2):
+        base = store.latest()
+        central = PublishedCentral(base, extract.central())
+        merge = Merge(extract.sites(), central, store.staging(), base=base.datasets, **options)
+        merge.staging.publish(sum(for_each(spark, merge.stage, [entity, "appointment_audit"]), []))
+        assert_rows(merge[entity].id_map().select("source_id", "target_id"), targets.items())
+        assert_rows(merge["appointment_audit"].table().selectExpr("int(uuid)", "appointment_id"), targets.items())
+        stored = merge[entity].table().select("patient_appointment_id", "related_appointment_id")
+        assert_rows(stored, [(10, None), (11, None), (12, None)])
+
+
+@pytest.mark.parametrize("entity", ["users", "visit"])
+def test_skipped_rows_are_not_mapped_for_accounts_or_without_keys(spark, tmp_path, entity):
+    with pytest.raises(ValueError, match="cannot have skipped rows mapped"):
+        new_merge(spark, str(tmp_path), "keys", None, unique_keys={"users": {"a": ["username"]}}, map_skipped=[entity])
+
+
 def test_an_entity_that_is_not_known_by_uuid_applies_its_own_rule_first(spark, tmp_path):
     names = [row("central", 1, person_id=1, uuid="n", given_name="Al")]
     names += [row("a", n, person_id=4, voided=0, uuid=uuid, given_name="Bo") for n, uuid in enumerate("nxy")]

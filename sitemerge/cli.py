@@ -203,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--map-skipped", **some_entities, help="hang a skipped row's children under its key's holder")
     merge.add_argument("--also-indexed", **some_entities, help="keep a uuid index")
     merge.add_argument("--unify", action="store_true", help="then fold the persons of each individual into one")
-    merge.add_argument("--strict", action="store_true", help="refuse duplicate keys among accounts and order groups")
+    merge.add_argument("--strict", action="store_true", help="refuse duplicate keys and blank columns that rows need")
     merge.add_argument("--reimport-persons", action="store_true", help="add persons again that were merged before")
     merge.add_argument("--run-id", help="a name such as the month; makes retries of a finished merge do nothing")
     merge.add_argument("--sections-at-once", type=int, default=SECTIONS_AT_ONCE, help="fewer lose less work in a stop")

@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitemerge.audits.coverage import require_needed_columns
 from sitemerge.functions.collation import Collation
 from sitemerge.operators.frames import union_all
 from sitemerge.operators.layout import require_columns, require_types
@@ -131,7 +132,8 @@ def run_merge(
             just if inserting the rows one by one would skip it, and is listed in ``reports/skipped/<entity>``.
         map_skipped: The entities in which rows that share such a key are one record. A skipped row is mapped to
             the oldest row that holds one of its keys, so its children hang under that and are not lost.
-        strict: Refuse to start if accounts or order groups have duplicate keys.
+        strict: Refuse to start if accounts or order groups have duplicate keys, or if a site's table would be
+            lost because a column that its rows need is blank.
         reimport_persons: Add every live site person, even one that central has a copy of.
         reserve_ids: Where new ids come from, if not right after central's largest.
         also_indexed: Large entities that get a uuid index besides those of charts. It changes no result.
@@ -164,6 +166,7 @@ def run_merge(
     central = _published_central(base, extract) if base.number else extract.central()
     if strict:
         require_no_violations(site_rows, central, collation)
+        require_needed_columns(site_rows)
 
     merge = Merge(
         site_rows,

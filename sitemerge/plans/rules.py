@@ -53,7 +53,7 @@ class Rule:
         links: Links to other entities.
         self_links: Groups of links within the entity; one site row decides a whole group.
         demands: Conditions that a row must meet, by the reason that is logged if it does not.
-            ``{collation}`` stands for the merge's.
+            Each begins with the column that it tests, and ``{collation}`` stands for the merge's.
         known_by: A row is skipped if a central row has its values here, after translation.
         first_wins: Whether it is also skipped if an earlier site row has these values.
         default_creator: Whether a null creator becomes the default user.
@@ -74,6 +74,12 @@ class Rule:
     def self_link_columns(self) -> tuple[str, ...]:
         return tuple(link for group in self.self_links for link in group)
 
+    @property
+    def needed_columns(self) -> tuple[str, ...]:
+        """The columns in which a null keeps a row out of the merge."""
+        tested = (condition.split()[0] for _, condition in self.demands)
+        return (*tested, *(link.column for link in self.links if link.need is not Need.NOTHING))
+
 
 _NOT_VOIDED = ("inactive", "voided = 0")
 _NOT_RETIRED = ("inactive", "retired = 0")

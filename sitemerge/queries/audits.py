@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitemerge.audits import estimates, histories, origins, orphans, uuids
+from sitemerge.audits import coverage, estimates, histories, origins, orphans, uuids
 from sitemerge.plans.strict import strict_violations
 from sitemerge.queries.workspace import output_store
 from sitemerge.sources.extracts import Extract
@@ -16,6 +16,13 @@ def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans.orphan_counts(extract.everything(), extract.facilities())
 
 
+def column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every file's layout, then count each column's values per database and mark those that are oddly blank."""
+    extract = Extract(spark, data_dir)
+    extract.check()
+    return coverage.filled_columns(extract.everything())
+
+
 def strict_insert_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the duplicate keys for which ``run_merge(..., strict=True)`` would refuse a site."""
     extract = Extract(spark, data_dir)

@@ -169,6 +169,17 @@ def validate_by_content(spark: SparkSession, data_dir: str, output_dir: str | No
     return validate_contents(outcome.sites, outcome.after, Store(spark, f"{output}/contents"))
 
 
+def validate_unified_charts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge and unify, then hold each individual's one central chart against all their site charts together.
+
+    The result is as that of ``validate_by_content``, and names an individual by their first site and id. A
+    transferred record is looked for once, and is missing only if the surviving chart lacks it.
+    """
+    output = output_store(spark, "monthly", output_dir).root
+    outcome = run_merge(spark, data_dir, output)
+    return validate_contents(outcome.sites, unify_merged(outcome), Store(spark, f"{output}/contents"))
+
+
 def merge_then_check_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge, then count per table and link the values in the published database that name no row.
 

@@ -17,7 +17,7 @@ def extract(spark, tmp_path):
     """Site b's export lost three columns. So did c's, but it has too few rows to tell."""
     whole = {"voided": 0, "gender": "", "nick.name": "Al"}
     persons = [{"site": "a", "person_id": n, **whole, "dead": 1 if n < 3 else None} for n in range(100)]
-    persons += [{"site": site, "person_id": n} for site, size in (("b", 10), ("c", 9)) for n in range(size)]
+    persons += [{"site": site, "person_id": n} for site, size in (("b", 11), ("c", 9)) for n in range(size)]
     folder = write_extract(tmp_path / "extract")
     write_file(tmp_path / "extract" / "person.parquet", Layout(EXTRA).of("person"), persons * 2)
     return Extract(spark, folder, EXTRA)
@@ -26,13 +26,13 @@ def extract(spark, tmp_path):
 def test_a_blank_column_is_suspect_only_where_values_are_to_be_expected(extract):
     expected = []
     for column, filled in {"voided": 100, "gender": 100, "nick.name": 100, "dead": 3}.items():
-        figures = (("a", 100, filled, False), ("b", 10, 0, column != "dead"), ("c", 9, 0, False))
+        figures = (("a", 100, filled, False), ("b", 11, 0, column != "dead"), ("c", 9, 0, False))
         expected += [(site, column, *counts, column == "voided", suspect) for site, *counts, suspect in figures]
     assert_rows(filled_columns(extract.everything()), [("person", *line) for line in expected])
 
 
 def test_a_strict_merge_refuses_a_site_whose_rows_would_all_be_left_out(spark, extract, store):
-    with pytest.raises(LayoutMismatch, match="^b has no voided in its 10 rows of person$"):
+    with pytest.raises(LayoutMismatch, match="^b has no voided in its 11 rows of person$"):
         run_merge(spark, extract.folder, store.root, extra_columns=EXTRA, strict=True)
     assert not store.version_numbers()
     require_needed_columns(extract.sites(without=["b"]))

@@ -1,11 +1,13 @@
 """A Merkle manifest of a dataset: one digest for all rows, and for each row a proof that it belongs."""
 
+from sitemerge.llm.manifests.changes import changed_documents
 from sitemerge.llm.manifests.proofs import fold_proof, inclusion_proofs, missing_documents, verify_documents
 from sitemerge.llm.manifests.tree import Manifest, build_manifest, leaf_digest
 
 __all__ = [
     "Manifest",
     "build_manifest",
+    "changed_documents",
     "fold_proof",
     "inclusion_proofs",
     "leaf_digest",

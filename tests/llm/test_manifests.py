@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from dataclasses import replace
 from hashlib import sha256
 
 import pytest
@@ -11,11 +12,13 @@ from sitemerge.llm import queries
 from sitemerge.llm.manifests import (
     Manifest,
     build_manifest,
+    changed_documents,
     fold_proof,
     inclusion_proofs,
     missing_documents,
     verify_documents,
 )
+from sitemerge.llm.manifests.changes import unshared_leaves
 from tests.llm.support import ODD_TEXTS, table
 from tests.support import assert_rows
 
@@ -99,9 +102,28 @@ def test_a_stored_manifest_tells_changed_added_and_missing_documents(spark, tmp_
     assert_rows(missing_documents(now, manifest), [(*row[:2], leaf_of(row)) for row in rows[:5]])
 
 
+def test_two_releases_are_compared_only_under_the_nodes_that_differ(spark):
+    def release(edited, *others):
+        rows = [(number, "hot", "en", 4, "Edit" if number == edited else "Text") for number in range(100, 300)]
+        return build_manifest(table(spark, [*rows, *others], SCHEMA))
+
+    nameless, repeated, _, *others = ODD_ROWS
+    older = release(None, nameless, repeated, repeated, *others, (8, "lone", "en", 0, ""))
+    newer = release(150, repeated, *others, (8, "moved", "en", 0, ""), (9, "a", "en", 0, None))
+    assert_rows(
+        changed_documents(older, newer),
+        [(150, 1, 1, "changed"), (None, 1, 0, "removed"), (7, 1, 0, "removed"), (8, 1, 1, "changed"), (9, 0, 1, "added")],
+    )
+    assert unshared_leaves(older, newer).where("source = 'hot'").count() == 2 * older.fanout
+    assert changed_documents(newer, newer).isEmpty()
+    with pytest.raises(ValueError, match="cannot be compared"):
+        changed_documents(older, replace(newer, columns=["text"]))
+
+
 def test_no_documents_have_no_root_and_vouch_for_nothing(spark):
     manifest = build_manifest(table(spark, [], SCHEMA))
     assert manifest.root is None and inclusion_proofs(manifest).isEmpty()
+    assert changed_documents(manifest, manifest).isEmpty()
     assert_rows(verify_documents(table(spark, ODD_ROWS[:2], SCHEMA), manifest).select("verified"), [(False,)] * 2)
 
 

@@ -24,6 +24,7 @@ JOBS = {
         queries.exact_copies,
         queries.dataset_manifest,
         queries.spelling_variants,
+        queries.respelt_documents,
     )
 }
 

@@ -25,7 +25,7 @@ from sitemerge.llm.packing import pack_documents
 from sitemerge.llm.passages import cut_passages, find_passages
 from sitemerge.llm.quality import judge_documents, learn_quality_rules
 from sitemerge.llm.quality.statistics import COUNTS
-from sitemerge.llm.spelling import count_words, group_variants, letter_runs
+from sitemerge.llm.spelling import count_words, group_variants, letter_runs, respell_documents
 from sitemerge.llm.urls import ALLOW, BLOCK, GlobRule, SiteRule, judge_urls
 from sitemerge.runtime.scratch import new_scratch_folder
 
@@ -165,3 +165,9 @@ def dataset_manifest(spark: SparkSession, data_dir: str, output_dir: str | None
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeated word of seven letters or more, with the far more common word that it is one slip away from."""
     return group_variants(count_words(letter_runs(read_table(spark, data_dir, "documents"))))
+
+
+def respelt_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, with each rare spelling replaced by the common word that it is a slip of."""
+    respelt = respell_documents(read_table(spark, data_dir, "documents"), spelling_variants(spark, data_dir))
+    return respelt.withColumn("n_chars", F.length("text").cast("long"))

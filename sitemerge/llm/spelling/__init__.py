@@ -1,5 +1,6 @@
 """Grouping the rare spellings of a corpus under the common words that they are one slip away from."""
 
+from sitemerge.llm.spelling.respelling import respell_documents
 from sitemerge.llm.spelling.variants import count_words, group_variants, letter_runs
 
-__all__ = ["count_words", "group_variants", "letter_runs"]
+__all__ = ["count_words", "group_variants", "letter_runs", "respell_documents"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitemerge.llm.common.tasks import map_batches, save
@@ -28,12 +28,19 @@ def letter_runs(documents: DataFrame, min_length: int = MIN_LENGTH, letter: str
     Null and blank texts have none, long ones are read whole, and repeated rows count as often as they come.
     Other columns are ignored.
     """
-    runs = F.regexp_extract_all("text", F.lit(f"{letter}{{{max(min_length, 1)},}}"), 0)
+    runs = F.regexp_extract_all("text", F.lit(run_pattern(min_length, letter)), 0)
     # Unlike explode, explode_outer is given no filter that would evaluate the pattern a second time.
     found = documents.select("doc_id", F.explode_outer(runs).alias("run")).where("run IS NOT NULL")
-    is_ascii = F.octet_length("run") == F.length("run")
-    word = F.when(is_ascii, F.lower("run")).otherwise(F.translate("run", ascii_uppercase, ascii_lowercase))
-    return found.select("doc_id", word.alias("word"))
+    return found.select("doc_id", word_of("run").alias("word"))
+
+
+def run_pattern(min_length: int, letter: str) -> str:
+    return f"{letter}{{{max(min_length, 1)},}}"
+
+
+def word_of(run: str) -> Column:
+    is_ascii = F.octet_length(run) == F.length(run)
+    return F.when(is_ascii, F.lower(run)).otherwise(F.translate(run, ascii_uppercase, ascii_lowercase))
 
 
 def count_words(occurrences: DataFrame, min_length: int = MIN_LENGTH, min_count: int = 2) -> DataFrame:

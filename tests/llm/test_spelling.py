@@ -5,9 +5,10 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from sitemerge.llm import queries
-from sitemerge.llm.spelling import count_words, group_variants, letter_runs
+from sitemerge.llm.spelling import count_words, group_variants, letter_runs, respell_documents
 from sitemerge.llm.spelling.blocks import BLOCK, block_members
 from sitemerge.operators.frames import union_all
 from tests.llm.support import ODD_TEXTS, documents, table
@@ -106,6 +107,35 @@ def test_words_are_whole_runs_of_letters_with_only_ascii_lowered(spark):
     assert_rows(count_words(letter_runs(documents(spark, rows))), expected.items())
 
 
+def test_respelling_equals_a_plain_substitution_and_keeps_all_else(spark):
+    roots = {"recieved": "received", "éléphnat": "éléphant", "acommodate": "accommodate"}
+
+    def respelt(match):
+        run = match[0].encode()
+        root = roots.get(run.lower().decode(), "").encode()
+        return (root.upper() if run.isupper() else root.capitalize() if run[:1].isupper() else root).decode() or match[0]
+
+    draws = random.Random(3)
+    parts = [*roots, "Recieved", "RECIEVED", "reCIEVED", "éLéPHNAT", "Ordinary", "un", *" ,\n1😀" * 3]
+    texts = [*ODD_TEXTS, "recieved", *("".join(draws.choices(parts, k=size)) for size in [*range(60), 200_000])]
+    rows = [*enumerate(texts * 2), (None, "Acommodate"), (None, "Acommodate"), (0, "it was RECIEVED.")]
+    odd_variants = [("recieved", "relieved"), ("ordinary", "ordinary"), ("ordinary", None), (None, "nothing")]
+    variants = table(spark, [*roots.items(), *odd_variants], "word string, root string")
+    given = documents(spark, rows).withColumns({"edits": F.expr("map(1, 2)"), "digest": F.lit(3)})
+    found = respell_documents(given, variants)
+    assert found.dtypes == given.dtypes
+    expected = [(doc_id, text and re.sub("[A-Za-zÀ-ÿ]+", respelt, text), 3) for doc_id, text in rows]
+    assert_rows(found.select("doc_id", "text", "digest"), expected)
+    assert respell_documents(documents(spark, []), variants).isEmpty()
+
+
+def test_a_corpus_is_respelt_by_its_own_common_words(spark, tmp_path):
+    rows = [(1, "received " * 20), (2, "Receved, not receved."), (3, None)]
+    documents(spark, rows).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(*rows[0], 180), (2, "Received, not received.", 23), (3, None, None)]
+    assert_rows(queries.respelt_documents(spark, str(tmp_path)), expected)
+
+
 def test_no_documents_give_no_rows_and_circular_forms_are_refused(spark):
     nothing = count_words(letter_runs(documents(spark, [])))
     assert group_variants(nothing).isEmpty()

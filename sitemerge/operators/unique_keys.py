@@ -61,7 +61,7 @@ class Insertion:
         return self.turns.select(*SOURCE_KEY, "turn").join(clashes, "turn").select(*SOURCE_KEY, name, "holder_id")
 
     def stand_ins(self, added: DataFrame) -> DataFrame:
-        """Each skipped row's ``stand_in``: the lowest id that holds any of its keys, so no later row takes its place."""
+        """Each skipped row's ``stand_in``: the lowest id that holds any of its keys. No later row takes over."""
         oldest = self._held_claims(added).groupBy("turn").agg(F.min("holder_id").alias("stand_in"))
         return self.turns.select(*SOURCE_KEY, "turn").join(oldest, "turn").drop("turn")
 

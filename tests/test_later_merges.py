@@ -159,8 +159,8 @@ def test_a_later_merge_revises_old_orders_and_opens_only_the_blocks_that_change(
             row("a", number, patient_id=1, encounter_id=1, uuid=f"u{number}", previous_order_id=link, drug_order=drug)
             for number, (link, drug) in cells.items()
         ]
-        one = [row("a", 1, patient_id=1, voided=0, uuid="one")]
-        extract = Extract(spark, write_extract(folder, person=one, patient=one, encounter=one, clinical_order=orders * 2))
+        parents = dict.fromkeys(("person", "patient", "encounter"), [row("a", 1, patient_id=1, voided=0, uuid="one")])
+        extract = Extract(spark, write_extract(folder, **parents, clinical_order=orders * 2))
         base = store.latest()
         central = PublishedCentral(base, extract.central())
         merge = Merge(extract.sites(), central, store.staging(), base=base.datasets, indexed=["clinical_order"])
@@ -169,10 +169,10 @@ def test_a_later_merge_revises_old_orders_and_opens_only_the_blocks_that_change(
     monkeypatch.setattr(charts, "in_unsettled_blocks", watched)
     merge_month(tmp_path / "january", {})
     # A new link, a moved one, one that now dangles, new details, and other details, which are not taken up.
-    edits = {601: (7, None), 1102: (9, None), 1602: (-1, None), 2101: (None, {"dose": 2.0}), 3000: (2999, {"dose": 3.0})}
-    merged = merge_month(tmp_path / "february", edits)
+    edits = {601: (7, None), 1102: (9, None), 1602: (-1, None), 2101: (None, {"dose": 2.0})}
+    merged = merge_month(tmp_path / "february", edits | {3000: (2999, {"dose": 3.0})})
 
-    expected = {number: usual(number) for number in range(1, 4000)} | edits | {1602: (None, None), 3000: usual(3000)}
+    expected = {number: usual(number) for number in range(1, 4000)} | edits | {1602: (None, None)}
     assert_rows(
         merged.select("order_id", "previous_order_id", "drug_order.dose"),
         [(number, link, drug and drug["dose"]) for number, (link, drug) in expected.items()],

@@ -110,10 +110,8 @@ def test_two_releases_are_compared_only_under_the_nodes_that_differ(spark):
     nameless, repeated, _, *others = ODD_ROWS
     older = release(None, nameless, repeated, repeated, *others, (8, "lone", "en", 0, ""))
     newer = release(150, repeated, *others, (8, "moved", "en", 0, ""), (9, "a", "en", 0, None))
-    assert_rows(
-        changed_documents(older, newer),
-        [(150, 1, 1, "changed"), (None, 1, 0, "removed"), (7, 1, 0, "removed"), (8, 1, 1, "changed"), (9, 0, 1, "added")],
-    )
+    changed, removed = [(150, 1, 1, "changed"), (8, 1, 1, "changed")], [(None, 1, 0, "removed"), (7, 1, 0, "removed")]
+    assert_rows(changed_documents(older, newer), [*changed, *removed, (9, 0, 1, "added")])
     assert unshared_leaves(older, newer).where("source = 'hot'").count() == 2 * older.fanout
     assert changed_documents(newer, newer).isEmpty()
     with pytest.raises(ValueError, match="cannot be compared"):

@@ -113,7 +113,8 @@ def test_respelling_equals_a_plain_substitution_and_keeps_all_else(spark):
     def respelt(match):
         run = match[0].encode()
         root = roots.get(run.lower().decode(), "").encode()
-        return (root.upper() if run.isupper() else root.capitalize() if run[:1].isupper() else root).decode() or match[0]
+        cased = root.upper() if run.isupper() else root.capitalize() if run[:1].isupper() else root
+        return cased.decode() or match[0]
 
     draws = random.Random(3)
     parts = [*roots, "Recieved", "RECIEVED", "reCIEVED", "éLéPHNAT", "Ordinary", "un", *" ,\n1😀" * 3]

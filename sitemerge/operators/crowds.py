@@ -1,4 +1,4 @@
-"""Hot values in the steps where adaptive execution cannot split them: range partitioning and bucketed joins."""
+"""Hot values in the steps where adaptive execution cannot split them: clustered writes and bucketed joins."""
 
 from __future__ import annotations
 
@@ -37,6 +37,9 @@ class Crowds:
 
 
 def cluster(rows: DataFrame, crowds: Crowds, row_id: str) -> DataFrame:
-    """Sort rows into ranges of the crowds' column. Each value's rows lie in one range, unless they are a crowd."""
-    ranged = rows.repartitionByRange(crowds.column, F.when(crowds.has_row(), F.col(row_id)))
-    return ranged.sortWithinPartitions(crowds.column, row_id)
+    """Partitions sorted by the crowds' column. Each value's rows lie in one of them, unless they are a crowd.
+
+    Values are dealt out by their hash: to find the bounds of ranges, Spark would compute all rows a second time.
+    """
+    dealt = rows.repartition(crowds.column, F.when(crowds.has_row(), F.col(row_id)))
+    return dealt.sortWithinPartitions(crowds.column, row_id)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitemerge.operators.lookup import Keys, key_pairs, lookup
+from sitemerge.schema import quoted
 
 
 def _run(column: str) -> str:
@@ -55,7 +56,8 @@ def id_set(rows: DataFrame) -> DataFrame:
 def flag_in_set(rows: DataFrame, link: str, ids: DataFrame, flag: str, within: Keys) -> DataFrame:
     """Add a flag that says whether ``link`` is in that ``id_set`` which agrees with the row in ``within``."""
     found = lookup(rows, ids, {_run(link): "id_run", **key_pairs(within)})
-    return found.selectExpr(*rows.columns, f"id_bits IS NOT NULL AND (id_bits & {_bit(link)}) != 0 AS {flag}")
+    is_set = f"id_bits IS NOT NULL AND (id_bits & {_bit(link)}) != 0"
+    return found.selectExpr(*map(quoted, rows.columns), f"{is_set} AS {flag}")
 
 
 def flag_existing(rows: DataFrame, link: str, parents: DataFrame, flag: str, within: Keys = ("site",)) -> DataFrame:
@@ -73,9 +75,15 @@ def in_hash_ranges_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFr
 
     The rows are filtered where they lie. What is broadcast is a bitmap of fixed size, however much is wanted.
     """
+    return split_by_hash_ranges(rows, wanted, column)[0]
+
+
+def split_by_hash_ranges(rows: DataFrame, wanted: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows ``in_hash_ranges_of`` the wanted values, and all others. Rows of one value stay together."""
     hash_range = f"shiftrightunsigned(xxhash64({column}), {64 - _HASH_RANGE_BITS})"
     bitmap = F.broadcast(id_set(wanted.selectExpr(f"{hash_range} AS id")))
-    return flag_in_set(rows, hash_range, bitmap, "_wanted", ()).where("_wanted").drop("_wanted")
+    flagged = flag_in_set(rows, hash_range, bitmap, "_wanted", ())
+    return flagged.where("_wanted").drop("_wanted"), flagged.where("NOT _wanted").drop("_wanted")
 
 
 def in_unsettled_blocks(rows: DataFrame, held: DataFrame, wanted: DataFrame) -> DataFrame:

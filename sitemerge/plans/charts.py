@@ -7,7 +7,7 @@ tables are laid out for what comes later:
   once, without moving central's uuids, and only the few unknown rows are screened and compete.
 * Old rows whose links or prescription details change are found by one sum per block of ids, so the
   blocks in which the sites say what central holds stay where they lie.
-* Rows are written in ranges of their patient, so changing one chart rewrites one file of each merge,
+* The rows of a patient are written together, so changing one chart rewrites one file of each merge,
   and one more if some of its rows had no location.
 """
 

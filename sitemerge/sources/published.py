@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sitemerge.operators.crowds import Crowds, cluster
 from sitemerge.operators.frames import union_all
+from sitemerge.operators.id_sets import split_by_hash_ranges
 from sitemerge.operators.layout import align
 from sitemerge.schema import SOURCE_COLUMNS, TABLE_OF, Table
 from sitemerge.sources.database import Database
@@ -41,7 +42,7 @@ def stage_table(
     """Write the central table of one entity. It can be published only if its ids are unique.
 
     Rows that meet the condition ``apart`` get files of their own, so that changing them rewrites no others.
-    For the same reason, with ``clustering`` each file holds a range of that column, now and after updates.
+    For the same reason, with ``clustering`` rows that agree in that column share a file, now and after updates.
     """
     name, key, order, notes = table_name(entity), TABLE_OF[entity].id_column, (), {}
     if clustering:
@@ -64,18 +65,34 @@ def rewrite_table(staging: Staging, table: Dataset, touched: RowsToRows, changed
 
 
 def update_table(staging: Staging, table: Dataset, updates: DataFrame) -> Dataset:
-    """A merged table in which each row that ``updates`` names by ``id`` takes the other columns given there."""
+    """A merged table in which each row that ``updates`` names by ``id`` takes the other columns given there.
+
+    Only those rows are shuffled or, in a clustered table, the clusters that they leave or join. The other rows
+    of their files are copied as they lie.
+    """
     (key,), columns = table.key, [column for column in updates.columns if column != "id"]
     new = updates.select(F.col("id").alias("_id"), F.struct(*columns).alias("_new"))
     same_row = F.col(key) == F.col("_id")
     values = {column: F.expr(f"if(_new IS NULL, {column}, _new.{column})") for column in columns}
     clustered_by = table.notes.get(_CLUSTERED_BY)
 
+    def touched(rows: DataFrame) -> DataFrame:
+        return rows.join(new, same_row, "left_semi")
+
+    def affected(rows: DataFrame) -> DataFrame:
+        if not clustered_by:
+            return updates.select(F.col("id").alias(key))
+        left = touched(rows).select(clustered_by)
+        return left.union(updates.select(clustered_by)) if clustered_by in columns else left
+
     def changed(rows: DataFrame) -> DataFrame:
-        updated = rows.join(new, same_row, "left").withColumns(values).drop(*new.columns)
-        return cluster(updated, Crowds.of(rows, clustered_by), key) if clustered_by else updated
+        column = clustered_by or key
+        wanted = affected(rows).select(F.col(column).cast(rows.schema[column].dataType))
+        near, far = split_by_hash_ranges(rows, wanted, column)
+        updated = near.join(new, same_row, "left").withColumns(values).drop(*new.columns)
+        return (cluster(updated, Crowds.of(rows, clustered_by), key) if clustered_by else updated).union(far)
 
-    return rewrite_table(staging, table, lambda rows: rows.join(new, same_row, "left_semi"), changed)
+    return rewrite_table(staging, table, touched, changed)
 
 
 def read_table(store: Store, table: Dataset) -> DataFrame:

@@ -118,6 +118,22 @@ def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
         jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+def shuffled(rows: DataFrame, unit: str = "Records") -> int:
+    """Compute the rows, and tell how many 'Records' or 'Bytes' their shuffles wrote."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply(f"shuffle{unit}Written").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(child)) for child in range(node.children().size()))
+
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    return below(execution.executedPlan())
+
+
 def stored_files(table: DataFrame) -> list[Path]:
     return [Path(urlparse(file).path) for file in table.inputFiles()]
 

@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitemerge.operators.crowds import Crowds, cluster
+from sitemerge.operators.id_sets import tally
+from sitemerge.plans import census
+from sitemerge.sources.extracts import Extract
 from sitemerge.sources.published import stage_table, update_table
 from sitemerge.sources.store import Staging
-from tests.support import assert_rows, settings, shuffled
+from tests.support import assert_rows, row, settings, shuffled, write_extract
 
 ROWS = 6000
 
@@ -37,3 +40,16 @@ def test_clustering_computes_each_row_once(spark):
     rows = spark.sparkContext.range(500, numSlices=2).map(lambda n: computed.add(1) or (n, n % 9))
     assert len(cluster(rows.toDF("id long, owner long"), Crowds("owner", 500, []), "id").collect()) == 500
     assert computed.value == 500
+
+
+def test_each_database_is_counted_by_a_query_of_its_own(spark, tmp_path, monkeypatch):
+    visits = [row("a", 1), row("a", 1), row("b", 1), row("central", 7)]
+    extract, scans = Extract(spark, write_extract(tmp_path, visit=visits)), []
+    monkeypatch.setattr(census, "tally", lambda rows: scans.append(count_scans(rows)) or tally(rows))
+    counts = census.census({"sites": extract.sites(), "central": extract.central()}, ["visit", "obs"])
+    assert_rows(counts, [("visit", 2, 1, 1, 7), ("obs", 0, None, 0, None)])
+    assert scans == [2, 2]
+
+
+def count_scans(rows) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().collectLeaves().size()

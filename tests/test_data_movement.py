@@ -7,7 +7,7 @@ from sitemerge.operators.crowds import Crowds, cluster
 from sitemerge.operators.id_sets import tally
 from sitemerge.plans import census
 from sitemerge.sources.extracts import Extract
-from sitemerge.sources.published import stage_table, update_table
+from sitemerge.sources.published import PublishedCentral, stage_table, update_table
 from sitemerge.sources.store import Staging
 from tests.support import assert_rows, row, settings, shuffled, write_extract
 
@@ -53,3 +53,18 @@ def test_each_database_is_counted_by_a_query_of_its_own(spark, tmp_path, monkeyp
 
 def count_scans(rows) -> int:
     return rows._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+
+
+def publish(store, database, entities) -> PublishedCentral:
+    staging = store.staging()
+    tables = [stage_table(staging, entity, database.stored(entity)) for entity in entities]
+    return PublishedCentral(staging.publish(tables), database)
+
+
+def test_published_entities_of_one_table_share_a_scan(spark, tmp_path, store):
+    ids = {"users": 1, "provider": 1, "provider_attribute": 2, "visit": 3}
+    folder = write_extract(tmp_path / "extract", **{entity: [row("central", ids[entity])] for entity in ids})
+    central = publish(store, Extract(spark, folder).central(), ["users", "provider", "provider_attribute"])
+    rows = central.delivered_together(ids)
+    assert_rows(rows.select("entity", "id"), ids.items())
+    assert count_scans(rows) == len(ids) - 1

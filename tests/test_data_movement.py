@@ -1,9 +1,15 @@
 """How much the steps of a merge compute, shuffle and store. All rows are made up."""
 
+from hashlib import md5
+from uuid import UUID
+
 import pytest
 from pyspark.sql import functions as F
 
+from sitemerge.functions.uuids import with_packed_uuids
+from sitemerge.operators.conflicts import first_claims
 from sitemerge.operators.crowds import Crowds, cluster
+from sitemerge.operators.frames import drop_repeats
 from sitemerge.operators.id_sets import tally
 from sitemerge.plans import census
 from sitemerge.sources.extracts import Extract
@@ -68,3 +74,39 @@ def test_published_entities_of_one_table_share_a_scan(spark, tmp_path, store):
     rows = central.delivered_together(ids)
     assert_rows(rows.select("entity", "id"), ids.items())
     assert count_scans(rows) == len(ids) - 1
+
+
+def made_up_uuid(number: int) -> str:
+    return str(UUID(md5(str(number).encode()).hexdigest()))
+
+
+def site_rows(spark):
+    return spark.range(ROWS, numPartitions=2).selectExpr("'a' AS site", "id AS source_id").withColumn(
+        "uuid", F.regexp_replace(F.md5(F.expr("string(source_id)")), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    )
+
+
+def one_plain_shuffle(rows) -> int:
+    return shuffled(rows.repartition("uuid"), "Bytes")
+
+
+def test_any_text_survives_packing_and_equals_only_itself(spark):
+    usual = made_up_uuid(1)
+    texts = [usual, usual.upper(), f"{usual} ", f"{usual}\n", usual.replace("-", ""), "", "x" * 16, "\0", "é", None]
+    texts += [str(UUID(int=0)), str(UUID(bytes=b"x" * 16)), "\0" * 16]
+    rows = spark.createDataFrame([(text,) for text in texts * 2], "uuid string")
+    assert_rows(with_packed_uuids(lambda slim: slim.groupBy("uuid").count(), rows), [(text, 2) for text in texts])
+
+
+@pytest.mark.parametrize(
+    "step",
+    [
+        lambda rows: drop_repeats(rows, ["source_id"]),
+        lambda rows: first_claims(rows, None, ["uuid"]),
+        lambda rows: cluster(rows, Crowds("site", ROWS, ["a"]), "source_id"),
+    ],
+)
+def test_uuids_are_shuffled_packed(spark, step):
+    rows = site_rows(spark)
+    assert_rows(step(rows).select(*rows.columns), rows)
+    assert shuffled(step(rows), "Bytes") < 0.8 * one_plain_shuffle(rows)

@@ -11,11 +11,11 @@ from sitemerge.operators.conflicts import first_claims
 from sitemerge.operators.crowds import Crowds, cluster
 from sitemerge.operators.frames import drop_repeats
 from sitemerge.operators.id_sets import tally
-from sitemerge.plans import census
+from sitemerge.plans import census, unification
 from sitemerge.sources.extracts import Extract
 from sitemerge.sources.published import PublishedCentral, stage_table, update_table
 from sitemerge.sources.store import Staging
-from tests.support import assert_rows, row, settings, shuffled, write_extract
+from tests.support import assert_rows, counting_jobs, row, settings, shuffled, write_extract
 
 ROWS = 6000
 
@@ -110,3 +110,15 @@ def test_uuids_are_shuffled_packed(spark, step):
     rows = site_rows(spark)
     assert_rows(step(rows).select(*rows.columns), rows)
     assert shuffled(step(rows), "Bytes") < 0.8 * one_plain_shuffle(rows)
+
+
+def test_the_moves_of_a_single_link_need_no_join_with_their_table(spark, tmp_path):
+    central = Extract(spark, write_extract(tmp_path, visit=[row("central", 4, patient_id=2)])).central()
+    moves = spark.createDataFrame(
+        [("visit", 4, "patient_id", 1), ("obs", 4, "person_id", 9)],
+        "entity string, row_id long, column_name string, new_id long",
+    )
+    with counting_jobs(spark) as jobs:
+        updates = unification._moved_links(central, "visit", moves)
+    assert_rows(updates.select("id", "patient_id"), [(4, 1)])
+    assert not jobs and not shuffled(updates)

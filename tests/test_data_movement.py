@@ -11,7 +11,8 @@ from sitemerge.operators.conflicts import first_claims
 from sitemerge.operators.crowds import Crowds, cluster
 from sitemerge.operators.frames import drop_repeats
 from sitemerge.operators.id_sets import tally
-from sitemerge.plans import census, unification
+from sitemerge.plans import census, contents, unification
+from sitemerge.runtime.scratch import materialize
 from sitemerge.sources.extracts import Extract
 from sitemerge.sources.published import PublishedCentral, stage_table, update_table
 from sitemerge.sources.store import Staging
@@ -122,3 +123,19 @@ def test_the_moves_of_a_single_link_need_no_join_with_their_table(spark, tmp_pat
         updates = unification._moved_links(central, "visit", moves)
     assert_rows(updates.select("id", "patient_id"), [(4, 1)])
     assert not jobs and not shuffled(updates)
+
+
+def test_records_that_differ_are_matched_in_one_aggregation(spark, tmp_path, monkeypatch):
+    def measured(rows, label):
+        records[label] = shuffled(rows)
+        return materialize(rows, label)
+
+    records = {}
+    visits = [row(site, n, patient_id=1, uuid=made_up_uuid(n)) for site in ("a", "central") for n in range(ROWS)]
+    extract = Extract(spark, write_extract(tmp_path, visit=visits[:-1]))
+    patient_map = spark.range(1, 2).selectExpr("'a' AS site", "id AS source_id", "id AS target_id")
+    monkeypatch.setattr(contents, "materialize", measured)
+    found = contents.content_differences(extract.sites(), extract.central(), patient_map, "visit")
+    assert_rows(found, [("a", 1, made_up_uuid(ROWS - 1), 1, 0, "missing")])
+    # A row is shuffled to meet its bundle, its repeats and its match.
+    assert records["differences"] < 3.1 * len(visits)

@@ -24,6 +24,9 @@ from sitemerge.runtime.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Uuids are the larger part of most tables. Zstandard halves them, whereas Snappy leaves them as they are.
+COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 _lock = threading.Lock()
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitemerge.operators.keys import IdRange, require_unique_keys
 from sitemerge.runtime import files
+from sitemerge.runtime.scratch import COMPACT
 from sitemerge.runtime.threads import for_each
 
 _DATA = "data"
@@ -202,7 +203,7 @@ class Staging:
 
     def write(self, name: str, rows: DataFrame, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Dataset:
         folder = f"{self.folder}/{name}"
-        rows.write.parquet(f"{self.store.root}/{folder}", partitionBy=list(partition_by) or None)
+        rows.write.options(**COMPACT).parquet(f"{self.store.root}/{folder}", partitionBy=list(partition_by) or None)
         return Dataset(name, [folder], rows.schema.toDDL(), list(key))
 
     def write_apart(

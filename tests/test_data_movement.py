@@ -16,7 +16,7 @@ from sitemerge.runtime.scratch import materialize
 from sitemerge.sources.extracts import Extract
 from sitemerge.sources.published import PublishedCentral, stage_table, update_table
 from sitemerge.sources.store import Staging
-from tests.support import assert_rows, counting_jobs, row, settings, shuffled, write_extract
+from tests.support import assert_rows, counting_jobs, row, settings, shuffled, stored_files, write_extract
 
 ROWS = 6000
 
@@ -139,3 +139,13 @@ def test_records_that_differ_are_matched_in_one_aggregation(spark, tmp_path, mon
     assert_rows(found, [("a", 1, made_up_uuid(ROWS - 1), 1, 0, "missing")])
     # A row is shuffled to meet its bundle, its repeats and its match.
     assert records["differences"] < 3.1 * len(visits)
+
+
+def stored_bytes(table) -> int:
+    return sum(file.stat().st_size for file in stored_files(table))
+
+
+def test_a_stored_row_takes_less_room_than_the_text_of_its_uuid(spark, store):
+    stored = store.read(store.staging().write("rows", site_rows(spark)))
+    assert_rows(stored, site_rows(spark))
+    assert stored_bytes(stored) < 30 * ROWS

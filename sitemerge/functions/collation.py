@@ -6,12 +6,14 @@ string types would not do there: ``hash`` ignores their collation, and they cann
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from enum import Enum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitemerge.functions.uuids import has_packed_uuids, with_other_texts
+
 _SPELLINGS = "_spellings"
 
 
@@ -32,12 +34,14 @@ class Collation(Enum):
         equal = f"other -> {self.key('other')} <=> {self.key('text')}"
         return f"filter({texts}, (text, place) -> NOT exists(concat({besides}, slice({texts}, 1, place)), {equal}))"
 
-    def keyed(self, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-        """The rows with keys in place of the texts among ``columns``. ``as_spelt`` undoes that."""
+    def keyed(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The rows with keys in place of the texts and packed uuids among ``columns``. ``as_spelt`` undoes that."""
         if self is Collation.EXACT:
             return rows
         kinds = dict(rows.dtypes)
         keys = {column: F.expr(self.key(column)) for column in columns if kinds[column] == "string"}
+        if "uuid" in columns and has_packed_uuids(rows):
+            keys["uuid"] = F.expr(with_other_texts("uuid", self.key))
         return rows.withColumns({**keys, _SPELLINGS: F.struct(*keys)}) if keys else rows
 
 

@@ -47,10 +47,10 @@ def uuid_holders(
     """Each uuid's key and its ``holder_id``: the lowest id that has it, in central or among the added rows.
 
     Added rows that have ``claimed`` their uuids in ``first_claims`` hold them alone, and need no shuffle.
+    If the uuids of both sides come packed, so do the keys.
     """
-    key = f"{collation.key('uuid')} AS uuid"
-    old = central.where("uuid IS NOT NULL").selectExpr(key, "id")
-    new = added.where("uuid IS NOT NULL").selectExpr(key, "target_id")
+    old = collation.keyed(central.where("uuid IS NOT NULL"), ["uuid"]).select("uuid", "id")
+    new = collation.keyed(added.where("uuid IS NOT NULL"), ["uuid"]).select("uuid", "target_id")
 
     def lowest(rows: DataFrame) -> DataFrame:
         return with_packed_uuids(lambda slim: slim.groupBy("uuid").agg(F.min("id").alias("holder_id")), rows)

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitemerge.functions.collation import Collation
+from sitemerge.functions.collation import Collation, as_spelt
+from sitemerge.functions.uuids import pack_uuids, unpack_uuids
 from sitemerge.operators.id_sets import flag_existing
 from sitemerge.operators.lookup import lookup
 
@@ -37,7 +38,8 @@ def map_by_uuid(
     Any columns of ``site_rows`` besides ``site``, ``source_id`` and ``uuid`` are kept. With
     ``how='left'`` so are the rows without a holder.
     """
-    held = lookup(site_rows, holders, {collation.key("uuid"): "uuid"}, how)
+    keyed = collation.keyed(pack_uuids(site_rows), ["uuid"])
+    held = unpack_uuids(as_spelt(lookup(keyed, pack_uuids(holders), ["uuid"], how)))
     others = [column for column in site_rows.columns if column not in ("site", "source_id", "uuid")]
     return held.selectExpr("site", "source_id", "holder_id AS target_id", "uuid AS source_uuid", *others)
 

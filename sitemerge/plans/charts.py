@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from sitemerge.functions.uuids import unpack_uuids
 from sitemerge.operators.conflicts import SOURCE_KEY, first_claims
 from sitemerge.operators.crowds import Crowds
 from sitemerge.operators.id_maps import map_by_uuid
@@ -37,7 +38,7 @@ class IndexedMerge(EntityMerge):
         crowds = index and index.crowds_among(self.merge.sites.delivered(self.entity, "uuid"))
         if not index or not index.serves(crowds.estimated_rows, self.merge.collation):
             return None
-        rows = self._site_rows(*self._screened_columns(), *self.rule.self_link_columns)
+        rows = unpack_uuids(self._site_rows(*self._screened_columns(), *self.rule.self_link_columns))
         return index.recognise(self.merge.staging.store, rows, crowds)
 
     def _unknown(self) -> DataFrame:

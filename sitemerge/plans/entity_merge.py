@@ -4,11 +4,12 @@
 
 Every decision is taken on key columns only: ids, links and the uuid. The remaining columns, with
 their free text and payloads, are shuffled a single time, when the decisions are joined back.
+Uuids are packed at the scan and stay so until they are stored or handed out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 from typing import TYPE_CHECKING, NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitemerge.functions.collation import as_spelt
-from sitemerge.functions.uuids import with_packed_uuids
+from sitemerge.functions.uuids import has_packed_uuids, pack_uuids, unpack_uuids
 from sitemerge.operators.conflicts import SOURCE_KEY, first_claims, uuid_holders
 from sitemerge.operators.counts import SiteCounts
 from sitemerge.operators.crowds import Crowds
@@ -32,6 +33,7 @@ from sitemerge.plans.rules import DEFAULT_USER_ID, RULES, Link, Need
 from sitemerge.runtime.scratch import materialize
 from sitemerge.runtime.threads import once, together
 from sitemerge.schema import CENTRAL, TABLE_OF, quoted
+from sitemerge.sources.database import Database
 from sitemerge.sources.published import id_map_name, read_table, stage_table, table_name, update_table
 from sitemerge.sources.store import Dataset
 
@@ -78,6 +80,11 @@ class EntityMerge:
     @once
     def screened(self) -> Screening:
         """The key columns of the delivered site rows, with the links that they need translated."""
+        rows, checks = self._packed_screening()
+        return Screening(unpack_uuids(rows), checks)
+
+    @once
+    def _packed_screening(self) -> Screening:
         rows = self.merge.sites.delivered(self.entity, *self._screened_columns())
         return self._screen(rows.withColumnRenamed("id", "source_id"))
 
@@ -90,8 +97,7 @@ class EntityMerge:
         self._prepare(*(self._map_for(link) for link in self.rule.links if link.need is Need.MAPPED))
         checks = [(reason, f"not_{reason}") for reason, _ in self.rule.demands]
         needed = {f"has_{link.column}": link for link in self.rule.links if link.need is not Need.NOTHING}
-        if needed:
-            rows = with_packed_uuids(partial(self._flag_parents, needed), rows)
+        rows = self._flag_parents(needed, pack_uuids(rows))
         return Screening(rows, [*checks, *(("parent_missing", flag) for flag in needed)])
 
     def _flag_parents(self, links: Mapping[str, Link], rows: DataFrame) -> DataFrame:
@@ -110,12 +116,17 @@ class EntityMerge:
         return self.screened().passing()
 
     def newcomers(self) -> DataFrame:
-        return self.unique_keys.newcomers() if self.unique_keys else self.newcomers_among(self.candidates())
+        """The rows to add, each once. Their uuids may be packed."""
+        if self.unique_keys:
+            return self.unique_keys.newcomers()
+        return self.newcomers_among(self._packed_screening().passing())
 
     def newcomers_among(self, candidates: DataFrame) -> DataFrame:
         """The candidates that are not skipped as already known, each once."""
         key, collation = self.rule.known_by, self.merge.collation
         known = self.merge.central.delivered(self.entity, *key)
+        if has_packed_uuids(candidates):
+            known = pack_uuids(known)
         if self.rule.first_wins:
             return first_claims(candidates, known, key, collation)
         return as_spelt(absent_from(collation.keyed(candidates, key), collation.keyed(known, key), key)).distinct()
@@ -123,9 +134,13 @@ class EntityMerge:
     @once
     def admitted(self) -> DataFrame:
         """The newcomers with the ``target_id`` they take in central."""
+        return unpack_uuids(self._numbered())
+
+    @once
+    def _numbered(self) -> DataFrame:
         taken = self.merge.central.taken_ids(self.entity)
         reserve = self.merge.reserve_ids and partial(self.merge.reserve_ids, self.entity)
-        return with_packed_uuids(lambda slim: allocate_ids(slim, SOURCE_KEY, taken, reserve=reserve), self.newcomers())
+        return allocate_ids(pack_uuids(self.newcomers()), SOURCE_KEY, taken, reserve=reserve)
 
     # The id map
 
@@ -142,12 +157,15 @@ class EntityMerge:
         return self._counts.over(targets).where(_MAPPED)
 
     def _site_rows(self, *columns: str) -> DataFrame:
-        return self.merge.sites.rows(self.entity, *columns).withColumnRenamed("id", "source_id")
+        return self._packed_rows(self.merge.sites, columns).withColumnRenamed("id", "source_id")
+
+    def _packed_rows(self, database: Database, columns: Iterable[str]) -> DataFrame:
+        return database.without_repeats(pack_uuids(database.delivered(self.entity, *columns)))
 
     def _uuid_holders(self) -> DataFrame:
         claimed = self.rule.first_wins and self.rule.known_by == ("uuid",)
         central = self.merge.central.delivered(self.entity, "uuid")
-        return uuid_holders(central, self.admitted(), claimed, self.merge.collation)
+        return uuid_holders(pack_uuids(central), self._numbered(), claimed, self.merge.collation)
 
     def _with_status(self) -> DataFrame:
         return self.map_entries().withColumn("merge_status", F.lit(self.rule.map_status).cast("string"))
@@ -185,13 +203,18 @@ class EntityMerge:
         ``source_site`` and ``source_id`` name the site row that an added row came from; they are
         null on the rows central already had. Only the maps that the columns need are built.
         """
-        columns = columns or self._content
+        return unpack_uuids(self._merged(columns or self._content))
+
+    def _merged(self, columns: Sequence[str]) -> DataFrame:
         added = self._added(columns)
-        return union_all([self.revise(self.old(*columns), columns), added])
+        return union_all([self.revise(self._old(columns), columns), added])
 
     def old(self, *columns: str) -> DataFrame:
         """Some columns of the rows that central had."""
-        return self.merge.central.rows(self.entity, *map(self._stored, columns)).drop("site")
+        return unpack_uuids(self._old(columns))
+
+    def _old(self, columns: Sequence[str]) -> DataFrame:
+        return self._packed_rows(self.merge.central, map(self._stored, columns)).drop("site")
 
     def _stored(self, column: str) -> str:
         return f"{quoted(self._extra[column])} AS {column}" if column in self._extra else column
@@ -200,28 +223,29 @@ class EntityMerge:
         inputs = [self._map_for(link) for link in self._late_links(columns)]
         return [*inputs, self.link_decisions] if self._self_links(columns) else inputs
 
+    def _undecided(self) -> DataFrame:
+        return self._numbered()
+
     def _added(self, columns: Sequence[str]) -> DataFrame:
         self._prepare(self.admitted, *self._inputs_for(columns))
-        rows = self.revise(self.decide(self.admitted(), columns).withColumnRenamed("target_id", "id"), columns)
+        rows = self.revise(self.decide(self._undecided(), columns).withColumnRenamed("target_id", "id"), columns)
         rows = self.with_copied(rows, columns, self.admitted() if table_name(self.entity) in self.merge.base else None)
         remarks = ["uuid_action"] if "uuid_action" in rows.columns else []
         return rows.selectExpr("id", *columns, "site AS source_site", "source_id", *remarks)
 
     def with_copied(self, rows: DataFrame, columns: Sequence[str], among: DataFrame | None = None) -> DataFrame:
-        """Give rows those of ``columns`` that they lack, from their site rows.
+        """Give rows those of ``columns`` that they lack, from their site rows. Uuids come packed.
 
         A later merge adds few rows. Naming them in ``among`` picks them out before repeats are dropped, which
         spares the other rows that shuffle.
         """
-
-        def joined(site_rows: DataFrame, decided: DataFrame) -> DataFrame:
+        rows = pack_uuids(rows)
+        if copied := [column for column in columns if column not in rows.columns]:
+            site_rows = pack_uuids(self.merge.sites.delivered(self.entity, *map(self._stored, copied)))
             if among is not None:
                 site_rows = site_rows.join(among.selectExpr("source_id AS id", "site"), ["id", "site"], "left_semi")
             site_rows = self.merge.sites.without_repeats(site_rows)
-            return site_rows.withColumnRenamed("id", "source_id").join(decided, ["source_id", "site"])
-
-        if copied := [column for column in columns if column not in rows.columns]:
-            rows = with_packed_uuids(joined, self.merge.sites.delivered(self.entity, *map(self._stored, copied)), rows)
+            rows = site_rows.withColumnRenamed("id", "source_id").join(rows, ["source_id", "site"])
         if self.rule.default_creator and "creator" in columns:
             rows = rows.withColumn("creator", F.coalesce("creator", F.lit(DEFAULT_USER_ID)))
         return rows
@@ -266,7 +290,7 @@ class EntityMerge:
     def _write_table(self) -> Dataset:
         """Write the merged table or, on top of one that an earlier merge published, the added rows."""
         earlier = self.merge.base.get(table_name(self.entity))
-        rows = self.as_table(self._added(self._content) if earlier else self.merged())
+        rows = self.as_table(self._added(self._content) if earlier else self._merged(self._content))
         apart = UNPLACED if self.entity in BACKFILLED_ENTITIES else None
         written = stage_table(self.merge.staging, self.entity, rows, apart, self._clustering(appending=bool(earlier)))
         return written.after(self._with_revisions(earlier)) if earlier else written

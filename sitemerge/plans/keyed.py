@@ -8,6 +8,7 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitemerge.functions.uuids import unpack_uuids
 from sitemerge.operators.conflicts import SOURCE_KEY
 from sitemerge.operators.unique_keys import Insertion, UniqueKeys, insert_in_turn
 from sitemerge.runtime.scratch import materialize
@@ -60,7 +61,7 @@ class KeyedAdmission:
             renamed = rows.select(*row_key, *working).toDF(*row_key, *aliases.values())
             return part.merge.collation.keyed(renamed, aliases.values()).select(*renamed.columns)
 
-        stored = part.with_copied(part.decide(self._candidates(), working), working)
+        stored = unpack_uuids(part.with_copied(part.decide(self._candidates(), working), working))
         keys = {name: [aliases[column] for column in columns] for name, columns in self._keys.items()}
         return insert_in_turn(values(stored, *SOURCE_KEY), values(part.old(*working), "id"), keys)
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitemerge.functions.uuids import unpack_uuids
 from sitemerge.operators.conflicts import SOURCE_KEY, first_claims, flag_same_content, replace_clashing_uuids
 from sitemerge.operators.frames import first_per_key
 from sitemerge.operators.id_maps import first_copy_map, last_copy_map, mark_status
@@ -31,7 +32,7 @@ class UuidReplacingMerge(EntityMerge):
         return {name: column for name, column in super().possible_key_columns.items() if name != "uuid"}
 
     def decide(self, admitted: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return self._replace_uuids(admitted) if "uuid" in columns else admitted
+        return self._replace_uuids(unpack_uuids(admitted)) if "uuid" in columns else admitted
 
     def _replace_uuids(self, admitted: DataFrame) -> DataFrame:
         central = self.merge.central.delivered(self.entity, "uuid")
@@ -114,6 +115,9 @@ class PatientMerge(EntityMerge):
             return unknown
         return first_per_key(unknown, ["target_id"], SOURCE_KEY)
 
+    def _undecided(self) -> DataFrame:
+        return self.admitted()
+
     def _with_status(self) -> DataFrame:
         entries = self.id_map().selectExpr("site", "source_id", "target_id", "string(NULL) AS source_uuid")
         return mark_status(entries, self.table().selectExpr("patient_id AS id"))

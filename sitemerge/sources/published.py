@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitemerge.functions.uuids import unpack_uuids
 from sitemerge.operators.crowds import Crowds, cluster
 from sitemerge.operators.frames import union_all
 from sitemerge.operators.id_sets import split_by_hash_ranges
@@ -44,11 +45,14 @@ def stage_table(
 
     Rows that meet the condition ``apart`` get files of their own, so that changing them rewrites no others.
     For the same reason, with ``clustering`` rows that agree in that column share a file, now and after updates.
+    Uuids may come packed; they are stored as text.
     """
     name, key, order, notes = table_name(entity), TABLE_OF[entity].id_column, (), {}
     if clustering:
         rows = cluster(rows, clustering, key)
         order, notes = (clustering.column, key), {_CLUSTERED_BY: clustering.column}
+    if "uuid" in TABLE_OF[entity].columns:
+        rows = unpack_uuids(rows)
     written = staging.write_apart(name, rows, apart, [key], order) if apart else staging.write(name, rows, [key])
     return replace(written, notes=notes)
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemerge.functions.collation import Collation, as_spelt
+from sitemerge.functions.uuids import unpack_uuids
 from sitemerge.operators.conflicts import SOURCE_KEY
 from sitemerge.operators.crowds import Crowds
 from sitemerge.runtime.files import qualified
@@ -58,9 +59,10 @@ class UuidIndex:
         return roomy and self.collation == collation.name
 
     def extended(self, staging: Staging, entity: str, holders: DataFrame) -> UuidIndex:
-        """Write one more part, with a file per bucket. Its uuids must be new to the index."""
+        """Write one more part, with a file per bucket. Its uuids, packed or not, must be new to the index."""
         spark, part = staging.store.spark, f"{staging.folder}/uuid_index/{entity}"
-        writer = holders.repartition(self.buckets, "uuid").write.bucketBy(self.buckets, "uuid").sortBy("uuid")
+        dealt = unpack_uuids(holders).repartition(self.buckets, "uuid")
+        writer = dealt.write.bucketBy(self.buckets, "uuid").sortBy("uuid")
         with _table_name(spark) as name:
             writer.saveAsTable(name, "parquet", path=qualified(spark, f"{staging.store.root}/{part}"))
         return replace(self, parts=[*self.parts, part])

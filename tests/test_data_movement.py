@@ -6,12 +6,15 @@ from uuid import UUID
 import pytest
 from pyspark.sql import functions as F
 
+from sitemerge.functions.collation import Collation
 from sitemerge.functions.uuids import with_packed_uuids
 from sitemerge.operators.conflicts import first_claims
 from sitemerge.operators.crowds import Crowds, cluster
 from sitemerge.operators.frames import drop_repeats
+from sitemerge.operators.id_maps import map_by_uuid
 from sitemerge.operators.id_sets import tally
 from sitemerge.plans import census, contents, unification
+from sitemerge.queries.workspace import new_merge
 from sitemerge.runtime.scratch import materialize
 from sitemerge.sources.extracts import Extract
 from sitemerge.sources.published import PublishedCentral, stage_table, update_table
@@ -149,3 +152,22 @@ def test_a_stored_row_takes_less_room_than_the_text_of_its_uuid(spark, store):
     stored = store.read(store.staging().write("rows", site_rows(spark)))
     assert_rows(stored, site_rows(spark))
     assert stored_bytes(stored) < 30 * ROWS
+
+
+@pytest.mark.parametrize("collation", Collation)
+def test_id_maps_are_joined_on_packed_uuids(spark, collation):
+    rows = site_rows(spark)
+    entries = map_by_uuid(rows, rows.selectExpr("uuid", "source_id + 1 AS holder_id"), collation)
+    assert_rows(entries, rows.selectExpr("site", "source_id", "source_id + 1", "uuid"))
+    assert shuffled(entries, "Bytes") < 1.6 * one_plain_shuffle(rows)
+
+
+@pytest.mark.parametrize("indexed", [[], ["lab_manifest"]])
+def test_other_spellings_of_a_packed_uuid_are_recognised_and_kept(spark, tmp_path, store, indexed):
+    old, new = made_up_uuid(1), made_up_uuid(2)
+    spellings = [old, new.upper(), new, f"{new} "]
+    manifests = [row("central", 5, uuid=old.upper()), *(row("a", n, uuid=text) for n, text in enumerate(spellings))]
+    folder = write_extract(tmp_path / "extract", lab_manifest=manifests)
+    merge = new_merge(spark, folder, "loose", store.root, collation=Collation.LOOSE, indexed=indexed)["lab_manifest"]
+    assert_rows(merge.table().select("row_id", "uuid"), [(5, old.upper()), (6, new.upper())])
+    assert_rows(merge.id_map().select("target_id", "source_uuid"), zip((5, 6, 6, 6), spellings))

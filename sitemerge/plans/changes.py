@@ -26,6 +26,8 @@ def changed_rows(older: Database, newer: Database, entity: str) -> DataFrame:
     The type is 'inserted', 'deleted' or 'updated'; only an update names its columns, in order and with
     commas between them. Null equals null and NaN equals NaN. Roles are compared as a set. An extra
     column that one side lacks is null there.
+
+    Rows above the older side's largest id, such as those that a merge numbered, are inserted and need no join.
     """
     standard = TABLE_OF[entity]
     table = Table(standard.name, {**older.table_of(entity).columns, **newer.table_of(entity).columns})
@@ -42,7 +44,9 @@ def changed_rows(older: Database, newer: Database, entity: str) -> DataFrame:
     )
     kind = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
     names = F.when(kind == "updated", F.concat_ws(",", *differing))
-    paired = side(older, "old").join(side(newer, "new"), "row_id", "full")
+    new, largest = side(newer, "new"), older.taken_ids(entity).agg(F.max("id")).first()[0]
+    is_above = F.coalesce(F.col("row_id") > F.lit(largest), F.lit(False))
+    paired = union_all([side(older, "old").join(new.where(~is_above), "row_id", "full"), new.where(is_above)])
     changes = paired.select("row_id", kind.alias("change_type"), names.alias("changed_columns"), "old", "new")
     return changes.where("NOT changed_columns <=> ''")
 

@@ -58,7 +58,9 @@ class Database(ABC):
     def full_rows(self, entity: str) -> DataFrame:
         """Each row once, with all columns, in the layout of its table."""
         stored = self.stored(entity)
-        return self.without_repeats(stored.withColumnRenamed(stored.columns[0], "id")).toDF(*stored.columns)
+        # The entity is the same on all rows. Keeping it out of their key lets a join by id share this shuffle.
+        keyed = stored.withColumnsRenamed({stored.columns[0]: "id", "entity": "_entity"})
+        return self.without_repeats(keyed).toDF(*stored.columns)
 
     def whole_table(self, table: Table) -> DataFrame:
         """The stored rows of a table, of whatever entity."""

@@ -14,6 +14,7 @@ from sitemerge.operators.frames import drop_repeats
 from sitemerge.operators.id_maps import map_by_uuid
 from sitemerge.operators.id_sets import tally
 from sitemerge.plans import census, contents, unification
+from sitemerge.plans.changes import changed_rows
 from sitemerge.queries.workspace import new_merge
 from sitemerge.runtime.scratch import materialize
 from sitemerge.sources.extracts import Extract
@@ -171,3 +172,14 @@ def test_other_spellings_of_a_packed_uuid_are_recognised_and_kept(spark, tmp_pat
     merge = new_merge(spark, folder, "loose", store.root, collation=Collation.LOOSE, indexed=indexed)["lab_manifest"]
     assert_rows(merge.table().select("row_id", "uuid"), [(5, old.upper()), (6, new.upper())])
     assert_rows(merge.id_map().select("target_id", "source_uuid"), zip((5, 6, 6, 6), spellings))
+
+
+def test_the_change_feed_shuffles_old_rows_once_and_appended_ones_not_at_all(spark, tmp_path, store):
+    providers = [row("central", n, uuid=made_up_uuid(n)) for n in range(ROWS)]
+    older = Extract(spark, write_extract(tmp_path / "older", provider=providers[1:100])).central()
+    given = Extract(spark, write_extract(tmp_path / "newer", provider=providers[:99] + providers[100:])).central()
+    changes = changed_rows(older, PublishedCentral(publish(store, given, ["provider"]).version), "provider")
+    inserted = [(n, "inserted", None, made_up_uuid(n)) for n in (0, *range(100, ROWS))]
+    found = changes.select("row_id", "change_type", "old.uuid", "new.uuid")
+    assert_rows(found, [*inserted, (99, "deleted", made_up_uuid(99), None)])
+    assert shuffled(changes) == 2 * 99

@@ -35,19 +35,23 @@ class Collation(Enum):
         return f"filter({texts}, (text, place) -> NOT exists(concat({besides}, slice({texts}, 1, place)), {equal}))"
 
     def keyed(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The rows with keys in place of the texts and packed uuids among ``columns``. ``as_spelt`` undoes that."""
+        """The rows with keys in place of the texts and packed uuids among ``columns``. ``as_spelt`` undoes that.
+
+        A spelling is carried along only where it differs from its key.
+        """
         if self is Collation.EXACT:
             return rows
         kinds = dict(rows.dtypes)
         keys = {column: F.expr(self.key(column)) for column in columns if kinds[column] == "string"}
         if "uuid" in columns and has_packed_uuids(rows):
             keys["uuid"] = F.expr(with_other_texts("uuid", self.key))
-        return rows.withColumns({**keys, _SPELLINGS: F.struct(*keys)}) if keys else rows
+        spellings = (F.when(F.col(column) != key, F.col(column)).alias(column) for column, key in keys.items())
+        return rows.withColumns({**keys, _SPELLINGS: F.struct(*spellings)}) if keys else rows
 
 
 def as_spelt(rows: DataFrame) -> DataFrame:
     """Rows that went through ``Collation.keyed``, with their own spellings again."""
     if _SPELLINGS not in rows.columns:
         return rows
-    spellings = {name: F.col(_SPELLINGS)[name] for name in rows.schema[_SPELLINGS].dataType.names}
+    spellings = {name: F.coalesce(F.col(_SPELLINGS)[name], name) for name in rows.schema[_SPELLINGS].dataType.names}
     return rows.withColumns(spellings).drop(_SPELLINGS)

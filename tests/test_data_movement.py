@@ -6,7 +6,7 @@ from uuid import UUID
 import pytest
 from pyspark.sql import functions as F
 
-from sitemerge.functions.collation import Collation
+from sitemerge.functions.collation import Collation, as_spelt
 from sitemerge.functions.uuids import with_packed_uuids
 from sitemerge.operators.conflicts import first_claims
 from sitemerge.operators.crowds import Crowds, cluster
@@ -183,3 +183,11 @@ def test_the_change_feed_shuffles_old_rows_once_and_appended_ones_not_at_all(spa
     found = changes.select("row_id", "change_type", "old.uuid", "new.uuid")
     assert_rows(found, [*inserted, (99, "deleted", made_up_uuid(99), None)])
     assert shuffled(changes) == 2 * 99
+
+
+def test_a_spelling_travels_only_if_it_differs_from_its_key(spark):
+    spelt = "CASE source_id WHEN 1 THEN upper(uuid) WHEN 2 THEN uuid || ' ' WHEN 3 THEN NULL ELSE uuid END"
+    rows = site_rows(spark).withColumn("uuid", F.expr(spelt))
+    keyed = Collation.LOOSE.keyed(rows, ["uuid"])
+    assert_rows(as_spelt(keyed), rows)
+    assert_rows(keyed.where("_spellings.uuid IS NOT NULL").select("source_id"), [(1,), (2,)])

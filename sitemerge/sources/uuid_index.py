@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemerge.functions.collation import Collation, as_spelt
-from sitemerge.functions.uuids import unpack_uuids
+from sitemerge.functions.uuids import pack_uuids, unpack_uuids, unpacked
 from sitemerge.operators.conflicts import SOURCE_KEY
 from sitemerge.operators.crowds import Crowds
 from sitemerge.runtime.files import qualified
-from sitemerge.runtime.scratch import materialize, new_scratch_folder
+from sitemerge.runtime.scratch import COMPACT, materialize, new_scratch_folder
 from sitemerge.sources.store import Dataset, Staging, Store
 
 UUIDS_PER_BUCKET = 2_000_000
@@ -61,8 +61,10 @@ class UuidIndex:
     def extended(self, staging: Staging, entity: str, holders: DataFrame) -> UuidIndex:
         """Write one more part, with a file per bucket. Its uuids, packed or not, must be new to the index."""
         spark, part = staging.store.spark, f"{staging.folder}/uuid_index/{entity}"
-        dealt = unpack_uuids(holders).repartition(self.buckets, "uuid")
-        writer = dealt.write.bucketBy(self.buckets, "uuid").sortBy("uuid")
+        bucket = F.expr(f"pmod(hash({unpacked('uuid')}), {self.buckets})")
+        placed = pack_uuids(holders).withColumn("bucket", bucket)
+        dealt = unpack_uuids(placed.repartitionById(self.buckets, "bucket")).drop("bucket")
+        writer = dealt.write.options(**COMPACT).bucketBy(self.buckets, "uuid").sortBy("uuid")
         with _table_name(spark) as name:
             writer.saveAsTable(name, "parquet", path=qualified(spark, f"{staging.store.root}/{part}"))
         return replace(self, parts=[*self.parts, part])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitemerge.functions.collation import Collation, as_spelt
-from sitemerge.functions.uuids import with_packed_uuids
+from sitemerge.functions.uuids import pack_uuids, unpack_uuids, with_packed_uuids
 from sitemerge.operators.conflicts import first_claims
 from sitemerge.operators.crowds import Crowds, cluster
 from sitemerge.operators.frames import drop_repeats
@@ -20,6 +20,7 @@ from sitemerge.runtime.scratch import materialize
 from sitemerge.sources.extracts import Extract
 from sitemerge.sources.published import PublishedCentral, stage_table, update_table
 from sitemerge.sources.store import Staging
+from sitemerge.sources.uuid_index import UuidIndex
 from tests.support import assert_rows, counting_jobs, row, settings, shuffled, stored_files, write_extract
 
 ROWS = 6000
@@ -191,3 +192,11 @@ def test_a_spelling_travels_only_if_it_differs_from_its_key(spark):
     keyed = Collation.LOOSE.keyed(rows, ["uuid"])
     assert_rows(as_spelt(keyed), rows)
     assert_rows(keyed.where("_spellings.uuid IS NOT NULL").select("source_id"), [(1,), (2,)])
+
+
+@pytest.mark.parametrize("form", [pack_uuids, unpack_uuids])
+def test_a_part_of_an_index_has_one_compact_file_of_texts_per_bucket(spark, store, form):
+    holders = site_rows(spark).selectExpr("uuid", "source_id AS holder_id")
+    stored = UuidIndex(8, Collation.EXACT.name).extended(store.staging(), "obs", form(holders)).read(store)
+    assert_rows(stored, holders)
+    assert len(stored_files(stored)) == 8 and stored_bytes(stored) < 30 * ROWS

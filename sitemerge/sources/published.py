@@ -95,7 +95,9 @@ def update_table(staging: Staging, table: Dataset, updates: DataFrame) -> Datase
         wanted = affected(rows).select(F.col(column).cast(rows.schema[column].dataType))
         near, far = split_by_hash_ranges(rows, wanted, column)
         updated = near.join(new, same_row, "left").withColumns(values).drop(*new.columns)
-        return (cluster(updated, Crowds.of(rows, clustered_by), key) if clustered_by else updated).union(far)
+        if clustered_by:
+            return cluster(updated, Crowds.of(rows, clustered_by), key).union(far)
+        return updated.union(far).coalesce(len(rows.inputFiles()))
 
     return rewrite_table(staging, table, touched, changed)
 

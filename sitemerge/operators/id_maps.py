@@ -6,12 +6,14 @@ target; none has two.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitemerge.functions.collation import Collation, as_spelt
 from sitemerge.functions.uuids import pack_uuids, unpack_uuids
-from sitemerge.operators.id_sets import flag_existing
+from sitemerge.operators.id_sets import flag_existing, possibly_among
 from sitemerge.operators.lookup import lookup
 
 # The status of a map entry, by whether its target exists.
@@ -30,6 +32,12 @@ def translate(rows: DataFrame, column: str, id_map: DataFrame, into: str | None
     return found.withColumn(into or column, F.col("_target")).drop("_target")
 
 
+def entries_for(id_map: DataFrame, rows: DataFrame, links: Sequence[str]) -> DataFrame:
+    """A part of the map that translates these links of the rows as all of it would. The rest is not shuffled."""
+    named = rows.select("site", F.explode(F.array(*links)).alias("source_id")).where("source_id IS NOT NULL")
+    return possibly_among(id_map, named, "source_id")
+
+
 def map_by_uuid(
     site_rows: DataFrame, holders: DataFrame, collation: Collation = Collation.EXACT, how: str = "inner"
 ) -> DataFrame:
@@ -39,8 +47,13 @@ def map_by_uuid(
     ``how='left'`` so are the rows without a holder.
     """
     keyed = collation.keyed(pack_uuids(site_rows), ["uuid"])
-    held = unpack_uuids(as_spelt(lookup(keyed, pack_uuids(holders), ["uuid"], how)))
-    others = [column for column in site_rows.columns if column not in ("site", "source_id", "uuid")]
+    return as_entries(lookup(keyed, pack_uuids(holders), ["uuid"], how))
+
+
+def as_entries(site_rows: DataFrame) -> DataFrame:
+    """Site rows that have met the ``holder_id`` of their uuid, keyed and packed or not, as entries of a map."""
+    held = unpack_uuids(as_spelt(site_rows))
+    others = [column for column in held.columns if column not in ("site", "source_id", "uuid", "holder_id")]
     return held.selectExpr("site", "source_id", "holder_id AS target_id", "uuid AS source_uuid", *others)
 
 

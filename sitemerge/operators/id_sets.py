@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitemerge.operators.lookup import Keys, key_pairs, lookup
+from sitemerge.runtime.scratch import materialize
 from sitemerge.schema import quoted
 
 
@@ -28,6 +29,9 @@ MAY_REPEAT = f"count(*) > bit_count(bit_or({_bit('id')}))"
 # Hashes are cut into 2^26 ranges, whose bitmap has about a million words at most.
 _HASH_RANGE_BITS = 26
 
+# No bitmap of ids is broadcast with more words than that either.
+MAX_WORDS = 1 << 20
+
 # A block has 2^9 consecutive ids. Larger ones make fewer sums, but one changed row then brings more others along.
 _BLOCK_BITS = 9
 
@@ -47,12 +51,24 @@ def tally(rows: DataFrame) -> DataFrame:
     )
 
 
+def ids_may_repeat(rows: DataFrame) -> bool:
+    """False just if every row has an ``id`` of its own."""
+    runs = rows.groupBy(F.expr(_run("id"))).agg(F.expr(f"coalesce({MAY_REPEAT}, true) AS repeats"))
+    return not runs.where("repeats").isEmpty()
+
+
 def id_set(rows: DataFrame) -> DataFrame:
     """The set of ``id`` values, one for each combination of the other columns."""
     groups = [column for column in rows.columns if column != "id"]
     return rows.groupBy(F.expr(f"{_run('id')} AS id_run"), *groups).agg(F.expr(f"bit_or({_bit('id')}) AS id_bits"))
 
 
+def broadcast_id_set(rows: DataFrame) -> DataFrame | None:
+    """The ``id_set``, stored and marked for broadcast; None if it has more than ``MAX_WORDS``."""
+    ids = materialize(id_set(rows), "id-set")
+    return F.broadcast(ids) if ids.count() <= MAX_WORDS else None
+
+
 def flag_in_set(rows: DataFrame, link: str, ids: DataFrame, flag: str, within: Keys) -> DataFrame:
     """Add a flag that says whether ``link`` is in that ``id_set`` which agrees with the row in ``within``."""
     found = lookup(rows, ids, {_run(link): "id_run", **key_pairs(within)})
@@ -70,6 +86,17 @@ def with_parent(rows: DataFrame, link: str, parents: DataFrame, within: Keys = (
     return flag_existing(rows, link, parents, "_exists", within).where("_exists").drop("_exists")
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """All rows whose ``site`` and id ``column`` are ``wanted``, and some others. They are filtered where they lie.
+
+    What is broadcast is a bitmap of at most ``MAX_WORDS``. Runs share those words by their hash, so the more runs
+    are wanted, the more other rows pass.
+    """
+    word = f"pmod(xxhash64(site, {_run(column)}), {MAX_WORDS})"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({_bit(column)}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND (_bits & {_bit(column)}) != 0"), "left_semi")
+
+
 def in_hash_ranges_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """All rows whose ``column`` has a value that is ``wanted``, null included, and those few others that hash nearby.
 

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitemerge.runtime.scratch import materialize
+from sitemerge.runtime.scratch import COMPACT, materialize
 
 # monotonically_increasing_id() is the partition number above a row counter of this many bits.
 _COUNTER_BITS = 33
@@ -34,7 +34,8 @@ def allocate_ids(
     same numbers. They are written out before anything uses them, since a second evaluation could
     cut other ranges. Only one count per range is collected.
     """
-    placed = materialize(rows.orderBy(*order).withColumn("_position", F.monotonically_increasing_id()), "numbered")
+    ordered = rows.orderBy(*order).withColumn("_position", F.monotonically_increasing_id())
+    placed = materialize(ordered, "numbered", COMPACT)
     numbers = placed.selectExpr(f"{_RANGE} AS part", f"{_PLACE_IN_RANGE} AS number")
     numbers = numbers.union(taken.selectExpr(str(_TAKEN), taken.columns[0]))
     largest = dict(numbers.groupBy("part").max("number").collect())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitemerge.operators.frames import stack
-from sitemerge.operators.id_maps import translate
+from sitemerge.operators.id_maps import entries_for, translate
 
 
 def decide_links(id_map: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
@@ -35,7 +35,8 @@ def decide_links(id_map: DataFrame, groups: Sequence[Sequence[str]]) -> DataFram
         .selectExpr("id", stack(("column_name", "site", "new_value"), cells))
         .where("site IS NOT NULL")
     )
-    return translate(decided, "new_value", id_map).drop("site")
+    linked_to = entries_for(id_map, id_map, [link for group in groups for link in group])
+    return translate(decided, "new_value", linked_to).drop("site")
 
 
 def apply_links(rows: DataFrame, decisions: DataFrame, links: Sequence[str]) -> DataFrame:

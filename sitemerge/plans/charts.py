@@ -9,18 +9,26 @@ tables are laid out for what comes later:
   blocks in which the sites say what central holds stay where they lie.
 * The rows of a patient are written together, so changing one chart rewrites one file of each merge,
   and one more if some of its rows had no location.
+
+That layout costs a shuffle of whole rows, so they are spared others: site rows that are not added are left at
+the scan, and old rows that do not change go straight to their charts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sitemerge.functions.uuids import unpack_uuids
+from sitemerge.functions.uuids import pack_uuids, unpack_uuids
 from sitemerge.operators.conflicts import SOURCE_KEY, first_claims
 from sitemerge.operators.crowds import Crowds
 from sitemerge.operators.id_maps import map_by_uuid
-from sitemerge.operators.id_sets import in_unsettled_blocks
+from sitemerge.operators.id_sets import flag_in_set, in_unsettled_blocks, possibly_among, split_by_hash_ranges
+from sitemerge.operators.repeats import join_once_by_id, map_once_by_uuid
 from sitemerge.plans.entity_merge import EntityMerge
+from sitemerge.plans.rules import Need
 from sitemerge.runtime.threads import once, together
 from sitemerge.schema import OWNER_OF
 from sitemerge.sources.published import table_name
@@ -45,14 +53,31 @@ class IndexedMerge(EntityMerge):
         return self.recognised().where("holder_id IS NULL").drop("holder_id")
 
     def newcomers(self) -> DataFrame:
-        if self.unique_keys or self.recognised() is None:
+        if self.unique_keys:
             return super().newcomers()
+        if self.recognised() is None:
+            return self._newcomers_without_index()
         candidates = self._screen(self._unknown().drop(*self.rule.self_link_columns)).passing()
         return first_claims(candidates, None, ["uuid"], self.merge.collation)
 
+    def _newcomers_without_index(self) -> DataFrame:
+        """Where bitmaps can tell the candidates at the scan, only those that win their uuid meet the parents' maps."""
+        needed = [link for link in self.rule.links if link.need is not Need.NOTHING]
+        if self.rule.demands or any(link.need is not Need.MAPPED or link.first_copy for link in needed):
+            return super().newcomers()
+        parents = together(self.merge.spark, *(self.merge[link.parent].mapped_ids for link in needed))
+        if any(ids is None for ids in parents):
+            return super().newcomers()
+        rows = self.merge.sites.delivered(self.entity, *self._screened_columns()).withColumnRenamed("id", "source_id")
+        for link, ids in zip(needed, parents):
+            rows = flag_in_set(rows, link.column, ids, "_mapped", ["site"]).where("_mapped").drop("_mapped")
+        return self._screen(self.newcomers_among(pack_uuids(rows))).passing()
+
     def site_targets(self) -> DataFrame:
         if self.recognised() is None:
-            return super().site_targets()
+            rows = self.merge.sites.delivered(self.entity, "uuid", *self.rule.self_link_columns)
+            rows = rows.withColumnRenamed("id", "source_id")
+            return map_once_by_uuid(rows, self._uuid_holders(), self.merge.collation)
         known = self.recognised().where("holder_id IS NOT NULL")
         known = known.selectExpr(*SOURCE_KEY, "holder_id", "uuid", *self.rule.self_link_columns)
         unknown = self._unknown().select(*SOURCE_KEY, "uuid", *self.rule.self_link_columns)
@@ -87,6 +112,28 @@ class IndexedMerge(EntityMerge):
             return None
         return Crowds.of(self.admitted(), OWNER_OF[self.entity]) if appending else self._sample_of_table()
 
+    def _undecided(self) -> DataFrame:
+        """The uuid would be half of each row in every join of a link. It is copied with the other columns."""
+        return self._numbered().drop("uuid")
+
+    def _picked_out(self) -> DataFrame:
+        return self._numbered()
+
+    def _joined(self, site_rows: DataFrame, rows: DataFrame, among: DataFrame | None) -> DataFrame:
+        site_rows = site_rows.withColumnRenamed("id", "source_id")
+        wanted = site_rows if among is None else possibly_among(site_rows, among, "source_id")
+        return join_once_by_id(wanted, rows, Crowds.of(site_rows, "source_id"))
+
+    def _revised_old(self, columns: Sequence[str]) -> DataFrame:
+        old, revised = self._old(columns), [column for column in self.revised_columns if column in columns]
+        if not revised:
+            return old
+        changes = self._changes_among(self.old(*self.revised_columns))
+        near, far = split_by_hash_ranges(old, changes, "id")
+        found = near.join(changes.select("id", F.struct(*revised).alias("_new")), "id", "left")
+        values = {column: F.expr(f"if(_new IS NULL, {column}, _new.{column})") for column in revised}
+        return far.unionByName(found.withColumns(values).drop("_new"))
+
     def _open_to_revision(self, old: DataFrame) -> DataFrame:
         return in_unsettled_blocks(old, *self.revised_cells())
 

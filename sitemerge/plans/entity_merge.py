@@ -9,7 +9,7 @@ Uuids are packed at the scan and stay so until they are stored or handed out.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import TYPE_CHECKING, NamedTuple
 
@@ -22,8 +22,8 @@ from sitemerge.operators.conflicts import SOURCE_KEY, first_claims, uuid_holders
 from sitemerge.operators.counts import SiteCounts
 from sitemerge.operators.crowds import Crowds
 from sitemerge.operators.frames import stack, union_all
-from sitemerge.operators.id_maps import map_by_uuid, translate
-from sitemerge.operators.id_sets import flag_existing
+from sitemerge.operators.id_maps import entries_for, map_by_uuid, translate
+from sitemerge.operators.id_sets import broadcast_id_set, flag_existing, ids_may_repeat
 from sitemerge.operators.lookup import absent_from
 from sitemerge.operators.numbering import allocate_ids
 from sitemerge.operators.self_links import apply_links, decide_links
@@ -33,7 +33,6 @@ from sitemerge.plans.rules import DEFAULT_USER_ID, RULES, Link, Need
 from sitemerge.runtime.scratch import materialize
 from sitemerge.runtime.threads import once, together
 from sitemerge.schema import CENTRAL, TABLE_OF, quoted
-from sitemerge.sources.database import Database
 from sitemerge.sources.published import id_map_name, read_table, stage_table, table_name, update_table
 from sitemerge.sources.store import Dataset
 
@@ -157,10 +156,8 @@ class EntityMerge:
         return self._counts.over(targets).where(_MAPPED)
 
     def _site_rows(self, *columns: str) -> DataFrame:
-        return self._packed_rows(self.merge.sites, columns).withColumnRenamed("id", "source_id")
-
-    def _packed_rows(self, database: Database, columns: Iterable[str]) -> DataFrame:
-        return database.without_repeats(pack_uuids(database.delivered(self.entity, *columns)))
+        rows = pack_uuids(self.merge.sites.delivered(self.entity, *columns))
+        return self.merge.sites.without_repeats(rows).withColumnRenamed("id", "source_id")
 
     def _uuid_holders(self) -> DataFrame:
         claimed = self.rule.first_wins and self.rule.known_by == ("uuid",)
@@ -182,6 +179,11 @@ class EntityMerge:
     def id_map(self) -> DataFrame:
         return self.merge.read(self.saved_map())
 
+    @once
+    def mapped_ids(self) -> DataFrame | None:
+        """The ``broadcast_id_set`` of the site rows that have a target."""
+        return broadcast_id_set(self.id_map().where(_MAPPED).selectExpr("site", "source_id AS id"))
+
     def source_counts(self) -> DataFrame:
         """The site rows for ``count_by_site``: as they were counted while the map was written, if they were."""
         self.saved_map()
@@ -207,14 +209,25 @@ class EntityMerge:
 
     def _merged(self, columns: Sequence[str]) -> DataFrame:
         added = self._added(columns)
-        return union_all([self.revise(self._old(columns), columns), added])
+        return union_all([self._revised_old(columns), added])
+
+    def _revised_old(self, columns: Sequence[str]) -> DataFrame:
+        return self.revise(self._old(columns), columns)
 
     def old(self, *columns: str) -> DataFrame:
         """Some columns of the rows that central had."""
         return unpack_uuids(self._old(columns))
 
     def _old(self, columns: Sequence[str]) -> DataFrame:
-        return self._packed_rows(self.merge.central, map(self._stored, columns)).drop("site")
+        central = self.merge.central
+        rows = pack_uuids(central.delivered(self.entity, *map(self._stored, columns)))
+        return (central.without_repeats(rows) if self._central_may_repeat() else rows).drop("site")
+
+    @once
+    def _central_may_repeat(self) -> bool:
+        """Looking at the ids costs far less than shuffling whole rows in search of repeats."""
+        central = self.merge.central
+        return central.has_repeats and ids_may_repeat(central.delivered(self.entity))
 
     def _stored(self, column: str) -> str:
         return f"{quoted(self._extra[column])} AS {column}" if column in self._extra else column
@@ -229,10 +242,13 @@ class EntityMerge:
     def _added(self, columns: Sequence[str]) -> DataFrame:
         self._prepare(self.admitted, *self._inputs_for(columns))
         rows = self.revise(self.decide(self._undecided(), columns).withColumnRenamed("target_id", "id"), columns)
-        rows = self.with_copied(rows, columns, self.admitted() if table_name(self.entity) in self.merge.base else None)
+        rows = self.with_copied(rows, columns, self._picked_out())
         remarks = ["uuid_action"] if "uuid_action" in rows.columns else []
         return rows.selectExpr("id", *columns, "site AS source_site", "source_id", *remarks)
 
+    def _picked_out(self) -> DataFrame | None:
+        return self.admitted() if table_name(self.entity) in self.merge.base else None
+
     def with_copied(self, rows: DataFrame, columns: Sequence[str], among: DataFrame | None = None) -> DataFrame:
         """Give rows those of ``columns`` that they lack, from their site rows. Uuids come packed.
 
@@ -242,18 +258,24 @@ class EntityMerge:
         rows = pack_uuids(rows)
         if copied := [column for column in columns if column not in rows.columns]:
             site_rows = pack_uuids(self.merge.sites.delivered(self.entity, *map(self._stored, copied)))
-            if among is not None:
-                site_rows = site_rows.join(among.selectExpr("source_id AS id", "site"), ["id", "site"], "left_semi")
-            site_rows = self.merge.sites.without_repeats(site_rows)
-            rows = site_rows.withColumnRenamed("id", "source_id").join(rows, ["source_id", "site"])
+            rows = self._joined(site_rows, rows, among)
         if self.rule.default_creator and "creator" in columns:
             rows = rows.withColumn("creator", F.coalesce("creator", F.lit(DEFAULT_USER_ID)))
         return rows
 
+    def _joined(self, site_rows: DataFrame, rows: DataFrame, among: DataFrame | None) -> DataFrame:
+        if among is not None:
+            site_rows = site_rows.join(among.selectExpr("source_id AS id", "site"), ["id", "site"], "left_semi")
+        site_rows = self.merge.sites.without_repeats(site_rows)
+        return site_rows.withColumnRenamed("id", "source_id").join(rows, ["source_id", "site"])
+
     def decide(self, admitted: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Give the admitted rows those of ``columns`` that are not simply copied from the site row."""
         for link in self._late_links(columns):
-            admitted = translate(admitted, link.column, self._map_for(link)())
+            id_map = self._map_for(link)()
+            if link.sparse:
+                id_map = entries_for(id_map, self.merge.sites.delivered(self.entity, link.column), [link.column])
+            admitted = translate(admitted, link.column, id_map)
         empty = [column for column in (*self.rule.cleared, *self.rule.self_link_columns) if column in columns]
         return admitted.selectExpr("*", *(f"CAST(NULL AS {self.layout.columns[name]}) AS {name}" for name in empty))
 
@@ -299,15 +321,18 @@ class EntityMerge:
         return None
 
     def _with_revisions(self, old: Dataset) -> Dataset:
-        """The old rows as ``revise`` leaves them. The changes are found on the revised columns alone."""
+        """The old rows as ``revise`` leaves them."""
         if not self.revised_columns:
             return old
-        values = f"struct({', '.join(self.revised_columns)})"
-        rows = self._open_to_revision(self.old(*self.revised_columns, f"{values} AS old"))
-        revised = self.revise(rows, self.revised_columns)
-        changes = materialize(revised.where(f"{values} != old").select("id", *self.revised_columns), "changes")
+        changes = self._changes_among(self._open_to_revision(self.old(*self.revised_columns)))
         return old if changes.isEmpty() else update_table(self.merge.staging, old, changes)
 
+    def _changes_among(self, old: DataFrame) -> DataFrame:
+        """The ``id`` and new values of the rows that ``revise`` changes, found on the revised columns alone."""
+        values = f"struct({', '.join(self.revised_columns)})"
+        revised = self.revise(old.selectExpr("*", f"{values} AS old"), self.revised_columns)
+        return materialize(revised.where(f"{values} != old").select("id", *self.revised_columns), "changes")
+
     def _open_to_revision(self, old: DataFrame) -> DataFrame:
         return old
 

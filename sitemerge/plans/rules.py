@@ -36,13 +36,15 @@ class Link:
     """A column that names a row of ``parent`` and is translated through the parent's id map.
 
     Central may hold several copies of a site person. The person map names the newest; a link with
-    ``first_copy`` goes to the oldest instead.
+    ``first_copy`` goes to the oldest instead. A ``sparse`` link is expected to name few of its parent's rows,
+    so the map is narrowed to those first. That changes no result.
     """
 
     column: str
     parent: str
     need: Need = Need.MAPPED
     first_copy: bool = False
+    sparse: bool = False
 
 
 @dataclass(frozen=True)
@@ -160,7 +162,7 @@ RULES: Mapping[str, Rule] = {
         links=(
             Link("patient_related_to", "patient"),
             Link("patient_id", "patient", Need.NOTHING),
-            Link("obs_group_id", "obs", Need.NOTHING),
+            Link("obs_group_id", "obs", Need.NOTHING, sparse=True),
         ),
         default_creator=False,
         map_status=MIGRATED_BY_UUID,

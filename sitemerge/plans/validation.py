@@ -86,6 +86,7 @@ def chart_counts(sites: Database, central: Database, person_map: DataFrame, enti
 
 
 def _tally_by_owner(database: Database, entities: Iterable[str], totals_count: str) -> DataFrame:
+    """Partial counts by owner. Where no row can repeat, each counts as it lies, and only the sums are shuffled."""
     parts = [
         database.delivered(
             entity,
@@ -95,7 +96,8 @@ def _tally_by_owner(database: Database, entities: Iterable[str], totals_count: s
         )
         for entity in entities
     ]
-    return tally(union_all(parts))
+    rows = union_all(parts)
+    return tally(rows) if database.has_repeats else rows.withColumn("distinct_rows", F.lit(1))
 
 
 def compare(counts: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from sitemerge.audits.orphans import orphan_counts
+from sitemerge.plans.validation import chart_counts
 from sitemerge.runtime.threads import for_each
 from sitemerge.schema import ENTITIES
 from sitemerge.sources.extracts import Extract
@@ -33,3 +34,10 @@ def test_the_link_check_shuffles_one_count_for_each_value(extract, central):
     counts = orphan_counts(central, extract.facilities())
     assert_rows(counts.drop("site"), [("visit", "patient_id", ROWS, 200, 2), ("patient", "patient_id", 58, 58, 58)])
     assert shuffled(counts) < 0.1 * ROWS
+
+
+def test_the_validation_shuffles_one_count_for_each_chart(spark, extract, central):
+    person_map = spark.range(1).selectExpr("'a' AS site", "4L AS source_id", "id AS target_id")
+    counts = chart_counts(extract.sites(), central, person_map, ["visit"])
+    assert_rows(counts.select("site", "owner", "source_visit", "dest_visit"), [("a", 4, 1, ROWS // PATIENTS)])
+    assert shuffled(counts) < 0.1 * ROWS
